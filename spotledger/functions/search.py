@@ -17,20 +17,19 @@ def slot_count(needles: str) -> str:
     return f"greatest(1, ceil({needles} / {NEEDLES_PER_SLOT}))"
 
 
-def slot_of(text: str, slots: str) -> str:
-    """The slot of a whole text."""
-    return f"pmod(xxhash64({text}), {slots})"
-
-
 def needle_slot(needle: str, slots: str) -> str:
     """The slot in which a needle is filed."""
     opening = " ".join(f"WHEN length({needle}) >= {size} THEN {size}" for size in _OPENINGS)
-    return slot_of(f"left({needle}, CASE {opening} ELSE 0 END)", slots)
+    return _slot_of(f"left({needle}, CASE {opening} ELSE 0 END)", slots)
 
 
 def text_slots(text: str, slots: str) -> str:
     """The distinct slots that can hold a needle which the text contains."""
     sizes = ", ".join(map(str, (*_OPENINGS, 0)))
-    slot = slot_of(f"substring({text}, start, size)", slots)
+    slot = _slot_of(f"substring({text}, start, size)", slots)
     return f"""IF({slots} = 1, array(0L), array_distinct(flatten(transform(
         sequence(1, greatest(1, length({text}))), start -> transform(array({sizes}), size -> {slot})))))"""
+
+
+def _slot_of(opening: str, slots: str) -> str:
+    return f"pmod(xxhash64({opening}), {slots})"

@@ -26,7 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 EDGES_PER_TASK = 250_000
 
 
-def with_component(rows: DataFrame, member: str, links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def with_component(rows: DataFrame, member: str, links: DataFrame) -> DataFrame:
     """Add ``component``: a label that rows share exactly when their text column ``member`` is connected.
 
     ``links`` has that column and ``link``. Members with an equal ``link`` are connected. Each is tied to the least of
@@ -38,7 +38,7 @@ def with_component(rows: DataFrame, member: str, links: DataFrame, edges_per_tas
 
     merges = []
     while size := (edges := materialize(edges.where("a != b").select("a", "b").distinct())).count():
-        tasks = math.ceil(size / edges_per_task)
+        tasks = math.ceil(size / EDGES_PER_TASK)
         merged = edges.repartitionByRange(tasks, "b", "a").mapInArrow(_merge_edges, "node string, root string")
         merged = materialize(merged.selectExpr("node", f"concat(md5(root), ':{len(merges)}') AS a"))
         merges.append(total(merged, ["node"], b="min(a)") if tasks > 1 else merged.toDF("node", "b"))

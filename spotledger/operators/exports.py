@@ -37,6 +37,8 @@ NULL_TOKENS = (
     "null",
 )
 
+RECORDS_PER_BLOCK = 1024
+
 ARRIVAL_ORDER = ["arrived_at", "delivery_id"]
 NEWEST_FIRST = [f"{key} DESC" for key in ARRIVAL_ORDER]
 
@@ -103,12 +105,19 @@ def check_layouts(outlines: DataFrame) -> DataFrame:
 def explode_records(outlines: DataFrame) -> DataFrame:
     """Replace ``detail`` by one row per record, with ``row_no`` and its ``fields``.
 
-    Every file, even an empty one, has a row 0 for its column names. Detail records count from 1.
+    Every file, even an empty one, has a row 0 for its column names. Detail records count from 1. Quoted line breaks
+    mean that one task has to find a file's record ends, but it hands the records on in blocks for all further work.
     """
-    # The outer form also keeps Spark from adding a size filter, which would split each file a second time.
-    records = outlines.selectExpr("*", f"posexplode_outer({csv_text.records('detail')}) AS (row_no, _record)")
-    return extend(records, row_no="CAST(coalesce(row_no, 0) AS bigint)", fields=csv_text.fields("_record")).drop(
-        "detail", "_record"
+    size = RECORDS_PER_BLOCK
+    starts = f"sequence(1, greatest(1, size(_records)), {size})"
+    blocks = outlines.selectExpr("* EXCEPT (detail)", f"{csv_text.records('detail')} AS _records").selectExpr(
+        "* EXCEPT (_records)", f"posexplode(transform({starts}, i -> slice(_records, i, {size}))) AS (_block, _lines)"
+    )
+    records = blocks.repartition("delivery_id", "_block").selectExpr("*", "posexplode_outer(_lines) AS (_line, _record)")
+    return records.selectExpr(
+        "* EXCEPT (_block, _lines, _line, _record)",
+        f"bigint(_block) * {size} + coalesce(_line, 0) AS row_no",
+        f"{csv_text.fields('_record')} AS fields",
     )
 
 

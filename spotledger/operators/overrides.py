@@ -34,28 +34,27 @@ def read_edits(overrides: DataFrame, languages: Sequence[str]) -> DataFrame:
 
 
 def match_edits(described: DataFrame, edits: DataFrame) -> DataFrame:
-    """Join each order's descriptions to the edit targets they match, keeping those that match none.
+    """Join each order's descriptions to the edit targets they match. Every description keeps at least one row.
 
-    Adds ``kind``, ``needle`` and ``edit``, the ``(seq, code)`` of the target's last usable edit. The targets of an
-    order with many edits are spread over slots, so that a description is never compared with all of them.
+    Adds ``kind``, ``needle`` and ``edit``, the ``(seq, code)`` of the target's last usable edit. Exact targets are
+    found by hash and patterns by slot, so a description is never compared with all edits of a much-edited order.
     """
-    targets = total(
-        edits.where("kind = 'exact' OR kind = 'pattern' AND needle != ''"),
-        TARGET_KEYS,
-        edit="max(IF(code IS NULL, NULL, struct(seq, code)))",
-    )
-    crowded = total(edits, ["source_file"], slots=search.slot_count("count(*)")).where("slots > 1")
-    slots = "coalesce(slots, 1)"
+    patterns = "kind = 'pattern' AND needle != ''"
+    targets = edits.where(f"kind = 'exact' OR {patterns}")
+    targets = total(targets, TARGET_KEYS, edit="max(IF(code IS NULL, NULL, struct(seq, code)))")
+    slots = total(edits.where(patterns), ["source_file"], slots=search.slot_count("count(*)"))
 
-    filed = f"IF(kind = 'exact', {search.slot_of('needle', slots)}, {search.needle_slot('needle', slots)})"
-    targets = extend(lookup(targets, crowded, ["source_file"]), slot=filed).drop("slots")
+    filed = f"IF(kind = 'exact', {_exact_slot('needle')}, {search.needle_slot('needle', 'slots')})"
+    targets = lookup(targets, slots, ["source_file"]).selectExpr(*TARGET_KEYS, "edit", f"{filed} AS slot")
 
-    visited = f"array_union({search.text_slots('lowered', slots)}, array({search.slot_of('description', slots)}))"
-    probes = extend(lookup(described, crowded, ["source_file"]), lowered="lower(description)")
-    probes = extend(probes, slot=f"explode({visited})")
+    own_slot, lowered = _exact_slot("description"), "IF(slots IS NULL, NULL, lower(description)) AS lowered"
+    visited = f"concat(array({own_slot}), IF(lowered IS NULL, array(), {search.text_slots('lowered', 'slots')}))"
+    probes = lookup(described, slots, ["source_file"]).selectExpr("*", lowered)
+    probes = probes.selectExpr("*", f"explode({visited}) AS slot")
 
     is_match = "IF(kind = 'exact', description <=> needle, contains(lowered, needle))"
-    return lookup(probes, targets, ["source_file", "slot"], also=is_match).drop("slots", "slot", "lowered")
+    matched = lookup(probes, targets, ["source_file", "slot"], also=is_match)
+    return matched.where("slot < 0 OR kind IS NOT NULL").drop("slots", "slot", "lowered")
 
 
 def with_final_language(
@@ -65,7 +64,7 @@ def with_final_language(
     points: Mapping[str, int] = POINTS,
     spread_by: Sequence[str] = ("source_file", "description"),
 ) -> DataFrame:
-    """Add ``hits``, ``detected_lang``, ``lang`` and ``override_seq`` to distinct rows with an order and description.
+    """The distinct rows, which have an order and a description, with ``detected_lang``, ``lang`` and ``override_seq``.
 
     The result is partitioned by the columns ``spread_by``, which lets the next step do without a shuffle.
     """
@@ -76,10 +75,18 @@ def with_final_language(
 
 
 def languages_by_page(
-    spots: DataFrame, overrides: DataFrame, rules: RuleBook, points: Mapping[str, int] = POINTS
+    contents: DataFrame, overrides: DataFrame, rules: RuleBook, points: Mapping[str, int] = POINTS
 ) -> DataFrame:
-    """One row per page, with ``languages``: ``(detected_lang, lang, override_seq)`` packed by description."""
-    described = spots.selectExpr(*PAGE_KEYS, "rowdescription AS description").distinct()
+    """One row per page, with ``languages``: ``(detected_lang, lang, override_seq)`` packed by description.
+
+    ``contents`` lists the ``rowdescription`` values of each page.
+    """
+    described = contents.selectExpr(*PAGE_KEYS, "rowdescription AS description")
     tagged = with_final_language(described, overrides, rules, points, spread_by=PAGE_KEYS)
     tagged = tagged.selectExpr(*PAGE_KEYS, "description", "struct(detected_lang, lang, override_seq) AS tag")
     return total(tagged, PAGE_KEYS, languages=pack("description", "tag"))
+
+
+def _exact_slot(text: str) -> str:
+    """Always negative, unlike the slots of patterns."""
+    return f"(-1 - shiftrightunsigned(xxhash64({text}), 1))"

@@ -25,15 +25,20 @@ def paged(rows: DataFrame) -> DataFrame:
     return extend(rows, page=f"shiftright(row_no, {PAGE_BITS})")
 
 
+def page_contents(spots: DataFrame, *columns: str) -> DataFrame:
+    """The distinct values of ``columns`` on each page, with their number of ``spots``."""
+    return total(spots, [*PAGE_KEYS, *columns], spots="count(*)")
+
+
 def with_page_row(rows: DataFrame, file: str = "source_file") -> DataFrame:
     """Add ``page_row``, which numbers the rows of each page from 1 without gaps."""
     return extend(rows, page_row=f"row_number() OVER (PARTITION BY {file}, page ORDER BY row_no)")
 
 
-def page_offsets(rows: DataFrame, size: str = "count(*)", file: str = "source_file") -> DataFrame:
-    """One row per page, with ``rows_before``: the total ``size`` of the earlier pages of its file."""
-    pages = extend(total(rows, [file, "page"], size=size), segment=f"shiftright(page, {SEGMENT_BITS})")
-    return total_before(pages, [file], ["page"], "size", "rows_before").drop("size", "segment")
+def page_offsets(contents: DataFrame) -> DataFrame:
+    """One row per page, with ``rows_before``: the spots on the earlier pages of its order."""
+    pages = extend(total(contents, PAGE_KEYS, spots="sum(spots)"), segment=f"shiftright(page, {SEGMENT_BITS})")
+    return total_before(pages, ["source_file"], ["page"], "spots", "rows_before").select(*PAGE_KEYS, "rows_before")
 
 
 def join_pages(rows: DataFrame, per_page: DataFrame, how: str = "inner", file: str = "source_file") -> DataFrame:
@@ -42,8 +47,8 @@ def join_pages(rows: DataFrame, per_page: DataFrame, how: str = "inner", file: s
 
 
 def pack(key: str, value: str) -> str:
-    """An aggregate that packs a page's values into a map by their distinct text ``key``, which may be null."""
-    return f"map_from_entries(collect_list(IF({value} IS NULL, NULL, struct({_map_key(key)}, {value}))))"
+    """An aggregate that packs a page's values into a map by the text ``key``, which may be null."""
+    return f"map_from_entries(collect_set(IF({value} IS NULL, NULL, struct({_map_key(key)}, {value}))))"
 
 
 def unpack(packed: str, key: str) -> str:

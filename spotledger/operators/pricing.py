@@ -27,10 +27,13 @@ REVENUE_MONTH = dates.by_billing_type("billing_type", "aired_month", "broadcast_
 _PRICE_KEYS = ["source_file", "exported_rate"]
 
 
-def net_rates_by_page(spots: DataFrame, prices: DataFrame) -> DataFrame:
-    """One row per page, with ``net_rates`` packed by the rate text ``importo2``."""
-    rates = extend(spots.select(*PAGE_KEYS, "importo2").distinct(), exported_rate=EXPORTED_RATE)
-    return total(lookup(rates, prices, _PRICE_KEYS), PAGE_KEYS, net_rates=pack("importo2", "net_rate"))
+def net_rates_by_page(contents: DataFrame, prices: DataFrame, how: str = "left") -> DataFrame:
+    """One row per page, with ``net_rates`` packed by the rate texts ``importo2`` that ``contents`` lists for it.
+
+    With ``inner``, pages without any net rate are left out.
+    """
+    rates = lookup(extend(contents, exported_rate=EXPORTED_RATE), prices, _PRICE_KEYS, how)
+    return total(rates, PAGE_KEYS, net_rates=pack("importo2", "net_rate"))
 
 
 def with_prices(rows: DataFrame) -> DataFrame:

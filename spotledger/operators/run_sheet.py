@@ -11,7 +11,7 @@ from spotledger.functions.dates import bill_month
 from spotledger.functions.numbers import LENGTH_STEP
 from spotledger.operators import cleaning, pages, pricing
 from spotledger.operators.formulas import HOUSE_FORMULAS, Formulas, apply_formulas
-from spotledger.operators.frames import extend, lookup, total
+from spotledger.operators.frames import extend, lookup
 from spotledger.operators.language import POINTS, POINTS_WITH_KEYWORDS
 from spotledger.operators.overrides import languages_by_page
 from spotledger.schemas import STORED_SHEET, TERMS
@@ -71,10 +71,10 @@ def _page_lookups(
     spots: DataFrame, orders: DataFrame, prices: DataFrame, overrides: DataFrame, rules: RuleBook, options: SheetOptions
 ) -> DataFrame:
     """One row per page of ``orders``, with its terms, bill code, row offset, net rates and languages."""
-    contents = materialize(total(spots, [*pages.PAGE_KEYS, "rowdescription", "importo2"], spots="count(*)"))
+    contents = materialize(pages.page_contents(spots, "rowdescription", "importo2"))
     bill_code = billing.bill_code("agency", "client", "agency_flag")
     orders = orders.selectExpr("source_file", "delivery_id", "is_preset", *TERMS, f"{bill_code} AS bill_code")
     points = POINTS_WITH_KEYWORDS if options.use_keyword_rules else POINTS
-    per_page = lookup(pages.page_offsets(contents, "sum(spots)"), orders, ["source_file"], "inner")
-    per_page = pages.join_pages(per_page, pricing.net_rates_by_page(contents, prices), "left")
+    per_page = lookup(pages.page_offsets(contents), orders, ["source_file"], "inner")
+    per_page = pages.join_pages(per_page, pricing.net_rates_by_page(contents, prices, "inner"), "left")
     return pages.join_pages(per_page, languages_by_page(contents, overrides, rules, points), "left")

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.functions.billing import bill_code
+from spotledger.functions.numbers import money_sum, times_count
 from spotledger.operators import sequences
+from spotledger.operators.cleaning import EXPORTED_RATE, keep_spots
+from spotledger.operators.frames import total
 from spotledger.operators.terms import ENTRY_ORDER, with_parties
 from spotledger.plans import views
 from spotledger.schemas import TERMS
@@ -23,6 +26,21 @@ def validate_order_terms(spark: SparkSession, source: Source) -> DataFrame:
     return views.checked_terms(open_tables(spark, source)).select("source_file", "is_valid", "errors")
 
 
+def terms_worklist(spark: SparkSession, source: Source) -> DataFrame:
+    """List the landed orders that can't be billed until someone enters or fixes their terms, with the money held up."""
+    tables = open_tables(spark, source)
+    rates = total(keep_spots(tables["raw_spots"]), ["source_file", "importo2"], spots="count(*)", since="min(landed_at)")
+    orders = total(
+        rates,
+        ["source_file"],
+        waiting_since="min(since)",
+        spots="sum(spots)",
+        exported_gross=money_sum(times_count(EXPORTED_RATE, "spots")),
+    )
+    held = orders.join(views.checked_terms(tables), "source_file", "left").where("is_valid IS NOT TRUE")
+    return held.selectExpr("source_file", "coalesce(errors, 'no_terms') AS problems", *orders.columns[1:])
+
+
 def terms_history(spark: SparkSession, source: Source) -> DataFrame:
     """Version each order's terms across reruns. An entry that changes nothing starts no version."""
     order = ["source_file"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,7 +21,7 @@ from spotledger.plans import views
 from spotledger.schemas import RAW_COLUMNS
 from spotledger.sinks.output import Output
 from spotledger.sources.tables import Tables
-from spotledger.workspace import materialize, stage
+from spotledger.workspace import materialize, staged
 
 _FILE_FACTS = ["source_file", *exports.ARRIVAL_ORDER, "agency", "client", "column_count", "missing_columns"]
 
@@ -32,17 +34,19 @@ class Batch:
     outcomes: DataFrame
 
 
-def judge_exports(tables: Tables, deliveries: DataFrame, expected: DataFrame | None = None) -> Batch:
-    """Parse deliveries, once, and judge each on its own text. ``expected`` names that aren't among them fail."""
-    records = exports.bind_records(exports.check_layouts(exports.outline_exports(deliveries)))
-    records = stage(records.select(*_FILE_FACTS, "row_no", *RAW_COLUMNS), "export-records")
-    files = audit_rows(records, _FILE_FACTS, is_record="row_no > 0")
-    if expected is not None:
-        files = files.unionByName(expected.join(files, "source_file", "left_anti"), allowMissingColumns=True)
-    return Batch(records.where("row_no > 0"), materialize(judge(files, views.checked_terms(tables))))
+def judge_exports(tables: Tables, deliveries: DataFrame, expected: DataFrame | None = None) -> DataFrame:
+    """The outcome of each delivery, judged on its own text. ``expected`` names that aren't among them fail."""
+    return _judge_records(tables, _parse(deliveries), expected)
+
 
+@contextmanager
+def export_batch(tables: Tables, deliveries: DataFrame, expected: DataFrame | None = None) -> Iterator[Batch]:
+    """The same outcomes together with the parsed rows, which are kept until the block ends."""
+    with staged(_parse(deliveries), "export-records") as records:
+        yield Batch(records.where("row_no > 0"), materialize(_judge_records(tables, records, expected)))
 
-def judge_landed(tables: Tables, rows: DataFrame) -> Batch:
+
+def landed_batch(tables: Tables, rows: DataFrame) -> Batch:
     """Judge the orders of rows that have already landed, and so have no layout left to check."""
     files = with_parties(audit_rows(rows, ["source_file"]), tables["order_headers"])
     files = extend(files, delivery_id="bigint(NULL)", column_count=str(len(RAW_COLUMNS)), missing_columns="''")
@@ -75,22 +79,33 @@ def apply_deliveries(tables: Tables, deliveries: DataFrame, output: Output, opti
     deliveries are simply applied again.
     """
     log = output.delivery_log.read()
-    batch = judge_exports(tables, exports.export_deliveries(deliveries).join(log, "delivery_id", "left_anti"))
-    good = batch.outcomes.where("success")
-
-    known = good.unionByName(log.where("success"), allowMissingColumns=True)
-    winners = materialize(good.join(deliveries_in_force(known), "delivery_id", "left_semi"))
-    if not winners.isEmpty():
-        rows = lookup(batch.rows, winners.select("delivery_id"), ["delivery_id"], "left_semi")
-        write_sheets(tables, Batch(rows, winners), output, options)
+    with export_batch(tables, exports.export_deliveries(deliveries).join(log, "delivery_id", "left_anti")) as batch:
+        good = batch.outcomes.where("success")
+        known = good.unionByName(log.where("success"), allowMissingColumns=True)
+        winners = materialize(good.join(deliveries_in_force(known), "delivery_id", "left_semi"))
+        if not winners.isEmpty():
+            rows = lookup(batch.rows, winners.select("delivery_id"), ["delivery_id"], "left_semi")
+            write_sheets(tables, Batch(rows, winners), output, options)
 
-    orders = good.select("source_file", "is_preset", "agency_fee").distinct()
-    priced = price_groups(cleaning.keep_spots(batch.rows), orders, views.net_prices(tables), ["delivery_id"])
-    entries = batch.outcomes.join(total(priced, ["delivery_id"], gross=money_sum("gross")), "delivery_id", "left")
-    output.delivery_log.upsert(extend(entries, total_gross="IF(success, gross, 0)", recorded_at="current_timestamp()"))
+        orders = good.select("source_file", "is_preset", "agency_fee").distinct()
+        priced = price_groups(cleaning.keep_spots(batch.rows), orders, views.net_prices(tables), ["delivery_id"])
+        entries = batch.outcomes.join(total(priced, ["delivery_id"], gross=money_sum("gross")), "delivery_id", "left")
+        output.delivery_log.upsert(extend(entries, total_gross="coalesce(gross, 0)", recorded_at="current_timestamp()"))
 
 
 def deliveries_in_force(successful: DataFrame) -> DataFrame:
     """The ``delivery_id`` of each order's latest delivery among the successful ones."""
     narrow = successful.select("source_file", *exports.ARRIVAL_ORDER)
     return top_rows(narrow, ["source_file"], exports.NEWEST_FIRST).select("delivery_id")
+
+
+def _parse(deliveries: DataFrame) -> DataFrame:
+    records = exports.bind_records(exports.check_layouts(exports.outline_exports(deliveries)))
+    return records.select(*_FILE_FACTS, "row_no", *RAW_COLUMNS)
+
+
+def _judge_records(tables: Tables, records: DataFrame, expected: DataFrame | None) -> DataFrame:
+    files = audit_rows(records, _FILE_FACTS, is_record="row_no > 0")
+    if expected is not None:
+        files = files.join(expected, "source_file", "full")
+    return judge(files, views.checked_terms(tables))

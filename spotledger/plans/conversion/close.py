@@ -33,11 +33,9 @@ def month_end_close(
     """
     tables, output = open_tables(spark, source, exports_dir), Output(spark, out_dir)
     tables.rules.require_complete()
-    batch = _both_routes(
-        batches.judge_exports(tables, latest_exports(tables["export_files"])),
-        batches.judge_landed(tables, tables["raw_spots"]),
-    )
-    sheets = batches.write_sheets(tables, batch, output, options)
+    with batches.export_batch(tables, latest_exports(tables["export_files"])) as exported:
+        batch = _both_routes(exported, batches.landed_batch(tables, tables["raw_spots"]))
+        sheets = batches.write_sheets(tables, batch, output, options)
     batches.record_outcomes(batch, sheets, output)
 
     combined = output.publish("close_ledger", ledger.with_combined_row(sheets.select(*RUN_SHEET), "source_file"))

@@ -36,8 +36,8 @@ def convert_exports(
     if names is not None:
         named = spark.createDataFrame(pa.table({"source_file": pa.array(sorted(set(names)), pa.string())}))
         files = files.join(named, "source_file", "left_semi")
-    batch = batches.judge_exports(tables, exports.latest_exports(files), named)
-    sheets = batches.write_sheets(tables, batch, output, options)
+    with batches.export_batch(tables, exports.latest_exports(files), named) as batch:
+        sheets = batches.write_sheets(tables, batch, output, options)
     batches.record_outcomes(batch, sheets, output)
     return sheets.select(*RUN_SHEET)
 
@@ -56,19 +56,21 @@ def process_batch(
     """
     tables, output = open_tables(spark, source, exports_dir), Output(spark, out_dir)
     tables.rules.require_complete()
-    batch = _judge_everything_due(tables)
-    sheets = batches.write_sheets(tables, batch, output, options)
+    with batches.export_batch(tables, exports.latest_exports(tables["export_files"]), _due_as_files(tables)) as batch:
+        sheets = batches.write_sheets(tables, batch, output, options)
     return batches.record_outcomes(batch, sheets, output).select(*OUTCOME)
 
 
 def batch_outcome(spark: SparkSession, source: Source, *, exports_dir: str | None = None) -> DataFrame:
     """Count the files that each batch, and all batches together, convert or fail, without converting them."""
     tables = open_tables(spark, source, exports_dir)
-    files = _judge_everything_due(tables).outcomes.select("batch_id", "success", "rows_written")
-    # A row without a verdict makes each batch appear even if it has no files.
-    files = files.unionByName(tables["batch_settings"].select("batch_id"), allowMissingColumns=True)
+    files = batches.judge_exports(tables, exports.latest_exports(tables["export_files"]), _due_as_files(tables))
+    files = files.selectExpr("explode(array(false, true)) AS is_total", "batch_id", "success", "rows_written")
+    # Rows without a verdict make every batch, and the total, appear even without files.
+    for scopes in (tables["batch_settings"].selectExpr("false", "batch_id"), spark.range(1).selectExpr("true", "NULL")):
+        files = files.unionByName(scopes.toDF("is_total", "batch_id"), allowMissingColumns=True)
     counts = total(
-        extend(files, is_total="explode(array(false, true))"),
+        files,
         ["is_total", "IF(is_total, NULL, batch_id) AS batch_id"],
         files="count(success)",
         succeeded="count_if(success)",
@@ -95,7 +97,6 @@ def replace_corrected_exports(
     return output.sheets.read().select("source_file", "sheet_row", "delivery_id", *cells)
 
 
-def _judge_everything_due(tables: Tables) -> batches.Batch:
+def _due_as_files(tables: Tables) -> DataFrame:
     ordered, landed = (tables[name].select("source_file").distinct() for name in ("order_terms", "raw_spots"))
-    due = ordered.join(landed, "source_file", "left_anti")
-    return batches.judge_exports(tables, exports.latest_exports(tables["export_files"]), due)
+    return ordered.join(landed, "source_file", "left_anti")

@@ -57,7 +57,7 @@ def convert_in_waves(
 
     cuts = sorted({least + (greatest + 1 - least) * wave // waves for wave in range(waves + 1)})
     for start, end in list(pairwise(cuts))[:stop_after]:
-        wave = batches.judge_landed(tables, raw.where(f"{_ORDER_HASH} BETWEEN {start} AND {end - 1}"))
+        wave = batches.landed_batch(tables, raw.where(f"{_ORDER_HASH} BETWEEN {start} AND {end - 1}"))
         wave = batches.Batch(wave.rows, wave.outcomes.join(recorded, "source_file", "left_anti"))
         batches.record_outcomes(wave, batches.write_sheets(tables, wave, output, options), output, attempt)
 

@@ -33,11 +33,25 @@ def apply_language_overrides(spark: SparkSession, source: Source) -> DataFrame:
     """Give each spot its final language: that of the last matching edit of its order, or else the detected one."""
     tables = open_tables(spark, source)
     spots = pages.paged(cleaning.keep_spots(tables["raw_spots"]))
-    tagged = pages.join_pages(spots, overrides.languages_by_page(spots, tables["language_overrides"], tables.rules))
+    contents = pages.page_contents(spots, "rowdescription")
+    tagged = pages.join_pages(spots, overrides.languages_by_page(contents, tables["language_overrides"], tables.rules))
     tagged = tagged.selectExpr("source_file", "row_no", f"{pages.unpack('languages', 'rowdescription')} AS tag")
     return tagged.select("source_file", "row_no", "tag.*")
 
 
+def language_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """Count each order's spots per language, as detected and after edits, to confirm the edits before converting."""
+    tables = open_tables(spark, source)
+    described = views.described_spots(tables, "source_file").drop("first_row_no")
+    tagged = overrides.with_final_language(described, tables["language_overrides"], tables.rules)
+    return total(
+        tagged.selectExpr("*", "explode(array_distinct(array(detected_lang, lang))) AS code"),
+        ["source_file", "code"],
+        detected_spots="sum(IF(detected_lang = code, spots, 0))",
+        final_spots="sum(IF(lang = code, spots, 0))",
+    ).withColumnRenamed("code", "lang")
+
+
 def description_review(spark: SparkSession, source: Source) -> DataFrame:
     """Number each order's distinct descriptions by detected language, as the list from which edits are made."""
     tables = open_tables(spark, source)

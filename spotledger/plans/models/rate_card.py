@@ -28,7 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FACTORS = ["bill_code", "market", "length_s"]
 # The fit ends when no fitted total is further than this fraction from the actual one.
-TOLERANCE = 1e-11
+TOLERANCE = 1e-10
 MAX_PASSES = 1000
 # Newton's method needs a square matrix over all markets and lengths. Beyond this many, plain scaling is used.
 MAX_NEWTON_LEVELS = 500
@@ -95,7 +95,7 @@ def _fit_by_newton(cells: DataFrame, levels: pa.Array) -> DataFrame:
         if (worst := np.abs(fit.fitted / fit.actual - 1).max()) < TOLERANCE:
             break
         unit = fit.fitted**-0.5
-        scaled_step = np.linalg.lstsq(fit.curvature * np.outer(unit, unit), (fit.actual - fit.fitted) * unit, 1e-13)[0]
+        scaled_step = np.linalg.lstsq(fit.curvature * np.outer(unit, unit), (fit.actual - fit.fitted) * unit, 1e-12)[0]
         step = scaled_step * unit
         step *= reach / max(1.0, np.abs(step).max() / 2)
         trial = measure(log_factors + step)

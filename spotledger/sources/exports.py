@@ -11,6 +11,8 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from spotledger.sources.streams import file_stream
+
 _FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _NAME = "substring_index(path, '/', -1)"
 
@@ -29,10 +31,8 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_export_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The non-empty ``*.csv`` files as they arrive. A file stream sees each name only once."""
-    reader = spark.readStream.format("binaryFile").schema(_FILES).option("pathGlobFilter", "*.csv")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_deliveries(reader.load(folder))
+    reader = file_stream(spark, files_per_batch).format("binaryFile").schema(_FILES)
+    return _as_deliveries(reader.option("pathGlobFilter", "*.csv").load(folder))
 
 
 def _as_deliveries(files: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spotledger.schemas import TABLES, ddl
 from spotledger.sources.exports import read_export_folder
 from spotledger.sources.rules import RuleBook
+from spotledger.sources.streams import file_stream
 
 
 class Tables:
@@ -38,9 +39,7 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The stored table as a stream of the files that are added to it."""
-        reader = self.spark.readStream.schema(ddl(TABLES[name]))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.spark, files_per_batch).schema(ddl(TABLES[name]))
         # A file stream takes a single file only if its path is a glob.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
+from pathlib import Path
 
+import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from spotledger.schemas import TABLES
+from spotledger.sql_files import standalone_sql
 
 
 def differences(actual: pa.Table, expected: pa.Table) -> str:
@@ -31,3 +38,27 @@ def _rows(table: pa.Table, names: list[str]) -> list[tuple]:
 
 def _close(one: float | None, other: float | None) -> bool:
     return one is other if None in (one, other) else math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def sql_result(folder: os.PathLike, name: str) -> pa.Table:
+    """What the ``.sql`` file of that name gives for the tables in a folder."""
+    with duckdb.connect() as database:
+        database.execute("SET timezone = 'UTC'")
+        for table in TABLES:
+            path = Path(folder, f"{table}.parquet")
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        return database.sql(standalone_sql(name)).to_arrow_table()
+
+
+def assert_matches_sql(result: DataFrame, folder: os.PathLike, name: str, at_least: int = 0) -> None:
+    """Fail unless a result has exactly the rows of that ``.sql`` file, and at least so many."""
+    actual = result.toArrow()
+    found = differences(actual, sql_result(folder, name))
+    assert not found, f"{name}: {found}"
+    assert len(actual) >= at_least, f"{name} has only {len(actual)} rows"
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The sorted rows of a result, nulls first."""
+    rows = map(tuple, result.select(*columns or "*").collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])

@@ -24,16 +24,13 @@ BOTH_MONTHS = (
 )
 REVENUE_MONTH = dates.by_billing_type("billing_type", "aired_month", "broadcast_month")
 
-_PRICE_KEYS = ["source_file", "exported_rate"]
-
 
 def net_rates_by_page(contents: DataFrame, prices: DataFrame, how: str = "left") -> DataFrame:
     """One row per page, with ``net_rates`` packed by the rate texts ``importo2`` that ``contents`` lists for it.
 
     With ``inner``, pages without any net rate are left out.
     """
-    rates = lookup(extend(contents, exported_rate=EXPORTED_RATE), prices, _PRICE_KEYS, how)
-    return total(rates, PAGE_KEYS, net_rates=pack("importo2", "net_rate"))
+    return total(_with_net_rate(contents, prices, how), PAGE_KEYS, net_rates=pack("importo2", "net_rate"))
 
 
 def with_prices(rows: DataFrame) -> DataFrame:
@@ -54,8 +51,12 @@ def price_groups(
     This is how reports get exact totals without shuffling single spots. Each group has the columns of ``orders``
     and of ``with_prices``, the ``measures``, and its ``spots``, ``gross`` and ``commission``.
     """
-    groups = total(spots, ["source_file", "importo2", *by], spots="count(*)", **measures)
-    groups = lookup(extend(groups, exported_rate=EXPORTED_RATE), prices.drop("disputed"), _PRICE_KEYS)
+    groups = _with_net_rate(total(spots, ["source_file", "importo2", *by], spots="count(*)", **measures), prices)
     groups = with_prices(lookup(groups, orders, ["source_file"], "inner"))
     groups = extend(groups, gross=times_count("gross_rate", "spots"))
     return extend(groups, commission=billing.commission("gross", "agency_fee"))
+
+
+def _with_net_rate(rows: DataFrame, prices: DataFrame, how: str = "left") -> DataFrame:
+    agreed = prices.where("NOT disputed").drop("disputed")
+    return lookup(extend(rows, exported_rate=EXPORTED_RATE), agreed, ["source_file", "exported_rate"], how)

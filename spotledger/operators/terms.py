@@ -77,7 +77,7 @@ def earliest_terms(entries: DataFrame) -> DataFrame:
 def net_prices(net_rates: DataFrame) -> DataFrame:
     """One ``net_rate`` per order and positive ``exported_rate``; ``disputed`` if different ones were typed."""
     return total(
-        net_rates.where("rounded_gross > 0 AND net_rate IS NOT NULL"),
+        net_rates.where("source_file IS NOT NULL AND rounded_gross > 0 AND net_rate IS NOT NULL"),
         ["source_file", "rounded_gross AS exported_rate"],
         net_rate="min(net_rate)",
         disputed="min(net_rate) != max(net_rate)",

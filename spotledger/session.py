@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A conversion has more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # With per-session class loading, compiling generated code makes a remote call for every class name it tries.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

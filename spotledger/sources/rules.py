@@ -17,6 +17,7 @@ REQUIRED_LISTS = ("language", "sales_person", "output_column")
 MAX_OPTIONS = 100_000
 # Up to this many language rules are written into query plans. More are joined as a table.
 MAX_INLINE_RULES = 2_000
+MAX_BROADCAST_MARKETS = 100_000
 
 
 class RuleBook:
@@ -29,7 +30,7 @@ class RuleBook:
         """Stop a conversion before it writes anything if the market map or a required option list is missing."""
         if missing := [name for name in REQUIRED_LISTS if not self.options(name)]:
             raise ConfigurationError(f"option_lists has no values for: {', '.join(missing)}")
-        if self.market_map.isEmpty():
+        if not self._market_count:
             raise ConfigurationError("market_map is empty")
 
     def options(self, list_name: str) -> list[str]:
@@ -44,8 +45,9 @@ class RuleBook:
 
     @property
     def market_map(self) -> DataFrame:
-        """Market names and their codes."""
-        return self._table("market_map")
+        """Market names and their codes, marked for broadcast if they are few enough."""
+        markets = self._table("market_map")
+        return markets.hint("broadcast") if self._market_count <= MAX_BROADCAST_MARKETS else markets
 
     @cached_property
     def language_rules(self) -> DataFrame:
@@ -58,6 +60,10 @@ class RuleBook:
         rules = self.language_rules.take(MAX_INLINE_RULES + 1)
         return [rule.asDict() for rule in rules] if len(rules) <= MAX_INLINE_RULES else None
 
+    @cached_property
+    def _market_count(self) -> int:
+        return len(self._table("market_map").select().take(MAX_BROADCAST_MARKETS + 1))
+
     @cached_property
     def _option_lists(self) -> dict[str, list[str]]:
         options = self._table("option_lists").take(MAX_OPTIONS + 1)

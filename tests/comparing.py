@@ -37,7 +37,9 @@ def _rows(table: pa.Table, names: list[str]) -> list[tuple]:
 
 
 def _close(one: float | None, other: float | None) -> bool:
-    return one is other if None in (one, other) else math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12)
+    if one is None or other is None:
+        return one is other
+    return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(one) and math.isnan(other))
 
 
 def sql_result(folder: os.PathLike, name: str) -> pa.Table:

@@ -16,10 +16,10 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.ui.explainMode": "simple",
         "spark.log.level": "ERROR",
         "spark.driver.memory": "6g",
-        # Tests plan many small jobs, which the quick just-in-time compiler serves best.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
     }
     return build_session("local[*]", settings)
 
@@ -56,4 +56,4 @@ def as_if_large(monkeypatch, set_conf):
     monkeypatch.setattr(summaries, "LABELS_PER_RECORD", 10)
     monkeypatch.setattr(similarity, "PARTNERS_PER_BLOCK", 2)
     monkeypatch.setattr(components, "EDGES_PER_TASK", 6)
-    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})

@@ -44,8 +44,7 @@ def test_a_single_huge_order_is_spread_over_all_tasks(spark, tmp_path, job):
 
 def test_a_run_sheet_shuffles_its_spots_once_and_runs_no_python(spark, data_dir, set_conf, capsys):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    tables = Tables(spark, data_dir / "sf0.001")
-    plan = plan_of(views.landed_run_sheet(tables.replacing(market_map=tables["market_map"].hint("broadcast"))), capsys)
+    plan = plan_of(run_sheet(spark, data_dir / "sf0.001"), capsys)
     assert len(re.findall(r"\) Exchange\nInput.*row_no#", plan)) == 1
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 

@@ -1,6 +1,8 @@
 """Broadcast traffic exports in, billing run sheets and revenue reports out, on Spark."""
 
+from spotledger.operators.run_sheet import SheetOptions
 from spotledger.session import build_session
+from spotledger.sinks.output import Output
 from spotledger.sources.tables import Tables
 
-__all__ = ["Tables", "build_session"]
+__all__ = ["Output", "SheetOptions", "Tables", "build_session"]

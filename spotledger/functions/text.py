@@ -51,3 +51,8 @@ def names_where(conditions: Mapping[str, str]) -> str:
 def first_name_where(conditions: Mapping[str, str]) -> str:
     """The first name whose condition holds, or null."""
     return "CASE " + " ".join(f"WHEN {c} THEN {literal(n)}" for n, c in conditions.items()) + " END"
+
+
+def stacked(values: Mapping[str, str]) -> str:
+    """A generator of one row per entry, with its name and its value."""
+    return "inline(array(" + ", ".join(f"({literal(name)} AS name, {v} AS value)" for name, v in values.items()) + "))"

@@ -113,7 +113,8 @@ def explode_records(outlines: DataFrame) -> DataFrame:
     blocks = outlines.selectExpr("* EXCEPT (detail)", f"{csv_text.records('detail')} AS _records").selectExpr(
         "* EXCEPT (_records)", f"posexplode(transform({starts}, i -> slice(_records, i, {size}))) AS (_block, _lines)"
     )
-    records = blocks.repartition("delivery_id", "_block").selectExpr("*", "posexplode_outer(_lines) AS (_line, _record)")
+    blocks = blocks.repartition("delivery_id", "_block")
+    records = blocks.selectExpr("*", "posexplode_outer(_lines) AS (_line, _record)")
     return records.selectExpr(
         "* EXCEPT (_block, _lines, _line, _record)",
         f"bigint(_block) * {size} + coalesce(_line, 0) AS row_no",

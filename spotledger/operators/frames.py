@@ -13,6 +13,14 @@ def extend(rows: DataFrame, /, **columns: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
+def sieve(rows: DataFrame, condition: str) -> DataFrame:
+    """Keep the rows that meet a condition on columns that were costly to compute.
+
+    Spark would push a ``where`` towards the scan, and there compute those columns again, for every input row.
+    """
+    return rows.selectExpr("*", f"explode(IF({condition}, array(true), NULL)) AS _kept").drop("_kept")
+
+
 def total(rows: DataFrame, by: Sequence[str], /, **measures: str) -> DataFrame:
     """Group by columns or by ``expression AS name``, and aggregate."""
     return rows.groupBy(*map(F.expr, by)).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))

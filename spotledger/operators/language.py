@@ -1,6 +1,6 @@
 """Tagging a line description with the language of the audience it names.
 
-This is rule matching on programme titles and language names. It says nothing about the language that the text itself
+This is rule matching on program titles and language names. It says nothing about the language that the text itself
 is written in. Call these operators on distinct descriptions: there are far fewer of them than spots.
 """
 

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from spotledger.functions import clock, numbers
 from spotledger.functions.file_names import sheet_name
 from spotledger.operators import pages
-from spotledger.operators.frames import extend, total
+from spotledger.operators.frames import extend, lookup, total
 from spotledger.operators.sequences import overall_total_before
 from spotledger.schemas import LEDGER, MONEY_COLUMNS, WORKBOOK_CELLS
+from spotledger.workspace import stage
 
 # An earlier combined workbook may lie among the sheets. Combining it again would count every spot twice.
 COMBINED_NAME = "combined_output.xlsx"
@@ -20,8 +21,8 @@ IS_RUN_SHEET = f"((endswith(sheet_file, '.xlsx') OR endswith(sheet_file, '.xlsm'
 
 def with_all_cells(rows: DataFrame) -> DataFrame:
     """Add the cells that the rows lack, as nulls."""
-    present = set(rows.columns)
-    return extend(rows, **{name: f"CAST(NULL AS {kind})" for name, kind in WORKBOOK_CELLS.items() if name not in present})
+    absent = WORKBOOK_CELLS.keys() - set(rows.columns)
+    return extend(rows, **{name: f"CAST(NULL AS {WORKBOOK_CELLS[name]})" for name in absent})
 
 
 def with_amounts(rows: DataFrame, columns: Sequence[str] = MONEY_COLUMNS) -> DataFrame:
@@ -48,21 +49,28 @@ def with_seconds(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_combined_row(rows: DataFrame, file: str = "sheet_file") -> DataFrame:
-    """Add ``combined_row``, which numbers all rows from 1 by file name and ``row_no``, without a global sort."""
-    rows = pages.paged(rows)
-    offsets = overall_total_before(total(rows, [file, "page"], size="count(*)"), [file, "page"], "size", "rows_before")
-    numbered = pages.join_pages(pages.with_page_row(rows, file), offsets, file=file)
+def with_combined_row(rows: DataFrame) -> DataFrame:
+    """Add ``combined_row``, which numbers all rows from 1 by sheet name and ``row_no``, without a global sort."""
+    rows, keys = pages.paged(rows), ["sheet_file", "page"]
+    offsets = overall_total_before(total(rows, keys, size="count(*)"), keys, "size", "rows_before")
+    numbered = pages.join_pages(pages.with_page_row(rows, "sheet_file"), offsets, file="sheet_file")
     return extend(numbered, combined_row="rows_before + page_row").drop("page", "page_row", "size", "rows_before")
 
 
-def account_for_sheets(rows: DataFrame, is_combined: str = IS_RUN_SHEET) -> DataFrame:
+def concatenate_sheets(sheets: DataFrame) -> DataFrame:
+    """The same numbering for newly built run sheets. Their ``sheet_row`` has no gaps, so an offset per order does."""
+    sizes = total(sheets, ["source_file"], size="count(*)")
+    offsets = stage(overall_total_before(sizes, ["source_file"], "size", "rows_before").drop("size"), "sheet-offsets")
+    return extend(lookup(sheets, offsets, ["source_file"]), combined_row="rows_before + sheet_row").drop("rows_before")
+
+
+def account_for_sheets(rows: DataFrame) -> DataFrame:
     """Rows added and skipped per sheet, and their sums under a null ``sheet_file``."""
     sheets = total(rows, ["sheet_file"], size="count(*)").selectExpr(
         "sheet_file",
-        f"IF({is_combined}, 1L, 0L) AS sheets_combined",
-        f"IF({is_combined}, size, 0L) AS rows_added",
-        f"IF({is_combined}, 0L, size) AS rows_skipped",
+        f"IF({IS_RUN_SHEET}, 1L, 0L) AS sheets_combined",
+        f"IF({IS_RUN_SHEET}, size, 0L) AS rows_added",
+        f"IF({IS_RUN_SHEET}, 0L, size) AS rows_skipped",
     )
     overall = total(sheets, [], **{name: f"coalesce(sum({name}), 0)" for name in sheets.columns[1:]})
     return sheets.unionByName(overall, allowMissingColumns=True)

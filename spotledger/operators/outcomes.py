@@ -30,13 +30,16 @@ _VALUE_WARNINGS = {
 }
 
 
-def audit_rows(rows: DataFrame, by: Sequence[str], is_record: str = "true") -> DataFrame:
-    """Per file: ``rows_read``, ``rows_kept`` and ``warnings`` about dropped rows and unreadable values."""
+def audit_rows(rows: DataFrame, by: Sequence[str], is_record: str = "true", check_values: bool = True) -> DataFrame:
+    """Per file: ``rows_read``, ``rows_kept`` and ``warnings`` about dropped rows and, if asked, unreadable values."""
+    rows = cleaning.with_drop_reason(rows)
     causes = {f"{reason} rows dropped": f"drop_reason = '{reason}'" for reason in cleaning.DROP_REASONS}
-    causes |= {text: f"drop_reason IS NULL AND bad_{name} IS NOT NULL" for name, text in _VALUE_WARNINGS.items()}
+    if check_values:
+        rows = cleaning.with_unreadable_values(rows)
+        causes |= {text: f"drop_reason IS NULL AND bad_{name} IS NOT NULL" for name, text in _VALUE_WARNINGS.items()}
     warnings = (f"concat('{text}: ', nullif(count_if({is_record} AND {cause}), 0))" for text, cause in causes.items())
     return total(
-        cleaning.with_unreadable_values(cleaning.with_drop_reason(rows)),
+        rows,
         by,
         rows_read=f"count_if({is_record})",
         rows_kept=f"count_if({is_record} AND drop_reason IS NULL)",

@@ -46,7 +46,7 @@ def similar_sets(members: DataFrame, percent: int) -> DataFrame:
 def _candidates(items: DataFrame, percent: int) -> DataFrame:
     """From the rarest item that a pair shares, both sets must have enough items left to reach the threshold."""
     bands = total(items, ["content", "band"], items="count(*)")
-    bands = bands.selectExpr("content", "band", "sum(items) OVER (PARTITION BY content ORDER BY band DESC) AS remaining")
+    bands = extend(bands, remaining="sum(items) OVER (PARTITION BY content ORDER BY band DESC)").drop("items")
     leading = materialize(lookup(items, bands, ["content", "band"], "inner", f"remaining * 100 >= size * {percent}"))
     small = leading.where(f"remaining * {100 + percent} >= size * {2 * percent}")
     pairs = _join_in_blocks(

@@ -29,7 +29,8 @@ def validate_order_terms(spark: SparkSession, source: Source) -> DataFrame:
 def terms_worklist(spark: SparkSession, source: Source) -> DataFrame:
     """List the landed orders that can't be billed until someone enters or fixes their terms, with the money held up."""
     tables = open_tables(spark, source)
-    rates = total(keep_spots(tables["raw_spots"]), ["source_file", "importo2"], spots="count(*)", since="min(landed_at)")
+    spots = keep_spots(tables["raw_spots"])
+    rates = total(spots, ["source_file", "importo2"], spots="count(*)", since="min(landed_at)")
     orders = total(
         rates,
         ["source_file"],
@@ -50,7 +51,13 @@ def terms_history(spark: SparkSession, source: Source) -> DataFrame:
     changes = sequences.total_before(changes, order, ENTRY_ORDER, "1", "earlier")
     changes = sequences.value_after(changes, order, ENTRY_ORDER, "entered_at", "valid_to")
     return changes.selectExpr(
-        "source_file", "earlier + 1 AS version_no", "entry_id", "entered_at AS valid_from", "valid_to", "is_preset", *TERMS
+        "source_file",
+        "earlier + 1 AS version_no",
+        "entry_id",
+        "entered_at AS valid_from",
+        "valid_to",
+        "is_preset",
+        *TERMS,
     )
 
 

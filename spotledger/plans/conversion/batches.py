@@ -47,8 +47,8 @@ def export_batch(tables: Tables, deliveries: DataFrame, expected: DataFrame | No
 
 
 def landed_batch(tables: Tables, rows: DataFrame) -> Batch:
-    """Judge the orders of rows that have already landed, and so have no layout left to check."""
-    files = with_parties(audit_rows(rows, ["source_file"]), tables["order_headers"])
+    """Judge the orders of landed rows. They have no layout left to check, and their values have their own report."""
+    files = with_parties(audit_rows(rows, ["source_file"], check_values=False), tables["order_headers"])
     files = extend(files, delivery_id="bigint(NULL)", column_count=str(len(RAW_COLUMNS)), missing_columns="''")
     return Batch(rows, materialize(judge(files, views.checked_terms(tables))))
 
@@ -82,10 +82,10 @@ def apply_deliveries(tables: Tables, deliveries: DataFrame, output: Output, opti
     with export_batch(tables, exports.export_deliveries(deliveries).join(log, "delivery_id", "left_anti")) as batch:
         good = batch.outcomes.where("success")
         known = good.unionByName(log.where("success"), allowMissingColumns=True)
-        winners = materialize(good.join(deliveries_in_force(known), "delivery_id", "left_semi"))
-        if not winners.isEmpty():
-            rows = lookup(batch.rows, winners.select("delivery_id"), ["delivery_id"], "left_semi")
-            write_sheets(tables, Batch(rows, winners), output, options)
+        with staged(good.join(deliveries_in_force(known), "delivery_id", "left_semi"), "newest-deliveries") as winners:
+            if not winners.isEmpty():
+                rows = lookup(batch.rows, winners.select("delivery_id"), ["delivery_id"], "left_semi")
+                write_sheets(tables, Batch(rows, winners), output, options)
 
         orders = good.select("source_file", "is_preset", "agency_fee").distinct()
         priced = price_groups(cleaning.keep_spots(batch.rows), orders, views.net_prices(tables), ["delivery_id"])

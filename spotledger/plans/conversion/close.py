@@ -38,7 +38,7 @@ def month_end_close(
         sheets = batches.write_sheets(tables, batch, output, options)
     batches.record_outcomes(batch, sheets, output)
 
-    combined = output.publish("close_ledger", ledger.with_combined_row(sheets.select(*RUN_SHEET), "source_file"))
+    combined = output.publish("close_ledger", ledger.concatenate_sheets(sheets.select(*RUN_SHEET)))
     named = extend(combined, sheet_file=sheet_name("source_file"))
     output.publish("close_audit", ledger.account_for_sheets(named), "json")
     totals = total(

@@ -84,7 +84,8 @@ def review_and_rerun(
     spot, cells = ["source_file", "row_no"], {"lang": "lang", "gross_rate": "gross", "broker_fees": "fees"}
     runs = {"before": first, "after": second}
     before, after = (
-        sheet.selectExpr(*spot, *(f"{cell} AS {name}_{run}" for cell, name in cells.items())) for run, sheet in runs.items()
+        sheet.selectExpr(*spot, *(f"{cell} AS {name}_{run}" for cell, name in cells.items()))
+        for run, sheet in runs.items()
     )
     changed = before.join(after, spot).where("lang_before != lang_after OR gross_before != gross_after")
     return changed.select(*spot, *(f"{name}_{run}" for name in cells.values() for run in runs))

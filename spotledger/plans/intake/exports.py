@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spotledger.errors import NoExportsError
 from spotledger.functions.numbers import money_sum, or_zero, times_count
 from spotledger.operators import cleaning, exports
-from spotledger.operators.frames import extend, total
+from spotledger.operators.frames import extend, sieve, top_rows, total
 from spotledger.operators.language import first_keyword_language
 from spotledger.operators.sequences import split_large_groups, value_before
 from spotledger.schemas import RAW_COLUMNS
@@ -31,7 +31,7 @@ def discover_exports(spark: SparkSession, source: Source, *, exports_dir: str |
 
 def read_order_headers(spark: SparkSession, source: Source, *, exports_dir: str | None = None) -> DataFrame:
     """Read the agency and the client from the header of every export."""
-    return _outlines(open_tables(spark, source, exports_dir)).select("source_file", "agency", "client")
+    return _latest_layouts(open_tables(spark, source, exports_dir)).select("source_file", "agency", "client")
 
 
 def read_spot_lines(spark: SparkSession, source: Source, *, exports_dir: str | None = None) -> DataFrame:
@@ -42,7 +42,7 @@ def read_spot_lines(spark: SparkSession, source: Source, *, exports_dir: str | N
 
 def validate_layouts(spark: SparkSession, source: Source, *, exports_dir: str | None = None) -> DataFrame:
     """Compare every export's columns with the expected report layout, to catch drift in the traffic system."""
-    return exports.check_layouts(_outlines(open_tables(spark, source, exports_dir))).selectExpr(
+    return _latest_layouts(open_tables(spark, source, exports_dir)).selectExpr(
         "source_file",
         "missing_columns = '' AS layout_ok",
         "column_count",
@@ -59,9 +59,9 @@ def list_export_languages(spark: SparkSession, source: Source, *, exports_dir: s
     This is the quick look that needs no rules, terms or usable column names.
     """
     records = exports.explode_records(_outlines(open_tables(spark, source, exports_dir))).where("row_no > 0")
-    # Exploding the slice drops short records. A filter would split every record a second time.
-    field = f"explode(slice(fields, header_width + {DESCRIPTION_OFFSET}, 1)) AS description"
-    return extend(records.selectExpr("source_file", "row_no", field), lang=first_keyword_language("description"))
+    field = f"try_element_at(fields, header_width + {DESCRIPTION_OFFSET}) AS description"
+    described = sieve(records.selectExpr("source_file", "row_no", field), "description IS NOT NULL")
+    return extend(described, lang=first_keyword_language("description"))
 
 
 def export_revision_diff(spark: SparkSession, source: Source) -> DataFrame:
@@ -79,10 +79,11 @@ def export_revision_diff(spark: SparkSession, source: Source) -> DataFrame:
     )
 
     # A delivery is the new side of its own revision and the old side of the next one, and is parsed once for both.
-    sides = revisions.selectExpr("delivery_id AS revision", "stack(2, delivery_id, true, previous_id, false) AS (id, new)")
+    both = "stack(2, delivery_id, true, previous_id, false) AS (id, new)"
+    sides = revisions.selectExpr("delivery_id AS revision", both)
     sides = total(sides, ["id AS delivery_id"], sides="collect_list(struct(revision, new))")
     records = exports.bind_records(exports.outline_exports(deliveries.join(sides, "delivery_id"))).where("row_no > 0")
-    records = records.selectExpr("*", f"inline(IF({cleaning.IS_SPOT}, sides, NULL))")
+    records = sieve(records, cleaning.IS_SPOT).selectExpr("*", "inline(sides)")
     spots = cleaning.with_market(cleaning.with_typed_values(records), tables.rules.market_map)
 
     same_spot = ["revision", "line", "air_date", "market", "length_s", "exported_rate"]
@@ -94,8 +95,15 @@ def export_revision_diff(spark: SparkSession, source: Source) -> DataFrame:
         removed="sum(greatest(earlier - now, 0))",
         gross_change=money_sum(times_count("exported_rate", "now - earlier")),
     )
-    return extend(revisions.join(changes, "delivery_id", "left"), **{name: or_zero(name) for name in changes.columns[1:]})
+    compared = revisions.join(changes, "delivery_id", "left")
+    return extend(compared, **{name: or_zero(name) for name in changes.columns[1:]})
 
 
 def _outlines(tables: Tables) -> DataFrame:
     return exports.outline_exports(exports.latest_exports(tables["export_files"]))
+
+
+def _latest_layouts(tables: Tables) -> DataFrame:
+    """Reading the top of every delivery before choosing the latest means that no file text is shuffled."""
+    layouts = exports.check_layouts(exports.outline_exports(exports.export_deliveries(tables["export_files"])))
+    return top_rows(layouts, ["source_file"], exports.NEWEST_FIRST)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.functions.clock import to_day_fraction
 from spotledger.functions.numbers import money_sum, ratio, times_count
-from spotledger.functions.text import strip
+from spotledger.functions.text import stacked, strip
 from spotledger.operators import cleaning
-from spotledger.operators.frames import extend, lookup, total
+from spotledger.operators.frames import extend, lookup, sieve, total
 from spotledger.plans import views
 from spotledger.sinks.output import OutDir, Output
 from spotledger.sources.tables import Source, open_tables
@@ -63,9 +63,9 @@ def drop_audit(spark: SparkSession, source: Source) -> DataFrame:
 def unreadable_values(spark: SparkSession, source: Source) -> DataFrame:
     """List the raw values that cleaning silently turns into zero, null or empty, such as a rate of ``1 200``."""
     spots = cleaning.with_unreadable_values(cleaning.keep_spots(open_tables(spark, source)["raw_spots"]))
-    problems = ", ".join(f"struct('{name}' AS problem, bad_{name} AS raw_value)" for name in cleaning.VALUE_PROBLEMS)
-    any_problem = f"coalesce({', '.join(f'bad_{name}' for name in cleaning.VALUE_PROBLEMS)}) IS NOT NULL"
-    found = spots.selectExpr("source_file", "row_no", f"inline(IF({any_problem}, array({problems}), NULL))")
+    bad = {name: f"bad_{name}" for name in cleaning.VALUE_PROBLEMS}
+    found = sieve(spots, f"coalesce({', '.join(bad.values())}) IS NOT NULL")
+    found = found.selectExpr("source_file", "row_no", f"{stacked(bad)} AS (problem, raw_value)")
     return total(
         found.where("raw_value IS NOT NULL"),
         ["source_file", "problem", "raw_value"],

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.functions.numbers import money_sum, or_zero, ratio
-from spotledger.functions.text import one_of, phrases, words
+from spotledger.functions.text import one_of, phrases, stacked, words
 from spotledger.operators import language
-from spotledger.operators.frames import extend, total
+from spotledger.operators.frames import extend, sieve, total
 from spotledger.operators.overrides import with_final_language
 from spotledger.plans import views
 from spotledger.sources.rules import RuleBook
@@ -18,10 +18,8 @@ def keyword_tier_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Show the descriptions whose language would change if keyword rules were switched on, and the money involved."""
     tables = open_tables(spark, source)
     texts = total(views.typed_spots(tables), ["description"], spots="count(*)", total_gross=money_sum("exported_rate"))
-    change = "struct(off.lang AS lang_off, `on`.lang AS lang_on, `on`.score AS score_on)"
-    # A generator drops the unchanged rows. A filter would make Spark score every description several times over.
-    return _tag_both_ways(texts, tables.rules).selectExpr(
-        "description", f"inline(IF(off.lang != `on`.lang, array({change}), NULL))", "spots", "total_gross"
+    return sieve(_tag_both_ways(texts, tables.rules), "lang_off != lang_on").select(
+        "description", "lang_off", "lang_on", "score_on", "spots", "total_gross"
     )
 
 
@@ -31,11 +29,8 @@ def tagger_accuracy(spark: SparkSession, source: Source) -> DataFrame:
     labels = tables["language_labels"].where("lang IS NOT NULL")
     tagged = _tag_both_ways(total(labels, ["description", "lang AS label"], copies="count(*)"), tables.rules)
     simple = language.first_keyword_language("description")
-    answers = tagged.selectExpr(
-        "label",
-        "copies",
-        f"stack(3, 'weighted', off.lang, 'with_keywords', `on`.lang, 'first_keyword', {simple}) AS (tagger, answer)",
-    )
+    taggers = stacked({"weighted": "lang_off", "with_keywords": "lang_on", "first_keyword": simple})
+    answers = tagged.selectExpr("label", "copies", f"{taggers} AS (tagger, answer)")
     counts = total(
         extend(answers, lang="explode(array_distinct(array(label, answer)))"),
         ["tagger", "lang"],
@@ -86,10 +81,11 @@ def suggest_title_rules(
 
 
 def _tag_both_ways(texts: DataFrame, rules: RuleBook) -> DataFrame:
-    """Add the winning ``(lang, score)`` with keyword rules ``off`` and ``on``."""
+    """Add the winning language with keyword rules off and on, and the winning score with them on."""
     ties = rules.options("language")
-    return extend(
+    tagged = extend(
         language.with_rule_hits(texts, rules, language.POINTS_WITH_KEYWORDS),
-        off=f"{language.ranked_languages(ties)}[0]",
-        on=f"{language.ranked_languages(ties, language.POINTS_WITH_KEYWORDS)}[0]",
+        lang_off=f"{language.ranked_languages(ties)}[0].lang",
+        best=f"{language.ranked_languages(ties, language.POINTS_WITH_KEYWORDS)}[0]",
     )
+    return extend(tagged, lang_on="best.lang", score_on="best.score")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spotledger.functions.billing import PRIORITY, spot_type
 from spotledger.functions.dates import bill_month
 from spotledger.functions.numbers import money_difference, ratio
-from spotledger.operators.frames import lookup, total
+from spotledger.functions.text import stacked
+from spotledger.operators.frames import extend, lookup, sieve, total
 from spotledger.operators.quantiles import lower_percentiles
 from spotledger.plans import views
 from spotledger.schemas import WORKBOOK_CELLS
@@ -31,18 +32,20 @@ def audit_sheet_values(spark: SparkSession, source: Source) -> DataFrame:
     """Find the cells that hand edits have put at odds with the conversion rules, each with its right value."""
     tables = open_tables(spark, source)
     filled = tables["sheet_rows"].dropna(how="all", subset=list(WORKBOOK_CELLS))
-    checks = ", ".join(
-        f"IF({applies} AND NOT {cell} <=> {right}, struct('{cell}' AS check_name, string({right}) AS expected), NULL)"
+    faults = {
+        f"wrong_{cell}": f"IF({applies} AND NOT {cell} <=> {right}, struct(string({right}) AS expected), NULL)"
         for cell, (right, applies) in CELL_RULES.items()
-    )
-    rows = views.ledger_rows(tables.replacing(sheet_rows=filled))
-    checked = rows.selectExpr("sheet_file", "row_no", f"explode(array({checks})) AS failed")
-    return checked.where("failed IS NOT NULL").select("sheet_file", "row_no", "failed.*")
+    }
+    rows = extend(views.ledger_rows(tables.replacing(sheet_rows=filled)), **faults)
+    checks = stacked(dict(zip(CELL_RULES, faults, strict=True)))
+    checked = sieve(rows, f"coalesce({', '.join(faults)}) IS NOT NULL")
+    checked = checked.selectExpr("sheet_file", "row_no", f"{checks} AS (check_name, fault)")
+    return checked.where("fault IS NOT NULL").select("sheet_file", "row_no", "check_name", "fault.expected")
 
 
 def double_billed_spots(spark: SparkSession, source: Source) -> DataFrame:
     """Find the airings that stand in more than one sheet, and the revenue counted outside the first of them."""
-    rows = views.ledger_rows(open_tables(spark, source)).dropna(subset=["contract", "line", "spot_no", "air_date"])
+    rows = views.ledger_rows(open_tables(spark, source), "contract", "line", "spot_no", "air_date")
     airings = total(
         total(rows, [*AIRING, "sheet_file"], copies="count(*)", gross="sum(gross_rate)"),
         AIRING,
@@ -56,7 +59,7 @@ def double_billed_spots(spark: SparkSession, source: Source) -> DataFrame:
 
 def rate_outliers(spark: SparkSession, source: Source, *, factor: int = 5, min_peers: int = 20) -> DataFrame:
     """Flag paid spots whose rate is far from the median for their market and length, as after a slipped digit."""
-    paid = views.ledger_rows(open_tables(spark, source)).where("gross_rate > 0")
+    paid = views.paid_ledger_rows(open_tables(spark, source))
     peers = ["market", "length_s"]
     medians = lower_percentiles(paid, peers, "gross_rate", median_rate=50).where(f"size >= {min_peers:d}")
     # Once written, the medians have a known size, and Spark needn't shuffle the ledger to find that they are few.

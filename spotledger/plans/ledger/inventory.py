@@ -14,7 +14,7 @@ from spotledger.sources.tables import Source, open_tables
 
 def flight_runs(spark: SparkSession, source: Source, *, max_gap_days: int = 7) -> DataFrame:
     """Find each advertiser's unbroken on-air periods per market, across orders, and the pauses between them."""
-    rows = views.ledger_rows(open_tables(spark, source)).where("bill_code IS NOT NULL AND air_date IS NOT NULL")
+    rows = views.ledger_rows(open_tables(spark, source), "bill_code", "air_date")
     # The windows see one row per calendar day, however many spots an advertiser has.
     days = total(rows, ["bill_code", "market", "air_date"], spots="count(*)", gross="sum(gross_rate)")
     by_date = "OVER (PARTITION BY bill_code, market ORDER BY air_date)"
@@ -49,6 +49,6 @@ def hourly_load(spark: SparkSession, source: Source) -> DataFrame:
 
 def approx_rate_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Give the low, middle and high rate paid per market, language and spot length. Each is a rate that was paid."""
-    paid = views.ledger_rows(open_tables(spark, source)).where("gross_rate > 0")
+    paid = views.paid_ledger_rows(open_tables(spark, source))
     rates = lower_percentiles(paid, ["market", "lang", "length_s"], "gross_rate", p10=10, p50=50, p90=90)
     return rates.withColumnRenamed("size", "spots")

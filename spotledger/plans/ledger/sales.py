@@ -46,7 +46,7 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
 
 def sales_pacing(spark: SparkSession, source: Source) -> DataFrame:
     """Track each sales person's monthly revenue against the year so far, last year and their colleagues."""
-    rows = views.ledger_rows(open_tables(spark, source)).where("sales_person IS NOT NULL AND bill_month IS NOT NULL")
+    rows = views.ledger_rows(open_tables(spark, source), "sales_person", "bill_month")
     own_months = f"PARTITION BY sales_person ORDER BY {month_number('revenue_month')}"
     months = extend(
         total(rows, ["sales_person", _MONTH], gross=_GROSS),
@@ -65,7 +65,7 @@ def sales_pacing(spark: SparkSession, source: Source) -> DataFrame:
 
 def top_advertisers(spark: SparkSession, source: Source, *, places: int = 10) -> DataFrame:
     """List the largest advertisers per year, market and language, with their share of all revenue there."""
-    rows = views.ledger_rows(open_tables(spark, source)).where("bill_code IS NOT NULL AND bill_month IS NOT NULL")
+    rows = views.ledger_rows(open_tables(spark, source), "bill_code", "bill_month")
     field = ["revenue_year", "market", "lang"]
     spend = total(extend(rows, revenue_year="year(bill_month)"), [*field, "bill_code"], gross=_GROSS)
     leaders = top_rows(spend, field, ["gross DESC", "bill_code"], places)
@@ -76,8 +76,8 @@ def top_advertisers(spark: SparkSession, source: Source, *, places: int = 10) ->
 
 def advertiser_retention(spark: SparkSession, source: Source) -> DataFrame:
     """Follow each monthly cohort of new advertisers: how many still pay for spots, month by month, and how much."""
-    rows = views.ledger_rows(open_tables(spark, source)).where("bill_code IS NOT NULL AND bill_month IS NOT NULL")
-    active = total(rows, ["bill_code", _MONTH], gross="sum(greatest(gross_rate, 0))").where("gross > 0")
+    rows = views.paid_ledger_rows(open_tables(spark, source), "bill_code", "bill_month")
+    active = total(rows, ["bill_code", _MONTH], gross="sum(gross_rate)")
     active = extend(active, cohort_month="min(revenue_month) OVER (PARTITION BY bill_code)")
     since = f"{month_number('revenue_month')} - {month_number('cohort_month')} AS months_since"
     cohorts = total(active, ["cohort_month", since], active="count(*)", gross=money_sum("gross"))
@@ -92,7 +92,7 @@ def approx_active_advertisers(spark: SparkSession, source: Source, *, months: in
 
     Each month is sketched once, and a period is the union of its months' sketches.
     """
-    rows = views.ledger_rows(open_tables(spark, source)).where("air_date IS NOT NULL")
+    rows = views.ledger_rows(open_tables(spark, source), "air_date")
     counted = {"advertisers": "bill_code", "media_codes": "media"}
     # The prefix makes the empty text count. A sketch would skip it.
     sketches = {name: f"hll_sketch_agg(concat('=', {cell}), {SKETCH_BITS})" for name, cell in counted.items()}

@@ -19,7 +19,7 @@ def near_duplicate_sheets(spark: SparkSession, source: Source, *, min_similarity
 
     ``similarity`` is the number of distinct airings that both hold over the number that either holds.
     """
-    rows = views.ledger_rows(open_tables(spark, source)).where("line IS NOT NULL AND air_date IS NOT NULL")
+    rows = views.ledger_rows(open_tables(spark, source), "line", "air_date")
     # The lengths keep the two texts apart, and tell null from empty.
     cells = ("line", "spot_no", "unix_date(air_date)", "length(contract)", "length(market)", "contract", "market")
     airing = "concat_ws(':', " + ", ".join(f"coalesce(string({cell}), '')" for cell in cells) + ")"

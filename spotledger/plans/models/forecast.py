@@ -19,7 +19,7 @@ def forecast_market_revenue(spark: SparkSession, source: Source, *, months_ahead
     All series share one history, so their least-squares fits are sums of their revenue under the same weights. One
     aggregation fits them all, and a month without rows adds its 0 without being there.
     """
-    rows = views.ledger_rows(open_tables(spark, source)).dropna(subset=["air_date", "market", "lang"])
+    rows = views.ledger_rows(open_tables(spark, source), "air_date", "market", "lang")
     month = month_number("air_date")
     first, history = total(rows, [], first=f"min({month})", history=f"max({month}) - min({month}) + 1").first()
     if first is None or history < MIN_HISTORY_MONTHS:

@@ -36,9 +36,8 @@ MAX_NEWTON_LEVELS = 500
 
 def fit_rate_card(spark: SparkSession, source: Source) -> DataFrame:
     """Give each advertiser, market and length the rate it would be expected to pay, beside the mean that it paid."""
-    rows = views.ledger_rows(open_tables(spark, source)).where("bill_code IS NOT NULL AND market IS NOT NULL")
-    cells = total(rows, FACTORS, spots="count_if(gross_rate > 0)", gross="double(sum(greatest(gross_rate, 0)))")
-    cells = materialize(cells.where("spots > 0 AND length_s > 0"))
+    rows = views.paid_ledger_rows(open_tables(spark, source), "bill_code", "market").where("length_s > 0")
+    cells = materialize(total(rows, FACTORS, spots="count(*)", gross="double(sum(gross_rate))"))
 
     named = extend(cells, levels="array(concat('market ', market), concat('length ', length_s))")
     levels = named.selectExpr("explode(levels)").distinct().take(MAX_NEWTON_LEVELS + 1)

@@ -24,7 +24,7 @@ def advertiser_segments(spark: SparkSession, source: Source, *, segments: int =
     Equal profiles share a segment, so there are fewer segments only if there are fewer distinct profiles.
     ``distance`` is how far an advertiser's profile lies from the mean profile of its segment.
     """
-    rows = views.ledger_rows(open_tables(spark, source)).where("bill_code IS NOT NULL AND lang IS NOT NULL")
+    rows = views.ledger_rows(open_tables(spark, source), "bill_code", "lang")
     bought = total(rows, ["bill_code", "lang"], spots="count(*)")
     advertisers = total(bought, ["bill_code"], spots="sum(spots)", mix="sort_array(collect_list(struct(lang, spots)))")
     shares = "transform(mix, part -> struct(part.lang AS lang, part.spots / spots AS share))"
@@ -45,7 +45,8 @@ def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
     features = f"transform(array({literals(languages)}), lang -> coalesce(try_element_at(by_lang, lang), 0D))"
     points = extend(extend(profiles, by_lang="map_from_entries(shares)"), features=features).drop("by_lang")
     # The starting centres are sampled by position, so the layout has to follow from the data alone.
-    points = materialize(points.repartition(math.ceil(size / PROFILES_PER_TASK), "profile").sortWithinPartitions("profile"))
+    tasks = math.ceil(size / PROFILES_PER_TASK)
+    points = materialize(points.repartition(tasks, "profile").sortWithinPartitions("profile"))
     kmeans = KMeans(k=segments, seed=seed, weightCol="weight", predictionCol="segment", maxIter=200, tol=1e-9)
     return materialize(kmeans.fit(points).transform(points).drop("features"))
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from spotledger.operators import cleaning, ledger, pages, pricing, terms
-from spotledger.operators.frames import extend, lookup, total
+from spotledger.operators.frames import extend, lookup, sieve, total
 from spotledger.operators.run_sheet import DEFAULT_OPTIONS, SheetOptions, assemble_run_sheet
 from spotledger.sources.tables import Tables
 
@@ -79,6 +79,12 @@ def priced_spots(tables: Tables) -> DataFrame:
     return pricing.with_prices(rows)
 
 
-def ledger_rows(tables: Tables) -> DataFrame:
-    """The rows of all finished sheets, with money as amounts and times also as seconds."""
-    return ledger.with_seconds(ledger.with_amounts(tables["sheet_rows"].where(ledger.IS_RUN_SHEET)))
+def ledger_rows(tables: Tables, *filled: str) -> DataFrame:
+    """The rows of all finished sheets that have the ``filled`` cells, with money as amounts and times as seconds."""
+    rows = tables["sheet_rows"].where(" AND ".join([ledger.IS_RUN_SHEET, *(f"{cell} IS NOT NULL" for cell in filled)]))
+    return ledger.with_seconds(ledger.with_amounts(rows))
+
+
+def paid_ledger_rows(tables: Tables, *filled: str) -> DataFrame:
+    """Those of them with a positive rate."""
+    return sieve(ledger_rows(tables, *filled), "gross_rate > 0")

@@ -30,6 +30,10 @@ class Output:
         """A path in the output folder."""
         return f"{self.folder}/{name}"
 
+    def read(self, name: str) -> DataFrame:
+        """The current content of any table that a job has written here."""
+        return VersionedTable.open(self.spark, self.path(name)).read()
+
     def table(
         self, name: str, columns: Mapping[str, str], key: Sequence[str] = (), file_format: str = "parquet"
     ) -> VersionedTable:

@@ -8,8 +8,10 @@ time is assumed.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +53,15 @@ class VersionedTable:
         self.key = list(key)
         self.file_format = file_format
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> VersionedTable:
+        """An existing table, with the schema, key and format that its newest marker records."""
+        versions = cls(spark, path, {})._versions()
+        if not versions:
+            raise FileNotFoundError(f"Nothing has been written to {path}.")
+        marker = spark.read.text(f"{path}/_commits/{versions[-1]}").first().value
+        return cls(spark, path, **json.loads(marker))
+
     def upsert(self, rows: DataFrame, label: str = "run") -> DataFrame:
         """Replace all rows of the keys in ``rows``. Returns the new rows, read back."""
         return self._commit(rows, "delta", label)
@@ -94,17 +105,22 @@ class VersionedTable:
         version = Version(f"{number:010d}", kind, label, uuid.uuid4().hex[:12])
         conformed = rows.selectExpr(*(f"CAST({name} AS {type_}) AS {name}" for name, type_ in self.columns.items()))
         conformed.write.save(self._folder(version), self.file_format, timestampFormat=_TIMESTAMP_FORMAT)
-        files, marker = hadoop_path(self.spark, f"{self.path}/_commits/{version}")
-        files.create(marker, False).close()
+        self._mark(version)
         return self._scan([version]).drop("version")
 
+    def _mark(self, version: Version) -> None:
+        files, path = hadoop_path(self.spark, f"{self.path}/_commits/{version}")
+        layout = {"columns": self.columns, "key": self.key, "file_format": self.file_format}
+        with closing(files.create(path, False)) as marker:
+            marker.write(json.dumps(layout).encode())
+
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         columns = {**self.columns, "version": "string"}
         if not versions:
             nulls = (f"CAST(NULL AS {type_}) AS {name}" for name, type_ in columns.items())
             return self.spark.range(0).selectExpr(*nulls).limit(0)
         folders = [self._folder(version) for version in versions]
-        return self.spark.read.load(folders, self.file_format, ddl(columns), basePath=self.path)
+        return self.spark.read.load(folders, self.file_format, ddl(columns), basePath=self.path, mode="FAILFAST")
 
     def _folder(self, version: Version) -> str:
         return f"{self.path}/version={version}"

@@ -88,7 +88,13 @@ def load_template(content: bytes, number_formats: Mapping[int, str]) -> Template
 
     formulas = {i: text for i, cell in rows.get(2, {}).items() if (text := cell.findtext("{*}f"))}
     return Template(
-        _zipped(parts), sheet_path, f"{before}<sheetData>", f"</sheetData>{after}", heading, styles | formatted, formulas
+        package=_zipped(parts),
+        sheet_path=sheet_path,
+        before_rows=f"{before}<sheetData>",
+        after_rows=f"</sheetData>{after}",
+        heading_styles=heading,
+        styles=styles | formatted,
+        formulas=formulas,
     )
 
 

@@ -11,6 +11,8 @@ BYTES_PER_BATCH = 256 * 2**30
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes ``files_per_batch`` files at a time, or by default ``BYTES_PER_BATCH``."""
+    # By default Spark ignores a file that is dated a week before the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)

@@ -45,7 +45,12 @@ def ingest_new_exports(
     log = drain(arriving, output.delivery_log, convert)
     current = extend(deliveries_in_force(log.where("success")), in_force="true")
     return log.join(current, "delivery_id", "left").selectExpr(
-        "delivery_id", "source_file", "error_code", "rows_written AS spots", "total_gross", "in_force IS TRUE AS in_force"
+        "delivery_id",
+        "source_file",
+        "error_code",
+        "rows_written AS spots",
+        "total_gross",
+        "in_force IS TRUE AS in_force",
     )
 
 
@@ -63,7 +68,8 @@ def stream_delivery_turnaround(
     a join of the two streams, that forms no pairs and lets a late entry correct an earlier answer.
     """
     tables, output = open_tables(spark, source), Output(spark, out_dir)
-    events, answers = output.table("turnaround_events", _EVENTS), output.table("turnaround", _TURNAROUND, ["delivery_id"])
+    events = output.table("turnaround_events", _EVENTS)
+    answers = output.table("turnaround", _TURNAROUND, ["delivery_id"])
     deliveries = export_deliveries(tables.stream("export_files", files_per_batch))
     deliveries = deliveries.selectExpr("source_file", "unix_micros(arrived_at)", "false", "delivery_id")
     entries = tables.stream("order_terms", files_per_batch)

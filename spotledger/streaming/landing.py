@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spotledger.functions.clock import DAY_SECONDS
 from spotledger.functions.numbers import ratio
 from spotledger.operators import cleaning
-from spotledger.operators.frames import extend, total
+from spotledger.operators.frames import extend, sieve, total
 from spotledger.operators.language import with_rule_hits
 from spotledger.operators.overrides import with_final_language
 from spotledger.operators.pricing import BOTH_MONTHS, REVENUE_MONTH, price_groups
@@ -42,7 +42,8 @@ def stream_language_revenue(
 
     spots = cleaning.with_typed_values(cleaning.keep_spots(tables.stream("raw_spots", files_per_batch)))
     spots = spots.select("source_file", "importo2", "air_date", "description", "length_s")
-    return keep_totals(spots, Output(spark, out_dir).table("language_revenue", key | figures, list(key)), summarize, sums)
+    table = Output(spark, out_dir).table("language_revenue", key | figures, list(key))
+    return keep_totals(spots, table, summarize, sums)
 
 
 def stream_intake_quality(
@@ -89,7 +90,7 @@ def stream_review_queue(
         keys = ["rowdescription AS description", "source_file AS first_order"]
         sightings = total(spots, keys, first_seen="min(landed_at)", last_seen="max(landed_at)", spots="count(*)")
         tagged = with_rule_hits(total(sightings, ["description"], **merge), tables.rules)
-        return tagged.where("size(hits) = 0").drop("hits")
+        return sieve(tagged, "size(hits) = 0").drop("hits")
 
     spots = cleaning.keep_spots(tables.stream("raw_spots", files_per_batch)).where("rowdescription IS NOT NULL")
     table = Output(spark, out_dir).table("review_queue", columns, ["description"])

@@ -15,9 +15,11 @@ from tests.samples import delivery, entry, export_text, hours, sheet_row, spot
 HOT = "hot 50%25+été.csv"
 ORDERS = [f"order {number}.csv" for number in range(12)] + ["no suffix", "old/nested.csv"]
 
-DESCRIPTIONS = [None, "", " ", "ROS", "ros", "Cant News 7p", "CANT NEWS", "Mandarin/Cantonese", "viet_30", "Soviet viet"]
-DESCRIPTIONS += ["TV Patrol Korean", "ÉTÉ (am)\nlate", "Punjabi Hour", "south\xa0asian", "100% k+pop", "kkpop", "Sunrise"]
-DESCRIPTIONS += ['say "Chinese", twice', "éviet", "x" * 300 + " Filipino", "Harbor Cooking Show", "Bengali music"]
+DESCRIPTIONS = [None, "", " ", "ROS", "ros", "Cant News 7p", "CANT NEWS", "Mandarin/Cantonese", "viet_30"]
+DESCRIPTIONS += ["Soviet viet", "TV Patrol Korean", "ÉTÉ (am)\nlate", "Punjabi Hour", "south\xa0asian", "100% k+pop"]
+DESCRIPTIONS += ["kkpop", "Sunrise", 'say "Chinese", twice', "éviet", "x" * 300 + " Filipino", "Harbor Cooking Show"]
+DESCRIPTIONS += ["Bengali music"]
+PATTERNS = [None, " ", "s", "NEWS", " cant ", "été (", "%", "_", ".", "x" * 40 + " f", "cooking show", "ros"]
 RAW_VALUES = {
     "id_contrattirighe": ["1,001.00", "1001", "7", "7", " 8", "x", "2.7", "-3", "1e3", ".5", "100000000000000", None],
     "textbox14": ["1", "2", "", "#3", "٣", None],
@@ -80,14 +82,15 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
 
     raw = [spot(order(), row, landed_at=moment(), **some(RAW_VALUES)) for row in rng.sample(range(-40, 900), 600)]
     raw += [spot("only blanks.csv", 2**62, **dict.fromkeys(RAW_VALUES)), spot("no terms.csv"), spot(HOT, 2**62)]
-    entries = [entry(order(), i, entered_at=moment(), batch_id=rng.choice([None, *range(7)]), **terms()) for i in range(70)]
+    batch_ids = [None, *range(7)]
+    entries = [entry(order(), i, entered_at=moment(), batch_id=rng.choice(batch_ids), **terms()) for i in range(70)]
     entries += [entry(HOT, 70, entered_at=hours(300)), entry("never came.csv", 71)]
     modes = ["preset", "shared", "mixed", "own", None, "Preset", "shared"]
     edits = [
         {"source_file": order(), "seq": seq, "kind": kind, "match_text": rng.choice(texts), "lang": rng.choice(codes)}
         for codes in [["hm", " V ", "k", "C", "E", "zz", None]]
         for seq in range(60)
-        for kind, texts in [rng.choice([("exact", DESCRIPTIONS), ("pattern", _PATTERNS), ("other", ["ROS"])])]
+        for kind, texts in [rng.choice([("exact", DESCRIPTIONS), ("pattern", PATTERNS), ("other", ["ROS"])])]
     ]
     rates = [
         {"source_file": name, "rounded_gross": Decimal(gross), "net_rate": net and Decimal(net)}
@@ -121,16 +124,14 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
 
 
-_PATTERNS = [None, " ", "s", "NEWS", " cant ", "été (", "%", "_", ".", "x" * 40 + " f", "cooking show", "ros"]
-
-
 def _export(rng: random.Random, some) -> str:
     columns = rng.sample([*EXPORT_COLUMNS, "totale", "extra"], 12) + rng.choice([[], ["nome2"], ["importo2"]])
     spots = [some(RAW_VALUES) if rng.random() < 0.7 else spot() for _ in range(rng.choice([0, 1, 4, 7, 15]))]
     names = [rng.choice(NAMES) for _ in range(2)]
     text = export_text(spots, columns[rng.choice([0, 0, 0, 1]) :], *names, line_end=rng.choice(["\n", "\r\n"]))
     endings = ["\n\nTotal,3", ",,,\n", '""\n', " \n", "1," * 30]
-    return rng.choice([text, "﻿" + text, text.rstrip(), *(text + ending for ending in endings), "", "A,B\nonly,two"])
+    whole = [text, "\ufeff" + text, text.rstrip(), *(text + ending for ending in endings)]
+    return rng.choice([*whole, "", "A,B\nonly,two"])
 
 
 def _sheets(rng: random.Random, some) -> list[dict]:

@@ -70,11 +70,13 @@ def write_tables(folder: Path, **rows: list[dict]) -> Path:
     return folder
 
 
-def append_rows(folder: Path, name: str, rows: list[dict]) -> None:
+def append_rows(folder: Path, name: str, rows: list[dict]) -> Path:
     """Add one file to a table."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    file = table / f"part-{len(list(table.iterdir()))}.parquet"
+    pq.write_table(as_table(name, rows), file)
+    return file
 
 
 def spot(source_file: str = "a.csv", row_no: int = 1, **changes) -> dict:

@@ -10,6 +10,7 @@ from spotledger.errors import ConfigurationError, NoExportsError
 from spotledger.operators.run_sheet import DEFAULT_OPTIONS
 from spotledger.plans.billing.prices import audit_sample, derived_columns
 from spotledger.plans.conversion import batches
+from spotledger.plans.conversion.close import month_end_close
 from spotledger.plans.conversion.exports import convert_exports, process_batch
 from spotledger.plans.conversion.landed import build_run_sheet, order_summary
 from spotledger.plans.conversion.reruns import convert_in_waves, resume_batch
@@ -39,7 +40,7 @@ Textbox1,Textbox2,Textbox3,Textbox4,Textbox5,Textbox6,Textbox7,,,,
 ODD_NAME = "été 50%25+bonus.csv"
 DROPPED_FILES = {
     "worked.csv": WORKED_EXPORT,
-    ODD_NAME: "﻿" + WORKED_EXPORT.replace("\n", "\r\n"),
+    ODD_NAME: "\ufeff" + WORKED_EXPORT.replace("\n", "\r\n"),
     "zero bytes.csv": "",
     "header only.csv": "".join(WORKED_EXPORT.splitlines(keepends=True)[:3]),
     "no market.csv": WORKED_EXPORT.replace("nome2", "NOME2"),
@@ -152,15 +153,17 @@ def test_converting_named_exports_replaces_only_their_sheets(spark, tmp_path):
     tables = write_tables(
         tmp_path / "tables",
         raw_spots=[spot(name, row) for name in ("a.csv", "b.csv") for row in (1, 2)],
-        export_files=[delivery(i, name, export_text([spot(importo2="7")])) for i, name in enumerate(["a.csv", "b.csv"])],
+        export_files=[delivery(i, f"{name}.csv", export_text([spot(importo2="7")])) for i, name in enumerate("ab")],
         order_terms=[entry("a.csv", 1), entry("b.csv", 2)],
     )
     output = Output(spark, tmp_path / "out")
     build_run_sheet(spark, tables, output.folder)
     convert_exports(spark, tables, output.folder, names=["a.csv", "typo.csv"])
     rate = Decimal("29.41")
-    assert rows_of(output.sheets.read(), "source_file", "gross_rate") == [("a.csv", 7), ("b.csv", rate), ("b.csv", rate)]
-    assert rows_of(output.manifest.read(), "source_file", "error_code") == [("a.csv", None), ("typo.csv", "file_not_found")]
+    stored = rows_of(output.sheets.read(), "source_file", "gross_rate")
+    assert stored == [("a.csv", 7), ("b.csv", rate), ("b.csv", rate)]
+    recorded = rows_of(output.manifest.read(), "source_file", "error_code")
+    assert recorded == [("a.csv", None), ("typo.csv", "file_not_found")]
 
 
 def test_only_a_newer_good_delivery_changes_a_sheet(spark, tmp_path):
@@ -197,6 +200,21 @@ def test_resuming_replaces_unrecorded_sheets_and_redoes_no_recorded_order(spark,
     assert len(output.sheets.live_versions()) == 3
 
 
+def test_the_close_prefers_a_good_export_and_combines_every_spot_once(spark, tmp_path):
+    tables = write_tables(
+        tmp_path,
+        raw_spots=[spot(f"{name}.csv", row, importo2="1") for name in "abc" for row in (7, 9)],
+        export_files=[delivery(1, "a.csv", export_text([spot(importo2="100")])), delivery(2, "b.csv", "")],
+        order_terms=[entry(f"{name}.csv", i) for i, name in enumerate("abc")],
+    )
+    assert rows_of(month_end_close(spark, tables, tmp_path / "out"), "sheets", "spots", "gross") == [(3, 5, 104)]
+    output = Output(spark, tmp_path / "out")
+    combined = rows_of(output.read("close_ledger"), "combined_row", "source_file", "row_no")
+    assert combined == [(1, "a.csv", 1), (2, "b.csv", 7), (3, "b.csv", 9), (4, "c.csv", 7), (5, "c.csv", 9)]
+    added = rows_of(output.read("close_audit"), "sheet_file", "rows_added")
+    assert added == [(None, 5), ("processed_a.xlsx", 1), ("processed_b.xlsx", 2), ("processed_c.xlsx", 2)]
+
+
 def test_merging_twice_leaves_the_ledger_unchanged(spark, tmp_path):
     old = [sheet_row(f"processed_{name}.xlsx", row) for name in "ac" for row in (1, 2)]
     raw = [spot(f"{name}.csv") for name in "abc"]
@@ -213,9 +231,11 @@ def test_merging_twice_leaves_the_ledger_unchanged(spark, tmp_path):
 @pytest.mark.usefixtures("as_if_large")
 def test_a_summary_with_too_many_labels_continues_in_further_records(spark, tmp_path):
     raw = [spot(row_no=row, bookingcode2=f"M{row}") for row in range(40)]
-    assert order_summary(spark, write_tables(tmp_path, raw_spots=raw, order_terms=[entry()]), tmp_path / "out").count() == 1
-    parts = [row.media for row in Output(spark, tmp_path / "out").summaries.read().select("summary.spots_by.*").collect()]
-    assert len(parts) > 1 and sorted(label for part in parts for label in part) == sorted(f"M{row}" for row in range(40))
+    tables = write_tables(tmp_path, raw_spots=raw, order_terms=[entry()])
+    assert order_summary(spark, tables, tmp_path / "out").count() == 1
+    records = Output(spark, tmp_path / "out").read("summaries").collect()
+    labels = [label for record in records for label in record.summary.spots_by.media]
+    assert len(records) > 1 and sorted(labels) == sorted(f"M{row}" for row in range(40))
 
 
 def test_formulas_see_earlier_ones_and_cannot_change_protected_columns(spark, tmp_path):
@@ -228,7 +248,8 @@ def test_formulas_see_earlier_ones_and_cannot_change_protected_columns(spark, tm
 def test_the_audit_sample_is_even_and_ignores_the_layout_of_its_input(spark, tmp_path, request):
     names = [f"{number}.csv" for number in range(250)]
     raw = [spot(name, row, importo2="0" if row >= 20 else "5") for name in names for row in range(22)]
-    tables = Tables(spark, write_tables(tmp_path, raw_spots=raw, order_terms=[entry(n, i) for i, n in enumerate(names)]))
+    terms = [entry(name, i) for i, name in enumerate(names)]
+    tables = Tables(spark, write_tables(tmp_path, raw_spots=raw, order_terms=terms))
     columns = ("spot_type", "stratum_spots", "weight", "source_file", "row_no")
     drawn = rows_of(audit_sample(spark, tables), *columns)
     assert [row[:3] for row in drawn] == [("BNS", 2, 1.0)] * 500 + [("COM", 20, 20 / 3)] * 750
@@ -236,4 +257,5 @@ def test_the_audit_sample_is_even_and_ignores_the_layout_of_its_input(spark, tmp
     assert rows_of(audit_sample(spark, tables, seed=1), *columns) != drawn
 
     request.getfixturevalue("as_if_large")
-    assert rows_of(audit_sample(spark, tables.replacing(raw_spots=tables["raw_spots"].repartition(7))), *columns) == drawn
+    shuffled = tables.replacing(raw_spots=tables["raw_spots"].repartition(7))
+    assert rows_of(audit_sample(spark, shuffled), *columns) == drawn

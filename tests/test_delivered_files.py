@@ -140,6 +140,6 @@ def test_combining_a_folder_matches_columns_by_heading_and_reports_damaged_files
             (2, None, None, None),
             (3, None, date(2025, 3, 8), None),
         ]
-    unreadable = Output(spark, tmp_path / "out").table("unreadable_sheets", {"sheet_file": "string"}, [], "json")
-    assert rows_of(unreadable.read()) == [("cut.xlsx",), ("other.xlsx",)]
+    unreadable = Output(spark, tmp_path / "out").read("unreadable_sheets")
+    assert rows_of(unreadable, "sheet_file") == [("cut.xlsx",), ("other.xlsx",)]
     assert {file: file.read_bytes() for file in sheets.iterdir()} == before

@@ -1,6 +1,5 @@
 """The fitted figures, against direct computation and held-out data."""
 
-import json
 import random
 from datetime import date
 
@@ -15,6 +14,7 @@ from spotledger.plans.models.forecast import forecast_market_revenue
 from spotledger.plans.models.language_tagger import learn_language_tagger
 from spotledger.plans.models.segments import advertiser_segments
 from spotledger.plans.models.spot_rates import predict_spot_rates
+from spotledger.sinks.output import Output
 from spotledger.sources.tables import Tables
 from tests.awkward import awkward_rows
 from tests.comparing import rows_of, sql_result
@@ -32,11 +32,6 @@ def ledger_of(folder):
     return sql_result(folder, "ledger_rows").to_pandas().astype({"gross_rate": float})
 
 
-def report_in(folder):
-    [record] = [line for file in folder.glob("*/*.json") for line in file.read_text().splitlines()]
-    return json.loads(record)
-
-
 def test_the_rate_card_is_a_product_of_factors_with_the_actual_totals(spark, folder):
     card = rate_card.fit_rate_card(spark, folder).toPandas()
     paid = ledger_of(folder).query("gross_rate > 0 and length_s > 0").dropna(subset=rate_card.FACTORS)
@@ -53,7 +48,7 @@ def test_both_ways_of_fitting_a_rate_card_agree(spark, tmp_path, monkeypatch):
     rng = random.Random(1)
     cells = [(code, market, length) for code in "ABC" for market in "XY" for length in (15, 30)]
     rows = [
-        sheet_row(row_no=i, bill_code=code, market=market, spot_length=s / 86400, gross_rate=str(10 ** rng.randrange(6)))
+        sheet_row(row_no=i, bill_code=code, market=market, spot_length=s / 86400, gross_rate=f"1e{rng.randrange(6)}")
         for i, (code, market, s) in enumerate(cells)
     ]
     tables = write_tables(tmp_path, sheet_rows=rows)
@@ -120,7 +115,7 @@ def test_the_learned_tagger_beats_the_rules_without_seeing_the_test_labels(spark
     is_test = "reviewed_at >= timestamp'2025-07-01 00:00:00Z'"
     held_out = rows_of(tables["language_labels"].dropna().where(is_test), "description", "lang")
     accuracy = np.mean([answers[text] == lang for text, lang in held_out])
-    report = report_in(tmp_path / "tagger_report")
+    report = Output(spark, tmp_path).read("tagger_report").first()
     assert report["accuracy"] == pytest.approx(accuracy) and accuracy > max(0.8, report["rule_accuracy"])
     assert all(0 < confidence < 1 for *_, confidence in tagged)
     assert len({(text.lower(), *answer) for text, *answer in tagged}) == len({text.lower() for text in answers})
@@ -136,13 +131,14 @@ def test_predicted_rates_beat_the_median_without_seeing_later_money(spark, data_
     past = ledger_of(data_dir / "sf0.01").dropna(subset="air_date").query("gross_rate > 0")
     median = past[past.air_date < date(2025, 1, 1)].gross_rate.median()
     error, baseline = ((guess / paid.gross_rate - 1).abs().median() for guess in (paid.predicted_rate, median))
-    report = report_in(tmp_path / "rate_report")
+    report = Output(spark, tmp_path).read("rate_report").first()
     assert error < 0.5 * baseline
     assert (report["model_error"], report["training_median_error"]) == pytest.approx((error, baseline), rel=0.02)
 
     hidden = extend(tables["sheet_rows"], gross_rate="IF(year(air_date) >= 2025, '1', gross_rate)").repartition(3)
     columns = ("sheet_file", "row_no", "predicted_rate")
-    assert rows_of(predict_spot_rates(spark, tables.replacing(sheet_rows=hidden)), *columns) == rows_of(result, *columns)
+    again = predict_spot_rates(spark, tables.replacing(sheet_rows=hidden))
+    assert rows_of(again, *columns) == rows_of(result, *columns)
 
 
 def test_a_spot_with_nothing_known_about_it_gets_a_rate(spark, tmp_path):

@@ -25,6 +25,7 @@ def test_an_upsert_replaces_whole_keys_and_nothing_else(table):
     table.upsert(values(table, "('c', 9), ('c', 9)"))
     assert rows_of(table.read()) == [(None, 7), ("", 5), ("a", 6), ("b", 3), ("c", 9), ("c", 9)]
     assert earlier.count() == 5
+    assert rows_of(VersionedTable.open(table.spark, table.path).read()) == rows_of(table.read())
 
 
 def test_compaction_keeps_rows_and_labels(table):

@@ -1,5 +1,7 @@
 """Streams give the batch result whatever the order of arrival, across stops and crashes."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -45,10 +47,10 @@ def test_a_replayed_batch_and_late_rows_count_once(spark, tmp_path, monkeypatch,
         assert_matches_sql(stored, folder, "replace_corrected_exports")
 
 
-def test_a_late_row_joins_two_loads(spark, tmp_path):
+def test_a_late_row_in_a_long_outdated_file_joins_two_loads(spark, tmp_path):
     folder = write_tables(tmp_path, raw_spots=[spot(row_no=1, landed_at=hours(0)), spot(row_no=2, landed_at=hours(2))])
     assert rows_of(landing.stream_order_loads(spark, folder, tmp_path / "out"), "rows_read") == [(1,), (1,)]
-    append_rows(folder, "raw_spots", [spot(row_no=3, landed_at=hours(1))])
+    os.utime(append_rows(folder, "raw_spots", [spot(row_no=3, landed_at=hours(1))]), (0, 86400))
     assert rows_of(landing.stream_order_loads(spark, folder, tmp_path / "out"), "rows_read") == [(3,)]
 
 
@@ -58,4 +60,5 @@ def test_files_are_ingested_as_they_reach_the_drop_folder(spark, tmp_path):
     for name in ("a é+%20.csv", "b.csv"):
         (drop / name).write_text(export_text([spot(), spot()]), "utf-8")
         log = deliveries.ingest_new_exports(spark, tables, tmp_path / "out", exports_dir=str(drop))
-    assert rows_of(log, "source_file", "error_code", "spots") == [("a é+%20.csv", None, 2), ("b.csv", "invalid_terms", 0)]
+    outcomes = rows_of(log, "source_file", "error_code", "spots")
+    assert outcomes == [("a é+%20.csv", None, 2), ("b.csv", "invalid_terms", 0)]

@@ -2,5 +2,6 @@
 
 Each function takes column names or other expressions and returns an expression, ready for ``selectExpr``,
 ``where``, ``pyspark.sql.functions.expr`` or a run-sheet formula. They use built-in functions only, and none
-raises on dirty input under ANSI mode.
+raises on dirty input under ANSI mode. As text, a rule reaches the JVM in one call, where a tree of ``Column``
+objects would take several per node.
 """

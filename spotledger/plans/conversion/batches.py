@@ -90,7 +90,8 @@ def apply_deliveries(tables: Tables, deliveries: DataFrame, output: Output, opti
         orders = good.select("source_file", "is_preset", "agency_fee").distinct()
         priced = price_groups(cleaning.keep_spots(batch.rows), orders, views.net_prices(tables), ["delivery_id"])
         entries = batch.outcomes.join(total(priced, ["delivery_id"], gross=money_sum("gross")), "delivery_id", "left")
-        output.delivery_log.upsert(extend(entries, total_gross="coalesce(gross, 0)", recorded_at="current_timestamp()"))
+        entries = extend(entries, total_gross="IF(success, gross, 0)", recorded_at="current_timestamp()")
+        output.delivery_log.upsert(entries)
 
 
 def deliveries_in_force(successful: DataFrame) -> DataFrame:

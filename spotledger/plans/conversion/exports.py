@@ -7,14 +7,18 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from spotledger.errors import ConfigurationError
 from spotledger.functions.numbers import or_zero, ratio
 from spotledger.operators import exports
 from spotledger.operators.frames import extend, total
 from spotledger.operators.run_sheet import DEFAULT_OPTIONS, SheetOptions
 from spotledger.plans.conversion import batches
 from spotledger.schemas import OUTCOME, RUN_SHEET
+from spotledger.sinks.csv_files import write_csv_files
 from spotledger.sinks.output import OutDir, Output
+from spotledger.sinks.workbooks import write_workbooks
 from spotledger.sources.tables import Source, Tables, open_tables
+from spotledger.sources.workbooks import read_template
 
 
 def convert_exports(
@@ -24,20 +28,31 @@ def convert_exports(
     *,
     exports_dir: str | None = None,
     names: Sequence[str] | None = None,
+    deliver_as: str | None = None,
+    template: str | None = None,
     options: SheetOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Turn all waiting exports, or only the named ones, into run sheets. Returns the rows that were written.
 
     Each sheet replaces its order's earlier one in ``run_sheets``. Every file's outcome and summary go to ``manifest``.
+    With ``deliver_as`` set to ``csv`` or ``xlsx``, each order also gets its own file, a workbook in the style of
+    ``template``.
     """
+    if deliver_as not in (None, "csv", "xlsx"):
+        raise ConfigurationError(f"Run sheets are delivered as csv or xlsx, not as {deliver_as}.")
     tables, output = open_tables(spark, source, exports_dir), Output(spark, out_dir)
     tables.rules.require_complete()
+    house = read_template(spark, template) if template else None
     files, named = tables["export_files"], None
     if names is not None:
         named = spark.createDataFrame(pa.table({"source_file": pa.array(sorted(set(names)), pa.string())}))
         files = files.join(named, "source_file", "left_semi")
     with batches.export_batch(tables, exports.latest_exports(files), named) as batch:
         sheets = batches.write_sheets(tables, batch, output, options)
+    if deliver_as == "csv":
+        write_csv_files(sheets, tables.rules.output_labels, output.path("csv"))
+    elif deliver_as == "xlsx":
+        write_workbooks(sheets, tables.rules.output_labels, output.path("workbooks"), house, options.formulas)
     batches.record_outcomes(batch, sheets, output)
     return sheets.select(*RUN_SHEET)
 

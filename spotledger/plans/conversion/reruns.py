@@ -15,23 +15,35 @@ from spotledger.plans.conversion import batches
 from spotledger.plans.conversion.landed import store_landed_sheets
 from spotledger.plans.language.tagging import description_review
 from spotledger.sinks.output import OutDir, Output
-from spotledger.sources.tables import Source, Tables, open_tables
+from spotledger.sources.tables import Source, open_tables
 
 _ORDER_HASH = "xxhash64(source_file)"
 
 
-def resume_batch(
-    spark: SparkSession, source: Source, out_dir: OutDir = None, *, options: SheetOptions = DEFAULT_OPTIONS
+def convert_in_waves(
+    spark: SparkSession,
+    source: Source,
+    out_dir: OutDir = None,
+    *,
+    waves: int = 8,
+    stop_after: int | None = None,
+    options: SheetOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """Convert the landed orders in two attempts: the first stops halfway, and the second resumes from the manifest.
+    """Convert the landed orders that the manifest doesn't list yet, recording them wave by wave.
 
-    Where ``out_dir`` already holds an unfinished conversion, only the resuming attempt is made. Returns the final
-    manifest, with each order's totals taken from its stored sheet.
+    A wave's sheets are stored before it is recorded, so a crash costs at most one wave, whose sheets the next attempt
+    replaces. ``stop_after`` ends the attempt after that many waves. Returns the manifest so far, with each order's
+    totals taken from its stored sheet.
     """
     tables, output = open_tables(spark, source), Output(spark, out_dir)
-    if not output.manifest.live_versions():
-        convert_in_waves(tables, output, waves=2, stop_after=1, options=options)
-    convert_in_waves(tables, output, waves=1, options=options)
+    tables.rules.require_complete()
+    raw, recorded = tables["raw_spots"], output.manifest.read().select("source_file", "attempt")
+    pending = raw.select("source_file").distinct().join(recorded, "source_file", "left_anti")
+    attempt = total(recorded, [], attempt="coalesce(max(attempt), 0) + 1").first().attempt
+    for in_wave in _wave_conditions(pending, waves)[:stop_after]:
+        wave = batches.landed_batch(tables, raw.where(in_wave))
+        wave = batches.Batch(wave.rows, wave.outcomes.join(recorded, "source_file", "left_anti"))
+        batches.record_outcomes(wave, batches.write_sheets(tables, wave, output, options), output, attempt)
 
     stored = total(output.sheets.read(), ["source_file"], spots="count(*)", total_gross=money_sum("gross_rate"))
     manifest = output.manifest.read().where("part = 0").join(stored, "source_file", "left")
@@ -39,27 +51,17 @@ def resume_batch(
     return manifest.selectExpr("source_file", "error_code", *totals, "attempt")
 
 
-def convert_in_waves(
-    tables: Tables, output: Output, waves: int, stop_after: int | None = None, options: SheetOptions = DEFAULT_OPTIONS
-) -> None:
-    """Make one attempt at the landed orders that the manifest doesn't list yet, recording them wave by wave.
+def resume_batch(
+    spark: SparkSession, source: Source, out_dir: OutDir = None, *, options: SheetOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Finish the interrupted conversion in ``out_dir``, without redoing or duplicating its recorded orders.
 
-    A wave is a range of name hashes. Its sheets are stored before it is recorded, so a crash costs at most one wave,
-    whose sheets the next attempt replaces. ``stop_after`` ends the attempt after that many waves.
+    In a new folder the work is done in two attempts, of which the first stops halfway. Returns the final manifest.
     """
-    tables.rules.require_complete()
-    raw, recorded = tables["raw_spots"], output.manifest.read().select("source_file", "attempt")
-    pending = raw.select("source_file").distinct().join(recorded, "source_file", "left_anti")
-    least, greatest = total(pending, [], least=f"min({_ORDER_HASH})", greatest=f"max({_ORDER_HASH})").first()
-    if least is None:
-        return
-    attempt = total(recorded, [], attempt="coalesce(max(attempt), 0) + 1").first().attempt
-
-    cuts = sorted({least + (greatest + 1 - least) * wave // waves for wave in range(waves + 1)})
-    for start, end in list(pairwise(cuts))[:stop_after]:
-        wave = batches.landed_batch(tables, raw.where(f"{_ORDER_HASH} BETWEEN {start} AND {end - 1}"))
-        wave = batches.Batch(wave.rows, wave.outcomes.join(recorded, "source_file", "left_anti"))
-        batches.record_outcomes(wave, batches.write_sheets(tables, wave, output, options), output, attempt)
+    tables, output = open_tables(spark, source), Output(spark, out_dir)
+    if not output.manifest.live_versions():
+        convert_in_waves(spark, tables, output.folder, waves=2, stop_after=1, options=options)
+    return convert_in_waves(spark, tables, output.folder, waves=1, options=options)
 
 
 def review_and_rerun(
@@ -89,3 +91,12 @@ def review_and_rerun(
     )
     changed = before.join(after, spot).where("lang_before != lang_after OR gross_before != gross_after")
     return changed.select(*spot, *(f"{name}_{run}" for name in cells.values() for run in runs))
+
+
+def _wave_conditions(orders: DataFrame, waves: int) -> list[str]:
+    """Equal ranges of name hashes that together hold all of ``orders``. The first and the last are never empty."""
+    least, greatest = total(orders, [], least=f"min({_ORDER_HASH})", greatest=f"max({_ORDER_HASH})").first()
+    if least is None:
+        return []
+    cuts = sorted({least + (greatest + 1 - least) * wave // waves for wave in range(waves + 1)})
+    return [f"{_ORDER_HASH} BETWEEN {start} AND {end - 1}" for start, end in pairwise(cuts)]

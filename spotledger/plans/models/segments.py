@@ -39,7 +39,7 @@ def advertiser_segments(spark: SparkSession, source: Source, *, segments: int =
 def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
     size = profiles.count()
     if size <= segments or segments == 1:
-        return extend(profiles, segment="0")
+        return materialize(extend(profiles, segment="0"))
     usage = total(profiles.selectExpr("inline(shares)"), ["lang"], profiles="count(*)")
     languages = [row.lang for row in usage.orderBy(usage.profiles.desc(), "lang").take(MAX_LANGUAGES)]
     features = f"transform(array({literals(languages)}), lang -> coalesce(try_element_at(by_lang, lang), 0D))"

@@ -12,6 +12,7 @@ from spotledger.operators.language import with_rule_hits
 from spotledger.operators.overrides import with_final_language
 from spotledger.operators.pricing import BOTH_MONTHS, REVENUE_MONTH, price_groups
 from spotledger.plans import views
+from spotledger.session import setting
 from spotledger.sinks.output import OutDir, Output
 from spotledger.sources.tables import Source, open_tables
 from spotledger.streaming.incremental import drain, keep_totals
@@ -57,7 +58,9 @@ def stream_intake_quality(
     day = f"date_from_unix_date(int(floor(unix_seconds(landed_at) / {DAY_SECONDS}))) AS day"
     columns = {"day": "date"} | dict.fromkeys(cleaning.ROW_COUNTS, "bigint")
     table = Output(spark, out_dir).table("daily_intake", columns, ["day"])
-    daily = drain(total(rows, [day], **cleaning.ROW_COUNTS), table, table.upsert, mode="update")
+    # Every partition of the state is a set of files to write per micro-batch, and this state is tiny at any scale.
+    with setting(spark, "spark.sql.shuffle.partitions", "4"):
+        daily = drain(total(rows, [day], **cleaning.ROW_COUNTS), table, table.upsert, mode="update")
 
     windows = total(
         extend(daily, age=f"explode(sequence(0, {days - 1:d}))"),

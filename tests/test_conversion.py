@@ -158,7 +158,8 @@ def test_converting_named_exports_replaces_only_their_sheets(spark, tmp_path):
     )
     output = Output(spark, tmp_path / "out")
     build_run_sheet(spark, tables, output.folder)
-    convert_exports(spark, tables, output.folder, names=["a.csv", "typo.csv"])
+    convert_exports(spark, tables, output.folder, names=["a.csv", "typo.csv"], deliver_as="xlsx")
+    assert [file.name for file in tmp_path.glob("out/workbooks/*")] == ["processed_a.xlsx"]
     rate = Decimal("29.41")
     stored = rows_of(output.sheets.read(), "source_file", "gross_rate")
     assert stored == [("a.csv", 7), ("b.csv", rate), ("b.csv", rate)]
@@ -170,7 +171,7 @@ def test_only_a_newer_good_delivery_changes_a_sheet(spark, tmp_path):
     files = [
         delivery(3, "a.csv", export_text([spot(importo2="1")] * 3), hour=1),
         delivery(2, "a.csv", export_text([spot(importo2="2")]), hour=2),
-        delivery(1, "a.csv", "", hour=3),
+        delivery(1, "a.csv", export_text([spot()]).replace("nome2", "market"), hour=3),
     ]
     tables = Tables(spark, write_tables(tmp_path / "tables", export_files=files, order_terms=[entry()]))
     output = Output(spark, tmp_path / "out")
@@ -178,7 +179,7 @@ def test_only_a_newer_good_delivery_changes_a_sheet(spark, tmp_path):
         batches.apply_deliveries(tables, deliveries, output, DEFAULT_OPTIONS)
         assert rows_of(output.sheets.read(), "delivery_id", "gross_rate") == [(2, 2)]
     logged = rows_of(output.delivery_log.read(), "delivery_id", "error_code", "total_gross")
-    assert logged == [(1, "empty_file", 0), (2, None, 2), (3, None, 3)]
+    assert logged == [(1, "missing_columns", 0), (2, None, 2), (3, None, 3)]
 
 
 def test_resuming_replaces_unrecorded_sheets_and_redoes_no_recorded_order(spark, data_dir, tmp_path, monkeypatch):
@@ -188,7 +189,7 @@ def test_resuming_replaces_unrecorded_sheets_and_redoes_no_recorded_order(spark,
     folder, output = data_dir / "sf0.001", Output(spark, tmp_path)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(batches, "record_outcomes", crash)
-        convert_in_waves(Tables(spark, folder), output, waves=1)
+        convert_in_waves(spark, folder, tmp_path, waves=1)
     unrecorded = output.sheets.read().count()
 
     manifest = resume_batch(spark, folder, tmp_path)

@@ -10,10 +10,9 @@ from spotledger.functions.text import literal
 
 _IN_QUOTES = '(?:[^"]++|"")*+'
 # A quote only opens at the start of a field. The closing one may be missing from a file that was cut off.
-_QUOTED = f'(?:"{_IN_QUOTES}"?)?+'
-_FIELD = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n|\z))*+"
-_RECORD = literal(rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+")
-_FIELD_AFTER_COMMA = literal(f",({_QUOTED}[^,]*+)")
+_QUOTED = rf'(?<![^,\n])"{_IN_QUOTES}"?+'
+_RECORD = literal(rf'(?:[^"\r\n]++|{_QUOTED}|"|\r(?!\n|\z))++')
+_FIELD_AFTER_COMMA = literal(f",((?:{_QUOTED})?+[^,]*+)")
 _INSIDE_AND_AFTER_QUOTES = literal(f'(?s)^"({_IN_QUOTES})"?(.*)')
 
 

@@ -1,35 +1,38 @@
 """Join keys that turn "which of many needles does this text contain?" into an equi-join.
 
-Each needle is filed in one slot, by the hash of its opening characters. A text visits only the slots of its own
-substrings, so the work per text is bounded by its length, however many needles there are. No match is missed.
+Each needle is filed in the slot of its *opening*: its first 1, 2, 4, 8, 16 or 32 characters, as many as it has. A
+text visits the slots of its own substrings of those sizes, so it meets only the needles whose opening it contains, and
+misses none. A few needles are cheaper to try one by one. They are all filed under the opening of size 0.
 """
 
 from __future__ import annotations
 
-NEEDLES_PER_SLOT = 256
+FEW_NEEDLES = 256
 
-# A needle is filed under the longest of these openings that it has.
-_OPENINGS = (32, 16, 8, 4, 2, 1)
+_SIZES = (32, 16, 8, 4, 2, 1, 0)
+ALL_OPENING_SIZES = f"array{_SIZES}"
 
 
-def slot_count(needles: str) -> str:
-    """How many slots to spread that many needles over."""
-    return f"greatest(1, ceil({needles} / {NEEDLES_PER_SLOT}))"
+def opening_sizes(needle: str) -> str:
+    """An aggregate: the array of opening sizes under which a group of needles is filed."""
+    return f"IF(count(*) <= {FEW_NEEDLES}, array(0), collect_set({_opening_size(needle)}))"
 
 
-def needle_slot(needle: str, slots: str) -> str:
-    """The slot in which a needle is filed."""
-    opening = " ".join(f"WHEN length({needle}) >= {size} THEN {size}" for size in _OPENINGS)
-    return _slot_of(f"left({needle}, CASE {opening} ELSE 0 END)", slots)
+def needle_slot(needle: str, sizes: str) -> str:
+    """The slot in which a needle is filed. Slots are never negative."""
+    return _slot_of(f"left({needle}, least({_opening_size(needle)}, array_max({sizes})))")
 
 
-def text_slots(text: str, slots: str) -> str:
+def text_slots(text: str, sizes: str) -> str:
     """The distinct slots that can hold a needle which the text contains."""
-    sizes = ", ".join(map(str, (*_OPENINGS, 0)))
-    slot = _slot_of(f"substring({text}, start, size)", slots)
-    return f"""IF({slots} = 1, array(0L), array_distinct(flatten(transform(
-        sequence(1, greatest(1, length({text}))), start -> transform(array({sizes}), size -> {slot})))))"""
+    starts = f"sequence(1, IF(size = 0, 1, greatest(1, length({text}) - size + 1)))"
+    slots = f"transform({starts}, start -> {_slot_of(f'substring({text}, start, size)')})"
+    return f"array_distinct(flatten(transform({sizes}, size -> {slots})))"
 
 
-def _slot_of(opening: str, slots: str) -> str:
-    return f"pmod(xxhash64({opening}), {slots})"
+def _opening_size(needle: str) -> str:
+    return "CASE " + " ".join(f"WHEN length({needle}) >= {size} THEN {size}" for size in _SIZES) + " END"
+
+
+def _slot_of(opening: str) -> str:
+    return f"shiftrightunsigned(xxhash64({opening}), 1)"

@@ -34,24 +34,29 @@ def with_component(rows: DataFrame, member: str, links: DataFrame) -> DataFrame:
     """
     links = materialize(links.selectExpr(f"md5({member}) AS a", "link"))
     hubs = total(links, ["link"], b="min(a)", holders="count(*)").where("holders > 1")
-    edges = lookup(links, hubs, ["link"], "inner")
+    merges = _contract(lookup(links, hubs, ["link"], "inner"))
+    while len(merges) > 1:
+        later = merges.pop()
+        merges[-1] = materialize(_follow(merges[-1], later))
+    rows = extend(rows, component=f"md5({member})")
+    return _follow(rows, merges[0]) if merges else rows
+
 
+def _contract(edges: DataFrame) -> list[DataFrame]:
+    """For each pass over the edges ``(a, b)``, the ``component`` of the next graph that each ``node`` went into."""
     merges = []
-    while size := (edges := materialize(edges.where("a != b").select("a", "b").distinct())).count():
-        tasks = math.ceil(size / EDGES_PER_TASK)
+    while True:
+        edges = materialize(edges.where("a != b").select("a", "b").distinct())
+        tasks = math.ceil(edges.count() / EDGES_PER_TASK)
+        if tasks == 0:
+            return merges
         merged = edges.repartitionByRange(tasks, "b", "a").mapInArrow(_merge_edges, "node string, root string")
         merged = materialize(merged.selectExpr("node", f"concat(md5(root), ':{len(merges)}') AS a"))
-        merges.append(total(merged, ["node"], b="min(a)") if tasks > 1 else merged.toDF("node", "b"))
         if tasks == 1:
-            break
-        edges = lookup(merged, merges[-1], ["node"], "inner")
-
-    rows = extend(rows, component=f"md5({member})")
-    labels = None
-    for merge in reversed(merges):
-        merge = merge.toDF("node", "component")
-        labels = merge if labels is None else materialize(_follow(merge, labels))
-    return rows if labels is None else _follow(rows, labels)
+            return [*merges, merged.toDF("node", "component")]
+        least = total(merged, ["node"], b="min(a)")
+        merges.append(least.toDF("node", "component"))
+        edges = lookup(merged, least, ["node"], "inner")
 
 
 def _follow(rows: DataFrame, labels: DataFrame) -> DataFrame:

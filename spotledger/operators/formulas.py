@@ -28,7 +28,8 @@ _ROW_IDENTITY = ("source_file", "row_no", "sheet_row")
 def apply_formulas(sheet: DataFrame, formulas: Formulas) -> DataFrame:
     """Apply the formulas in order, each seeing the results of the earlier ones.
 
-    Formulas for protected columns are ignored. Run-sheet columns keep their types, and empty money becomes 0.
+    Formulas for protected columns are ignored. Run-sheet columns keep their types, and empty money becomes 0. Any other
+    name makes a working column for later formulas, which isn't stored.
     """
     for column, formula in formulas:
         name = column.lower()

@@ -75,16 +75,19 @@ def with_detected_language(texts: DataFrame, rules: RuleBook, points: Mapping[st
 
 def _is_hit(lowered: str, rule: str) -> str:
     """A word rule has to stand alone. Any other may also be part of a longer word."""
-    escaped = rf"regexp_replace({rule}.needle, r'\p{{Punct}}', r'\\$0')"
-    alone = rf"concat(r'(?:^|[^\p{{L}}\p{{N}}_])', {escaped}, r'(?![\p{{L}}\p{{N}}_])')"
-    return f"contains({lowered}, {rule}.needle) AND ({rule}.kind != 'word' OR {lowered} RLIKE {alone})"
+    stands_alone = f"contains({_with_word_marks(lowered)}, {_with_word_marks(f'{rule}.needle')})"
+    return f"contains({lowered}, {rule}.needle) AND ({rule}.kind != 'word' OR {stands_alone})"
+
+
+def _with_word_marks(lowered: str) -> str:
+    """Put ``A`` wherever a word may start and ``Z`` wherever one may end. A lower-cased text holds neither."""
+    return rf"concat('A', regexp_replace({lowered}, r'[^\p{{L}}\p{{N}}_]', 'Z$0A'), 'Z')"
 
 
 def _join_rule_hits(texts: DataFrame, rules: DataFrame) -> DataFrame:
-    slots = search.slot_count(str(rules.count()))
-    filed = rules.selectExpr("struct(*) AS rule", f"{search.needle_slot('needle', slots)} AS slot")
+    filed = rules.selectExpr("struct(*) AS rule", f"{search.needle_slot('needle', search.ALL_OPENING_SIZES)} AS slot")
     probes = extend(texts.select("description").distinct(), lowered="lower(description)")
-    probes = extend(probes, slot=f"explode({search.text_slots('lowered', slots)})")
+    probes = extend(probes, slot=f"explode({search.text_slots('lowered', search.ALL_OPENING_SIZES)})")
     found = lookup(probes, filed, ["slot"], "inner", also=_is_hit("lowered", "rule"))
     found = total(found, ["description"], hits="collect_list(rule)")
     return extend(lookup(texts, found, ["description"]), hits="coalesce(hits, array())")

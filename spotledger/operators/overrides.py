@@ -42,19 +42,19 @@ def match_edits(described: DataFrame, edits: DataFrame) -> DataFrame:
     patterns = "kind = 'pattern' AND needle != ''"
     targets = edits.where(f"kind = 'exact' OR {patterns}")
     targets = total(targets, TARGET_KEYS, edit="max(IF(code IS NULL, NULL, struct(seq, code)))")
-    slots = total(edits.where(patterns), ["source_file"], slots=search.slot_count("count(*)"))
+    openings = total(edits.where(patterns), ["source_file"], sizes=search.opening_sizes("needle"))
 
-    filed = f"IF(kind = 'exact', {_exact_slot('needle')}, {search.needle_slot('needle', 'slots')})"
-    targets = lookup(targets, slots, ["source_file"]).selectExpr(*TARGET_KEYS, "edit", f"{filed} AS slot")
+    filed = f"IF(kind = 'exact', {_exact_slot('needle')}, {search.needle_slot('needle', 'sizes')})"
+    targets = lookup(targets, openings, ["source_file"]).selectExpr(*TARGET_KEYS, "edit", f"{filed} AS slot")
 
-    own_slot, lowered = _exact_slot("description"), "IF(slots IS NULL, NULL, lower(description)) AS lowered"
-    visited = f"concat(array({own_slot}), IF(lowered IS NULL, array(), {search.text_slots('lowered', 'slots')}))"
-    probes = lookup(described, slots, ["source_file"]).selectExpr("*", lowered)
-    probes = probes.selectExpr("*", f"explode({visited}) AS slot")
+    pattern_slots = f"IF(lowered IS NULL, array(), {search.text_slots('lowered', 'sizes')})"
+    probes = lookup(described, openings, ["source_file"])
+    probes = probes.selectExpr("*", "IF(sizes IS NULL, NULL, lower(description)) AS lowered")
+    probes = probes.selectExpr("*", f"explode(array_prepend({pattern_slots}, {_exact_slot('description')})) AS slot")
 
     is_match = "IF(kind = 'exact', description <=> needle, contains(lowered, needle))"
     matched = lookup(probes, targets, ["source_file", "slot"], also=is_match)
-    return matched.where("slot < 0 OR kind IS NOT NULL").drop("slots", "slot", "lowered")
+    return matched.where("slot < 0 OR kind IS NOT NULL").drop("sizes", "slot", "lowered")
 
 
 def with_final_language(

@@ -45,10 +45,9 @@ def assemble_run_sheet(
     """
     spots = pages.paged(cleaning.keep_spots(raw))
     rows = cleaning.with_times(cleaning.with_typed_values(pages.with_page_row(spots), options.length_step))
-    rows = cleaning.with_market(
-        pages.join_pages(rows, _page_lookups(spots, orders, prices, overrides, rules, options)), rules.market_map
-    )
+    rows = pages.join_pages(rows, _page_lookups(spots, orders, prices, overrides, rules, options))
     rows = extend(rows, net_rate=pages.unpack("net_rates", "importo2"), tag=pages.unpack("languages", "description"))
+    rows = pricing.with_prices(cleaning.with_market(rows, rules.market_map))
 
     cells = {
         "sheet_row": "rows_before + page_row",
@@ -64,7 +63,7 @@ def assemble_run_sheet(
         "station_net": "0",
     }
     columns = [f"CAST({cells.get(name, name)} AS {kind}) AS {name}" for name, kind in STORED_SHEET.items()]
-    return apply_formulas(pricing.with_prices(rows).selectExpr(*columns), options.formulas)
+    return apply_formulas(rows.selectExpr(*columns), options.formulas)
 
 
 def _page_lookups(

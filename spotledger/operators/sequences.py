@@ -68,8 +68,8 @@ def _nearest_value(
     if "segment" not in rows.columns:
         return extend(rows, **{name: f"last({value}, true) {_earlier(by, order, direction)}"})
     keys = [*by, "segment"]
-    carried = total(rows.where(f"{value} IS NOT NULL"), keys, _carry=f"{pick}({value}, struct({', '.join(order)}))")
-    carried = lookup(rows.select(*keys).distinct(), carried, keys)
+    position = f"IF({value} IS NULL, NULL, struct({', '.join(order)}))"
+    carried = total(rows, keys, _carry=f"{pick}({value}, {position})")
     carried = extend(carried, _carry=f"last(_carry, true) {_earlier(by, ['segment'], direction)}")
     rows = extend(rows, _local=f"last({value}, true) {_earlier(keys, order, direction)}")
     rows = lookup(rows, carried.where("_carry IS NOT NULL"), keys)

@@ -60,7 +60,7 @@ def _candidates(items: DataFrame, percent: int) -> DataFrame:
 
 
 def _verify(candidates: DataFrame, items: DataFrame, percent: int) -> DataFrame:
-    shared = lookup(items.selectExpr("content AS small", "item"), candidates, ["small"], "inner")
+    shared = _join_in_blocks(items.selectExpr("content AS small", "item"), materialize(candidates), "small", "large")
     shared = lookup(shared, items.selectExpr("content AS large", "item"), ["large", "item"], "left_semi")
     counted = total(shared, ["small", "large", "small_size + large_size AS sizes"], shared="count(*)")
     return counted.where(f"shared * 100 >= (sizes - shared) * {percent}").selectExpr(
@@ -73,4 +73,6 @@ def _join_in_blocks(rows: DataFrame, partners: DataFrame, key: str, partner: str
     crowded = total(partners, [key], blocks=f"ceil(count(*) / {PARTNERS_PER_BLOCK})").where("blocks > 1")
     partners = extend(lookup(partners, crowded, [key]), block=f"pmod(xxhash64({partner}), coalesce(blocks, 1))")
     rows = extend(lookup(rows, crowded, [key]), block="explode(sequence(0L, coalesce(blocks, 1) - 1))")
-    return lookup(rows.drop("blocks"), partners.drop("blocks"), [key, "block"], "inner").drop("block")
+    # Spark sizes tasks by their input, which here can be tiny beside their output, so their number is fixed.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.drop("blocks").repartition(tasks, key, "block").join(partners, [key, "block"]).drop("block", "blocks")

@@ -13,6 +13,7 @@ from spotledger.operators.terms import ENTRY_ORDER, with_parties
 from spotledger.plans import views
 from spotledger.schemas import TERMS
 from spotledger.sources.tables import Source, open_tables
+from spotledger.workspace import materialize
 
 
 def resolve_order_terms(spark: SparkSession, source: Source) -> DataFrame:
@@ -48,7 +49,7 @@ def terms_history(spark: SparkSession, source: Source) -> DataFrame:
     terms = f"struct(is_preset, {', '.join(TERMS)})"
     entries = sequences.split_large_groups(views.term_entries(open_tables(spark, source)), order, ENTRY_ORDER)
     changes = sequences.value_before(entries, order, ENTRY_ORDER, terms, "previous").where(f"NOT previous <=> {terms}")
-    changes = sequences.total_before(changes, order, ENTRY_ORDER, "1", "earlier")
+    changes = sequences.total_before(materialize(changes.drop("previous")), order, ENTRY_ORDER, "1", "earlier")
     changes = sequences.value_after(changes, order, ENTRY_ORDER, "entered_at", "valid_to")
     return changes.selectExpr(
         "source_file",

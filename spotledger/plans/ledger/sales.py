@@ -47,6 +47,7 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
 def sales_pacing(spark: SparkSession, source: Source) -> DataFrame:
     """Track each sales person's monthly revenue against the year so far, last year and their colleagues."""
     rows = views.ledger_rows(open_tables(spark, source), "sales_person", "bill_month")
+    # The windows see one row per member of staff and month.
     own_months = f"PARTITION BY sales_person ORDER BY {month_number('revenue_month')}"
     months = extend(
         total(rows, ["sales_person", _MONTH], gross=_GROSS),

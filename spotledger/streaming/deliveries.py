@@ -29,7 +29,8 @@ def ingest_new_exports(
 ) -> DataFrame:
     """Convert exports as they arrive, keeping ``run_sheets`` at each order's latest good delivery.
 
-    Returns ``delivery_log``, which holds every delivery exactly once, however late it came and across restarts.
+    Returns ``delivery_log``, which holds every delivery exactly once, however late it came and across restarts. One
+    that failed for lack of terms isn't tried again: convert it by name once they are entered.
     """
     tables, output = open_tables(spark, source), Output(spark, out_dir)
     tables.rules.require_complete()

@@ -1,19 +1,18 @@
 """One Spark session for all tests, and fixtures that make small inputs behave like large ones."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from spotledger import build_session
-from spotledger.functions import search
-from spotledger.operators import components, exports, pages, sequences, similarity, summaries
-from spotledger.sources import rules
+from tests.limits import lowered_limits, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
+    local = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.ui.explainMode": "simple",
@@ -21,7 +20,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
     }
-    return build_session("local[*]", settings)
+    return build_session("local[*]", local)
 
 
 @pytest.fixture(scope="session")
@@ -32,28 +31,11 @@ def data_dir():
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda values: stack.enter_context(settings(spark, values))
 
 
 @pytest.fixture
-def as_if_large(monkeypatch, set_conf):
-    """Lower every size limit, so that a few hundred rows take the paths meant for hot keys and big tables."""
-    monkeypatch.setattr(pages, "PAGE_BITS", 3)
-    monkeypatch.setattr(pages, "SEGMENT_BITS", 2)
-    monkeypatch.setattr(sequences, "MAX_GROUP_ROWS", 2)
-    monkeypatch.setattr(search, "NEEDLES_PER_SLOT", 2)
-    monkeypatch.setattr(rules, "MAX_INLINE_RULES", 3)
-    monkeypatch.setattr(exports, "RECORDS_PER_BLOCK", 4)
-    monkeypatch.setattr(summaries, "LABELS_PER_RECORD", 10)
-    monkeypatch.setattr(similarity, "PARTNERS_PER_BLOCK", 2)
-    monkeypatch.setattr(components, "EDGES_PER_TASK", 6)
-    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+def as_if_large(spark):
+    with lowered_limits(spark):
+        yield

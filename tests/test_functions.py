@@ -127,5 +127,7 @@ def test_very_wide_and_very_long_records_are_read_whole(spark):
 def test_a_text_visits_the_slot_of_every_needle_that_it_contains(spark):
     whole = "m-f 6a-9p été (am) 😀 harbor cooking show, mandarin"
     needles = [whole[start:end] for start in range(len(whole)) for end in range(start, len(whole) + 1)]
-    visited = f"array_contains({search.text_slots(text.literal(whole), '9973')}, {search.needle_slot('x', '9973')})"
+    sizes = search.ALL_OPENING_SIZES
+    visited = f"array_contains({search.text_slots(text.literal(whole), sizes)}, {search.needle_slot('x', sizes)})"
     assert all(evaluate(spark, visited, needles))
+    assert not any(evaluate(spark, visited, ["cantonese", "harbor news", "z"]))

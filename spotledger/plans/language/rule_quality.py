@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spotledger.functions.numbers import money_sum, or_zero, ratio
+from spotledger.functions.numbers import money_sum, or_zero, ratio, times_count
 from spotledger.functions.text import one_of, phrases, stacked, words
 from spotledger.operators import language
+from spotledger.operators.cleaning import EXPORTED_RATE
 from spotledger.operators.frames import extend, sieve, total
 from spotledger.operators.overrides import with_final_language
 from spotledger.plans import views
@@ -17,7 +18,9 @@ from spotledger.sources.tables import Source, open_tables
 def keyword_tier_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Show the descriptions whose language would change if keyword rules were switched on, and the money involved."""
     tables = open_tables(spark, source)
-    texts = total(views.typed_spots(tables), ["description"], spots="count(*)", total_gross=money_sum("exported_rate"))
+    rates = total(views.typed_spots(tables), ["description", "importo2"], spots="count(*)")
+    gross = money_sum(times_count(EXPORTED_RATE, "spots"))
+    texts = total(rates, ["description"], spots="sum(spots)", total_gross=gross)
     return sieve(_tag_both_ways(texts, tables.rules), "lang_off != lang_on").select(
         "description", "lang_off", "lang_on", "score_on", "spots", "total_gross"
     )

@@ -53,6 +53,11 @@ def first_name_where(conditions: Mapping[str, str]) -> str:
     return "CASE " + " ".join(f"WHEN {c} THEN {literal(n)}" for n, c in conditions.items()) + " END"
 
 
+def entries_text(mapping: str) -> str:
+    """A map as text in key order, like ``C=2,E=1``."""
+    return f"concat_ws(',', transform(sort_array(map_entries({mapping})), pair -> concat(pair.key, '=', pair.value)))"
+
+
 def stacked(values: Mapping[str, str]) -> str:
     """A generator of one row per entry, with its name and its value."""
     return "inline(array(" + ", ".join(f"({literal(name)} AS name, {v} AS value)" for name, v in values.items()) + "))"

@@ -48,18 +48,22 @@ def export_deliveries(files: DataFrame) -> DataFrame:
     return files.where("endswith(source_file, '.csv') AND NOT contains(source_file, '/')")
 
 
-def pick_deliveries(deliveries: DataFrame, order: list[str], how: str = "left_semi") -> DataFrame:
-    """Each name's first delivery in the given order, or with ``left_anti`` all the others.
+def latest_exports(files: DataFrame) -> DataFrame:
+    """What the drop folder holds now: a later delivery overwrites an earlier one of the same name."""
+    deliveries = export_deliveries(files)
+    return deliveries.join(leading_deliveries(deliveries, NEWEST_FIRST), "delivery_id", "left_semi")
 
-    The choice is made without the file texts, so the copies of one name never meet in one task.
-    """
-    chosen = top_rows(deliveries.select("source_file", *ARRIVAL_ORDER), ["source_file"], order)
-    return deliveries.join(chosen.select("delivery_id"), "delivery_id", how)
 
+def first_and_later_exports(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first delivery of each name, and all the others."""
+    deliveries = export_deliveries(files)
+    first = leading_deliveries(deliveries, ARRIVAL_ORDER)
+    return deliveries.join(first, "delivery_id", "left_semi"), deliveries.join(first, "delivery_id", "left_anti")
 
-def latest_exports(files: DataFrame) -> DataFrame:
-    """What the drop folder holds now: a later delivery overwrites an earlier one of the same name."""
-    return pick_deliveries(export_deliveries(files), NEWEST_FIRST)
+
+def leading_deliveries(deliveries: DataFrame, order: list[str]) -> DataFrame:
+    """The ``delivery_id`` that comes first for each name. No file texts are involved, so copies never pile up."""
+    return top_rows(deliveries.select("source_file", *ARRIVAL_ORDER), ["source_file"], order).select("delivery_id")
 
 
 def outline_exports(deliveries: DataFrame) -> DataFrame:

@@ -41,13 +41,12 @@ def with_rule_hits(texts: DataFrame, rules: RuleBook, points: Mapping[str, int]
         return _join_rule_hits(texts, rules.language_rules.where(one_of("kind", points)))
     wanted = json.dumps([rule for rule in rules.inline_language_rules if rule["kind"] in points])
     hits = f"filter(from_json({literal(wanted)}, '{_HITS}'), rule -> {_is_hit('_lowered', 'rule')})"
+    lowered = extend(texts, _lowered="lower(description)")
     # The second use of the lowered text keeps Spark from inlining it, which would lower it once per rule.
-    return extend(extend(texts, _lowered="lower(description)"), hits=f"IF(_lowered IS NULL, array(), {hits})").drop(
-        "_lowered"
-    )
+    return extend(lowered, hits=f"IF(_lowered IS NULL, array(), {hits})").drop("_lowered")
 
 
-def language_scores(points: Mapping[str, int] = POINTS) -> str:
+def scores_by_language(points: Mapping[str, int] = POINTS) -> str:
     """An expression over ``hits``: the array of ``(lang, score)`` for the default and every language that was hit."""
     worth = "CASE hit.kind " + " ".join(f"WHEN '{kind}' THEN {value}" for kind, value in points.items()) + " ELSE 0 END"
     score = f"aggregate(hits, IF(code = '{DEFAULT_LANG}', 1L, 0L), (sum, hit) -> sum + IF(hit.lang = code, {worth}, 0))"
@@ -59,7 +58,7 @@ def ranked_languages(tie_order: Sequence[str], points: Mapping[str, int] = POINT
     """The same scores, best first. Ties go to the code listed first, and unlisted codes come last."""
     listed = f"array_append(CAST(array({literals(tie_order)}) AS array<string>), entry.lang)"
     ranked = f"struct(-entry.score AS deficit, array_position({listed}, entry.lang) AS place, entry.lang, entry.score)"
-    return f"sort_array(transform({language_scores(points)}, entry -> {ranked}))"
+    return f"sort_array(transform({scores_by_language(points)}, entry -> {ranked}))"
 
 
 def with_detected_language(texts: DataFrame, rules: RuleBook, points: Mapping[str, int] = POINTS) -> DataFrame:

@@ -48,6 +48,7 @@ def _candidates(items: DataFrame, percent: int) -> DataFrame:
     bands = total(items, ["content", "band"], items="count(*)")
     bands = extend(bands, remaining="sum(items) OVER (PARTITION BY content ORDER BY band DESC)").drop("items")
     leading = materialize(lookup(items, bands, ["content", "band"], "inner", f"remaining * 100 >= size * {percent}"))
+    # The smaller set of a pair has to share a greater part of itself, so fewer of its items can come first.
     small = leading.where(f"remaining * {100 + percent} >= size * {2 * percent}")
     pairs = _join_in_blocks(
         small.selectExpr("item", "content AS small", "size AS small_size"),

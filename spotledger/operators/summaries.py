@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from spotledger.functions.dates import weekday_name
 from spotledger.functions.file_names import file_stem
 from spotledger.functions.numbers import money_sum, ratio
+from spotledger.functions.text import one_of
 from spotledger.operators.frames import lookup, total
 from spotledger.schemas import SUMMARY, TERMS
 from spotledger.workspace import materialize
@@ -44,9 +45,6 @@ def summarize_orders(sheet: DataFrame, terms: DataFrame) -> DataFrame:
     )
     counts = materialize(counts)
 
-    sizes = total(counts, ["source_file"], parts=f"ceil(count(*) / {LABELS_PER_RECORD})").where("parts > 1")
-    part = "IF(parts IS NULL OR dimension = 'final', 0, pmod(xxhash64(label), parts)) AS part"
-    spots_by = total(lookup(counts, sizes, ["source_file"]), ["source_file", part], spots_by=_count_maps(BREAKDOWNS))
     totals = total(
         counts,
         ["source_file"],
@@ -59,17 +57,29 @@ def summarize_orders(sheet: DataFrame, terms: DataFrame) -> DataFrame:
     )
     totals = totals.join(terms.select("source_file", "is_preset", *TERMS), "source_file")
     summary = f"""struct(
-        struct(current_timestamp(), source_file, {file_stem("source_file")}, is_preset, is_preset),
-        struct({", ".join(TERMS)}),
-        struct(spots, gross, {ratio("gross", "spots")}, programs),
-        struct(earliest, latest, datediff(latest, earliest) + 1),
+        struct(current_timestamp() AS processed_at, source_file AS input_file,
+               {file_stem("source_file")} AS output_name,
+               is_preset, is_preset AS market_copied_to_make_good) AS processing,
+        struct({", ".join(TERMS)}) AS terms,
+        struct(spots AS total_spots, gross AS total_gross, {ratio("gross", "spots")} AS average_gross,
+               programs AS unique_programs) AS totals,
+        struct(earliest, latest, datediff(latest, earliest) + 1 AS total_days) AS date_range,
         languages,
         spots_by)"""
-    return lookup(spots_by, totals, ["source_file"], "inner").selectExpr(
+    return lookup(_breakdown_records(counts), totals, ["source_file"], "inner").selectExpr(
         "source_file", "part", f"CAST({summary} AS {SUMMARY}) AS summary"
     )
 
 
+def _breakdown_records(counts: DataFrame) -> DataFrame:
+    """``spots_by`` per order and ``part``. The languages always go to part 0, so that every order has one."""
+    sizes = total(counts, ["source_file"], parts=f"ceil(count(*) / {LABELS_PER_RECORD})").where("parts > 1")
+    part = f"IF(parts IS NULL OR {one_of('dimension', _LANGUAGES)}, 0, pmod(xxhash64(label), parts)) AS part"
+    return total(lookup(counts, sizes, ["source_file"]), ["source_file", part], spots_by=_count_maps(BREAKDOWNS))
+
+
 def _count_maps(dimensions: Mapping[str, str]) -> str:
+    """An aggregate: for each dimension, the map from label to spots."""
     entries = "collect_list(IF(dimension = '{}' AND label IS NOT NULL, struct(label, spots), NULL))"
-    return f"struct({', '.join(f'map_from_entries(sort_array({entries.format(name)}))' for name in dimensions)})"
+    maps = (f"map_from_entries(sort_array({entries.format(name)})) AS {name}" for name in dimensions)
+    return f"struct({', '.join(maps)})"

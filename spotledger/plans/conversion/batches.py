@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from spotledger.functions.numbers import money_sum
 from spotledger.functions.text import literal
 from spotledger.operators import cleaning, exports
-from spotledger.operators.frames import extend, lookup, top_rows, total
+from spotledger.operators.frames import extend, lookup, total
 from spotledger.operators.outcomes import audit_rows, judge
 from spotledger.operators.pricing import price_groups
 from spotledger.operators.run_sheet import SheetOptions
@@ -81,7 +81,7 @@ def apply_deliveries(tables: Tables, deliveries: DataFrame, output: Output, opti
     log = output.delivery_log.read()
     with export_batch(tables, exports.export_deliveries(deliveries).join(log, "delivery_id", "left_anti")) as batch:
         good = batch.outcomes.where("success")
-        known = good.unionByName(log.where("success"), allowMissingColumns=True)
+        known = good.unionByName(log, allowMissingColumns=True)
         with staged(good.join(deliveries_in_force(known), "delivery_id", "left_semi"), "newest-deliveries") as winners:
             if not winners.isEmpty():
                 rows = lookup(batch.rows, winners.select("delivery_id"), ["delivery_id"], "left_semi")
@@ -94,10 +94,9 @@ def apply_deliveries(tables: Tables, deliveries: DataFrame, output: Output, opti
         output.delivery_log.upsert(entries)
 
 
-def deliveries_in_force(successful: DataFrame) -> DataFrame:
-    """The ``delivery_id`` of each order's latest delivery among the successful ones."""
-    narrow = successful.select("source_file", *exports.ARRIVAL_ORDER)
-    return top_rows(narrow, ["source_file"], exports.NEWEST_FIRST).select("delivery_id")
+def deliveries_in_force(outcomes: DataFrame) -> DataFrame:
+    """The ``delivery_id`` of each order's latest successful delivery."""
+    return exports.leading_deliveries(outcomes.where("success"), exports.NEWEST_FIRST)
 
 
 def _parse(deliveries: DataFrame) -> DataFrame:

@@ -104,10 +104,8 @@ def replace_corrected_exports(
     """
     tables, output = open_tables(spark, source), Output(spark, out_dir)
     tables.rules.require_complete()
-    deliveries = exports.export_deliveries(tables["export_files"])
-    for first_or_later in ("left_semi", "left_anti"):
-        chosen = exports.pick_deliveries(deliveries, exports.ARRIVAL_ORDER, first_or_later)
-        batches.apply_deliveries(tables, chosen, output, options)
+    for deliveries in exports.first_and_later_exports(tables["export_files"]):
+        batches.apply_deliveries(tables, deliveries, output, options)
     cells = ("bill_code", "line", "air_date", "market", "lang", "gross_rate", "broker_fees")
     return output.sheets.read().select("source_file", "sheet_row", "delivery_id", *cells)
 

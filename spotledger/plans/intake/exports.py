@@ -71,12 +71,7 @@ def export_revision_diff(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     deliveries = exports.export_deliveries(tables["export_files"])
-    history = deliveries.selectExpr("source_file", *exports.ARRIVAL_ORDER, "sha2(file_text, 256) AS digest")
-    history = split_large_groups(history, ["source_file"], exports.ARRIVAL_ORDER)
-    history = value_before(history, ["source_file"], exports.ARRIVAL_ORDER, "struct(delivery_id, digest)", "previous")
-    revisions = history.where("previous IS NOT NULL").selectExpr(
-        "delivery_id", "source_file", "previous.delivery_id AS previous_id", "digest = previous.digest AS same_text"
-    )
+    revisions = _revisions(deliveries)
 
     # A delivery is the new side of its own revision and the old side of the next one, and is parsed once for both.
     both = "stack(2, delivery_id, true, previous_id, false) AS (id, new)"
@@ -99,6 +94,16 @@ def export_revision_diff(spark: SparkSession, source: Source) -> DataFrame:
     return extend(compared, **{name: or_zero(name) for name in changes.columns[1:]})
 
 
+def _revisions(deliveries: DataFrame) -> DataFrame:
+    """Each delivery after the first of its name, with ``previous_id`` and ``same_text``."""
+    history = deliveries.selectExpr("source_file", *exports.ARRIVAL_ORDER, "sha2(file_text, 256) AS digest")
+    history = split_large_groups(history, ["source_file"], exports.ARRIVAL_ORDER)
+    history = value_before(history, ["source_file"], exports.ARRIVAL_ORDER, "struct(delivery_id, digest)", "previous")
+    return history.where("previous IS NOT NULL").selectExpr(
+        "delivery_id", "source_file", "previous.delivery_id AS previous_id", "digest = previous.digest AS same_text"
+    )
+
+
 def _outlines(tables: Tables) -> DataFrame:
     return exports.outline_exports(exports.latest_exports(tables["export_files"]))
 

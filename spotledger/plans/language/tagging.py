@@ -17,7 +17,7 @@ def language_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Explain each description's tag: every language with a positive score, and the rules behind the score."""
     tables = open_tables(spark, source)
     texts = views.described_spots(tables).where("description IS NOT NULL")
-    scores = language.with_rule_hits(texts, tables.rules).selectExpr("*", f"inline({language.language_scores()})")
+    scores = language.with_rule_hits(texts, tables.rules).selectExpr("*", f"inline({language.scores_by_language()})")
     hits = "bigint(size(filter(hits, hit -> hit.lang = lang AND hit.kind = '{0}'))) AS {0}_hits"
     return scores.selectExpr("description", "lang", "score", *map(hits.format, language.POINTS))
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spotledger.functions.numbers import money_sum
 from spotledger.operators import ledger
 from spotledger.operators.frames import total
+from spotledger.operators.run_sheet import DEFAULT_OPTIONS, SheetOptions
 from spotledger.plans import views
 from spotledger.schemas import MONEY_COLUMNS, WORKBOOK_CELLS
 from spotledger.sinks.output import OutDir, Output
@@ -37,7 +38,9 @@ def combine_audit(spark: SparkSession, source: Source) -> DataFrame:
     return ledger.account_for_sheets(open_tables(spark, source)["sheet_rows"])
 
 
-def merge_into_ledger(spark: SparkSession, source: Source, out_dir: OutDir = None) -> DataFrame:
+def merge_into_ledger(
+    spark: SparkSession, source: Source, out_dir: OutDir = None, *, options: SheetOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """Merge the run sheets of the landed orders into the table ``ledger``, each in place of its older sheet.
 
     A new ledger starts from the finished sheets. Returns what happened to every sheet that it now holds.
@@ -45,7 +48,7 @@ def merge_into_ledger(spark: SparkSession, source: Source, out_dir: OutDir = Non
     tables, store = open_tables(spark, source), Output(spark, out_dir).ledger
     tables.rules.require_complete()
     old = store.read() if store.live_versions() else store.overwrite(views.ledger_rows(tables))
-    new = store.upsert(ledger.as_ledger_rows(views.landed_run_sheet(tables)))
+    new = store.upsert(ledger.as_ledger_rows(views.landed_run_sheet(tables, options)))
 
     sheets = total(store.read(), ["sheet_file"], rows_after="count(*)", total_gross=money_sum("gross_rate"))
     sheets = sheets.join(total(old, ["sheet_file"], old="count(*)"), "sheet_file", "left")

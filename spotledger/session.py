@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs another shuffle.
@@ -16,7 +18,7 @@ SETTINGS = {
     # A conversion has more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # The JVM never compiles a longer method, and many formulas can make one. Spark then splits the code instead.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    METHOD_LIMIT: "8000",
     # With per-session class loading, compiling generated code makes a remote call for every class name it tries.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than planning a small job.

@@ -44,7 +44,7 @@ def ingest_new_exports(
         output.sheets.compact(above=MAX_LIVE_VERSIONS)
 
     log = drain(arriving, output.delivery_log, convert)
-    current = extend(deliveries_in_force(log.where("success")), in_force="true")
+    current = extend(deliveries_in_force(log), in_force="true")
     return log.join(current, "delivery_id", "left").selectExpr(
         "delivery_id",
         "source_file",

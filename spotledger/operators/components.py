@@ -8,20 +8,17 @@ pseudo-random names in every pass, so even a single long chain shrinks geometric
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from spotledger.operators.frames import extend, lookup, total
-from spotledger.workspace import materialize
+from spotledger.workspace import materialize, ship_with_tasks
 
-# Tasks receive this module's code with their work, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 EDGES_PER_TASK = 250_000
 

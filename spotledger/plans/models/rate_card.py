@@ -6,7 +6,6 @@ the maximum-likelihood fit of a Poisson model with the number of spots as exposu
 
 from __future__ import annotations
 
-import sys
 import warnings
 from collections.abc import Iterator
 from functools import partial
@@ -15,16 +14,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.operators.frames import extend, lookup, total
 from spotledger.plans import views
 from spotledger.sources.tables import Source, open_tables
-from spotledger.workspace import materialize
+from spotledger.workspace import materialize, ship_with_tasks
 
-# Tasks receive this module's code with their work, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 FACTORS = ["bill_code", "market", "length_s"]
 # The fit ends when no fitted total is further than this fraction from the actual one.

@@ -25,15 +25,25 @@ _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 class Version(NamedTuple):
-    """The parts of a version's name. A ``full`` version hides all earlier ones, and a ``delta`` only its own keys."""
+    """One write. It takes the place of any earlier versions numbered ``since`` or higher."""
 
-    number: str
-    kind: str
+    number: int
+    since: int
     label: str
     token: str
 
+    @classmethod
+    def parse(cls, name: str) -> Version:
+        number, since, label, token = name.split(".")
+        return cls(int(number), int(since), label, token)
+
     def __str__(self) -> str:
-        return ".".join(self)
+        return f"{self.number:010d}.{self.since}.{self.label}.{self.token}"
+
+    @property
+    def writes(self) -> int:
+        """How many writes it stands for, as a measure of its size."""
+        return self.number - self.since + 1
 
 
 class VersionedTable:
@@ -64,25 +74,32 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame, label: str = "run") -> DataFrame:
         """Replace all rows of the keys in ``rows``. Returns the new rows, read back."""
-        return self._commit(rows, "delta", label)
+        return self._commit(rows, label)
 
     def overwrite(self, rows: DataFrame, label: str = "run") -> DataFrame:
         """Replace the whole content. Returns it, read back."""
-        return self._commit(rows, "full", label)
+        return self._commit(rows, label, since=1)
 
     def read(self) -> DataFrame:
         """The content as of now. Later writes don't change the DataFrame."""
-        live = self.live_versions()
-        rows = self._scan(live)
-        if self.key and len(live) > 1:
-            newest = total(self._scan(live[1:]), self.key, _newest="max(version)")
-            rows = lookup(rows, newest, self.key, "left_anti", also="version < _newest")
-        return rows.drop("version")
+        return self._resolve(self.live_versions())
 
-    def compact(self, above: int = 1) -> None:
-        """Fold the live versions into one if there are more than ``above``. The older folders are then unused."""
-        if len(self.live_versions()) > above:
-            self.overwrite(self.read(), "compacted")
+    def compact(self) -> None:
+        """Fold all live versions into one. The older folders are then unused."""
+        self.overwrite(self.read(), "compacted")
+
+    def limit_versions(self, most: int) -> None:
+        """If more than ``most`` versions are live, fold the newest ones together.
+
+        An older version joins in only once they outweigh it, so a stream doesn't keep rewriting its whole history.
+        """
+        live = self.live_versions()
+        if len(live) <= most:
+            return
+        older, newest = live[:-2], live[-2:]
+        while older and older[-1].writes <= sum(version.writes for version in newest):
+            newest.insert(0, older.pop())
+        self._commit(self._resolve(newest), "compacted", since=newest[0].since)
 
     def has_label(self, label: str) -> bool:
         """Whether a write with this label was ever committed."""
@@ -90,19 +107,21 @@ class VersionedTable:
 
     def live_versions(self) -> list[Version]:
         """The versions that a read uses, oldest first."""
-        versions = self._versions()
-        return versions[max((i for i, version in enumerate(versions) if version.kind == "full"), default=0) :]
+        live = []
+        for version in self._versions():
+            live = [*(earlier for earlier in live if earlier.number < version.since), version]
+        return live
 
     def _versions(self) -> list[Version]:
         files, commits = hadoop_path(self.spark, f"{self.path}/_commits")
         markers = files.listStatus(commits) if files.exists(commits) else []
-        return sorted(Version(*marker.getPath().getName().split(".")) for marker in markers)
+        return sorted(Version.parse(marker.getPath().getName()) for marker in markers)
 
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
+    def _commit(self, rows: DataFrame, label: str, since: int | None = None) -> DataFrame:
         if not label.isidentifier():
             raise ValueError(f"A label may hold only letters, digits and underscores: {label!r}")
-        number = 1 + max((int(version.number) for version in self._versions()), default=0)
-        version = Version(f"{number:010d}", kind, label, uuid.uuid4().hex[:12])
+        number = 1 + max((version.number for version in self._versions()), default=0)
+        version = Version(number, since or number, label, uuid.uuid4().hex[:12])
         conformed = rows.selectExpr(*(f"CAST({name} AS {type_}) AS {name}" for name, type_ in self.columns.items()))
         conformed.write.save(self._folder(version), self.file_format, timestampFormat=_TIMESTAMP_FORMAT)
         self._mark(version)
@@ -114,6 +133,13 @@ class VersionedTable:
         with closing(files.create(path, False)) as marker:
             marker.write(json.dumps(layout).encode())
 
+    def _resolve(self, versions: Sequence[Version]) -> DataFrame:
+        rows = self._scan(versions)
+        if self.key and len(versions) > 1:
+            newest = total(self._scan(versions[1:]), self.key, _newest="max(version)")
+            rows = lookup(rows, newest, self.key, "left_anti", also="version < _newest")
+        return rows.drop("version")
+
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         columns = {**self.columns, "version": "string"}
         if not versions:

@@ -7,14 +7,12 @@ from __future__ import annotations
 
 import io
 import posixpath
-import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.errors import ConfigurationError
@@ -22,10 +20,9 @@ from spotledger.functions import clock, numbers
 from spotledger.functions.dates import SPREADSHEET_EPOCH, parse_date
 from spotledger.operators.ledger import IS_RUN_SHEET
 from spotledger.schemas import WORKBOOK_CELLS, WORKBOOK_LAYOUT, ddl
-from spotledger.workspace import stage
+from spotledger.workspace import ship_with_tasks, stage
 
-# Tasks receive this module's code with their work, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # A template is sent to every task that writes workbooks.
 MAX_TEMPLATE_BYTES = 20_000_000

@@ -41,7 +41,7 @@ def ingest_new_exports(
 
     def convert(deliveries: DataFrame, _label: str) -> None:
         apply_deliveries(tables, deliveries, output, options)
-        output.sheets.compact(above=MAX_LIVE_VERSIONS)
+        output.sheets.limit_versions(MAX_LIVE_VERSIONS)
 
     log = drain(arriving, output.delivery_log, convert)
     current = extend(deliveries_in_force(log), in_force="true")
@@ -79,7 +79,7 @@ def stream_delivery_turnaround(
     def answer(arrived: DataFrame, label: str) -> None:
         if not events.has_label(label):
             events.upsert(arrived, label)
-            events.compact(above=MAX_LIVE_VERSIONS)
+            events.limit_versions(MAX_LIVE_VERSIONS)
         timelines = lookup(events.read(), arrived.select("source_file").distinct(), ["source_file"], "left_semi")
         answers.upsert(_next_entries(timelines, within_hours), label)
 

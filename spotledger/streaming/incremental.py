@@ -10,7 +10,7 @@ from spotledger.operators.frames import lookup, total
 from spotledger.sinks.store import VersionedTable
 from spotledger.workspace import materialize
 
-# A table that a stream writes is compacted when it has more versions than this.
+# A read of a table that a stream writes has to combine at most this many versions.
 MAX_LIVE_VERSIONS = 24
 
 
@@ -24,7 +24,7 @@ def drain(
 
     def step(rows: DataFrame, number: int) -> None:
         handle(rows, f"batch_{number}")
-        table.compact(above=MAX_LIVE_VERSIONS)
+        table.limit_versions(MAX_LIVE_VERSIONS)
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{table.path}/_progress")
     writer.foreachBatch(step).trigger(availableNow=True).start().awaitTermination()

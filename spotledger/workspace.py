@@ -1,13 +1,15 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""What jobs need from the cluster, chiefly a shared folder in which intermediate results outlive any executor."""
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.errors import ConfigurationError
@@ -54,6 +56,11 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         files.delete(own_folder, True)
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions to the tasks that use them, so that executors don't need the package installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path, as Spark itself resolves them."""
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)

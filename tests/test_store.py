@@ -36,6 +36,14 @@ def test_compaction_keeps_rows_and_labels(table):
     assert len(table.live_versions()) == 1 and table.has_label("first") and not table.has_label("second")
 
 
+def test_limiting_versions_spares_the_large_old_ones(table):
+    for number in range(9):
+        table.upsert(values(table, f"('same', {number}), ('own {number}', {number})"))
+        table.limit_versions(3)
+    assert rows_of(table.read()) == [*((f"own {number}", number) for number in range(9)), ("same", 8)]
+    assert [version.writes for version in table.live_versions()] == [5, 4, 3]
+
+
 def test_a_failed_write_is_never_seen(table):
     table.overwrite(values(table, "('a', 1)"))
     with pytest.raises((PySparkException, Py4JJavaError)):

@@ -31,7 +31,7 @@ def test_a_replayed_batch_and_late_rows_count_once(spark, tmp_path, monkeypatch,
     folder = write_tables(tmp_path / "tables", **rows | {name: rows[name][::3] for name in STREAMS[job]})
     # The first micro-batch is written, but the stream stops before it can save its progress.
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(VersionedTable, "compact", crash)
+        patch.setattr(VersionedTable, "limit_versions", crash)
         job(spark, folder, tmp_path / "out")
 
     monkeypatch.setattr(incremental, "MAX_LIVE_VERSIONS", 2)

@@ -83,8 +83,7 @@ def languages_by_page(
     """
     described = contents.selectExpr(*PAGE_KEYS, "rowdescription AS description")
     tagged = with_final_language(described, overrides, rules, points, spread_by=PAGE_KEYS)
-    tagged = tagged.selectExpr(*PAGE_KEYS, "description", "struct(detected_lang, lang, override_seq) AS tag")
-    return total(tagged, PAGE_KEYS, languages=pack("description", "tag"))
+    return total(tagged, PAGE_KEYS, languages=pack("description", "detected_lang", "lang", "override_seq"))
 
 
 def _exact_slot(text: str) -> str:

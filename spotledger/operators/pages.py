@@ -1,9 +1,9 @@
 """Pages: the unit in which spot rows are shuffled, so that no order is ever a hot key.
 
-A page is 1,024 consecutive row numbers of one order. Row numbers are unique within an order, so that is also the
-most rows a page can hold. Whatever the spots need (terms, net rates, languages, row offsets) is worked out on the
-distinct values of each page and packed into one row per page. The wide spot rows are then shuffled, sorted and
-joined just once, however many lookups there are.
+A page is 1,024 consecutive row numbers of one order. Row numbers are unique within an order, so that is also the most
+rows a page can hold. Whatever the spots need (terms, rates, times, languages, row offsets) is worked out on the
+distinct values of each page and packed into one row per page. The wide spot rows are then shuffled, sorted and joined
+just once, however many lookups there are.
 """
 
 from __future__ import annotations
@@ -46,14 +46,15 @@ def join_pages(rows: DataFrame, per_page: DataFrame, how: str = "inner", file: s
     return rows.join(per_page.hint("merge"), [file, "page"], how)
 
 
-def pack(key: str, value: str) -> str:
-    """An aggregate that packs a page's values into a map by the text ``key``, which may be null."""
-    return f"map_from_entries(collect_set(IF({value} IS NULL, NULL, struct({_map_key(key)}, {value}))))"
+def pack(key: str, *columns: str) -> str:
+    """An aggregate that maps each of a page's values of the text ``key``, null included, to its ``columns``."""
+    return f"map_from_entries(collect_set(struct({_map_key(key)}, struct({', '.join(columns)}))))"
 
 
-def unpack(packed: str, key: str) -> str:
-    """The value that such a map holds for ``key``, or null."""
-    return f"try_element_at({packed}, {_map_key(key)})"
+def unpack(rows: DataFrame, **keys: str) -> DataFrame:
+    """Replace each named map by the columns that it holds for the row's value of the given key."""
+    found = extend(rows, **{packed: f"try_element_at({packed}, {_map_key(key)})" for packed, key in keys.items()})
+    return found.selectExpr(f"* EXCEPT ({', '.join(keys)})", *(f"{packed}.*" for packed in keys))
 
 
 def _map_key(key: str) -> str:

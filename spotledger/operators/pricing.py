@@ -14,7 +14,7 @@ from spotledger.functions import billing, dates
 from spotledger.functions.numbers import times_count
 from spotledger.operators.cleaning import EXPORTED_RATE
 from spotledger.operators.frames import extend, lookup, total
-from spotledger.operators.pages import PAGE_KEYS, pack
+from spotledger.operators.pages import pack
 from spotledger.operators.terms import MAY_GROSS_UP
 
 # Spots are grouped by both of their possible months, because their billing type is only joined afterwards.
@@ -24,13 +24,14 @@ BOTH_MONTHS = (
 )
 REVENUE_MONTH = dates.by_billing_type("billing_type", "aired_month", "broadcast_month")
 
+# Over the rate texts of a page, once they have their rates.
+PACKED_RATES = pack("importo2", "exported_rate", "net_rate")
 
-def net_rates_by_page(contents: DataFrame, prices: DataFrame, how: str = "left") -> DataFrame:
-    """One row per page, with ``net_rates`` packed by the rate texts ``importo2`` that ``contents`` lists for it.
 
-    With ``inner``, pages without any net rate are left out.
-    """
-    return total(_with_net_rate(contents, prices, how), PAGE_KEYS, net_rates=pack("importo2", "net_rate"))
+def with_rates(rows: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add the ``exported_rate`` in the text ``importo2``, and the order's ``net_rate`` for it, if there is one."""
+    agreed = prices.where("NOT disputed").drop("disputed")
+    return lookup(extend(rows, exported_rate=EXPORTED_RATE), agreed, ["source_file", "exported_rate"])
 
 
 def with_prices(rows: DataFrame) -> DataFrame:
@@ -51,12 +52,7 @@ def price_groups(
     This is how reports get exact totals without shuffling single spots. Each group has the columns of ``orders``
     and of ``with_prices``, the ``measures``, and its ``spots``, ``gross`` and ``commission``.
     """
-    groups = _with_net_rate(total(spots, ["source_file", "importo2", *by], spots="count(*)", **measures), prices)
+    groups = with_rates(total(spots, ["source_file", "importo2", *by], spots="count(*)", **measures), prices)
     groups = with_prices(lookup(groups, orders, ["source_file"], "inner"))
     groups = extend(groups, gross=times_count("gross_rate", "spots"))
     return extend(groups, commission=billing.commission("gross", "agency_fee"))
-
-
-def _with_net_rate(rows: DataFrame, prices: DataFrame, how: str = "left") -> DataFrame:
-    agreed = prices.where("NOT disputed").drop("disputed")
-    return lookup(extend(rows, exported_rate=EXPORTED_RATE), agreed, ["source_file", "exported_rate"], how)

@@ -11,7 +11,7 @@ from spotledger.functions.dates import bill_month
 from spotledger.functions.numbers import LENGTH_STEP
 from spotledger.operators import cleaning, pages, pricing
 from spotledger.operators.formulas import HOUSE_FORMULAS, Formulas, apply_formulas
-from spotledger.operators.frames import extend, lookup
+from spotledger.operators.frames import lookup, total
 from spotledger.operators.language import POINTS, POINTS_WITH_KEYWORDS
 from spotledger.operators.overrides import languages_by_page
 from spotledger.schemas import STORED_SHEET, TERMS
@@ -44,16 +44,14 @@ def assemble_run_sheet(
     ``orders`` has one row per order, with valid terms, ``agency``, ``client`` and ``delivery_id``.
     """
     spots = pages.paged(cleaning.keep_spots(raw))
-    rows = cleaning.with_times(cleaning.with_typed_values(pages.with_page_row(spots), options.length_step))
+    rows = cleaning.with_typed_values(pages.with_page_row(spots), options.length_step)
     rows = pages.join_pages(rows, _page_lookups(spots, orders, prices, overrides, rules, options))
-    rows = extend(rows, net_rate=pages.unpack("net_rates", "importo2"), tag=pages.unpack("languages", "description"))
+    rows = pages.unpack(rows, rates="importo2", times="timerange2", languages="description")
     rows = pricing.with_prices(cleaning.with_market(rows, rules.market_map))
 
     cells = {
         "sheet_row": "rows_before + page_row",
         "end_date": "air_date",
-        "lang": "tag.lang",
-        "detected_lang": "tag.detected_lang",
         "bill_month": bill_month("air_date", "billing_type"),
         "make_good": "IF(is_preset, market, NULL)",
         "priority": str(billing.PRIORITY),
@@ -69,11 +67,17 @@ def assemble_run_sheet(
 def _page_lookups(
     spots: DataFrame, orders: DataFrame, prices: DataFrame, overrides: DataFrame, rules: RuleBook, options: SheetOptions
 ) -> DataFrame:
-    """One row per page of ``orders``, with its terms, bill code, row offset, net rates and languages."""
-    contents = materialize(pages.page_contents(spots, "rowdescription", "importo2"))
+    """One row per page of ``orders``, with its terms, bill code, row offset, rates, times and languages."""
+    contents = materialize(pages.page_contents(spots, "importo2", "timerange2", "rowdescription"))
+    values = total(
+        cleaning.with_times(pricing.with_rates(contents, prices)),
+        pages.PAGE_KEYS,
+        rates=pricing.PACKED_RATES,
+        times=pages.pack("timerange2", "time_in", "time_out"),
+    )
+    points = POINTS_WITH_KEYWORDS if options.use_keyword_rules else POINTS
+    values = pages.join_pages(values, languages_by_page(contents, overrides, rules, points), "left")
+
     bill_code = billing.bill_code("agency", "client", "agency_flag")
     orders = orders.selectExpr("source_file", "delivery_id", "is_preset", *TERMS, f"{bill_code} AS bill_code")
-    points = POINTS_WITH_KEYWORDS if options.use_keyword_rules else POINTS
-    per_page = lookup(pages.page_offsets(contents), orders, ["source_file"], "inner")
-    per_page = pages.join_pages(per_page, pricing.net_rates_by_page(contents, prices, "inner"), "left")
-    return pages.join_pages(per_page, languages_by_page(contents, overrides, rules, points), "left")
+    return pages.join_pages(lookup(pages.page_offsets(contents), orders, ["source_file"], "inner"), values, "left")

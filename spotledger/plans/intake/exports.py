@@ -81,7 +81,7 @@ def export_revision_diff(spark: SparkSession, source: Source) -> DataFrame:
     records = sieve(records, cleaning.IS_SPOT).selectExpr("*", "inline(sides)")
     spots = cleaning.with_market(cleaning.with_typed_values(records), tables.rules.market_map)
 
-    same_spot = ["revision", "line", "air_date", "market", "length_s", "exported_rate"]
+    same_spot = ["revision", "line", "air_date", "market", "length_s", f"{cleaning.EXPORTED_RATE} AS exported_rate"]
     changes = total(
         total(spots, same_spot, now="count_if(new)", earlier="count_if(NOT new)"),
         ["revision AS delivery_id"],

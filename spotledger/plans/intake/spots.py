@@ -22,7 +22,7 @@ def clean_spots(spark: SparkSession, source: Source) -> DataFrame:
         "row_no",
         "line",
         "spot_no",
-        "exported_rate AS gross_rate",
+        f"{cleaning.EXPORTED_RATE} AS gross_rate",
         "length_s",
         "air_date",
         "market",
@@ -84,7 +84,7 @@ def unmapped_markets(spark: SparkSession, source: Source) -> DataFrame:
         ["nome2 AS market"],
         spots="count(*)",
         order_count="count(DISTINCT source_file)",
-        total_gross=money_sum("exported_rate"),
+        total_gross=money_sum(cleaning.EXPORTED_RATE),
     )
     likely = total(market_map, [f"lower({strip('market_name')}) AS plain"], suggested_code="min(market_code)")
     return lookup(extend(markets, plain=f"lower({strip('market')})"), likely, ["plain"]).drop("plain")

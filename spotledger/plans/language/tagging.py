@@ -35,8 +35,8 @@ def apply_language_overrides(spark: SparkSession, source: Source) -> DataFrame:
     spots = pages.paged(cleaning.keep_spots(tables["raw_spots"]))
     contents = pages.page_contents(spots, "rowdescription")
     tagged = pages.join_pages(spots, overrides.languages_by_page(contents, tables["language_overrides"], tables.rules))
-    tagged = tagged.selectExpr("source_file", "row_no", f"{pages.unpack('languages', 'rowdescription')} AS tag")
-    return tagged.select("source_file", "row_no", "tag.*")
+    tagged = pages.unpack(tagged, languages="rowdescription")
+    return tagged.select("source_file", "row_no", "detected_lang", "lang", "override_seq")
 
 
 def language_counts(spark: SparkSession, source: Source) -> DataFrame:

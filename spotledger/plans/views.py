@@ -73,10 +73,10 @@ def landed_run_sheet(tables: Tables, options: SheetOptions = DEFAULT_OPTIONS) ->
 def priced_spots(tables: Tables) -> DataFrame:
     """The same spots with only their terms and prices attached."""
     spots = pages.paged(cleaning.keep_spots(tables["raw_spots"]))
-    rates = pricing.net_rates_by_page(pages.page_contents(spots, "importo2"), net_prices(tables))
-    rows = pages.join_pages(spots, lookup(rates, valid_orders(tables), ["source_file"], "inner"))
-    rows = extend(cleaning.with_typed_values(rows), net_rate=pages.unpack("net_rates", "importo2"))
-    return pricing.with_prices(rows)
+    rates = pricing.with_rates(pages.page_contents(spots, "importo2"), net_prices(tables))
+    per_page = total(rates, pages.PAGE_KEYS, rates=pricing.PACKED_RATES)
+    rows = pages.join_pages(spots, lookup(per_page, valid_orders(tables), ["source_file"], "inner"))
+    return pricing.with_prices(pages.unpack(cleaning.with_typed_values(rows), rates="importo2"))
 
 
 def ledger_rows(tables: Tables, *filled: str) -> DataFrame:

@@ -57,7 +57,10 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions to the tasks that use them, so that executors don't need the package installed."""
+    """Send a module's functions to the tasks that use them, so that executors don't need the package installed.
+
+    Such functions must not use functions or classes from the package's other modules.
+    """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 

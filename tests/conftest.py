@@ -1,7 +1,7 @@
 """One Spark session for all tests, and fixtures that make small inputs behave like large ones."""
 
 import os
-from contextlib import ExitStack
+from contextlib import ExitStack, chdir
 from pathlib import Path
 
 import pytest
@@ -14,13 +14,14 @@ from tests.limits import lowered_limits, settings
 def spark(tmp_path_factory):
     local = {
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.ui.explainMode": "simple",
         "spark.log.level": "ERROR",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
     }
-    return build_session("local[*]", local)
+    # Started outside the repository, Python workers can't import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("session")):
+        return build_session("local[*]", local)
 
 
 @pytest.fixture(scope="session")

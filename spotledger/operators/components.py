@@ -31,12 +31,33 @@ def with_component(rows: DataFrame, member: str, links: DataFrame) -> DataFrame:
     """
     links = materialize(links.selectExpr(f"md5({member}) AS a", "link"))
     hubs = total(links, ["link"], b="min(a)", holders="count(*)").where("holders > 1")
-    merges = _contract(lookup(links, hubs, ["link"], "inner"))
+    return _follow(extend(rows, component=f"md5({member})"), _labels(lookup(links, hubs, ["link"], "inner")))
+
+
+def least_connected(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that the integer edges ``(a, b)`` link to another, with the ``least`` node that it can reach."""
+    labels = _labels(edges.selectExpr(*(f"concat(md5(string({end})), ':', {end}) AS {end}" for end in "ab")))
+    labels = extend(labels, node="bigint(substring_index(node, ':', -1))")
+    return lookup(labels, total(labels, ["component"], least="min(node)"), ["component"], "inner").drop("component")
+
+
+def least_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within one task: for each of the nodes 0 to ``size - 1``, the least node that the edges connect it to."""
+    root = np.arange(size)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+def _labels(edges: DataFrame) -> DataFrame:
+    """The final ``component`` of each ``node`` of the edges."""
+    merges = _contract(edges)
     while len(merges) > 1:
         later = merges.pop()
         merges[-1] = materialize(_follow(merges[-1], later))
-    rows = extend(rows, component=f"md5({member})")
-    return _follow(rows, merges[0]) if merges else rows
+    return merges[0] if merges else edges.selectExpr("a AS node", "b AS component").limit(0)
 
 
 def _contract(edges: DataFrame) -> list[DataFrame]:
@@ -68,9 +89,4 @@ def _merge_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     edges = pa.Table.from_batches(batches)
     nodes = pc.unique(pa.chunked_array(edges["a"].chunks + edges["b"].chunks)).sort()
     a, b = (pc.index_in(edges[end], nodes).to_numpy() for end in "ab")
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
+    yield pa.record_batch({"node": nodes, "root": nodes.take(least_roots(len(nodes), a, b))})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import sys
 import tempfile
 import uuid
@@ -56,10 +57,16 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         files.delete(own_folder, True)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark drop the shuffle files of plans that are no longer in use, which it does only after a collection."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions to the tasks that use them, so that executors don't need the package installed.
 
-    Such functions must not use functions or classes from the package's other modules.
+    Such functions may use functions and classes only from modules of the package that are sent too.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 

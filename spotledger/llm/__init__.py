@@ -1,8 +1,11 @@
 """Operators that prepare a text corpus for training a language model.
 
 Each operator reads only the columns that it names and returns their row's id with its own results, so other columns
-never clash with it. Ids are integers, unique and not null; rows that repeat another's content under their own id are
-ordinary input. Intermediate results are tables in the folder named by ``spark.checkpoint.dir``.
+never clash with it. Ids are integers. A row without one is left out. Rows that repeat another's content under their own
+id are ordinary input. A row that is repeated in full, id included, is one document and no duplicate of itself: where
+results are row by row each repeat gets the same one, and elsewhere the document appears once.
+
+Intermediate results are tables in the folder named by ``spark.checkpoint.dir``.
 """
 
 from spotledger.workspace import ship_with_tasks

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 
-from spotledger.llm.batches import cut_up, flatten, run_bounds
+from spotledger.llm.batches import binary_array, cut_up, flatten, run_bounds
 
 # A stretch is ``windows`` consecutive windows with one anchor, from ``skip`` bytes into the piece ``(id, offset)``.
 STRETCH = np.dtype(
@@ -50,17 +48,16 @@ def find_stretches(length: int, gram: int, buckets: int, crowd: int, pieces: pa.
     aside = np.repeat(np.diff(runs) > crowd, np.diff(runs))
     stretches["flags"][aside] |= CROWDED
     aside[runs[:-1]] = False
-    sent = stretches.compress(~aside)
-    bucket = ((sent["anchor"] >> 32) * buckets >> 32).view(np.int64)
-    packed = {int(bucket[start]): _packed(sent[start:stop]) for start, stop in pairwise(run_bounds(bucket))}
-    if aside.any():
-        packed[-1 - int(_piece_hashes(stretches[:1])[0] >> 1)] = _packed(stretches.compress(aside))
-    return {"bucket": list(packed), "stretches": list(packed.values())}
+    own_bucket = -1 - (_piece_hashes(stretches[:1]) >> 1).view(np.int64)
+    bucket = np.where(aside, own_bucket, ((stretches["anchor"] >> 32) * buckets >> 32).view(np.int64))
+    order = np.argsort(aside, kind="stable")
+    bounds = run_bounds(bucket[order])
+    return {"bucket": bucket[order[bounds[:-1]]], "stretches": binary_array(stretches.take(order), bounds)}
 
 
 def match_stretches(bucket: pa.Table, crowd: int) -> pa.Table:
     """The stretches of a bucket that may hold a repeated window, each with the ``home`` of its anchor."""
-    stretches = np.concatenate([_unpacked(value) for value in bucket["stretches"].to_pylist()])
+    stretches = flatten(bucket["stretches"])[0].view(STRETCH)
     stretches = stretches.take(np.argsort(stretches["anchor"]))
     runs = run_bounds(stretches["anchor"])
     counts, flags = np.diff(runs), np.bitwise_or.reduceat(stretches["flags"], runs[:-1])
@@ -108,12 +105,3 @@ def _scrambled(values: np.ndarray) -> np.ndarray:
 
 def _piece_hashes(stretches: np.ndarray) -> np.ndarray:
     return _scrambled(stretches["id"].astype(np.uint64)) + stretches["offset"].astype(np.uint64)
-
-
-def _packed(stretches: np.ndarray) -> bytes:
-    """Byte by byte across the records, so that the shuffle's compression finds the bytes that hardly vary."""
-    return stretches.view(np.uint8).reshape(-1, STRETCH.itemsize).T.tobytes()
-
-
-def _unpacked(value: bytes) -> np.ndarray:
-    return np.frombuffer(np.frombuffer(value, np.uint8).reshape(STRETCH.itemsize, -1).T.tobytes(), STRETCH)

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotledger.errors import ConfigurationError
-from spotledger.llm.batches import binary_array, bounds_of, flatten, list_array, map_slices, utf8_bytes
+from spotledger.llm.batches import binary_array, bounds_of, flatten, list_array, map_slices
 from spotledger.llm.bpe_automaton import Arcs, Labels, compile_arcs, compile_labels, spell
+from spotledger.llm.rows import identified, utf8_bytes
 from spotledger.llm.word_split import WordSplitter, character_kinds
 
 # Larger slices repeat more of their words, and each distinct word is encoded once per slice.
@@ -71,7 +72,7 @@ def encode_texts(
         ids = list_array(*tokenizer.encode(batch["text"]))
         return {"id": batch["id"], "ids": ids} | ({"decoded": tokenizer.decode(ids)} if with_decoded else {})
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), encodable(text_col).alias("text"))
+    texts = identified(docs, id_col, text=encodable(text_col))
     schema = "id long, ids array<int>" + (", decoded string" if with_decoded else "")
     return map_slices(texts, encode, schema, "text", ENCODING_SLICE).withColumnRenamed("id", id_col)
 
@@ -85,7 +86,7 @@ def decode_ids(rows: DataFrame, tokenizer: Tokenizer, *, id_col: str = "doc_id",
     def decode(batch: pa.RecordBatch) -> dict:
         return {"id": batch["id"], "decoded": tokenizer.decode(batch["ids"])}
 
-    ids = rows.select(F.col(id_col).cast("long").alias("id"), F.col(ids_col).cast("array<int>").alias("ids"))
+    ids = identified(rows, id_col, ids=F.col(ids_col).cast("array<int>"))
     return map_slices(ids, decode, "id long, decoded string", "ids").withColumnRenamed("id", id_col)
 
 

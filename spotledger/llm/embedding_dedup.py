@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from spotledger.llm.batches import binary_array, bounds_of, flatten, list_array, map_slices
 from spotledger.llm.product_quantisation import CELLS_PER_STEP, Quantiser, fit_quantiser
-from spotledger.llm.vectors import as_matrix, unit_rows, usable_vectors
+from spotledger.llm.rows import draw_sample
+from spotledger.llm.vectors import as_matrix, checked_vectors, unit_rows
 from spotledger.operators.components import least_connected, least_roots
 from spotledger.operators.frames import extend, lookup, total
 from spotledger.workspace import stage
@@ -61,15 +62,16 @@ def embedding_groups(
     """
     if not -1 <= threshold < 1 or not 1 <= codewords <= 256:
         raise ValueError("The threshold must be from -1 to below 1, and codewords from 1 to 256.")
-    vectors = usable_vectors(rows, id_col, vector_col)
-    distinct = stage(total(vectors, ["vector"], id="min(id)", copies="count(*)"), "distinct-vectors")
+    vectors = checked_vectors(rows, id_col, vector_col)
+    alone = vectors.where("NOT usable").selectExpr("id", "0L AS n_links", "id AS component_id")
+    distinct = total(vectors.where("usable"), ["vector"], id="min(id)", copies="count(DISTINCT id)")
+    distinct = stage(distinct, "distinct-vectors")
     count, dimension = distinct.selectExpr("count(*)", "max(size(vector))").first()
-    everyone = rows.select(F.col(id_col).cast("long").alias("id"))
     if not count:
-        return extend(everyone, n_links="0L", component_id="id").withColumnRenamed("id", id_col)
+        return alone.withColumnRenamed("id", id_col)
 
     width, lists = -(-dimension // subspaces) * subspaces, lists or math.isqrt(count)
-    sample = distinct.orderBy(F.xxhash64("id")).limit(max(min(max_training_values // width, 64 * lists), 1)).toArrow()
+    sample = draw_sample(distinct, count, max(min(max_training_values // width, 64 * lists), 1)).toArrow()
     quantiser = fit_quantiser(unit_rows(as_matrix(sample["vector"], width)), lists, subspaces, codewords)
     reach = _radius(threshold) * min(probe_deviations / math.sqrt(dimension), 1)
     schema = CODED.format(distinct.schema["vector"].dataType.simpleString())
@@ -83,11 +85,10 @@ def embedding_groups(
     links = stage(tiles.applyInArrow(link, "a long, b long, partners long"), "vector-links")
     groups = distinct.join(total(links, ["a AS id"], partners="sum(partners)"), "id", "left")
     groups = groups.join(least_connected(links).withColumnRenamed("node", "id"), "id", "left")
-    groups = groups.selectExpr("vector", "copies - 1 + coalesce(partners, 0) AS n_links", "coalesce(least, id) AS least")
-    linked = lookup(vectors, groups.where("n_links > 0"), ["vector"], "inner").drop("vector")
-    result = everyone.join(linked, "id", "left")
-    result = result.selectExpr("id", "coalesce(n_links, 0) AS n_links", "coalesce(least, id) AS component_id")
-    return result.withColumnRenamed("id", id_col)
+    groups = extend(groups, n_links="copies - 1 + coalesce(partners, 0)", least="coalesce(least, id)").drop("id")
+    linked = lookup(vectors.where("usable"), groups.where("n_links > 0"), ["vector"])
+    linked = linked.selectExpr("id", "coalesce(n_links, 0) AS n_links", "coalesce(least, id) AS component_id")
+    return linked.union(alone).withColumnRenamed("id", id_col)
 
 
 def _radius(threshold: float) -> float:
@@ -146,18 +147,26 @@ def _link_tile(tile: pa.Table, quantiser: Quantiser, threshold: float) -> pa.Tab
         queries = unit_rows(as_matrix(step["vector"], len(centre)))
         near = quantiser.lookup_distances(queries - centre, codes) <= limits
         rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-        row, column = np.nonzero(near[np.ix_(rows, columns)] & (stored[rows] @ queries[columns].T >= threshold))
-        row, column = rows[row], columns[column]
-        a, b = places[row], places[len(members) + first + column]
+        pairs = near[rows][:, columns] & (stored[rows] @ queries[columns].T >= threshold)
+        a, b = places[rows], places[len(members) + first + columns]
 
         # A pair whose member also visits the visitor's list is met twice, and counts where the member's id is less.
         homes, home = np.unique(step["own"].to_numpy(), return_inverse=True)
         mutual, relevant = np.zeros((len(members), len(homes)), bool), np.isin(probed, homes)
         mutual[prober[relevant], np.searchsorted(homes, probed[relevant])] = True
-        counts = (a < b) | ~mutual[row, home[column]]
-        a, b = a[counts], b[counts]
-        partners += np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
-        roots = least_roots(len(ids), roots[a], roots[b])[roots]
+        pairs &= (a[:, None] < b) | ~mutual[rows][:, home[columns]]
+        partners[a] += pairs @ copies[b]
+        partners[b] += copies[a] @ pairs
+        roots = _connect(roots, pairs, a, b)
 
     linked = np.flatnonzero(partners)
     return pa.table({"a": ids[linked], "b": ids[roots[linked]], "partners": partners[linked].astype(np.int64)})
+
+
+def _connect(roots: np.ndarray, pairs: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Merge what a matrix of pairs connects. One edge per row and column at a time settles a crowd in a few turns."""
+    while (apart := pairs & (roots[a][:, None] != roots[b])).any():
+        rows, columns = np.flatnonzero(apart.any(axis=1)), np.flatnonzero(apart.any(axis=0))
+        starts, ends = np.r_[rows, apart.argmax(axis=0)[columns]], np.r_[apart.argmax(axis=1)[rows], columns]
+        roots = least_roots(len(roots), roots[a[starts]], roots[b[ends]])[roots]
+    return roots

@@ -12,12 +12,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotledger.llm.batches import cut_up, flatten, map_slices, utf8_bytes
+from spotledger.llm.batches import cut_up, flatten, map_slices
 from spotledger.llm.optimiser import Adam
-from spotledger.operators.frames import top_rows
+from spotledger.llm.rows import draw_sample, identified, utf8_bytes
 
 UNDETERMINED = "und"
 WINDOW = 128
@@ -100,12 +100,14 @@ def fit_language_model(
     Each gives an excerpt of 512 bytes from a pseudo-random place, so the sample's size is bounded. Documents without
     a language or without a letter teach nothing. If none is left, the model knows no language.
     """
-    draw = F.xxhash64(F.col(id_col).cast("long"), F.lit(seed))
-    usable = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    texts = usable.select(draw, F.col(lang_col).cast("string"), utf8_bytes(text_col)).toDF("draw", "lang", "text")
-    place = f"int(pmod(draw, greatest(length(text) - {EXCERPT_BYTES}, 0) + 1))"
-    excerpts = texts.selectExpr("draw", "lang", f"substring(text, {place} + 1, {EXCERPT_BYTES}) AS text")
-    sample = _even_sample(excerpts, max_training_rows).toArrow()
+    labelled = identified(docs, id_col, lang=F.col(lang_col).cast("string"), text=_lettered(text_col))
+    labelled = labelled.where("lang IS NOT NULL")
+    # A sample can't hold more languages than rows, which bounds the broadcast.
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_training_rows)
+    place = f"int(pmod(xxhash64(id), greatest(length(text) - {EXCERPT_BYTES}, 0) + 1))"
+    excerpts = labelled.where("length(text) > 0").join(F.broadcast(sizes), "lang")
+    excerpts = excerpts.withColumn("text", F.expr(f"substring(text, {place} + 1, {EXCERPT_BYTES})"))
+    sample = draw_sample(excerpts, F.col("count"), max_training_rows, seed).toArrow()
 
     languages, answers = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     random = np.random.default_rng(seed)
@@ -129,20 +131,14 @@ def identify_languages(
         chances = np.pad(model.probabilities(batch["text"]), ((0, 0), (1, 0))).clip(0, 1)
         return {"id": batch["id"], "lang_pred": names.take(chances.argmax(axis=1)), "score": chances.max(axis=1)}
 
-    lettered = utf8_bytes(F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col)))
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), lettered.alias("text"))
-    identified = map_slices(texts, identify, "id long, lang_pred string, score double", "text")
-    return identified.withColumnRenamed("id", id_col)
+    texts = identified(docs, id_col, text=_lettered(text_col))
+    found = map_slices(texts, identify, "id long, lang_pred string, score double", "text")
+    return found.withColumnRenamed("id", id_col)
 
 
-def _even_sample(excerpts: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` rows, in which a rare language keeps all that it has.
-
-    A language is ranked in several strata, each with so few places that tasks apply the limit before they shuffle.
-    """
-    places = min(size, 500)
-    ranked = top_rows(excerpts, ["lang", f"pmod(draw, {-(-size // places)})"], ["draw"], places)
-    return ranked.orderBy("place", "draw").limit(size)
+def _lettered(text_col: str) -> Column:
+    """A text's bytes if it has a letter, and else none."""
+    return utf8_bytes(F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col)))
 
 
 def _windows(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:

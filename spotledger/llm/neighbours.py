@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from spotledger.llm.batches import bounds_of, ranges
 from spotledger.llm.projection_forest import ProjectionForest, euclidean
-from spotledger.llm.vectors import as_matrix, usable_vectors
+from spotledger.llm.vectors import as_matrix, checked_vectors
 from spotledger.operators.frames import extend, top_rows
 
 # The number of components in a shard of vectors, and in a block of queries.
@@ -41,15 +41,15 @@ def nearest_neighbours(
     Vectors that are null, empty or zero, or hold null or non-finite components, take no part on either side. Shorter
     vectors count as filled up with zeros. If either table is empty there are no rows.
     """
-    indexed, asking = (usable_vectors(side, id_col, vector_col) for side in (rows, queries))
+    indexed, asking = (checked_vectors(side, id_col, vector_col).where("usable") for side in (rows, queries))
     both = extend(indexed, is_query="false").unionByName(extend(asking, is_query="true"))
     sizes = both.selectExpr("count_if(NOT is_query)", "count_if(is_query)", "coalesce(max(size(vector)), 1)")
     n_rows, n_queries, width = sizes.first()
     shards, blocks = 1 + n_rows * width // SHARD_VALUES, 1 + n_queries * width // BLOCK_VALUES
 
     def search(tile: pa.Table) -> pa.Table:
-        shard = _Shard(tile.filter(~tile["is_query"].to_numpy()).sort_by("id"), width)
-        return shard.search(tile.filter(tile["is_query"]), k, recall, trees, leaf_size, seed)
+        stored, asked = (_each_id_once(tile.filter(tile["is_query"].to_numpy() == side)) for side in (False, True))
+        return _Shard(stored, width).search(asked, k, recall, trees, leaf_size, seed)
 
     tiles = extend(
         both.selectExpr("*", f"explode(sequence(0, IF(is_query, {shards}, {blocks}) - 1)) AS other"),
@@ -63,6 +63,10 @@ def nearest_neighbours(
     return best.select("query_id", "place", "id", "distance").toDF("query_id", "rank", id_col, "distance")
 
 
+def _each_id_once(rows: pa.Table) -> pa.Table:
+    return rows.take(np.unique(rows["id"].to_numpy(), return_index=True)[1])
+
+
 class _Shard:
     """The distinct vectors of a shard, and the ids that each stands for, in ascending order."""
 

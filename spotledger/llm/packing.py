@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from spotledger.llm.batches import binary_array, bounds_of, cut_up, flatten, map_slices, run_bounds
 from spotledger.llm.bpe import ENCODING_SLICE, Tokenizer, encodable
+from spotledger.llm.rows import identified
 from spotledger.operators.frames import total
 from spotledger.workspace import stage
 
@@ -67,7 +68,7 @@ def pack_by_retrieval(
     """
     vocabulary = max(len(tokenizer.spellings), end_id + 1)
     stored = np.min_scalar_type(vocabulary - 1)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), encodable(text_col).alias("text"))
+    texts = identified(docs, id_col, text=encodable(text_col))
     tokenize = partial(_tokenize, tokenizer, end_id, vocabulary, stored)
     parts = stage(map_slices(texts, tokenize, PARTS, "text", ENCODING_SLICE), "tokens")
 
@@ -195,6 +196,7 @@ def _pack_shard(
     shard: pa.Table, stored: np.dtype, statistics: CorpusStatistics, window: int, query_terms: int
 ) -> pa.Table:
     shard = shard.sort_by([("id", "ascending"), ("start", "ascending")])
+    shard = shard.take(np.union1d(*(run_bounds(shard[key].to_numpy())[:-1] for key in ("id", "start"))))
     tokens, bounds = _read_tokens(shard["tokens"], stored)
     pieces = fill_windows(ShardIndex(tokens, bounds, statistics), np.diff(bounds).tolist(), window, query_terms)
     doc, start, length, number, offset = np.array(sorted(pieces)).T

@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last return
-documents with the columns that they were given, whatever their names. Nulls in other columns than the text pass
-through, and no documents in means no rows out.
+documents with the columns that they were given, whatever their names. A document without an id is dropped, other
+nulls pass through, a row that is repeated in full shares its document's fate, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
         "n_chars": F.coalesce(F.length(cut["text"]), docs["n_chars"]),
     }
     joined = docs.join(cut.hint("shuffle_hash"), docs["doc_id"] == cut["doc_id"], "left")
-    kept = joined.where(~cut["text"].eqNullSafe(""))
+    kept = joined.where(docs["doc_id"].isNotNull() & ~cut["text"].eqNullSafe(""))
     return kept.select(*(changed.get(name, docs[f"`{name}`"]).alias(name) for name in docs.columns))
 
 

@@ -20,7 +20,9 @@ from pyspark.sql.types import NumericType
 
 from spotledger.llm.batches import map_slices
 from spotledger.llm.optimiser import Adam
+from spotledger.llm.rows import draw_sample, identified
 from spotledger.llm.text_features import STATISTICS, TextFeatures, describe_texts
+from spotledger.workspace import stage
 
 BATCH_DOCS = 64
 WEIGHT_DECAY = 1e-4
@@ -83,7 +85,7 @@ def fit_quality_model(
     else by value, null included. Null labels and labels without a document are ignored, and several labels of one
     document are averaged. Without any, the model scores everything 0.5.
     """
-    answers = labels.select(F.col(id_col).cast("long"), F.col(label_col).cast("double")).toDF("id", "answer").dropna()
+    answers = identified(labels, id_col, answer=F.col(label_col).cast("double")).dropna()
     answers = answers.groupBy("id").agg(F.avg("answer").alias("answer"))
     inputs = _inputs(docs, metadata, id_col, text_col)
     sample = _bounded_sample(inputs, answers, max_training_rows, max_training_bytes, seed)
@@ -138,19 +140,17 @@ def _inputs(docs: DataFrame, metadata: Sequence[str], id_col: str, text_col: str
             value = F.signum(value) * F.rint(F.log2(F.abs(value.cast("double")) + 1))
         return F.xxhash64(F.lit(name), value)
 
-    return docs.select(
-        F.col(id_col).cast("long").alias("id"),
-        F.coalesce(F.make_valid_utf8(text_col), F.lit("")).alias("text"),
-        F.array(*map(hashed, metadata)).cast("array<long>").alias("metadata"),
-    )
+    text = F.coalesce(F.make_valid_utf8(text_col), F.lit(""))
+    return identified(docs, id_col, text=text, metadata=F.array(*map(hashed, metadata)).cast("array<long>"))
 
 
 def _bounded_sample(inputs: DataFrame, answers: DataFrame, max_rows: int, max_bytes: int, seed: int) -> pa.Table:
     """Rows are chosen by their sizes alone, so that only the chosen texts move."""
-    sized = inputs.selectExpr("id", "octet_length(text) AS size", f"xxhash64(id, {seed}) AS draw").join(answers, "id")
-    drawn = sized.where(f"size <= {max_bytes}").orderBy("draw", "id").limit(max_rows).toArrow()
+    sized = inputs.selectExpr("id", "octet_length(text) AS size").join(answers, "id")
+    sized = stage(sized, "labelled-sizes").where(f"size <= {max_bytes}")
+    drawn = draw_sample(sized, sized.count(), max_rows, seed).toArrow()
     chosen = inputs.sparkSession.createDataFrame(drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= max_bytes))
-    return inputs.join(F.broadcast(chosen), "id").toArrow().sort_by("draw")
+    return inputs.join(F.broadcast(chosen.distinct()), "id").toArrow().sort_by("turn")
 
 
 def _train(parameters: np.ndarray, designs: list[Design], answers: list[np.ndarray], steps: int, seed: int) -> None:

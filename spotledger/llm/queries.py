@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotledger.errors import ConfigurationError
-from spotledger.llm.batches import utf8_bytes
 from spotledger.llm.bpe import Tokenizer, encode_texts, load_tokenizer
 from spotledger.llm.embedding_dedup import embedding_groups
 from spotledger.llm.language_id import fit_language_model, identify_languages
@@ -17,6 +16,7 @@ from spotledger.llm.neighbours import nearest_neighbours
 from spotledger.llm.packing import pack_by_retrieval
 from spotledger.llm.quality import fit_quality_model, score_quality
 from spotledger.llm.repeats import remove_repeats
+from spotledger.llm.rows import utf8_bytes
 from spotledger.llm.sharding import assign_shards
 from spotledger.llm.simhash import simhash_groups
 from spotledger.llm.warc_reader import archived_pages, read_archives
@@ -27,6 +27,19 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 MIN_QUALITY = 0.3
 SHARDS = 24
 
+# What ``warc_round_trip`` returns, in plain DuckDB SQL over the table ``pages``.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages
+), originals AS (
+    SELECT *, if(payload_bytes >= 100, min(page_id) OVER (PARTITION BY payload_digest), page_id) AS original
+    FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest, if(original = page_id, 'response', 'revisit') AS record_type,
+       nullif(original, page_id) AS refers_to
+FROM originals
+"""
+
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the least id among its near duplicates."""

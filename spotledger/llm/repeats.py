@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotledger.llm.anchors import FOUND, STRETCHES, find_stretches, match_stretches
-from spotledger.llm.batches import bounds_of, cut_up, flatten, map_slices, ranges, run_bounds, utf8_bytes
+from spotledger.llm.batches import bounds_of, cut_up, flatten, map_slices, ranges, run_bounds
+from spotledger.llm.rows import identified, utf8_bytes
 from spotledger.llm.run_length_index import later_occurrences
 from spotledger.operators.frames import extend, total
 from spotledger.workspace import release_shuffles, stage
@@ -66,7 +67,7 @@ def remove_repeats(
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1.")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), utf8_bytes(text_col).alias("content"))
+    texts = identified(docs, id_col, content=utf8_bytes(text_col))
     marks = _repeated_windows(texts, min_bytes).repartition("id")
     marks = total(marks, ["id"], marks=f"sort_array(collect_list(array(offset, offset + windows + {min_bytes - 1})))")
     marked = texts.join(marks.hint("shuffle_hash"), "id", "left")
@@ -108,7 +109,7 @@ def _routes(pieces: DataFrame, windows: int, length: int, gram: int) -> DataFram
 
     find = partial(find_stretches, length, gram, buckets, CROWD)
     found = map_slices(pieces.select(*PIECE, "content"), find, FOUND, "content")
-    stretches = found.groupBy("bucket").applyInArrow(match, STRETCHES).repartition(*PIECE)
+    stretches = found.groupBy("bucket").applyInArrow(match, STRETCHES).repartition(*PIECE).distinct()
     # Adjacent stretches of one home have equally many windows of other homes before them.
     others = "skip + windows - sum(windows) OVER (PARTITION BY id, offset, home ORDER BY skip ROWS UNBOUNDED PRECEDING)"
     stretches = extend(stretches, passage=f"IF(crowded, skip, {others})")

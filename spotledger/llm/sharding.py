@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spotledger.llm.rows import identified
 from spotledger.operators.frames import extend, total
 from spotledger.operators.sequences import overall_total_before
 from spotledger.workspace import stage
@@ -40,7 +41,8 @@ def assign_shards(
         raise ValueError(f"Give at least 1 shard, 1 to {MAX_DIMENSIONS} dimensions and 1 to {MAX_BITS} bits.")
     axes = [f"axis_{number}" for number in range(len(dimensions))]
     weight = F.greatest(F.col(weight_col), F.lit(0)) if weight_col else F.lit(1)
-    points = stage(rows.select(id_col, weight.cast("long"), *dimensions).toDF("id", "weight", *axes), "points")
+    points = identified(rows, id_col, weight=weight.cast("long"), **dict(zip(axes, map(F.col, dimensions))))
+    points = stage(points.distinct(), "points")
     count, whole = points.selectExpr("count(*)", "greatest(sum(weight), 1)").first()
 
     cells = points.withColumns({axis: _cell(F.col(axis), _cell_starts(points, axis, count, bits)) for axis in axes})

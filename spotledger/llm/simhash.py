@@ -19,9 +19,9 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from spotledger.llm.batches import map_slices, run_bounds, utf8_bytes
+from spotledger.llm.batches import map_slices, run_bounds
+from spotledger.llm.rows import identified, utf8_bytes
 from spotledger.operators.components import least_connected, least_roots
 from spotledger.operators.frames import extend, lookup, total
 from spotledger.workspace import stage
@@ -45,7 +45,7 @@ def simhash_groups(
         found = [fingerprint(text, shingle_words) for text in batch["text"].to_pylist()]
         return {"id": batch["id"], "fingerprint": np.array(found, np.uint64).view(np.int64)}
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), utf8_bytes(text_col).alias("text"))
+    texts = identified(docs, id_col, text=utf8_bytes(text_col))
     printed = stage(map_slices(texts, fingerprints, "id long, fingerprint long", "text"), "fingerprints")
     return group_fingerprints(printed, max_distance).withColumnRenamed("id", id_col)
 
@@ -88,7 +88,7 @@ def _bucketed_balls(distinct: DataFrame, radius: int) -> Iterator[DataFrame]:
         variants_left = ", ".join(f"{_ball_size(64 - fixed, radius - flips)}L" for flips in range(radius + 1))
         loads = total(rows, ["bucket"], load=f"sum(array({variants_left})[flips])")
         heavy = stage(loads.where(f"load > {2 * BUCKET_VARIANTS} AND {fixed} < 64"), "heavy-buckets")
-        if (load := heavy.agg(F.max("load")).first()[0]) is None:
+        if (load := heavy.selectExpr("max(load)").first()[0]) is None:
             yield rows
             return
         yield lookup(rows, heavy, ["bucket"], "left_anti")

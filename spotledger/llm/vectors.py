@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
+from spotledger.llm.rows import identified
+
 
-def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """The ``id`` and ``vector`` of the rows whose vector isn't null, empty or zero and has only finite components."""
-    narrow = rows.select(F.col(id_col).cast("long"), vector_col).toDF("id", "vector")
-    if narrow.schema["vector"].dataType.elementType != FloatType():
-        narrow = narrow.withColumn("vector", F.col("vector").cast("array<double>"))
-    # Spark sorts NaN above infinity, and nulls first.
-    finite = "array_max(vector) < double('inf') AND array_min(vector) > double('-inf')"
-    not_zero = "array_max(vector) > 0 OR array_min(vector) < 0"
-    return narrow.where(f"{finite} AND ({not_zero}) AND get(sort_array(vector), 0) IS NOT NULL")
+def checked_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    """Each ``id`` with its ``vector``, which is ``usable`` unless null, empty, zero or not finite in every place."""
+    vector = F.col(vector_col)
+    if rows.schema[vector_col].dataType.elementType != FloatType():
+        vector = vector.cast("array<double>")
+    # Spark orders NaN above infinity.
+    finite = (F.array_max(vector) < math.inf) & (F.array_min(vector) > -math.inf) & ~F.exists(vector, F.isnull)
+    not_zero = (F.array_max(vector) > 0) | (F.array_min(vector) < 0)
+    return identified(rows, id_col, vector=vector, usable=(finite & not_zero).eqNullSafe(True))
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

@@ -5,7 +5,7 @@ archive. So files are cut into splits of even size, and a task emits every *cand
 its *successor*. The true records are the candidates on the chain of successors from the start of the file.
 
 That chain is found by pointer jumping, in two tiers. A task jumps from each of its candidates to the first offset
-beyond its split. Those jumps are then doubled with joins, so a file of n splits takes log2(n) passes, over offsets only.
+beyond its split. Those jumps are then doubled with joins, so a file of n splits takes log2(n) passes over offsets.
 """
 
 from __future__ import annotations
@@ -115,7 +115,7 @@ def _open_splits(folder: Folder, split_bytes: int, batches: Iterator[pa.RecordBa
 def _find_candidates(folder: Folder, split_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A candidate's exit is the first offset on its chain beyond the split, or -1 if the chain ends before."""
     for split, archive, start, stop in _open_splits(folder, split_bytes, batches):
-        links = [(offset, after) for offset in archive.magic_offsets(start, stop) if (after := archive.successor(offset))]
+        links = [(at, after) for at in archive.magic_offsets(start, stop) if (after := archive.successor(at))]
         offsets, successors = np.array(links, np.int64).reshape(-1, 2).T
         last = np.where(np.isin(successors, offsets), np.searchsorted(offsets, successors), np.arange(len(offsets)))
         while (last[last] != last).any():

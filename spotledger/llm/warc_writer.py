@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spotledger.errors import ConfigurationError
 from spotledger.files import Folder, open_folder
-from spotledger.llm.batches import utf8_bytes
+from spotledger.llm.rows import identified, utf8_bytes
 from spotledger.llm.warc_records import format_record
 from spotledger.operators.frames import lookup, total
 from spotledger.workspace import stage
@@ -52,10 +53,10 @@ def write_archives(
     folder = open_folder(spark, path, create=True)
     if next(folder.entries(), None):
         raise ConfigurationError(f"{path} already holds files.")
-    pages = pages.select(F.col(id_col).cast("long"), utf8_bytes(url_col), utf8_bytes(payload_col))
-    pages = pages.toDF("id", "url", "payload")
+    pages = identified(pages, id_col, url=utf8_bytes(url_col), payload=utf8_bytes(payload_col))
 
-    digests = stage(pages.selectExpr("id", "sha2(payload, 256) AS digest", "length(payload) AS size"), "digests")
+    digests = pages.selectExpr("id", "sha2(payload, 256) AS digest", "length(payload) AS size")
+    digests = stage(digests.distinct(), "digests")
     shared = total(digests.where(f"size >= {min_revisit_bytes}"), ["digest"], original="min(id)", pages="count(*)")
     roles = lookup(digests, shared.where("pages > 1").drop("pages"), ["digest"])
     payload_bytes = digests.agg(F.sum("size")).first()[0] or 0
@@ -72,17 +73,23 @@ def write_archives(
 def _write_file(
     folder: Folder, crawl: uuid.UUID, date: str, compression: int | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    steps = (batch.slice(first, ROWS_PER_STEP) for batch in batches for first in range(0, len(batch), ROWS_PER_STEP))
-    pages = (page for step in steps for page in step.to_pylist())
-    if not (page := next(pages, None)):
+    pages = _each_page_once(batches)
+    if not (first := next(pages, None)):
         return
-    name, records = f"pages-{page['file']:06d}.warc" + ("" if compression is None else ".gz"), 0
+    name = f"pages-{first['file']:06d}.warc" + ("" if compression is None else ".gz")
     with folder.create(name) as stream:
-        while page:
-            stream.write(format_record(*_record(page, crawl, date), compression))
-            page, records = next(pages, None), records + 1
-        size = stream.tell()
-    yield pa.record_batch({"name": [name], "records": [records], "size": [size]})
+        records = (format_record(*_record(page, crawl, date), compression) for page in chain([first], pages))
+        sizes = list(map(stream.write, records))
+    yield pa.record_batch({"name": [name], "records": [len(sizes)], "size": [sum(sizes)]})
+
+
+def _each_page_once(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    steps = (batch.slice(first, ROWS_PER_STEP) for batch in batches for first in range(0, len(batch), ROWS_PER_STEP))
+    seen = set()
+    for page in (page for step in steps for page in step.to_pylist()):
+        if page["id"] not in seen:
+            seen.add(page["id"])
+            yield page
 
 
 def _record(page: dict, crawl: uuid.UUID, date: str) -> tuple[dict[str, str], bytes]:

@@ -76,7 +76,8 @@ def test_the_index_scores_by_the_bm25_formula():
 def test_the_best_unused_neighbours_fill_a_window_and_the_cut_one_seeds_the_next():
     docs = [[1, 2, 3], [7, 8, 9], [1, 5, 6], [1, 2, 4], [5, 6, 0]]
     pieces = list(fill_windows(index_of(docs, 10)[0], [3] * 5, 8, 16))
-    assert pieces == [(0, 0, 3, 0, 0), (3, 0, 3, 0, 3), (2, 0, 2, 0, 6), (2, 2, 1, 1, 0), (4, 0, 3, 1, 1), (1, 0, 3, 1, 4)]
+    assert pieces[:3] == [(0, 0, 3, 0, 0), (3, 0, 3, 0, 3), (2, 0, 2, 0, 6)]
+    assert pieces[3:] == [(2, 2, 1, 1, 0), (4, 0, 3, 1, 1), (1, 0, 3, 1, 4)]
 
 
 def test_no_documents(spark, tokenizer):

@@ -4,6 +4,7 @@ import hashlib
 import zlib
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -84,21 +85,23 @@ def test_the_digests_of_the_exact_queries(spark, folder, library_tokenizer):
 def test_the_shards_and_archives_of_the_tables(spark, folder):
     shards = by_id(queries.hilbert_shards(spark, folder))
     texts = {number: text.encode() for number, text in column(folder, "documents", "text").items()}
-    assert {n: row[1:4] for n, row in shards.items()} == {n: (len(t) + 8, zlib.crc32(t), "rows") for n, t in texts.items()}
+    measured = {number: (len(text) + 8, zlib.crc32(text), "rows") for number, text in texts.items()}
+    assert {number: row[1:4] for number, row in shards.items()} == measured
     assert np.ptp([Counter(row.shard for row in shards.values())[shard] for shard in range(24)]) <= 1
-    pages = {number: html.encode() for number, html in column(folder, "pages", "html").items()}
-    archived = by_id(queries.warc_round_trip(spark, folder), "page_id")
-    assert {n: row[1:3] for n, row in archived.items()} == {n: (len(html), sha256(html)) for n, html in pages.items()}
+    with duckdb.connect() as database:
+        database.read_parquet(f"{folder}/pages.parquet").create_view("pages")
+        expected = database.sql(queries.ARCHIVED_PAGES_SQL).fetchall()
+    assert sorted(queries.warc_round_trip(spark, folder).collect()) == sorted(expected)
 
 
 def test_the_classifiers_are_accurate_on_the_held_out_rows_of_the_tables(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     langs, found = column(folder, "documents", "lang"), by_id(queries.predicted_languages(spark, folder))
     assert all(row.held_out == (zlib.crc32(str(number).encode()) % 4 == 2) for number, row in found.items())
-    assert np.mean([found[number].lang_pred == lang for number, lang in langs.items() if found[number].held_out]) >= 0.97
+    assert np.mean([found[n].lang_pred == lang for n, lang in langs.items() if found[n].held_out]) >= 0.97
     labels, found = column(folder, "labels", "quality"), by_id(queries.quality_scores(spark, folder))
     assert all(row.held_out == (zlib.crc32(str(number).encode()) % 5 == 0) for number, row in found.items())
-    assert np.mean([found[number].predicted == label for number, label in labels.items() if found[number].held_out]) >= 0.97
+    assert np.mean([found[n].predicted == label for n, label in labels.items() if found[n].held_out]) >= 0.97
 
 
 def test_the_embedding_queries_agree_with_brute_force_on_the_tables(spark, folder):

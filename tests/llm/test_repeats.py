@@ -77,7 +77,7 @@ def test_tables_without_repeats(spark, texts):
 def test_a_task_sends_a_hot_anchor_to_its_bucket_only_once():
     pieces = pa.record_batch({"id": range(500), "offset": [0] * 500, "content": [prose(0, 40).encode()] * 500})
     found = find_stretches(100, 34, 1, 48, pieces)
-    sizes = {bucket >= 0: len(packed) // STRETCH.itemsize for bucket, packed in zip(*found.values())}
+    sizes = {bucket >= 0: len(packed.as_py()) // STRETCH.itemsize for bucket, packed in zip(*found.values())}
     assert sizes[False] == 499 * sizes[True]
 
 

@@ -12,7 +12,8 @@ from tests.llm.corpus import frame
 
 
 def slots_by_shard(placed):
-    assert [row.curve for row in sorted(placed, key=lambda row: (row.shard, row.slot))] == sorted(r.curve for r in placed)
+    curve = [row.curve for row in sorted(placed, key=lambda row: (row.shard, row.slot))]
+    assert curve == sorted(curve)
     slots = defaultdict(list)
     for row in placed:
         slots[row.shard].append(row.slot)
@@ -36,7 +37,8 @@ def test_row_counts_are_at_most_one_apart_despite_nulls_and_a_hot_value(spark):
     assert not any(word in placed._jdf.queryExecution().executedPlan().toString() for word in ("Python", "Arrow"))
     rows = placed.collect()
     assert sorted(row.doc_id for row in rows) == list(range(1003))
-    assert {shard: len(slots) in (41, 42) for shard, slots in slots_by_shard(rows).items()} == dict.fromkeys(range(24), True)
+    slots = slots_by_shard(rows)
+    assert sorted(slots) == list(range(24)) and set(map(len, slots.values())) == {41, 42}
 
 
 def test_weights_are_even_to_within_the_heaviest_row(spark):

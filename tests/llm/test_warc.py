@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -19,7 +20,7 @@ def record(block, kind="resource", extra=""):
 
 
 def pages_of(spark, payloads):
-    urls = [[f"https://example.org/{number}", None, "http://é/a b\r\nX: y"][number % 3] for number in range(len(payloads))]
+    urls = (["https://example.org/", None, "http://é/a b\r\nX: y"] * len(payloads))[: len(payloads)]
     ids = pa.array(range(len(payloads)), pa.int64())
     return frame(spark, {"page_id": ids, "url": pa.array(urls, pa.string()), "html": pa.array(payloads, pa.string())})
 
@@ -45,7 +46,8 @@ def test_pages_come_back_whole_and_copies_as_revisits(spark, tmp_path, compressi
 
 def test_foreign_archives_with_archives_inside_are_read_by_their_chain(spark, tmp_path):
     inner = [record(f"inner {number}".encode()) for number in range(40)]
-    blocks = [b"", b"".join(inner), b"".join(map(gzip.compress, inner)), b"WARC/1.0\r\nContent-Length: 90000\r\n\r\n", b"end"]
+    overlong = b"WARC/1.0\r\nContent-Length: 90000\r\n\r\n"
+    blocks = [b"", b"".join(inner), b"".join(map(gzip.compress, inner)), overlong, b"end"]
     records = [record(block, extra=f"Note: {'long ' * 1000}\r\n\tfolded\r\n") for block in blocks]
     (tmp_path / "_plain.warc").write_bytes(b"".join(records))
     (tmp_path / "members.warc.gz").write_bytes(b"".join(gzip.compress(one, 0) for one in records))
@@ -54,7 +56,7 @@ def test_foreign_archives_with_archives_inside_are_read_by_their_chain(spark, tm
     (tmp_path / "notes.txt").write_bytes(records[0])
     found = read_archives(spark, str(tmp_path), split_bytes=701).collect()
     names = ["_plain.warc", "members.warc.gz", "single.warc.gz"]
-    assert sorted((row.file, row.payload) for row in found) == sorted((name, block) for name in names for block in blocks)
+    assert sorted((row.file, row.payload) for row in found) == sorted(product(names, blocks))
     assert all(row.record_type == "resource" and row.fields["note"].endswith("long  folded") for row in found)
 
 

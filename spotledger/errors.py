@@ -9,5 +9,9 @@ class ConfigurationError(SpotLedgerError):
     """A rule table, option list, template or Spark setting that the job needs is missing or unusable."""
 
 
+class ConvergenceError(SpotLedgerError):
+    """A model didn't reach its tolerance in the allowed number of passes."""
+
+
 class NoExportsError(SpotLedgerError):
     """The drop folder holds no export."""

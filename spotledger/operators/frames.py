@@ -39,6 +39,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), F.expr(f"{equal} AND ({also})"), how).drop(*renamed.values())
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
+    """A left ``lookup`` that spreads the rows of a hot key by the expression ``salt``, without help from Spark.
+
+    Each row of ``table`` is first copied to just those salts that its key occurs with.
+    """
+    salted = extend(rows, _salt=salt)
+    copies = lookup(salted.select(*keys, "_salt").distinct(), table, keys, "inner")
+    return lookup(salted, copies, [*keys, "_salt"]).drop("_salt")
+
+
 def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int = 1) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 as ``place``.
 

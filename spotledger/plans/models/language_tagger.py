@@ -69,9 +69,9 @@ def apply_tagger(texts: DataFrame, model: DataFrame, rules: RuleBook) -> DataFra
 def _with_clues(texts: DataFrame, rules: RuleBook) -> DataFrame:
     """One row per clue: words and word pairs, the rules' answer if they have one, and the empty clue of all texts.
 
-    Words of one or two letters are left out. They come from day and time codes such as ``M-F 6a-9p``.
+    Every word counts, however short. Those of codes such as ``M-F 6a-9p`` go with all labels, and so carry no weight.
     """
     texts = with_detected_language(texts, rules)
-    texts = extend(texts, words=f"filter({words('description')}, word -> length(word) > 2)")
+    texts = extend(texts, words=words("description"))
     by_rule = f"IF(detected_lang = '{DEFAULT_LANG}', '', concat('rules:', detected_lang))"
     return extend(texts, clue=f"explode_outer(array_union({phrases('words')}, array({by_rule}, '')))")

@@ -2,143 +2,99 @@
 
 The factors are those under which every advertiser, every market and every length has its actual revenue. This is
 the maximum-likelihood fit of a Poisson model with the number of spots as exposure.
+
+A pass shares each advertiser's revenue out by the market and length factors, and then scales those towards their own
+totals. That alone converges slowly, so each step is extrapolated from the steps before it (Anderson acceleration).
+The factors and their history stay in a table, and only a small matrix of sums is collected.
 """
 
 from __future__ import annotations
 
-import warnings
-from collections.abc import Iterator
-from functools import partial
-from typing import NamedTuple
-
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from spotledger.errors import ConvergenceError
 from spotledger.operators.frames import extend, lookup, total
 from spotledger.plans import views
 from spotledger.sources.tables import Source, open_tables
-from spotledger.workspace import materialize, ship_with_tasks
-
-ship_with_tasks(__name__)
+from spotledger.workspace import stage
 
 FACTORS = ["bill_code", "market", "length_s"]
 # The fit ends when no fitted total is further than this fraction from the actual one.
 TOLERANCE = 1e-10
-MAX_PASSES = 1000
-# Newton's method needs a square matrix over all markets and lengths. Beyond this many, plain scaling is used.
-MAX_NEWTON_LEVELS = 500
-
-
-def fit_rate_card(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each advertiser, market and length the rate it would be expected to pay, beside the mean that it paid."""
-    rows = views.paid_ledger_rows(open_tables(spark, source), "bill_code", "market").where("length_s > 0")
-    cells = materialize(total(rows, FACTORS, spots="count(*)", gross="double(sum(gross_rate))"))
-
-    named = extend(cells, levels="array(concat('market ', market), concat('length ', length_s))")
-    levels = named.selectExpr("explode(levels)").distinct().take(MAX_NEWTON_LEVELS + 1)
-    if 0 < len(levels) <= MAX_NEWTON_LEVELS:
-        fitted = _fit_by_newton(named, pa.array(sorted(level for (level,) in levels)))
-    else:
-        fitted = _fit_by_scaling(cells)
-    return fitted.selectExpr(*FACTORS, "spots", "gross / spots AS mean_rate", "fitted_rate")
-
-
-def _fit_by_scaling(cells: DataFrame) -> DataFrame:
-    """Iterative proportional fitting: slow to converge, but it holds nothing outside the tables."""
-    cells = extend(cells, fitted_rate="1D")
-    for _ in range(MAX_PASSES):
-        worst = 0.0
-        for factor in FACTORS:
-            scales = total(cells, [factor], scale="sum(gross) / sum(spots * fitted_rate)")
-            cells = materialize(extend(lookup(cells, scales, [factor]), fitted_rate="fitted_rate * scale"))
-            worst = max(worst, total(cells, [], off="coalesce(max(abs(scale - 1)), 0D)").first().off)
-            cells = cells.drop("scale")
-        if worst < TOLERANCE:
-            return cells
-    warnings.warn(f"The rate card is still off by {worst:.1e} after {MAX_PASSES} passes.", stacklevel=2)
-    return cells
-
-
-class _Fit(NamedTuple):
-    """How well given log factors of the markets and lengths fit, summed over all advertisers."""
+REMEMBERED_STEPS = 24
+# No step changes the logarithm of a factor by more.
+MAX_STEP = 5
 
-    curvature: np.ndarray
-    actual: np.ndarray
-    fitted: np.ndarray
-    likelihood: float
 
+def fit_rate_card(spark: SparkSession, source: Source, *, max_passes: int = 1000) -> DataFrame:
+    """Give each advertiser, market and length the rate it would be expected to pay, beside the mean that it paid.
 
-def _fit_by_newton(cells: DataFrame, levels: pa.Array) -> DataFrame:
-    """Newton's method on the few market and length factors, which takes a handful of passes.
-
-    Given those, each advertiser's factor follows from its own cells, of which it has at most (levels / 2) squared.
+    Raises ``ConvergenceError`` if the totals aren't met after ``max_passes`` passes. About twenty are usual.
     """
-    packed = "collect_list(struct(levels, spots, gross, market, length_s))"
-    advertisers = materialize(total(cells, ["bill_code"], cells=packed))
-    size = len(levels)
-
-    def measure(log_factors: np.ndarray) -> _Fit:
-        parts = advertisers.mapInArrow(partial(_sum_fit, levels, log_factors), "place long, value double")
-        sums = total(parts, ["place"], value="sum(value)").toArrow()
-        flat = np.bincount(sums["place"].to_numpy(), sums["value"].to_numpy(), size * (size + 2) + 1)
-        return _Fit(flat[: size * size].reshape(size, size), *flat[size * size : -1].reshape(2, size), flat[-1])
-
-    log_factors, reach = np.zeros(size), 1.0
-    fit = measure(log_factors)
-    for _ in range(MAX_PASSES):
-        if (worst := np.abs(fit.fitted / fit.actual - 1).max()) < TOLERANCE:
-            break
-        unit = fit.fitted**-0.5
-        scaled_step = np.linalg.lstsq(fit.curvature * np.outer(unit, unit), (fit.actual - fit.fitted) * unit, 1e-12)[0]
-        step = scaled_step * unit
-        step *= reach / max(1.0, np.abs(step).max() / 2)
-        trial = measure(log_factors + step)
-        if trial.likelihood >= fit.likelihood - 1e-12 * fit.actual.sum():
-            log_factors, fit, reach = log_factors + step, trial, 1.0
+    rows = views.paid_ledger_rows(open_tables(spark, source), "bill_code", "market").where("length_s > 0")
+    cells = total(rows, FACTORS, spots="count(*)", gross="double(sum(gross_rate))")
+    cells = stage(extend(cells, first="concat('market ', market)", second="concat('length ', length_s)"), "rate-cells")
+    levels = total(_by_level(cells), ["level"], actual="sum(gross)", log_factor="0D", step="0D", gap="double(NULL)")
+    levels = stage(extend(levels, moves="array_repeat(0D, 0)", changes="array_repeat(0D, 0)"), "rate-factors")
+
+    best = -np.inf
+    for _ in range(max_passes):
+        fitted = _share_out(cells, levels)
+        trial = stage(_after_step(levels, fitted), "rate-factors")
+        worst, likelihood, products = _measure(trial)
+        if worst < TOLERANCE:
+            return fitted.selectExpr(*FACTORS, "spots", "gross / spots AS mean_rate", "fitted / spots AS fitted_rate")
+        if likelihood >= best - 1e-13:
+            best, levels = likelihood, extend(trial, step=_extrapolated_step(products))
         else:
-            reach /= 2
-    else:
-        warnings.warn(f"The rate card is still off by {worst:.1e} after {MAX_PASSES} passes.", stacklevel=2)
-
-    schema = "bill_code string, market string, length_s long, spots long, gross double, fitted_rate double"
-    return advertisers.mapInArrow(partial(_fitted_cells, levels, log_factors), schema)
-
-
-class _Cells:
-    """The cells of a batch of advertisers as flat arrays, with each advertiser's revenue shared out among its own."""
-
-    def __init__(self, batch: pa.RecordBatch, levels: pa.Array, log_factors: np.ndarray) -> None:
-        self.rows = batch["cells"].flatten()
-        self.owner = pc.list_parent_indices(batch["cells"]).to_numpy()
-        self.levels = pc.index_in(self.rows.field("levels").flatten(), levels).to_numpy().reshape(-1, 2)
-        self.spots, self.actual = (self.rows.field(name).to_numpy() for name in ("spots", "gross"))
-        self.revenue = np.bincount(self.owner, self.actual)
-        weight = self.spots * np.exp(log_factors[self.levels].sum(axis=1))
-        self.share = weight / np.bincount(self.owner, weight)[self.owner]
-        self.fitted = self.share * self.revenue[self.owner]
-
-
-def _sum_fit(levels: pa.Array, log_factors: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch's non-zero contributions to the flattened ``_Fit``."""
-    size = len(levels)
-    for batch in batches:
-        cells = _Cells(batch, levels, log_factors)
-        by_advertiser, together = np.zeros((len(batch), size)), np.zeros((size, size))
-        np.add.at(by_advertiser, (cells.owner[:, None], cells.levels), cells.fitted[:, None])
-        np.add.at(together, (cells.levels[:, :, None], cells.levels[:, None, :]), cells.fitted[:, None, None])
-        curvature = together - by_advertiser.T @ (by_advertiser / cells.revenue[:, None])
-        actual = np.bincount(cells.levels.ravel(), cells.actual.repeat(2), size)
-        flat = np.concatenate([curvature.ravel(), actual, together.diagonal(), [cells.actual @ np.log(cells.share)]])
-        yield pa.record_batch({"place": np.flatnonzero(flat), "value": flat[flat != 0]})
-
-
-def _fitted_cells(
-    levels: pa.Array, log_factors: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        cells = _Cells(batch, levels, log_factors)
-        kept = {name: cells.rows.field(name) for name in ("market", "length_s", "spots", "gross")}
-        owners = batch["bill_code"].take(cells.owner)
-        yield pa.record_batch({"bill_code": owners, **kept, "fitted_rate": cells.fitted / cells.spots})
+            # Half a plain scaling step is certain to improve the fit, so a failed step retreats towards that.
+            levels = extend(levels, step="(step + gap / 2) / 2")
+    raise ConvergenceError(f"The rate card's totals aren't met after {max_passes} passes.")
+
+
+def _by_level(cells: DataFrame) -> DataFrame:
+    return extend(cells, level="explode(array(first, second))")
+
+
+def _share_out(cells: DataFrame, levels: DataFrame) -> DataFrame:
+    """Add ``fitted``: the cell's part of its advertiser's revenue, once the levels have taken their ``step``."""
+    for side in ("first", "second"):
+        cells = lookup(cells, levels.selectExpr(f"level AS {side}", f"log_factor + step AS log_{side}"), [side])
+    cells = extend(cells, weight="spots * exp(log_first + log_second)")
+    scales = total(cells, ["bill_code"], scale="sum(gross) / sum(weight)")
+    return extend(lookup(cells, scales, ["bill_code"]), fitted="weight * scale")
+
+
+def _after_step(levels: DataFrame, fitted: DataFrame) -> DataFrame:
+    """The levels after their step, with the ``gap`` in logarithms to their actual totals, and a longer history."""
+    sums = total(_by_level(fitted), ["level"], fitted="sum(fitted)", likelihood="sum(gross * ln(fitted / gross))")
+    change = "ln(actual / fitted) - gap"
+    remember = f"slice(array_compact(array_prepend({{}}, {{}})), 1, {REMEMBERED_STEPS})".format
+    return levels.join(sums.toDF("level", "fitted", "new_likelihood"), "level").selectExpr(
+        "level",
+        "actual",
+        "new_likelihood AS likelihood",
+        "log_factor + step AS log_factor",
+        f"{remember('moves', f'step + {change}')} AS moves",
+        f"{remember('changes', change)} AS changes",
+        "ln(actual / fitted) AS gap",
+    )
+
+
+def _measure(levels: DataFrame) -> tuple[float, float, np.ndarray]:
+    """The widest gap, the log-likelihood per dollar, and the weighted products of the gap's changes and the gap."""
+    products = "flatten(transform(terms, a -> transform(terms, b -> a * b * actual)))"
+    rows = extend(levels, terms="array_append(changes, gap)").selectExpr("*", f"posexplode({products})")
+    sums = total(rows, ["pos"], product="sum(col)", worst="max(abs(gap))", likelihood="sum(likelihood) / sum(actual)")
+    if not (sums := sorted(sums.collect())):
+        return 0.0, 0.0, np.zeros((1, 1))
+    return sums[0].worst, sums[0].likelihood, np.reshape([row.product for row in sums], (round(len(sums) ** 0.5), -1))
+
+
+def _extrapolated_step(products: np.ndarray) -> str:
+    """The plain step, less the mix of earlier moves whose changes best explain the present gap."""
+    sizes = np.sqrt(products.diagonal()[:-1]).clip(1e-150)
+    mix = np.linalg.lstsq(products[:-1, :-1] / np.outer(sizes, sizes), products[-1, :-1] / sizes, 1e-12)[0] / sizes
+    parts = f"zip_with(moves, from_json('{mix.tolist()}', 'array<double>'), (move, share) -> move * share)"
+    return f"greatest(least(aggregate({parts}, gap, (rest, part) -> rest - part), {MAX_STEP}), -{MAX_STEP})"

@@ -5,16 +5,17 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from spotledger.functions.text import literals
-from spotledger.operators.frames import extend, lookup, total
+from spotledger.operators.frames import extend, lookup, salted_lookup, total
+from spotledger.operators.sequences import overall_total_before
 from spotledger.plans import views
 from spotledger.sources.tables import Source, open_tables
-from spotledger.workspace import materialize
+from spotledger.workspace import materialize, stage
 
-# The clustering sees this many of the commonest languages. Distances are always measured over all of them.
-MAX_LANGUAGES = 256
 PROFILES_PER_TASK = 200_000
 
 
@@ -40,10 +41,7 @@ def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
     size = profiles.count()
     if size <= segments or segments == 1:
         return materialize(extend(profiles, segment="0"))
-    usage = total(profiles.selectExpr("inline(shares)"), ["lang"], profiles="count(*)")
-    languages = [row.lang for row in usage.orderBy(usage.profiles.desc(), "lang").take(MAX_LANGUAGES)]
-    features = f"transform(array({literals(languages)}), lang -> coalesce(try_element_at(by_lang, lang), 0D))"
-    points = extend(extend(profiles, by_lang="map_from_entries(shares)"), features=features).drop("by_lang")
+    points = _with_features(profiles)
     # The starting centres are sampled by position, so the layout has to follow from the data alone.
     tasks = math.ceil(size / PROFILES_PER_TASK)
     points = materialize(points.repartition(tasks, "profile").sortWithinPartitions("profile"))
@@ -51,6 +49,18 @@ def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
     return materialize(kmeans.fit(points).transform(points).drop("features"))
 
 
+def _with_features(profiles: DataFrame) -> DataFrame:
+    """Add ``features``: the shares as a sparse vector with a place for every language."""
+    shares = profiles.selectExpr("profile", "inline(shares)")
+    places = stage(overall_total_before(shares.select("lang").distinct(), ["lang"], "1", "place"), "languages")
+    shares = salted_lookup(shares, places, ["lang"], "left(profile, 2)")
+    entries = total(shares, ["profile"], entries="sort_array(collect_list(struct(place, share)))")
+    # SQL has no constructor for a sparse vector, but can read one in the form in which Spark stores it.
+    stored = f"struct(0 AS type, {places.count()} AS size, entries.place AS indices, entries.share AS values)"
+    parsed = F.from_json(F.expr(f"to_json(struct({stored} AS vector))"), StructType().add("vector", VectorUDT()))
+    return profiles.join(entries.select("profile", parsed["vector"].alias("features")), "profile")
+
+
 def _fill_segments(profiles: DataFrame, segments: int) -> DataFrame:
     """Move single profiles out of the fullest segments into any that are empty."""
     while True:

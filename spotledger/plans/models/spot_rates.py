@@ -1,31 +1,34 @@
 """What a spot should cost, learned from past run sheets.
 
-Prices are multiplicative, so the model is a ridge regression of the log rate on length, market, starting hour and
-language, plus each advertiser's own markup or discount. There can be any number of advertisers, so their effects are
-a table that is joined, not coefficients that are broadcast.
+Prices are multiplicative, so the log rate is a base plus an effect for each trait of the spot: its length, market,
+starting hour, language and advertiser. The effects are fitted by backfitting, one trait at a time on what the others
+leave unexplained. Any trait can have any number of values, so all effects are a table that is joined.
 """
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.functions.text import literal
-from spotledger.operators.frames import extend, lookup, total
+from spotledger.operators import pages
+from spotledger.operators.frames import extend, lookup, salted_lookup, total
 from spotledger.plans import views
 from spotledger.sinks.output import OutDir, Output
 from spotledger.sources.tables import Source, open_tables
-from spotledger.workspace import materialize
+from spotledger.workspace import stage
 
-TRAITS = {"length": "length_s", "market": "market", "hour": "in_s div 3600", "lang": "lang"}
-# Only this many of the commonest trait values get a coefficient. Rarer ones are priced as average.
-MAX_TRAIT_VALUES = 1000
-# An advertiser's effect is estimated as if it had this many more spots at the usual price.
-PRIOR_SPOTS = 5
+# Each trait's value, and its prior: an effect is estimated as if it had that many more spots at the usual price.
+TRAITS = {
+    "base": ("''", 0),
+    "length": ("length_s", 0.1),
+    "market": ("market", 0.1),
+    "hour": ("in_s div 3600", 0.1),
+    "lang": ("lang", 0.1),
+    "advertiser": ("bill_code", 5),
+}
+SWEEPS = 2
 
 
 def predict_spot_rates(
@@ -33,19 +36,19 @@ def predict_spot_rates(
 ) -> DataFrame:
     """Learn from the paid spots aired before ``predict_from``, and price all later ones, bonus spots included.
 
-    The model goes to ``rate_model`` and ``advertiser_effects``. Its median relative error, beside that of always
+    The model goes to ``rate_model``, one row per trait and value. Its median relative error, beside that of always
     predicting the training median, goes to ``rate_report``. With nothing to learn from, every prediction is 1.
     """
     output = Output(spark, out_dir)
-    traits = ", ".join(f"concat('{name}=', {value})" for name, value in TRAITS.items())
-    rows = extend(views.ledger_rows(open_tables(spark, source)), traits=f"array_compact(array({traits}))")
+    traits = {name: f"string({value})" for name, (value, _) in TRAITS.items()}
+    rows = extend(views.ledger_rows(open_tables(spark, source)), **traits)
     rows = extend(rows, paid_rate="IF(gross_rate > 0, double(gross_rate), NULL)")
     cutoff = f"date({literal(predict_from)})"
     past, future = rows.where(f"air_date < {cutoff}"), rows.where(f"air_date >= {cutoff}")
 
-    cells = total(past, ["bill_code", "traits"], spots="count(paid_rate)", label="avg(ln(paid_rate))")
-    cells = materialize(cells.where("spots > 0"))
-    priced = extend(future, predicted_rate="1D") if cells.isEmpty() else _predict(future, *_train(cells, output))
+    # Exact decimal sums make the model independent of the order in which tasks add up.
+    cells = total(past, list(TRAITS), spots="count(paid_rate)", rest="sum(CAST(ln(paid_rate) AS decimal(12,9)))")
+    priced = _predict(future, output.publish("rate_model", _train(cells.where("spots > 0"))))
     priced = output.publish("predicted_rates", priced.select("sheet_file", "row_no", "gross_rate", "predicted_rate"))
 
     median = total(past, [], median="coalesce(percentile_approx(paid_rate, 0.5), 1D)").first().median
@@ -55,19 +58,25 @@ def predict_spot_rates(
     return priced
 
 
-def _train(cells: DataFrame, output: Output) -> tuple[PipelineModel, DataFrame]:
-    """Fit and save both parts of the model, and return the saved copies."""
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAIT_VALUES)
-    regression = LinearRegression(weightCol="spots", solver="normal", regParam=1e-3, standardization=False)
-    path = output.path(f"rate_model/{uuid.uuid4().hex}")
-    Pipeline(stages=[encoder, regression]).fit(cells).save(path)
-    model = PipelineModel.load(path)
-    effect = f"sum((label - prediction) * spots) / (sum(spots) + {PRIOR_SPOTS})"
-    effects = total(model.transform(cells).where("bill_code IS NOT NULL"), ["bill_code"], effect=effect)
-    return model, output.publish("advertiser_effects", extend(effects, model_path=literal(path)))
+def _train(cells: DataFrame) -> DataFrame:
+    """The ``effect`` of each ``trait`` and ``value``. A cell's ``rest`` is the sum of its unexplained log rates."""
+    steps = []
+    for _ in range(SWEEPS):
+        cells = stage(cells, "rate-cells")
+        for name, (_, prior) in TRAITS.items():
+            mean = f"CAST(double(sum(rest)) / (sum(spots) + {prior}D) AS decimal(12,9))"
+            step = stage(total(cells.where(f"{name} IS NOT NULL"), [name], effect=mean), "rate-effects")
+            steps.append(step.selectExpr(f"'{name}' AS trait", f"{name} AS value", "effect"))
+            rest = "CAST(rest - coalesce(effect, 0) * spots AS decimal(24,9))"
+            cells = extend(lookup(cells, step, [name]), rest=rest).drop("effect")
+    return total(reduce(DataFrame.union, steps), ["trait", "value"], effect="double(sum(effect))")
 
 
-def _predict(rows: DataFrame, model: PipelineModel, effects: DataFrame) -> DataFrame:
-    rows = lookup(model.transform(rows), effects.select("bill_code", "effect"), ["bill_code"])
-    # Six significant digits hide the order in which tasks happened to add up their floating-point sums.
-    return extend(rows, predicted_rate="exp(rint((prediction + coalesce(effect, 0)) * 1e6) / 1e6)")
+def _predict(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """Price each combination of traits once. A null or unseen value has no effect."""
+    prices = extend(rows.select(*TRAITS).distinct(), log_rate="0D")
+    for name in TRAITS:
+        effects = model.where(f"trait = '{name}'").selectExpr(f"value AS {name}", "effect")
+        prices = extend(lookup(prices, effects, [name]), log_rate="log_rate + coalesce(effect, 0)").drop("effect")
+    page = f"xxhash64(sheet_file, shiftright(row_no, {pages.PAGE_BITS}))"
+    return extend(salted_lookup(rows, prices, list(TRAITS), page), predicted_rate="exp(log_rate)")

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from spotledger.errors import ConvergenceError
 from spotledger.operators.frames import extend
 from spotledger.plans.ledger.sales import approx_active_advertisers
 from spotledger.plans.models import rate_card
@@ -18,7 +19,7 @@ from spotledger.sinks.output import Output
 from spotledger.sources.tables import Tables
 from tests.awkward import awkward_rows
 from tests.comparing import rows_of, sql_result
-from tests.samples import sheet_row, spot, write_tables
+from tests.samples import hours, sheet_row, spot, write_tables
 
 
 @pytest.fixture(scope="module", params=["ordinary", "awkward"])
@@ -44,17 +45,21 @@ def test_the_rate_card_is_a_product_of_factors_with_the_actual_totals(spark, fol
     np.testing.assert_allclose(design @ np.linalg.lstsq(design, logs)[0], logs, atol=1e-9)
 
 
-def test_both_ways_of_fitting_a_rate_card_agree(spark, tmp_path, monkeypatch):
+def test_a_rate_card_of_many_markets_meets_its_totals_or_says_that_it_does_not(spark, tmp_path):
     rng = random.Random(1)
-    cells = [(code, market, length) for code in "ABC" for market in "XY" for length in (15, 30)]
+    sold = [(f"A{rng.randrange(60)}", f"M{i % 600}", rng.randrange(1, 21), rng.randrange(1, 500)) for i in range(3000)]
     rows = [
-        sheet_row(row_no=i, bill_code=code, market=market, spot_length=s / 86400, gross_rate=f"1e{rng.randrange(6)}")
-        for i, (code, market, s) in enumerate(cells)
+        sheet_row(row_no=i, bill_code=code, market=market, spot_length=seconds / 86400, gross_rate=str(rate))
+        for i, (code, market, seconds, rate) in enumerate(sold)
     ]
     tables = write_tables(tmp_path, sheet_rows=rows)
-    by_newton = [row[-1] for row in rows_of(rate_card.fit_rate_card(spark, tables))]
-    monkeypatch.setattr(rate_card, "MAX_NEWTON_LEVELS", 1)
-    assert [row[-1] for row in rows_of(rate_card.fit_rate_card(spark, tables))] == pytest.approx(by_newton, rel=1e-8)
+    card = rate_card.fit_rate_card(spark, tables).toPandas()
+    paid = pd.DataFrame(sold, columns=[*rate_card.FACTORS, "rate"])
+    for factor in rate_card.FACTORS:
+        fitted = (card.spots * card.fitted_rate).groupby(card[factor]).sum()
+        np.testing.assert_allclose(fitted, paid.groupby(factor).rate.sum(), rtol=1e-9)
+    with pytest.raises(ConvergenceError):
+        rate_card.fit_rate_card(spark, tables, max_passes=2)
 
 
 def test_forecasts_are_the_least_squares_fit(spark, folder):
@@ -93,6 +98,14 @@ def test_segments_are_compact_settled_and_repeatable(spark, folder):
     assert rows_of(advertiser_segments(spark, shuffled)) == rows_of(result)
 
 
+def test_segments_rest_on_rare_languages_too(spark, tmp_path):
+    bought = [(code, f"common {lang}") for code in range(24) for lang in range(256)]
+    bought += [(code, f"rare {code % 8}") for code in range(24) for _ in range(100 + code)]
+    rows = [sheet_row(row_no=i, bill_code=f"{code:02d}", lang=lang) for i, (code, lang) in enumerate(bought)]
+    segments = [row[2] for row in rows_of(advertiser_segments(spark, write_tables(tmp_path, sheet_rows=rows)))]
+    assert sorted(segments[:8]) == list(range(8)) and segments == segments[:8] * 3
+
+
 def test_few_profiles_get_a_segment_each(spark, tmp_path):
     bought = [("a", "C"), ("a", "M"), ("b", "C"), ("b", "M"), ("b", "C"), ("b", "M"), ("c", "C"), ("d", "V")]
     rows = [sheet_row(row_no=i, bill_code=code, lang=lang) for i, (code, lang) in enumerate(bought)]
@@ -124,6 +137,25 @@ def test_the_learned_tagger_beats_the_rules_without_seeing_the_test_labels(spark
     assert rows_of(learn_language_tagger(spark, tables.replacing(language_labels=relabelled))) == tagged
 
 
+def test_the_tagger_learns_from_words_of_two_characters(spark, tmp_path):
+    words = {"粵語": "C", "國語": "M", "뉴스": "K", "日本": "J"}
+    labels = [
+        {"label_id": i, "description": f"M-F {word} {i}", "lang": lang, "reviewed_at": hours(0 if i < 600 else 5000)}
+        for i, (word, lang) in enumerate(list(words.items()) * 200)
+    ]
+    learn_language_tagger(spark, write_tables(tmp_path, language_labels=labels), tmp_path / "out")
+    assert rows_of(Output(spark, tmp_path / "out").read("tagger_report"), "test_rows", "accuracy") == [(200, 1.0)]
+
+
+def test_each_of_thousands_of_markets_gets_its_own_price(spark, tmp_path):
+    rows = [
+        sheet_row(row_no=i, air_date=date(2023 + i // 4000, 1, 1), market=f"M{i % 4000}", gross_rate=str(5 + i % 4000))
+        for i in range(12_000)
+    ]
+    predict_spot_rates(spark, write_tables(tmp_path, sheet_rows=rows), tmp_path / "out")
+    assert Output(spark, tmp_path / "out").read("rate_report").first().model_error < 0.01
+
+
 def test_predicted_rates_beat_the_median_without_seeing_later_money(spark, data_dir, tmp_path):
     tables = Tables(spark, data_dir / "sf0.01")
     result = predict_spot_rates(spark, tables, tmp_path)

@@ -11,13 +11,14 @@ from spotledger.functions.text import literal
 _IN_QUOTES = '(?:[^"]++|"")*+'
 # A quote only opens at the start of a field. The closing one may be missing from a file that was cut off.
 _QUOTED = rf'(?<![^,\n])"{_IN_QUOTES}"?+'
-_RECORD = literal(rf'(?:[^"\r\n]++|{_QUOTED}|"|\r(?!\n|\z))++')
+_FILLED_LINE = r"(?<![^\n])(?![ \t]*+\r?(?:\n|\z))"
+_RECORD = literal(rf'{_FILLED_LINE}(?:[^"\r\n]++|{_QUOTED}|"|\r(?!\n|\z))++')
 _FIELD_AFTER_COMMA = literal(f",((?:{_QUOTED})?+[^,]*+)")
 _INSIDE_AND_AFTER_QUOTES = literal(f'(?s)^"({_IN_QUOTES})"?(.*)')
 
 
 def records(text: str) -> str:
-    """The array of records, without line ends and empty lines. Quoted line breaks stay in their record."""
+    """The array of records, without line ends and lines of only spaces and tabs. Quoted line breaks stay."""
     return f"regexp_extract_all({text}, {_RECORD}, 0)"
 
 

@@ -50,6 +50,23 @@ def bare_money(cell: str) -> str:
     return rf"regexp_replace({cell}, r'[$,\p{{IsWhite_Space}}]', '')"
 
 
+def plain_text(value: str) -> str:
+    """A decimal of 10 places without exponent and trailing zeros, such as ``40`` or ``12.5``."""
+    return f"format_number({value}, '0.##########')"
+
+
+def measured_length(text: str) -> str:
+    """A length as a double that lies on the same side of every half second as its literal.
+
+    A literal with more digits than a double holds may round onto such a boundary, and is then moved off it again.
+    """
+    value = f"try_cast({text} AS double)"
+    shortened = rf"regexp_replace({text}, r'(\.[0-9]{{20}})0*+[1-9][0-9]*', '$11')"
+    side = f"signum(try_cast({shortened} AS decimal(36,21)) - try_cast({value} AS decimal(16,1)))"
+    on_boundary = f"octet_length({text}) > 15 AND abs({value}) BETWEEN 1 AND 1e14 AND {value} % 0.5D = 0"
+    return f"({number(text)} + IF({on_boundary}, coalesce({side}, 0) / 8, 0))"
+
+
 def sold_length(seconds: str, step: int = LENGTH_STEP) -> str:
     """A measured length as sold: the nearest multiple of ``step``, ties to even. Shorter ones are truncated."""
     return f"CAST(IF({seconds} < {step}, {seconds}, rint({seconds} / {step}) * {step}) AS bigint)"

@@ -63,7 +63,7 @@ def keep_spots(raw: DataFrame) -> DataFrame:
 def with_typed_values(raw: DataFrame, length_step: int = numbers.LENGTH_STEP) -> DataFrame:
     """Add the typed values of a spot, other than its rate and times. Unreadable numbers become 0, and dates null."""
     return extend(
-        extend(raw, _seconds=numbers.or_zero(numbers.number("duration3"))),
+        extend(raw, _seconds=numbers.or_zero(numbers.measured_length("duration3"))),
         line=LINE,
         spot_no=numbers.or_zero(numbers.identifier("textbox14")),
         length_s=numbers.sold_length("_seconds", length_step),

@@ -17,7 +17,7 @@ WITH sections AS (
 ), numbered AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY delivery_id, section ORDER BY place) - 1 AS row_no
     FROM marked
-    WHERE NOT (opens AND field = '' AND token <> ',')
+    WHERE NOT (opens AND NOT ends_with(token, ',') AND if(section = 3, trim(field, ' ' || chr(9)), field) = '')
 )
 SELECT delivery_id, section, row_no,
        row_number() OVER (PARTITION BY delivery_id, section, row_no ORDER BY place) AS field_no,

@@ -2,26 +2,32 @@
 
 Partitioning by order would take a folder per order, and overwriting partitions isn't atomic. Instead each write is a
 new ``version=...`` folder of ordinary files, and a key's rows are those in the newest version that holds the key. A
-version counts once its marker exists in ``_commits``, so readers never see an interrupted write. One writer at a
-time is assumed.
+version counts once its numbered marker is renamed into ``_commits``, so readers never see an interrupted write. The
+newest marker alone describes the table. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from contextlib import closing
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spotledger.operators.frames import lookup, total
+from spotledger.errors import SpotLedgerError
+from spotledger.operators.frames import extend, lookup, total
 from spotledger.schemas import ddl
 from spotledger.workspace import hadoop_path
 
 # Spark writes only milliseconds to JSON by default.
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# A stream replays only its last micro-batch, so a few labels are memory enough.
+_REMEMBERED_LABELS = 16
 
 
 class Version(NamedTuple):
@@ -47,7 +53,10 @@ class Version(NamedTuple):
 
 
 class VersionedTable:
-    """A folder of versions with a fixed schema. Without a ``key``, every write just adds rows."""
+    """A folder of versions with a fixed schema. Without a ``key``, every write just adds rows.
+
+    With ``sort_by``, each file holds a narrow range of that column, so that a filter on it skips the other files.
+    """
 
     def __init__(
         self,
@@ -56,21 +65,21 @@ class VersionedTable:
         columns: Mapping[str, str],
         key: Sequence[str] = (),
         file_format: str = "parquet",
+        sort_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.columns = dict(columns)
         self.key = list(key)
         self.file_format = file_format
+        self.sort_by = sort_by
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> VersionedTable:
         """An existing table, with the schema, key and format that its newest marker records."""
-        versions = cls(spark, path, {})._versions()
-        if not versions:
+        if not (marker := cls(spark, path, {})._newest_marker()):
             raise FileNotFoundError(f"Nothing has been written to {path}.")
-        marker = spark.read.text(f"{path}/_commits/{versions[-1]}").first().value
-        return cls(spark, path, **json.loads(marker))
+        return cls(spark, path, **marker["layout"])
 
     def upsert(self, rows: DataFrame, label: str = "run") -> DataFrame:
         """Replace all rows of the keys in ``rows``. Returns the new rows, read back."""
@@ -102,43 +111,69 @@ class VersionedTable:
         self._commit(self._resolve(newest), "compacted", since=newest[0].since)
 
     def has_label(self, label: str) -> bool:
-        """Whether a write with this label was ever committed."""
-        return any(version.label == label for version in self._versions())
+        """Whether one of the latest writes had this label."""
+        return label in self._newest_marker().get("labels", [])
 
     def live_versions(self) -> list[Version]:
         """The versions that a read uses, oldest first."""
-        live = []
-        for version in self._versions():
-            live = [*(earlier for earlier in live if earlier.number < version.since), version]
-        return live
+        return [Version.parse(name) for name in self._newest_marker().get("live", [])]
+
+    def _newest_marker(self) -> dict:
+        """Markers are numbered without gaps, so a binary search finds the last without listing them."""
+
+        def is_unused(number: int) -> bool:
+            files, path = hadoop_path(self.spark, self._marker(number))
+            return not files.exists(path)
 
-    def _versions(self) -> list[Version]:
-        files, commits = hadoop_path(self.spark, f"{self.path}/_commits")
-        markers = files.listStatus(commits) if files.exists(commits) else []
-        return sorted(Version.parse(marker.getPath().getName()) for marker in markers)
+        beyond = next(1 << bits for bits in count() if is_unused(1 << bits))
+        if not (number := bisect_left(range(beyond), True, beyond // 2 + 1, key=is_unused) - 1):
+            return {}
+        files, path = hadoop_path(self.spark, self._marker(number))
+        with closing(files.open(path)) as marker:
+            return json.loads(marker.readAllBytes())
 
     def _commit(self, rows: DataFrame, label: str, since: int | None = None) -> DataFrame:
         if not label.isidentifier():
             raise ValueError(f"A label may hold only letters, digits and underscores: {label!r}")
-        number = 1 + max((version.number for version in self._versions()), default=0)
+        before = self._newest_marker()
+        number = before.get("number", 0) + 1
         version = Version(number, since or number, label, uuid.uuid4().hex[:12])
         conformed = rows.selectExpr(*(f"CAST({name} AS {type_}) AS {name}" for name, type_ in self.columns.items()))
+        if self.sort_by:
+            # The hash spreads a value that many rows share.
+            conformed = conformed.orderBy(self.sort_by, F.xxhash64(*self.columns))
         conformed.write.save(self._folder(version), self.file_format, timestampFormat=_TIMESTAMP_FORMAT)
-        self._mark(version)
+        self._mark(version, before)
         return self._scan([version]).drop("version")
 
-    def _mark(self, version: Version) -> None:
-        files, path = hadoop_path(self.spark, f"{self.path}/_commits/{version}")
-        layout = {"columns": self.columns, "key": self.key, "file_format": self.file_format}
-        with closing(files.create(path, False)) as marker:
-            marker.write(json.dumps(layout).encode())
+    def _mark(self, version: Version, before: dict) -> None:
+        live = [name for name in before.get("live", []) if Version.parse(name).number < version.since]
+        labels = [label for label in before.get("labels", []) if label != version.label]
+        content = {
+            "number": version.number,
+            "live": [*live, str(version)],
+            "labels": [*labels, version.label][-_REMEMBERED_LABELS:],
+            "layout": {name: getattr(self, name) for name in ("columns", "key", "file_format", "sort_by")},
+        }
+        files, draft = hadoop_path(self.spark, f"{self._folder(version)}/_marker")
+        with closing(files.create(draft, False)) as marker:
+            marker.write(json.dumps(content).encode())
+        _, final = hadoop_path(self.spark, self._marker(version.number))
+        if files.exists(final) or not (files.mkdirs(final.getParent()) and files.rename(draft, final)):
+            raise SpotLedgerError(f"Another job wrote to {self.path} meanwhile, so this write doesn't count.")
 
     def _resolve(self, versions: Sequence[Version]) -> DataFrame:
         rows = self._scan(versions)
-        if self.key and len(versions) > 1:
-            newest = total(self._scan(versions[1:]), self.key, _newest="max(version)")
-            rows = lookup(rows, newest, self.key, "left_anti", also="version < _newest")
-        return rows.drop("version")
+        if not self.key or len(versions) < 2:
+            return rows.drop("version")
+        # Replaced rows are dropped file by file, so a hot key stays as spread out as it was when it was written.
+        rows, place = extend(rows, _file="_metadata.file_name"), [*self.key, "version", "_file"]
+        newest = total(self._scan(versions[1:]), self.key, _newest="max(version)")
+        replaced = lookup(rows.select(*place).distinct(), newest, self.key, "inner", also="version < _newest")
+        return lookup(rows, replaced, place, "left_anti").drop("version", "_file")
+
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:010d}"
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         columns = {**self.columns, "version": "string"}

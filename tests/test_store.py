@@ -1,9 +1,13 @@
 """Replacing rows in a table without deleting files."""
 
+import json
+from types import SimpleNamespace
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from spotledger.sinks import store
 from spotledger.sinks.store import VersionedTable
 from tests.comparing import rows_of
 
@@ -50,3 +54,14 @@ def test_a_failed_write_is_never_seen(table):
         table.overwrite(table.spark.range(8).selectExpr("'a' AS name", "IF(id = 7, raise_error('lost'), id) AS n"))
     table.upsert(values(table, "('b', 2)"))
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
+
+
+def test_a_crash_before_the_marker_is_in_place_changes_nothing(table, monkeypatch):
+    def crash(_):
+        raise InterruptedError
+
+    table.upsert(values(table, "('a', 1)"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(store, "json", SimpleNamespace(loads=json.loads, dumps=crash))
+        table.upsert(values(table, "('a', 2)"))
+    assert rows_of(VersionedTable.open(table.spark, table.path).read()) == [("a", 1)]

@@ -3,6 +3,6 @@
 from spotledger.operators.run_sheet import SheetOptions
 from spotledger.session import build_session
 from spotledger.sinks.output import Output
-from spotledger.sources.tables import Tables
+from spotledger.sources.tables import Limits, Tables
 
-__all__ = ["Output", "SheetOptions", "Tables", "build_session"]
+__all__ = ["Limits", "Output", "SheetOptions", "Tables", "build_session"]

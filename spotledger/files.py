@@ -21,6 +21,10 @@ from spotledger.workspace import hadoop_path, ship_with_tasks, stage
 
 ship_with_tasks(__name__)
 
+TASK_BYTES = 32 << 20
+# Opening a file costs about as much as reading this many bytes.
+OPENING_BYTES = 16 << 10
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -29,6 +33,16 @@ class Folder:
     files: fs.FileSystem
     path: str
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether it is part of the machines' own file system."""
+        return isinstance(self.files, fs.LocalFileSystem)
+
+    @property
+    def forbidden(self) -> str:
+        """The printable characters that a file name can't have here."""
+        return "/:" if self.files.type_name == "hdfs" else "/"
+
     def open(self, name: str) -> pa.NativeFile:
         """Open a file for reading at any position."""
         return self.files.open_input_file(f"{self.path}/{name}")
@@ -36,19 +50,24 @@ class Folder:
     @contextmanager
     def create(self, name: str) -> Iterator[pa.NativeFile]:
         """Write a file that appears whole or not at all, so a lost or repeated task does no harm."""
+        with self.draft(name) as draft, self.files.open_output_stream(draft, None, buffer_size=1 << 16) as stream:
+            yield stream
+
+    @contextmanager
+    def draft(self, name: str) -> Iterator[str]:
+        """A new path for the block to write, which takes the place of ``name`` if the block succeeds."""
         draft = f"{self.path}/.{uuid.uuid4().hex}.tmp"
-        stream = self.files.open_output_stream(draft, compression=None, buffer_size=1 << 16)
         try:
-            with stream:
-                yield stream
+            yield draft
         except Exception:
-            self.files.delete_file(draft)
+            with suppress(FileNotFoundError):
+                self.files.delete_file(draft)
             raise
         self.files.move(draft, f"{self.path}/{name}")
 
     def entries(self) -> Iterator[tuple[str, int, int]]:
         """The name, size and modification time in microseconds of each file. Subfolders aren't searched."""
-        if isinstance(self.files, fs.LocalFileSystem):
+        if self.is_mounted:
             for entry in filter(os.DirEntry.is_file, os.scandir(self.path)):
                 with suppress(FileNotFoundError):
                     status = entry.stat()
@@ -80,3 +99,10 @@ def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
 
     listed = spark.range(1, numPartitions=1).mapInArrow(listing, "name string, size long, modified long")
     return stage(listed.selectExpr("name", "size", "timestamp_micros(modified) AS modified"), "listing")
+
+
+def spread_files(listed: DataFrame) -> DataFrame:
+    """Deal listed files out to as many tasks as their ``size`` calls for."""
+    count, work = listed.selectExpr("count(*)", f"coalesce(sum(size + {OPENING_BYTES}), 0)").first()
+    tasks = max(work // TASK_BYTES, listed.sparkSession.sparkContext.defaultParallelism)
+    return listed.repartition(max(min(tasks, count), 1))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-_UNSAFE = r"""r'[/\\:*?"<>|~\p{Cntrl}]'"""
+from spotledger.functions.text import literal
+
+# File systems allow 255 bytes, of which the prefix and the longest suffix take 15.
+_MAX_STEM_BYTES = 240
 
 
 def sheet_name(source_file: str) -> str:
@@ -10,15 +13,22 @@ def sheet_name(source_file: str) -> str:
     return f"concat('processed_', {_without_suffix(source_file)}, '.xlsx')"
 
 
-def file_stem(source_file: str) -> str:
+def file_stem(source_file: str, forbidden: str = "/") -> str:
     """``processed_X``, given ``X.csv``, as the start of a file name.
 
-    A name that isn't safe in a path is cleaned and marked with a hash, so that no two orders share a file.
+    A name that can't be stored, or that lacks the suffix, is cleaned and marked with a hash, so that no two orders
+    share a file. ``forbidden`` are the characters besides control codes that the storage doesn't take.
     """
-    safe = f"octet_length({source_file}) <= 200 AND {source_file} NOT RLIKE {_UNSAFE}"
-    cleaned = f"concat(regexp_replace(left({source_file}, 40), {_UNSAFE}, '_'), '~', md5({source_file}))"
-    stem = f"IF(endswith({source_file}, '.csv') AND {safe}, {_without_suffix(source_file)}, {cleaned})"
-    return f"concat('processed_', {stem})"
+    plain, unsafe = _without_suffix(source_file), literal(rf"[\Q{forbidden}\E\p{{Cntrl}}]")
+    safe = f"octet_length({plain}) <= {_MAX_STEM_BYTES} AND {source_file} NOT RLIKE {unsafe}"
+    cleaned = f"concat(regexp_replace(left({source_file}, 40), {unsafe}, '_'), '~', md5({source_file}))"
+    return f"concat('processed_', IF(endswith({source_file}, '.csv') AND {safe}, {plain}, {cleaned}))"
+
+
+def ledger_name(file_name: str, source_file: str) -> str:
+    """The sheet that a workbook stands for: that of its order if its name is marked for that order, else its own."""
+    is_marked = f"endswith({file_name}, concat('~', md5({source_file}), '.xlsx'))"
+    return f"IF({is_marked}, {sheet_name(source_file)}, {file_name})"
 
 
 def _without_suffix(name: str) -> str:

@@ -38,6 +38,8 @@ NULL_TOKENS = (
 )
 
 RECORDS_PER_BLOCK = 1024
+# The blocks of one file are dealt to up to this many tasks.
+TASKS_PER_FILE = 64
 
 ARRIVAL_ORDER = ["arrived_at", "delivery_id"]
 NEWEST_FIRST = [f"{key} DESC" for key in ARRIVAL_ORDER]
@@ -48,17 +50,10 @@ def export_deliveries(files: DataFrame) -> DataFrame:
     return files.where("endswith(source_file, '.csv') AND NOT contains(source_file, '/')")
 
 
-def latest_exports(files: DataFrame) -> DataFrame:
-    """What the drop folder holds now: a later delivery overwrites an earlier one of the same name."""
+def superseded_deliveries(files: DataFrame, order: list[str] = NEWEST_FIRST) -> DataFrame:
+    """The ``delivery_id`` of every export but the leading one of its name: by default, of the overwritten ones."""
     deliveries = export_deliveries(files)
-    return deliveries.join(leading_deliveries(deliveries, NEWEST_FIRST), "delivery_id", "left_semi")
-
-
-def first_and_later_exports(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first delivery of each name, and all the others."""
-    deliveries = export_deliveries(files)
-    first = leading_deliveries(deliveries, ARRIVAL_ORDER)
-    return deliveries.join(first, "delivery_id", "left_semi"), deliveries.join(first, "delivery_id", "left_anti")
+    return deliveries.select("delivery_id").join(leading_deliveries(deliveries, order), "delivery_id", "left_anti")
 
 
 def leading_deliveries(deliveries: DataFrame, order: list[str]) -> DataFrame:
@@ -67,13 +62,16 @@ def leading_deliveries(deliveries: DataFrame, order: list[str]) -> DataFrame:
 
 
 def outline_exports(deliveries: DataFrame) -> DataFrame:
-    """Replace ``file_text`` by ``header_width``, ``agency``, ``client``, ``column_names`` and the ``detail`` text."""
+    """Replace ``file_text`` by ``header_width``, ``agency``, ``client``, ``column_names`` and the ``detail`` text.
+
+    A file that couldn't be read has a null text, and gets null ``column_names``.
+    """
     carried = [name for name in deliveries.columns if name != "file_text"]
     parts = extend(deliveries, _lines=r"split(file_text, '\n', 4)").selectExpr(
         *carried,
         r"trim(BOTH '\uFEFF\r' FROM _lines[0]) AS _titles",
         "get(_lines, 1) AS _values",
-        "coalesce(get(_lines, 3), '') AS detail",
+        "IF(_lines IS NULL, NULL, coalesce(get(_lines, 3), '')) AS detail",
     )
     parts = extend(parts, _values=csv_text.fields("_values"), _names=csv_text.first_record("detail"))
     return parts.selectExpr(
@@ -90,7 +88,7 @@ def check_layouts(outlines: DataFrame) -> DataFrame:
     """Add ``column_count`` and the lists of missing, dropped and unknown columns."""
 
     def absent(names: tuple[str, ...]) -> str:
-        return names_where({name: f"NOT array_contains(column_names, {literal(name)})" for name in names})
+        return names_where({name: f"array_contains(column_names, {literal(name)}) IS NOT TRUE" for name in names})
 
     def listed(condition: str) -> str:
         return f"concat_ws(',', filter(column_names, name -> {condition}))"
@@ -98,7 +96,7 @@ def check_layouts(outlines: DataFrame) -> DataFrame:
     is_subtotal = " OR ".join(f"contains(name, {literal(mark)})" for mark in SUBTOTAL_MARKS)
     return extend(
         outlines,
-        column_count="size(column_names)",
+        column_count="array_size(column_names)",
         missing_columns=absent(REQUIRED_COLUMNS),
         missing_optional=absent(OPTIONAL_COLUMNS),
         dropped_columns=listed(is_subtotal),
@@ -106,30 +104,36 @@ def check_layouts(outlines: DataFrame) -> DataFrame:
     )
 
 
-def explode_records(outlines: DataFrame) -> DataFrame:
+def explode_records(outlines: DataFrame, unwanted: DataFrame | None = None) -> DataFrame:
     """Replace ``detail`` by one row per record, with ``row_no`` and its ``fields``.
 
     Every file, even an empty one, has a row 0 for its column names. Detail records count from 1. Quoted line breaks
     mean that one task has to find a file's record ends, but it hands the records on in blocks for all further work.
+    That shuffle also leaves out the ``unwanted`` deliveries, so no whole file is ever shuffled.
     """
     size = RECORDS_PER_BLOCK
     starts = f"sequence(1, greatest(1, size(_records)), {size})"
-    blocks = outlines.selectExpr("* EXCEPT (detail)", f"{csv_text.records('detail')} AS _records").selectExpr(
+    blocks = outlines.selectExpr("* EXCEPT (detail)", f"coalesce({csv_text.records('detail')}, array()) AS _records")
+    blocks = blocks.selectExpr(
         "* EXCEPT (_records)", f"posexplode(transform({starts}, i -> slice(_records, i, {size}))) AS (_block, _lines)"
     )
-    blocks = blocks.repartition("delivery_id", "_block")
+    blocks, keys = extend(blocks, _task=f"_block % {TASKS_PER_FILE}"), ["delivery_id", "_task"]
+    blocks = blocks.repartition(*keys)
+    if unwanted is not None:
+        unwanted = extend(unwanted.select("delivery_id"), _task=f"explode(sequence(0, {TASKS_PER_FILE - 1}))")
+        blocks = blocks.join(unwanted.hint("shuffle_hash"), keys, "left_anti")
     records = blocks.selectExpr("*", "posexplode_outer(_lines) AS (_line, _record)")
     return records.selectExpr(
-        "* EXCEPT (_block, _lines, _line, _record)",
+        "* EXCEPT (_block, _task, _lines, _line, _record)",
         f"bigint(_block) * {size} + coalesce(_line, 0) AS row_no",
         f"{csv_text.fields('_record')} AS fields",
     )
 
 
-def bind_records(outlines: DataFrame) -> DataFrame:
+def bind_records(outlines: DataFrame, unwanted: DataFrame | None = None) -> DataFrame:
     """The rows of ``explode_records`` with the ten raw columns. The first of a repeated name wins."""
     places = ", ".join(f"CAST(array_position(column_names, {literal(name)}) AS int) - 1" for name in EXPORT_COLUMNS)
-    records = explode_records(extend(outlines, _places=f"array({places})").drop("column_names"))
+    records = explode_records(extend(outlines, _places=f"array({places})").drop("column_names"), unwanted)
     bound = extend(records, **{name: f"get(fields, _places[{i}])" for i, name in enumerate(RAW_COLUMNS)})
     nulled = {name: f"IF({name} IN ({literals(NULL_TOKENS)}), NULL, {name})" for name in RAW_COLUMNS}
     return extend(bound, **nulled).drop("fields", "_places")

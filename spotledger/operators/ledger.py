@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from spotledger.functions import clock, numbers
 from spotledger.functions.file_names import sheet_name
 from spotledger.operators import pages
-from spotledger.operators.frames import extend, lookup, total
+from spotledger.operators.frames import extend, salted_lookup, total
 from spotledger.operators.sequences import overall_total_before
 from spotledger.schemas import LEDGER, MONEY_COLUMNS, WORKBOOK_CELLS
 from spotledger.workspace import stage
@@ -61,16 +61,22 @@ def concatenate_sheets(sheets: DataFrame) -> DataFrame:
     """The same numbering for newly built run sheets. Their ``sheet_row`` has no gaps, so an offset per order does."""
     sizes = total(sheets, ["source_file"], size="count(*)")
     offsets = stage(overall_total_before(sizes, ["source_file"], "size", "rows_before").drop("size"), "sheet-offsets")
-    return extend(lookup(sheets, offsets, ["source_file"]), combined_row="rows_before + sheet_row").drop("rows_before")
+    sheets = salted_lookup(sheets, offsets, ["source_file"], f"shiftright(sheet_row, {pages.PAGE_BITS})")
+    return extend(sheets, combined_row="rows_before + sheet_row").drop("rows_before")
 
 
 def account_for_sheets(rows: DataFrame) -> DataFrame:
     """Rows added and skipped per sheet, and their sums under a null ``sheet_file``."""
-    sheets = total(rows, ["sheet_file"], size="count(*)").selectExpr(
+    return account_for_sizes(total(rows, ["sheet_file"], size="count(*)"), IS_RUN_SHEET)
+
+
+def account_for_sizes(sizes: DataFrame, is_combined: str) -> DataFrame:
+    """The same account from each sheet's ``size``."""
+    sheets = sizes.selectExpr(
         "sheet_file",
-        f"IF({IS_RUN_SHEET}, 1L, 0L) AS sheets_combined",
-        f"IF({IS_RUN_SHEET}, size, 0L) AS rows_added",
-        f"IF({IS_RUN_SHEET}, 0L, size) AS rows_skipped",
+        f"IF({is_combined}, 1L, 0L) AS sheets_combined",
+        f"IF({is_combined}, size, 0L) AS rows_added",
+        f"IF({is_combined}, 0L, size) AS rows_skipped",
     )
     overall = total(sheets, [], **{name: f"coalesce(sum({name}), 0)" for name in sheets.columns[1:]})
     return sheets.unionByName(overall, allowMissingColumns=True)

@@ -13,6 +13,7 @@ from spotledger.operators.frames import extend, lookup, total
 # Error codes in order of precedence, each with its condition and its message.
 FAILURES = {
     "file_not_found": ("rows_read IS NULL", "'No export of this name was delivered.'"),
+    "unreadable_file": ("column_count IS NULL", "'The file is gone, forbidden or too large to read.'"),
     "empty_file": ("column_count = 0", "'The file ends before its column names.'"),
     "missing_columns": ("missing_columns != ''", "concat('Required columns are missing: ', missing_columns)"),
     "no_valid_rows": ("rows_kept = 0", "'No row is an aired spot.'"),
@@ -30,13 +31,11 @@ _VALUE_WARNINGS = {
 }
 
 
-def audit_rows(rows: DataFrame, by: Sequence[str], is_record: str = "true", check_values: bool = True) -> DataFrame:
-    """Per file: ``rows_read``, ``rows_kept`` and ``warnings`` about dropped rows and, if asked, unreadable values."""
-    rows = cleaning.with_drop_reason(rows)
+def audit_rows(rows: DataFrame, by: Sequence[str], is_record: str = "true") -> DataFrame:
+    """Per file: ``rows_read``, ``rows_kept`` and ``warnings`` about dropped rows and unreadable values."""
+    rows = cleaning.with_unreadable_values(cleaning.with_drop_reason(rows))
     causes = {f"{reason} rows dropped": f"drop_reason = '{reason}'" for reason in cleaning.DROP_REASONS}
-    if check_values:
-        rows = cleaning.with_unreadable_values(rows)
-        causes |= {text: f"drop_reason IS NULL AND bad_{name} IS NOT NULL" for name, text in _VALUE_WARNINGS.items()}
+    causes |= {text: f"drop_reason IS NULL AND bad_{name} IS NOT NULL" for name, text in _VALUE_WARNINGS.items()}
     warnings = (f"concat('{text}: ', nullif(count_if({is_record} AND {cause}), 0))" for text, cause in causes.items())
     return total(
         rows,

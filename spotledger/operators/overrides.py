@@ -14,7 +14,6 @@ from spotledger.functions import search
 from spotledger.functions.text import literals, strip
 from spotledger.operators.frames import extend, lookup, total
 from spotledger.operators.language import POINTS, with_detected_language
-from spotledger.operators.pages import PAGE_KEYS, pack
 from spotledger.sources.rules import RuleBook
 
 # Edits that agree in these columns match the same descriptions.
@@ -66,24 +65,14 @@ def with_final_language(
 ) -> DataFrame:
     """The distinct rows, which have an order and a description, with ``detected_lang``, ``lang`` and ``override_seq``.
 
-    The result is partitioned by the columns ``spread_by``, which lets the next step do without a shuffle.
+    Each description is scored once, however many rows have it. The result is partitioned by the columns ``spread_by``,
+    which lets the next step do without a shuffle.
     """
-    matched = match_edits(described, read_edits(overrides, rules.options("language")))
-    winners = total(matched.repartition(*spread_by), described.columns, edit="max(edit)")
-    tagged = with_detected_language(winners, rules, points)
-    return extend(tagged, lang="coalesce(edit.code, detected_lang)", override_seq="edit.seq").drop("edit")
-
-
-def languages_by_page(
-    contents: DataFrame, overrides: DataFrame, rules: RuleBook, points: Mapping[str, int] = POINTS
-) -> DataFrame:
-    """One row per page, with ``languages``: ``(detected_lang, lang, override_seq)`` packed by description.
-
-    ``contents`` lists the ``rowdescription`` values of each page.
-    """
-    described = contents.selectExpr(*PAGE_KEYS, "rowdescription AS description")
-    tagged = with_final_language(described, overrides, rules, points, spread_by=PAGE_KEYS)
-    return total(tagged, PAGE_KEYS, languages=pack("description", "detected_lang", "lang", "override_seq"))
+    detected = with_detected_language(described.select("description").distinct(), rules, points)
+    tagged = lookup(described, detected.select("description", "detected_lang"), ["description"])
+    matched = match_edits(tagged, read_edits(overrides, rules.options("language")))
+    winners = total(matched.repartition(*spread_by), tagged.columns, edit="max(edit)")
+    return extend(winners, lang="coalesce(edit.code, detected_lang)", override_seq="edit.seq").drop("edit")
 
 
 def _exact_slot(text: str) -> str:

@@ -2,12 +2,14 @@
 
 A page is 1,024 consecutive row numbers of one order. Row numbers are unique within an order, so that is also the most
 rows a page can hold. Whatever the spots need (terms, rates, times, languages, row offsets) is worked out on the
-distinct values of each page and packed into one row per page. The wide spot rows are then shuffled, sorted and joined
-just once, however many lookups there are.
+distinct values of each page and packed into one array per page, in the order of those values. The wide spot rows are
+then shuffled and joined just once, and each finds its entry by the rank of its own values, without a search.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from spotledger.operators.frames import extend, total
@@ -46,16 +48,13 @@ def join_pages(rows: DataFrame, per_page: DataFrame, how: str = "inner", file: s
     return rows.join(per_page.hint("merge"), [file, "page"], how)
 
 
-def pack(key: str, *columns: str) -> str:
-    """An aggregate that maps each of a page's values of the text ``key``, null included, to its ``columns``."""
-    return f"map_from_entries(collect_set(struct({_map_key(key)}, struct({', '.join(columns)}))))"
-
-
-def unpack(rows: DataFrame, **keys: str) -> DataFrame:
-    """Replace each named map by the columns that it holds for the row's value of the given key."""
-    found = extend(rows, **{packed: f"try_element_at({packed}, {_map_key(key)})" for packed, key in keys.items()})
-    return found.selectExpr(f"* EXCEPT ({', '.join(keys)})", *(f"{packed}.*" for packed in keys))
+def pack(keys: Sequence[str], *columns: str) -> str:
+    """An aggregate over one row for each distinct value of ``keys`` on a page: their ``columns``, in key order."""
+    return f"sort_array(collect_list(struct({', '.join(keys)}, struct({', '.join(columns)}) AS found))).found"
 
 
-def _map_key(key: str) -> str:
-    return f"coalesce(concat('=', {key}), '')"
+def join_packed(rows: DataFrame, per_page: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join a table of pages. Each row gets its ``page_row``, and what the array ``packed`` has for its ``keys``."""
+    ranked = extend(rows, _rank=f"dense_rank() OVER (PARTITION BY source_file, page ORDER BY {', '.join(keys)})")
+    found = extend(join_pages(with_page_row(ranked), per_page), packed="element_at(packed, _rank)")
+    return found.selectExpr("* EXCEPT (packed, _rank)", "packed.*")

@@ -14,7 +14,6 @@ from spotledger.functions import billing, dates
 from spotledger.functions.numbers import times_count
 from spotledger.operators.cleaning import EXPORTED_RATE
 from spotledger.operators.frames import extend, lookup, total
-from spotledger.operators.pages import pack
 from spotledger.operators.terms import MAY_GROSS_UP
 
 # Spots are grouped by both of their possible months, because their billing type is only joined afterwards.
@@ -24,9 +23,6 @@ BOTH_MONTHS = (
 )
 REVENUE_MONTH = dates.by_billing_type("billing_type", "aired_month", "broadcast_month")
 
-# Over the rate texts of a page, once they have their rates.
-PACKED_RATES = pack("importo2", "exported_rate", "net_rate")
-
 
 def with_rates(rows: DataFrame, prices: DataFrame) -> DataFrame:
     """Add the ``exported_rate`` in the text ``importo2``, and the order's ``net_rate`` for it, if there is one."""

@@ -13,7 +13,7 @@ from spotledger.operators import cleaning, pages, pricing
 from spotledger.operators.formulas import HOUSE_FORMULAS, Formulas, apply_formulas
 from spotledger.operators.frames import lookup, total
 from spotledger.operators.language import POINTS, POINTS_WITH_KEYWORDS
-from spotledger.operators.overrides import languages_by_page
+from spotledger.operators.overrides import with_final_language
 from spotledger.schemas import STORED_SHEET, TERMS
 from spotledger.sources.rules import RuleBook
 from spotledger.workspace import materialize
@@ -27,9 +27,17 @@ class SheetOptions:
     use_keyword_rules: bool = False
     length_step: int = LENGTH_STEP
 
+    @property
+    def points(self) -> dict[str, int]:
+        """What each kind of language rule scores."""
+        return POINTS_WITH_KEYWORDS if self.use_keyword_rules else POINTS
+
 
 DEFAULT_OPTIONS = SheetOptions()
 
+# The raw values that are looked up or parsed once per page rather than once per spot.
+_LOOKED_UP = ("importo2", "timerange2", "description")
+
 
 def assemble_run_sheet(
     raw: DataFrame,
@@ -43,10 +51,8 @@ def assemble_run_sheet(
 
     ``orders`` has one row per order, with valid terms, ``agency``, ``client`` and ``delivery_id``.
     """
-    spots = pages.paged(cleaning.keep_spots(raw))
-    rows = cleaning.with_typed_values(pages.with_page_row(spots), options.length_step)
-    rows = pages.join_pages(rows, _page_lookups(spots, orders, prices, overrides, rules, options))
-    rows = pages.unpack(rows, rates="importo2", times="timerange2", languages="description")
+    spots = cleaning.with_typed_values(pages.paged(cleaning.keep_spots(raw)), options.length_step)
+    rows = pages.join_packed(spots, _page_lookups(spots, orders, prices, overrides, rules, options), _LOOKED_UP)
     rows = pricing.with_prices(cleaning.with_market(rows, rules.market_map))
 
     cells = {
@@ -68,15 +74,10 @@ def _page_lookups(
     spots: DataFrame, orders: DataFrame, prices: DataFrame, overrides: DataFrame, rules: RuleBook, options: SheetOptions
 ) -> DataFrame:
     """One row per page of ``orders``, with its terms, bill code, row offset, rates, times and languages."""
-    contents = materialize(pages.page_contents(spots, "importo2", "timerange2", "rowdescription"))
-    values = total(
-        cleaning.with_times(pricing.with_rates(contents, prices)),
-        pages.PAGE_KEYS,
-        rates=pricing.PACKED_RATES,
-        times=pages.pack("timerange2", "time_in", "time_out"),
-    )
-    points = POINTS_WITH_KEYWORDS if options.use_keyword_rules else POINTS
-    values = pages.join_pages(values, languages_by_page(contents, overrides, rules, points), "left")
+    contents = materialize(pages.page_contents(spots, *_LOOKED_UP))
+    found = with_final_language(pricing.with_rates(contents, prices), overrides, rules, options.points, pages.PAGE_KEYS)
+    packed = pages.pack(_LOOKED_UP, "exported_rate", "net_rate", "time_in", "time_out", "detected_lang", "lang")
+    values = total(cleaning.with_times(found), pages.PAGE_KEYS, packed=packed)
 
     bill_code = billing.bill_code("agency", "client", "agency_flag")
     orders = orders.selectExpr("source_file", "delivery_id", "is_preset", *TERMS, f"{bill_code} AS bill_code")

@@ -1,85 +1,86 @@
-"""Each converted order in one nested record: terms, totals, flight dates and spot counts."""
+"""Each converted order in one nested record: terms, totals, flight dates and spot counts.
+
+Summaries are made from a *tally*: each order's spots counted by a few groups of columns, in one pass.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spotledger.functions.dates import weekday_name
-from spotledger.functions.file_names import file_stem
-from spotledger.functions.numbers import money_sum, ratio
-from spotledger.functions.text import one_of
-from spotledger.operators.frames import lookup, total
+from spotledger.functions.numbers import money_sum, ratio, times_count
+from spotledger.functions.text import literal
+from spotledger.operators.frames import total
 from spotledger.schemas import SUMMARY, TERMS
-from spotledger.workspace import materialize
 
 BREAKDOWNS = {"market": "market", "media": "media", "weekday": weekday_name("air_date"), "program": "program"}
-_LANGUAGES = {"detected": "detected_lang", "final": "lang"}
+# What a summary needs of the spots of one contract line. These columns vary together, so they are counted together.
+LINE_COLUMNS = ("gross_rate", "market", "detected_lang", "lang")
+_MAPPED_FACETS = ("market", "weekday", "detected", "final")
 
-# An order with more labels than this spreads its breakdowns over several records.
-LABELS_PER_RECORD = 100_000
 
+def count_by_dimension(sheet: DataFrame, dimensions: Mapping[str, str]) -> DataFrame:
+    """``spots`` per order, ``dimension`` and ``label``, in one pass."""
+    labels = sheet.selectExpr("source_file", *(f"{sql} AS {name}" for name, sql in dimensions.items()))
+    labels = labels.unpivot("source_file", list(dimensions), "dimension", "label")
+    return total(labels, ["source_file", "dimension", "label"], spots="count(*)")
 
-def count_by_dimension(
-    sheet: DataFrame, dimensions: Mapping[str, str], carried: Sequence[str] = (), **measures: str
-) -> DataFrame:
-    """``spots`` per order, ``dimension`` and ``label``, in one pass. ``measures`` may use the ``carried`` columns."""
-    kept = ["source_file", *carried]
-    labels = sheet.selectExpr(*kept, *(f"{sql} AS {name}" for name, sql in dimensions.items()))
-    labels = labels.unpivot(kept, list(dimensions), "dimension", "label")
-    return total(labels, ["source_file", "dimension", "label"], spots="count(*)", **measures)
 
+def tally_spots(spots: DataFrame, line: Sequence[str] = LINE_COLUMNS, date: str = "air_date") -> DataFrame:
+    """Each order's ``spots`` for the ``dimension`` line, date, media and program. The others' columns are null."""
+    groups = {"line": list(line), "date": [date], "media": ["media"], "program": ["program"]}
+    dimension = " ".join(f"WHEN grouping({columns[0]}) = 0 THEN '{name}'" for name, columns in groups.items())
+    sets = [["source_file", *columns] for columns in groups.values()]
+    grouped = spots.groupingSets(sets, "source_file", *line, date, "media", "program")
+    return grouped.agg(F.expr(f"CASE {dimension} END AS dimension"), F.expr("count(*) AS spots"))
 
-def summarize_orders(sheet: DataFrame, terms: DataFrame) -> DataFrame:
-    """The ``SUMMARIES`` rows of a stored run sheet. A null program counts as a program but has no entry."""
-    # Every spot has exactly one program label, null included, so that dimension also carries the totals.
-    once = "FILTER (WHERE dimension = 'program')"
-    counts = count_by_dimension(
-        sheet,
-        BREAKDOWNS | _LANGUAGES,
-        ["gross_rate", "air_date"],
-        gross=f"sum(gross_rate) {once}",
-        earliest=f"min(air_date) {once}",
-        latest=f"max(air_date) {once}",
-    )
-    counts = materialize(counts)
 
+def media_and_program_counts(tally: DataFrame) -> DataFrame:
+    """The ``SPOT_COUNTS`` rows of a tally. Spots without a media code or a program count under a null label."""
+    counts = tally.where("dimension IN ('media', 'program')")
+    return counts.selectExpr("source_file", "dimension", "coalesce(media, program) AS label", "spots")
+
+
+def summarize_orders(tally: DataFrame, orders: DataFrame, counts_path: str) -> DataFrame:
+    """One ``summary`` for each of the tallied ``orders``, which have their terms and their ``output_name``.
+
+    A null program counts as a program. ``counts_path`` is where the counts by media and program are kept.
+    """
+    labels = f"""CASE dimension
+        WHEN 'line' THEN map('market', market, 'detected', detected_lang, 'final', lang)
+        WHEN 'date' THEN map('weekday', {weekday_name("air_date")})
+        WHEN 'program' THEN map('program', NULL) END"""
+    counts = total(
+        tally.selectExpr("*", f"explode({labels}) AS (facet, label)"),
+        ["source_file", "facet", "label"],
+        spots="sum(spots)",
+        kinds="count(*)",
+        gross=f"sum({times_count('gross_rate', 'spots')}) FILTER (WHERE facet = 'market')",
+        earliest="min(air_date)",
+        latest="max(air_date)",
+    )
+    entries = "collect_list(IF(facet = '{}' AND label IS NOT NULL, struct(label, spots), NULL))".format
     totals = total(
         counts,
         ["source_file"],
-        spots=f"sum(spots) {once}",
+        spots="sum(spots) FILTER (WHERE facet = 'market')",
         gross=money_sum("gross"),
-        programs=f"count(*) {once}",
+        programs="sum(kinds) FILTER (WHERE facet = 'program')",
         earliest="min(earliest)",
         latest="max(latest)",
-        languages=_count_maps(_LANGUAGES),
+        **{facet: f"map_from_entries(sort_array({entries(facet)}))" for facet in _MAPPED_FACETS},
     )
-    totals = totals.join(terms.select("source_file", "is_preset", *TERMS), "source_file")
     summary = f"""struct(
-        struct(current_timestamp() AS processed_at, source_file AS input_file,
-               {file_stem("source_file")} AS output_name,
+        struct(current_timestamp() AS processed_at, source_file AS input_file, output_name,
                is_preset, is_preset AS market_copied_to_make_good) AS processing,
         struct({", ".join(TERMS)}) AS terms,
         struct(spots AS total_spots, gross AS total_gross, {ratio("gross", "spots")} AS average_gross,
                programs AS unique_programs) AS totals,
         struct(earliest, latest, datediff(latest, earliest) + 1 AS total_days) AS date_range,
-        languages,
-        spots_by)"""
-    return lookup(_breakdown_records(counts), totals, ["source_file"], "inner").selectExpr(
-        "source_file", "part", f"CAST({summary} AS {SUMMARY}) AS summary"
-    )
-
-
-def _breakdown_records(counts: DataFrame) -> DataFrame:
-    """``spots_by`` per order and ``part``. The languages always go to part 0, so that every order has one."""
-    sizes = total(counts, ["source_file"], parts=f"ceil(count(*) / {LABELS_PER_RECORD})").where("parts > 1")
-    part = f"IF(parts IS NULL OR {one_of('dimension', _LANGUAGES)}, 0, pmod(xxhash64(label), parts)) AS part"
-    return total(lookup(counts, sizes, ["source_file"]), ["source_file", part], spots_by=_count_maps(BREAKDOWNS))
-
-
-def _count_maps(dimensions: Mapping[str, str]) -> str:
-    """An aggregate: for each dimension, the map from label to spots."""
-    entries = "collect_list(IF(dimension = '{}' AND label IS NOT NULL, struct(label, spots), NULL))"
-    maps = (f"map_from_entries(sort_array({entries.format(name)})) AS {name}" for name in dimensions)
-    return f"struct({', '.join(maps)})"
+        struct(detected, final) AS languages,
+        struct(market, weekday, {literal(counts_path)} AS media_and_program_in) AS spots_by)"""
+    totals = totals.join(orders.select("source_file", "output_name", "is_preset", *TERMS), "source_file")
+    return totals.selectExpr("source_file", f"CAST({summary} AS {SUMMARY}) AS summary")

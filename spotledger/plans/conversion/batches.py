@@ -8,14 +8,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from spotledger.functions.file_names import sheet_name
 from spotledger.functions.numbers import money_sum
 from spotledger.functions.text import literal
-from spotledger.operators import cleaning, exports
-from spotledger.operators.frames import extend, lookup, total
+from spotledger.operators import cleaning, exports, pages
+from spotledger.operators.frames import extend, lookup, salted_lookup, total
 from spotledger.operators.outcomes import audit_rows, judge
 from spotledger.operators.pricing import price_groups
 from spotledger.operators.run_sheet import SheetOptions
-from spotledger.operators.summaries import summarize_orders
+from spotledger.operators.summaries import media_and_program_counts, summarize_orders, tally_spots
 from spotledger.operators.terms import with_parties
 from spotledger.plans import views
 from spotledger.schemas import RAW_COLUMNS
@@ -34,21 +35,28 @@ class Batch:
     outcomes: DataFrame
 
 
-def judge_exports(tables: Tables, deliveries: DataFrame, expected: DataFrame | None = None) -> DataFrame:
-    """The outcome of each delivery, judged on its own text. ``expected`` names that aren't among them fail."""
-    return _judge_records(tables, _parse(deliveries), expected)
+def judge_exports(tables: Tables, expected: DataFrame | None = None) -> DataFrame:
+    """The outcome of each waiting export, judged on its own text. ``expected`` names that aren't among them fail."""
+    superseded = exports.superseded_deliveries(tables.deliveries)
+    return _judge_records(tables, _parse(tables["export_files"], superseded), expected)
 
 
 @contextmanager
-def export_batch(tables: Tables, deliveries: DataFrame, expected: DataFrame | None = None) -> Iterator[Batch]:
-    """The same outcomes together with the parsed rows, which are kept until the block ends."""
-    with staged(_parse(deliveries), "export-records") as records:
+def export_batch(
+    tables: Tables, files: DataFrame, expected: DataFrame | None = None, unwanted: DataFrame | None = None
+) -> Iterator[Batch]:
+    """Such outcomes for ``files``, together with the parsed rows, which are kept until the block ends.
+
+    The ``unwanted`` deliveries are left out, by default those that a later one has overwritten.
+    """
+    unwanted = exports.superseded_deliveries(tables.deliveries) if unwanted is None else unwanted
+    with staged(_parse(files, unwanted), "export-records") as records:
         yield Batch(records.where("row_no > 0"), materialize(_judge_records(tables, records, expected)))
 
 
 def landed_batch(tables: Tables, rows: DataFrame) -> Batch:
-    """Judge the orders of landed rows. They have no layout left to check, and their values have their own report."""
-    files = with_parties(audit_rows(rows, ["source_file"], check_values=False), tables["order_headers"])
+    """Judge the orders of landed rows. They have no layout left to check."""
+    files = with_parties(audit_rows(rows, ["source_file"]), tables["order_headers"])
     files = extend(files, delivery_id="bigint(NULL)", column_count=str(len(RAW_COLUMNS)), missing_columns="''")
     return Batch(rows, materialize(judge(files, views.checked_terms(tables))))
 
@@ -59,32 +67,47 @@ def write_sheets(tables: Tables, batch: Batch, output: Output, options: SheetOpt
     return output.sheets.upsert(views.run_sheet_of(tables, rows, batch.outcomes.where("success"), options))
 
 
-def record_outcomes(batch: Batch, sheets: DataFrame, output: Output, attempt: int = 1) -> DataFrame:
-    """Add every file's outcome, and the summary of its stored sheet, to the manifest. Returns one row per file."""
-    summaries = extend(summarize_orders(sheets, batch.outcomes.where("success")), success="true")
+def record_outcomes(
+    batch: Batch, sheets: DataFrame, output: Output, attempt: int = 1, receipts: DataFrame | None = None
+) -> DataFrame:
+    """Add one record per file to the manifest, with its outcome and the summary of its sheet, and return them.
+
+    A record names the order's own file if ``receipts`` tell where that was delivered, and else the stored table.
+    """
+    outcomes = extend(batch.outcomes, location=literal(output.sheets.path), output_name=sheet_name("source_file"))
+    if receipts is not None:
+        files = receipts.selectExpr("source_file", "location", "location AS output_name")
+        outcomes = batch.outcomes.join(files, "source_file", "left")
+    tally = materialize(tally_spots(sheets))
+    output.spot_counts.upsert(media_and_program_counts(tally))
+    summaries = extend(summarize_orders(tally, outcomes.where("success"), output.spot_counts.path), success="true")
     records = extend(
-        lookup(batch.outcomes, summaries, ["source_file", "success"]),
-        part="coalesce(part, 0)",
+        lookup(outcomes, summaries, ["source_file", "success"]),
         attempt=f"{attempt:d}",
         recorded_at="current_timestamp()",
-        output_location=f"IF(success, {literal(output.sheets.path)}, NULL)",
+        output_location="IF(success, location, NULL)",
     )
-    return output.manifest.upsert(records).where("part = 0")
+    return output.manifest.upsert(records)
 
 
-def apply_deliveries(tables: Tables, deliveries: DataFrame, output: Output, options: SheetOptions) -> None:
+def apply_deliveries(
+    tables: Tables, deliveries: DataFrame, output: Output, options: SheetOptions, held_back: DataFrame | None = None
+) -> None:
     """Bring the run sheets up to date with any deliveries, in any order, and log each of them once.
 
     An order's sheet comes from its latest successful delivery. The log is written last, so after a crash the same
-    deliveries are simply applied again.
+    deliveries are simply applied again. Those whose ids are ``held_back`` are left for a later call.
     """
     log = output.delivery_log.read()
-    with export_batch(tables, exports.export_deliveries(deliveries).join(log, "delivery_id", "left_anti")) as batch:
+    done = log.select("delivery_id").join(deliveries, "delivery_id", "left_semi")
+    with export_batch(tables, deliveries, unwanted=done if held_back is None else done.union(held_back)) as batch:
         good = batch.outcomes.where("success")
         known = good.unionByName(log, allowMissingColumns=True)
         with staged(good.join(deliveries_in_force(known), "delivery_id", "left_semi"), "newest-deliveries") as winners:
             if not winners.isEmpty():
-                rows = lookup(batch.rows, winners.select("delivery_id"), ["delivery_id"], "left_semi")
+                page = f"shiftright(row_no, {pages.PAGE_BITS})"
+                won = winners.selectExpr("delivery_id", "true AS won")
+                rows = salted_lookup(batch.rows, won, ["delivery_id"], page).where("won")
                 write_sheets(tables, Batch(rows, winners), output, options)
 
         orders = good.select("source_file", "is_preset", "agency_fee").distinct()
@@ -99,9 +122,9 @@ def deliveries_in_force(outcomes: DataFrame) -> DataFrame:
     return exports.leading_deliveries(outcomes.where("success"), exports.NEWEST_FIRST)
 
 
-def _parse(deliveries: DataFrame) -> DataFrame:
-    records = exports.bind_records(exports.check_layouts(exports.outline_exports(deliveries)))
-    return records.select(*_FILE_FACTS, "row_no", *RAW_COLUMNS)
+def _parse(files: DataFrame, unwanted: DataFrame) -> DataFrame:
+    outlines = exports.check_layouts(exports.outline_exports(exports.export_deliveries(files)))
+    return exports.bind_records(outlines, unwanted).select(*_FILE_FACTS, "row_no", *RAW_COLUMNS)
 
 
 def _judge_records(tables: Tables, records: DataFrame, expected: DataFrame | None) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spotledger.functions.dates import month_start
 from spotledger.functions.file_names import sheet_name
 from spotledger.functions.numbers import money_difference, money_sum
-from spotledger.operators import ledger
-from spotledger.operators.exports import latest_exports
+from spotledger.operators import ledger, pages
 from spotledger.operators.frames import extend, lookup, total
 from spotledger.operators.run_sheet import DEFAULT_OPTIONS, SheetOptions
 from spotledger.plans.conversion import batches
@@ -33,7 +32,7 @@ def month_end_close(
     """
     tables, output = open_tables(spark, source, exports_dir), Output(spark, out_dir)
     tables.rules.require_complete()
-    with batches.export_batch(tables, latest_exports(tables["export_files"])) as exported:
+    with batches.export_batch(tables, tables["export_files"]) as exported:
         batch = _both_routes(exported, batches.landed_batch(tables, tables["raw_spots"]))
         sheets = batches.write_sheets(tables, batch, output, options)
     batches.record_outcomes(batch, sheets, output)
@@ -55,11 +54,13 @@ def month_end_close(
 def _both_routes(exported: batches.Batch, landed: batches.Batch) -> batches.Batch:
     """One batch. An order that came both ways is converted from its export, unless that fails."""
     verdicts = exported.outcomes.select("source_file", "success")
-    # Written out, these few names have a known size, and Spark needn't shuffle the rows to leave them out.
-    twice = stage(verdicts.join(landed.outcomes, "source_file", "left_semi"), "orders-sent-twice")
+    twice = verdicts.join(landed.outcomes, "source_file", "left_semi")
 
     def rows_without(batch: batches.Batch, orders: DataFrame) -> DataFrame:
-        return lookup(batch.rows.select("source_file", "row_no", *RAW_COLUMNS), orders, ["source_file"], "left_anti")
+        rows = pages.paged(batch.rows.select("source_file", "row_no", *RAW_COLUMNS))
+        left_out = lookup(rows.select(*pages.PAGE_KEYS).distinct(), orders, ["source_file"], "left_semi")
+        # Written out, these pages have a known size. If they are few, Spark needn't shuffle the rows to drop them.
+        return rows.join(stage(left_out, "pages-sent-twice"), pages.PAGE_KEYS, "left_anti").drop("page")
 
     replaced = twice.where("success")
     still_landed = landed.outcomes.join(replaced, "source_file", "left_anti")

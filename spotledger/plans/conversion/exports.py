@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.errors import ConfigurationError
+from spotledger.functions.file_names import sheet_name
 from spotledger.functions.numbers import or_zero, ratio
 from spotledger.operators import exports
 from spotledger.operators.frames import extend, total
@@ -18,7 +19,7 @@ from spotledger.sinks.csv_files import write_csv_files
 from spotledger.sinks.output import OutDir, Output
 from spotledger.sinks.workbooks import write_workbooks
 from spotledger.sources.tables import Source, Tables, open_tables
-from spotledger.sources.workbooks import read_template
+from spotledger.sources.workbooks import house_template
 
 
 def convert_exports(
@@ -35,26 +36,42 @@ def convert_exports(
     """Turn all waiting exports, or only the named ones, into run sheets. Returns the rows that were written.
 
     Each sheet replaces its order's earlier one in ``run_sheets``. Every file's outcome and summary go to ``manifest``.
-    With ``deliver_as`` set to ``csv`` or ``xlsx``, each order also gets its own file, a workbook in the style of
-    ``template``.
+    With ``deliver_as`` set to ``csv`` or ``xlsx``, each order also gets its own file, which the manifest then names. A
+    workbook is in the style of ``template``, or of the one in ``workbook_templates``.
     """
     if deliver_as not in (None, "csv", "xlsx"):
         raise ConfigurationError(f"Run sheets are delivered as csv or xlsx, not as {deliver_as}.")
     tables, output = open_tables(spark, source, exports_dir), Output(spark, out_dir)
-    tables.rules.require_complete()
-    house = read_template(spark, template) if template else None
     files, named = tables["export_files"], None
     if names is not None:
         named = spark.createDataFrame(pa.table({"source_file": pa.array(sorted(set(names)), pa.string())}))
         files = files.join(named, "source_file", "left_semi")
-    with batches.export_batch(tables, exports.latest_exports(files), named) as batch:
-        sheets = batches.write_sheets(tables, batch, output, options)
-    if deliver_as == "csv":
-        write_csv_files(sheets, tables.rules.output_labels, output.path("csv"))
-    elif deliver_as == "xlsx":
-        write_workbooks(sheets, tables.rules.output_labels, output.path("workbooks"), house, options.formulas)
-    batches.record_outcomes(batch, sheets, output)
-    return sheets.select(*RUN_SHEET)
+    return _convert(tables, files, named, output, options, deliver_as, template)[0].select(*RUN_SHEET)
+
+
+def delivered_file_register(
+    spark: SparkSession,
+    source: Source,
+    out_dir: OutDir = None,
+    *,
+    exports_dir: str | None = None,
+    template: str | None = None,
+    options: SheetOptions = DEFAULT_OPTIONS,
+) -> DataFrame:
+    """Take the waiting exports all the way to workbooks, and list from the manifest where each order's file lies.
+
+    ``output_path`` is relative to ``out_dir``. A failed order has its ``error_code`` and no file.
+    """
+    tables, output = open_tables(spark, source, exports_dir), Output(spark, out_dir)
+    _, manifest = _convert(tables, tables["export_files"], _due_as_files(tables), output, options, "xlsx", template)
+    return manifest.selectExpr(
+        "source_file",
+        "error_code",
+        f"IF(success, {sheet_name('source_file')}, NULL) AS file_name",
+        f"substring(output_location, {len(output.folder) + 2}) AS output_path",
+        "rows_written AS spots",
+        f"{or_zero('summary.totals.total_gross')} AS total_gross",
+    )
 
 
 def process_batch(
@@ -70,16 +87,13 @@ def process_batch(
     An order that has terms but came neither as a file nor as landed rows is reported as ``file_not_found``.
     """
     tables, output = open_tables(spark, source, exports_dir), Output(spark, out_dir)
-    tables.rules.require_complete()
-    with batches.export_batch(tables, exports.latest_exports(tables["export_files"]), _due_as_files(tables)) as batch:
-        sheets = batches.write_sheets(tables, batch, output, options)
-    return batches.record_outcomes(batch, sheets, output).select(*OUTCOME)
+    return _convert(tables, tables["export_files"], _due_as_files(tables), output, options)[1].select(*OUTCOME)
 
 
 def batch_outcome(spark: SparkSession, source: Source, *, exports_dir: str | None = None) -> DataFrame:
     """Count the files that each batch, and all batches together, convert or fail, without converting them."""
     tables = open_tables(spark, source, exports_dir)
-    files = batches.judge_exports(tables, exports.latest_exports(tables["export_files"]), _due_as_files(tables))
+    files = batches.judge_exports(tables, _due_as_files(tables))
     files = files.selectExpr("explode(array(false, true)) AS is_total", "batch_id", "success", "rows_written")
     # Rows without a verdict make every batch, and the total, appear even without files.
     for scopes in (tables["batch_settings"].selectExpr("false", "batch_id"), spark.range(1).selectExpr("true", "NULL")):
@@ -104,12 +118,34 @@ def replace_corrected_exports(
     """
     tables, output = open_tables(spark, source), Output(spark, out_dir)
     tables.rules.require_complete()
-    for deliveries in exports.first_and_later_exports(tables["export_files"]):
-        batches.apply_deliveries(tables, deliveries, output, options)
+    for held_back in (exports.superseded_deliveries(tables.deliveries, exports.ARRIVAL_ORDER), None):
+        batches.apply_deliveries(tables, tables["export_files"], output, options, held_back)
     cells = ("bill_code", "line", "air_date", "market", "lang", "gross_rate", "broker_fees")
     return output.sheets.read().select("source_file", "sheet_row", "delivery_id", *cells)
 
 
+def _convert(
+    tables: Tables,
+    files: DataFrame,
+    expected: DataFrame | None,
+    output: Output,
+    options: SheetOptions,
+    deliver_as: str | None = None,
+    template: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The sheets and the manifest records that were written."""
+    tables.rules.require_complete()
+    house = house_template(tables, template) if deliver_as == "xlsx" else None
+    with batches.export_batch(tables, files, expected) as batch:
+        sheets = batches.write_sheets(tables, batch, output, options)
+    labels, receipts = tables.rules.output_labels, None
+    if deliver_as == "csv":
+        receipts = write_csv_files(sheets, labels, output.path("csv"))
+    elif deliver_as == "xlsx":
+        receipts = write_workbooks(sheets, labels, output.path("workbooks"), house, options.formulas)
+    return sheets, batches.record_outcomes(batch, sheets, output, receipts=receipts)
+
+
 def _due_as_files(tables: Tables) -> DataFrame:
     ordered, landed = (tables[name].select("source_file").distinct() for name in ("order_terms", "raw_spots"))
     return ordered.join(landed, "source_file", "left_anti")

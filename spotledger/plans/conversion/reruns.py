@@ -46,7 +46,7 @@ def convert_in_waves(
         batches.record_outcomes(wave, batches.write_sheets(tables, wave, output, options), output, attempt)
 
     stored = total(output.sheets.read(), ["source_file"], spots="count(*)", total_gross=money_sum("gross_rate"))
-    manifest = output.manifest.read().where("part = 0").join(stored, "source_file", "left")
+    manifest = output.manifest.read().join(stored, "source_file", "left")
     totals = (f"{or_zero(f'IF(success, {name}, NULL)')} AS {name}" for name in ("spots", "total_gross"))
     return manifest.selectExpr("source_file", "error_code", *totals, "attempt")
 

@@ -20,10 +20,10 @@ DESCRIPTION_OFFSET = 4
 def discover_exports(spark: SparkSession, source: Source, *, exports_dir: str | None = None) -> DataFrame:
     """List the exports that are waiting, each by its latest delivery. Raises ``NoExportsError`` if there are none."""
     tables = open_tables(spark, source, exports_dir)
-    deliveries = exports.export_deliveries(tables["export_files"])
+    deliveries = exports.export_deliveries(tables.deliveries)
     if deliveries.isEmpty():
         raise NoExportsError(f"No .csv export was found in {exports_dir or tables.folder}.")
-    latest = "max(struct(arrived_at, delivery_id, bigint(octet_length(file_text)) AS size_bytes))"
+    latest = "max(struct(arrived_at, delivery_id, size AS size_bytes))"
     return total(deliveries, ["source_file"], latest=latest, deliveries="count(*)").select(
         "source_file", "latest.delivery_id", "latest.arrived_at", "latest.size_bytes", "deliveries"
     )
@@ -36,7 +36,7 @@ def read_order_headers(spark: SparkSession, source: Source, *, exports_dir: str
 
 def read_spot_lines(spark: SparkSession, source: Source, *, exports_dir: str | None = None) -> DataFrame:
     """Parse the detail records of every export into one raw table, binding columns by name."""
-    records = exports.bind_records(_outlines(open_tables(spark, source, exports_dir)))
+    records = exports.bind_records(*_outlines(open_tables(spark, source, exports_dir)))
     return records.where("row_no > 0").select("source_file", "row_no", *RAW_COLUMNS)
 
 
@@ -58,7 +58,7 @@ def list_export_languages(spark: SparkSession, source: Source, *, exports_dir: s
 
     This is the quick look that needs no rules, terms or usable column names.
     """
-    records = exports.explode_records(_outlines(open_tables(spark, source, exports_dir))).where("row_no > 0")
+    records = exports.explode_records(*_outlines(open_tables(spark, source, exports_dir))).where("row_no > 0")
     field = f"try_element_at(fields, header_width + {DESCRIPTION_OFFSET}) AS description"
     described = sieve(records.selectExpr("source_file", "row_no", field), "description IS NOT NULL")
     return extend(described, lang=first_keyword_language("description"))
@@ -104,8 +104,10 @@ def _revisions(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _outlines(tables: Tables) -> DataFrame:
-    return exports.outline_exports(exports.latest_exports(tables["export_files"]))
+def _outlines(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """The outlines of all deliveries, and the ids of those that later ones have overwritten."""
+    outlines = exports.outline_exports(exports.export_deliveries(tables["export_files"]))
+    return outlines, exports.superseded_deliveries(tables.deliveries)
 
 
 def _latest_layouts(tables: Tables) -> DataFrame:

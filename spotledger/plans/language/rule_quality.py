@@ -50,7 +50,7 @@ def rule_coverage(spark: SparkSession, source: Source) -> DataFrame:
     described = views.described_spots(tables, "source_file").drop("first_row_no")
     tagged = with_final_language(described, tables["language_overrides"], tables.rules)
     used = total(
-        extend(tagged, rule="explode_outer(hits)"),
+        extend(language.with_rule_hits(tagged, tables.rules), rule="explode_outer(hits)"),
         ["rule.rule_id AS rule_id"],
         spots="sum(spots)",
         descriptions="count(DISTINCT description)",

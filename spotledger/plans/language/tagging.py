@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.functions.numbers import or_zero
-from spotledger.operators import cleaning, language, overrides, pages
+from spotledger.operators import language, overrides, pages
 from spotledger.operators.frames import lookup, total
 from spotledger.operators.sequences import split_large_groups, total_before
 from spotledger.plans import views
@@ -32,10 +32,11 @@ def detect_language(spark: SparkSession, source: Source) -> DataFrame:
 def apply_language_overrides(spark: SparkSession, source: Source) -> DataFrame:
     """Give each spot its final language: that of the last matching edit of its order, or else the detected one."""
     tables = open_tables(spark, source)
-    spots = pages.paged(cleaning.keep_spots(tables["raw_spots"]))
-    contents = pages.page_contents(spots, "rowdescription")
-    tagged = pages.join_pages(spots, overrides.languages_by_page(contents, tables["language_overrides"], tables.rules))
-    tagged = pages.unpack(tagged, languages="rowdescription")
+    spots = pages.paged(views.typed_spots(tables))
+    described = pages.page_contents(spots, "description").drop("spots")
+    edits = tables["language_overrides"]
+    found = overrides.with_final_language(described, edits, tables.rules, spread_by=pages.PAGE_KEYS)
+    tagged = lookup(spots, found, described.columns, "inner")
     return tagged.select("source_file", "row_no", "detected_lang", "lang", "override_seq")
 
 

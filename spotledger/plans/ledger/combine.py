@@ -9,10 +9,11 @@ from spotledger.operators import ledger
 from spotledger.operators.frames import total
 from spotledger.operators.run_sheet import DEFAULT_OPTIONS, SheetOptions
 from spotledger.plans import views
+from spotledger.plans.ledger.workbooks import report_gaps
 from spotledger.schemas import MONEY_COLUMNS, WORKBOOK_CELLS
 from spotledger.sinks.output import OutDir, Output
 from spotledger.sources.tables import Source, open_tables
-from spotledger.sources.workbooks import read_workbook_folder
+from spotledger.sources.workbooks import Workbooks, read_workbooks
 
 
 def combine_run_sheets(
@@ -20,22 +21,31 @@ def combine_run_sheets(
 ) -> DataFrame:
     """Concatenate all finished sheets, unchanged and in name order, into the table ``combined``.
 
-    With ``sheets_dir``, the workbooks in that folder take the place of ``sheet_rows``. Those that can't be read are
-    skipped and listed in ``unreadable_sheets``.
+    With ``sheets_dir``, the workbooks in that folder take the place of ``sheet_rows``, and ``combine_audit`` gets the
+    rows added from each. Those that can't be read are skipped and listed in ``unreadable_sheets``. Formulas without a
+    saved value are calculated where possible, and listed in ``unsaved_formulas``.
     """
-    output = Output(spark, out_dir)
+    tables, output = open_tables(spark, source), Output(spark, out_dir)
     if sheets_dir:
-        rows, unreadable = read_workbook_folder(spark, sheets_dir)
-        output.publish("unreadable_sheets", unreadable, "json")
+        books = read_workbooks(tables, sheets_dir, loose_headings=True)
+        report_gaps(books, output)
+        output.publish("combine_audit", _account_for_workbooks(books), "json")
+        rows = books.ledger_values()
     else:
-        rows = open_tables(spark, source)["sheet_rows"]
+        rows = tables["sheet_rows"]
     combined = ledger.with_combined_row(ledger.with_all_cells(rows).where(ledger.IS_RUN_SHEET))
     return output.publish("combined", combined.select("sheet_file", "row_no", "combined_row", *WORKBOOK_CELLS))
 
 
-def combine_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Account for every sheet in the combine job: rows added, rows skipped and the overall total."""
-    return ledger.account_for_sheets(open_tables(spark, source)["sheet_rows"])
+def combine_audit(spark: SparkSession, source: Source, *, sheets_dir: str | None = None) -> DataFrame:
+    """Account for every sheet in the combine job: rows added, rows skipped and the overall total.
+
+    With ``sheets_dir``, every file in that folder is listed. Those that aren't combined have no rows counted.
+    """
+    tables = open_tables(spark, source)
+    if sheets_dir:
+        return _account_for_workbooks(read_workbooks(tables, sheets_dir, loose_headings=True))
+    return ledger.account_for_sheets(tables["sheet_rows"])
 
 
 def merge_into_ledger(
@@ -67,3 +77,8 @@ def decode_sheet_times(spark: SparkSession, source: Source) -> DataFrame:
     """Turn the day fractions of every sheet row back into whole seconds."""
     rows = ledger.with_seconds(open_tables(spark, source)["sheet_rows"])
     return rows.select("sheet_file", "row_no", "in_s", "out_s", "length_s", "block_s")
+
+
+def _account_for_workbooks(books: Workbooks) -> DataFrame:
+    sizes = books.files.join(total(books.rows, ["sheet_file"], size="count(*)"), "sheet_file", "left")
+    return ledger.account_for_sizes(sizes.fillna(0, "size"), "status = 'read'")

@@ -6,10 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from spotledger.operators import cleaning, ledger, pages, pricing, terms
+from spotledger.functions.dates import parse_date
+from spotledger.operators import cleaning, ledger, pages, pricing, summaries, terms
 from spotledger.operators.frames import extend, lookup, sieve, total
+from spotledger.operators.overrides import with_final_language
 from spotledger.operators.run_sheet import DEFAULT_OPTIONS, SheetOptions, assemble_run_sheet
 from spotledger.sources.tables import Tables
+from spotledger.workspace import materialize
 
 
 def typed_spots(tables: Tables) -> DataFrame:
@@ -70,13 +73,26 @@ def landed_run_sheet(tables: Tables, options: SheetOptions = DEFAULT_OPTIONS) ->
     return run_sheet_of(tables, tables["raw_spots"], landed_orders(tables), options)
 
 
+def landed_tally(tables: Tables, orders: DataFrame, options: SheetOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """The tally of those ``orders``' landed run sheets. Raw values are counted first, and only the counts converted."""
+    summarized = {*summaries.LINE_COLUMNS, "air_date", "media", "program"}
+    if any(name.lower() in summarized for name, _ in options.formulas):
+        return materialize(summaries.tally_spots(landed_run_sheet(tables, options)))
+    raw = summaries.tally_spots(typed_spots(tables), ["importo2", "nome2", "description"], "dateschedule")
+    raw = materialize(lookup(raw, orders.select("source_file", "is_preset", "agency_fee"), ["source_file"], "inner"))
+    lines = pricing.with_rates(raw.where("dimension = 'line'"), net_prices(tables))
+    lines = with_final_language(lines, tables["language_overrides"], tables.rules, options.points)
+    lines = pricing.with_prices(cleaning.with_market(lines, tables.rules.market_map))
+    others = extend(raw.where("dimension != 'line'"), air_date=parse_date("dateschedule"))
+    return others.unionByName(lines, allowMissingColumns=True)
+
+
 def priced_spots(tables: Tables) -> DataFrame:
     """The same spots with only their terms and prices attached."""
     spots = pages.paged(cleaning.keep_spots(tables["raw_spots"]))
     rates = pricing.with_rates(pages.page_contents(spots, "importo2"), net_prices(tables))
-    per_page = total(rates, pages.PAGE_KEYS, rates=pricing.PACKED_RATES)
-    rows = pages.join_pages(spots, lookup(per_page, valid_orders(tables), ["source_file"], "inner"))
-    return pricing.with_prices(pages.unpack(cleaning.with_typed_values(rows), rates="importo2"))
+    priced = pricing.with_prices(lookup(rates, valid_orders(tables), ["source_file"], "inner")).drop("spots")
+    return cleaning.with_typed_values(lookup(spots, priced, [*pages.PAGE_KEYS, "importo2"], "inner"))
 
 
 def ledger_rows(tables: Tables, *filled: str) -> DataFrame:

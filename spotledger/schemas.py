@@ -142,6 +142,8 @@ TABLES = {
     "language_rules": {"rule_id": "bigint", **_texts("kind", "rule_text", "lang")},
     "market_map": _texts("market_name", "market_code"),
     "option_lists": {"list_name": "string", "list_pos": "int", "list_value": "string"},
+    "workbook_files": {"sheet_file": "string", "content": "binary"},
+    "workbook_templates": {"template_file": "string", "content": "binary"},
 }
 
 
@@ -164,10 +166,11 @@ SUMMARY = f"""struct<
     totals struct<total_spots bigint, total_gross decimal(38,10), average_gross double, unique_programs bigint>,
     date_range struct<earliest date, latest date, total_days int>,
     languages struct<detected {_COUNTS}, final {_COUNTS}>,
-    spots_by struct<market {_COUNTS}, media {_COUNTS}, weekday {_COUNTS}, program {_COUNTS}>>"""
+    spots_by struct<market {_COUNTS}, weekday {_COUNTS}, media_and_program_in string>>"""
 
-# An order has one record, with part 0, unless its spot counts have too many labels for one.
-SUMMARIES = {"source_file": "string", "part": "bigint", "summary": SUMMARY}
+SUMMARIES = {"source_file": "string", "summary": SUMMARY}
+# An order can have as many media codes and programs as spots, so their counts are rows beside its one summary.
+SPOT_COUNTS = {"source_file": "string", "dimension": "string", "label": "string", "spots": "bigint"}
 
 OUTCOME = {
     "source_file": "string",

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
-
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs another shuffle.
@@ -18,7 +15,7 @@ SETTINGS = {
     # A conversion has more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # The JVM never compiles a longer method, and many formulas can make one. Spark then splits the code instead.
-    METHOD_LIMIT: "8000",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # With per-session class loading, compiling generated code makes a remote call for every class name it tries.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than planning a small job.
@@ -34,12 +31,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one session setting for the length of a block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for these settings, so that no other job is affected by them."""
+    own = spark.newSession()
+    for key, value in (spark.conf.getAll | dict(settings)).items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    return own

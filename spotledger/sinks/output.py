@@ -23,6 +23,7 @@ class Output:
         self.sheets = self.table("run_sheets", schemas.STORED_SHEET, ["source_file"])
         self.manifest = self.table("manifest", schemas.MANIFEST, ["source_file"], "json")
         self.summaries = self.table("summaries", schemas.SUMMARIES, ["source_file"], "json")
+        self.spot_counts = self.table("spot_counts", schemas.SPOT_COUNTS, ["source_file"], "json")
         self.delivery_log = self.table("delivery_log", schemas.DELIVERY_LOG)
         self.ledger = self.table("ledger", schemas.LEDGER, ["sheet_file"])
 
@@ -35,10 +36,15 @@ class Output:
         return VersionedTable.open(self.spark, self.path(name)).read()
 
     def table(
-        self, name: str, columns: Mapping[str, str], key: Sequence[str] = (), file_format: str = "parquet"
+        self,
+        name: str,
+        columns: Mapping[str, str],
+        key: Sequence[str] = (),
+        file_format: str = "parquet",
+        sort_by: str | None = None,
     ) -> VersionedTable:
         """A table in the output folder."""
-        return VersionedTable(self.spark, self.path(name), columns, key, file_format)
+        return VersionedTable(self.spark, self.path(name), columns, key, file_format, sort_by)
 
     def publish(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Store ``rows`` in place of the earlier table of that name, and read them back."""

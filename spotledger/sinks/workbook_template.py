@@ -8,14 +8,20 @@ from __future__ import annotations
 import io
 import re
 import zipfile
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import takewhile
+from urllib.parse import quote
 from xml.dom import minidom
-from xml.sax.saxutils import escape
+from xml.sax.saxutils import escape, quoteattr
 
 from spotledger.errors import ConfigurationError
-from spotledger.sources.workbooks import active_sheet, sheet_cells
+from spotledger.sinks.zip_entries import Extent, framed_entry
+from spotledger.sources.workbook_parts import ORDER_NAME, continuation, outline, sheet_cells
+from spotledger.workspace import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f'xmlns="{_SCHEMAS}/spreadsheetml/2006/main"'
@@ -35,7 +41,7 @@ _BLANK_WORKBOOK = {
         <Relationship Id="rId1" Type="{_LINKS}/worksheet" Target="worksheets/sheet1.xml"/>
         <Relationship Id="rId2" Type="{_LINKS}/styles" Target="styles.xml"/></Relationships>""",
     "xl/workbook.xml": f"""<workbook {_MAIN} xmlns:r="{_LINKS}">
-        <sheets><sheet name="Run Sheet" sheetId="1" r:id="rId1"/></sheets><calcPr/></workbook>""",
+        <sheets><sheet name="{{name}}" sheetId="1" r:id="rId1"/></sheets><calcPr/></workbook>""",
     "xl/styles.xml": f"""<styleSheet {_MAIN}><fonts count="2">
         <font><sz val="11"/><name val="Calibri"/></font><font><b/><sz val="11"/><name val="Calibri"/></font></fonts>
         <fills count="2"><fill><patternFill patternType="none"/></fill>
@@ -47,35 +53,70 @@ _BLANK_WORKBOOK = {
 
 @dataclass(frozen=True)
 class Template:
-    """A workbook without its sheet, the sheet's XML around the rows, and rows 1 and 2 by column number."""
+    """A workbook without its sheet, the sheet's XML around the data rows, and row 2 by column number."""
 
-    package: bytes
+    parts: Mapping[str, bytes]
+    sheet_name: str
     sheet_path: str
     before_rows: str
     after_rows: str
-    heading_styles: Mapping[int, int]
     styles: Mapping[int, int]
     formulas: Mapping[int, str]
 
+    def worksheet(self, archive: zipfile.ZipFile, number: int, rows: Extent) -> AbstractContextManager:
+        """Write the worksheet of this ``number`` from 0, around the compressed ``rows`` that the block writes."""
+        return framed_entry(archive, self._path(number), self.before_rows.encode(), rows, self.after_rows.encode())
+
+    def finish(self, archive: zipfile.ZipFile, worksheets: int, source_file: str = "") -> None:
+        """Write the other parts, which list the worksheets and name the workbook's order."""
+        parts = dict(self.parts)
+
+        def append(part: str, parent: str, xml: str) -> None:
+            parts[part] = parts[part].replace(f"</{parent}>".encode(), f"{xml}</{parent}>".encode())
+
+        for number in range(1, worksheets):
+            name, path, link = quoteattr(continuation(self.sheet_name, number)), self._path(number), f"more{number}"
+            listed = f'<sheet xmlns:r="{_LINKS}" name={name} sheetId="{1000 + number}" r:id="{link}"/>'
+            linked = f'<Relationship Id="{link}" Type="{_LINKS}/worksheet" Target="/{path}"/>'
+            typed = f'<Override PartName="/{path}" ContentType="{_CONTENT}.worksheet+xml"/>'
+            append("xl/workbook.xml", "sheets", listed)
+            append("xl/_rels/workbook.xml.rels", "Relationships", linked)
+            append("[Content_Types].xml", "Types", typed)
+        # A text constant may have 255 characters.
+        order = '"&amp;"'.join(re.findall(".{1,255}", quote(source_file)))
+        named = f'<definedName name="{ORDER_NAME}" hidden="1">"{order}"</definedName>'
+        append("xl/workbook.xml", "definedNames", named)
+        for name, part in parts.items():
+            archive.writestr(name, part)
+
+    def _path(self, number: int) -> str:
+        return f"xl/worksheets/continued{number}.xml" if number else self.sheet_path
+
 
-def plain_workbook(columns: int, formulas: Mapping[int, str]) -> bytes:
+def plain_workbook(columns: int, formulas: Mapping[int, str], name: str = "Run Sheet") -> bytes:
     """A template with bold headings and the given row-2 formulas, for stations without one of their own."""
     headings = '<c s="1"/>' * columns
     cells = "".join(f"<c><f>{escape(formulas[i])}</f></c>" if i in formulas else "<c/>" for i in range(columns))
     sheet = f"""<worksheet {_MAIN}><cols><col min="1" max="{columns}" width="16" customWidth="1"/></cols>
         <sheetData><row>{headings}</row><row>{cells}</row></sheetData></worksheet>"""
-    return _zipped({**_BLANK_WORKBOOK, "xl/worksheets/sheet1.xml": sheet})
+    own = {"xl/workbook.xml": _BLANK_WORKBOOK["xl/workbook.xml"].format(name=name), "xl/worksheets/sheet1.xml": sheet}
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as book:
+        for path, part in (_BLANK_WORKBOOK | own).items():
+            book.writestr(path, part)
+    return content.getvalue()
 
 
-def load_template(content: bytes, number_formats: Mapping[int, str]) -> Template:
-    """Take a workbook apart. The columns in ``number_formats`` keep their look but get that number format."""
+def load_template(content: bytes, number_formats: Mapping[int, str], labels: Sequence[str] = ()) -> Template:
+    """Take a workbook apart and head it with ``labels``. Columns in ``number_formats`` keep their look otherwise."""
     try:
         book = zipfile.ZipFile(io.BytesIO(content))
         parts = {name: book.read(name) for name in book.namelist() if name != "xl/calcChain.xml"}
-        sheet_path = active_sheet(book)
+        contents = outline(book)
+        sheet_path = contents.paths[contents.active]
         sheet = re.sub("<dimension [^>]*>", "", parts.pop(sheet_path).decode())
         before, after = re.split(r"(?s)<sheetData\s*/>|<sheetData>.*</sheetData>", sheet)
-        rows = dict(takewhile(lambda row: row[0] <= 2, sheet_cells(book)))
+        rows = dict(takewhile(lambda row: row[0] <= 2, sheet_cells(book, sheet_path)))
         heading, styles = ({i: int(cell.get("s", 0)) for i, cell in rows.get(n, {}).items()} for n in (1, 2))
         parts["xl/styles.xml"], formatted = _add_formats(parts["xl/styles.xml"], styles, number_formats)
     except (zipfile.BadZipFile, LookupError, ValueError) as error:
@@ -84,20 +125,32 @@ def load_template(content: bytes, number_formats: Mapping[int, str]) -> Template
     # The template's calculation order doesn't fit the new rows, so the workbook is recalculated when it is opened.
     for name in ("[Content_Types].xml", "xl/_rels/workbook.xml.rels"):
         parts[name] = re.sub(rb"<[^<>]*calcChain[^<>]*/>", b"", parts[name])
-    parts["xl/workbook.xml"] = re.sub(rb"<calcPr[^>]*/>", b'<calcPr fullCalcOnLoad="1"/>', parts["xl/workbook.xml"])
+    parts["xl/workbook.xml"] = _prepare_contents(parts["xl/workbook.xml"].decode()).encode()
 
     formulas = {i: text for i, cell in rows.get(2, {}).items() if (text := cell.findtext("{*}f"))}
+    headings = "".join(
+        f'<c s="{heading.get(i, 0)}" t="inlineStr"><is><t>{escape(text)}</t></is></c>' for i, text in enumerate(labels)
+    )
     return Template(
-        package=_zipped(parts),
+        parts=parts,
+        sheet_name=contents.active,
         sheet_path=sheet_path,
-        before_rows=f"{before}<sheetData>",
+        before_rows=f"{before}<sheetData><row>{headings}</row>",
         after_rows=f"</sheetData>{after}",
-        heading_styles=heading,
         styles=styles | formatted,
         formulas=formulas,
     )
 
 
+def _prepare_contents(xml: str) -> str:
+    """The workbook part in the 1900 date system, due for recalculation, and with a list of names but no order."""
+    xml = re.sub(r"<calcPr[^>]*/>", '<calcPr fullCalcOnLoad="1"/>', xml)
+    xml = re.sub(rf' date1904="\w+"|<definedNames\s*/>|<definedName name="{ORDER_NAME}".*?</definedName>', "", xml)
+    if "</definedNames>" in xml:
+        return xml
+    return re.sub(r"(?s).*</(?:sheets|externalReferences)>", r"\g<0><definedNames></definedNames>", xml, count=1)
+
+
 def _add_formats(xml: bytes, styles: Mapping[int, int], formats: Mapping[int, str]) -> tuple[bytes, dict[int, int]]:
     """The style sheet with a formatted copy of each column's style, and the numbers of those copies."""
     document = minidom.parseString(xml)
@@ -119,11 +172,3 @@ def _add_formats(xml: bytes, styles: Mapping[int, int], formats: Mapping[int, st
     codes.setAttribute("count", str(len(codes.getElementsByTagName("numFmt"))))
     cell_styles.setAttribute("count", str(len(existing) + len(formats)))
     return document.toxml("utf-8"), {column: number for number, column in enumerate(formats, len(existing))}
-
-
-def _zipped(parts: Mapping[str, str | bytes]) -> bytes:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as book:
-        for name, part in parts.items():
-            book.writestr(name, part)
-    return content.getvalue()

@@ -1,0 +1,97 @@
+"""The result of a simple formula in a workbook that no spreadsheet program has calculated yet."""
+
+from __future__ import annotations
+
+import ast
+import math
+import operator
+import re
+from collections.abc import Callable
+
+from spotledger.functions.dates import DAYS_1900_TO_1904, WEEKDAYS
+from spotledger.sources.workbook_parts import column_number
+from spotledger.workspace import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+Value = float | str | bool | None
+Place = tuple[int, int]
+
+_OPERAND = re.compile(r'"((?:[^"]|"")*)"|(\$?)([A-Z]+)(\$?)(\d+)|((?:\d+\.?\d*|\.\d+)(?:E[+-]?\d+)?)|TRUE|FALSE', re.I)
+_SHAPE = re.compile(r"(?: _\d+ |IF\(|TEXT\(|[-+*/(),<>=\s])+")
+_ARITHMETIC = {ast.Add: operator.add, ast.Sub: operator.sub, ast.Mult: operator.mul, ast.Div: operator.truediv}
+_ARITHMETIC |= {ast.UAdd: operator.pos, ast.USub: operator.neg}
+_COMPARISONS = {ast.Eq: operator.eq, ast.NotEq: operator.ne, ast.Lt: operator.lt, ast.LtE: operator.le}
+_COMPARISONS |= {ast.Gt: operator.gt, ast.GtE: operator.ge}
+
+
+class Calculator:
+    """Knows constants, cells of a formula's own row, arithmetic, comparisons, ``IF`` and ``TEXT(date, "dddd")``."""
+
+    def __init__(self, is_1904: bool) -> None:
+        self.day_shift = DAYS_1900_TO_1904 if is_1904 else 0
+        self._shapes: dict[str, ast.expr] = {}
+
+    def result(self, formula: str, origin: Place, place: Place, number_in: Callable[[int], float | None]) -> Value:
+        """The value at ``place`` of a formula that was written for ``origin``, or None if it has none.
+
+        Places are a row and a column. ``number_in`` gives a column's number, None if empty, or raises ValueError.
+        """
+        operands: list[Value] = []
+
+        def take(found: re.Match) -> str:
+            text, fixed_column, letters, fixed_row, row, number = found.groups()
+            if letters and int(row) != (place if fixed_row else origin)[0]:
+                raise ValueError("a cell of another row")
+            if letters:
+                shift = 0 if fixed_column else place[1] - origin[1]
+                operands.append(number_in(column_number(letters.upper()) + shift))
+            elif text is not None:
+                operands.append(text.replace('""', '"'))
+            else:
+                operands.append(float(number) if number else found[0].upper() == "TRUE")
+            return f" _{len(operands) - 1} "
+
+        try:
+            value = self._value(self._parsed(_OPERAND.sub(take, formula).upper()), operands)
+        except (ValueError, SyntaxError, ArithmeticError, LookupError, RecursionError):
+            return None
+        return 0.0 if value is None else value if isinstance(value, str) or math.isfinite(value) else None
+
+    def _parsed(self, shape: str) -> ast.expr:
+        """Without its operands, such a formula differs from a Python expression only in two comparison signs."""
+        if shape not in self._shapes:
+            if not _SHAPE.fullmatch(shape):
+                raise ValueError("an unknown function or operator")
+            expression = re.sub("(?<![<>])=", "==", " ".join(shape.split())).replace("<>", "!=")
+            self._shapes[shape] = ast.parse(expression, mode="eval").body
+        return self._shapes[shape]
+
+    def _value(self, node: ast.expr, operands: list[Value]) -> Value:
+        def number(part: ast.expr) -> float:
+            return 0.0 if (value := self._value(part, operands)) is None else float(value)
+
+        match node:
+            case ast.Name(name):
+                return operands[int(name[1:])]
+            case ast.UnaryOp(sign, part):
+                return _ARITHMETIC[type(sign)](number(part))
+            case ast.BinOp(left, sign, right):
+                return _ARITHMETIC[type(sign)](number(left), number(right))
+            case ast.Compare(left, [sign], [right]):
+                left, right = self._value(left, operands), self._value(right, operands)
+                return _COMPARISONS[type(sign)](_comparable(left, right), _comparable(right, left))
+            case ast.Call(ast.Name("IF"), [test, then, *otherwise]) if len(otherwise) <= 1:
+                chosen = [then] if number(test) else otherwise
+                return self._value(chosen[0], operands) if chosen else False
+            case ast.Call(ast.Name("TEXT"), [day, form]) if str(self._value(form, operands)).lower() == "dddd":
+                if number(day) >= 0:
+                    return WEEKDAYS[(int(number(day)) + self.day_shift - 2) % 7]
+        raise ValueError("not a formula that can be calculated")
+
+
+def _comparable(value: Value, other: Value) -> tuple:
+    """Numbers come before texts and texts before truth values. An empty cell is the blank of the other side's kind."""
+    if value is None:
+        value = 0.0 if other is None else type(other)()
+    return (float, str, bool).index(type(value)), value.lower() if isinstance(value, str) else value

@@ -1,44 +1,56 @@
 """A drop folder of export files, read into the shape of the ``export_files`` table.
 
-Subfolders aren't searched. Spark treats names that start with ``_`` or ``.`` as hidden, so an upload can use such
-a name until it is complete.
+Every ``*.csv`` directly in the folder counts, whatever its size or first character. An upload should therefore use
+another suffix until it is complete.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from spotledger.sources.streams import file_stream
+from spotledger.files import Folder, list_files, open_folder, spread_files
+from spotledger.operators.frames import extend
+from spotledger.workspace import ship_with_tasks
 
-_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_NAME = "substring_index(path, '/', -1)"
+ship_with_tasks(__name__)
 
+LISTING = "delivery_id bigint, source_file string, arrived_at timestamp, size bigint"
+_BATCH_BYTES = 16 << 20
 
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One delivery per ``*.csv`` file.
 
-    Spark lists files of zero bytes but doesn't scan them. They are added from the listing, with no ``arrived_at``.
-    """
-    files = spark.read.format("binaryFile").schema(_FILES).option("pathGlobFilter", "*.csv").load(folder)
-    names = pa.array([unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"path": names}))
-    empty = listed.join(files.selectExpr(f"{_NAME} AS path"), "path", "left_anti")
-    return _as_deliveries(files.unionByName(empty, allowMissingColumns=True))
+def list_export_folder(spark: SparkSession, path: str) -> DataFrame:
+    """One delivery per file. A file that is dropped again, with another time or size, gets another ``delivery_id``."""
+    files = list_files(spark, open_folder(spark, path)).where("endswith(name, '.csv')")
+    return files.selectExpr(
+        "xxhash64(name, modified, size) AS delivery_id", "name AS source_file", "modified AS arrived_at", "size"
+    )
 
 
-def stream_export_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The non-empty ``*.csv`` files as they arrive. A file stream sees each name only once."""
-    reader = file_stream(spark, files_per_batch).format("binaryFile").schema(_FILES)
-    return _as_deliveries(reader.option("pathGlobFilter", "*.csv").load(folder))
+def with_file_text(listed: DataFrame, path: str, max_bytes: int) -> DataFrame:
+    """Open the listed files in tasks. The text of one that is gone, forbidden or over ``max_bytes`` is null."""
+    read = partial(_read_files, open_folder(listed.sparkSession, path), max_bytes)
+    files = spread_files(listed).mapInArrow(read, f"{LISTING}, file_text binary")
+    return extend(files, file_text="make_valid_utf8(CAST(file_text AS string))").drop("size")
 
 
-def _as_deliveries(files: DataFrame) -> DataFrame:
-    return files.selectExpr(
-        f"xxhash64({_NAME}, modificationTime, length) AS delivery_id",
-        f"{_NAME} AS source_file",
-        "modificationTime AS arrived_at",
-        "coalesce(make_valid_utf8(CAST(content AS string)), '') AS file_text",
-    )
+def _read_files(folder: Folder, max_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        contents, size = [], 0
+        for stop, name in enumerate(batch["source_file"].to_pylist(), 1):
+            contents.append(_content(folder, name, max_bytes))
+            size += len(contents[-1] or b"")
+            if size >= _BATCH_BYTES or stop == len(batch):
+                yield batch[stop - len(contents) : stop].append_column("file_text", pa.array(contents, pa.binary()))
+                contents, size = [], 0
+
+
+def _content(folder: Folder, name: str, max_bytes: int) -> bytes | None:
+    try:
+        with folder.open(name) as file:
+            return file.read() if file.size() <= max_bytes else None
+    except (FileNotFoundError, PermissionError):
+        return None

@@ -13,8 +13,6 @@ from spotledger.errors import ConfigurationError
 
 REQUIRED_LISTS = ("language", "sales_person", "output_column")
 
-# The option lists are menus for people, and are written into query plans.
-MAX_OPTIONS = 100_000
 # Up to this many language rules are written into query plans. More are joined as a table.
 MAX_INLINE_RULES = 2_000
 MAX_BROADCAST_MARKETS = 100_000
@@ -23,8 +21,9 @@ MAX_BROADCAST_MARKETS = 100_000
 class RuleBook:
     """Loads each rule table when a job first needs it."""
 
-    def __init__(self, read: Callable[[str], DataFrame]) -> None:
+    def __init__(self, read: Callable[[str], DataFrame], max_options: int) -> None:
         self._read = read
+        self._max_options = max_options
 
     def require_complete(self) -> None:
         """Stop a conversion before it writes anything if the market map or a required option list is missing."""
@@ -66,9 +65,9 @@ class RuleBook:
 
     @cached_property
     def _option_lists(self) -> dict[str, list[str]]:
-        options = self._table("option_lists").take(MAX_OPTIONS + 1)
-        if len(options) > MAX_OPTIONS:
-            raise ConfigurationError(f"option_lists has more than {MAX_OPTIONS:,} rows")
+        options = self._table("option_lists").take(self._max_options + 1)
+        if len(options) > self._max_options:
+            raise ConfigurationError(f"option_lists has more than {self._max_options:,} rows")
         lists = defaultdict(list)
         for option in sorted(set(options), key=lambda option: option.list_pos):
             lists[option.list_name].append(option.list_value)

@@ -3,14 +3,31 @@
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.schemas import TABLES, ddl
-from spotledger.sources.exports import read_export_folder
+from spotledger.sources.exports import list_export_folder, with_file_text
 from spotledger.sources.rules import RuleBook
 from spotledger.sources.streams import file_stream
+from spotledger.workspace import hadoop_path
+
+
+@dataclass(frozen=True)
+class Limits:
+    """The largest inputs that are held in one piece. Raise them if the machines have the memory."""
+
+    # The option lists are menus for people, and are written into query plans.
+    option_rows: int = 100_000
+    # A template is sent to every task that writes workbooks.
+    template_bytes: int = 20_000_000
+    # An export is one value, which Spark limits to 2 GB. A larger file fails alone, as unreadable_file.
+    export_bytes: int = 1 << 30
+
+
+DEFAULT_LIMITS = Limits()
 
 
 class Tables:
@@ -21,13 +38,20 @@ class Tables:
         Tables(spark, "s3a://billing/tables", sheet_rows=spark.table("ledger"))
     """
 
-    def __init__(self, spark: SparkSession, folder: str | os.PathLike, **frames: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str | os.PathLike, limits: Limits = DEFAULT_LIMITS, **frames: DataFrame
+    ) -> None:
         if unknown := frames.keys() - TABLES.keys():
             raise ValueError(f"Unknown tables: {', '.join(sorted(unknown))}")
         self.spark = spark
         self.folder = os.fspath(folder).rstrip("/")
+        self.limits = limits
         self._frames = frames
 
+    def __contains__(self, name: str) -> bool:
+        files, path = hadoop_path(self.spark, f"{self.folder}/{name}.parquet")
+        return name in self._frames or files.exists(path)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             self._frames[name] = self.spark.read.schema(ddl(TABLES[name])).parquet(f"{self.folder}/{name}.parquet")
@@ -35,7 +59,7 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same tables, except for those given."""
-        return Tables(self.spark, self.folder, **{**self._frames, **frames})
+        return Tables(self.spark, self.folder, self.limits, **{**self._frames, **frames})
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The stored table as a stream of the files that are added to it."""
@@ -43,10 +67,15 @@ class Tables:
         # A file stream takes a single file only if its path is a glob.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        """``export_files`` with each file's ``size`` instead of its text. For a folder, this opens no file."""
+        return self["export_files"].selectExpr("* EXCEPT (file_text)", "bigint(octet_length(file_text)) AS size")
+
     @cached_property
     def rules(self) -> RuleBook:
         """The station's language rules, market codes and option lists."""
-        return RuleBook(self.__getitem__)
+        return RuleBook(self.__getitem__, self.limits.option_rows)
 
 
 Source = str | os.PathLike | Tables
@@ -58,4 +87,9 @@ def open_tables(spark: SparkSession, source: Source, exports_dir: str | None = N
     With ``exports_dir``, the files in that drop folder take the place of ``export_files``.
     """
     tables = source if isinstance(source, Tables) else Tables(spark, source)
-    return tables.replacing(export_files=read_export_folder(spark, exports_dir)) if exports_dir else tables
+    if not exports_dir:
+        return tables
+    listed = list_export_folder(spark, exports_dir)
+    tables = tables.replacing(export_files=with_file_text(listed, exports_dir, tables.limits.export_bytes))
+    tables.deliveries = listed
+    return tables

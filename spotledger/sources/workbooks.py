@@ -1,6 +1,7 @@
-"""A folder of finished workbooks, read into the shape of the ``sheet_rows`` table.
+"""Finished workbooks, from a folder or from a table of their bytes, read into the shape of ``sheet_rows``.
 
-Tasks only unzip their files into texts under headings. Spark gives the cells their types.
+A zipped worksheet can't be split, so each file is streamed by one task, as literals under the run-sheet headings.
+Spark then takes back the rows of files that broke off, and gives the cells their types.
 """
 
 from __future__ import annotations
@@ -8,122 +9,170 @@ from __future__ import annotations
 import io
 import posixpath
 import zipfile
-import zlib
 from collections.abc import Iterator
-from xml.etree import ElementTree
+from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from spotledger.errors import ConfigurationError
+from spotledger.files import Folder, list_files, open_folder, spread_files
 from spotledger.functions import clock, numbers
-from spotledger.functions.dates import SPREADSHEET_EPOCH, parse_date
+from spotledger.functions.dates import from_day_number, parse_date
+from spotledger.functions.file_names import ledger_name
+from spotledger.operators import pages
+from spotledger.operators.frames import extend
 from spotledger.operators.ledger import IS_RUN_SHEET
-from spotledger.schemas import WORKBOOK_CELLS, WORKBOOK_LAYOUT, ddl
+from spotledger.schemas import WORKBOOK_CELLS, WORKBOOK_LAYOUT
+from spotledger.sources import workbook_parts
+from spotledger.sources.tables import Tables
+from spotledger.sources.workbook_parts import outline
+from spotledger.sources.workbook_rows import Cell, data_rows
 from spotledger.workspace import ship_with_tasks, stage
 
 ship_with_tasks(__name__)
 
-# A template is sent to every task that writes workbooks.
-MAX_TEMPLATE_BYTES = 20_000_000
-
 _NAMES = {column.label: column.name for column in WORKBOOK_LAYOUT} | {"Number": "spot_no"}
-_UNTYPED = {"sheet_file": "string", "row_no": "bigint", "error": "string"} | dict.fromkeys(WORKBOOK_CELLS, "string")
-_ARROW_SCHEMA = pa.schema({name: pa.int64() if name == "row_no" else pa.string() for name in _UNTYPED})
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, ValueError)
+_CELLS = pa.list_(pa.struct(dict.fromkeys(Cell._fields, pa.string())))
+_READ = pa.schema(
+    {"sheet_file": pa.string(), "source_file": pa.string(), "is_1904": pa.bool_()}
+    | {"row_no": pa.int64(), "cells": _CELLS, "rows_read": pa.int64(), "error": pa.string()}
+)
+
 
+@dataclass(frozen=True)
+class Workbooks:
+    """What was read from a set of files.
 
-def read_workbook_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The rows of the folder's run sheets, and the ``sheet_file`` and ``error`` of those that can't be read.
+    ``files`` has every ``sheet_file`` with its ``status`` (``skipped``, ``unreadable`` or ``read``) and ``error``.
+    ``rows`` has the 29 ``cells`` of each row of those that were read.
+    """
 
-    Columns are matched by heading, and missing ones are null. A formula gives the value that was saved with it.
+    files: DataFrame
+    rows: DataFrame
+
+    def saved_values(self) -> DataFrame:
+        """The rows just as they were saved: a formula without a saved value is null, and so is text among numbers."""
+        return self._typed("sheet_file", "IF(cells[{0}].formula = 'calculated', NULL, cells[{0}])", lenient=False)
+
+    def ledger_values(self) -> DataFrame:
+        """The rows under their ledger names, with formulas calculated and with dates and times typed as text read."""
+        return self._typed(ledger_name("sheet_file", "source_file"), "cells[{0}]", lenient=True)
+
+    def formulas(self) -> DataFrame:
+        """One row per formula cell, with its ``status`` and its value."""
+        names = ", ".join(map(repr, WORKBOOK_CELLS))
+        cells = self.rows.selectExpr("sheet_file", "row_no", "posexplode(cells) AS (place, cell)")
+        return cells.where("cell.formula IS NOT NULL").selectExpr(
+            "sheet_file",
+            "row_no",
+            f"array({names})[place] AS column_name",
+            "cell.formula AS status",
+            "try_cast(cell.number AS double) AS number_value",
+            "cell.text AS text_value",
+        )
+
+    def _typed(self, name: str, cell: str, lenient: bool) -> DataFrame:
+        picked = extend(self.rows, **{column: cell.format(place) for place, column in enumerate(WORKBOOK_CELLS)})
+        cells = (f"{_cell_value(column, kind, lenient)} AS {column}" for column, kind in WORKBOOK_CELLS.items())
+        return picked.selectExpr(f"{name} AS sheet_file", "row_no", *cells)
+
+
+def read_workbooks(tables: Tables, sheets_dir: str | None = None, *, loose_headings: bool = False) -> Workbooks:
+    """Read the run sheets in ``sheets_dir``, or else in ``workbook_files``. A broken file never stops the others.
+
+    Headings bind columns by their exact label, the leftmost of a repeat. With ``loose_headings`` they may be padded,
+    and a worksheet that has none of them is unreadable.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xls[xm]").load(folder)
-    files = files.selectExpr("substring_index(path, '/', -1) AS sheet_file", "content").where(IS_RUN_SHEET)
-    texts = stage(files.mapInArrow(_unzip_sheets, ddl(_UNTYPED)), "workbooks")
-    cells = (f"{_typed(name, kind)} AS {name}" for name, kind in WORKBOOK_CELLS.items())
-    rows = texts.where("error IS NULL").selectExpr("sheet_file", "row_no", *cells)
-    return rows, texts.where("error IS NOT NULL").select("sheet_file", "error")
-
-
-def read_template(spark: SparkSession, path: str) -> bytes:
-    """The content of one template workbook."""
-    file = spark.read.format("binaryFile").load(path).where(f"length <= {MAX_TEMPLATE_BYTES}").select("content").first()
-    if file is None:
-        raise ConfigurationError(f"The template {path} is empty or larger than {MAX_TEMPLATE_BYTES:,} bytes.")
-    return bytes(file.content)
-
-
-def active_sheet(book: zipfile.ZipFile) -> str:
-    """The path, within a workbook, of the sheet that it opens on."""
-    workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
-    view = workbook.find("{*}bookViews/{*}workbookView")
-    sheet = workbook.findall("{*}sheets/{*}sheet")[0 if view is None else int(view.get("activeTab", 0))]
-    link = {name.rpartition("}")[2]: value for name, value in sheet.items()}["id"]
-    links = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
-    return posixpath.join("xl", {each.get("Id"): each.get("Target") for each in links}[link]).lstrip("/")
-
-
-def sheet_cells(book: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, ElementTree.Element]]]:
-    """That sheet's rows: each one's number from 1, and its cell elements by column number from 0."""
-    number = 0
-    for _, row in ElementTree.iterparse(book.open(active_sheet(book))):
-        if row.tag.endswith("}row"):
-            number, column, cells = int(row.get("r", number + 1)), -1, {}
-            for cell in row:
-                column = _column_number(cell.get("r")) if "r" in cell.attrib else column + 1
-                cells[column] = cell
-            yield number, cells
-            row.clear()
-
-
-def _typed(text: str, kind: str) -> str:
+    folder = open_folder(tables.spark, sheets_dir) if sheets_dir else None
+    if folder:
+        files = list_files(tables.spark, folder).withColumnRenamed("name", "sheet_file")
+        chosen = spread_files(files.where(IS_RUN_SHEET)).select("sheet_file")
+    else:
+        files = tables["workbook_files"]
+        # Unzipping takes far longer than moving the zipped bytes, so every task should get some.
+        chosen = files.where(IS_RUN_SHEET).repartition(int(tables.spark.conf.get("spark.sql.shuffle.partitions")))
+    read = partial(_read_files, folder, loose_headings, workbook_parts.WORKSHEET_ROWS)
+    read = stage(chosen.mapInArrow(read, from_arrow_schema(_READ)), "workbooks")
+
+    endings = read.where("row_no IS NULL")
+    torn = endings.where("error IS NOT NULL AND rows_read > 0")
+    torn = torn.selectExpr("sheet_file", f"explode(sequence(0, shiftright(rows_read, {pages.PAGE_BITS}))) AS page")
+    rows = pages.paged(read.where("row_no > 0")).join(stage(torn, "torn-pages"), ["sheet_file", "page"], "left_anti")
+    verdicts = endings.selectExpr("sheet_file", "IF(error IS NULL, 'read', 'unreadable') AS status", "error")
+    skipped = files.where(f"NOT {IS_RUN_SHEET}").selectExpr("sheet_file", "'skipped'", "NULL")
+    return Workbooks(verdicts.union(skipped), rows.drop("page", "rows_read", "error"))
+
+
+def house_template(tables: Tables, path: str | None = None) -> bytes | None:
+    """The workbook at ``path``, or else the first in ``workbook_templates``, if there is such a table."""
+    if path:
+        return read_template(tables.spark, path, tables.limits.template_bytes)
+    first = tables["workbook_templates"].orderBy("template_file").first() if "workbook_templates" in tables else None
+    return first and _within_limit(first.template_file, bytes(first.content), tables.limits.template_bytes)
+
+
+def read_template(spark: SparkSession, path: str, max_bytes: int = 20_000_000) -> bytes:
+    """The content of one template workbook, which is sent to every task that writes workbooks."""
+    folder, name = posixpath.split(path)
+    try:
+        with open_folder(spark, folder or ".").open(name) as file:
+            return _within_limit(path, file.read(min(file.size(), max_bytes + 1)), max_bytes)
+    except OSError as error:
+        raise ConfigurationError(f"The template {path} can't be read: {error}") from error
+
+
+def _within_limit(name: str, content: bytes, max_bytes: int) -> bytes:
+    if not 0 < len(content) <= max_bytes:
+        raise ConfigurationError(f"The template {name} is empty or larger than {max_bytes:,} bytes.")
+    return content
+
+
+def _cell_value(cell: str, kind: str, lenient: bool) -> str:
+    number, text = f"try_cast({cell}.number AS double)", f"{cell}.text" if lenient else f"nullif({cell}.text, '')"
+    exact = f"try_cast({cell}.number AS decimal(38,10))"
+    if kind == "string":
+        return f"coalesce({text}, {numbers.plain_text(exact)}, {cell}.number)"
     if kind == "date":
-        serial = f"try_cast({numbers.number(text)} AS int)"
-        return f"IF({serial} BETWEEN 1 AND 2958465, date_add({SPREADSHEET_EPOCH}, {serial}), {parse_date(text)})"
-    if kind == "double":
-        return f"coalesce({numbers.number(text)}, {clock.to_day_fraction(clock.parse_time(text))})"
-    return text if kind == "string" else f"try_cast({numbers.number(text)} AS {kind})"
-
-
-def _unzip_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for name, content in zip(batch["sheet_file"].to_pylist(), batch["content"]):
-            try:
-                rows = list(_texts_by_heading(zipfile.ZipFile(io.BytesIO(content.as_py())), name))
-            except _DAMAGE as error:
-                rows = [{"sheet_file": name, "error": f"{type(error).__name__}: {error}"}]
-            yield from pa.Table.from_pylist(rows, _ARROW_SCHEMA).to_batches(10_000)
-
-
-def _texts_by_heading(book: zipfile.ZipFile, name: str) -> Iterator[dict]:
-    listed = "xl/sharedStrings.xml" in book.namelist()
-    shared = [_runs(item) for item in ElementTree.fromstring(book.read("xl/sharedStrings.xml"))] if listed else []
-
-    def text(cell: ElementTree.Element) -> str | None:
-        for child in cell:
-            if child.tag.endswith("}is"):
-                return _runs(child)
-            if child.tag.endswith("}v"):
-                return shared[int(child.text or "")] if cell.get("t") == "s" else child.text
-        return None
-
-    columns = {}
-    for number, cells in sheet_cells(book):
-        if number == 1:
-            columns = {_NAMES.get((text(cell) or "").strip()): column for column, cell in reversed(cells.items())}
-            columns.pop(None, None)
-        else:
-            values = {cell: text(cells[column]) for cell, column in columns.items() if column in cells}
-            yield {"sheet_file": name, "row_no": number - 1, **values}
-    if not columns:
+        value, typed_in = from_day_number(number, "is_1904"), parse_date(text)
+    elif kind == "double":
+        value, typed_in = number, f"coalesce({numbers.number(text)}, {clock.to_day_fraction(clock.parse_time(text))})"
+    else:
+        value = f"IF({number} % 1 = 0, try_cast({exact} AS {kind}), NULL)"
+        typed_in = f"try_cast(coalesce({number}, {numbers.number(text)}) AS {kind})"
+    return f"coalesce({value}, {typed_in})" if lenient else value
+
+
+def _read_files(
+    folder: Folder | None, loose_headings: bool, full_at: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def read(file: dict) -> Iterator[dict]:
+        """A file's rows, and then one without a number that says how the reading ended."""
+        facts, row_no, error = {"sheet_file": file["sheet_file"]}, 0, None
+        try:
+            with folder.open(file["sheet_file"]) if folder else io.BytesIO(file["content"]) as content:
+                if content.read(2) != b"PK":
+                    raise zipfile.BadZipFile("File is not a zip file")
+                contents = outline(book := zipfile.ZipFile(content))
+                facts |= {"source_file": contents.source_file, "is_1904": contents.is_1904}
+                for row_no, cells in enumerate(data_rows(book, contents, partial(_bind, loose_headings), full_at), 1):
+                    yield facts | {"row_no": row_no, "cells": cells}
+        # Damaged archives and XML fail in too many ways to list.
+        except Exception as damage:
+            error = f"{type(damage).__name__}: {damage}"
+        yield facts | {"rows_read": row_no, "error": error}
+
+    files = (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(len(batch)))
+    for rows in batched((row for file in files for row in read(file)), 2000):
+        yield pa.RecordBatch.from_pylist(rows, _READ)
+
+
+def _bind(loose: bool, headings: dict[int, Cell]) -> list[int | None]:
+    labels = {column: cell.text.strip() if loose else cell.text for column, cell in headings.items() if cell.text}
+    columns = {_NAMES[label]: column for column, label in sorted(labels.items(), reverse=True) if label in _NAMES}
+    if loose and not columns:
         raise ValueError("the first row holds no run-sheet heading")
-
-
-def _runs(item: ElementTree.Element) -> str:
-    return "".join(node.text or "" for node in item.iter() if node.tag.endswith("}t"))
-
-
-def _column_number(address: str) -> int:
-    letters = address.rstrip("0123456789")
-    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters))) - 1
+    return [columns.get(name) for name in WORKBOOK_CELLS]

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spotledger.functions.clock import DAY_SECONDS
 from spotledger.operators.exports import export_deliveries
 from spotledger.operators.frames import extend, lookup
 from spotledger.operators.run_sheet import DEFAULT_OPTIONS, SheetOptions
 from spotledger.operators.sequences import split_large_groups, value_after
 from spotledger.plans.conversion.batches import apply_deliveries, deliveries_in_force
 from spotledger.sinks.output import OutDir, Output
-from spotledger.sources.exports import stream_export_folder
+from spotledger.sources.exports import LISTING, list_export_folder, with_file_text
+from spotledger.sources.streams import file_stream
 from spotledger.sources.tables import Source, open_tables
 from spotledger.streaming.incremental import MAX_LIVE_VERSIONS, drain
 
-_EVENTS = {"source_file": "string", "micros": "bigint", "is_entry": "boolean", "id": "bigint"}
+_EVENTS = {"source_file": "string", "micros": "bigint", "is_entry": "boolean", "id": "bigint", "day": "bigint"}
 _TURNAROUND = {"delivery_id": "bigint", "source_file": "string", "entry_id": "bigint", "wait_s": "bigint"}
+FILES_PER_BATCH = 500_000
 
 
 def ingest_new_exports(
@@ -30,16 +34,19 @@ def ingest_new_exports(
     """Convert exports as they arrive, keeping ``run_sheets`` at each order's latest good delivery.
 
     Returns ``delivery_log``, which holds every delivery exactly once, however late it came and across restarts. One
-    that failed for lack of terms isn't tried again: convert it by name once they are entered.
+    that failed for lack of terms isn't tried again: convert it by name once they are entered. In
+    ``exports_dir``, a file that is dropped again under the same name is a new delivery.
     """
     tables, output = open_tables(spark, source), Output(spark, out_dir)
     tables.rules.require_complete()
     if exports_dir:
-        arriving = stream_export_folder(spark, exports_dir, files_per_batch)
+        arriving = _folder_arrivals(exports_dir, output, files_per_batch or FILES_PER_BATCH)
     else:
         arriving = tables.stream("export_files", files_per_batch)
 
     def convert(deliveries: DataFrame, _label: str) -> None:
+        if exports_dir:
+            deliveries = with_file_text(deliveries, exports_dir, tables.limits.export_bytes)
         apply_deliveries(tables, deliveries, output, options)
         output.sheets.limit_versions(MAX_LIVE_VERSIONS)
 
@@ -66,10 +73,11 @@ def stream_delivery_turnaround(
     """Match each delivery with the first terms entered for it in time. A null ``entry_id`` means that nobody has yet.
 
     Deliveries and entries are kept as one timeline per order, on which each delivery looks up the next entry. Unlike
-    a join of the two streams, that forms no pairs and lets a late entry correct an earlier answer.
+    a join of the two streams, that forms no pairs and lets a late entry correct an earlier answer. The timeline is
+    stored by day, and a micro-batch reads only the days within reach of its own.
     """
     tables, output = open_tables(spark, source), Output(spark, out_dir)
-    events = output.table("turnaround_events", _EVENTS)
+    events = output.table("turnaround_events", _EVENTS, sort_by="day")
     answers = output.table("turnaround", _TURNAROUND, ["delivery_id"])
     deliveries = export_deliveries(tables.stream("export_files", files_per_batch))
     deliveries = deliveries.selectExpr("source_file", "unix_micros(arrived_at)", "false", "delivery_id")
@@ -80,10 +88,28 @@ def stream_delivery_turnaround(
         if not events.has_label(label):
             events.upsert(arrived, label)
             events.limit_versions(MAX_LIVE_VERSIONS)
-        timelines = lookup(events.read(), arrived.select("source_file").distinct(), ["source_file"], "left_semi")
+        # At most one value per calendar day.
+        days = [row.day for row in arrived.select("day").distinct().collect()]
+        reach = range(-(-within_hours // 24) + 1)
+        affected = {day - back for day in days for back in reach}
+        near = events.read().where(F.col("day").isin({day + ahead for day in affected for ahead in reach}))
+        near = near.where(F.col("is_entry") | F.col("day").isin(affected))
+        timelines = lookup(near, arrived.select("source_file").distinct(), ["source_file"], "left_semi")
         answers.upsert(_next_entries(timelines, within_hours), label)
 
-    return drain(deliveries.union(entries).toDF(*_EVENTS), answers, answer)
+    both = deliveries.union(entries).toDF(*list(_EVENTS)[:-1])
+    return drain(extend(both, day=f"floor(micros / {DAY_SECONDS * 10**6})"), answers, answer)
+
+
+def _folder_arrivals(exports_dir: str, output: Output, files_per_batch: int) -> DataFrame:
+    """Queue the folder's files that aren't logged yet, and stream that queue.
+
+    A file stream over the folder itself would pass over empty and hidden files, and see each name only once.
+    """
+    spark, queue = output.spark, f"{output.delivery_log.path}/queue"
+    waiting = list_export_folder(spark, exports_dir).join(output.delivery_log.read(), "delivery_id", "left_anti")
+    waiting.hint("rebalance").write.option("maxRecordsPerFile", files_per_batch).parquet(queue, mode="append")
+    return file_stream(spark, 1).schema(LISTING).parquet(queue)
 
 
 def _next_entries(events: DataFrame, within_hours: int) -> DataFrame:

@@ -45,7 +45,11 @@ def keep_totals(
         totals = summarize(rows)
         if table.live_versions():
             totals = materialize(totals)
-            earlier = lookup(table.read(), totals.select(*table.key), table.key, "left_semi")
+            earlier = table.read()
+            if table.sort_by:
+                span = total(totals, [], first=f"min({table.sort_by})", last=f"max({table.sort_by})").first()
+                earlier = earlier.where(earlier[table.sort_by].between(*span))
+            earlier = lookup(earlier, totals.select(*table.key), table.key, "left_semi")
             totals = total(earlier.unionByName(totals), table.key, **merge)
         table.upsert(totals, label)
 

@@ -12,9 +12,9 @@ from spotledger.operators.language import with_rule_hits
 from spotledger.operators.overrides import with_final_language
 from spotledger.operators.pricing import BOTH_MONTHS, REVENUE_MONTH, price_groups
 from spotledger.plans import views
-from spotledger.session import setting
+from spotledger.session import own_session
 from spotledger.sinks.output import OutDir, Output
-from spotledger.sources.tables import Source, open_tables
+from spotledger.sources.tables import Source, Tables, open_tables
 from spotledger.streaming.incremental import drain, keep_totals
 
 # A pause longer than this between an order's rows starts a new load.
@@ -54,13 +54,14 @@ def stream_intake_quality(
 
     The stream's state is one row per day, mirrored in ``daily_intake``. The sliding windows are sums of those rows.
     """
-    rows = cleaning.with_drop_reason(open_tables(spark, source).stream("raw_spots", files_per_batch))
+    # Every partition of the state is a set of files to write per micro-batch, and this state is tiny at any scale.
+    few_partitions = own_session(spark, {"spark.sql.shuffle.partitions": "4"})
+    rows = Tables(few_partitions, open_tables(spark, source).folder).stream("raw_spots", files_per_batch)
+    rows = cleaning.with_drop_reason(rows)
     day = f"date_from_unix_date(int(floor(unix_seconds(landed_at) / {DAY_SECONDS}))) AS day"
     columns = {"day": "date"} | dict.fromkeys(cleaning.ROW_COUNTS, "bigint")
     table = Output(spark, out_dir).table("daily_intake", columns, ["day"])
-    # Every partition of the state is a set of files to write per micro-batch, and this state is tiny at any scale.
-    with setting(spark, "spark.sql.shuffle.partitions", "4"):
-        daily = drain(total(rows, [day], **cleaning.ROW_COUNTS), table, table.upsert, mode="update")
+    daily = drain(total(rows, [day], **cleaning.ROW_COUNTS), table, table.upsert, mode="update")
 
     windows = total(
         extend(daily, age=f"explode(sequence(0, {days - 1:d}))"),
@@ -123,7 +124,7 @@ def stream_order_loads(
         "rows_read": "sum(rows_read)",
         "spots": "sum(spots)",
     }
-    table = Output(spark, out_dir).table("order_activity", dict(rows.dtypes), ["source_file", "hour"])
+    table = Output(spark, out_dir).table("order_activity", dict(rows.dtypes), ["source_file", "hour"], sort_by="hour")
     hours = keep_totals(rows, table, lambda landed: total(landed, table.key, **merge), merge)
 
     by_hour = "OVER (PARTITION BY source_file ORDER BY hour)"

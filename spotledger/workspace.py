@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import re
 import sys
 import tempfile
 import uuid
@@ -17,14 +18,17 @@ from spotledger.errors import ConfigurationError
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session on a single machine may leave it unset, and then gets a new folder under its ``spark.local.dir``.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ConfigurationError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="spotledger-")
+        folder = tempfile.mkdtemp(prefix="spotledger-", dir=spark.conf.get("spark.local.dir", "").split(",")[0] or None)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

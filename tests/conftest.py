@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
     local = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.ui.explainMode": "simple",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.log.level": "ERROR",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
@@ -26,6 +27,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

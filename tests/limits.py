@@ -5,8 +5,7 @@ from contextlib import ExitStack, contextmanager
 import pytest
 
 from spotledger.functions import search
-from spotledger.operators import components, exports, pages, sequences, similarity, summaries
-from spotledger.session import setting
+from spotledger.operators import components, exports, pages, sequences, similarity
 from spotledger.sources import rules
 
 TINY_LIMITS = (
@@ -16,7 +15,6 @@ TINY_LIMITS = (
     (search, "FEW_NEEDLES", 2),
     (rules, "MAX_INLINE_RULES", 3),
     (exports, "RECORDS_PER_BLOCK", 4),
-    (summaries, "LABELS_PER_RECORD", 10),
     (similarity, "PARTNERS_PER_BLOCK", 2),
     (components, "EDGES_PER_TASK", 6),
 )
@@ -27,7 +25,8 @@ def settings(spark, values):
     """Change several session settings for a block."""
     with ExitStack() as stack:
         for key, value in values.items():
-            stack.enter_context(setting(spark, key, value))
+            stack.callback(spark.conf.set, key, spark.conf.get(key))
+            spark.conf.set(key, value)
         yield
 
 

@@ -27,6 +27,7 @@ _RULES = {
 }
 _ARROW_TYPES = {
     "string": pa.string(),
+    "binary": pa.binary(),
     "bigint": pa.int64(),
     "int": pa.int32(),
     "double": pa.float64(),

@@ -7,17 +7,18 @@ from decimal import Decimal
 import pytest
 
 from spotledger.errors import ConfigurationError, NoExportsError
-from spotledger.operators.run_sheet import DEFAULT_OPTIONS
+from spotledger.operators.run_sheet import DEFAULT_OPTIONS, SheetOptions
 from spotledger.plans.billing.prices import audit_sample, derived_columns
 from spotledger.plans.conversion import batches
 from spotledger.plans.conversion.close import month_end_close
-from spotledger.plans.conversion.exports import convert_exports, process_batch
+from spotledger.plans.conversion.exports import convert_exports, delivered_file_register, process_batch
 from spotledger.plans.conversion.landed import build_run_sheet, order_summary
 from spotledger.plans.conversion.reruns import convert_in_waves, resume_batch
 from spotledger.plans.intake.exports import discover_exports
 from spotledger.plans.ledger.combine import merge_into_ledger
 from spotledger.sinks.output import Output
-from spotledger.sources.tables import Tables
+from spotledger.sinks.store import VersionedTable
+from spotledger.sources.tables import Limits, Tables
 from tests.comparing import assert_matches_sql, rows_of
 from tests.samples import delivery, entry, export_text, option_lists, sheet_row, spot, write_tables
 
@@ -105,7 +106,7 @@ def test_bad_files_fail_alone_and_leave_no_spots(spark, converted):
     assert set(rows_of(output.sheets.read(), "source_file")) == {("worked.csv",), (ODD_NAME,)}
 
 
-def test_the_manifest_is_json_with_warnings_and_a_summary(converted):
+def test_the_manifest_is_json_with_warnings_and_a_summary(spark, converted):
     lines = [line for file in converted.glob("out/manifest/*/*.json") for line in file.read_bytes().splitlines()]
     [record] = [record for record in map(json.loads, lines) if record["source_file"] == "worked.csv"]
     assert record["recorded_at"] and record["output_location"].endswith("run_sheets")
@@ -121,7 +122,9 @@ def test_the_manifest_is_json_with_warnings_and_a_summary(converted):
     assert summary["date_range"] == {"earliest": "2024-12-30", "latest": "2025-08-31", "total_days": 245}
     assert summary["languages"]["final"] == {"C": 2, "E": 1, "SA": 1}
     assert summary["spots_by"]["weekday"] == {"Monday": 2, "Sunday": 1, "Tuesday": 1}
-    assert summary["spots_by"]["program"] == {"Morning": 1, "Prime": 2}
+    counts = VersionedTable.open(spark, summary["spots_by"]["media_and_program_in"]).read()
+    programs = counts.where("source_file = 'worked.csv' AND dimension = 'program'")
+    assert dict(rows_of(programs, "label", "spots")) == {"Morning": 1, "Prime": 2, None: 1}
     assert summary["terms"]["contract"] == "C1"
 
 
@@ -230,13 +233,53 @@ def test_merging_twice_leaves_the_ledger_unchanged(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_summary_with_too_many_labels_continues_in_further_records(spark, tmp_path):
+def test_an_order_has_one_summary_however_many_labels_it_has(spark, tmp_path):
     raw = [spot(row_no=row, bookingcode2=f"M{row}") for row in range(40)]
-    tables = write_tables(tmp_path, raw_spots=raw, order_terms=[entry()])
-    assert order_summary(spark, tables, tmp_path / "out").count() == 1
-    records = Output(spark, tmp_path / "out").read("summaries").collect()
-    labels = [label for record in records for label in record.summary.spots_by.media]
-    assert len(records) > 1 and sorted(labels) == sorted(f"M{row}" for row in range(40))
+    tables, output = write_tables(tmp_path, raw_spots=raw, order_terms=[entry()]), Output(spark, tmp_path / "out")
+    assert order_summary(spark, tables, output.folder).count() == 1
+    assert rows_of(output.read("summaries"), "summary.totals.total_spots") == [(40,)]
+    media = rows_of(output.read("spot_counts").where("dimension = 'media'"), "label", "spots")
+    assert media == sorted((f"M{row}", 1) for row in range(40))
+
+
+def test_a_summary_follows_formulas_that_change_what_it_counts(spark, tmp_path):
+    tables = write_tables(tmp_path, raw_spots=[spot(importo2="10")], order_terms=[entry()])
+    options = SheetOptions(formulas=[("gross_rate", "gross_rate * length_s")])
+    assert rows_of(order_summary(spark, tables, options=options), "total_gross") == [(300,)]
+
+
+def test_every_file_of_a_folder_is_registered_with_its_own_workbook_or_its_failure(spark, tmp_path):
+    good = export_text([spot(importo2="10")] * 2)
+    files = {"_rush.csv": good, ".b.csv": good, "a:b ~1.csv": good, "zero.csv": "", "huge.csv": good + "\n" * 5000}
+    (tmp_path / "drop").mkdir()
+    for name, text in files.items():
+        (tmp_path / "drop" / name).write_text(text)
+    folder = write_tables(tmp_path, order_terms=[entry(name, i) for i, name in enumerate([*files, "absent.csv"])])
+    tables, out = Tables(spark, folder, Limits(export_bytes=5000)), tmp_path / "out"
+    books = {name: f"processed_{name[:-4]}.xlsx" for name in sorted(files)[:3]}
+    failures = {"absent.csv": "file_not_found", "huge.csv": "unreadable_file", "zero.csv": "empty_file"}
+
+    assert rows_of(delivered_file_register(spark, tables, out, exports_dir=str(tmp_path / "drop"))) == [
+        *((name, None, book, f"workbooks/{book}", 2, 20) for name, book in books.items()),
+        *((name, code, None, None, 0, 0) for name, code in failures.items()),
+    ]
+    delivered = Output(spark, out).manifest.read().where("success")
+    named = rows_of(delivered, "output_location", "summary.processing.output_name")
+    assert named == [(str(file), str(file)) for file in sorted((out / "workbooks").iterdir())]
+
+
+def test_landed_orders_are_warned_of_unreadable_values(spark, tmp_path):
+    tables = Tables(spark, write_tables(tmp_path, raw_spots=[spot(importo2="1 200")], order_terms=[entry()]))
+    warnings = rows_of(batches.landed_batch(tables, tables["raw_spots"]).outcomes, "warnings")
+    assert warnings == [(["unreadable rates billed as bonus spots: 1"],)]
+
+
+def test_the_limits_on_small_inputs_can_be_set(spark, tmp_path):
+    folder = write_tables(tmp_path, workbook_templates=[{"template_file": "house.xlsx", "content": b"12345"}])
+    with pytest.raises(ConfigurationError, match="more than 5 rows"):
+        build_run_sheet(spark, Tables(spark, folder, Limits(option_rows=5)))
+    with pytest.raises(ConfigurationError, match="larger than 4 bytes"):
+        delivered_file_register(spark, Tables(spark, folder, Limits(template_bytes=4)))
 
 
 def test_formulas_see_earlier_ones_and_cannot_change_protected_columns(spark, tmp_path):

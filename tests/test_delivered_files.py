@@ -10,12 +10,14 @@ import pytest
 from spotledger.errors import ConfigurationError
 from spotledger.operators import ledger
 from spotledger.plans.conversion.landed import deliver_run_sheets, write_template_workbooks
-from spotledger.plans.ledger.combine import combine_run_sheets
+from spotledger.plans.ledger.combine import combine_run_sheets, merge_into_ledger
 from spotledger.schemas import LEDGER
 from spotledger.sinks.csv_files import write_csv_files
 from spotledger.sinks.output import Output
 from spotledger.sinks.workbook_template import load_template, plain_workbook
 from spotledger.sinks.workbooks import write_workbooks
+from spotledger.sources import workbook_parts
+from spotledger.sources.tables import Tables
 from spotledger.sources.workbooks import read_template
 from tests.comparing import rows_of
 from tests.samples import entry, option_lists, spot, write_tables
@@ -70,16 +72,43 @@ def test_csv_files_follow_the_configured_columns_and_keep_any_text(spark, tmp_pa
     assert read_csv(tmp_path / "out" / "csv" / "processed_b.csv")[1:] == [["1", "", "", "($5.00)", "", ""]]
 
 
-def test_a_long_order_continues_in_parts_and_a_shorter_delivery_replaces_them_all(spark, written, tmp_path):
+def test_an_order_is_one_file_in_sheet_order_and_a_shorter_delivery_replaces_it(spark, written, tmp_path):
     def delivered():
         return {file.stem[-2:]: [row[0] for row in read_csv(file)[1:]] for file in tmp_path.iterdir()}
 
     sheets = Output(spark, written).sheets.read()
-    receipts = write_csv_files(sheets, ["#"], str(tmp_path), rows_per_file=2)
-    assert rows_of(receipts, "part", "spots") == [(1, 1), (1, 2), (2, 2), (3, 1)]
-    assert delivered() == {"_b": ["1"], "us": ["1", "2"], "~2": ["3", "4"], "~3": ["5"]}
-    write_csv_files(sheets.where("sheet_row = 1 AND source_file != 'b.csv'"), ["#"], str(tmp_path), rows_per_file=2)
-    assert delivered() == {"_b": ["1"], "us": ["1"], "~2": [], "~3": []}
+    assert rows_of(write_csv_files(sheets.repartition(4), ["#"], str(tmp_path)), "spots") == [(1,), (5,)]
+    assert delivered() == {"_b": ["1"], "us": ["1", "2", "3", "4", "5"]}
+    write_csv_files(sheets.where("sheet_row = 1 AND source_file != 'b.csv'"), ["#"], str(tmp_path))
+    assert delivered() == {"_b": ["1"], "us": ["1"]}
+
+
+def test_writing_combining_and_merging_bill_each_spot_once_whatever_an_order_is_called(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workbook_parts, "WORKSHEET_ROWS", 1201)
+    sizes = {"huge.csv": 3000, "full.csv": 1200, "b~1.csv": 2, "a:b.csv": 2, "old/c.csv": 2, "é" * 200 + ".csv": 2}
+    raw = [spot(name, row, importo2="10") for name, size in sizes.items() for row in range(size)]
+    terms = [entry(name, i) for i, name in enumerate(sizes)]
+    tables = Tables(spark, write_tables(tmp_path, raw_spots=raw, order_terms=terms))
+    out = tmp_path / "out"
+    assert dict(rows_of(write_template_workbooks(spark, tables, out), "source_file", "spots")) == sizes
+    assert len(list((out / "workbooks").iterdir())) == len(sizes)
+    with zipfile.ZipFile(out / "workbooks" / "processed_huge.xlsx") as book:
+        assert book.testzip() is None and len(workbook_parts.outline(book).paths) == 3
+
+    combined = combine_run_sheets(spark, tables, out, sheets_dir=str(out / "workbooks"))
+    assert combined.where("spot_no != row_no - 1").isEmpty()
+    merged = merge_into_ledger(spark, tables.replacing(sheet_rows=combined), out)
+    assert rows_of(merged) == sorted((f"processed_{n[:-4]}.xlsx", "replaced", k, k, 10 * k) for n, k in sizes.items())
+
+
+def test_a_template_formula_of_its_own_is_never_saved_with_another_value(spark, tmp_path):
+    house = [{"template_file": "house.xlsx", "content": plain_workbook(29, {17: "P2*0.5", 21: "R2-T2"})}]
+    tables = write_tables(tmp_path, raw_spots=[spot(importo2="10")], order_terms=[entry()], workbook_templates=house)
+    write_template_workbooks(spark, tables, tmp_path / "out")
+    combined = combine_run_sheets(spark, tables, tmp_path / "out", sheets_dir=str(tmp_path / "out" / "workbooks"))
+    assert rows_of(combined, "gross_rate", "spot_value", "broker_fees", "station_net") == [("10", "5", "1.5", "3.5")]
+    reported = rows_of(Output(spark, tmp_path / "out").read("unsaved_formulas"), "column_name", "status")
+    assert reported == [("spot_value", "calculated"), ("station_net", "calculated")]
 
 
 def test_workbooks_read_back_as_the_run_sheets_they_were_written_from(spark, written, tmp_path):

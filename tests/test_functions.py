@@ -29,9 +29,14 @@ CASES = {
     ),
     "money cell": (numbers.amount(numbers.bare_money("x")), {"1\xa0200": 1200, " $ -5 ": -5, "N/A": None}),
     "length": (
-        numbers.sold_length(numbers.or_zero(numbers.number("x"))),
+        numbers.sold_length(numbers.or_zero(numbers.measured_length("x"))),
         {"5": 5, "14.9": 14, "22": 15, "22.5": 30, "37.5": 30, "52.5": 60, "119": 120, "-5.9": -5, "abc": 0, None: 0},
     ),
+    "length with more digits than a double holds": (
+        numbers.sold_length(numbers.measured_length("x")),
+        {"14.99999999999999999": 14, "22.49999999999999999": 15, "37.50000000000000001": 45, "37.5" + "0" * 50: 30}
+        | {"37.5" + "0" * 50 + "1": 45, "-4." + "9" * 50: -4, "2249999999999999999e-17": 15, "1.0000000e-99999999": 0},
+    ),
     "length in tens": (numbers.sold_length("x", step=10), {9.5: 9, 14.0: 10, 25.0: 20}),
     "date": (
         dates.parse_date("x"),
@@ -101,7 +106,7 @@ def test_file_stems_are_safe_and_distinct(spark):
     names = ["a b+é%25.csv", "../a.csv", ".._a.csv", "a", "a.csv", "a~2.csv", "é" * 300 + ".csv", "é" * 301 + ".csv"]
     stems = evaluate(spark, file_names.file_stem("x"), names)
     assert stems[0] == "processed_a b+é%25"
-    assert len(set(stems)) == len(names) and "processed_a~2" not in stems
+    assert len(set(stems)) == len(names) and stems[5] == "processed_a~2"
     assert all("/" not in stem and len(stem.encode()) < 230 for stem in stems)
 
 
@@ -110,10 +115,19 @@ def test_literals_keep_any_text(spark):
     assert evaluate(spark, text.literal(value), [1]) == [value]
 
 
+def standard_records(content):
+    lines = io.StringIO(content, newline="").readlines()
+    reader, start = csv.reader(lines), 0
+    for record in reader:
+        if lines[start].strip():
+            yield record
+        start = reader.line_num
+
+
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(["a", "é", " ", ",", '"', "\n", "\r\n"])).map("".join), min_size=40))
 def test_csv_text_is_read_as_the_standard_library_reads_it(spark, texts):
-    expected = [[record for record in csv.reader(io.StringIO(each, newline="")) if record] for each in texts]
+    expected = [list(standard_records(each)) for each in texts]
     parsed = f"transform({csv_text.records('x')}, line -> {csv_text.fields('line')})"
     assert evaluate(spark, parsed, texts) == expected
 

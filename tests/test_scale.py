@@ -12,15 +12,18 @@ from spotledger import workspace
 from spotledger.errors import ConfigurationError
 from spotledger.operators import components
 from spotledger.operators.frames import extend, lookup, total
+from spotledger.operators.ledger import concatenate_sheets
 from spotledger.operators.similarity import similar_sets
 from spotledger.plans import views
 from spotledger.plans.billing.prices import billing_months, price_spots
 from spotledger.plans.intake.exports import read_spot_lines
 from spotledger.plans.language.tagging import apply_language_overrides
+from spotledger.plans.models.spot_rates import predict_spot_rates
 from spotledger.plans.revenue.monthly import monthly_market_revenue
+from spotledger.sinks.output import Output
 from spotledger.sources.tables import Tables
 from tests.comparing import rows_of
-from tests.samples import delivery, entry, export_text, spot, write_tables
+from tests.samples import delivery, entry, export_text, sheet_row, spot, write_tables
 
 
 def plan_of(result, capsys, mode="formatted"):
@@ -28,6 +31,11 @@ def plan_of(result, capsys, mode="formatted"):
     return capsys.readouterr().out
 
 
+def assert_spread(result, task="spark_partition_id()", most=1250):
+    sizes = extend(result, task=task).toArrow()["task"].value_counts().field("counts").to_pylist()
+    assert sum(sizes) == 4000 and max(sizes) < most
+
+
 def run_sheet(spark, folder):
     return views.landed_run_sheet(Tables(spark, folder))
 
@@ -38,15 +46,38 @@ def test_a_single_huge_order_is_spread_over_all_tasks(spark, tmp_path, job):
     raw = [spot(row_no=row) for row in range(4000)]
     files = [delivery(1, "a.csv", export_text(raw))]
     result = job(spark, write_tables(tmp_path, raw_spots=raw, export_files=files, order_terms=[entry()]))
-    sizes = extend(result, task="spark_partition_id()").toArrow()["task"].value_counts().field("counts").to_pylist()
-    assert sum(sizes) == 4000 and max(sizes) < 1250
+    assert_spread(result)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_single_huge_sheet_is_numbered_and_priced_by_all_tasks(spark, tmp_path):
+    assert_spread(concatenate_sheets(spark.range(4000).selectExpr("'a.csv' AS source_file", "id + 1 AS sheet_row")))
+    tables = write_tables(tmp_path, sheet_rows=[sheet_row(row_no=row) for row in range(4000)])
+    predict_spot_rates(spark, tables, tmp_path)
+    assert_spread(Output(spark, tmp_path).read("predicted_rates"), "input_file_name()")
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_huge_order_stays_spread_when_a_later_version_is_read_with_it(spark, tmp_path):
+    table = Output(spark, tmp_path).table("rows", {"name": "string", "n": "bigint"}, ["name"])
+    table.upsert(spark.range(0, 4000, 1, 100).selectExpr("'huge' AS name", "id AS n"))
+    table.upsert(spark.sql("SELECT 'other' AS name, 1 AS n"))
+    assert_spread(table.read().where("name = 'huge'"), most=2000)
 
 
 def test_a_run_sheet_shuffles_its_spots_once_and_runs_no_python(spark, data_dir, set_conf, capsys):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = plan_of(run_sheet(spark, data_dir / "sf0.001"), capsys)
     assert len(re.findall(r"\) Exchange\nInput.*row_no#", plan)) == 1
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition|map_from_entries", plan)
+    assert len(re.findall(r"\) Exchange\n", plan)) <= 30
+
+
+def test_exports_are_shuffled_once_and_never_as_whole_files(spark, data_dir, set_conf, capsys):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffled = re.findall(r"\) Exchange\nInput(.*)", plan_of(read_spot_lines(spark, data_dir / "sf0.001"), capsys))
+    assert sum("_lines#" in columns for columns in shuffled) == 1
+    assert not any(re.search("file_text#|detail#|_records#", columns) for columns in shuffled)
 
 
 def test_a_report_reads_only_its_columns_and_shuffles_no_single_spots(spark, data_dir, capsys):
@@ -101,8 +132,9 @@ def test_similar_sets_are_exactly_those_that_all_pairs_give(spark, percent):
     assert rows_of(similar_sets(spark.createDataFrame(pa.table({"name": names, "item": items})), percent)) == expected
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
         workspace.shared_folder(cluster)
 

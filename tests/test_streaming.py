@@ -62,3 +62,26 @@ def test_files_are_ingested_as_they_reach_the_drop_folder(spark, tmp_path):
         log = deliveries.ingest_new_exports(spark, tables, tmp_path / "out", exports_dir=str(drop))
     outcomes = rows_of(log, "source_file", "error_code", "spots")
     assert outcomes == [("a é+%20.csv", None, 2), ("b.csv", "invalid_terms", 0)]
+
+
+def test_hidden_empty_and_corrected_files_are_deliveries_too(spark, tmp_path):
+    def ingest():
+        log = deliveries.ingest_new_exports(spark, tables, tmp_path / "out", exports_dir=str(drop))
+        return rows_of(log, "source_file", "error_code", "spots", "in_force")
+
+    tables, drop = write_tables(tmp_path, order_terms=[entry("_rush.csv", 1), entry(".b.csv", 2)]), tmp_path / "drop"
+    drop.mkdir()
+    for name, text in {"_rush.csv": export_text([spot()]), ".b.csv": export_text([spot()]), "zero.csv": ""}.items():
+        (drop / name).write_text(text)
+    hidden, empty = (".b.csv", None, 1, True), ("zero.csv", "empty_file", 0, False)
+    assert ingest() == [hidden, ("_rush.csv", None, 1, True), empty]
+    (drop / "_rush.csv").write_text(export_text([spot()] * 3))
+    assert ingest() == [hidden, ("_rush.csv", None, 1, False), ("_rush.csv", None, 3, True), empty]
+
+
+def test_a_stream_leaves_the_shared_session_as_it_is(spark, tmp_path, monkeypatch, set_conf):
+    seen, partitions = [], "spark.sql.shuffle.partitions"
+    set_conf({partitions: "7"})
+    monkeypatch.setattr(VersionedTable, "limit_versions", lambda *_: seen.append(spark.conf.get(partitions)))
+    landing.stream_intake_quality(spark, write_tables(tmp_path, raw_spots=[spot()]), tmp_path / "out")
+    assert seen == ["7"] and len(list(tmp_path.glob("out/daily_intake/_progress/state/0/[0-9]*"))) == 4

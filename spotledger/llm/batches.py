@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 SLICE_SIZE = 2 << 20
 
@@ -21,14 +22,22 @@ def map_slices(
     ``work`` returns its result's columns by name. A value is never split, so a longer one makes a longer slice.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            measure = pc.list_value_length if pa.types.is_list(batch[sized_by].type) else pc.binary_length
-            sizes = measure(batch[sized_by]).fill_null(0).to_numpy()
-            for start, stop in pairwise(run_bounds(bounds_of(sizes)[:-1] // size)):
-                yield pa.record_batch(work(batch.slice(start, stop - start)))
+            yield from (pa.record_batch(work(batch[run])) for run in _slices(batch[sized_by], size))
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(apply, schema)
+
+
+def sliced_udf(work: Callable[..., pa.Array], kind: str) -> Callable[..., Column]:
+    """A function of columns that applies ``work`` to such runs, sized by its first argument, and gives a ``kind``."""
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        slices = _slices(columns[0], SLICE_SIZE)
+        return pa.concat_arrays([work(*(column[rows] for column in columns)) for rows in slices])
+
+    # Otherwise Spark would run it once more for every filter on its result.
+    return F.arrow_udf(apply, kind).asNondeterministic()
 
 
 def flatten(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,3 +85,9 @@ def cut_up(sizes: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.nd
     owner = np.repeat(np.arange(len(sizes)), parts)
     start = ranges(np.zeros_like(parts), parts) * limit
     return owner, start, np.minimum(sizes[owner] - start, limit)
+
+
+def _slices(values: pa.Array, size: int) -> Iterator[slice]:
+    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    starts = bounds_of(measure(values).fill_null(0).to_numpy())[:-1]
+    return starmap(slice, pairwise(run_bounds(starts // size).tolist()))

@@ -18,14 +18,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spotledger.llm.batches import binary_array, bounds_of, flatten, list_array, map_slices
 from spotledger.llm.product_quantisation import CELLS_PER_STEP, Quantiser, fit_quantiser
-from spotledger.llm.rows import draw_sample
-from spotledger.llm.vectors import as_matrix, checked_vectors, unit_rows
+from spotledger.llm.rows import ID_SALT, draw_sample
+from spotledger.llm.vectors import as_matrix, checked_vectors, count_and_width, map_tiles, unit_rows
 from spotledger.operators.components import least_connected, least_roots
-from spotledger.operators.frames import extend, lookup, total
+from spotledger.operators.frames import extend, salted_lookup, total
 from spotledger.workspace import stage
 
 TILE_SIDE = 4096
@@ -33,6 +32,7 @@ VISITORS_PER_STEP = 256
 ROUNDING_SLACK = 1e-3
 
 CODED = "id long, copies long, vector {}, own int, probes array<int>, codes binary, error double"
+LINKS = "a long, b long, partners long"
 
 
 def embedding_groups(
@@ -62,13 +62,12 @@ def embedding_groups(
     """
     if not -1 <= threshold < 1 or not 1 <= codewords <= 256:
         raise ValueError("The threshold must be from -1 to below 1, and codewords from 1 to 256.")
-    vectors = checked_vectors(rows, id_col, vector_col)
-    alone = vectors.where("NOT usable").selectExpr("id", "0L AS n_links", "id AS component_id")
-    distinct = total(vectors.where("usable"), ["vector"], id="min(id)", copies="count(DISTINCT id)")
-    distinct = stage(distinct, "distinct-vectors")
-    count, dimension = distinct.selectExpr("count(*)", "max(size(vector))").first()
+    vectors = extend(checked_vectors(rows, id_col, vector_col), digest="IF(usable, sha2(string(vector), 256), NULL)")
+    alike = {"id": "min(id)", "copies": "count(DISTINCT id)", "vector": "any_value(vector)"}
+    distinct = stage(total(vectors.where("usable"), ["digest"], **alike), "distinct-vectors")
+    count, dimension = count_and_width(distinct)
     if not count:
-        return alone.withColumnRenamed("id", id_col)
+        return vectors.selectExpr(f"id AS `{id_col}`", "0L AS n_links", "id AS component_id")
 
     width, lists = -(-dimension // subspaces) * subspaces, lists or math.isqrt(count)
     sample = draw_sample(distinct, count, max(min(max_training_values // width, 64 * lists), 1)).toArrow()
@@ -78,17 +77,19 @@ def embedding_groups(
     slice_size = CELLS_PER_STEP // max(len(quantiser.centres), width) * dimension
     coded = stage(map_slices(distinct, partial(_encode, quantiser, reach), schema, "vector", slice_size), "codes")
 
-    def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, quantiser, threshold)
+    visitors = coded.selectExpr("id", "copies", "vector", "own", "explode(probes) AS part")
+    link = partial(_link_tile, quantiser, threshold)
+    links = stage(map_tiles(extend(coded, part="own"), visitors, TILE_SIDE, link, LINKS), "vector-links")
+    return _share_with_copies(vectors.select("id", "digest"), distinct, links).withColumnRenamed("id", id_col)
 
-    tiles = _tiles(coded).groupBy("list", "member_block", "visitor_block")
-    links = stage(tiles.applyInArrow(link, "a long, b long, partners long"), "vector-links")
+
+def _share_with_copies(vectors: DataFrame, distinct: DataFrame, links: DataFrame) -> DataFrame:
+    """Give every vector the links and the component of the distinct one that stood for it."""
     groups = distinct.join(total(links, ["a AS id"], partners="sum(partners)"), "id", "left")
     groups = groups.join(least_connected(links).withColumnRenamed("node", "id"), "id", "left")
-    groups = extend(groups, n_links="copies - 1 + coalesce(partners, 0)", least="coalesce(least, id)").drop("id")
-    linked = lookup(vectors.where("usable"), groups.where("n_links > 0"), ["vector"])
-    linked = linked.selectExpr("id", "coalesce(n_links, 0) AS n_links", "coalesce(least, id) AS component_id")
-    return linked.union(alone).withColumnRenamed("id", id_col)
+    groups = groups.selectExpr("digest", "copies - 1 + coalesce(partners, 0) AS others", "coalesce(least, id) AS least")
+    linked = salted_lookup(stage(vectors, "vector-digests"), groups.where("others > 0"), ["digest"], ID_SALT)
+    return linked.selectExpr("id", "coalesce(others, 0) AS n_links", "coalesce(least, id) AS component_id")
 
 
 def _radius(threshold: float) -> float:
@@ -108,34 +109,13 @@ def _encode(quantiser: Quantiser, reach: float, batch: pa.RecordBatch) -> dict:
     }
 
 
-def _tiles(coded: DataFrame) -> DataFrame:
-    """Cut each list's members and visitors into blocks, and send each block to every tile that it is a side of."""
-    visits = coded.selectExpr("id", "copies", "vector", "own", "explode(probes) AS list")
-    blocks = total(
-        visits,
-        ["list"],
-        member_blocks=f"ceil(count_if(own = list) / {TILE_SIDE})",
-        visitor_blocks=f"ceil(count(*) / {TILE_SIDE})",
-    )
-    both = extend(coded, list="own").unionByName(visits, allowMissingColumns=True)
-    # One row per list, and there are no more lists than sampled vectors.
-    both = both.join(F.broadcast(blocks.where("member_blocks > 0")), "list")
-    both = both.selectExpr("*", "explode(sequence(0, IF(codes IS NULL, member_blocks, visitor_blocks) - 1)) AS other")
-    return extend(
-        both,
-        member_block="IF(codes IS NULL, other, pmod(xxhash64(id), member_blocks))",
-        visitor_block="IF(codes IS NULL, pmod(xxhash64(id), visitor_blocks), other)",
-    ).drop("other", "member_blocks", "visitor_blocks")
-
-
-def _link_tile(tile: pa.Table, quantiser: Quantiser, threshold: float) -> pa.Table:
+def _link_tile(quantiser: Quantiser, threshold: float, members: pa.Table, visitors: pa.Table) -> pa.Table:
     """For each vector ``a`` with links in this tile: its ``partners``, and the least id ``b`` that they lead to."""
-    members, visitors = tile.filter(tile["codes"].is_valid()), tile.filter(tile["codes"].is_null())
     ids, places = np.unique(np.concatenate([members["id"].to_numpy(), visitors["id"].to_numpy()]), return_inverse=True)
     copies, partners, roots = np.zeros(len(ids)), np.zeros(len(ids)), np.arange(len(ids))
     copies[places] = np.concatenate([members["copies"].to_numpy(), visitors["copies"].to_numpy()])
 
-    centre = quantiser.centres[tile["list"][0].as_py()]
+    centre = quantiser.centres[members["part"][0].as_py()]
     stored = unit_rows(as_matrix(members["vector"], len(centre)))
     codes = flatten(members["codes"])[0].reshape(-1, len(quantiser.codebooks))
     limits = (_radius(threshold) + members["error"].to_numpy()[:, None]) ** 2

@@ -15,7 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotledger.llm.batches import cut_up, flatten, map_slices
+from spotledger.llm.batches import cut_up, flatten, sliced_udf
 from spotledger.llm.optimiser import Adam
 from spotledger.llm.rows import draw_sample, identified, utf8_bytes
 
@@ -125,15 +125,20 @@ def identify_languages(
     Texts of any length are read whole. A text that is null or has no letter is ``und`` with score 0, as is every text
     if the model knows no language. Ties go to the language that sorts first. An empty table gives no rows.
     """
+    found = identified(docs, id_col, language=language_of(text_col, model))
+    return found.select(F.col("id").alias(id_col), "language.*")
+
+
+def language_of(text_col: str, model: LanguageModel) -> Column:
+    """The same two values as one column, by which documents can be filtered where they lie."""
     names = pa.array([UNDETERMINED, *model.languages])
 
-    def identify(batch: pa.RecordBatch) -> dict:
-        chances = np.pad(model.probabilities(batch["text"]), ((0, 0), (1, 0))).clip(0, 1)
-        return {"id": batch["id"], "lang_pred": names.take(chances.argmax(axis=1)), "score": chances.max(axis=1)}
+    def identify(texts: pa.Array) -> pa.Array:
+        chances = np.pad(model.probabilities(texts), ((0, 0), (1, 0))).clip(0, 1)
+        best = names.take(chances.argmax(axis=1)), chances.max(axis=1)
+        return pa.StructArray.from_arrays(best, ["lang_pred", "score"])
 
-    texts = identified(docs, id_col, text=_lettered(text_col))
-    found = map_slices(texts, identify, "id long, lang_pred string, score double", "text")
-    return found.withColumnRenamed("id", id_col)
+    return sliced_udf(identify, "lang_pred string, score double")(_lettered(text_col))
 
 
 def _lettered(text_col: str) -> Column:

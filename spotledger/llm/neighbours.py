@@ -1,23 +1,30 @@
 """Approximate nearest neighbours by forests of random-projection trees.
 
-The vectors are dealt into shards by a hash of their id, which is even however they cluster, and the queries into
-blocks. Each shard grows its forest, answers a block of queries from it, and reranks the leaves' rows by exact distance.
-The shards' short lists are then merged per query.
+One tree, grown on a sample, divides the space into regions. A vector is stored in its region, and a query visits the
+regions that the tree's priority queue names first. Each shard of a region grows its own forest, answers a block of
+visitors from it, and reranks the leaves' rows by exact distance. The shards' short lists are then merged per query.
 """
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spotledger.llm.batches import bounds_of, ranges
+from spotledger.llm.batches import bounds_of, ranges, sliced_udf
 from spotledger.llm.projection_forest import ProjectionForest, euclidean
-from spotledger.llm.vectors import as_matrix, checked_vectors
-from spotledger.operators.frames import extend, top_rows
+from spotledger.llm.rows import draw_sample
+from spotledger.llm.vectors import as_matrix, checked_vectors, count_and_width, map_tiles
+from spotledger.operators.frames import top_rows
+from spotledger.workspace import stage
 
-# The number of components in a shard of vectors, and in a block of queries.
-SHARD_VALUES, BLOCK_VALUES = 1 << 20, 1 << 21
+# The most components in a shard of vectors, and in a block of queries.
+SHARD_VALUES = 1 << 20
+SAMPLED_PER_REGION = 512
 
 
 def nearest_neighbours(
@@ -28,41 +35,57 @@ def nearest_neighbours(
     recall: float = 0.97,
     trees: int = 48,
     leaf_size: int = 64,
+    max_training_values: int = 1 << 22,
     seed: int = 0,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
     """For each ``query_id``, the ``k`` nearest rows found, by ``rank`` from 1, with their Euclidean ``distance``.
 
-    Every row is indexed. Each shard measures against brute force how many leaves it must open to reach ``recall``, so
-    the effort follows the difficulty of the data. A query never finds the row with its own id, and always gets ``k``
-    rows if there are so many. Equal distances go to the smaller id; equal vectors take one place in the trees.
+    The regions come from a pseudo-random sample with at most ``max_training_values`` components, and every row is
+    indexed. How many regions and leaves a search must open to reach ``recall`` is measured against brute force, so the
+    effort follows the difficulty of the data. A query never finds the row with its own id, and always gets ``k`` rows
+    if there are so many. Equal distances go to the smaller id, and equal vectors take one place in the trees.
 
     Vectors that are null, empty or zero, or hold null or non-finite components, take no part on either side. Shorter
     vectors count as filled up with zeros. If either table is empty there are no rows.
     """
-    indexed, asking = (checked_vectors(side, id_col, vector_col).where("usable") for side in (rows, queries))
-    both = extend(indexed, is_query="false").unionByName(extend(asking, is_query="true"))
-    sizes = both.selectExpr("count_if(NOT is_query)", "count_if(is_query)", "coalesce(max(size(vector)), 1)")
-    n_rows, n_queries, width = sizes.first()
-    shards, blocks = 1 + n_rows * width // SHARD_VALUES, 1 + n_queries * width // BLOCK_VALUES
-
-    def search(tile: pa.Table) -> pa.Table:
-        stored, asked = (_each_id_once(tile.filter(tile["is_query"].to_numpy() == side)) for side in (False, True))
-        return _Shard(stored, width).search(asked, k, recall, trees, leaf_size, seed)
-
-    tiles = extend(
-        both.selectExpr("*", f"explode(sequence(0, IF(is_query, {shards}, {blocks}) - 1)) AS other"),
-        shard=f"IF(is_query, other, pmod(xxhash64(id), {shards}))",
-        block=f"IF(is_query, pmod(xxhash64(id), {blocks}), other)",
-    )
-    # A tile is little data and much work, so tasks mustn't be merged by size.
-    tiles = tiles.repartition(min(4 * shards * blocks, 1 << 17), "shard", "block")
-    found = tiles.groupBy("shard", "block").applyInArrow(search, "query_id long, id long, distance double")
+    stored, asked = (checked_vectors(side, id_col, vector_col).where("usable") for side in (rows, queries))
+    (count, width), (_, asked_width) = map(count_and_width, (stored, asked))
+    if not width or not asked_width:
+        return rows.sparkSession.createDataFrame([], f"query_id long, rank int, `{id_col}` long, distance double")
+    width = max(width, asked_width)
+
+    regions = 1 + 2 * count * width // SHARD_VALUES
+    sample = draw_sample(stored, count, max(min(SAMPLED_PER_REGION * regions, max_training_values // width), 1), seed)
+    sample = np.unique(as_matrix(sample.toArrow()["vector"], width), axis=0)
+    # Every region holds more than k sampled rows, so a single one is enough for a full answer.
+    random = np.random.default_rng(seed)
+    guide = ProjectionForest(sample, 1, max(-(-len(sample) // regions), 2 * k + 2), random)
+    visits = guide.leaves_for_recall(1 - (1 - recall) / 4, k, random)
+
+    stored = stage(stored.withColumn("part", sliced_udf(partial(_own_region, guide), "int")("vector")), "regions")
+    visited = sliced_udf(partial(_nearest_regions, guide, visits), "array<int>")("vector")
+    asked = stage(asked.withColumn("part", visited), "visits").withColumn("part", F.explode("part"))
+
+    def search(members: pa.Table, visitors: pa.Table) -> pa.Table:
+        return _Shard(_each_id_once(members), width).search(_each_id_once(visitors), k, recall, trees, leaf_size, seed)
+
+    found = map_tiles(stored, asked, max(SHARD_VALUES // width, 1), search, "query_id long, id long, distance double")
     best = top_rows(found, ["query_id"], ["distance", "id"], k)
     return best.select("query_id", "place", "id", "distance").toDF("query_id", "rank", id_col, "distance")
 
 
+def _own_region(guide: ProjectionForest, vectors: pa.Array) -> pa.Array:
+    return pa.array(guide.descend(as_matrix(vectors, guide.vectors.shape[1])), pa.int32())
+
+
+def _nearest_regions(guide: ProjectionForest, visits: int, vectors: pa.Array) -> pa.Array:
+    queries = as_matrix(vectors, guide.vectors.shape[1])
+    found = [[leaf for _, leaf in islice(guide.promising_leaves(query), visits)] for query in queries]
+    return pa.array(found, pa.list_(pa.int32()))
+
+
 def _each_id_once(rows: pa.Table) -> pa.Table:
     return rows.take(np.unique(rows["id"].to_numpy(), return_index=True)[1])
 
@@ -77,13 +100,11 @@ class _Shard:
         self.starts = bounds_of(self.copies)
 
     def search(self, queries: pa.Table, k: int, recall: float, trees: int, leaf_size: int, seed: int) -> pa.Table:
-        answers = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if len(self.ids) and len(queries):
-            random = np.random.default_rng(seed)
-            forest = ProjectionForest(self.vectors, trees, leaf_size, random)
-            leaves = max(forest.leaves_for_recall(recall, k, random), trees)
-            for query_id, query in zip(queries["id"].to_numpy(), as_matrix(queries["vector"], self.vectors.shape[1])):
-                answers.append(self._rerank(forest.candidates(query, leaves, k + 1), query_id, query, k))
+        random = np.random.default_rng(seed)
+        forest = ProjectionForest(self.vectors, trees, leaf_size, random)
+        leaves = max(forest.leaves_for_recall(recall, k, random), trees)
+        asked = zip(queries["id"].to_numpy(), as_matrix(queries["vector"], self.vectors.shape[1]))
+        answers = [self._rerank(forest.candidates(query, leaves, k + 1), number, query, k) for number, query in asked]
         return pa.table(list(map(np.concatenate, zip(*answers))), ["query_id", "id", "distance"])
 
     def _rerank(self, candidates: np.ndarray, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, ...]:

@@ -12,14 +12,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotledger.llm.queries import judge_languages, judge_quality, pack_documents, read_table
-from spotledger.llm.repeats import remove_repeats
+from spotledger.llm.language_id import language_of
+from spotledger.llm.quality import quality_of
+from spotledger.llm.queries import MIN_QUALITY, learn_languages, learn_quality, pack_documents, read_table
+from spotledger.llm.repeats import cut_out, mark_repeats
 from spotledger.llm.simhash import simhash_groups
 from spotledger.workspace import release_shuffles, stage
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 MIN_LANGUAGE_SCORE = 0.4
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,31 +30,32 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     The languages are learned from the documents' own ``lang``. If none has one, no language is known and all go.
     """
-    return _only(docs, judge_languages(docs).where(F.col("score") >= MIN_LANGUAGE_SCORE))
+    return _with_ids(docs).where(language_of("text", learn_languages(docs))["score"] >= MIN_LANGUAGE_SCORE)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that a classifier fitted to the folder's ``labels`` rejects. Without labels, all stay."""
-    return _only(docs, judge_quality(docs, read_table(spark, folder, "labels")).where("predicted = 1"))
+    model = learn_quality(docs, read_table(spark, folder, "labels"))
+    return _with_ids(docs).where(quality_of(docs, model) >= MIN_QUALITY)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of documents whose fingerprints are linked, keep the one with the least id."""
-    return _only(docs, simhash_groups(docs, shingle_words=4, max_distance=4).where("doc_id = component_id"))
+    copies = simhash_groups(docs, shingle_words=4, max_distance=4).where("doc_id != component_id").select("doc_id")
+    copies = stage(copies, "near-duplicates")
+    copies = copies.hint("broadcast" if copies.count() <= MAX_BROADCAST_IDS else "shuffle_hash")
+    return _with_ids(docs).join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut out what repeats 100 earlier bytes or more, and count ``n_chars`` anew. A text cut to nothing is dropped."""
-    cut = remove_repeats(docs, min_bytes=100, whole_characters=True).where("size(spans) > 0")
-    cut = stage(cut.selectExpr("doc_id", "CAST(kept AS string) AS text"), "cut-texts")
-    release_shuffles(spark)
-    changed = {
-        "text": F.coalesce(cut["text"], docs["text"]),
-        "n_chars": F.coalesce(F.length(cut["text"]), docs["n_chars"]),
-    }
-    joined = docs.join(cut.hint("shuffle_hash"), docs["doc_id"] == cut["doc_id"], "left")
-    kept = joined.where(docs["doc_id"].isNotNull() & ~cut["text"].eqNullSafe(""))
-    return kept.select(*(changed.get(name, docs[f"`{name}`"]).alias(name) for name in docs.columns))
+    rows = _with_ids(docs).select("doc_id", F.struct("*").alias("doc"))
+    rows = rows.join(mark_repeats(docs, min_bytes=100), "doc_id", "left")
+    marked_text = F.when(F.col("marks").isNotNull(), F.col("doc.text"))
+    rows = rows.withColumn("rest", cut_out(marked_text, F.col("marks"), whole_characters=True)["kept"].cast("string"))
+    shortened = F.col("doc").withField("text", F.col("rest")).withField("n_chars", F.length("rest").cast("long"))
+    rows = rows.withColumn("doc", F.when(F.col("marks").isNull(), F.col("doc")).otherwise(shortened))
+    return rows.where("marks IS NULL OR rest != ''").select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -68,5 +72,5 @@ def run_stages(spark: SparkSession, folder: str, stages: Sequence[tuple[str, Sta
     return docs
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    return docs.join(kept.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi").select(docs["*"])
+def _with_ids(docs: DataFrame) -> DataFrame:
+    return docs.where("doc_id IS NOT NULL")

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-CALIBRATION_QUERIES = 48
+CALIBRATION_QUERIES = 64
 
 
 class ProjectionForest:
@@ -21,8 +21,15 @@ class ProjectionForest:
         self.offsets = np.zeros((trees, self.first_leaf))
         self.leaves = [self._grow(tree, random) for tree in range(trees)]
 
-    def promising_leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The rows of every leaf of every tree, ordered by the squared margins by which the query misses the leaf."""
+    def descend(self, vectors: np.ndarray, tree: int = 0) -> np.ndarray:
+        """The leaf of one tree that each vector falls into."""
+        nodes = np.ones(len(vectors), np.intp)
+        for _ in range(self.first_leaf.bit_length() - 1):
+            nodes = 2 * nodes + (np.einsum("ij,ij->i", vectors, self.normals[tree, nodes]) > self.offsets[tree, nodes])
+        return nodes - self.first_leaf
+
+    def promising_leaves(self, query: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Every leaf of every tree, ordered by the sum of the squared margins by which the query misses it."""
         queue = [(0.0, tree, 1) for tree in range(len(self.leaves))]
         while queue:
             cost, tree, node = heapq.heappop(queue)
@@ -30,13 +37,13 @@ class ProjectionForest:
                 margin = float(self.normals[tree, node].dot(query) - self.offsets[tree, node])
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            yield self.leaves[tree][node - self.first_leaf]
+            yield tree, node - self.first_leaf
 
     def candidates(self, query: np.ndarray, leaves: int, at_least: int) -> np.ndarray:
         """The distinct rows in the most promising ``leaves``, and in further ones until there are ``at_least``."""
         seen = np.zeros(len(self.vectors), bool)
-        for opened, rows in enumerate(self.promising_leaves(query), 1):
-            seen[rows] = True
+        for opened, (tree, leaf) in enumerate(self.promising_leaves(query), 1):
+            seen[self.leaves[tree][leaf]] = True
             if opened >= leaves and np.count_nonzero(seen) >= min(at_least, len(seen)):
                 break
         return np.flatnonzero(seen)
@@ -47,8 +54,8 @@ class ProjectionForest:
         for row in random.permutation(len(self.vectors))[:CALIBRATION_QUERIES]:
             distances = euclidean(self.vectors, self.vectors[row])
             missing = set(np.argsort(distances, kind="stable")[1 : k + 1].tolist())
-            for opened, rows in enumerate(self.promising_leaves(self.vectors[row]), 1):
-                found = missing.intersection(rows.tolist())
+            for opened, (tree, leaf) in enumerate(self.promising_leaves(self.vectors[row]), 1):
+                found = missing.intersection(self.leaves[tree][leaf].tolist())
                 needed += [opened] * len(found)
                 if not (missing := missing - found):
                     break

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from spotledger.llm.batches import map_slices
+from spotledger.llm.batches import sliced_udf
 from spotledger.llm.optimiser import Adam
 from spotledger.llm.rows import draw_sample, identified
 from spotledger.llm.text_features import STATISTICS, TextFeatures, describe_texts
@@ -87,7 +87,7 @@ def fit_quality_model(
     """
     answers = identified(labels, id_col, answer=F.col(label_col).cast("double")).dropna()
     answers = answers.groupBy("id").agg(F.avg("answer").alias("answer"))
-    inputs = _inputs(docs, metadata, id_col, text_col)
+    inputs = identified(docs, id_col, **_inputs(docs, metadata, text_col))
     sample = _bounded_sample(inputs, answers, max_training_rows, max_training_bytes, seed)
 
     parameters = np.zeros((buckets + STATISTICS + 1, 1 + factors), np.float32)
@@ -108,13 +108,17 @@ def score_quality(docs: DataFrame, model: QualityModel, *, id_col: str = "doc_id
     Texts of any length are read whole. A null text is scored as the empty one, documents with equal text and metadata
     get equal scores, and an empty table gives no rows.
     """
+    return identified(docs, id_col, score=quality_of(docs, model, text_col)).withColumnRenamed("id", id_col)
 
-    def score(batch: pa.RecordBatch) -> dict:
-        design = model.design(describe_texts(batch["text"], model.buckets), batch["metadata"])
-        return {"id": batch["id"], "score": _sigmoid(log_odds(model.parameters, design)[0])}
 
-    scored = map_slices(_inputs(docs, model.metadata, id_col, text_col), score, "id long, score double", "text")
-    return scored.withColumnRenamed("id", id_col)
+def quality_of(docs: DataFrame, model: QualityModel, text_col: str = "text") -> Column:
+    """The same score as a column, by which documents can be filtered where they lie."""
+
+    def score(texts: pa.Array, metadata: pa.Array) -> pa.Array:
+        design = model.design(describe_texts(texts, model.buckets), metadata)
+        return pa.array(_sigmoid(log_odds(model.parameters, design)[0]))
+
+    return sliced_udf(score, "double")(*_inputs(docs, model.metadata, text_col).values())
 
 
 def log_odds(parameters: np.ndarray, design: Design) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +137,7 @@ def loss_gradient(parameters: np.ndarray, design: Design, answers: np.ndarray) -
     return _totals(design.feature, np.column_stack([error, error[:, None] * others]), len(parameters))
 
 
-def _inputs(docs: DataFrame, metadata: Sequence[str], id_col: str, text_col: str) -> DataFrame:
+def _inputs(docs: DataFrame, metadata: Sequence[str], text_col: str) -> dict[str, Column]:
     def hashed(name: str) -> Column:
         value = F.col(name)
         if isinstance(docs.schema[name].dataType, NumericType):
@@ -141,7 +145,7 @@ def _inputs(docs: DataFrame, metadata: Sequence[str], id_col: str, text_col: str
         return F.xxhash64(F.lit(name), value)
 
     text = F.coalesce(F.make_valid_utf8(text_col), F.lit(""))
-    return identified(docs, id_col, text=text, metadata=F.array(*map(hashed, metadata)).cast("array<long>"))
+    return {"text": text, "metadata": F.array(*map(hashed, metadata)).cast("array<long>")}
 
 
 def _bounded_sample(inputs: DataFrame, answers: DataFrame, max_rows: int, max_bytes: int, seed: int) -> pa.Table:

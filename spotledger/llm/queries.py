@@ -5,16 +5,16 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotledger.errors import ConfigurationError
 from spotledger.llm.bpe import Tokenizer, encode_texts, load_tokenizer
 from spotledger.llm.embedding_dedup import embedding_groups
-from spotledger.llm.language_id import fit_language_model, identify_languages
+from spotledger.llm.language_id import LanguageModel, fit_language_model, identify_languages
 from spotledger.llm.neighbours import nearest_neighbours
 from spotledger.llm.packing import pack_by_retrieval
-from spotledger.llm.quality import fit_quality_model, score_quality
+from spotledger.llm.quality import QualityModel, fit_quality_model, score_quality
 from spotledger.llm.repeats import remove_repeats
 from spotledger.llm.rows import utf8_bytes
 from spotledger.llm.sharding import assign_shards
@@ -26,6 +26,9 @@ from spotledger.workspace import new_folder, stage
 TOKENIZER_FILE = "byte_bpe_50k.json"
 MIN_QUALITY = 0.3
 SHARDS = 24
+# The documents that the two classifiers never learn from, so that they can be measured on them.
+LANGUAGE_HELD_OUT = "(crc32(string(doc_id)) % 4 = 2)"
+QUALITY_HELD_OUT = "(crc32(string(doc_id)) % 5 = 0)"
 
 # What ``warc_round_trip`` returns, in plain DuckDB SQL over the table ``pages``.
 ARCHIVED_PAGES_SQL = """
@@ -71,7 +74,10 @@ def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was held out of training."""
-    return judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    docs = read_table(spark, folder, "documents")
+    scores = score_quality(docs, learn_quality(docs, read_table(spark, folder, "labels")))
+    predicted = f"int(score >= {MIN_QUALITY}D) AS predicted"
+    return scores.selectExpr("doc_id", f"{QUALITY_HELD_OUT} AS held_out", "score", predicted)
 
 
 def hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +93,9 @@ def hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language and its probability, and whether the document was held out of training."""
-    return judge_languages(read_table(spark, folder, "documents"))
+    docs = read_table(spark, folder, "documents")
+    found = identify_languages(docs, learn_languages(docs))
+    return found.selectExpr("doc_id", f"{LANGUAGE_HELD_OUT} AS held_out", "lang_pred", "score")
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,19 +123,14 @@ def warc_round_trip(spark: SparkSession, folder: str, archive_dir: str | None =
     return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def judge_languages(docs: DataFrame) -> DataFrame:
-    """Learn languages from three quarters of the documents, and predict them for all."""
-    held_out = _fold(4) == 2
-    found = identify_languages(docs, fit_language_model(docs.where(~held_out)))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+def learn_languages(docs: DataFrame) -> LanguageModel:
+    """The language network, fitted on the documents that aren't held out."""
+    return fit_language_model(docs.where(f"NOT {LANGUAGE_HELD_OUT}"))
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Learn quality from four fifths of the labels, with a document's length as its metadata, and score all."""
-    held_out = _fold(5) == 0
-    scores = score_quality(docs, fit_quality_model(docs, labels.where(~held_out), metadata=["n_chars"]))
-    predicted = (F.col("score") >= MIN_QUALITY).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """The quality classifier, fitted on the labels that aren't held out, with a document's length as its metadata."""
+    return fit_quality_model(docs, labels.where(f"NOT {QUALITY_HELD_OUT}"), metadata=["n_chars"])
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -148,7 +151,3 @@ def standard_tokenizer(tokenizer_dir: str | None = None) -> Tokenizer:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
-def _fold(folds: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

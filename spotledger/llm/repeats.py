@@ -23,11 +23,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotledger.llm.anchors import FOUND, STRETCHES, find_stretches, match_stretches
-from spotledger.llm.batches import bounds_of, cut_up, flatten, map_slices, ranges, run_bounds
+from spotledger.llm.batches import bounds_of, cut_up, flatten, map_slices, ranges, run_bounds, sliced_udf
 from spotledger.llm.rows import identified, utf8_bytes
 from spotledger.llm.run_length_index import later_occurrences
 from spotledger.operators.frames import extend, total
@@ -45,7 +45,8 @@ LANE_WINDOWS = 412
 
 # A piece is the ``content`` of document ``id`` from ``offset`` on. It stands for all the windows that lie in it.
 PIECE = ["id", "offset"]
-RESULT = "id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
+CUT = "spans array<struct<start: long, stop: long>>, kept binary"
+_CUT = pa.struct({"spans": pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()})), "kept": pa.binary()})
 
 
 def remove_repeats(
@@ -65,13 +66,25 @@ def remove_repeats(
     Null counts as empty. A text shorter than ``min_bytes`` is kept whole even if it has copies; of longer equal texts,
     all but the first are removed in full. Matches never cross documents. An empty table gives no rows.
     """
+    texts = identified(docs, id_col, content=utf8_bytes(text_col))
+    marked = texts.join(mark_repeats(texts, min_bytes=min_bytes, id_col="id", text_col="content"), "id", "left")
+    cut = marked.withColumn("cut", cut_out("content", F.col("marks"), whole_characters))
+    return cut.selectExpr(f"id AS `{id_col}`", "bigint(length(content)) AS n_bytes", "cut.*")
+
+
+def mark_repeats(docs: DataFrame, *, min_bytes: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The first half of ``remove_repeats``: the ``marks`` of each document that has repeats, to be joined to it."""
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1.")
-    texts = identified(docs, id_col, content=utf8_bytes(text_col))
-    marks = _repeated_windows(texts, min_bytes).repartition("id")
-    marks = total(marks, ["id"], marks=f"sort_array(collect_list(array(offset, offset + windows + {min_bytes - 1})))")
-    marked = texts.join(marks.hint("shuffle_hash"), "id", "left")
-    return map_slices(marked, partial(_cut_out, whole_characters), RESULT, "content").withColumnRenamed("id", id_col)
+    runs = _repeated_windows(identified(docs, id_col, content=utf8_bytes(text_col)), min_bytes).repartition("id")
+    marks = total(runs, ["id"], marks=f"sort_array(collect_list(array(offset, offset + windows + {min_bytes - 1})))")
+    # With the hint, texts are streamed past their marks rather than sorted.
+    return marks.withColumnRenamed("id", id_col).hint("shuffle_hash")
+
+
+def cut_out(text: str | Column, marks: Column, whole_characters: bool = False) -> Column:
+    """The second half: the ``spans`` that a text's marks cover, and the bytes ``kept``."""
+    return sliced_udf(partial(_cut_texts, whole_characters), CUT)(utf8_bytes(text), marks)
 
 
 def _repeated_windows(texts: DataFrame, length: int) -> DataFrame:
@@ -153,21 +166,15 @@ def _whole_homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield shard
 
 
-def _cut_out(whole_characters: bool, batch: pa.RecordBatch) -> dict:
-    texts, all_spans, kept = batch["content"].to_pylist(), [], []
-    for text, marks in zip(texts, batch["marks"].to_pylist()):
-        spans = _merged(marks or [])
+def _cut_texts(whole_characters: bool, texts: pa.Array, marks: pa.Array) -> pa.Array:
+    results = []
+    for text, own in zip(texts.to_pylist(), marks.to_pylist()):
+        spans = _merged(own or [])
         if whole_characters:
             spans = [span for span in map(partial(_whole_characters, text), spans) if span[0] < span[1]]
         edges = [0, *(edge for span in spans for edge in span), len(text)]
-        kept.append(b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2])))
-        all_spans.append(spans)
-    return {
-        "id": batch["id"],
-        "n_bytes": [len(text) for text in texts],
-        "spans": pa.array(all_spans, pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))),
-        "kept": pa.array(kept, pa.binary()),
-    }
+        results.append((spans, b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))))
+    return pa.array(results, _CUT)
 
 
 def _merged(marks: list[list[int]]) -> list[tuple[int, int]]:

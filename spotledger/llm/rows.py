@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Spreads the rows of a hot key in a salted lookup.
+ID_SALT = "pmod(xxhash64(id), 4096)"
+
 
 def identified(rows: DataFrame, id_col: str, **columns: Column) -> DataFrame:
     """Just the ``id`` and the given columns of the rows that have an id."""

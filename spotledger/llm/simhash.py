@@ -21,9 +21,9 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from spotledger.llm.batches import map_slices, run_bounds
-from spotledger.llm.rows import identified, utf8_bytes
+from spotledger.llm.rows import ID_SALT, identified, utf8_bytes
 from spotledger.operators.components import least_connected, least_roots
-from spotledger.operators.frames import extend, lookup, total
+from spotledger.operators.frames import extend, salted_lookup, total
 from spotledger.workspace import stage
 
 HASH_SEED = 42
@@ -74,7 +74,7 @@ def group_fingerprints(printed: DataFrame, max_distance: int) -> DataFrame:
     edges = buckets.groupBy("fixed", "bucket").applyInArrow(link, "a long, b long")
     reached = distinct.join(least_connected(edges).withColumnRenamed("node", "holder"), "holder", "left")
     groups = reached.selectExpr("fingerprint", "coalesce(least, holder) AS component_id")
-    return lookup(printed, groups, ["fingerprint"], "inner")
+    return salted_lookup(printed, groups, ["fingerprint"], ID_SALT)
 
 
 def _bucketed_balls(distinct: DataFrame, radius: int) -> Iterator[DataFrame]:
@@ -91,8 +91,9 @@ def _bucketed_balls(distinct: DataFrame, radius: int) -> Iterator[DataFrame]:
         if (load := heavy.selectExpr("max(load)").first()[0]) is None:
             yield rows
             return
-        yield lookup(rows, heavy, ["bucket"], "left_anti")
-        rows = stage(lookup(rows, heavy, ["bucket"], "left_semi"), "crowded-balls")
+        rows = stage(salted_lookup(rows, heavy, ["bucket"], "pmod(holder, 4096)"), "weighed-balls")
+        yield rows.where("load IS NULL").drop("load")
+        rows = rows.where("load IS NOT NULL")
 
 
 def _fix_bits(rows: DataFrame, fixed: int, bits: int, radius: int) -> DataFrame:

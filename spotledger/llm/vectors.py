@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from spotledger.llm.rows import identified
+from spotledger.operators.frames import extend, total
 
 
 def checked_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -24,6 +26,35 @@ def checked_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return identified(rows, id_col, vector=vector, usable=(finite & not_zero).eqNullSafe(True))
 
 
+def count_and_width(vectors: DataFrame) -> tuple[int, int]:
+    """The number of vectors, and the length of the longest."""
+    return tuple(vectors.selectExpr("count(*)", "coalesce(max(size(vector)), 0)").first())
+
+
+def map_tiles(
+    members: DataFrame, visitors: DataFrame, side: int, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Bring each ``part`` of an index together with its visitors, in tiles of at most about ``side`` rows of each.
+
+    ``work`` gets a tile's members and visitors, neither of them empty. A crowded part spreads over many tiles.
+    """
+    both = extend(members, is_member="true").unionByName(extend(visitors, is_member="false"), allowMissingColumns=True)
+    blocks = f"ceil(count_if({{}}) / {side})".format
+    grids = total(both, ["part"], height=blocks("is_member"), width=blocks("NOT is_member")).where("height * width > 0")
+    # One row per part, and an index has no more parts than the bounded sample that it was fitted on has rows.
+    both = extend(both.join(F.broadcast(grids), "part"), other="explode(sequence(0, IF(is_member, width, height) - 1))")
+    place = "IF(is_member, pmod(xxhash64(id), height) * width + other, other * width + pmod(xxhash64(id), width))"
+    tiles = extend(both, tile=place).drop("height", "width", "other")
+
+    def apply(tile: pa.Table) -> pa.Table:
+        sides = [tile.filter(tile["is_member"].to_numpy() == wanted) for wanted in (True, False)]
+        return work(*sides) if all(sides) else pa.table({})
+
+    # A tile is little data and much work, so the number of tasks mustn't follow from the bytes.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tiles.repartition(tasks, "part", "tile").groupBy("part", "tile").applyInArrow(apply, schema)
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors as rows of doubles. Shorter ones are filled up with zeros."""
     if isinstance(vectors, pa.ChunkedArray):

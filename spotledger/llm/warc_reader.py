@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from spotledger.files import Folder, list_files, open_folder
 from spotledger.llm.warc_records import Archive, Record
 from spotledger.llm.warc_writer import ORIGINAL_FIELD, PAGE_FIELD
-from spotledger.operators.frames import extend, lookup
+from spotledger.operators.frames import extend, salted_lookup
 from spotledger.workspace import stage
 
 DAMAGED = "damaged"
@@ -85,7 +85,8 @@ def with_revisited_payloads(pages: DataFrame) -> DataFrame:
     """Give each revisit among ``archived_pages`` the payload of its response."""
     responses = pages.where("record_type = 'response'")
     stored = responses.selectExpr("page_id AS refers_to", "payload")
-    return responses.unionByName(lookup(pages.where("record_type = 'revisit'").drop("payload"), stored, ["refers_to"]))
+    revisits = pages.where("record_type = 'revisit'").drop("payload")
+    return responses.unionByName(salted_lookup(revisits, stored, ["refers_to"], "pmod(xxhash64(page_id), 256)"))
 
 
 def _chain_entries(splits: DataFrame, reached: DataFrame, passes: int) -> DataFrame:

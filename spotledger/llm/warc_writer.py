@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from spotledger.errors import ConfigurationError
 from spotledger.files import Folder, open_folder
-from spotledger.llm.rows import identified, utf8_bytes
+from spotledger.llm.rows import ID_SALT, identified, utf8_bytes
 from spotledger.llm.warc_records import format_record
-from spotledger.operators.frames import lookup, total
+from spotledger.operators.frames import salted_lookup, total
 from spotledger.workspace import stage
 
 # Extension fields with the id of a record's page, and of the page whose response a revisit refers to.
@@ -58,7 +58,7 @@ def write_archives(
     digests = pages.selectExpr("id", "sha2(payload, 256) AS digest", "length(payload) AS size")
     digests = stage(digests.distinct(), "digests")
     shared = total(digests.where(f"size >= {min_revisit_bytes}"), ["digest"], original="min(id)", pages="count(*)")
-    roles = lookup(digests, shared.where("pages > 1").drop("pages"), ["digest"])
+    roles = salted_lookup(digests, shared.where("pages > 1").drop("pages"), ["digest"], ID_SALT)
     payload_bytes = digests.agg(F.sum("size")).first()[0] or 0
     files = max(spark.sparkContext.defaultParallelism, -(-payload_bytes // file_bytes))
 

@@ -22,7 +22,6 @@ def answers(rows, queries, **options):
 @pytest.mark.parametrize("clusters", [1, 40])
 def test_recall_is_over_nine_tenths_and_distances_are_exact(spark, monkeypatch, clusters):
     monkeypatch.setattr(neighbours, "SHARD_VALUES", 64 * 2500)
-    monkeypatch.setattr(neighbours, "BLOCK_VALUES", 64 * 40)
     random = np.random.default_rng(clusters)
     centres = 3 * random.normal(size=(clusters, 64))
     vectors = (random.normal(size=(6000, 64)) + random.choice(centres, 6000)).astype(np.float32)

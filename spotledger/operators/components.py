@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from spotledger.operators.frames import extend, lookup, total
+from spotledger.operators.frames import extend, lookup, salted_lookup, total
 from spotledger.workspace import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -38,7 +38,8 @@ def least_connected(edges: DataFrame) -> DataFrame:
     """Each ``node`` that the integer edges ``(a, b)`` link to another, with the ``least`` node that it can reach."""
     labels = _labels(edges.selectExpr(*(f"concat(md5(string({end})), ':', {end}) AS {end}" for end in "ab")))
     labels = extend(labels, node="bigint(substring_index(node, ':', -1))")
-    return lookup(labels, total(labels, ["component"], least="min(node)"), ["component"], "inner").drop("component")
+    least = total(labels, ["component"], least="min(node)")
+    return salted_lookup(labels, least, ["component"], "pmod(xxhash64(node), 4096)").drop("component")
 
 
 def least_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

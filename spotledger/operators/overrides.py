@@ -7,6 +7,7 @@ any case. Of the matching edits whose code is on the language list, the last one
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -32,33 +33,42 @@ def read_edits(overrides: DataFrame, languages: Sequence[str]) -> DataFrame:
     )
 
 
-def match_edits(described: DataFrame, edits: DataFrame) -> DataFrame:
-    """Join each order's descriptions to the edit targets they match. Every description keeps at least one row.
+class FiledEdits(NamedTuple):
+    """Each edit target under its ``slot``, and for each order the ``sizes`` of its patterns' openings."""
 
-    Adds ``kind``, ``needle`` and ``edit``, the ``(seq, code)`` of the target's last usable edit. Exact targets are
-    found by hash and patterns by slot, so a description is never compared with all edits of a much-edited order.
-    """
+    targets: DataFrame
+    openings: DataFrame
+
+
+def file_edits(edits: DataFrame) -> FiledEdits:
+    """File exact targets by hash and patterns by slot, so that no description is compared with all of its order's."""
     patterns = "kind = 'pattern' AND needle != ''"
     targets = edits.where(f"kind = 'exact' OR {patterns}")
     targets = total(targets, TARGET_KEYS, edit="max(IF(code IS NULL, NULL, struct(seq, code)))")
     openings = total(edits.where(patterns), ["source_file"], sizes=search.opening_sizes("needle"))
-
     filed = f"IF(kind = 'exact', {_exact_slot('needle')}, {search.needle_slot('needle', 'sizes')})"
     targets = lookup(targets, openings, ["source_file"]).selectExpr(*TARGET_KEYS, "edit", f"{filed} AS slot")
+    return FiledEdits(targets, openings)
 
+
+def match_edits(described: DataFrame, edits: FiledEdits) -> DataFrame:
+    """Join each order's descriptions to the edit targets they match. Every description keeps at least one row.
+
+    Adds ``kind``, ``needle`` and ``edit``, the ``(seq, code)`` of the target's last usable edit.
+    """
     pattern_slots = f"IF(lowered IS NULL, array(), {search.text_slots('lowered', 'sizes')})"
-    probes = lookup(described, openings, ["source_file"])
+    probes = lookup(described, edits.openings, ["source_file"])
     probes = probes.selectExpr("*", "IF(sizes IS NULL, NULL, lower(description)) AS lowered")
     probes = probes.selectExpr("*", f"explode(array_prepend({pattern_slots}, {_exact_slot('description')})) AS slot")
 
     is_match = "IF(kind = 'exact', description <=> needle, contains(lowered, needle))"
-    matched = lookup(probes, targets, ["source_file", "slot"], also=is_match)
+    matched = lookup(probes, edits.targets, ["source_file", "slot"], also=is_match)
     return matched.where("slot < 0 OR kind IS NOT NULL").drop("sizes", "slot", "lowered")
 
 
 def with_final_language(
     described: DataFrame,
-    overrides: DataFrame,
+    edits: FiledEdits,
     rules: RuleBook,
     points: Mapping[str, int] = POINTS,
     spread_by: Sequence[str] = ("source_file", "description"),
@@ -70,7 +80,7 @@ def with_final_language(
     """
     detected = with_detected_language(described.select("description").distinct(), rules, points)
     tagged = lookup(described, detected.select("description", "detected_lang"), ["description"])
-    matched = match_edits(tagged, read_edits(overrides, rules.options("language")))
+    matched = match_edits(tagged, edits)
     winners = total(matched.repartition(*spread_by), tagged.columns, edit="max(edit)")
     return extend(winners, lang="coalesce(edit.code, detected_lang)", override_seq="edit.seq").drop("edit")
 

@@ -39,7 +39,9 @@ def with_page_row(rows: DataFrame, file: str = "source_file") -> DataFrame:
 
 def page_offsets(contents: DataFrame) -> DataFrame:
     """One row per page, with ``rows_before``: the spots on the earlier pages of its order."""
-    pages = extend(total(contents, PAGE_KEYS, spots="sum(spots)"), segment=f"shiftright(page, {SEGMENT_BITS})")
+    pages, segment = total(contents, PAGE_KEYS, spots="sum(spots)"), f"shiftright(page, {SEGMENT_BITS})"
+    if contents.where(f"{segment} != 0").count():
+        pages = extend(pages, segment=segment)
     return total_before(pages, ["source_file"], ["page"], "spots", "rows_before").select(*PAGE_KEYS, "rows_before")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,10 +14,10 @@ from spotledger.operators import cleaning, pages, pricing
 from spotledger.operators.formulas import HOUSE_FORMULAS, Formulas, apply_formulas
 from spotledger.operators.frames import lookup, total
 from spotledger.operators.language import POINTS, POINTS_WITH_KEYWORDS
-from spotledger.operators.overrides import with_final_language
+from spotledger.operators.overrides import FiledEdits, with_final_language
 from spotledger.schemas import STORED_SHEET, TERMS
 from spotledger.sources.rules import RuleBook
-from spotledger.workspace import materialize
+from spotledger.workspace import concurrently, materialize, stage
 
 
 @dataclass(frozen=True)
@@ -41,18 +42,31 @@ _LOOKED_UP = ("importo2", "timerange2", "description")
 
 def assemble_run_sheet(
     raw: DataFrame,
-    orders: DataFrame,
+    resolve_orders: Callable[[], DataFrame],
     prices: DataFrame,
-    overrides: DataFrame,
+    edits: FiledEdits,
     rules: RuleBook,
     options: SheetOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """One row per spot of each order in ``orders``, with the columns of ``STORED_SHEET``.
+    """One row per spot of each order that ``resolve_orders`` returns, with the columns of ``STORED_SHEET``.
 
-    ``orders`` has one row per order, with valid terms, ``agency``, ``client`` and ``delivery_id``.
+    It returns one stored row per order, with valid terms, ``agency``, ``client`` and ``delivery_id``. The orders and
+    the corrections are each resolved once, while the spots are read for their pages' contents.
     """
     spots = cleaning.with_typed_values(pages.paged(cleaning.keep_spots(raw)), options.length_step)
-    rows = pages.join_packed(spots, _page_lookups(spots, orders, prices, overrides, rules, options), _LOOKED_UP)
+    (contents, offsets), orders, prices, *filed = concurrently(
+        raw.sparkSession,
+        lambda: _read_pages(spots),
+        resolve_orders,
+        lambda: stage(prices, "net-prices"),
+        lambda: stage(edits.targets, "edit-targets"),
+        lambda: stage(edits.openings, "edit-openings"),
+    )
+    values = _page_values(contents, prices, FiledEdits(*filed), rules, options)
+    bill_code = billing.bill_code("agency", "client", "agency_flag")
+    orders = orders.selectExpr("source_file", "delivery_id", "is_preset", *TERMS, f"{bill_code} AS bill_code")
+    per_page = pages.join_pages(lookup(offsets, orders, ["source_file"], "inner"), values, "left")
+    rows = pages.join_packed(spots, per_page, _LOOKED_UP)
     rows = pricing.with_prices(cleaning.with_market(rows, rules.market_map))
 
     cells = {
@@ -70,15 +84,15 @@ def assemble_run_sheet(
     return apply_formulas(rows.selectExpr(*columns), options.formulas)
 
 
-def _page_lookups(
-    spots: DataFrame, orders: DataFrame, prices: DataFrame, overrides: DataFrame, rules: RuleBook, options: SheetOptions
-) -> DataFrame:
-    """One row per page of ``orders``, with its terms, bill code, row offset, rates, times and languages."""
+def _read_pages(spots: DataFrame) -> tuple[DataFrame, DataFrame]:
     contents = materialize(pages.page_contents(spots, *_LOOKED_UP))
-    found = with_final_language(pricing.with_rates(contents, prices), overrides, rules, options.points, pages.PAGE_KEYS)
-    packed = pages.pack(_LOOKED_UP, "exported_rate", "net_rate", "time_in", "time_out", "detected_lang", "lang")
-    values = total(cleaning.with_times(found), pages.PAGE_KEYS, packed=packed)
+    return contents, pages.page_offsets(contents)
 
-    bill_code = billing.bill_code("agency", "client", "agency_flag")
-    orders = orders.selectExpr("source_file", "delivery_id", "is_preset", *TERMS, f"{bill_code} AS bill_code")
-    return pages.join_pages(lookup(pages.page_offsets(contents), orders, ["source_file"], "inner"), values, "left")
+
+def _page_values(
+    contents: DataFrame, prices: DataFrame, edits: FiledEdits, rules: RuleBook, options: SheetOptions
+) -> DataFrame:
+    """One row per page, with its rates, times and languages ``packed``."""
+    found = with_final_language(pricing.with_rates(contents, prices), edits, rules, options.points, pages.PAGE_KEYS)
+    packed = pages.pack(_LOOKED_UP, "exported_rate", "net_rate", "time_in", "time_out", "detected_lang", "lang")
+    return total(cleaning.with_times(found), pages.PAGE_KEYS, packed=packed)

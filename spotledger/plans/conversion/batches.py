@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -22,17 +23,22 @@ from spotledger.plans import views
 from spotledger.schemas import RAW_COLUMNS
 from spotledger.sinks.output import Output
 from spotledger.sources.tables import Tables
-from spotledger.workspace import materialize, staged
+from spotledger.workspace import concurrently, materialize, stage, staged
 
 _FILE_FACTS = ["source_file", *exports.ARRIVAL_ORDER, "agency", "client", "column_count", "missing_columns"]
 
 
-@dataclass(frozen=True)
+@dataclass
 class Batch:
-    """Raw ``rows``, and their ``outcomes``: one row per file with its verdict, its parties and its terms."""
+    """Raw ``rows``, and how to ``judge`` their files."""
 
     rows: DataFrame
-    outcomes: DataFrame
+    judge: Callable[[], DataFrame]
+
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """One row per file with its verdict, its parties and its terms, worked out on first use."""
+        return stage(self.judge(), "outcomes")
 
 
 def judge_exports(tables: Tables, expected: DataFrame | None = None) -> DataFrame:
@@ -51,20 +57,20 @@ def export_batch(
     """
     unwanted = exports.superseded_deliveries(tables.deliveries) if unwanted is None else unwanted
     with staged(_parse(files, unwanted), "export-records") as records:
-        yield Batch(records.where("row_no > 0"), materialize(_judge_records(tables, records, expected)))
+        yield Batch(records.where("row_no > 0"), lambda: _judge_records(tables, records, expected))
 
 
 def landed_batch(tables: Tables, rows: DataFrame) -> Batch:
     """Judge the orders of landed rows. They have no layout left to check."""
     files = with_parties(audit_rows(rows, ["source_file"]), tables["order_headers"])
     files = extend(files, delivery_id="bigint(NULL)", column_count=str(len(RAW_COLUMNS)), missing_columns="''")
-    return Batch(rows, materialize(judge(files, views.checked_terms(tables))))
+    return Batch(rows, lambda: judge(files, views.checked_terms(tables)))
 
 
 def write_sheets(tables: Tables, batch: Batch, output: Output, options: SheetOptions) -> DataFrame:
     """Store the run sheets of a batch that has one file per order, each in place of its order's earlier sheet."""
     rows = batch.rows.select("source_file", "row_no", *RAW_COLUMNS)
-    return output.sheets.upsert(views.run_sheet_of(tables, rows, batch.outcomes.where("success"), options))
+    return output.sheets.upsert(views.run_sheet_of(tables, rows, lambda: batch.outcomes.where("success"), options))
 
 
 def record_outcomes(
@@ -79,8 +85,11 @@ def record_outcomes(
         files = receipts.selectExpr("source_file", "location", "location AS output_name")
         outcomes = batch.outcomes.join(files, "source_file", "left")
     tally = materialize(tally_spots(sheets))
-    output.spot_counts.upsert(media_and_program_counts(tally))
-    summaries = extend(summarize_orders(tally, outcomes.where("success"), output.spot_counts.path), success="true")
+    summaries, _ = concurrently(
+        output.spark,
+        lambda: extend(summarize_orders(tally, outcomes.where("success"), output.spot_counts.path), success="true"),
+        lambda: output.spot_counts.upsert(media_and_program_counts(tally)),
+    )
     records = extend(
         lookup(outcomes, summaries, ["source_file", "success"]),
         attempt=f"{attempt:d}",
@@ -108,7 +117,7 @@ def apply_deliveries(
                 page = f"shiftright(row_no, {pages.PAGE_BITS})"
                 won = winners.selectExpr("delivery_id", "true AS won")
                 rows = salted_lookup(batch.rows, won, ["delivery_id"], page).where("won")
-                write_sheets(tables, Batch(rows, winners), output, options)
+                write_sheets(tables, Batch(rows, lambda: winners), output, options)
 
         orders = good.select("source_file", "is_preset", "agency_fee").distinct()
         priced = price_groups(cleaning.keep_spots(batch.rows), orders, views.net_prices(tables), ["delivery_id"])

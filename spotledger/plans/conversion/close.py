@@ -66,5 +66,5 @@ def _both_routes(exported: batches.Batch, landed: batches.Batch) -> batches.Batc
     still_landed = landed.outcomes.join(replaced, "source_file", "left_anti")
     return batches.Batch(
         rows_without(exported, twice.where("NOT success")).union(rows_without(landed, replaced)),
-        exported.outcomes.unionByName(still_landed, allowMissingColumns=True),
+        lambda: exported.outcomes.unionByName(still_landed, allowMissingColumns=True),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from spotledger.plans.conversion.landed import store_landed_sheets
 from spotledger.plans.language.tagging import description_review
 from spotledger.sinks.output import OutDir, Output
 from spotledger.sources.tables import Source, open_tables
+from spotledger.workspace import stage
 
 _ORDER_HASH = "xxhash64(source_file)"
 
@@ -42,7 +44,7 @@ def convert_in_waves(
     attempt = total(recorded, [], attempt="coalesce(max(attempt), 0) + 1").first().attempt
     for in_wave in _wave_conditions(pending, waves)[:stop_after]:
         wave = batches.landed_batch(tables, raw.where(in_wave))
-        wave = batches.Batch(wave.rows, wave.outcomes.join(recorded, "source_file", "left_anti"))
+        wave = batches.Batch(wave.rows, partial(wave.judge().join, recorded, "source_file", "left_anti"))
         batches.record_outcomes(wave, batches.write_sheets(tables, wave, output, options), output, attempt)
 
     stored = total(output.sheets.read(), ["source_file"], spots="count(*)", total_gross=money_sum("gross_rate"))
@@ -80,7 +82,7 @@ def review_and_rerun(
     output.publish("review_rates", gross_up_worklist(spark, uncorrected))
 
     corrected = edits.select("source_file").union(net_rates.select("source_file")).distinct()
-    orders = views.landed_orders(tables).join(corrected, "source_file")
+    orders = partial(stage, views.landed_orders(tables).join(corrected, "source_file"), "orders")
     second = output.sheets.upsert(views.run_sheet_of(tables, tables["raw_spots"], orders, options))
 
     spot, cells = ["source_file", "row_no"], {"lang": "lang", "gross_rate": "gross", "broker_fees": "fees"}

@@ -48,7 +48,7 @@ def rule_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Count what each rule matches, and how often it loses to other rules or is overruled by an edit."""
     tables = open_tables(spark, source)
     described = views.described_spots(tables, "source_file").drop("first_row_no")
-    tagged = with_final_language(described, tables["language_overrides"], tables.rules)
+    tagged = with_final_language(described, views.language_edits(tables), tables.rules)
     used = total(
         extend(language.with_rule_hits(tagged, tables.rules), rule="explode_outer(hits)"),
         ["rule.rule_id AS rule_id"],

@@ -34,7 +34,7 @@ def apply_language_overrides(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     spots = pages.paged(views.typed_spots(tables))
     described = pages.page_contents(spots, "description").drop("spots")
-    edits = tables["language_overrides"]
+    edits = views.language_edits(tables)
     found = overrides.with_final_language(described, edits, tables.rules, spread_by=pages.PAGE_KEYS)
     tagged = lookup(spots, found, described.columns, "inner")
     return tagged.select("source_file", "row_no", "detected_lang", "lang", "override_seq")
@@ -44,7 +44,7 @@ def language_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Count each order's spots per language, as detected and after edits, to confirm the edits before converting."""
     tables = open_tables(spark, source)
     described = views.described_spots(tables, "source_file").drop("first_row_no")
-    tagged = overrides.with_final_language(described, tables["language_overrides"], tables.rules)
+    tagged = overrides.with_final_language(described, views.language_edits(tables), tables.rules)
     return total(
         tagged.selectExpr("*", "explode(array_distinct(array(detected_lang, lang))) AS code"),
         ["source_file", "code"],
@@ -72,7 +72,7 @@ def override_impact(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     edits = overrides.read_edits(tables["language_overrides"], tables.rules.options("language"))
     described = views.described_spots(tables, "source_file").drop("first_row_no")
-    matches = materialize(overrides.match_edits(described, edits).where("kind IS NOT NULL"))
+    matches = materialize(overrides.match_edits(described, overrides.file_edits(edits)).where("kind IS NOT NULL"))
 
     matched = total(matches, overrides.TARGET_KEYS, descriptions="count(*)", spots_matched="sum(spots)")
     winners = total(matches.where("edit IS NOT NULL"), described.columns, edit="max(edit)")

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from spotledger.functions.dates import parse_date
 from spotledger.operators import cleaning, ledger, pages, pricing, summaries, terms
 from spotledger.operators.frames import extend, lookup, sieve, total
-from spotledger.operators.overrides import with_final_language
+from spotledger.operators.overrides import FiledEdits, file_edits, read_edits, with_final_language
 from spotledger.operators.run_sheet import DEFAULT_OPTIONS, SheetOptions, assemble_run_sheet
 from spotledger.sources.tables import Tables
-from spotledger.workspace import materialize
+from spotledger.workspace import concurrently, materialize, stage
 
 
 def typed_spots(tables: Tables) -> DataFrame:
@@ -41,6 +41,11 @@ def net_prices(tables: Tables) -> DataFrame:
     return terms.net_prices(tables["net_rates"])
 
 
+def language_edits(tables: Tables) -> FiledEdits:
+    """The language edits, ready to be matched with descriptions."""
+    return file_edits(read_edits(tables["language_overrides"], tables.rules.options("language")))
+
+
 def checked_terms(tables: Tables) -> DataFrame:
     """The terms in force, with the result of checking them."""
     return terms.check_terms(current_terms(tables), net_prices(tables), tables.rules.options("sales_person"))
@@ -57,10 +62,10 @@ def billed_groups(tables: Tables, by: Sequence[str], **measures: str) -> DataFra
 
 
 def run_sheet_of(
-    tables: Tables, raw: DataFrame, orders: DataFrame, options: SheetOptions = DEFAULT_OPTIONS
+    tables: Tables, raw: DataFrame, resolve_orders: Callable[[], DataFrame], options: SheetOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """The run sheet of the given rows and orders, under the rules and corrections in ``tables``."""
-    return assemble_run_sheet(raw, orders, net_prices(tables), tables["language_overrides"], tables.rules, options)
+    return assemble_run_sheet(raw, resolve_orders, net_prices(tables), language_edits(tables), tables.rules, options)
 
 
 def landed_orders(tables: Tables) -> DataFrame:
@@ -70,21 +75,26 @@ def landed_orders(tables: Tables) -> DataFrame:
 
 def landed_run_sheet(tables: Tables, options: SheetOptions = DEFAULT_OPTIONS) -> DataFrame:
     """The run sheet of all landed orders that can be billed."""
-    return run_sheet_of(tables, tables["raw_spots"], landed_orders(tables), options)
+    return run_sheet_of(tables, tables["raw_spots"], lambda: stage(landed_orders(tables), "orders"), options)
 
 
-def landed_tally(tables: Tables, orders: DataFrame, options: SheetOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """The tally of those ``orders``' landed run sheets. Raw values are counted first, and only the counts converted."""
+def landed_tally(tables: Tables, options: SheetOptions = DEFAULT_OPTIONS) -> tuple[DataFrame, DataFrame]:
+    """The tally of the landed run sheet, and its orders. Raw values are counted, and only the counts converted."""
     summarized = {*summaries.LINE_COLUMNS, "air_date", "media", "program"}
     if any(name.lower() in summarized for name, _ in options.formulas):
-        return materialize(summaries.tally_spots(landed_run_sheet(tables, options)))
-    raw = summaries.tally_spots(typed_spots(tables), ["importo2", "nome2", "description"], "dateschedule")
-    raw = materialize(lookup(raw, orders.select("source_file", "is_preset", "agency_fee"), ["source_file"], "inner"))
-    lines = pricing.with_rates(raw.where("dimension = 'line'"), net_prices(tables))
-    lines = with_final_language(lines, tables["language_overrides"], tables.rules, options.points)
-    lines = pricing.with_prices(cleaning.with_market(lines, tables.rules.market_map))
+        return materialize(summaries.tally_spots(landed_run_sheet(tables, options))), valid_orders(tables)
+    line = ["importo2", "nome2", "description"]
+    raw, orders = concurrently(
+        tables.spark,
+        lambda: materialize(summaries.tally_spots(typed_spots(tables), line, "dateschedule")),
+        lambda: stage(valid_orders(tables), "orders"),
+    )
+    raw = lookup(raw, orders.select("source_file", "is_preset", "agency_fee"), ["source_file"], "inner")
+    lines = with_final_language(raw.where("dimension = 'line'"), language_edits(tables), tables.rules, options.points)
+    lines = pricing.with_prices(pricing.with_rates(lines, net_prices(tables)))
+    lines = extend(cleaning.with_market(lines, tables.rules.market_map), dimension="'line'")
     others = extend(raw.where("dimension != 'line'"), air_date=parse_date("dateschedule"))
-    return others.unionByName(lines, allowMissingColumns=True)
+    return others.unionByName(lines, allowMissingColumns=True), orders
 
 
 def priced_spots(tables: Tables) -> DataFrame:

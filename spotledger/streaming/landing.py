@@ -39,7 +39,7 @@ def stream_language_revenue(
         groups = price_groups(spots, orders, prices, [*BOTH_MONTHS, "description"], aired_s="sum(length_s)")
         groups = extend(groups, revenue_month=REVENUE_MONTH, bonus_spots="IF(spot_type = 'BNS', spots, 0)")
         described = total(groups, ["source_file", "description", "revenue_month"], **sums)
-        return total(with_final_language(described, tables["language_overrides"], tables.rules), list(key), **sums)
+        return total(with_final_language(described, views.language_edits(tables), tables.rules), list(key), **sums)
 
     spots = cleaning.with_typed_values(cleaning.keep_spots(tables.stream("raw_spots", files_per_batch)))
     spots = spots.select("source_file", "importo2", "air_date", "description", "length_s")

@@ -7,11 +7,13 @@ import re
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.errors import ConfigurationError
@@ -61,6 +63,14 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         files.delete(own_folder, True)
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """The results of independent steps, run side by side so that the cluster isn't idle during the small ones."""
+    shared_folder(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Have Spark drop the shuffle files of plans that are no longer in use, which it does only after a collection."""
     gc.collect()

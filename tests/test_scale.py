@@ -70,7 +70,7 @@ def test_a_run_sheet_shuffles_its_spots_once_and_runs_no_python(spark, data_dir,
     plan = plan_of(run_sheet(spark, data_dir / "sf0.001"), capsys)
     assert len(re.findall(r"\) Exchange\nInput.*row_no#", plan)) == 1
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition|map_from_entries", plan)
-    assert len(re.findall(r"\) Exchange\n", plan)) <= 30
+    assert len(re.findall(r"\) Exchange\n", plan)) <= 16
 
 
 def test_exports_are_shuffled_once_and_never_as_whole_files(spark, data_dir, set_conf, capsys):

@@ -89,21 +89,20 @@ def compile_arcs(size: int, alphabet: Sequence[int], merges: Sequence[tuple[int,
 def compile_labels(size: int, tokens: Mapping[bytes, int]) -> Labels:
     """An Aho-Corasick automaton of the tokens' bytes, with every failure transition resolved."""
     prefixes = sorted({token[:stop] for token in tokens for stop in range(len(token) + 1)}, key=lambda p: (len(p), p))
-    children: dict[bytes, list[tuple[int, int]]] = {prefix: [] for prefix in prefixes}
-    for node, prefix in enumerate(prefixes[1:], 1):
-        children[prefix[:-1]].append((prefix[-1], node))
-
     rows, pages = np.zeros((len(prefixes), 256 // BYTE_PAGE), np.int32), np.zeros((len(prefixes), BYTE_PAGE), np.int32)
     fallback, longest, shorter, length = [0] * len(prefixes), [-1] * len(prefixes), [-1] * size, [0] * size
+    # In this order, the children of each node follow those of the node before it.
+    child = 1
     for node, prefix in enumerate(prefixes):
         rows[node], longest[node] = rows[fallback[node]], longest[fallback[node]]
         if (token := tokens.get(prefix)) is not None:
             shorter[token], longest[node], length[token] = longest[node], token, len(prefix)
-        for byte, child in children[prefix]:
-            place, cell = divmod(byte, BYTE_PAGE)
+        while child < len(prefixes) and prefixes[child][:-1] == prefix:
+            place, cell = divmod(prefixes[child][-1], BYTE_PAGE)
             pages[child] = pages[rows[node, place]]
             fallback[child] = int(pages[child, cell])
             pages[child, cell] = rows[node, place] = child
+            child += 1
     return Labels(rows, pages, np.array(longest), np.array(shorter), np.array(length))
 
 

@@ -7,8 +7,11 @@ the summed vectors and the sum of their squares, which takes time in proportion
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import cycle, islice
 from typing import NamedTuple
 
@@ -60,7 +63,8 @@ class QualityModel:
             (np.repeat(np.arange(size), len(self.metadata)), hashes % self.buckets, np.ones(len(hashes))),
             (doc, self.buckets + column, dense.ravel()),
         )
-        return Design(size, *map(np.concatenate, zip(*parts)))
+        kinds = np.int32, np.int32, np.float32
+        return Design(size, *(np.concatenate(part, dtype=kind) for part, kind in zip(zip(*parts), kinds)))
 
 
 def fit_quality_model(
@@ -89,17 +93,14 @@ def fit_quality_model(
     answers = answers.groupBy("id").agg(F.avg("answer").alias("answer"))
     inputs = identified(docs, id_col, **_inputs(docs, metadata, text_col))
     sample = _bounded_sample(inputs, answers, max_training_rows, max_training_bytes, seed)
+    fit = partial(_fit, metadata=tuple(metadata), buckets=buckets, factors=factors, steps=steps, seed=seed)
 
-    parameters = np.zeros((buckets + STATISTICS + 1, 1 + factors), np.float32)
-    if not len(sample):
-        return QualityModel(tuple(metadata), buckets, np.zeros(STATISTICS), np.ones(STATISTICS), parameters)
-    batches = sample.combine_chunks().to_batches(-(-len(sample) // -(-len(sample) // BATCH_DOCS)))
-    described = [describe_texts(batch["text"], buckets) for batch in batches]
-    statistics = np.concatenate([texts.statistics for texts in described])
-    model = QualityModel(tuple(metadata), buckets, statistics.mean(axis=0), statistics.std(axis=0) + 0.02, parameters)
-    designs = [model.design(texts, batch["metadata"]) for texts, batch in zip(described, batches)]
-    _train(parameters, designs, [batch["answer"].to_numpy() for batch in batches], steps, seed)
-    return model
+    def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"model": [pickle.dumps(vars(fit(list(batches))))]})
+
+    # The sample and its features stay in an executor, and only the parameters come back.
+    fitted = sample.repartition(1).mapInArrow(fit_in_task, "model binary").collect()
+    return QualityModel(**pickle.loads(fitted[0].model)) if fitted else fit([])
 
 
 def score_quality(docs: DataFrame, model: QualityModel, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -148,22 +149,37 @@ def _inputs(docs: DataFrame, metadata: Sequence[str], text_col: str) -> dict[str
     return {"text": text, "metadata": F.array(*map(hashed, metadata)).cast("array<long>")}
 
 
-def _bounded_sample(inputs: DataFrame, answers: DataFrame, max_rows: int, max_bytes: int, seed: int) -> pa.Table:
+def _bounded_sample(inputs: DataFrame, answers: DataFrame, max_rows: int, max_bytes: int, seed: int) -> DataFrame:
     """Rows are chosen by their sizes alone, so that only the chosen texts move."""
     sized = inputs.selectExpr("id", "octet_length(text) AS size").join(answers, "id")
     sized = stage(sized, "labelled-sizes").where(f"size <= {max_bytes}")
     drawn = draw_sample(sized, sized.count(), max_rows, seed).toArrow()
     chosen = inputs.sparkSession.createDataFrame(drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= max_bytes))
-    return inputs.join(F.broadcast(chosen.distinct()), "id").toArrow().sort_by("turn")
+    return inputs.join(F.broadcast(chosen.distinct()), "id")
+
+
+def _fit(
+    sample: list[pa.RecordBatch], metadata: tuple[str, ...], buckets: int, factors: int, steps: int, seed: int
+) -> QualityModel:
+    parameters = np.zeros((buckets + STATISTICS + 1, 1 + factors), np.float32)
+    if not (size := sum(map(len, sample))):
+        return QualityModel(metadata, buckets, np.zeros(STATISTICS), np.ones(STATISTICS), parameters)
+    batches = pa.Table.from_batches(sample).sort_by("turn").to_batches(math.ceil(size / math.ceil(size / BATCH_DOCS)))
+    described = [describe_texts(batch["text"], buckets) for batch in batches]
+    statistics = np.concatenate([texts.statistics for texts in described])
+    model = QualityModel(metadata, buckets, statistics.mean(axis=0), statistics.std(axis=0) + 0.02, parameters)
+    designs = (model.design(texts, batch["metadata"]) for texts, batch in zip(described, batches))
+    _train(parameters, zip(designs, (batch["answer"].to_numpy() for batch in batches)), steps, seed)
+    return model
 
 
-def _train(parameters: np.ndarray, designs: list[Design], answers: list[np.ndarray], steps: int, seed: int) -> None:
+def _train(parameters: np.ndarray, examples: Iterable[tuple[Design, np.ndarray]], steps: int, seed: int) -> None:
     """Each step touches only its batch's features. Those that no batch has stay zero, and so have no effect."""
     random, batches = np.random.default_rng(seed), []
-    for design, answer in zip(designs, answers):
+    for design, answer in examples:
         used, renumbered = np.unique(design.feature, return_inverse=True)
         parameters[used, 1:] = random.normal(0, 0.01, parameters[used, 1:].shape)
-        batches.append((used, design._replace(feature=renumbered), answer))
+        batches.append((used, design._replace(feature=renumbered.astype(np.int32)), answer))
     optimiser = Adam([parameters], 0.02, steps)
     for used, design, answer in islice(cycle(batches), steps):
         own = parameters[used]

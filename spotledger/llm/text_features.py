@@ -69,7 +69,8 @@ def describe_texts(texts: pa.Array, buckets: int) -> TextFeatures:
         np.bincount(pair_holder, pair_counts - 1, len(texts)) * per_word,
         np.bincount(doc[follows], hashes[follows] == hashes[follows + 1], len(texts)) * per_word,
     )
-    return TextFeatures(holder, bucket, np.sqrt(counts * per_word[holder]), np.column_stack(statistics))
+    values = np.sqrt(counts * per_word[holder], dtype=np.float32)
+    return TextFeatures(holder.astype(np.int32), bucket.astype(np.int32), values, np.column_stack(statistics))
 
 
 def _count(doc: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -22,12 +22,8 @@ MULTIPLIER = 0x9E3779B97F4A7C15
 HASH_BLOCK = 1 << 14
 
 
-def find_stretches(length: int, gram: int, buckets: int, crowd: int, pieces: pa.RecordBatch) -> dict:
-    """The stretches of some pieces, packed into one value per bucket of anchors.
-
-    An anchor that is crowded in these pieces alone sends just one stretch to its bucket, to say so. Its others go to
-    a bucket of these pieces' own, so that no bucket gathers a hot anchor.
-    """
+def find_stretches(length: int, gram: int, pieces: pa.RecordBatch) -> np.ndarray:
+    """The stretches of some pieces, for windows of ``length`` bytes and anchors made of ``gram`` bytes."""
     data, bounds = flatten(pieces["content"])
     starts, anchors, tied = _anchor_changes(data, length, gram)
     cuts = np.sort(np.concatenate([starts, bounds, bounds[1:] - length + 1]))
@@ -42,17 +38,21 @@ def find_stretches(length: int, gram: int, buckets: int, crowd: int, pieces: pa.
     stretches["anchor"], stretches["flags"] = _scrambled(anchors[change]), tied[change] * PERIODIC
     stretches["id"], stretches["offset"] = pieces["id"].to_numpy()[piece], pieces["offset"].to_numpy()[piece]
     stretches["skip"], stretches["windows"] = start - bounds[piece], windows
-    stretches = stretches.take(np.argsort(stretches["anchor"]))
+    return stretches
 
-    runs = run_bounds(stretches["anchor"])
-    aside = np.repeat(np.diff(runs) > crowd, np.diff(runs))
-    stretches["flags"][aside] |= CROWDED
-    aside[runs[:-1]] = False
-    own_bucket = -1 - (_piece_hashes(stretches[:1]) >> 1).view(np.int64)
-    bucket = np.where(aside, own_bucket, ((stretches["anchor"] >> 32) * buckets >> 32).view(np.int64))
-    order = np.argsort(aside, kind="stable")
+
+def deal_stretches(stretches: np.ndarray, buckets: int, hot: np.ndarray) -> dict:
+    """Pack stretches into one value per bucket of anchors.
+
+    Those of a ``hot`` anchor are crowded without being counted, so they needn't meet, and go by their piece instead.
+    """
+    is_hot = np.searchsorted(hot, stretches["anchor"], "right") > np.searchsorted(hot, stretches["anchor"])
+    stretches["flags"][is_hot] |= CROWDED
+    bucket = (np.where(is_hot, _scrambled(_piece_hashes(stretches)), stretches["anchor"]) >> 32) * buckets >> 32
+    order = np.argsort(bucket)
     bounds = run_bounds(bucket[order])
-    return {"bucket": bucket[order[bounds[:-1]]], "stretches": binary_array(stretches.take(order), bounds)}
+    packed = binary_array(stretches.take(order), bounds)
+    return {"bucket": bucket[order[bounds[:-1]]].view(np.int64), "stretches": packed}
 
 
 def match_stretches(bucket: pa.Table, crowd: int) -> pa.Table:

@@ -17,7 +17,7 @@ Hashes only decide where a window goes. Whether it is a repeat is always decided
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from itertools import pairwise
 
@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotledger.llm.anchors import FOUND, STRETCHES, find_stretches, match_stretches
+from spotledger.llm.anchors import FOUND, STRETCHES, deal_stretches, find_stretches, match_stretches
 from spotledger.llm.batches import bounds_of, cut_up, flatten, map_slices, ranges, run_bounds, sliced_udf
 from spotledger.llm.rows import identified, utf8_bytes
 from spotledger.llm.run_length_index import later_occurrences
@@ -37,7 +37,12 @@ from spotledger.workspace import release_shuffles, stage
 PIECE_WINDOWS = 1 << 14
 # An anchor with more stretches is crowded. With the piece size, this bounds what one home can attract.
 CROWD = 48
-STRETCHES_PER_BUCKET = 400_000
+# Buckets of anchors are small enough for memory, and numerous enough to load all tasks evenly.
+STRETCHES_PER_BUCKET, BUCKETS_PER_TASK = 400_000, 4
+# An anchor is hot if a sample shows it this often. The sample is thinned until there can't be more hot ones than this.
+HOT_SIGHTINGS, MAX_HOT_ANCHORS = 8, 1 << 20
+# At most one piece in so many is sampled.
+SAMPLED_ONE_IN = 128
 # Homes are indexed together until they have this many bytes, which keeps the index in the processor's cache.
 SHARD_BYTES = 1 << 17
 # Passages enter the index in overlapping lanes of this many windows, which are read in step.
@@ -115,13 +120,16 @@ def _repeated_windows(texts: DataFrame, length: int) -> DataFrame:
 
 def _routes(pieces: DataFrame, windows: int, length: int, gram: int) -> DataFrame:
     """The passages that may hold repeats: their place, ``windows`` and ``home``, and whether they are ``crowded``."""
-    buckets = 1 + 2 * windows // (length - gram + 2) // STRETCHES_PER_BUCKET
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    expected = 2 * windows // (length - gram + 2)
+    buckets = max(expected // STRETCHES_PER_BUCKET, BUCKETS_PER_TASK * tasks)
+    pieces, find = pieces.select(*PIECE, "content"), partial(find_stretches, length, gram)
+    hot = _hot_anchors(pieces, find, expected)
 
     def match(bucket: pa.Table) -> pa.Table:
         return match_stretches(bucket, CROWD)
 
-    find = partial(find_stretches, length, gram, buckets, CROWD)
-    found = map_slices(pieces.select(*PIECE, "content"), find, FOUND, "content")
+    found = map_slices(pieces, lambda batch: deal_stretches(find(batch), buckets, hot), FOUND, "content")
     stretches = found.groupBy("bucket").applyInArrow(match, STRETCHES).repartition(*PIECE).distinct()
     # Adjacent stretches of one home have equally many windows of other homes before them.
     others = "skip + windows - sum(windows) OVER (PARTITION BY id, offset, home ORDER BY skip ROWS UNBOUNDED PRECEDING)"
@@ -130,6 +138,18 @@ def _routes(pieces: DataFrame, windows: int, length: int, gram: int) -> DataFram
     return passages.selectExpr("id", "offset + skip AS offset", "skip", "windows", "home", "crowded")
 
 
+def _hot_anchors(pieces: DataFrame, find: Callable[[pa.RecordBatch], np.ndarray], stretches: int) -> np.ndarray:
+    """The anchors that would swamp their bucket, in order. Which ones the sample finds changes no result."""
+    one_in = max(SAMPLED_ONE_IN, stretches // (HOT_SIGHTINGS * MAX_HOT_ANCHORS))
+    if stretches < one_in * HOT_SIGHTINGS:
+        return np.empty(0, np.uint64)
+    sample = pieces.where(f"pmod(xxhash64(id, offset), {one_in}) = 0")
+    seen = map_slices(sample, lambda batch: {"anchor": find(batch)["anchor"].view(np.int64)}, "anchor long", "content")
+    hot = total(seen, ["anchor"], sightings="count(*)").where(f"sightings >= {HOT_SIGHTINGS}")
+    hottest = hot.orderBy(F.desc("sightings"), "anchor").limit(MAX_HOT_ANCHORS).toArrow()
+    return np.sort(hottest["anchor"].to_numpy().view(np.uint64))
+
+
 def _first_passages(pieces: DataFrame, routes: DataFrame, length: int) -> DataFrame:
     """Cut the passages out of their pieces, and keep the first of each set of equal ones."""
     wanted = extend(routes, offset="offset - skip").hint("shuffle_hash")

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spotledger.llm import repeats, run_length_index
-from spotledger.llm.anchors import STRETCH, find_stretches
+from spotledger.llm.anchors import deal_stretches, find_stretches
 from spotledger.llm.batches import flatten
 from spotledger.llm.repeats import remove_repeats
 from spotledger.llm.run_length_index import RunLengthIndex, sort_suffixes
@@ -54,7 +54,7 @@ def test_copies_shared_passages_and_loops_are_removed_exactly(spark):
 @pytest.mark.parametrize("length", [1, 12])
 def test_results_hold_when_everything_is_cut_small(spark, monkeypatch, set_conf, length):
     limits = {"PIECE_WINDOWS": 50, "CROWD": 6, "STRETCHES_PER_BUCKET": 200, "SHARD_BYTES": 300, "LANE_WINDOWS": 9}
-    for name, value in limits.items():
+    for name, value in (limits | {"SAMPLED_ONE_IN": 3, "HOT_SIGHTINGS": 4}).items():
         monkeypatch.setattr(repeats, name, value)
     set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
     chance = random.Random(length)
@@ -74,11 +74,11 @@ def test_tables_without_repeats(spark, texts):
     assert removal(spark, texts) == plain_removal(texts, 100)
 
 
-def test_a_task_sends_a_hot_anchor_to_its_bucket_only_once():
-    pieces = pa.record_batch({"id": range(500), "offset": [0] * 500, "content": [prose(0, 40).encode()] * 500})
-    found = find_stretches(100, 34, 1, 48, pieces)
-    sizes = {bucket >= 0: len(packed.as_py()) // STRETCH.itemsize for bucket, packed in zip(*found.values())}
-    assert sizes[False] == 499 * sizes[True]
+def test_the_stretches_of_a_hot_anchor_are_spread_over_all_buckets():
+    pieces = pa.record_batch({"id": range(4000), "offset": [0] * 4000, "content": [prose(0, 40).encode()[:100]] * 4000})
+    stretches = find_stretches(100, 34, pieces)
+    sizes = np.diff(flatten(deal_stretches(stretches, 8, np.unique(stretches["anchor"]))["stretches"])[1])
+    assert len(sizes) == 8 and sizes.sum() == stretches.nbytes and sizes.max() < 1.3 * sizes.min()
 
 
 @settings(max_examples=150, deadline=None, database=None)

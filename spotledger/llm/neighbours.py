@@ -8,7 +8,6 @@ visitors from it, and reranks the leaves' rows by exact distance. The shards' sh
 from __future__ import annotations
 
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotledger.llm.batches import bounds_of, ranges, sliced_udf
-from spotledger.llm.projection_forest import ProjectionForest, euclidean
+from spotledger.llm.projection_forest import ProjectionForest, RegionTree, euclidean
 from spotledger.llm.rows import draw_sample
 from spotledger.llm.vectors import as_matrix, checked_vectors, count_and_width, map_tiles
 from spotledger.operators.frames import top_rows
@@ -59,13 +58,12 @@ def nearest_neighbours(
     regions = 1 + 2 * count * width // SHARD_VALUES
     sample = draw_sample(stored, count, max(min(SAMPLED_PER_REGION * regions, max_training_values // width), 1), seed)
     sample = np.unique(as_matrix(sample.toArrow()["vector"], width), axis=0)
-    # Every region holds more than k sampled rows, so a single one is enough for a full answer.
     random = np.random.default_rng(seed)
-    guide = ProjectionForest(sample, 1, max(-(-len(sample) // regions), 2 * k + 2), random)
+    guide = RegionTree(sample, max(-(-len(sample) // regions), 2 * k), random)
     visits = guide.leaves_for_recall(1 - (1 - recall) / 4, k, random)
 
     stored = stage(stored.withColumn("part", sliced_udf(partial(_own_region, guide), "int")("vector")), "regions")
-    visited = sliced_udf(partial(_nearest_regions, guide, visits), "array<int>")("vector")
+    visited = sliced_udf(partial(_nearest_regions, guide, visits, k), "array<int>")("vector")
     asked = stage(asked.withColumn("part", visited), "visits").withColumn("part", F.explode("part"))
 
     def search(members: pa.Table, visitors: pa.Table) -> pa.Table:
@@ -76,14 +74,12 @@ def nearest_neighbours(
     return best.select("query_id", "place", "id", "distance").toDF("query_id", "rank", id_col, "distance")
 
 
-def _own_region(guide: ProjectionForest, vectors: pa.Array) -> pa.Array:
-    return pa.array(guide.descend(as_matrix(vectors, guide.vectors.shape[1])), pa.int32())
+def _own_region(guide: RegionTree, vectors: pa.Array) -> pa.Array:
+    return pa.array(guide.regions_of(as_matrix(vectors, guide.vectors.shape[1])))
 
 
-def _nearest_regions(guide: ProjectionForest, visits: int, vectors: pa.Array) -> pa.Array:
-    queries = as_matrix(vectors, guide.vectors.shape[1])
-    found = [[leaf for _, leaf in islice(guide.promising_leaves(query), visits)] for query in queries]
-    return pa.array(found, pa.list_(pa.int32()))
+def _nearest_regions(guide: RegionTree, visits: int, k: int, vectors: pa.Array) -> pa.Array:
+    return pa.array([guide.regions_near(query, visits, k + 1) for query in as_matrix(vectors, guide.vectors.shape[1])])
 
 
 def _each_id_once(rows: pa.Table) -> pa.Table:

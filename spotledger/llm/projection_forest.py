@@ -21,15 +21,8 @@ class ProjectionForest:
         self.offsets = np.zeros((trees, self.first_leaf))
         self.leaves = [self._grow(tree, random) for tree in range(trees)]
 
-    def descend(self, vectors: np.ndarray, tree: int = 0) -> np.ndarray:
-        """The leaf of one tree that each vector falls into."""
-        nodes = np.ones(len(vectors), np.intp)
-        for _ in range(self.first_leaf.bit_length() - 1):
-            nodes = 2 * nodes + (np.einsum("ij,ij->i", vectors, self.normals[tree, nodes]) > self.offsets[tree, nodes])
-        return nodes - self.first_leaf
-
-    def promising_leaves(self, query: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Every leaf of every tree, ordered by the sum of the squared margins by which the query misses it."""
+    def promising_leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
+        """The rows of every leaf of every tree, ordered by the squared margins by which the query misses the leaf."""
         queue = [(0.0, tree, 1) for tree in range(len(self.leaves))]
         while queue:
             cost, tree, node = heapq.heappop(queue)
@@ -37,13 +30,13 @@ class ProjectionForest:
                 margin = float(self.normals[tree, node].dot(query) - self.offsets[tree, node])
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            yield tree, node - self.first_leaf
+            yield self.leaves[tree][node - self.first_leaf]
 
     def candidates(self, query: np.ndarray, leaves: int, at_least: int) -> np.ndarray:
         """The distinct rows in the most promising ``leaves``, and in further ones until there are ``at_least``."""
         seen = np.zeros(len(self.vectors), bool)
-        for opened, (tree, leaf) in enumerate(self.promising_leaves(query), 1):
-            seen[self.leaves[tree][leaf]] = True
+        for opened, rows in enumerate(self.promising_leaves(query), 1):
+            seen[rows] = True
             if opened >= leaves and np.count_nonzero(seen) >= min(at_least, len(seen)):
                 break
         return np.flatnonzero(seen)
@@ -54,8 +47,8 @@ class ProjectionForest:
         for row in random.permutation(len(self.vectors))[:CALIBRATION_QUERIES]:
             distances = euclidean(self.vectors, self.vectors[row])
             missing = set(np.argsort(distances, kind="stable")[1 : k + 1].tolist())
-            for opened, (tree, leaf) in enumerate(self.promising_leaves(self.vectors[row]), 1):
-                found = missing.intersection(self.leaves[tree][leaf].tolist())
+            for opened, rows in enumerate(self.promising_leaves(self.vectors[row]), 1):
+                found = missing.intersection(rows.tolist())
                 needed += [opened] * len(found)
                 if not (missing := missing - found):
                     break
@@ -74,6 +67,27 @@ class ProjectionForest:
         return list(nodes.values())
 
 
+class RegionTree(ProjectionForest):
+    """A single tree over a sample, whose leaves are regions for all vectors."""
+
+    def __init__(self, sample: np.ndarray, leaf_size: int, random: np.random.Generator) -> None:
+        super().__init__(sample, 1, leaf_size, random)
+        # Rows that lie exactly on a plane were shared out evenly, but all vectors there belong to its lower side.
+        self.sampled_regions = self.regions_of(sample)
+        self.leaves = [[np.flatnonzero(self.sampled_regions == region) for region in range(self.first_leaf)]]
+
+    def regions_of(self, vectors: np.ndarray) -> np.ndarray:
+        """The region that each vector lies in."""
+        nodes = np.ones(len(vectors), np.int32)
+        for _ in range(self.first_leaf.bit_length() - 1):
+            nodes = 2 * nodes + (np.einsum("ij,ij->i", vectors, self.normals[0, nodes]) > self.offsets[0, nodes])
+        return nodes - self.first_leaf
+
+    def regions_near(self, query: np.ndarray, count: int, at_least: int) -> np.ndarray:
+        """The ``count`` most promising regions, and further ones until they are known to hold ``at_least`` rows."""
+        return np.unique(self.sampled_regions[self.candidates(query, count, at_least)])
+
+
 def euclidean(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     """The distance of each row from the query, from the differences themselves."""
     differences = vectors - query

@@ -7,7 +7,7 @@ import pytest
 
 from spotledger.llm import neighbours
 from spotledger.llm.neighbours import nearest_neighbours
-from spotledger.llm.projection_forest import ProjectionForest
+from spotledger.llm.projection_forest import ProjectionForest, RegionTree
 from tests.llm.corpus import embeddings
 
 
@@ -45,6 +45,19 @@ def test_a_search_of_structured_data_opens_few_leaves():
     assert np.mean([len(forest.candidates(query, leaves, 11)) for query in vectors[:50]]) < 0.05 * len(vectors)
 
 
+def test_a_query_visits_few_regions_of_clustered_data():
+    random = np.random.default_rng(0)
+    sample = random.normal(size=(8000, 64)) + random.choice(5 * random.normal(size=(200, 64)), 8000)
+    guide = RegionTree(sample, 125, random)
+    assert guide.first_leaf == 64 and guide.leaves_for_recall(0.99, 10, random) < 16
+
+
+def test_a_query_gets_all_its_rows_although_most_vectors_lie_on_every_plane(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_VALUES", 2000)
+    rows = embeddings(spark, np.eye(100, dtype=np.float32))
+    assert [len(nearest) for nearest in answers(rows, rows).values()] == [10] * 100
+
+
 def test_among_many_copies_the_smaller_ids_win(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_VALUES", 500)
     rows = embeddings(spark, [[1.0, 1.0] if number % 3 == 0 else [number, 5.0] for number in range(900)])

@@ -92,6 +92,8 @@ def open_folder(spark: SparkSession, path: str, create: bool = False) -> Folder:
 
 def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
     """The ``name``, ``size`` and ``modified`` time of every file now in the folder, as a table."""
+    if folder.files.get_file_info(folder.path).type != fs.FileType.Directory:
+        raise ConfigurationError(f"{folder.path} is not a folder.")
 
     def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entries in batched(folder.entries(), 10_000):

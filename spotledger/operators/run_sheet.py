@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -54,15 +55,8 @@ def assemble_run_sheet(
     the corrections are each resolved once, while the spots are read for their pages' contents.
     """
     spots = cleaning.with_typed_values(pages.paged(cleaning.keep_spots(raw)), options.length_step)
-    (contents, offsets), orders, prices, *filed = concurrently(
-        raw.sparkSession,
-        lambda: _read_pages(spots),
-        resolve_orders,
-        lambda: stage(prices, "net-prices"),
-        lambda: stage(edits.targets, "edit-targets"),
-        lambda: stage(edits.openings, "edit-openings"),
-    )
-    values = _page_values(contents, prices, FiledEdits(*filed), rules, options)
+    look_up = partial(_page_lookups, spots, prices, edits, rules, options)
+    (offsets, values), orders = concurrently(raw.sparkSession, look_up, resolve_orders)
     bill_code = billing.bill_code("agency", "client", "agency_flag")
     orders = orders.selectExpr("source_file", "delivery_id", "is_preset", *TERMS, f"{bill_code} AS bill_code")
     per_page = pages.join_pages(lookup(offsets, orders, ["source_file"], "inner"), values, "left")
@@ -84,15 +78,21 @@ def assemble_run_sheet(
     return apply_formulas(rows.selectExpr(*columns), options.formulas)
 
 
-def _read_pages(spots: DataFrame) -> tuple[DataFrame, DataFrame]:
-    contents = materialize(pages.page_contents(spots, *_LOOKED_UP))
-    return contents, pages.page_offsets(contents)
+def _page_lookups(
+    spots: DataFrame, prices: DataFrame, edits: FiledEdits, rules: RuleBook, options: SheetOptions
+) -> list[DataFrame]:
+    """Two tables with one row per page: its row offset, and its rates, times and languages ``packed``."""
+    contents, prices, *filed = concurrently(
+        spots.sparkSession,
+        partial(materialize, pages.page_contents(spots, *_LOOKED_UP)),
+        partial(stage, prices, "net-prices"),
+        *(partial(stage, table, "language-edits") for table in edits),
+    )
 
+    def values() -> DataFrame:
+        priced = pricing.with_rates(contents, prices)
+        found = with_final_language(priced, FiledEdits(*filed), rules, options.points, pages.PAGE_KEYS)
+        packed = pages.pack(_LOOKED_UP, "exported_rate", "net_rate", "time_in", "time_out", "detected_lang", "lang")
+        return total(cleaning.with_times(found), pages.PAGE_KEYS, packed=packed)
 
-def _page_values(
-    contents: DataFrame, prices: DataFrame, edits: FiledEdits, rules: RuleBook, options: SheetOptions
-) -> DataFrame:
-    """One row per page, with its rates, times and languages ``packed``."""
-    found = with_final_language(pricing.with_rates(contents, prices), edits, rules, options.points, pages.PAGE_KEYS)
-    packed = pages.pack(_LOOKED_UP, "exported_rate", "net_rate", "time_in", "time_out", "detected_lang", "lang")
-    return total(cleaning.with_times(found), pages.PAGE_KEYS, packed=packed)
+    return concurrently(spots.sparkSession, partial(pages.page_offsets, contents), values)

@@ -49,14 +49,14 @@ class LanguageModel:
         by_window = np.empty((len(windows), len(self.languages)))
         for first in range(0, len(windows), BATCH_WINDOWS):
             batch = slice(first, first + BATCH_WINDOWS)
-            by_window[batch] = self._classify(self._convolve(windows[batch])[1].max(axis=0))[1]
+            by_window[batch] = self._classify(self._convolve(windows[batch]).max(axis=0))[1]
         by_text = np.zeros((len(texts), len(self.languages)))
         np.add.at(by_text, text, by_window * (size / np.diff(bounds)[text])[:, None])
         return by_text
 
     def gradients(self, windows: np.ndarray, answers: np.ndarray) -> list[np.ndarray]:
         """The gradient of the mean cross-entropy for each array of weights, in the order of the fields."""
-        patches, responses = self._convolve(windows)
+        responses = self._convolve(windows)
         hidden, error = self._classify(responses.max(axis=0))
         window = np.arange(len(windows))
         error[window, answers] -= 1
@@ -65,17 +65,20 @@ class LanguageModel:
 
         # Only the place where a filter responded most has any influence.
         peak = responses.argmax(axis=0)
-        filters = np.einsum("wft,wf->tf", patches[peak, window[:, None]], hidden_error)
         symbols = windows[window[:, None, None], peak[:, :, None] + np.arange(WIDEST)].ravel()
+        filters = np.einsum("wft,wf->tf", self.embedding[symbols].reshape(*peak.shape, -1), hidden_error)
         pushed = (hidden_error[:, :, None] * self.filters.T).reshape(-1, EMBEDDING)
         embedding = np.stack([np.bincount(symbols, part, PADDING + 1) for part in pushed.T], axis=1)
         return [embedding, filters * (self.filters != 0), hidden_error.sum(axis=0), hidden.T @ error, error.sum(axis=0)]
 
-    def _convolve(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """What the filters see and how they respond, both by position and then by window."""
-        embedded = self.embedding.take(windows, axis=0).reshape(len(windows), -1)
-        patches = sliding_window_view(embedded, WIDEST * EMBEDDING, axis=1)[:, ::EMBEDDING].transpose(1, 0, 2).copy()
-        return patches, (patches.reshape(-1, WIDEST * EMBEDDING) @ self.filters).reshape(WINDOW, len(windows), -1)
+    def _convolve(self, windows: np.ndarray) -> np.ndarray:
+        """The filters' responses by position and window. Each tap is multiplied once per symbol, not per position."""
+        taps = self.embedding @ self.filters.reshape(WIDEST, EMBEDDING, -1)
+        symbols = windows.T.astype(np.intp, order="C")
+        responses = taps[0].take(symbols[:WINDOW], axis=0)
+        for tap in range(1, WIDEST):
+            responses += taps[tap].take(symbols[tap : tap + WINDOW], axis=0)
+        return responses
 
     def _classify(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(pooled + self.filter_bias, 0)

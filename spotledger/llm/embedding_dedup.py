@@ -39,7 +39,7 @@ def embedding_groups(
     rows: DataFrame,
     *,
     threshold: float = 0.95,
-    probe_deviations: float = 3.0,
+    probe_reach: float = 1.0,
     lists: int | None = None,
     subspaces: int = 16,
     codewords: int = 64,
@@ -49,13 +49,12 @@ def embedding_groups(
 ) -> DataFrame:
     """Each row's ``n_links`` to others with a cosine of ``threshold`` or more, and the least id that it can reach.
 
-    No pair below the threshold is linked. A partner at the threshold, in a random direction, is displaced along any
-    one axis by a known standard deviation. A vector probes every list whose border is within ``probe_deviations`` of
-    those, and a pair is found if either side probes the other's list. At the square root of the dimension or more,
-    the probes are certain to suffice.
+    No pair below the threshold is linked, and none above it is missed. If two partners are in different lists, one of
+    them is within half the radius of the plane between those lists, and a vector probes every list whose plane is that
+    near. A ``probe_reach`` below 1 shortens this distance, which saves probes and may lose links.
 
     The quantiser is fitted on a pseudo-random sample with at most ``max_training_values`` components in all, and every
-    vector is indexed. ``lists`` defaults to the square root of their number.
+    vector is indexed. ``lists`` defaults to half the square root of their number.
 
     Vectors that are null, empty or zero, or hold null or non-finite components, link with nothing. Equal vectors all
     link with each other. Shorter vectors count as filled up with zeros. An empty table gives no rows.
@@ -69,10 +68,10 @@ def embedding_groups(
     if not count:
         return vectors.selectExpr(f"id AS `{id_col}`", "0L AS n_links", "id AS component_id")
 
-    width, lists = -(-dimension // subspaces) * subspaces, lists or math.isqrt(count)
+    width, lists = -(-dimension // subspaces) * subspaces, lists or math.isqrt(count) // 2 + 1
     sample = draw_sample(distinct, count, max(min(max_training_values // width, 64 * lists), 1)).toArrow()
     quantiser = fit_quantiser(unit_rows(as_matrix(sample["vector"], width)), lists, subspaces, codewords)
-    reach = _radius(threshold) * min(probe_deviations / math.sqrt(dimension), 1)
+    reach = probe_reach * _radius(threshold) / 2
     schema = CODED.format(distinct.schema["vector"].dataType.simpleString())
     slice_size = CELLS_PER_STEP // max(len(quantiser.centres), width) * dimension
     coded = stage(map_slices(distinct, partial(_encode, quantiser, reach), schema, "vector", slice_size), "codes")

@@ -25,7 +25,7 @@ class Quantiser:
         distances = squared_distances(vectors, self.centres)
         own = distances.argmin(axis=1)
         gaps = np.sqrt(squared_distances(self.centres[own], self.centres))
-        return own, distances - distances.min(axis=1, keepdims=True) <= 2 * reach * gaps
+        return own, distances - distances.min(axis=1, keepdims=True) <= 2 * reach * gaps + 1e-6
 
     def encode(self, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each residual's nearest codeword in every subspace, and its distance from those codewords together."""
@@ -36,9 +36,12 @@ class Quantiser:
 
     def lookup_distances(self, residuals: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """Squared distances from coded members (rows) to exact queries (columns), as sums of table entries."""
-        distances = np.zeros((len(codes), len(residuals)), np.float32)
-        for part, book, code in zip(np.split(residuals, len(self.codebooks), axis=1), self.codebooks, codes.T):
-            distances += squared_distances(book, part).astype(np.float32).take(code, axis=0)
+        books, queries = self.codebooks.astype(np.float32), residuals.T.astype(np.float32, order="C")
+        tables = -2 * books @ queries.reshape(len(books), -1, len(residuals))
+        tables += (books**2).sum(axis=2, keepdims=True)
+        distances = np.tile((queries**2).sum(axis=0), (len(codes), 1))
+        for table, code in zip(tables, codes.T):
+            distances += table.take(code, axis=0)
         return distances
 
 

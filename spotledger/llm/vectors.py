@@ -14,6 +14,8 @@ from pyspark.sql.types import FloatType
 from spotledger.llm.rows import identified
 from spotledger.operators.frames import extend, total
 
+_LARGE_PRIME = 1_000_003
+
 
 def checked_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """Each ``id`` with its ``vector``, which is ``usable`` unless null, empty, zero or not finite in every place."""
@@ -50,9 +52,10 @@ def map_tiles(
         sides = [tile.filter(tile["is_member"].to_numpy() == wanted) for wanted in (True, False)]
         return work(*sides) if all(sides) else pa.table({})
 
-    # A tile is little data and much work, so the number of tasks mustn't follow from the bytes.
+    # A tile is little data and much work, so tiles are dealt out in turn rather than hashed and merged by size.
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return tiles.repartition(tasks, "part", "tile").groupBy("part", "tile").applyInArrow(apply, schema)
+    dealt = extend(tiles, task=f"int((part + tile * {_LARGE_PRIME}) % {tasks})").repartitionById(tasks, "task")
+    return dealt.groupBy("task", "part", "tile").applyInArrow(apply, schema)
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

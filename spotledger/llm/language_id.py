@@ -7,6 +7,7 @@ and gets the mean of their probabilities. The network is fitted on a bounded sam
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from dataclasses import dataclass
 
 import numpy as np
@@ -106,11 +107,12 @@ def fit_language_model(
     labelled = identified(docs, id_col, lang=F.col(lang_col).cast("string"), text=_lettered(text_col))
     labelled = labelled.where("lang IS NOT NULL")
     # A sample can't hold more languages than rows, which bounds the broadcast.
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_training_rows)
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_training_rows).toArrow()
+    quota = bisect_left(range(max_training_rows), max_training_rows, key=lambda n: np.minimum(sizes["count"], n).sum())
     place = f"int(pmod(xxhash64(id), greatest(length(text) - {EXCERPT_BYTES}, 0) + 1))"
-    excerpts = labelled.where("length(text) > 0").join(F.broadcast(sizes), "lang")
+    excerpts = labelled.where("length(text) > 0").join(F.broadcast(docs.sparkSession.createDataFrame(sizes)), "lang")
     excerpts = excerpts.withColumn("text", F.expr(f"substring(text, {place} + 1, {EXCERPT_BYTES})"))
-    sample = draw_sample(excerpts, F.col("count"), max_training_rows, seed).toArrow()
+    sample = draw_sample(excerpts, F.col("count") * max_training_rows / quota, max_training_rows, seed).toArrow()
 
     languages, answers = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     random = np.random.default_rng(seed)

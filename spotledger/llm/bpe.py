@@ -23,8 +23,8 @@ from spotledger.llm.bpe_automaton import Arcs, Labels, compile_arcs, compile_lab
 from spotledger.llm.rows import identified, utf8_bytes
 from spotledger.llm.word_split import WordSplitter, character_kinds
 
-# Larger slices repeat more of their words, and each distinct word is encoded once per slice.
-ENCODING_SLICE = 6 << 20
+# Each distinct word is encoded once per slice, so larger slices save time and cost memory.
+ENCODING_SLICE = 3 << 20
 
 
 @dataclass(frozen=True)

@@ -59,6 +59,8 @@ def write_archives(
     digests = stage(digests.distinct(), "digests")
     shared = total(digests.where(f"size >= {min_revisit_bytes}"), ["digest"], original="min(id)", pages="count(*)")
     roles = salted_lookup(digests, shared.where("pages > 1").drop("pages"), ["digest"], ID_SALT)
+    # Settled beforehand, as Spark may start the payloads' shuffle anew when it replans a join beside it.
+    roles = stage(roles, "record-roles")
     payload_bytes = digests.agg(F.sum("size")).first()[0] or 0
     files = max(spark.sparkContext.defaultParallelism, -(-payload_bytes // file_bytes))
 

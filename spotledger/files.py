@@ -48,22 +48,28 @@ class Folder:
         return self.files.open_input_file(f"{self.path}/{name}")
 
     @contextmanager
-    def create(self, name: str) -> Iterator[pa.NativeFile]:
+    def create(self, name: str, replace: bool = True) -> Iterator[pa.NativeFile]:
         """Write a file that appears whole or not at all, so a lost or repeated task does no harm."""
-        with self.draft(name) as draft, self.files.open_output_stream(draft, None, buffer_size=1 << 16) as stream:
-            yield stream
+        with self.draft(name, replace) as path, self.files.open_output_stream(path, None, buffer_size=1 << 16) as file:
+            yield file
 
     @contextmanager
-    def draft(self, name: str) -> Iterator[str]:
-        """A new path for the block to write, which takes the place of ``name`` if the block succeeds."""
-        draft = f"{self.path}/.{uuid.uuid4().hex}.tmp"
+    def draft(self, name: str, replace: bool = True) -> Iterator[str]:
+        """A new path for the block to write, which takes the place of ``name`` if the block succeeds.
+
+        Without ``replace``, a file that has the name by then stays as it is, and the draft is discarded.
+        """
+        draft, final = f"{self.path}/.{uuid.uuid4().hex}.tmp", f"{self.path}/{name}"
         try:
             yield draft
         except Exception:
             with suppress(FileNotFoundError):
                 self.files.delete_file(draft)
             raise
-        self.files.move(draft, f"{self.path}/{name}")
+        if replace or not self.files.get_file_info(final).is_file:
+            self.files.move(draft, final)
+        else:
+            self.files.delete_file(draft)
 
     def entries(self) -> Iterator[tuple[str, int, int]]:
         """The name, size and modification time in microseconds of each file. Subfolders aren't searched."""

@@ -8,7 +8,8 @@ pseudo-random names in every pass, so even a single long chain shrinks geometric
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from spotledger.workspace import materialize, ship_with_tasks
 ship_with_tasks(__name__)
 
 EDGES_PER_TASK = 250_000
+# Spreads the nodes of a huge component over many tasks.
+_NODE_SALT = "pmod(xxhash64(node), 4096)"
 
 
 def with_component(rows: DataFrame, member: str, links: DataFrame) -> DataFrame:
@@ -29,9 +32,8 @@ def with_component(rows: DataFrame, member: str, links: DataFrame) -> DataFrame:
     ``links`` has that column and ``link``. Members with an equal ``link`` are connected. Each is tied to the least of
     them only, so a link that a third of all members hold costs one edge per member and no pairs.
     """
-    links = materialize(links.selectExpr(f"md5({member}) AS a", "link"))
-    hubs = total(links, ["link"], b="min(a)", holders="count(*)").where("holders > 1")
-    return _follow(extend(rows, component=f"md5({member})"), _labels(lookup(links, hubs, ["link"], "inner")))
+    links = materialize(links.selectExpr(f"md5({member}) AS node", "link"))
+    return _follow(extend(rows, component=f"md5({member})"), _labels(_ties_to_hubs(links)), lookup)
 
 
 def least_connected(edges: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def least_connected(edges: DataFrame) -> DataFrame:
     labels = _labels(edges.selectExpr(*(f"concat(md5(string({end})), ':', {end}) AS {end}" for end in "ab")))
     labels = extend(labels, node="bigint(substring_index(node, ':', -1))")
     least = total(labels, ["component"], least="min(node)")
-    return salted_lookup(labels, least, ["component"], "pmod(xxhash64(node), 4096)").drop("component")
+    return salted_lookup(labels, least, ["component"], _NODE_SALT).drop("component")
 
 
 def least_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -52,12 +54,18 @@ def least_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
+def _ties_to_hubs(links: DataFrame) -> DataFrame:
+    """An edge ``(a, b)`` from each ``node`` to the least holder of its ``link``, or to itself if it is the only one."""
+    hubs = total(links, ["link"], hub="min(node)", holders="count(*)").where("holders > 1")
+    return salted_lookup(links, hubs, ["link"], _NODE_SALT).selectExpr("node AS a", "coalesce(hub, node) AS b")
+
+
 def _labels(edges: DataFrame) -> DataFrame:
     """The final ``component`` of each ``node`` of the edges."""
     merges = _contract(edges)
     while len(merges) > 1:
         later = merges.pop()
-        merges[-1] = materialize(_follow(merges[-1], later))
+        merges[-1] = materialize(_follow(merges[-1], later, partial(salted_lookup, salt=_NODE_SALT)))
     return merges[0] if merges else edges.selectExpr("a AS node", "b AS component").limit(0)
 
 
@@ -78,8 +86,8 @@ def _contract(edges: DataFrame) -> list[DataFrame]:
         edges = lookup(merged, least, ["node"], "inner")
 
 
-def _follow(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    followed = lookup(rows, labels.selectExpr("node AS component", "component AS _merged"), ["component"])
+def _follow(rows: DataFrame, labels: DataFrame, look_up: Callable[..., DataFrame]) -> DataFrame:
+    followed = look_up(rows, labels.selectExpr("node AS component", "component AS _merged"), ["component"])
     return extend(followed, component="coalesce(_merged, component)").drop("_merged")
 
 

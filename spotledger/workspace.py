@@ -9,7 +9,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.errors import ConfigurationError
 
+_scratch_block: ContextVar[ExitStack | None] = ContextVar("scratch_block", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -49,6 +52,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into Parquet, which gives them a known size and lets later passes read few columns."""
+    if block := _scratch_block.get():
+        return block.enter_context(staged(rows, label))
     return _write_and_read(rows, new_folder(rows.sparkSession, label))
 
 
@@ -63,6 +68,14 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         files.delete(own_folder, True)
 
 
+@contextmanager
+def scratch() -> Iterator[None]:
+    """Remove the tables that this thread makes with ``stage`` when the block ends. Write results within the block."""
+    with ExitStack() as block:
+        block.callback(_scratch_block.reset, _scratch_block.set(block))
+        yield
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """The results of independent steps, run side by side so that the cluster isn't idle during the small ones."""
     shared_folder(spark)

@@ -10,6 +10,7 @@ import pytest
 
 from spotledger import workspace
 from spotledger.errors import ConfigurationError
+from spotledger.files import open_folder
 from spotledger.operators import components
 from spotledger.operators.frames import extend, lookup, total
 from spotledger.operators.ledger import concatenate_sheets
@@ -117,6 +118,12 @@ def test_long_chains_and_hubs_are_merged_in_few_passes(spark, monkeypatch):
     assert len(checkpoints) < 36
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_holders_of_one_huge_link_are_tied_together_by_all_tasks(spark):
+    links = workspace.stage(spark.range(4000).selectExpr("string(id) AS node", "'shared' AS link"), "links")
+    assert_spread(components._ties_to_hubs(links))
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("percent", [50, 80])
 def test_similar_sets_are_exactly_those_that_all_pairs_give(spark, percent):
@@ -144,3 +151,23 @@ def test_staged_rows_live_in_the_shared_folder_until_their_block_ends(spark):
         files, path = workspace.hadoop_path(spark, rows.inputFiles()[0])
         assert workspace.shared_folder(spark).removeprefix("file:") in rows.inputFiles()[0] and rows.count() == 3
     assert not files.exists(path)
+
+
+def test_a_scratch_block_removes_only_the_tables_that_were_staged_in_it(spark):
+    def staged_file():
+        return workspace.hadoop_path(spark, workspace.stage(spark.range(3), "numbers").inputFiles()[0])
+
+    before = staged_file()
+    with pytest.raises(InterruptedError), workspace.scratch():
+        within = staged_file()
+        raise InterruptedError
+    assert [files.exists(path) for files, path in (before, within, staged_file())] == [True, False, True]
+
+
+@pytest.mark.parametrize(("replace", "content"), [(True, b"late"), (False, b"first")])
+def test_a_task_that_finishes_after_its_retry_replaces_the_file_only_if_asked(spark, tmp_path, replace, content):
+    folder = open_folder(spark, str(tmp_path))
+    with folder.create("a", replace) as late, folder.create("a", replace) as first:
+        late.write(b"late")
+        first.write(b"first")
+    assert {file.name: file.read_bytes() for file in tmp_path.iterdir()} == {"a": content}

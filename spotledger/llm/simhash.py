@@ -11,7 +11,8 @@ further bits, down to a single variant if need be.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import combinations, repeat
 
@@ -29,6 +30,9 @@ from spotledger.workspace import stage
 HASH_SEED = 42
 # Buckets are planned to hold this many variants, and split if they would get more than twice as many.
 BUCKET_VARIANTS = 1_000_000
+# A long text is split into words about this many bytes at a time, as words take far more memory than their text.
+BLOCK_BYTES = 1 << 18
+_WORD_END = re.compile(rb"\s|\Z")
 
 
 def simhash_groups(
@@ -55,11 +59,12 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
     Words are split at ASCII white space and A-Z are lower-cased. A text with too few words is a single shingle.
     """
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), ">u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes())
+    votes, count = np.zeros(64, np.uint32), 0
+    for shingles in _shingles_by_block(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), ">u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        count += len(hashes)
+    return int.from_bytes(np.packbits(votes > count // 2).tobytes())
 
 
 def group_fingerprints(printed: DataFrame, max_distance: int) -> DataFrame:
@@ -77,6 +82,19 @@ def group_fingerprints(printed: DataFrame, max_distance: int) -> DataFrame:
     return salted_lookup(printed, groups, ["fingerprint"], ID_SALT)
 
 
+def _shingles_by_block(text: bytes, size: int) -> Iterator[Iterable[bytes]]:
+    """Every shingle once. The last words of a block are carried over to begin the shingles of the next."""
+    words, start, too_few = [], 0, True
+    while start < len(text):
+        stop = _WORD_END.search(text, start + BLOCK_BYTES).start()
+        words, start = words + text[start:stop].lower().split(), stop
+        if len(words) >= size:
+            yield map(b" ".join, zip(*(words[skip:] for skip in range(size))))
+            words, too_few = words[len(words) - size + 1 :], False
+    if words and too_few:
+        yield [b" ".join(words)]
+
+
 def _bucketed_balls(distinct: DataFrame, radius: int) -> Iterator[DataFrame]:
     """One row per fingerprint and ``bucket``: the ``fixed`` leading bits of some of its variants."""
     rows = extend(distinct, bucket="0L", flips="0")

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import pytest
@@ -47,6 +48,23 @@ def test_documents_get_the_fingerprints_and_groups_of_brute_force(spark):
     assert len({row.component_id for row in found.values()}) < len(set(prints.values()))
 
 
+@pytest.mark.parametrize("block_bytes", [1, 7, 100])
+def test_a_fingerprint_is_the_same_wherever_its_blocks_end(monkeypatch, block_bytes):
+    monkeypatch.setattr(simhash, "BLOCK_BYTES", block_bytes)
+    for text in [*(prose(words, words) for words in range(40)), "a\x0b\x0cB  c\x1cd \r\n", *ODD_TEXTS]:
+        assert simhash.fingerprint((text or "").encode(), 4) == plain_fingerprint(text)
+
+
+def test_fingerprinting_a_long_text_takes_less_memory_than_the_text(monkeypatch):
+    monkeypatch.setattr(simhash, "BLOCK_BYTES", 1 << 12)
+    text = prose(0, 1000).encode() * 100
+    tracemalloc.start()
+    simhash.fingerprint(text, 4)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < len(text)
+
+
 @pytest.mark.parametrize("distance", [3, 4])
 def test_pairs_link_up_to_the_distance_and_not_beyond(spark, distance):
     chance, prints = random.Random(distance), []

@@ -129,7 +129,12 @@ def _fix_bits(rows: DataFrame, fixed: int, bits: int, radius: int) -> DataFrame:
 
 
 def _link_bucket(bucket: pa.Table, radius: int, max_distance: int) -> pa.Table:
-    """Edges that connect what the bucket's variants connect: at most one per fingerprint, never all pairs."""
+    """Edges that connect what the bucket's variants connect: at most one per fingerprint, never all pairs.
+
+    They don't depend on the order in which rows arrive. After an executor is lost, some edges of the first attempt
+    are used together with the others of the second, and parts of two different trees need not connect anything.
+    """
+    bucket = bucket.sort_by("holder")
     prints, flips = bucket["fingerprint"].to_numpy().view(np.uint64), bucket["flips"].to_numpy()
     free = 64 - bucket["fixed"][0].as_py()
     owners, variants = [], []

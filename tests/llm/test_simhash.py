@@ -5,6 +5,7 @@ import re
 import tracemalloc
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -86,5 +87,13 @@ def test_a_crowded_bucket_is_split_without_losing_links(spark, monkeypatch):
     assert found_groups(spark, prints, 4) == plain_groups(prints, 4)
 
 
+def test_a_bucket_gives_the_same_edges_in_whatever_order_its_rows_arrive():
+    chance = random.Random(0)
+    prints = {flipped(0, chance, 4, range(24)) for _ in range(60)}
+    rows = [{"fingerprint": value, "holder": number, "fixed": 1, "flips": 0} for number, value in enumerate(prints)]
+    first, again = (simhash._link_bucket(pa.Table.from_pylist(order), 2, 4) for order in (rows, rows[::-1]))
+    assert len(first) > 30 and first == again
+
+
 def test_no_documents(spark):
     assert simhash_groups(documents(spark, [])).collect() == []

@@ -47,7 +47,7 @@ def write_archives(
     gets about ``file_bytes`` of payload, or less if that keeps all cores busy.
 
     A null payload is empty, and one of any length is stored whole. A null or empty URL is ``about:blank``, and what
-    can't stand in a URI is percent-encoded. An empty table writes no file. A repeated task rewrites the same file.
+    can't stand in a URI is percent-encoded. An empty table writes no file. A finished file never changes.
     """
     spark = pages.sparkSession
     folder = open_folder(spark, path, create=True)
@@ -79,7 +79,8 @@ def _write_file(
     if not (first := next(pages, None)):
         return
     name = f"pages-{first['file']:06d}.warc" + ("" if compression is None else ".gz")
-    with folder.create(name) as stream:
+    # Another attempt of this task has the same records in another order, and readers may already know its offsets.
+    with folder.create(name, replace=False) as stream:
         records = (format_record(*_record(page, crawl, date), compression) for page in chain([first], pages))
         sizes = list(map(stream.write, records))
     yield pa.record_batch({"name": [name], "records": [len(sizes)], "size": [sum(sizes)]})

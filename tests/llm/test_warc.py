@@ -3,11 +3,14 @@
 import gzip
 import hashlib
 from itertools import product
+import uuid
 
 import pyarrow as pa
 import pytest
 
 from spotledger.errors import ConfigurationError
+from spotledger.files import open_folder
+from spotledger.llm import warc_writer
 from spotledger.llm.warc_reader import archived_pages, read_archives, with_revisited_payloads
 from spotledger.llm.warc_writer import write_archives
 from tests.llm.corpus import ODD_TEXTS, by_id, frame, prose
@@ -83,3 +86,14 @@ def test_no_pages_and_a_folder_in_use(spark, tmp_path):
     (tmp_path / "earlier.warc").touch()
     with pytest.raises(ConfigurationError, match="already holds"):
         write_archives(pages_of(spark, ["page"]), str(tmp_path))
+
+
+def test_a_late_attempt_with_its_pages_in_another_order_leaves_the_archive_as_it_is(spark, tmp_path):
+    alike = {"file": 0, "url": b"", "payload": b"x", "size": 1, "digest": "", "original": None}
+
+    def attempt(ids):
+        batch = pa.RecordBatch.from_pylist([alike | {"id": number} for number in ids])
+        receipts = list(warc_writer._write_file(open_folder(spark, str(tmp_path)), uuid.UUID(int=0), "", None, [batch]))
+        return receipts, [file.read_bytes() for file in tmp_path.iterdir()]
+
+    assert attempt([1, 22]) == attempt([22, 1])

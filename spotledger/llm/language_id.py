@@ -146,9 +146,14 @@ def language_of(text_col: str, model: LanguageModel) -> Column:
     return sliced_udf(identify, "lang_pred string, score double")(_lettered(text_col))
 
 
+def has_letter(text_col: str) -> Column:
+    """Whether a text has a letter of any script, and so may be in some language. Null for a null text."""
+    return F.col(text_col).rlike(r"\p{L}")
+
+
 def _lettered(text_col: str) -> Column:
     """A text's bytes if it has a letter, and else none."""
-    return utf8_bytes(F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col)))
+    return utf8_bytes(F.when(has_letter(text_col), F.col(text_col)))
 
 
 def _windows(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:

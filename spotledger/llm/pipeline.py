@@ -7,17 +7,18 @@ nulls pass through, a row that is repeated in full shares its document's fate, a
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotledger.llm.language_id import language_of
+from spotledger.llm.language_id import has_letter, language_of
 from spotledger.llm.quality import quality_of
 from spotledger.llm.queries import MIN_QUALITY, learn_languages, learn_quality, pack_documents, read_table
 from spotledger.llm.repeats import cut_out, mark_repeats
 from spotledger.llm.simhash import simhash_groups
-from spotledger.workspace import release_shuffles, stage
+from spotledger.workspace import hadoop_path, new_folder, release_shuffles, scratch, stage
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -28,9 +29,11 @@ MAX_BROADCAST_IDS = 2_000_000
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts that are null or have no letter, and those that no language claims with a probability of 0.4.
 
-    The languages are learned from the documents' own ``lang``. If none has one, no language is known and all go.
+    The languages are learned from the documents' own ``lang``. If none has one, all texts with a letter stay.
     """
-    return _with_ids(docs).where(language_of("text", learn_languages(docs))["score"] >= MIN_LANGUAGE_SCORE)
+    model = learn_languages(docs)
+    accepted = language_of("text", model)["score"] >= MIN_LANGUAGE_SCORE if model.languages else has_letter("text")
+    return _with_ids(docs).where(accepted)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -63,14 +66,32 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return pack_documents(docs)
 
 
-def run_stages(spark: SparkSession, folder: str, stages: Sequence[tuple[str, Stage]]) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again."""
-    docs = read_table(spark, folder, "documents")
-    for name, apply in stages:
-        docs = stage(apply(spark, docs, folder), name)
-        release_shuffles(spark)
+def run_stages(
+    spark: SparkSession, folder: str, stages: Sequence[tuple[str, Stage]], out_dir: str | None = None
+) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again.
+
+    The results go to ``<out_dir>/<number>-<name>/<attempt>``, and a stage's own working tables are removed once its
+    result is written. A run with the ``out_dir`` of an earlier one takes over the stages that it finished, so give a
+    new ``out_dir`` for new input. The default is a new folder in ``spark.checkpoint.dir``.
+    """
+    docs, out_dir = read_table(spark, folder, "documents"), out_dir or new_folder(spark, "pipeline")
+    for number, (name, apply) in enumerate(stages, 1):
+        attempts = f"{out_dir}/{number}-{name}"
+        if not (result := _finished_attempt(spark, attempts)):
+            result = f"{attempts}/{uuid.uuid4().hex}"
+            with scratch():
+                apply(spark, docs, folder).write.parquet(result)
+            release_shuffles(spark)
+        docs = spark.read.parquet(result)
     return docs
 
 
+def _finished_attempt(spark: SparkSession, attempts: str) -> str | None:
+    """The subfolder whose write Spark completed, if there is one."""
+    files, markers = hadoop_path(spark, f"{attempts}/*/_SUCCESS")
+    return next((marker.getPath().getParent().toString() for marker in files.globStatus(markers)), None)
+
+
 def _with_ids(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id IS NOT NULL")

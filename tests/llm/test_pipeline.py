@@ -8,10 +8,12 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from spotledger.llm import queries
-from spotledger.workspace import stage
+from spotledger.llm.pipeline import keep_known_languages, run_stages
+from spotledger.workspace import hadoop_path, stage
 from tests.llm.corpus import by_id, documents, prose
 from tests.llm.test_quality import SPOILERS, labels_of
 from tests.llm.test_repeats import plain_removal
@@ -64,6 +66,30 @@ def test_the_pipeline_of_an_empty_table_is_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_without_language_labels_only_texts_that_have_no_letter_go(spark):
+    docs = documents(spark, [prose(0, 50), prose(1, 50, "ja"), None, "", "1234 !!"])
+    assert by_id(keep_known_languages(spark, docs, "")).keys() == {0, 1}
+
+
+def test_an_interrupted_run_goes_on_after_its_last_finished_stage(spark, tmp_path):
+    documents(spark, ["a", "b", "c"]).write.parquet(str(tmp_path / "documents.parquet"))
+    working_files = []
+
+    def drop_first(spark, docs, folder):
+        docs = stage(docs.where("doc_id > 0"), "working")
+        working_files.append(hadoop_path(spark, docs.inputFiles()[0]))
+        return docs
+
+    def run(condition):
+        stages = [("first", drop_first), ("second", lambda spark, docs, folder: docs.where(condition))]
+        return run_stages(spark, str(tmp_path), stages, str(tmp_path / "the results"))
+
+    with pytest.raises(PySparkException, match="interrupted"):
+        run("raise_error('interrupted') IS NULL")
+    assert by_id(run("doc_id < 2")).keys() == {1}
+    assert [files.exists(path) for files, path in working_files] == [False]
+
+
 def test_the_digests_of_the_exact_queries(spark, folder, library_tokenizer):
     texts = column(folder, "documents", "text")
     prints = {number: plain_fingerprint(text) for number, text in texts.items()}

@@ -20,6 +20,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The packed pieces of what the stages keep of the ``documents`` in a folder of tables."""
-    return run_stages(spark, sf_dir, STAGES)
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The packed pieces of what the stages keep of the ``documents`` in a folder of tables.
+
+    With ``out_dir``, each stage's result is stored there, and an interrupted run goes on after the last finished stage.
+    """
+    return run_stages(spark, sf_dir, STAGES, out_dir)

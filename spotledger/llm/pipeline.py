@@ -17,13 +17,13 @@ from spotledger.llm.language_id import has_letter, language_of
 from spotledger.llm.quality import quality_of
 from spotledger.llm.queries import MIN_QUALITY, learn_languages, learn_quality, pack_documents, read_table
 from spotledger.llm.repeats import cut_out, mark_repeats
+from spotledger.llm.rows import MAX_BROADCAST_IDS
 from spotledger.llm.simhash import simhash_groups
 from spotledger.workspace import hadoop_path, new_folder, release_shuffles, scratch, stage
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 MIN_LANGUAGE_SCORE = 0.4
-MAX_BROADCAST_IDS = 2_000_000
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from spotledger.errors import ConfigurationError
 from spotledger.llm.bpe import Tokenizer, encode_texts, load_tokenizer
 from spotledger.llm.embedding_dedup import embedding_groups
 from spotledger.llm.language_id import LanguageModel, fit_language_model, identify_languages
+from spotledger.llm.lexical_search import Bm25, index_documents, ranked_search
 from spotledger.llm.neighbours import nearest_neighbours
 from spotledger.llm.packing import pack_by_retrieval
 from spotledger.llm.quality import QualityModel, fit_quality_model, score_quality
@@ -19,8 +20,10 @@ from spotledger.llm.repeats import remove_repeats
 from spotledger.llm.rows import utf8_bytes
 from spotledger.llm.sharding import assign_shards
 from spotledger.llm.simhash import simhash_groups
+from spotledger.llm.vectors import is_finite
 from spotledger.llm.warc_reader import archived_pages, read_archives
 from spotledger.llm.warc_writer import write_archives
+from spotledger.llm.whitening import fit_whitening, identity_error, whitened
 from spotledger.workspace import new_folder, stage
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -43,6 +46,32 @@ SELECT page_id, payload_bytes, payload_digest, if(original = page_id, 'response'
 FROM originals
 """
 
+# What ``benchmark_matches`` returns, likewise over ``documents`` and ``benchmark``.
+RANKED_DOCUMENTS_SQL = r"""
+WITH texts AS (
+    SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark
+), terms AS (
+    SELECT is_item, id, term, count(*) AS tf
+    FROM texts,
+         unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                   '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS found(term)
+    GROUP BY ALL
+), postings AS (
+    SELECT id AS doc_id, term, tf, sum(tf) OVER (PARTITION BY id) AS n, count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE NOT is_item
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS docs, sum(tf) AS length FROM postings
+), scores AS (
+    SELECT asked.id AS item_id, doc_id,
+           sum(asked.tf * floor(1000 * ln((2 * docs + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * postings.tf // (1000 * postings.tf + 8 * (25 + 75 * n * docs // length)))) AS score
+    FROM terms AS asked JOIN postings USING (term), corpus WHERE is_item GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank, doc_id,
+       score::BIGINT AS score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the least id among its near duplicates."""
@@ -123,6 +152,40 @@ def warc_round_trip(spark: SparkSession, folder: str, archive_dir: str | None =
     return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents with the highest BM25 score for each item of the benchmark."""
+    index, items = index_documents(read_table(spark, folder, "documents")), read_table(spark, folder, "benchmark")
+    found = ranked_search(index, items, k=10, scoring=Bm25(k1_tenths=8, b_percent=75))
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's eight leading whitened components, with their shares of the variance and how white they came out.
+
+    Entries are first put into fixed point, so that ``deviation``, which is ``n`` squared times a vector's squared
+    distance from the mean, is exact. It is null where it exceeds 64 bits, and a vector whose entries do takes no part.
+    """
+    fixed = "transform(embedding, c -> IF(abs(double(c)) < 9e15, floor(1024 * double(c)) + 100000, NULL)) AS embedding"
+    vectors = stage(read_table(spark, folder, "embeddings").selectExpr("vec_id", fixed), "fixed-point")
+    vectors = vectors.where(F.col("vec_id").isNotNull() & is_finite(F.col("embedding")))
+    model = fit_whitening(vectors, components=8)
+    vectors = vectors.withColumn("whitened", whitened(vectors, model, "embedding"))
+
+    n, sums = model.moments.count, f"from_json('{list(map(int, model.moments.sums))}', 'array<decimal(38)>')"
+    offsets = f"zip_with(embedding, {sums}, (x, s) -> try_cast({n}BD * coalesce(x, 0) - s AS bigint))"
+    deviation = f"aggregate({offsets}, 0L, (sum, offset) -> try_add(sum, try_multiply(offset, offset))) AS deviation"
+    rows = vectors.selectExpr("vec_id", deviation, "whitened").selectExpr("*", "posexplode(whitened) AS (place, value)")
+    return rows.selectExpr(
+        "vec_id",
+        "place + 1 AS component",
+        f"{n}L AS n",
+        "deviation",
+        "value AS whitened",
+        f"from_json('{model.explained.tolist()}', 'array<double>')[place] AS explained",
+        f"{identity_error(vectors)!r}D AS identity_error",
+    )
+
+
 def learn_languages(docs: DataFrame) -> LanguageModel:
     """The language network, fitted on the documents that aren't held out."""
     return fit_language_model(docs.where(f"NOT {LANGUAGE_HELD_OUT}"))

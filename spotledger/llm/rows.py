@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spotledger.workspace import stage
+
+MAX_BROADCAST_IDS = 2_000_000
 # Spreads the rows of a hot key in a salted lookup.
 ID_SALT = "pmod(xxhash64(id), 4096)"
 
@@ -15,6 +18,16 @@ def identified(rows: DataFrame, id_col: str, **columns: Column) -> DataFrame:
     return rows.select(F.col(id_col).cast("long").alias("id"), *named).where("id IS NOT NULL")
 
 
+def one_row_per_id(rows: DataFrame) -> DataFrame:
+    """Of rows that share an ``id``, only the one that sorts last. Finding them reads just the ids."""
+    repeated = rows.groupBy("id").count().where("count > 1").select("id")
+    if not (count := repeated.count()):
+        return rows
+    repeated = stage(repeated, "repeated-ids").hint("broadcast" if count <= MAX_BROADCAST_IDS else "merge")
+    chosen = rows.join(repeated, "id", "left_semi").groupBy("id").agg(F.max(F.struct(*rows.columns)).alias("row"))
+    return rows.join(repeated, "id", "left_anti").unionByName(stage(chosen.select("row.*"), "chosen-rows"))
+
+
 def utf8_bytes(text: str | Column) -> Column:
     """A text as UTF-8 bytes. Null is empty."""
     return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("binary"), F.lit(b""))

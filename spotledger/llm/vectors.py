@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
@@ -22,10 +22,15 @@ def checked_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     vector = F.col(vector_col)
     if rows.schema[vector_col].dataType.elementType != FloatType():
         vector = vector.cast("array<double>")
-    # Spark orders NaN above infinity.
-    finite = (F.array_max(vector) < math.inf) & (F.array_min(vector) > -math.inf) & ~F.exists(vector, F.isnull)
     not_zero = (F.array_max(vector) > 0) | (F.array_min(vector) < 0)
-    return identified(rows, id_col, vector=vector, usable=(finite & not_zero).eqNullSafe(True))
+    return identified(rows, id_col, vector=vector, usable=(is_finite(vector) & not_zero).eqNullSafe(True))
+
+
+def is_finite(vector: Column) -> Column:
+    """Whether no entry of a vector is null, infinite or NaN. Null for a null vector."""
+    # Spark orders NaN above infinity.
+    in_range = (F.array_max(vector) < math.inf) & (F.array_min(vector) > -math.inf)
+    return F.coalesce(in_range, F.lit(True)) & ~F.exists(vector, F.isnull)
 
 
 def count_and_width(vectors: DataFrame) -> tuple[int, int]:

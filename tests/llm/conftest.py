@@ -10,10 +10,17 @@ from spotledger.llm.queries import TOKENIZER_FILE, standard_tokenizer
 
 
 @pytest.fixture(scope="session")
-def tokenizer():
-    return standard_tokenizer()
+def tokenizer_dir():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}.")
+    return os.environ["TOKENIZER_DIR"]
 
 
 @pytest.fixture(scope="session")
-def library_tokenizer():
-    return tokenizers.Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)))
+def tokenizer(tokenizer_dir):
+    return standard_tokenizer(tokenizer_dir)
+
+
+@pytest.fixture(scope="session")
+def library_tokenizer(tokenizer_dir):
+    return tokenizers.Tokenizer.from_file(str(Path(tokenizer_dir, TOKENIZER_FILE)))

@@ -7,14 +7,18 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from itertools import batched
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import StructType
 
 from spotledger.errors import ConfigurationError
 from spotledger.workspace import hadoop_path, ship_with_tasks, stage
@@ -24,6 +28,10 @@ ship_with_tasks(__name__)
 TASK_BYTES = 32 << 20
 # Opening a file costs about as much as reading this many bytes.
 OPENING_BYTES = 16 << 10
+# Every task that lists a folder passes over all its names, so more of them would only burden the file server.
+MAX_LISTING_TASKS = 16
+
+_listing_sessions: WeakSet[SparkSession] = WeakSet()
 
 
 @dataclass(frozen=True)
@@ -32,6 +40,12 @@ class Folder:
 
     files: fs.FileSystem
     path: str
+    uri: str
+
+    @classmethod
+    def at(cls, uri: str) -> Folder:
+        """The folder of a full URI."""
+        return cls(*fs.FileSystem.from_uri(uri), uri)
 
     @property
     def is_mounted(self) -> bool:
@@ -47,6 +61,11 @@ class Folder:
         """Open a file for reading at any position."""
         return self.files.open_input_file(f"{self.path}/{name}")
 
+    def modified_second(self, name: str) -> int | None:
+        """When a file was last changed, in the whole seconds that all storage reports alike. None if it is gone."""
+        nanoseconds = self.files.get_file_info(f"{self.path}/{name}").mtime_ns
+        return nanoseconds and nanoseconds // 10**9
+
     @contextmanager
     def create(self, name: str, replace: bool = True) -> Iterator[pa.NativeFile]:
         """Write a file that appears whole or not at all, so a lost or repeated task does no harm."""
@@ -71,16 +90,57 @@ class Folder:
         else:
             self.files.delete_file(draft)
 
-    def entries(self) -> Iterator[tuple[str, int, int]]:
-        """The name, size and modification time in microseconds of each file. Subfolders aren't searched."""
+    def entries(self, wanted: Callable[[str], bool] = bool) -> Iterator[tuple[str, int, int]]:
+        """The name, size and modification time in microseconds of each file with a ``wanted`` name, not recursively."""
         if self.is_mounted:
-            for entry in filter(os.DirEntry.is_file, os.scandir(self.path)):
-                with suppress(FileNotFoundError):
-                    status = entry.stat()
-                    yield os.fsencode(entry.name).decode(errors="replace"), status.st_size, status.st_mtime_ns // 1000
+            with os.scandir(self.path) as found:
+                for entry in found:
+                    if wanted(name := os.fsencode(entry.name).decode(errors="replace")) and entry.is_file():
+                        with suppress(FileNotFoundError):
+                            yield name, entry.stat().st_size, entry.stat().st_mtime_ns // 1000
         else:
-            found = self.files.get_file_info(fs.FileSelector(self.path))
-            yield from ((info.base_name, info.size, info.mtime_ns // 1000) for info in found if info.is_file)
+            for info in self.files.get_file_info(fs.FileSelector(self.path)):
+                if info.is_file and wanted(info.base_name):
+                    yield info.base_name, info.size, info.mtime_ns // 1000
+
+
+class FolderListing(DataSource):
+    """The format ``folder_listing``: every file directly in the folder ``uri`` whose name ends in ``suffix``.
+
+    Names are dealt by hash to ``partitions`` tasks. Each lets the others' names stream by, and asks the file system
+    only about its own, which is what takes the time on a network drive. An object store gives sizes along with the
+    names, so it is listed by one task.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "folder_listing"
+
+    def schema(self) -> str:
+        return "name string, size long, modified timestamp"
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        folder = Folder.at(self.options["uri"])
+        shares = int(self.options.get("partitions", 1)) if folder.is_mounted else 1
+        return _ListingReader(folder, self.options.get("suffix", ""), shares)
+
+
+@dataclass(frozen=True)
+class _ListingReader(DataSourceReader):
+    folder: Folder
+    suffix: str
+    shares: int
+
+    def partitions(self) -> list[InputPartition]:
+        return [InputPartition(share) for share in range(self.shares)]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        def is_own(name: str) -> bool:
+            return name.endswith(self.suffix) and zlib.crc32(name.encode()) % self.shares == partition.value
+
+        kinds = pa.schema({"name": pa.string(), "size": pa.int64(), "modified": pa.timestamp("us", "UTC")})
+        for entries in batched(self.folder.entries(is_own), 10_000):
+            yield pa.record_batch(list(zip(*entries)), kinds)
 
 
 def open_folder(spark: SparkSession, path: str, create: bool = False) -> Folder:
@@ -88,7 +148,7 @@ def open_folder(spark: SparkSession, path: str, create: bool = False) -> Folder:
     hadoop_files, resolved = hadoop_path(spark, path)
     uri = hadoop_files.makeQualified(resolved).toUri().toASCIIString().replace("s3a://", "s3://", 1)
     try:
-        folder = Folder(*fs.FileSystem.from_uri(uri))
+        folder = Folder.at(uri)
     except (OSError, pa.ArrowException) as error:
         raise ConfigurationError(f"PyArrow can't reach {uri}: {error}") from error
     if create:
@@ -96,21 +156,20 @@ def open_folder(spark: SparkSession, path: str, create: bool = False) -> Folder:
     return folder
 
 
-def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
-    """The ``name``, ``size`` and ``modified`` time of every file now in the folder, as a table."""
+def list_files(spark: SparkSession, folder: Folder, suffix: str = "") -> DataFrame:
+    """The ``name``, ``size`` and ``modified`` time of the files that are in the folder now, as a stored table."""
     if folder.files.get_file_info(folder.path).type != fs.FileType.Directory:
         raise ConfigurationError(f"{folder.path} is not a folder.")
-
-    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entries in batched(folder.entries(), 10_000):
-            yield pa.record_batch(dict(zip(("name", "size", "modified"), zip(*entries))))
-
-    listed = spark.range(1, numPartitions=1).mapInArrow(listing, "name string, size long, modified long")
-    return stage(listed.selectExpr("name", "size", "timestamp_micros(modified) AS modified"), "listing")
+    if spark not in _listing_sessions:
+        spark.dataSource.register(FolderListing)
+        _listing_sessions.add(spark)
+    tasks = min(spark.sparkContext.defaultParallelism, MAX_LISTING_TASKS)
+    listing = spark.read.format(FolderListing.name()).load(uri=folder.uri, suffix=suffix, partitions=tasks)
+    return stage(listing, "listing")
 
 
-def spread_files(listed: DataFrame) -> DataFrame:
-    """Deal listed files out to as many tasks as their ``size`` calls for."""
-    count, work = listed.selectExpr("count(*)", f"coalesce(sum(size + {OPENING_BYTES}), 0)").first()
+def spread_files(listed: DataFrame, size: str = "size") -> DataFrame:
+    """Deal listed files out to as many tasks as the ``size`` of what is read from them calls for."""
+    count, work = listed.selectExpr("count(*)", f"coalesce(sum({size} + {OPENING_BYTES}), 0)").first()
     tasks = max(work // TASK_BYTES, listed.sparkSession.sparkContext.defaultParallelism)
     return listed.repartition(max(min(tasks, count), 1))

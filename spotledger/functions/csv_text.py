@@ -6,13 +6,15 @@ from file to file, so it is read as text and cut up with these expressions. They
 
 from __future__ import annotations
 
-from spotledger.functions.text import literal
+from spotledger.functions.text import literal, matches
 
 _IN_QUOTES = '(?:[^"]++|"")*+'
 # A quote only opens at the start of a field. The closing one may be missing from a file that was cut off.
 _QUOTED = rf'(?<![^,\n])"{_IN_QUOTES}"?+'
 _FILLED_LINE = r"(?<![^\n])(?![ \t]*+\r?(?:\n|\z))"
-_RECORD = literal(rf'{_FILLED_LINE}(?:[^"\r\n]++|{_QUOTED}|"|\r(?!\n|\z))++')
+RECORD = rf'{_FILLED_LINE}(?:[^"\r\n]++|{_QUOTED}|"|\r(?!\n|\z))++'
+_RECORD = literal(RECORD)
+_QUOTES_CLOSED = rf'(?:[^"]++|(?<![^,\n])"{_IN_QUOTES}"|(?<=[^,\n])")*+'
 _FIELD_AFTER_COMMA = literal(f",((?:{_QUOTED})?+[^,]*+)")
 _INSIDE_AND_AFTER_QUOTES = literal(f'(?s)^"({_IN_QUOTES})"?(.*)')
 
@@ -27,6 +29,11 @@ def first_record(text: str) -> str:
     return f"regexp_extract({text}, {_RECORD}, 0)"
 
 
+def ends_in_quotes(text: str) -> str:
+    """Whether the text breaks off within a quoted field."""
+    return f"(NOT {matches(text, _QUOTES_CLOSED)})"
+
+
 def fields(record: str) -> str:
     """The array of a record's fields, unquoted and untrimmed."""
     inside, after = (f"regexp_extract(field, {_INSIDE_AND_AFTER_QUOTES}, {group})" for group in (1, 2))

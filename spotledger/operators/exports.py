@@ -107,25 +107,19 @@ def check_layouts(outlines: DataFrame) -> DataFrame:
 def explode_records(outlines: DataFrame, unwanted: DataFrame | None = None) -> DataFrame:
     """Replace ``detail`` by one row per record, with ``row_no`` and its ``fields``.
 
-    Every file, even an empty one, has a row 0 for its column names. Detail records count from 1. Quoted line breaks
-    mean that one task has to find a file's record ends, but it hands the records on in blocks for all further work.
-    That shuffle also leaves out the ``unwanted`` deliveries, so no whole file is ever shuffled.
+    Every text, even an empty one, has a row 0 for its column names. Detail records count from 1, or in a section of a
+    file from its ``rows_before``. Sections are small, and are parsed where they are read. A whole file has its record
+    ends found by one task, which hands the records on in blocks. That shuffle also leaves out the ``unwanted``
+    deliveries, so no whole file is ever shuffled.
     """
-    size = RECORDS_PER_BLOCK
-    starts = f"sequence(1, greatest(1, size(_records)), {size})"
-    blocks = outlines.selectExpr("* EXCEPT (detail)", f"coalesce({csv_text.records('detail')}, array()) AS _records")
-    blocks = blocks.selectExpr(
-        "* EXCEPT (_records)", f"posexplode(transform({starts}, i -> slice(_records, i, {size}))) AS (_block, _lines)"
-    )
-    blocks, keys = extend(blocks, _task=f"_block % {TASKS_PER_FILE}"), ["delivery_id", "_task"]
-    blocks = blocks.repartition(*keys)
-    if unwanted is not None:
-        unwanted = extend(unwanted.select("delivery_id"), _task=f"explode(sequence(0, {TASKS_PER_FILE - 1}))")
-        blocks = blocks.join(unwanted.hint("shuffle_hash"), keys, "left_anti")
-    records = blocks.selectExpr("*", "posexplode_outer(_lines) AS (_line, _record)")
-    return records.selectExpr(
-        "* EXCEPT (_block, _task, _lines, _line, _record)",
-        f"bigint(_block) * {size} + coalesce(_line, 0) AS row_no",
+    found = outlines.selectExpr("* EXCEPT (detail)", f"coalesce({csv_text.records('detail')}, array()) AS _records")
+    if "rows_before" in found.columns:
+        runs, row_no = found.withColumnRenamed("_records", "_lines"), "IF(_line > 0, rows_before + _line, 0)"
+    else:
+        runs, row_no = _dealt_blocks(found, unwanted), "rows_before + coalesce(_line, 0)"
+    return runs.selectExpr("*", "posexplode_outer(_lines) AS (_line, _record)").selectExpr(
+        "* EXCEPT (rows_before, _lines, _line, _record)",
+        f"{row_no} AS row_no",
         f"{csv_text.fields('_record')} AS fields",
     )
 
@@ -137,3 +131,17 @@ def bind_records(outlines: DataFrame, unwanted: DataFrame | None = None) -> Data
     bound = extend(records, **{name: f"get(fields, _places[{i}])" for i, name in enumerate(RAW_COLUMNS)})
     nulled = {name: f"IF({name} IN ({literals(NULL_TOKENS)}), NULL, {name})" for name in RAW_COLUMNS}
     return extend(bound, **nulled).drop("fields", "_places")
+
+
+def _dealt_blocks(files: DataFrame, unwanted: DataFrame | None) -> DataFrame:
+    size = RECORDS_PER_BLOCK
+    starts = f"sequence(1, greatest(1, size(_records)), {size})"
+    blocks = files.selectExpr(
+        "* EXCEPT (_records)", f"posexplode(transform({starts}, i -> slice(_records, i, {size}))) AS (_block, _lines)"
+    )
+    blocks, keys = extend(blocks, _task=f"_block % {TASKS_PER_FILE}"), ["delivery_id", "_task"]
+    blocks = blocks.repartition(*keys)
+    if unwanted is not None:
+        unwanted = extend(unwanted.select("delivery_id"), _task=f"explode(sequence(0, {TASKS_PER_FILE - 1}))")
+        blocks = blocks.join(unwanted.hint("shuffle_hash"), keys, "left_anti")
+    return extend(blocks, rows_before=f"bigint(_block) * {size}").drop("_block", "_task")

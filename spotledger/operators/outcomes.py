@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from spotledger.functions.text import first_name_where
 from spotledger.operators import cleaning
 from spotledger.operators.frames import extend, lookup, total
+from spotledger.schemas import NO_READ_ERROR
 
 # Error codes in order of precedence, each with its condition and its message.
 FAILURES = {
-    "file_not_found": ("rows_read IS NULL", "'No export of this name was delivered.'"),
-    "unreadable_file": ("column_count IS NULL", "'The file is gone, forbidden or too large to read.'"),
+    "file_not_found": ("rows_read IS NULL OR read_error.is_gone", "'No export of this name was delivered.'"),
+    "unreadable_file": ("column_count IS NULL", "'The file has no text.'"),
     "empty_file": ("column_count = 0", "'The file ends before its column names.'"),
     "missing_columns": ("missing_columns != ''", "concat('Required columns are missing: ', missing_columns)"),
     "no_valid_rows": ("rows_kept = 0", "'No row is an aired spot.'"),
@@ -48,12 +49,14 @@ def audit_rows(rows: DataFrame, by: Sequence[str], is_record: str = "true") -> D
 
 def judge(files: DataFrame, checked_terms: DataFrame) -> DataFrame:
     """Add each audited file's terms, ``success``, ``error_code``, ``error_message`` and ``rows_written``."""
+    if "read_error" not in files.columns:
+        files = extend(files, read_error=NO_READ_ERROR)
     code = first_name_where({code: condition for code, (condition, _) in FAILURES.items()})
     messages = " ".join(f"WHEN '{code}' THEN {message}" for code, (_, message) in FAILURES.items())
     return extend(
         extend(lookup(files, checked_terms, ["source_file"]), error_code=code),
         success="error_code IS NULL",
-        error_message=f"CASE error_code {messages} END",
+        error_message=f"coalesce(read_error.reason, CASE error_code {messages} END)",
         rows_read="coalesce(rows_read, 0)",
         rows_written="IF(error_code IS NULL, rows_kept, 0)",
     )

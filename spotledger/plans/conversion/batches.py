@@ -13,9 +13,10 @@ from spotledger.functions.file_names import sheet_name
 from spotledger.functions.numbers import money_sum
 from spotledger.functions.text import literal
 from spotledger.operators import cleaning, exports, pages
-from spotledger.operators.frames import extend, lookup, salted_lookup, total
+from spotledger.operators.frames import extend, lookup, salted_lookup, top_rows, total
 from spotledger.operators.outcomes import audit_rows, judge
 from spotledger.operators.pricing import price_groups
+from spotledger.operators.retries import due_for_retry, provisional
 from spotledger.operators.run_sheet import SheetOptions
 from spotledger.operators.summaries import media_and_program_counts, summarize_orders, tally_spots
 from spotledger.operators.terms import with_parties
@@ -43,8 +44,7 @@ class Batch:
 
 def judge_exports(tables: Tables, expected: DataFrame | None = None) -> DataFrame:
     """The outcome of each waiting export, judged on its own text. ``expected`` names that aren't among them fail."""
-    superseded = exports.superseded_deliveries(tables.deliveries)
-    return _judge_records(tables, _parse(tables["export_files"], superseded), expected)
+    return _judge_records(tables, _parse(tables), expected)
 
 
 @contextmanager
@@ -55,8 +55,7 @@ def export_batch(
 
     The ``unwanted`` deliveries are left out, by default those that a later one has overwritten.
     """
-    unwanted = exports.superseded_deliveries(tables.deliveries) if unwanted is None else unwanted
-    with staged(_parse(files, unwanted), "export-records") as records:
+    with staged(_parse(tables, files, unwanted), "export-records") as records:
         yield Batch(records.where("row_no > 0"), lambda: _judge_records(tables, records, expected))
 
 
@@ -107,9 +106,31 @@ def apply_deliveries(
     An order's sheet comes from its latest successful delivery. The log is written last, so after a crash the same
     deliveries are simply applied again. Those whose ids are ``held_back`` are left for a later call.
     """
+    done = output.delivery_log.read().select("delivery_id").join(deliveries, "delivery_id", "left_semi")
+    _attempt(tables, deliveries, done if held_back is None else done.union(held_back), output, options)
+
+
+def retry_deliveries(tables: Tables, output: Output, options: SheetOptions) -> None:
+    """Try once more the waiting deliveries whose provisional failure may be over. The new outcome replaces the old.
+
+    After a crash they are all still due. A file that isn't in the drop folder now keeps its outcome until it is back.
+    """
+    if not output.delivery_log.live_versions():
+        return
+    with staged(due_for_retry(output.delivery_log.read(), views.valid_orders(tables)), "retries") as due:
+        again = tables.exports.join(due, "delivery_id", "left_semi")
+        if not (due.isEmpty() or again.isEmpty()):
+            _attempt(tables, again, due.limit(0), output, options)
+
+
+def deliveries_in_force(outcomes: DataFrame) -> DataFrame:
+    """The ``delivery_id`` of each order's latest successful delivery."""
+    return exports.leading_deliveries(outcomes.where("success"), exports.NEWEST_FIRST)
+
+
+def _attempt(tables: Tables, deliveries: DataFrame, unwanted: DataFrame, output: Output, options: SheetOptions) -> None:
     log = output.delivery_log.read()
-    done = log.select("delivery_id").join(deliveries, "delivery_id", "left_semi")
-    with export_batch(tables, deliveries, unwanted=done if held_back is None else done.union(held_back)) as batch:
+    with export_batch(tables, deliveries, unwanted=unwanted) as batch:
         good = batch.outcomes.where("success")
         known = good.unionByName(log, allowMissingColumns=True)
         with staged(good.join(deliveries_in_force(known), "delivery_id", "left_semi"), "newest-deliveries") as winners:
@@ -122,22 +143,30 @@ def apply_deliveries(
         orders = good.select("source_file", "is_preset", "agency_fee").distinct()
         priced = price_groups(cleaning.keep_spots(batch.rows), orders, views.net_prices(tables), ["delivery_id"])
         entries = batch.outcomes.join(total(priced, ["delivery_id"], gross=money_sum("gross")), "delivery_id", "left")
-        entries = extend(entries, total_gross="IF(success, gross, 0)", recorded_at="current_timestamp()")
+        entries = extend(
+            entries.join(provisional(log).select("delivery_id", "attempts"), "delivery_id", "left"),
+            attempts="coalesce(attempts, 0) + 1",
+            total_gross="IF(success, gross, 0)",
+            recorded_at="current_timestamp()",
+        )
         output.delivery_log.upsert(entries)
 
 
-def deliveries_in_force(outcomes: DataFrame) -> DataFrame:
-    """The ``delivery_id`` of each order's latest successful delivery."""
-    return exports.leading_deliveries(outcomes.where("success"), exports.NEWEST_FIRST)
-
-
-def _parse(files: DataFrame, unwanted: DataFrame) -> DataFrame:
-    outlines = exports.check_layouts(exports.outline_exports(exports.export_deliveries(files)))
-    return exports.bind_records(outlines, unwanted).select(*_FILE_FACTS, "row_no", *RAW_COLUMNS)
+def _parse(tables: Tables, files: DataFrame | None = None, unwanted: DataFrame | None = None) -> DataFrame:
+    outlines, unwanted = views.export_outlines(tables, files, unwanted)
+    records = exports.bind_records(exports.check_layouts(outlines), unwanted)
+    return records.select(*_file_facts(tables), "row_no", *RAW_COLUMNS)
 
 
 def _judge_records(tables: Tables, records: DataFrame, expected: DataFrame | None) -> DataFrame:
-    files = audit_rows(records, _FILE_FACTS, is_record="row_no > 0")
+    files = audit_rows(records, _file_facts(tables), is_record="row_no > 0")
+    if tables.drop_folder:
+        # A file fails as a whole if any of its sections couldn't be read.
+        files = top_rows(files, ["delivery_id"], ["read_error NULLS LAST"]).drop("place")
     if expected is not None:
         files = files.join(expected, "source_file", "full")
     return judge(files, views.checked_terms(tables))
+
+
+def _file_facts(tables: Tables) -> list[str]:
+    return [*_FILE_FACTS, "read_error"] if tables.drop_folder else _FILE_FACTS

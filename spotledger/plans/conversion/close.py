@@ -32,7 +32,7 @@ def month_end_close(
     """
     tables, output = open_tables(spark, source, exports_dir), Output(spark, out_dir)
     tables.rules.require_complete()
-    with batches.export_batch(tables, tables["export_files"]) as exported:
+    with batches.export_batch(tables, tables.exports) as exported:
         batch = _both_routes(exported, batches.landed_batch(tables, tables["raw_spots"]))
         sheets = batches.write_sheets(tables, batch, output, options)
     batches.record_outcomes(batch, sheets, output)

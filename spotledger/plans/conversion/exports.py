@@ -42,7 +42,7 @@ def convert_exports(
     if deliver_as not in (None, "csv", "xlsx"):
         raise ConfigurationError(f"Run sheets are delivered as csv or xlsx, not as {deliver_as}.")
     tables, output = open_tables(spark, source, exports_dir), Output(spark, out_dir)
-    files, named = tables["export_files"], None
+    files, named = tables.exports, None
     if names is not None:
         named = spark.createDataFrame(pa.table({"source_file": pa.array(sorted(set(names)), pa.string())}))
         files = files.join(named, "source_file", "left_semi")
@@ -63,7 +63,7 @@ def delivered_file_register(
     ``output_path`` is relative to ``out_dir``. A failed order has its ``error_code`` and no file.
     """
     tables, output = open_tables(spark, source, exports_dir), Output(spark, out_dir)
-    _, manifest = _convert(tables, tables["export_files"], _due_as_files(tables), output, options, "xlsx", template)
+    _, manifest = _convert(tables, tables.exports, _due_as_files(tables), output, options, "xlsx", template)
     return manifest.selectExpr(
         "source_file",
         "error_code",
@@ -87,7 +87,7 @@ def process_batch(
     An order that has terms but came neither as a file nor as landed rows is reported as ``file_not_found``.
     """
     tables, output = open_tables(spark, source, exports_dir), Output(spark, out_dir)
-    return _convert(tables, tables["export_files"], _due_as_files(tables), output, options)[1].select(*OUTCOME)
+    return _convert(tables, tables.exports, _due_as_files(tables), output, options)[1].select(*OUTCOME)
 
 
 def batch_outcome(spark: SparkSession, source: Source, *, exports_dir: str | None = None) -> DataFrame:
@@ -119,7 +119,7 @@ def replace_corrected_exports(
     tables, output = open_tables(spark, source), Output(spark, out_dir)
     tables.rules.require_complete()
     for held_back in (exports.superseded_deliveries(tables.deliveries, exports.ARRIVAL_ORDER), None):
-        batches.apply_deliveries(tables, tables["export_files"], output, options, held_back)
+        batches.apply_deliveries(tables, tables.exports, output, options, held_back)
     cells = ("bill_code", "line", "air_date", "market", "lang", "gross_rate", "broker_fees")
     return output.sheets.read().select("source_file", "sheet_row", "delivery_id", *cells)
 

@@ -10,6 +10,7 @@ from spotledger.operators import cleaning, exports
 from spotledger.operators.frames import extend, sieve, top_rows, total
 from spotledger.operators.language import first_keyword_language
 from spotledger.operators.sequences import split_large_groups, value_before
+from spotledger.plans import views
 from spotledger.schemas import RAW_COLUMNS
 from spotledger.sources.tables import Source, Tables, open_tables
 
@@ -36,7 +37,7 @@ def read_order_headers(spark: SparkSession, source: Source, *, exports_dir: str
 
 def read_spot_lines(spark: SparkSession, source: Source, *, exports_dir: str | None = None) -> DataFrame:
     """Parse the detail records of every export into one raw table, binding columns by name."""
-    records = exports.bind_records(*_outlines(open_tables(spark, source, exports_dir)))
+    records = exports.bind_records(*views.export_outlines(open_tables(spark, source, exports_dir)))
     return records.where("row_no > 0").select("source_file", "row_no", *RAW_COLUMNS)
 
 
@@ -58,9 +59,9 @@ def list_export_languages(spark: SparkSession, source: Source, *, exports_dir: s
 
     This is the quick look that needs no rules, terms or usable column names.
     """
-    records = exports.explode_records(*_outlines(open_tables(spark, source, exports_dir))).where("row_no > 0")
+    records = exports.explode_records(*views.export_outlines(open_tables(spark, source, exports_dir)))
     field = f"try_element_at(fields, header_width + {DESCRIPTION_OFFSET}) AS description"
-    described = sieve(records.selectExpr("source_file", "row_no", field), "description IS NOT NULL")
+    described = sieve(records.where("row_no > 0").selectExpr("source_file", "row_no", field), "description IS NOT NULL")
     return extend(described, lang=first_keyword_language("description"))
 
 
@@ -104,13 +105,9 @@ def _revisions(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _outlines(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    """The outlines of all deliveries, and the ids of those that later ones have overwritten."""
-    outlines = exports.outline_exports(exports.export_deliveries(tables["export_files"]))
-    return outlines, exports.superseded_deliveries(tables.deliveries)
-
-
 def _latest_layouts(tables: Tables) -> DataFrame:
-    """Reading the top of every delivery before choosing the latest means that no file text is shuffled."""
-    layouts = exports.check_layouts(exports.outline_exports(exports.export_deliveries(tables["export_files"])))
-    return top_rows(layouts, ["source_file"], exports.NEWEST_FIRST)
+    """Only the heads of a folder's files are read. In a table all are outlined first, so that no text is shuffled."""
+    files = exports.export_deliveries(tables.exports)
+    if tables.drop_folder:
+        return exports.check_layouts(exports.outline_exports(tables.drop_folder.heads(files)))
+    return top_rows(exports.check_layouts(exports.outline_exports(files)), ["source_file"], exports.NEWEST_FIRST)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from spotledger.functions.dates import parse_date
-from spotledger.operators import cleaning, ledger, pages, pricing, summaries, terms
+from spotledger.operators import cleaning, exports, ledger, pages, pricing, summaries, terms
 from spotledger.operators.frames import extend, lookup, sieve, total
 from spotledger.operators.overrides import FiledEdits, file_edits, read_edits, with_final_language
 from spotledger.operators.run_sheet import DEFAULT_OPTIONS, SheetOptions, assemble_run_sheet
@@ -15,6 +15,21 @@ from spotledger.sources.tables import Tables
 from spotledger.workspace import concurrently, materialize, stage
 
 
+def export_outlines(
+    tables: Tables, files: DataFrame | None = None, unwanted: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The outlines of all or some of ``tables.exports``, and the ids that must still be left out of them.
+
+    The ``unwanted`` deliveries are by default those that a later one has overwritten. In a folder they aren't opened.
+    """
+    files = exports.export_deliveries(tables.exports if files is None else files)
+    if tables.drop_folder:
+        wanted = files if unwanted is None else files.join(unwanted, "delivery_id", "left_anti")
+        return exports.outline_exports(tables.drop_folder.sections(wanted)), None
+    unwanted = exports.superseded_deliveries(tables.deliveries) if unwanted is None else unwanted
+    return exports.outline_exports(files), unwanted
+
+
 def typed_spots(tables: Tables) -> DataFrame:
     """The landed spots, with both their raw and their typed values."""
     return cleaning.with_typed_values(cleaning.keep_spots(tables["raw_spots"]))

@@ -172,6 +172,10 @@ SUMMARIES = {"source_file": "string", "summary": SUMMARY}
 # An order can have as many media codes and programs as spots, so their counts are rows beside its one summary.
 SPOT_COUNTS = {"source_file": "string", "dimension": "string", "label": "string", "spots": "bigint"}
 
+# Why a file of a drop folder couldn't be read.
+READ_ERROR = "struct<is_gone boolean, reason string>"
+NO_READ_ERROR = f"CAST(NULL AS {READ_ERROR})"
+
 OUTCOME = {
     "source_file": "string",
     "batch_id": "bigint",
@@ -183,4 +187,4 @@ OUTCOME = {
 }
 _RECORDED = {**OUTCOME, "delivery_id": "bigint", "warnings": "array<string>", "recorded_at": "timestamp"}
 MANIFEST = {**_RECORDED, "attempt": "int", "output_location": "string", **SUMMARIES}
-DELIVERY_LOG = {**_RECORDED, "arrived_at": "timestamp", "total_gross": "decimal(38,10)"}
+DELIVERY_LOG = {**_RECORDED, "arrived_at": "timestamp", "total_gross": "decimal(38,10)", "attempts": "int"}

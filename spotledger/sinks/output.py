@@ -24,7 +24,7 @@ class Output:
         self.manifest = self.table("manifest", schemas.MANIFEST, ["source_file"], "json")
         self.summaries = self.table("summaries", schemas.SUMMARIES, ["source_file"], "json")
         self.spot_counts = self.table("spot_counts", schemas.SPOT_COUNTS, ["source_file"], "json")
-        self.delivery_log = self.table("delivery_log", schemas.DELIVERY_LOG)
+        self.delivery_log = self.table("delivery_log", schemas.DELIVERY_LOG, ["delivery_id"])
         self.ledger = self.table("ledger", schemas.LEDGER, ["sheet_file"])
 
     def path(self, name: str) -> str:

@@ -1,4 +1,4 @@
-"""A drop folder of export files, read into the shape of the ``export_files`` table.
+"""A drop folder of export files, read by tasks in byte ranges.
 
 Every ``*.csv`` directly in the folder counts, whatever its size or first character. An upload should therefore use
 another suffix until it is complete.
@@ -6,51 +6,149 @@ another suffix until it is complete.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+import re
+from collections.abc import Callable, Iterator
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.files import Folder, list_files, open_folder, spread_files
+from spotledger.functions import csv_text
 from spotledger.operators.frames import extend
-from spotledger.workspace import ship_with_tasks
+from spotledger.operators.sections import plan_sections, scan_quoting
+from spotledger.schemas import NO_READ_ERROR, READ_ERROR
+from spotledger.workspace import ship_with_tasks, stage
 
 ship_with_tasks(__name__)
 
 LISTING = "delivery_id bigint, source_file string, arrived_at timestamp, size bigint"
-_BATCH_BYTES = 16 << 20
+# The first read of a search for the end of a file's head or of a line. Each further read is as long as all before it.
+FIRST_READ = 4096
+# A record can't be split, and Spark limits one value to 2 GB. A file with a longer one fails as unreadable.
+MAX_RECORD_BYTES = 1 << 30
 
+_FILE = ["delivery_id", "source_file", "arrived_at", "size"]
+_BATCH_BYTES = 8 << 20
+# Three lines, any blank ones, and the record of column names. Python spells the end of the text \Z.
+_HEAD = re.compile(rf"(?:[^\n]*+\n){{3}}(?:[ \t]*+\r?\n)*+{csv_text.RECORD}\r?\n".replace(r"\z", r"\Z").encode())
 
-def list_export_folder(spark: SparkSession, path: str) -> DataFrame:
-    """One delivery per file. A file that is dropped again, with another time or size, gets another ``delivery_id``."""
-    files = list_files(spark, open_folder(spark, path)).where("endswith(name, '.csv')")
-    return files.selectExpr(
-        "xxhash64(name, modified, size) AS delivery_id", "name AS source_file", "modified AS arrived_at", "size"
-    )
+# Given an open file and a row that says what to read: where the bytes start, and the bytes.
+Fetch = Callable[[pa.NativeFile, dict], tuple[int | None, bytes]]
 
 
-def with_file_text(listed: DataFrame, path: str, max_bytes: int) -> DataFrame:
-    """Open the listed files in tasks. The text of one that is gone, forbidden or over ``max_bytes`` is null."""
-    read = partial(_read_files, open_folder(listed.sparkSession, path), max_bytes)
-    files = spread_files(listed).mapInArrow(read, f"{LISTING}, file_text binary")
-    return extend(files, file_text="make_valid_utf8(CAST(file_text AS string))").drop("size")
+class DropFolder:
+    """The exports in a folder. No task reads much more than ``range_bytes`` of one at a time.
 
+    A file that can't be read gets a ``read_error`` instead of a text. It ``is_gone`` if it was removed or replaced
+    since it was listed, so no delivery is ever judged on the text of another.
+    """
 
-def _read_files(folder: Folder, max_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, spark: SparkSession, path: str, range_bytes: int) -> None:
+        self.spark, self.folder, self.range_bytes = spark, open_folder(spark, path), range_bytes
+
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        """One row per file. A file that is dropped again, with another time or size, gets another ``delivery_id``."""
+        return list_files(self.spark, self.folder, ".csv").selectExpr(
+            "xxhash64(name, modified, size) AS delivery_id", "name AS source_file", "modified AS arrived_at", "size"
+        )
+
+    def heads(self, deliveries: DataFrame) -> DataFrame:
+        """Each delivery with a ``file_text`` that ends after the column names. The rest of the file isn't read."""
+        return _as_text(self._read(_unread(deliveries), _head, "0"))
+
+    def sections(self, deliveries: DataFrame) -> DataFrame:
+        """Each delivery as one or more small exports: its head, and the records that follow its ``rows_before``."""
+        files = stage(_unread(deliveries), "deliveries")
+        large = files.where(f"size > {self.range_bytes}")
+        plan = extend(files.where(f"size <= {self.range_bytes}"), head="0L", start="0L", stop="size", rows_before="0L")
+        if not large.isEmpty():
+            plan = plan.unionByName(stage(self._split(large).select(plan.columns), "sections"))
+        return _as_text(self._read(plan, _section, "stop - start").drop("head", "start", "stop"))
+
+    def _split(self, files: DataFrame) -> DataFrame:
+        """The sections of large files, or for one that fails anywhere only its failures."""
+        heads = self._read(files, _head, "0").selectExpr(*_FILE, "read_error", "bigint(length(content)) AS head")
+        last = f"greatest(size - head - 1, 0) div {self.range_bytes}"
+        ranges = stage(extend(heads, range=f"explode(sequence(0, {last}))"), "byte-ranges")
+        ranges = extend(ranges, start=f"head + range * {self.range_bytes}")
+        ranges = self._read(extend(ranges, stop=f"least(start + {self.range_bytes}, size)"), _lines, "stop - start")
+        scanned = stage(scan_quoting(ranges), "quoting")
+        failed = scanned.where("read_error IS NOT NULL")
+        sections = plan_sections(scanned.join(failed.select("delivery_id"), "delivery_id", "left_anti"))
+        return sections.unionByName(failed, allowMissingColumns=True)
+
+    def _read(self, rows: DataFrame, fetch: Fetch, size: str) -> DataFrame:
+        """Add the ``offset`` and ``content`` that ``fetch`` gives for each row that has no ``read_error`` yet."""
+        rows = spread_files(extend(rows, second="unix_seconds(arrived_at)"), size)
+        schema = f"{rows.drop('read_error').schema.toDDL()}, offset long, content binary, read_error {READ_ERROR}"
+        return rows.mapInArrow(partial(_read_batches, self.folder, fetch), schema).drop("second")
+
+
+def _unread(deliveries: DataFrame) -> DataFrame:
+    return deliveries.selectExpr(*_FILE, f"{NO_READ_ERROR} AS read_error")
+
+
+def _as_text(read: DataFrame) -> DataFrame:
+    return extend(read, file_text="make_valid_utf8(CAST(content AS string))").drop("size", "offset", "content")
+
+
+def _read_batches(folder: Folder, fetch: Fetch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        contents, size = [], 0
-        for stop, name in enumerate(batch["source_file"].to_pylist(), 1):
-            contents.append(_content(folder, name, max_bytes))
-            size += len(contents[-1] or b"")
+        kinds = {"offset": pa.int64(), "content": pa.binary(), "read_error": batch["read_error"].type}
+        found, size = [], 0
+        for stop, row in enumerate(batch.drop_columns("arrived_at").to_pylist(), 1):
+            found.append((None, None, row["read_error"]) if row["read_error"] else _attempt(folder, fetch, row))
+            size += len(found[-1][1] or b"")
             if size >= _BATCH_BYTES or stop == len(batch):
-                yield batch[stop - len(contents) : stop].append_column("file_text", pa.array(contents, pa.binary()))
-                contents, size = [], 0
+                done = batch[stop - len(found) : stop].drop_columns("read_error")
+                for (name, kind), values in zip(kinds.items(), zip(*found)):
+                    done = done.append_column(name, pa.array(values, kind))
+                yield done
+                found, size = [], 0
 
 
-def _content(folder: Folder, name: str, max_bytes: int) -> bytes | None:
+def _attempt(folder: Folder, fetch: Fetch, row: dict) -> tuple[int | None, bytes | None, dict | None]:
     try:
-        with folder.open(name) as file:
-            return file.read() if file.size() <= max_bytes else None
-    except (FileNotFoundError, PermissionError):
-        return None
+        with folder.open(row["source_file"]) as file:
+            if (file.size(), folder.modified_second(row["source_file"])) != (row["size"], row["second"]):
+                raise FileNotFoundError
+            return *fetch(file, row), None
+    except FileNotFoundError:
+        return None, None, {"is_gone": True, "reason": "The file was removed or replaced after it was listed."}
+    except OSError as error:
+        return None, None, {"is_gone": False, "reason": f"The file can't be read: {error}"}
+
+
+def _head(file: pa.NativeFile, _row: dict) -> tuple[int, bytes]:
+    return 0, _read_through(file, _HEAD)
+
+
+def _lines(file: pa.NativeFile, row: dict) -> tuple[int | None, bytes]:
+    """The whole lines that start within a range. There are none if it lies inside a single line."""
+    file.seek(row["start"] - 1)
+    text = file.read(row["stop"] - row["start"])
+    if not (first := text.find(b"\n") + 1):
+        return None, b""
+    return row["start"] - 1 + first, text[first:] + _read_through(file, re.compile(rb"[^\n]*+\n"))
+
+
+def _section(file: pa.NativeFile, row: dict) -> tuple[int, bytes]:
+    _check_length(row["stop"] - row["start"])
+    return row["start"], file.read(row["head"]) + file.read_at(row["stop"] - row["start"], row["start"])
+
+
+def _read_through(file: pa.NativeFile, wanted: re.Pattern[bytes]) -> bytes:
+    """The bytes from here on that a pattern matches, or all if it never does."""
+    text = b""
+    while more := file.read(max(len(text), FIRST_READ)):
+        if found := wanted.match(text := text + more):
+            return found[0]
+        _check_length(len(text))
+    return text
+
+
+def _check_length(size: int) -> None:
+    if size >= MAX_RECORD_BYTES:
+        raise OSError(f"one of its records doesn't end within {MAX_RECORD_BYTES:,} bytes")

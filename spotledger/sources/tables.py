@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.schemas import TABLES, ddl
-from spotledger.sources.exports import list_export_folder, with_file_text
+from spotledger.sources.exports import DropFolder
 from spotledger.sources.rules import RuleBook
 from spotledger.sources.streams import file_stream
 from spotledger.workspace import hadoop_path
@@ -23,8 +23,8 @@ class Limits:
     option_rows: int = 100_000
     # A template is sent to every task that writes workbooks.
     template_bytes: int = 20_000_000
-    # An export is one value, which Spark limits to 2 GB. A larger file fails alone, as unreadable_file.
-    export_bytes: int = 1 << 30
+    # A larger export in a drop folder is cut into ranges of this size, which are parsed side by side.
+    range_bytes: int = 8 << 20
 
 
 DEFAULT_LIMITS = Limits()
@@ -46,6 +46,7 @@ class Tables:
         self.spark = spark
         self.folder = os.fspath(folder).rstrip("/")
         self.limits = limits
+        self.drop_folder: DropFolder | None = None
         self._frames = frames
 
     def __contains__(self, name: str) -> bool:
@@ -59,7 +60,9 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same tables, except for those given."""
-        return Tables(self.spark, self.folder, self.limits, **{**self._frames, **frames})
+        tables = Tables(self.spark, self.folder, self.limits, **{**self._frames, **frames})
+        tables.drop_folder = None if "export_files" in frames else self.drop_folder
+        return tables
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The stored table as a stream of the files that are added to it."""
@@ -67,10 +70,17 @@ class Tables:
         # A file stream takes a single file only if its path is a glob.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
-    @cached_property
+    @property
+    def exports(self) -> DataFrame:
+        """The delivered files: those of the drop folder, still unopened, or else ``export_files``."""
+        return self.drop_folder.deliveries if self.drop_folder else self["export_files"]
+
+    @property
     def deliveries(self) -> DataFrame:
-        """``export_files`` with each file's ``size`` instead of its text. For a folder, this opens no file."""
-        return self["export_files"].selectExpr("* EXCEPT (file_text)", "bigint(octet_length(file_text)) AS size")
+        """The same files, each with its ``size`` and never with its text."""
+        if self.drop_folder:
+            return self.exports
+        return self.exports.selectExpr("* EXCEPT (file_text)", "bigint(octet_length(file_text)) AS size")
 
     @cached_property
     def rules(self) -> RuleBook:
@@ -89,7 +99,6 @@ def open_tables(spark: SparkSession, source: Source, exports_dir: str | None = N
     tables = source if isinstance(source, Tables) else Tables(spark, source)
     if not exports_dir:
         return tables
-    listed = list_export_folder(spark, exports_dir)
-    tables = tables.replacing(export_files=with_file_text(listed, exports_dir, tables.limits.export_bytes))
-    tables.deliveries = listed
+    tables = tables.replacing()
+    tables.drop_folder = DropFolder(spark, exports_dir, tables.limits.range_bytes)
     return tables

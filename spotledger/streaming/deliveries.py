@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotledger.functions.clock import DAY_SECONDS
-from spotledger.operators.exports import export_deliveries
+from spotledger.operators.exports import NEWEST_FIRST, export_deliveries, leading_deliveries
 from spotledger.operators.frames import extend, lookup
+from spotledger.operators.retries import provisional
 from spotledger.operators.run_sheet import DEFAULT_OPTIONS, SheetOptions
 from spotledger.operators.sequences import split_large_groups, value_after
-from spotledger.plans.conversion.batches import apply_deliveries, deliveries_in_force
+from spotledger.plans.conversion.batches import apply_deliveries, deliveries_in_force, retry_deliveries
 from spotledger.sinks.output import OutDir, Output
-from spotledger.sources.exports import LISTING, list_export_folder, with_file_text
+from spotledger.sources.exports import LISTING
 from spotledger.sources.streams import file_stream
 from spotledger.sources.tables import Source, open_tables
 from spotledger.streaming.incremental import MAX_LIVE_VERSIONS, drain
@@ -33,20 +34,21 @@ def ingest_new_exports(
 ) -> DataFrame:
     """Convert exports as they arrive, keeping ``run_sheets`` at each order's latest good delivery.
 
-    Returns ``delivery_log``, which holds every delivery exactly once, however late it came and across restarts. One
-    that failed for lack of terms isn't tried again: convert it by name once they are entered. In
+    Returns ``delivery_log``, which holds every delivery exactly once, however late it came and across restarts. In
     ``exports_dir``, a file that is dropped again under the same name is a new delivery.
+
+    A failure that isn't due to the file's own text is provisional. Each start first tries again the files that
+    couldn't be read, and those whose order has got valid terms since.
     """
-    tables, output = open_tables(spark, source), Output(spark, out_dir)
+    tables, output = open_tables(spark, source, exports_dir), Output(spark, out_dir)
     tables.rules.require_complete()
-    if exports_dir:
-        arriving = _folder_arrivals(exports_dir, output, files_per_batch or FILES_PER_BATCH)
+    retry_deliveries(tables, output, options)
+    if tables.drop_folder:
+        arriving = _folder_arrivals(tables.exports, output, files_per_batch or FILES_PER_BATCH)
     else:
         arriving = tables.stream("export_files", files_per_batch)
 
     def convert(deliveries: DataFrame, _label: str) -> None:
-        if exports_dir:
-            deliveries = with_file_text(deliveries, exports_dir, tables.limits.export_bytes)
         apply_deliveries(tables, deliveries, output, options)
         output.sheets.limit_versions(MAX_LIVE_VERSIONS)
 
@@ -62,6 +64,23 @@ def ingest_new_exports(
     )
 
 
+def retry_queue(
+    spark: SparkSession, source: Source, out_dir: OutDir = None, *, exports_dir: str | None = None
+) -> DataFrame:
+    """List the deliveries that ``ingest_new_exports`` will try again, and whether each waits for its file or its terms.
+
+    One that ``is_latest`` holds up its order's billing. In a new ``out_dir``, the waiting exports are ingested first.
+    """
+    output = Output(spark, out_dir)
+    if not output.delivery_log.live_versions():
+        ingest_new_exports(spark, source, output.folder, exports_dir=exports_dir)
+    log = output.delivery_log.read()
+    waiting = provisional(log).join(extend(leading_deliveries(log, NEWEST_FIRST), leads="true"), "delivery_id", "left")
+    return waiting.selectExpr(
+        "delivery_id", "source_file", "error_code", "waits_for", "attempts", "rows_read", "leads IS TRUE AS is_latest"
+    )
+
+
 def stream_delivery_turnaround(
     spark: SparkSession,
     source: Source,
@@ -101,13 +120,13 @@ def stream_delivery_turnaround(
     return drain(extend(both, day=f"floor(micros / {DAY_SECONDS * 10**6})"), answers, answer)
 
 
-def _folder_arrivals(exports_dir: str, output: Output, files_per_batch: int) -> DataFrame:
+def _folder_arrivals(listed: DataFrame, output: Output, files_per_batch: int) -> DataFrame:
     """Queue the folder's files that aren't logged yet, and stream that queue.
 
     A file stream over the folder itself would pass over empty and hidden files, and see each name only once.
     """
     spark, queue = output.spark, f"{output.delivery_log.path}/queue"
-    waiting = list_export_folder(spark, exports_dir).join(output.delivery_log.read(), "delivery_id", "left_anti")
+    waiting = listed.join(output.delivery_log.read(), "delivery_id", "left_anti")
     waiting.hint("rebalance").write.option("maxRecordsPerFile", files_per_batch).parquet(queue, mode="append")
     return file_stream(spark, 1).schema(LISTING).parquet(queue)
 

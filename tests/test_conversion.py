@@ -255,14 +255,13 @@ def test_every_file_of_a_folder_is_registered_with_its_own_workbook_or_its_failu
     for name, text in files.items():
         (tmp_path / "drop" / name).write_text(text)
     folder = write_tables(tmp_path, order_terms=[entry(name, i) for i, name in enumerate([*files, "absent.csv"])])
-    tables, out = Tables(spark, folder, Limits(export_bytes=5000)), tmp_path / "out"
-    books = {name: f"processed_{name[:-4]}.xlsx" for name in sorted(files)[:3]}
-    failures = {"absent.csv": "file_not_found", "huge.csv": "unreadable_file", "zero.csv": "empty_file"}
+    tables, out = Tables(spark, folder, Limits(range_bytes=2000)), tmp_path / "out"
+    books = {name: f"processed_{name[:-4]}.xlsx" for name in sorted(files)[:4]}
+    failures = {"absent.csv": "file_not_found", "zero.csv": "empty_file"}
 
-    assert rows_of(delivered_file_register(spark, tables, out, exports_dir=str(tmp_path / "drop"))) == [
-        *((name, None, book, f"workbooks/{book}", 2, 20) for name, book in books.items()),
-        *((name, code, None, None, 0, 0) for name, code in failures.items()),
-    ]
+    expected = [(name, None, book, f"workbooks/{book}", 2, 20) for name, book in books.items()]
+    expected += [(name, code, None, None, 0, 0) for name, code in failures.items()]
+    assert rows_of(delivered_file_register(spark, tables, out, exports_dir=str(tmp_path / "drop"))) == sorted(expected)
     delivered = Output(spark, out).manifest.read().where("success")
     named = rows_of(delivered, "output_location", "summary.processing.output_name")
     assert named == [(str(file), str(file)) for file in sorted((out / "workbooks").iterdir())]

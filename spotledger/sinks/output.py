@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from spotledger.sinks.store import VersionedTable
 from spotledger.workspace import new_folder
 
 OutDir = str | os.PathLike | None
+# With more buckets, one order is found by reading less, but every task that stores sheets writes more files.
+SHEET_BUCKETS = 8
 
 
 class Output:
@@ -20,7 +23,8 @@ class Output:
     def __init__(self, spark: SparkSession, out_dir: OutDir = None) -> None:
         self.spark = spark
         self.folder = os.fspath(out_dir).rstrip("/") if out_dir else new_folder(spark, "output")
-        self.sheets = self.table("run_sheets", schemas.STORED_SHEET, ["source_file"])
+        buckets = int(spark.conf.get("spark.spotledger.sheetBuckets", str(SHEET_BUCKETS)))
+        self.sheets = replace(self.table("run_sheets", schemas.STORED_SHEET, ["source_file"]), buckets=buckets)
         self.manifest = self.table("manifest", schemas.MANIFEST, ["source_file"], "json")
         self.summaries = self.table("summaries", schemas.SUMMARIES, ["source_file"], "json")
         self.spot_counts = self.table("spot_counts", schemas.SPOT_COUNTS, ["source_file"], "json")
@@ -31,9 +35,9 @@ class Output:
         """A path in the output folder."""
         return f"{self.folder}/{name}"
 
-    def read(self, name: str) -> DataFrame:
-        """The current content of any table that a job has written here."""
-        return VersionedTable.open(self.spark, self.path(name)).read()
+    def read(self, name: str, keys: Sequence | None = None) -> DataFrame:
+        """The current content of any table that a job has written here, or only that of some keys, such as orders."""
+        return VersionedTable.open(self.spark, self.path(name)).read(keys)
 
     def table(
         self,

@@ -13,6 +13,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from contextlib import closing
+from dataclasses import dataclass
 from itertools import count
 from typing import NamedTuple
 
@@ -20,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotledger.errors import SpotLedgerError
-from spotledger.operators.frames import extend, lookup, total
 from spotledger.schemas import ddl
+from spotledger.sinks.buckets import bucket_of, newest_rows, only_keys
 from spotledger.workspace import hadoop_path
 
 # Spark writes only milliseconds to JSON by default.
@@ -52,27 +53,21 @@ class Version(NamedTuple):
         return self.number - self.since + 1
 
 
+@dataclass
 class VersionedTable:
     """A folder of versions with a fixed schema. Without a ``key``, every write just adds rows.
 
-    With ``sort_by``, each file holds a narrow range of that column, so that a filter on it skips the other files.
+    With ``sort_by``, each file holds a narrow range of that column, so that a filter on it skips the other files. With
+    ``buckets``, each version is partitioned by a hash of the key. A table keeps the number that it was begun with.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        columns: Mapping[str, str],
-        key: Sequence[str] = (),
-        file_format: str = "parquet",
-        sort_by: str | None = None,
-    ) -> None:
-        self.spark = spark
-        self.path = path
-        self.columns = dict(columns)
-        self.key = list(key)
-        self.file_format = file_format
-        self.sort_by = sort_by
+    spark: SparkSession
+    path: str
+    columns: Mapping[str, str]
+    key: Sequence[str] = ()
+    file_format: str = "parquet"
+    sort_by: str | None = None
+    buckets: int = 0
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> VersionedTable:
@@ -89,9 +84,9 @@ class VersionedTable:
         """Replace the whole content. Returns it, read back."""
         return self._commit(rows, label, since=1)
 
-    def read(self) -> DataFrame:
-        """The content as of now. Later writes don't change the DataFrame."""
-        return self._resolve(self.live_versions())
+    def read(self, keys: Sequence | None = None) -> DataFrame:
+        """The content as of now, or only that of some values of the key. Later writes don't change the DataFrame."""
+        return self._resolve(self.live_versions(), keys)
 
     def compact(self) -> None:
         """Fold all live versions into one. The older folders are then unused."""
@@ -129,8 +124,10 @@ class VersionedTable:
         if not (number := bisect_left(range(beyond), True, beyond // 2 + 1, key=is_unused) - 1):
             return {}
         files, path = hadoop_path(self.spark, self._marker(number))
-        with closing(files.open(path)) as marker:
-            return json.loads(marker.readAllBytes())
+        with closing(files.open(path)) as file:
+            marker = json.loads(file.readAllBytes())
+        self.buckets = marker["layout"].get("buckets", 0)
+        return marker
 
     def _commit(self, rows: DataFrame, label: str, since: int | None = None) -> DataFrame:
         if not label.isidentifier():
@@ -142,9 +139,13 @@ class VersionedTable:
         if self.sort_by:
             # The hash spreads a value that many rows share.
             conformed = conformed.orderBy(self.sort_by, F.xxhash64(*self.columns))
-        conformed.write.save(self._folder(version), self.file_format, timestampFormat=_TIMESTAMP_FORMAT)
+        writer = conformed.write
+        if self.buckets:
+            bucketed = conformed.withColumn("bucket", bucket_of(F.col(self.key[0]), self.buckets))
+            writer = bucketed.write.partitionBy("bucket")
+        writer.save(self._folder(version), self.file_format, timestampFormat=_TIMESTAMP_FORMAT)
         self._mark(version, before)
-        return self._scan([version]).drop("version")
+        return self._resolve([version])
 
     def _mark(self, version: Version, before: dict) -> None:
         live = [name for name in before.get("live", []) if Version.parse(name).number < version.since]
@@ -153,7 +154,7 @@ class VersionedTable:
             "number": version.number,
             "live": [*live, str(version)],
             "labels": [*labels, version.label][-_REMEMBERED_LABELS:],
-            "layout": {name: getattr(self, name) for name in ("columns", "key", "file_format", "sort_by")},
+            "layout": {name: getattr(self, name) for name in ("columns", "key", "file_format", "sort_by", "buckets")},
         }
         files, draft = hadoop_path(self.spark, f"{self._folder(version)}/_marker")
         with closing(files.create(draft, False)) as marker:
@@ -162,21 +163,19 @@ class VersionedTable:
         if files.exists(final) or not (files.mkdirs(final.getParent()) and files.rename(draft, final)):
             raise SpotLedgerError(f"Another job wrote to {self.path} meanwhile, so this write doesn't count.")
 
-    def _resolve(self, versions: Sequence[Version]) -> DataFrame:
-        rows = self._scan(versions)
-        if not self.key or len(versions) < 2:
-            return rows.drop("version")
-        # Replaced rows are dropped file by file, so a hot key stays as spread out as it was when it was written.
-        rows, place = extend(rows, _file="_metadata.file_name"), [*self.key, "version", "_file"]
-        newest = total(self._scan(versions[1:]), self.key, _newest="max(version)")
-        replaced = lookup(rows.select(*place).distinct(), newest, self.key, "inner", also="version < _newest")
-        return lookup(rows, replaced, place, "left_anti").drop("version", "_file")
+    def _resolve(self, versions: Sequence[Version], keys: Sequence | None = None) -> DataFrame:
+        def scan(some: Sequence[Version]) -> DataFrame:
+            return self._scan(some) if keys is None else only_keys(self._scan(some), self.key[0], keys, self.buckets)
+
+        may_replace = self.key and len(versions) > 1
+        rows = newest_rows(scan(versions), scan(versions[1:]), self.key) if may_replace else scan(versions)
+        return rows.select(*self.columns)
 
     def _marker(self, number: int) -> str:
         return f"{self.path}/_commits/{number:010d}"
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        columns = {**self.columns, "version": "string"}
+        columns = {**self.columns, "version": "string"} | ({"bucket": "int"} if self.buckets else {})
         if not versions:
             nulls = (f"CAST(NULL AS {type_}) AS {name}" for name, type_ in columns.items())
             return self.spark.range(0).selectExpr(*nulls).limit(0)

@@ -12,9 +12,9 @@ from spotledger.sinks.store import VersionedTable
 from tests.comparing import rows_of
 
 
-@pytest.fixture(params=["parquet", "json"])
+@pytest.fixture(params=[{"file_format": "parquet"}, {"file_format": "json"}, {"buckets": 3}], ids=str)
 def table(spark, tmp_path, request):
-    return VersionedTable(spark, str(tmp_path), {"name": "string", "n": "int"}, ["name"], request.param)
+    return VersionedTable(spark, str(tmp_path), {"name": "string", "n": "int"}, ["name"], **request.param)
 
 
 def values(table, rows):

@@ -23,8 +23,8 @@ PAGE_KEYS = ["source_file", "page"]
 
 
 def paged(rows: DataFrame) -> DataFrame:
-    """Add ``page``."""
-    return extend(rows, page=f"shiftright(row_no, {PAGE_BITS})")
+    """Add ``page``, unless the rows are stored in buckets by theirs."""
+    return rows if _buckets(rows) else extend(rows, page=f"shiftright(row_no, {PAGE_BITS})")
 
 
 def page_contents(spots: DataFrame, *columns: str) -> DataFrame:
@@ -47,6 +47,9 @@ def page_offsets(contents: DataFrame) -> DataFrame:
 
 def join_pages(rows: DataFrame, per_page: DataFrame, how: str = "inner", file: str = "source_file") -> DataFrame:
     """Join a table that has one row per page. It grows with the data, so it is merged and never broadcast."""
+    if buckets := _buckets(rows):
+        # Left to itself, Spark would shuffle the side with fewer partitions, even if that is the stored one.
+        per_page = per_page.repartition(buckets, file, "page")
     return rows.join(per_page.hint("merge"), [file, "page"], how)
 
 
@@ -60,3 +63,7 @@ def join_packed(rows: DataFrame, per_page: DataFrame, keys: Sequence[str]) -> Da
     ranked = extend(rows, _rank=f"dense_rank() OVER (PARTITION BY source_file, page ORDER BY {', '.join(keys)})")
     found = extend(join_pages(with_page_row(ranked), per_page), packed="element_at(packed, _rank)")
     return found.selectExpr("* EXCEPT (packed, _rank)", "packed.*")
+
+
+def _buckets(rows: DataFrame) -> int:
+    return rows.schema["page"].metadata.get("buckets", 0) if "page" in rows.columns else 0

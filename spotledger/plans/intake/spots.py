@@ -11,7 +11,9 @@ from spotledger.operators import cleaning
 from spotledger.operators.frames import extend, lookup, sieve, total
 from spotledger.plans import views
 from spotledger.sinks.output import OutDir, Output
-from spotledger.sources.tables import Source, open_tables
+from spotledger.sinks.output import OutDir, Output
+from spotledger.sources.bucketed import bucket_count, land_spots
+from spotledger.sources.tables import Source, Tables, open_tables
 
 
 def clean_spots(spark: SparkSession, source: Source) -> DataFrame:
@@ -104,3 +106,19 @@ def unplaced_value(spark: SparkSession, source: Source) -> DataFrame:
         unplaced_gross=money_sum("IF(lost, gross, NULL)"),
     )
     return extend(lines.where("unplaced > 0"), fill_rate=ratio("placed", "placed + unplaced"))
+
+
+def bucket_landed_spots(
+    spark: SparkSession, source: Source, out_dir: OutDir = None, *, buckets: int | None = None
+) -> DataFrame:
+    """Add the landed rows to a ``raw_spots`` in ``out_dir`` that is bucketed by page. Returns its rows per order.
+
+    Conversions that read such a table never shuffle its rows. Rows that it already has aren't added again. A new one
+    gets so many ``buckets``, by default one per shuffle partition.
+    """
+    rows, folder = open_tables(spark, source)["raw_spots"], Output(spark, out_dir).folder
+    if bucket_count(spark, path := f"{folder}/raw_spots.parquet"):
+        rows = rows.join(Tables(spark, folder)["raw_spots"], ["source_file", "row_no"], "left_anti")
+    land_spots(rows, path, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    extents = {"rows_landed": "count(*)", "first_row_no": "min(row_no)", "last_row_no": "max(row_no)"}
+    return total(Tables(spark, folder)["raw_spots"], ["source_file"], **extents)

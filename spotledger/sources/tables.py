@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.schemas import TABLES, ddl
+from spotledger.sources.bucketed import bucket_count, read_bucketed
 from spotledger.sources.exports import DropFolder
 from spotledger.sources.rules import RuleBook
 from spotledger.sources.streams import file_stream
@@ -55,7 +56,11 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = self.spark.read.schema(ddl(TABLES[name])).parquet(f"{self.folder}/{name}.parquet")
+            path = f"{self.folder}/{name}.parquet"
+            if name == "raw_spots" and (buckets := bucket_count(self.spark, path)):
+                self._frames[name] = read_bucketed(self.spark, path, buckets)
+            else:
+                self._frames[name] = self.spark.read.schema(ddl(TABLES[name])).parquet(path)
         return self._frames[name]
 
     def replacing(self, **frames: DataFrame) -> Tables:

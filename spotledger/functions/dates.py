@@ -9,6 +9,8 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 # Spreadsheets count days from this date, or in their 1904 system from so many days later.
 SPREADSHEET_EPOCH = "DATE'1899-12-30'"
 DAYS_1900_TO_1904 = 1462
+# The day number of 31 December 9999.
+LAST_DAY_NUMBER = 2_958_465
 
 _YEAR = "(?!0000)[0-9]{4}"
 _MONTH_FIRST = f"[0-9][0-9]?/[0-9][0-9]?/(?:{_YEAR}|[0-9][0-9])"
@@ -26,7 +28,8 @@ def parse_date(text: str) -> str:
 def from_day_number(number: str, is_1904: str) -> str:
     """A spreadsheet's day number as a date, without its time. The 1900 system counts a 29 February 1900."""
     day = f"({number} + IF({is_1904}, {DAYS_1900_TO_1904}, IF({number} < 60, 1, 0)))"
-    return f"IF({number} >= 0 AND {day} >= 2 AND {day} < 2958466, date_add({SPREADSHEET_EPOCH}, int({day})), NULL)"
+    is_date = f"{number} >= 0 AND {day} >= 2 AND {day} < {LAST_DAY_NUMBER + 1}"
+    return f"IF({is_date}, date_add({SPREADSHEET_EPOCH}, int({day})), NULL)"
 
 
 def weekday_name(date: str) -> str:

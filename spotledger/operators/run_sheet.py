@@ -23,11 +23,15 @@ from spotledger.workspace import concurrently, materialize, stage
 
 @dataclass(frozen=True)
 class SheetOptions:
-    """What a station may choose about its run sheets."""
+    """What a station may choose about its run sheets.
+
+    With a ``template``, the path or the content of a workbook, its row-2 formulas take the place of ``formulas``.
+    """
 
     formulas: Formulas = HOUSE_FORMULAS
     use_keyword_rules: bool = False
     length_step: int = LENGTH_STEP
+    template: str | bytes | None = None
 
     @property
     def points(self) -> dict[str, int]:
@@ -73,9 +77,10 @@ def assemble_run_sheet(
         "spot_format": "NULL",
         "spot_value": "0",
         "station_net": "0",
+        "unresolved": "NULL",
     }
     columns = [f"CAST({cells.get(name, name)} AS {kind}) AS {name}" for name, kind in STORED_SHEET.items()]
-    return apply_formulas(rows.selectExpr(*columns), options.formulas)
+    return apply_formulas(rows.selectExpr(*columns), () if options.template else options.formulas)
 
 
 def _page_lookups(

@@ -135,7 +135,7 @@ def _convert(
 ) -> tuple[DataFrame, DataFrame]:
     """The sheets and the manifest records that were written."""
     tables.rules.require_complete()
-    house = house_template(tables, template) if deliver_as == "xlsx" else None
+    house = house_template(tables, template or options.template) if deliver_as == "xlsx" else None
     with batches.export_batch(tables, files, expected) as batch:
         sheets = batches.write_sheets(tables, batch, output, options)
     labels, receipts = tables.rules.output_labels, None

@@ -27,8 +27,8 @@ def combine_run_sheets(
     """
     tables, output = open_tables(spark, source), Output(spark, out_dir)
     if sheets_dir:
-        books = read_workbooks(tables, sheets_dir, loose_headings=True)
-        report_gaps(books, output)
+        books = read_workbooks(tables, sheets_dir, loose_headings=True).calculated()
+        report_gaps(books, output, "status", "number_value", "text_value")
         output.publish("combine_audit", _account_for_workbooks(books), "json")
         rows = books.ledger_values()
     else:

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spotledger.functions.text import literal
-from spotledger.operators import ledger
-from spotledger.operators.frames import extend, total
+from spotledger.functions.text import literal, literals
+from spotledger.operators import ledger, pages
+from spotledger.operators.frames import extend, lookup, total
+from spotledger.operators.looks import distinct_looks, numbered_looks, with_common_styles, with_description
+from spotledger.operators.sequences import overall_total_before
 from spotledger.schemas import WORKBOOK_CELLS
-from spotledger.sinks.combined_workbook import write_combined_workbook
+from spotledger.sinks.combined_workbook import WORKSHEET_NAME, write_combined_workbook
 from spotledger.sinks.output import OutDir, Output
+from spotledger.sinks.workbook_template import styled_workbook
 from spotledger.sources.tables import Source, open_tables
 from spotledger.sources.workbooks import Workbooks, read_workbooks
+from spotledger.sources.written_workbooks import cells_of, has_value, style_of, written_formatting, written_rows
 
 
 def read_finished_workbooks(
@@ -34,7 +39,7 @@ def freeze_workbook_formulas(spark: SparkSession, source: Source, *, sheets_dir:
     A ``saved`` value stands. Otherwise a formula is ``calculated`` if it needs only constants, numbers of its own row,
     arithmetic, comparisons, ``IF`` and weekday names. Any other, and one that is circular or fails, is ``unresolved``.
     """
-    return read_workbooks(open_tables(spark, source), sheets_dir).formulas()
+    return read_workbooks(open_tables(spark, source), sheets_dir).calculated().formulas()
 
 
 def combine_workbooks(
@@ -43,9 +48,9 @@ def combine_workbooks(
     """Copy the values of all readable workbooks into ``combined_output.xlsx``, and account for every file.
 
     Formulas become their frozen values, and unresolved ones stay empty. The account, with the workbook's location and
-    the reason for each unreadable file, goes to ``workbook_account``. ``out_dir`` must be mounted by the executors.
+    the reason for each unreadable file, goes to ``workbook_account``.
     """
-    books, output = read_workbooks(open_tables(spark, source), sheets_dir), Output(spark, out_dir)
+    books, output = read_workbooks(open_tables(spark, source), sheets_dir).calculated(), Output(spark, out_dir)
     location = "string(NULL)"
     if not books.files.where("status != 'skipped'").isEmpty():
         write_combined_workbook(books.rows, output.folder)
@@ -57,11 +62,12 @@ def combine_workbooks(
         ledger.with_amounts(rows, list(places)),
         ["sheet_file"],
         rows_added="count(*)",
-        unresolved_cells="sum(size(filter(cells.formula, status -> status = 'unresolved')))",
+        unresolved_cells="sum(size(filter(cells.status, status -> status = 'unresolved')))",
         gross="sum(gross_rate)",
         commission="sum(broker_fees)",
     )
-    files = extend(books.files, files_combined="bigint(status = 'read')").replace("read", "combined", "status")
+    files = books.files.selectExpr("sheet_file", "status", "error", "bigint(status = 'read') AS files_combined")
+    files = files.replace("read", "combined", "status")
     files, figures = files.join(sums, "sheet_file", "left"), ["files_combined", *sums.columns[1:]]
     overall = extend(total(files, [], **{name: f"sum({name})" for name in figures}), status="'total'")
     account = extend(files.unionByName(overall, True), gross="double(gross)", commission="double(commission)")
@@ -69,7 +75,49 @@ def combine_workbooks(
     return account.select("sheet_file", "status", *figures)
 
 
-def report_gaps(books: Workbooks, output: Output) -> None:
-    """Write ``unreadable_sheets``, and ``unsaved_formulas`` with what could be calculated for each."""
-    output.publish("unreadable_sheets", books.files.where("status = 'unreadable'").drop("status"), "json")
-    output.publish("unsaved_formulas", books.formulas().where("status != 'saved'"), "json")
+def carry_workbook_formatting(
+    spark: SparkSession, source: Source, out_dir: OutDir = None, *, sheets_dir: str | None = None
+) -> DataFrame:
+    """Write ``combined_output.xlsx`` with every cell in the font, fill, borders, alignment and format of its source.
+
+    The headings' look and the column widths come from the file whose rows are first. Returns, read back from the
+    workbook, how many values each file brought to each column in each look.
+    """
+    books, output = read_workbooks(open_tables(spark, source), sheets_dir, with_looks=True), Output(spark, out_dir)
+    files = books.files.where("status = 'read'")
+    looks, widths = [], []
+    if not books.files.where("status != 'skipped'").isEmpty():
+        looks, first = distinct_looks(files), files.orderBy(files["rows_read"] == 0, "sheet_file").first()
+        headings = first and [looks.index(tuple(first.looks[style])) for style in first.headings]
+        template = first and styled_workbook(WORKSHEET_NAME, looks, headings, first.widths, {})
+        write_combined_workbook(with_common_styles(books.calculated().rows, files, looks), output.folder, template)
+        looks, widths = written_formatting(spark, output.folder, ledger.COMBINED_NAME, len(WORKBOOK_CELLS))
+
+    described = with_description(numbered_looks(spark, looks))
+    counted = lookup(_styles_by_file(files, output), described, ["style"], "inner")
+    counted = counted.withColumn("column_width", F.get(F.lit(widths).cast("array<double>"), "place"))
+    keys = ["sheet_file", f"array({literals(WORKBOOK_CELLS)})[place] AS column_name", *described.columns[1:]]
+    return total(counted, keys, cells="sum(cells)", column_width="max(column_width)")
+
+
+def report_gaps(books: Workbooks, output: Output, *details: str) -> None:
+    """Write ``unreadable_sheets``, and ``unsaved_formulas`` with any ``details`` of what was calculated for each."""
+    unreadable = books.files.where("status = 'unreadable'").select("sheet_file", "error")
+    unsaved = books.formulas().where("status != 'saved'").select("sheet_file", "row_no", "column_name", *details)
+    output.publish("unreadable_sheets", unreadable, "json")
+    output.publish("unsaved_formulas", unsaved, "json")
+
+
+def _styles_by_file(files: DataFrame, output: Output) -> DataFrame:
+    """The ``cells`` with a value in the combined workbook, by source file, ``place`` in the row and ``style``."""
+    spans = files.where("rows_read > 0").select("sheet_file", "rows_read")
+    whole = total(spans, [], file_name=literal(ledger.COMBINED_NAME), spots="coalesce(sum(rows_read), 0)")
+    rows = written_rows(whole, output.folder).selectExpr("first_row", "posexplode(rows) AS (later, xml)")
+    rows = pages.paged(rows.selectExpr("first_row + later AS row_no", "xml"))
+
+    spans = overall_total_before(spans, ["sheet_file"], "rows_read", "before")
+    first, last = (f"shiftright(before + {row}, {pages.PAGE_BITS})" for row in ("1", "rows_read"))
+    spans = extend(spans, page=f"explode(sequence({first}, {last}))").hint("merge")
+    owned = lookup(rows, spans, ["page"], "inner", also="row_no - before BETWEEN 1 AND rows_read")
+    cells = owned.selectExpr("sheet_file", f"posexplode({cells_of('xml')}) AS (place, cell)").where(has_value("cell"))
+    return total(cells, ["sheet_file", "place", f"{style_of('cell')} AS style"], cells="count(*)")

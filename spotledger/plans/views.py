@@ -11,7 +11,10 @@ from spotledger.operators import cleaning, exports, ledger, pages, pricing, summ
 from spotledger.operators.frames import extend, lookup, sieve, total
 from spotledger.operators.overrides import FiledEdits, file_edits, read_edits, with_final_language
 from spotledger.operators.run_sheet import DEFAULT_OPTIONS, SheetOptions, assemble_run_sheet
+from spotledger.operators.template_formulas import RowFormulas
+from spotledger.sinks.workbook_template import load_template
 from spotledger.sources.tables import Tables
+from spotledger.sources.workbooks import required_template
 from spotledger.workspace import concurrently, materialize, stage
 
 
@@ -80,7 +83,14 @@ def run_sheet_of(
     tables: Tables, raw: DataFrame, resolve_orders: Callable[[], DataFrame], options: SheetOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """The run sheet of the given rows and orders, under the rules and corrections in ``tables``."""
-    return assemble_run_sheet(raw, resolve_orders, net_prices(tables), language_edits(tables), tables.rules, options)
+    formulas = template_formulas(tables, options.template) if options.template else None
+    sheet = assemble_run_sheet(raw, resolve_orders, net_prices(tables), language_edits(tables), tables.rules, options)
+    return formulas.fill(sheet) if formulas else sheet
+
+
+def template_formulas(tables: Tables, template: str | bytes) -> RowFormulas:
+    """The formulas that a template gives to the configured columns."""
+    return RowFormulas(tables.rules.output_labels, load_template(required_template(tables, template), {}).formulas)
 
 
 def landed_orders(tables: Tables) -> DataFrame:
@@ -96,7 +106,7 @@ def landed_run_sheet(tables: Tables, options: SheetOptions = DEFAULT_OPTIONS) ->
 def landed_tally(tables: Tables, options: SheetOptions = DEFAULT_OPTIONS) -> tuple[DataFrame, DataFrame]:
     """The tally of the landed run sheet, and its orders. Raw values are counted, and only the counts converted."""
     summarized = {*summaries.LINE_COLUMNS, "air_date", "media", "program"}
-    if any(name.lower() in summarized for name, _ in options.formulas):
+    if options.template or any(name.lower() in summarized for name, _ in options.formulas):
         return materialize(summaries.tally_spots(landed_run_sheet(tables, options))), valid_orders(tables)
     line = ["importo2", "nome2", "description"]
     raw, orders = concurrently(

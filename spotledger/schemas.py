@@ -154,6 +154,11 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 # A stored sheet also keeps what its summary and its workbook need. Landed orders have no delivery.
 STORED_SHEET = {**RUN_SHEET, "detected_lang": "string", "agency_fee": TERMS["agency_fee"], "delivery_id": "bigint"}
+# Where a template filled the sheet, the formulas that had no result for the spot.
+STORED_SHEET["unresolved"] = "array<struct<label string, formula string>>"
+
+# The formatting of a workbook's cell.
+LOOK = "struct<built_in int, number_format string, font string, fill string, border string, alignment string>"
 
 # Old and new sheets in one shape: the cells of a workbook, with exact money.
 LEDGER = TABLES["sheet_rows"] | {name: RUN_SHEET[name] for name in MONEY_COLUMNS}

@@ -1,30 +1,25 @@
-"""All rows of many workbooks in one, written by all tasks at once.
+"""All rows of many workbooks in one, made by all tasks at once.
 
 Rows are rendered and compressed in pieces, and a running total of the pieces' sizes tells where each belongs. The
-file is first laid out with a gap for every worksheet, and then each task writes its own pieces into their places. So no
-single process sees more than its share of the rows. This takes a folder that the executors mount.
+rest of the archive is laid out around a gap for every worksheet. So no process sees more than its share of the rows.
 """
 
 from __future__ import annotations
 
-import os
 import zipfile
-from collections.abc import Iterator
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spotledger.errors import ConfigurationError
-from spotledger.files import open_folder
 from spotledger.functions.dates import DAYS_1900_TO_1904
 from spotledger.operators import ledger
 from spotledger.operators.frames import extend
 from spotledger.operators.sequences import total_before
 from spotledger.schemas import SHEET_LAYOUT
+from spotledger.sinks.assembly import SparseFile, assemble_file
 from spotledger.sinks.order_files import cut_pieces
 from spotledger.sinks.workbook_template import load_template, plain_workbook
-from spotledger.sinks.workbooks import NUMBER_FORMATS, number_cell, text_cell, xml_text
+from spotledger.sinks.workbooks import NUMBER_FORMATS, empty_cell, number_cell, text_cell, xml_text
 from spotledger.sinks.zip_entries import Extent, deflate, joined
 from spotledger.workspace import ship_with_tasks, staged
 
@@ -33,53 +28,48 @@ ship_with_tasks(__name__)
 WORKSHEET_NAME = "Combined Data"
 
 
-def write_combined_workbook(rows: DataFrame, path: str) -> None:
-    """Write the values of ``Workbooks.rows`` to ``combined_output.xlsx`` in a folder, file by file and in order."""
-    folder = open_folder(rows.sparkSession, path, create=True)
-    if not folder.is_mounted:
-        raise ConfigurationError(f"A combined workbook needs a mounted folder, which {path} isn't.")
+def write_combined_workbook(rows: DataFrame, path: str, template: bytes | None = None) -> None:
+    """Write the values of ``Workbooks.rows`` to ``combined_output.xlsx`` in a folder, file by file and in order.
+
+    The cells' styles are those of ``template``. Without one, each column gets the usual format for its kind of value.
+    """
     formats = {i: NUMBER_FORMATS[column.name] for i, column in enumerate(SHEET_LAYOUT) if column.name in NUMBER_FORMATS}
     labels = [column.label for column in SHEET_LAYOUT]
-    book = load_template(plain_workbook(len(labels), {}, WORKSHEET_NAME), formats, labels)
-    cells = ", ".join(_cell(i, column.type, book.styles.get(i, 0)) for i, column in enumerate(SHEET_LAYOUT))
-    numbered = extend(ledger.with_combined_row(rows), source_file="''", sheet_row="combined_row")
+    if template:
+        book, styles = load_template(template, {}, labels), {i: f"cells[{i}].style" for i in range(len(labels))}
+    else:
+        book = load_template(plain_workbook(len(labels), {}, WORKSHEET_NAME), formats, labels)
+        styles = book.styles
+    cells = ", ".join(_cell(i, column.type, styles[i]) for i, column in enumerate(SHEET_LAYOUT))
+    numbered = ledger.with_combined_row(rows.select("sheet_file", "row_no", "is_1904", "cells"))
+    numbered = extend(numbered, source_file="''", sheet_row="combined_row")
 
     pieces = cut_pieces(numbered, f"concat('<row>', {cells}, '</row>')", deflate)
     with staged(extend(pieces, packed_size="bigint(length(data))"), "combined-pieces") as pieces:
         extents = pieces.select("worksheet", "first_row", *Extent._fields)
         worksheets = extents.groupBy("worksheet").applyInArrow(_whole_worksheet, extents.drop("first_row").schema)
-        with folder.draft(ledger.COMBINED_NAME) as draft:
-            gaps = []
-            with open(draft, "wb") as file, zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as archive:
-                # One row per million rows of the result.
-                for number, *extent in sorted(worksheets.collect()) or [(0, 0, 0, 0)]:
-                    with book.worksheet(archive, number, Extent(*extent)):
-                        gaps.append(file.tell())
-                        file.seek(Extent(*extent).packed_size, os.SEEK_CUR)
-                book.finish(archive, len(gaps))
-            places = total_before(extents, ["worksheet"], ["first_row"], "packed_size", "before")
-            placed = pieces.select("first_row", "data").join(places, "first_row")
-            placed.mapInArrow(partial(_fill_gaps, draft, gaps), "pieces long").count()
-
-
-def _cell(place: int, kind: str, style: int) -> str:
+        frame, gaps = SparseFile(), []
+        with zipfile.ZipFile(frame, "w", zipfile.ZIP_DEFLATED) as archive:
+            # One row per million rows of the result.
+            for number, *extent in sorted(worksheets.collect()) or [(0, 0, 0, 0)]:
+                with book.worksheet(archive, number, Extent(*extent)):
+                    gaps.append(frame.leave(Extent(*extent).packed_size))
+            book.finish(archive, len(gaps))
+        places = total_before(extents, ["worksheet"], ["first_row"], "packed_size", "before")
+        placed = pieces.select("first_row", "data").join(places, "first_row")
+        placed = placed.selectExpr(f"from_json('{gaps}', 'array<long>')[int(worksheet)] + before AS position", "data")
+        around = rows.sparkSession.createDataFrame(pa.table(list(zip(*frame.segments)), placed.columns))
+        assemble_file(placed.union(around.coalesce(1)), path, ledger.COMBINED_NAME)
+
+
+def _cell(place: int, kind: str, style: int | str) -> str:
     number = f"cells[{place}].number"
     if kind == "date":
         number = f"IF(is_1904, string(double({number}) + {DAYS_1900_TO_1904}), {number})"
     text = text_cell(style, xml_text(f"cells[{place}].text"))
-    return f"""coalesce({number_cell(style, number)}, {text}, '<c s="{style}"/>')"""
+    return f"coalesce({number_cell(style, number)}, {text}, {empty_cell(style)})"
 
 
 def _whole_worksheet(pieces: pa.Table) -> pa.Table:
     extents = (Extent(**piece) for piece in pieces.sort_by("first_row").select(Extent._fields).to_pylist())
     return pa.Table.from_pylist([{"worksheet": pieces["worksheet"][0].as_py(), **joined(extents)._asdict()}])
-
-
-def _fill_gaps(path: str, gaps: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A repeated task writes the same bytes to the same places."""
-    with open(path, "r+b") as file:
-        for batch in batches:
-            for piece in batch.to_pylist():
-                file.seek(gaps[piece["worksheet"]] + piece["before"])
-                file.write(piece["data"])
-            yield pa.record_batch({"pieces": [len(batch)]})

@@ -8,16 +8,21 @@ from __future__ import annotations
 import io
 import re
 import zipfile
-from collections.abc import Mapping, Sequence
+import zlib
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import takewhile
 from urllib.parse import quote
 from xml.dom import minidom
+from xml.etree.ElementTree import Element
+from xml.parsers.expat import ExpatError
 from xml.sax.saxutils import escape, quoteattr
 
 from spotledger.errors import ConfigurationError
+from spotledger.functions.cells import filled_right
 from spotledger.sinks.zip_entries import Extent, framed_entry
+from spotledger.sources.workbook_looks import FIRST_OWN_FORMAT, LISTED_PARTS, PLAIN, Look
 from spotledger.sources.workbook_parts import ORDER_NAME, continuation, outline, sheet_cells
 from spotledger.workspace import ship_with_tasks
 
@@ -28,7 +33,7 @@ _MAIN = f'xmlns="{_SCHEMAS}/spreadsheetml/2006/main"'
 _LINKS = f"{_SCHEMAS}/officeDocument/2006/relationships"
 _CONTENT = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 
-# The parts of a minimal Office Open XML workbook. Style 0 is plain and style 1 is bold.
+# The parts of a minimal Office Open XML workbook, but for its styles and its worksheet.
 _BLANK_WORKBOOK = {
     "[Content_Types].xml": f"""<Types xmlns="{_SCHEMAS}/package/2006/content-types">
         <Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>
@@ -42,12 +47,6 @@ _BLANK_WORKBOOK = {
         <Relationship Id="rId2" Type="{_LINKS}/styles" Target="styles.xml"/></Relationships>""",
     "xl/workbook.xml": f"""<workbook {_MAIN} xmlns:r="{_LINKS}">
         <sheets><sheet name="{{name}}" sheetId="1" r:id="rId1"/></sheets><calcPr/></workbook>""",
-    "xl/styles.xml": f"""<styleSheet {_MAIN}><fonts count="2">
-        <font><sz val="11"/><name val="Calibri"/></font><font><b/><sz val="11"/><name val="Calibri"/></font></fonts>
-        <fills count="2"><fill><patternFill patternType="none"/></fill>
-        <fill><patternFill patternType="gray125"/></fill></fills><borders count="1"><border/></borders>
-        <cellStyleXfs count="1"><xf/></cellStyleXfs>
-        <cellXfs count="2"><xf xfId="0"/><xf xfId="0" fontId="1" applyFont="1"/></cellXfs></styleSheet>""",
 }
 
 
@@ -95,11 +94,27 @@ class Template:
 
 def plain_workbook(columns: int, formulas: Mapping[int, str], name: str = "Run Sheet") -> bytes:
     """A template with bold headings and the given row-2 formulas, for stations without one of their own."""
-    headings = '<c s="1"/>' * columns
-    cells = "".join(f"<c><f>{escape(formulas[i])}</f></c>" if i in formulas else "<c/>" for i in range(columns))
-    sheet = f"""<worksheet {_MAIN}><cols><col min="1" max="{columns}" width="16" customWidth="1"/></cols>
-        <sheetData><row>{headings}</row><row>{cells}</row></sheetData></worksheet>"""
-    own = {"xl/workbook.xml": _BLANK_WORKBOOK["xl/workbook.xml"].format(name=name), "xl/worksheets/sheet1.xml": sheet}
+    bold = PLAIN._replace(font=PLAIN.font.replace("<font>", "<font><b/>"))
+    return styled_workbook(name, [PLAIN, bold], [1] * columns, [16] * columns, formulas)
+
+
+def styled_workbook(
+    name: str,
+    looks: Sequence[Look],
+    headings: Sequence[int],
+    widths: Sequence[float | None],
+    formulas: Mapping[int, str],
+) -> bytes:
+    """A template whose styles are ``looks``, with such a style for each heading, and a width where one is given."""
+    sized = "".join(f'<col min="{i}" max="{i}" width="{w}" customWidth="1"/>' for i, w in enumerate(widths, 1) if w)
+    first = "".join(f'<c s="{style}"/>' for style in headings)
+    second = "".join(f"<c><f>{escape(formulas[i])}</f></c>" if i in formulas else "<c/>" for i in range(len(headings)))
+    own = {
+        "xl/workbook.xml": _BLANK_WORKBOOK["xl/workbook.xml"].format(name=name),
+        "xl/styles.xml": _style_sheet(looks),
+        "xl/worksheets/sheet1.xml": f"""<worksheet {_MAIN}>{sized and f"<cols>{sized}</cols>"}
+            <sheetData><row>{first}</row><row>{second}</row></sheetData></worksheet>""",
+    }
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as book:
         for path, part in (_BLANK_WORKBOOK | own).items():
@@ -119,7 +134,7 @@ def load_template(content: bytes, number_formats: Mapping[int, str], labels: Seq
         rows = dict(takewhile(lambda row: row[0] <= 2, sheet_cells(book, sheet_path)))
         heading, styles = ({i: int(cell.get("s", 0)) for i, cell in rows.get(n, {}).items()} for n in (1, 2))
         parts["xl/styles.xml"], formatted = _add_formats(parts["xl/styles.xml"], styles, number_formats)
-    except (zipfile.BadZipFile, LookupError, ValueError) as error:
+    except (zipfile.BadZipFile, zlib.error, EOFError, SyntaxError, ExpatError, LookupError, ValueError) as error:
         raise ConfigurationError(f"The template isn't a usable workbook: {error}") from error
 
     # The template's calculation order doesn't fit the new rows, so the workbook is recalculated when it is opened.
@@ -127,7 +142,6 @@ def load_template(content: bytes, number_formats: Mapping[int, str], labels: Seq
         parts[name] = re.sub(rb"<[^<>]*calcChain[^<>]*/>", b"", parts[name])
     parts["xl/workbook.xml"] = _prepare_contents(parts["xl/workbook.xml"].decode()).encode()
 
-    formulas = {i: text for i, cell in rows.get(2, {}).items() if (text := cell.findtext("{*}f"))}
     headings = "".join(
         f'<c s="{heading.get(i, 0)}" t="inlineStr"><is><t>{escape(text)}</t></is></c>' for i, text in enumerate(labels)
     )
@@ -138,10 +152,42 @@ def load_template(content: bytes, number_formats: Mapping[int, str], labels: Seq
         before_rows=f"{before}<sheetData><row>{headings}</row>",
         after_rows=f"</sheetData>{after}",
         styles=styles | formatted,
-        formulas=formulas,
+        formulas=_formulas(rows.get(2, {})),
     )
 
 
+def _formulas(cells: Mapping[int, Element]) -> dict[int, str]:
+    """The formulas of a row, with those that its cells share written out."""
+    formulas, shared = {}, {}
+    for column, cell in cells.items():
+        for element in cell.findall("{*}f"):
+            own = (column, element.text)
+            origin, text = shared.setdefault(element.get("si"), own) if element.get("t") == "shared" else own
+            formulas |= {column: filled_right(text, column - origin)} if text else {}
+    return formulas
+
+
+def _style_sheet(looks: Sequence[Look]) -> str:
+    def numbered(values: Iterable[str], first: int = 0) -> dict[str, int]:
+        return {value: number for number, value in enumerate(dict.fromkeys(values), first)}
+
+    # Spreadsheet programs reserve the first two fills.
+    known = [PLAIN, PLAIN._replace(fill=PLAIN.fill.replace("none", "gray125")), *looks]
+    parts = {part: numbered(getattr(look, part) for look in known) for part in LISTED_PARTS}
+    codes = numbered((look.number_format for look in looks if look.built_in is None), FIRST_OWN_FORMAT)
+
+    def style(look: Look) -> str:
+        code = codes[look.number_format] if look.built_in is None else look.built_in
+        links = "".join(f' {part}Id="{parts[part][getattr(look, part)]}" apply{part.title()}="1"' for part in parts)
+        return f'<xf xfId="0" numFmtId="{code}"{links} applyNumberFormat="1" applyAlignment="1">{look.alignment}</xf>'
+
+    lists = {"numFmts": [f'<numFmt numFmtId="{i}" formatCode={quoteattr(code)}/>' for code, i in codes.items()]}
+    lists |= {f"{part}s": list(listed) for part, listed in parts.items()}
+    lists |= {"cellStyleXfs": ["<xf/>"], "cellXfs": [style(look) for look in looks]}
+    content = "".join(f'<{tag} count="{len(items)}">{"".join(items)}</{tag}>' for tag, items in lists.items() if items)
+    return f"<styleSheet {_MAIN}>{content}</styleSheet>"
+
+
 def _prepare_contents(xml: str) -> str:
     """The workbook part in the 1900 date system, due for recalculation, and with a list of names but no order."""
     xml = re.sub(r"<calcPr[^>]*/>", '<calcPr fullCalcOnLoad="1"/>', xml)
@@ -159,8 +205,8 @@ def _add_formats(xml: bytes, styles: Mapping[int, int], formats: Mapping[int, st
     codes = declared[0] if declared else root.insertBefore(document.createElement("numFmts"), root.firstChild)
     cell_styles = root.getElementsByTagName("cellXfs")[0]
     existing = cell_styles.getElementsByTagName("xf")
-    # Format numbers up to 163 are built in.
-    last_id = max([163, *(int(code.getAttribute("numFmtId")) for code in codes.getElementsByTagName("numFmt"))])
+    taken = (int(code.getAttribute("numFmtId")) for code in codes.getElementsByTagName("numFmt"))
+    last_id = max([FIRST_OWN_FORMAT - 1, *taken])
 
     for format_id, (column, text) in enumerate(formats.items(), last_id + 1):
         code = codes.appendChild(document.createElement("numFmt"))

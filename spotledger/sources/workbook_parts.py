@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import zipfile
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -13,8 +14,8 @@ from spotledger.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The most rows that the spreadsheet format allows on one worksheet, headings included.
-WORKSHEET_ROWS = 1_048_576
+# The most rows, headings included, and columns that the spreadsheet format allows on one worksheet.
+WORKSHEET_ROWS, WORKSHEET_COLUMNS = 1_048_576, 16_384
 # The hidden defined name under which a workbook remembers its order.
 ORDER_NAME = "RunSheetOrder"
 
@@ -60,6 +61,8 @@ def sheet_cells(book: zipfile.ZipFile, path: str) -> Iterator[tuple[int, dict[in
                 if (letters := cell.get("r", "").rstrip("0123456789")) not in columns:
                     columns[letters] = column_number(letters)
                 column = columns[letters] if letters else column + 1
+                if not (0 <= column < WORKSHEET_COLUMNS and abs(number) < 2**31):
+                    raise ValueError(f"a cell of row {number} lies outside the worksheet")
                 cells[column] = cell
             yield number, cells
             row.clear()
@@ -75,7 +78,16 @@ def shared_texts(book: zipfile.ZipFile) -> list[str]:
 def item_text(item: ElementTree.Element) -> str:
     """A text that may come in several runs of style. Phonetic hints aren't part of it."""
     nodes = (node for part in item if not part.tag.endswith("}rPh") for node in part.iter())
-    return "".join(node.text or "" for node in nodes if node.tag.endswith("}t"))
+    return "".join(unescaped(node.text or "") for node in nodes if node.tag.endswith("}t"))
+
+
+def unescaped(text: str) -> str:
+    """A text with the characters that the format spells as UTF-16 code units, such as ``_x000D_``."""
+
+    def decode(units: re.Match) -> str:
+        return bytes.fromhex(re.sub("[_x]", "", units[0])).decode("utf-16-be", "replace")
+
+    return re.sub("(?:_x[0-9A-Fa-f]{4}_)+", decode, text) if "_x" in text else text
 
 
 def column_number(letters: str) -> int:

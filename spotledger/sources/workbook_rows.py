@@ -9,102 +9,104 @@ from itertools import count
 from typing import NamedTuple
 from xml.etree.ElementTree import Element
 
-from spotledger.sources.cell_formulas import Calculator, Place
-from spotledger.sources.workbook_parts import Outline, continuation, item_text, shared_texts, sheet_cells
+from spotledger.sources.workbook_parts import Outline, continuation, item_text, shared_texts, sheet_cells, unescaped
 from spotledger.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 
 class Cell(NamedTuple):
-    """A ``number`` as its literal, or a ``text``. A ``formula`` is ``saved``, ``calculated`` or ``unresolved``."""
+    """A ``number`` as its literal, or a ``text``. A formula's ``status`` is ``saved``, or so far ``unresolved``."""
 
     number: str | None = None
     text: str | None = None
-    formula: str | None = None
-
-
-EMPTY, UNRESOLVED = Cell(), Cell(formula="unresolved")
-
-
-def data_rows(
-    book: zipfile.ZipFile, contents: Outline, bind: Callable[[dict[int, Cell]], list[int | None]], full_at: int
-) -> Iterator[list[Cell]]:
-    """The cells in the columns that ``bind`` picks from the headings, from row 2 to the last row that holds anything.
-
-    A worksheet that reaches row ``full_at`` may continue on another.
-    """
-    texts, calculator = shared_texts(book), Calculator(contents.is_1904)
-    given = 0
-    for finished in count():
-        sheet, columns, number = _Worksheet(texts, calculator), None, 0
-        for number, elements in sheet_cells(book, contents.paths[continuation(contents.active, finished)]):
-            cells = sheet.read(number, elements)
-            columns = columns or bind(cells if number == 1 else {})
-            if number > 1 and any(map(any, cells.values())):
-                if (place := finished * (full_at - 1) + number - 1) <= given or number > full_at:
-                    raise ValueError(f"row {number} is out of place")
-                yield from ([EMPTY] * len(columns) for _ in range(given + 1, place))
-                yield [cells.get(column, EMPTY) for column in columns]
-                given = place
-        if number < full_at or continuation(contents.active, finished + 1) not in contents.paths:
-            return
-
-
-class _Worksheet:
-    """Reads rows in order, and remembers the formulas that later cells share."""
-
-    def __init__(self, texts: list[str], calculator: Calculator) -> None:
-        self.texts, self.calculator = texts, calculator
-        self.shared: dict[str, tuple[str, Place]] = {}
-
-    def read(self, row: int, elements: dict[int, Element]) -> dict[int, Cell]:
-        cells, unsaved = {}, {}
+    status: str | None = None
+    style: int = 0
+
+    @property
+    def is_filled(self) -> bool:
+        """Whether it has a value or a formula."""
+        return bool(self.number or self.text or self.status)
+
+
+class Unsaved(NamedTuple):
+    """The ``formula`` in a ``column``, as it was written for some ``row`` and for a cell ``shift`` columns before."""
+
+    column: int
+    formula: str
+    row: int
+    shift: int
+
+
+EMPTY = Cell()
+
+
+class SheetReader:
+    """Reads a run sheet in order. ``bind`` picks its ``columns`` from the ``headings``."""
+
+    def __init__(self, book: zipfile.ZipFile, contents: Outline, bind: Callable[[dict], list[int | None]]) -> None:
+        self.book, self.contents, self.bind = book, contents, bind
+        self.headings: dict[int, Cell] = {}
+        self.columns: list[int | None] = []
+        self._texts = shared_texts(book)
+
+    def rows(self, full_at: int) -> Iterator[dict]:
+        """The bound ``cells`` from row 2 to the last row that holds anything, and what unsaved formulas need.
+
+        A worksheet that reaches row ``full_at`` may continue on another.
+        """
+        given, blank_rows, last_blank = 0, {}, None
+        for finished in count():
+            path, shared, columns, number = self.contents.paths[continuation(self.contents.active, finished)], {}, [], 0
+            for number, elements in sheet_cells(self.book, path):
+                cells, unsaved = self._read(number, elements, shared)
+                columns = columns or self.bind(cells if number == 1 else {})
+                if number == 1 and not finished:
+                    self.headings, self.columns = cells, columns
+                bound, place = [cells.get(column, EMPTY) for column in columns], finished * (full_at - 1) + number - 1
+                if number > 1 and any(cell.is_filled for cell in cells.values()):
+                    if place <= given or number > full_at:
+                        raise ValueError(f"row {number} is out of place")
+                    yield from ({"cells": blank_rows.get(i) or [EMPTY] * len(columns)} for i in range(given + 1, place))
+                    yield {"cells": bound} | (_formula_inputs(number, cells, columns, unsaved) if unsaved else {})
+                    given, blank_rows = place, {}
+                elif 1 < number <= full_at:
+                    # Blank rows count only if a filled one follows. Until then, those of one look share their cells.
+                    blank_rows[place] = last_blank = last_blank if bound == last_blank else bound
+            if number < full_at or continuation(self.contents.active, finished + 1) not in self.contents.paths:
+                return
+
+    def _read(self, row: int, elements: dict[int, Element], shared: dict) -> tuple[dict[int, Cell], list[Unsaved]]:
+        cells, unsaved = {}, []
         for column, element in elements.items():
-            cell, formula = EMPTY, None
+            number = text = formula = status = None
             for part in element:
                 if part.tag.endswith("}f"):
-                    formula = self._formula(part, (row, column))
+                    own = Unsaved(column, part.text or "", row, 0)
+                    formula = shared.setdefault(part.get("si"), own) if part.get("t") == "shared" else own
                 elif part.tag.endswith("}is"):
-                    cell = Cell(text=item_text(part))
+                    number, text = None, item_text(part)
                 elif part.tag.endswith("}v") and part.text:
-                    cell = self._saved(part.text, element.get("t", "n"))
-            if formula and not any(cell):
-                cell, unsaved[column] = UNRESOLVED, formula
-            elif formula:
-                cell = Cell(cell.number, cell.text, "saved")
-            cells[column] = cell
-
-        def settle(column: int) -> Cell:
-            # A formula counts as unresolved while it is being calculated, which ends any circle.
-            if formula := unsaved.pop(column, None):
-                match self.calculator.result(*formula, (row, column), number_in):
-                    case bool(truth):
-                        cells[column] = Cell(None, str(truth).upper(), "calculated")
-                    case float(number):
-                        cells[column] = Cell(repr(number + 0.0), None, "calculated")
-                    case str(text):
-                        cells[column] = Cell(None, text or None, "calculated")
-            return cells.get(column, EMPTY)
-
-        def number_in(column: int) -> float | None:
-            if (cell := settle(column)).text or cell == UNRESOLVED:
-                raise ValueError("not a number")
-            return cell.number and float(cell.number)
-
-        while unsaved:
-            settle(next(iter(unsaved)))
-        return cells
-
-    def _formula(self, element: Element, place: Place) -> tuple[str, Place]:
-        own = (element.text or "", place)
-        return self.shared.setdefault(element.get("si"), own) if element.get("t") == "shared" else own
-
-    def _saved(self, value: str, kind: str) -> Cell:
+                    number, text = self._saved(part.text, element.get("t", "n"))
+            if formula and (status := "saved" if number or text else "unresolved") != "saved":
+                unsaved.append(formula._replace(column=column, shift=column - formula.column))
+                text = None
+            style = element.get("s", "")
+            cells[column] = Cell(number, text, status, int(style[:9]) if style.isdecimal() else 0)
+        return cells, unsaved
+
+    def _saved(self, value: str, kind: str) -> tuple[str | None, str | None]:
         if kind == "s":
-            return Cell(text=self.texts[int(value)])
+            return None, self._texts[int(value)]
         if kind == "b":
-            return Cell(text="TRUE" if value == "1" else "FALSE")
+            return None, "TRUE" if value == "1" else "FALSE"
         if kind != "n" or not math.isfinite(number := float(value)):
-            return Cell(text=value)
-        return Cell(repr(number) if "e" in value.lower() else value)
+            return None, unescaped(value)
+        return repr(number) if "e" in value.lower() else value, None
+
+
+def _formula_inputs(row: int, cells: dict[int, Cell], columns: list[int | None], unsaved: list[Unsaved]) -> dict:
+    """Formulas may also refer to the ``spare_cells`` outside the run sheet. ``columns`` places the bound and these."""
+    spare = [column for column in cells.keys() - columns if cells[column].is_filled]
+    spare_cells = [cells[column] for column in spare]
+    return {"file_row": row, "unsaved": unsaved, "spare_cells": spare_cells, "columns": columns + spare}

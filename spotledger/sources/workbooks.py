@@ -1,7 +1,7 @@
 """Finished workbooks, from a folder or from a table of their bytes, read into the shape of ``sheet_rows``.
 
 A zipped worksheet can't be split, so each file is streamed by one task, as literals under the run-sheet headings.
-Spark then takes back the rows of files that broke off, and gives the cells their types.
+Spark then takes back the rows of files that broke off, calculates formulas, and gives the cells their types.
 """
 
 from __future__ import annotations
@@ -9,83 +9,105 @@ from __future__ import annotations
 import io
 import posixpath
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from spotledger.errors import ConfigurationError
 from spotledger.files import Folder, list_files, open_folder, spread_files
-from spotledger.functions import clock, numbers
-from spotledger.functions.dates import from_day_number, parse_date
+from spotledger.functions.cells import typed_value
 from spotledger.functions.file_names import ledger_name
+from spotledger.functions.text import literals
 from spotledger.operators import pages
 from spotledger.operators.frames import extend
 from spotledger.operators.ledger import IS_RUN_SHEET
-from spotledger.schemas import WORKBOOK_CELLS, WORKBOOK_LAYOUT
+from spotledger.operators.unsaved_formulas import with_calculated
+from spotledger.schemas import LOOK, WORKBOOK_CELLS, WORKBOOK_LAYOUT, ddl
 from spotledger.sources import workbook_parts
 from spotledger.sources.tables import Tables
+from spotledger.sources.workbook_looks import PLAIN, column_widths, read_looks
 from spotledger.sources.workbook_parts import outline
-from spotledger.sources.workbook_rows import Cell, data_rows
+from spotledger.sources.workbook_rows import EMPTY, Cell, SheetReader
 from spotledger.workspace import ship_with_tasks, stage
 
 ship_with_tasks(__name__)
 
+HOUSE_TEMPLATE = "house.xlsx"
+
 _NAMES = {column.label: column.name for column in WORKBOOK_LAYOUT} | {"Number": "spot_no"}
-_CELLS = pa.list_(pa.struct(dict.fromkeys(Cell._fields, pa.string())))
-_READ = pa.schema(
-    {"sheet_file": pa.string(), "source_file": pa.string(), "is_1904": pa.bool_()}
-    | {"row_no": pa.int64(), "cells": _CELLS, "rows_read": pa.int64(), "error": pa.string()}
-)
+_CELLS = "array<struct<number string, text string, status string, style int>>"
+_ROW = {"sheet_file": "string", "source_file": "string", "is_1904": "boolean", "row_no": "bigint", "cells": _CELLS}
+_FORMULA_INPUTS = {
+    "file_row": "int",
+    "unsaved": "array<struct<column int, formula string, row int, shift int>>",
+    "spare_cells": _CELLS,
+    "columns": "array<int>",
+}
+_ENDING = {
+    "error": "string",
+    "rows_read": "bigint",
+    "looks": f"map<int, {LOOK}>",
+    "headings": "array<int>",
+    "widths": "array<double>",
+}
 
 
 @dataclass(frozen=True)
 class Workbooks:
     """What was read from a set of files.
 
-    ``files`` has every ``sheet_file`` with its ``status`` (``skipped``, ``unreadable`` or ``read``) and ``error``.
-    ``rows`` has the 29 ``cells`` of each row of those that were read.
+    ``files`` has every ``sheet_file`` with its ``status`` (``skipped``, ``unreadable`` or ``read``), its ``error`` and
+    its ``rows_read``. ``rows`` has the 29 ``cells`` of each row of those that were read.
     """
 
     files: DataFrame
     rows: DataFrame
 
+    def calculated(self) -> Workbooks:
+        """The same, with a result for each formula that has no saved value and can be calculated."""
+        return Workbooks(self.files, stage(with_calculated(self.rows).select(*_ROW), "calculated-rows"))
+
     def saved_values(self) -> DataFrame:
-        """The rows just as they were saved: a formula without a saved value is null, and so is text among numbers."""
-        return self._typed("sheet_file", "IF(cells[{0}].formula = 'calculated', NULL, cells[{0}])", lenient=False)
+        """The rows just as they are: a formula without a value is null, and so is text among numbers."""
+        return self._typed("sheet_file", lenient=False)
 
     def ledger_values(self) -> DataFrame:
-        """The rows under their ledger names, with formulas calculated and with dates and times typed as text read."""
-        return self._typed(ledger_name("sheet_file", "source_file"), "cells[{0}]", lenient=True)
+        """The rows under their ledger names, with dates and times that were typed as text read too."""
+        return self._typed(ledger_name("sheet_file", "source_file"), lenient=True)
 
     def formulas(self) -> DataFrame:
         """One row per formula cell, with its ``status`` and its value."""
-        names = ", ".join(map(repr, WORKBOOK_CELLS))
         cells = self.rows.selectExpr("sheet_file", "row_no", "posexplode(cells) AS (place, cell)")
-        return cells.where("cell.formula IS NOT NULL").selectExpr(
+        return cells.where("cell.status IS NOT NULL").selectExpr(
             "sheet_file",
             "row_no",
-            f"array({names})[place] AS column_name",
-            "cell.formula AS status",
+            f"array({literals(WORKBOOK_CELLS)})[place] AS column_name",
+            "cell.status",
             "try_cast(cell.number AS double) AS number_value",
             "cell.text AS text_value",
         )
 
-    def _typed(self, name: str, cell: str, lenient: bool) -> DataFrame:
-        picked = extend(self.rows, **{column: cell.format(place) for place, column in enumerate(WORKBOOK_CELLS)})
-        cells = (f"{_cell_value(column, kind, lenient)} AS {column}" for column, kind in WORKBOOK_CELLS.items())
+    def _typed(self, name: str, lenient: bool) -> DataFrame:
+        picked = extend(self.rows, **{column: f"cells[{place}]" for place, column in enumerate(WORKBOOK_CELLS)})
+        cells = (f"{typed_value(cell, kind, 'is_1904', lenient)} AS {cell}" for cell, kind in WORKBOOK_CELLS.items())
         return picked.selectExpr(f"{name} AS sheet_file", "row_no", *cells)
 
 
-def read_workbooks(tables: Tables, sheets_dir: str | None = None, *, loose_headings: bool = False) -> Workbooks:
+def read_workbooks(
+    tables: Tables, sheets_dir: str | None = None, *, loose_headings: bool = False, with_looks: bool = False
+) -> Workbooks:
     """Read the run sheets in ``sheets_dir``, or else in ``workbook_files``. A broken file never stops the others.
 
     Headings bind columns by their exact label, the leftmost of a repeat. With ``loose_headings`` they may be padded,
-    and a worksheet that has none of them is unreadable.
+    and a worksheet that has none of them is unreadable. ``with_looks`` gives each file the ``looks`` of the styles that
+    it uses, and the styles of the ``headings`` and the ``widths`` of its 29 columns.
     """
     folder = open_folder(tables.spark, sheets_dir) if sheets_dir else None
     if folder:
@@ -95,24 +117,35 @@ def read_workbooks(tables: Tables, sheets_dir: str | None = None, *, loose_headi
         files = tables["workbook_files"]
         # Unzipping takes far longer than moving the zipped bytes, so every task should get some.
         chosen = files.where(IS_RUN_SHEET).repartition(int(tables.spark.conf.get("spark.sql.shuffle.partitions")))
-    read = partial(_read_files, folder, loose_headings, workbook_parts.WORKSHEET_ROWS)
-    read = stage(chosen.mapInArrow(read, from_arrow_schema(_READ)), "workbooks")
+    schema = StructType.fromDDL(ddl(_ROW | _FORMULA_INPUTS | _ENDING))
+    read = partial(_read_file, folder, loose_headings, with_looks, workbook_parts.WORKSHEET_ROWS)
+    read = stage(chosen.mapInArrow(partial(_read_batches, read, to_arrow_schema(schema)), schema), "workbooks")
 
-    endings = read.where("row_no IS NULL")
+    endings = read.where("row_no IS NULL").select("sheet_file", *_ENDING)
     torn = endings.where("error IS NOT NULL AND rows_read > 0")
     torn = torn.selectExpr("sheet_file", f"explode(sequence(0, shiftright(rows_read, {pages.PAGE_BITS}))) AS page")
     rows = pages.paged(read.where("row_no > 0")).join(stage(torn, "torn-pages"), ["sheet_file", "page"], "left_anti")
-    verdicts = endings.selectExpr("sheet_file", "IF(error IS NULL, 'read', 'unreadable') AS status", "error")
-    skipped = files.where(f"NOT {IS_RUN_SHEET}").selectExpr("sheet_file", "'skipped'", "NULL")
-    return Workbooks(verdicts.union(skipped), rows.drop("page", "rows_read", "error"))
+    verdicts = extend(endings, status="IF(error IS NULL, 'read', 'unreadable')")
+    skipped = files.where(f"NOT {IS_RUN_SHEET}").selectExpr("sheet_file", "'skipped' AS status")
+    return Workbooks(verdicts.unionByName(skipped, allowMissingColumns=True), rows.select(*_ROW, *_FORMULA_INPUTS))
+
+
+def house_template(tables: Tables, given: str | bytes | None = None) -> bytes | None:
+    """The workbook ``given`` by its path or content, or else the one in ``workbook_templates``, if there is one."""
+    if given:
+        return given if isinstance(given, bytes) else read_template(tables.spark, given, tables.limits.template_bytes)
+    if "workbook_templates" not in tables:
+        return None
+    templates = tables["workbook_templates"]
+    first = templates.orderBy(templates["template_file"] != HOUSE_TEMPLATE, "template_file").first()
+    return first and _within_limit(first.template_file, bytes(first.content), tables.limits.template_bytes)
 
 
-def house_template(tables: Tables, path: str | None = None) -> bytes | None:
-    """The workbook at ``path``, or else the first in ``workbook_templates``, if there is such a table."""
-    if path:
-        return read_template(tables.spark, path, tables.limits.template_bytes)
-    first = tables["workbook_templates"].orderBy("template_file").first() if "workbook_templates" in tables else None
-    return first and _within_limit(first.template_file, bytes(first.content), tables.limits.template_bytes)
+def required_template(tables: Tables, given: str | bytes | None = None) -> bytes:
+    """The same, for a job that can't do without."""
+    if not (content := house_template(tables, given)):
+        raise ConfigurationError(f"No template was given, and workbook_templates holds no {HOUSE_TEMPLATE}.")
+    return content
 
 
 def read_template(spark: SparkSession, path: str, max_bytes: int = 20_000_000) -> bytes:
@@ -131,43 +164,44 @@ def _within_limit(name: str, content: bytes, max_bytes: int) -> bytes:
     return content
 
 
-def _cell_value(cell: str, kind: str, lenient: bool) -> str:
-    number, text = f"try_cast({cell}.number AS double)", f"{cell}.text" if lenient else f"nullif({cell}.text, '')"
-    exact = f"try_cast({cell}.number AS decimal(38,10))"
-    if kind == "string":
-        return f"coalesce({text}, {numbers.plain_text(exact)}, {cell}.number)"
-    if kind == "date":
-        value, typed_in = from_day_number(number, "is_1904"), parse_date(text)
-    elif kind == "double":
-        value, typed_in = number, f"coalesce({numbers.number(text)}, {clock.to_day_fraction(clock.parse_time(text))})"
-    else:
-        value = f"IF({number} % 1 = 0, try_cast({exact} AS {kind}), NULL)"
-        typed_in = f"try_cast(coalesce({number}, {numbers.number(text)}) AS {kind})"
-    return f"coalesce({value}, {typed_in})" if lenient else value
-
-
-def _read_files(
-    folder: Folder | None, loose_headings: bool, full_at: int, batches: Iterator[pa.RecordBatch]
+def _read_batches(
+    read: Callable[[dict], Iterator[dict]], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def read(file: dict) -> Iterator[dict]:
-        """A file's rows, and then one without a number that says how the reading ended."""
-        facts, row_no, error = {"sheet_file": file["sheet_file"]}, 0, None
-        try:
-            with folder.open(file["sheet_file"]) if folder else io.BytesIO(file["content"]) as content:
-                if content.read(2) != b"PK":
-                    raise zipfile.BadZipFile("File is not a zip file")
-                contents = outline(book := zipfile.ZipFile(content))
-                facts |= {"source_file": contents.source_file, "is_1904": contents.is_1904}
-                for row_no, cells in enumerate(data_rows(book, contents, partial(_bind, loose_headings), full_at), 1):
-                    yield facts | {"row_no": row_no, "cells": cells}
-        # Damaged archives and XML fail in too many ways to list.
-        except Exception as damage:
-            error = f"{type(damage).__name__}: {damage}"
-        yield facts | {"rows_read": row_no, "error": error}
-
     files = (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(len(batch)))
     for rows in batched((row for file in files for row in read(file)), 2000):
-        yield pa.RecordBatch.from_pylist(rows, _READ)
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _read_file(folder: Folder | None, loose: bool, with_looks: bool, full_at: int, file: dict) -> Iterator[dict]:
+    """A file's rows, and then one without a number that says how the reading ended."""
+    facts, row_no, styles = {"sheet_file": file["sheet_file"]}, 0, set()
+    try:
+        with folder.open(file["sheet_file"]) if folder else io.BytesIO(file["content"]) as content:
+            if content.read(2) != b"PK":
+                raise zipfile.BadZipFile("File is not a zip file")
+            contents = outline(book := zipfile.ZipFile(content))
+            facts |= {"source_file": contents.source_file, "is_1904": contents.is_1904}
+            sheet = SheetReader(book, contents, partial(_bind, loose))
+            for row_no, row in enumerate(sheet.rows(full_at), 1):
+                styles.update(cell.style for cell in row["cells"])
+                yield facts | row | {"row_no": row_no}
+            ending = _formatting(sheet, styles) if with_looks else {}
+    # Damaged archives and XML fail in too many ways to list.
+    except Exception as damage:
+        ending = {"error": f"{type(damage).__name__}: {damage}"}
+    yield facts | ending | {"rows_read": row_no}
+
+
+def _formatting(sheet: SheetReader, styles: set[int]) -> dict:
+    """Damaged styles or widths leave a file plain. Its values count all the same."""
+    columns, looks, widths = sheet.columns or [None] * len(WORKBOOK_CELLS), {}, [None] * len(WORKBOOK_CELLS)
+    with suppress(Exception):
+        looks = dict(enumerate(read_looks(sheet.book)))
+    with suppress(Exception):
+        widths = column_widths(sheet.book, sheet.contents.paths[sheet.contents.active], columns)
+    headings = [sheet.headings.get(column, EMPTY).style for column in columns]
+    used = {style: looks.get(style, PLAIN) for style in styles.union(headings)}
+    return {"looks": used, "headings": headings, "widths": widths}
 
 
 def _bind(loose: bool, headings: dict[int, Cell]) -> list[int | None]:

@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 from spotledger.schemas import EXPORT_COLUMNS
-from tests.samples import delivery, entry, export_text, hours, sheet_row, spot
+from tests.samples import delivery, entry, export_text, hours, sheet_row, spot, template
 
 HOT = "hot 50%25+été.csv"
 ORDERS = [f"order {number}.csv" for number in range(12)] + ["no suffix", "old/nested.csv"]
@@ -120,6 +120,9 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
             for i in rng.sample(range(100), 60)
         ],
         "sheet_rows": _sheets(rng, some),
+        "workbook_templates": template(
+            {3: 'TEXT(B2,"dddd")', 10: 'IF(G2*86400>120.5,"LONG","SPOT")', 17: "P2", 19: "P2*0.2", 21: "R2-T2"}
+        ),
     }
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
 

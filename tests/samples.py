@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from spotledger.schemas import EXPORT_COLUMNS, SHEET_LAYOUT, TABLES
+from spotledger.sinks.workbook_template import plain_workbook
 
 NOON = datetime(2025, 3, 7, 12, tzinfo=UTC)
 LABELS = [column.label.replace("#", "Number") for column in SHEET_LAYOUT]
@@ -128,6 +129,10 @@ def delivery(delivery_id: int, source_file: str, file_text: str, hour: float = 0
     return {"delivery_id": delivery_id, "source_file": source_file, "arrived_at": hours(hour), "file_text": file_text}
 
 
+def template(formulas: dict[int, str]) -> list[dict]:
+    return [{"template_file": "house.xlsx", "content": plain_workbook(len(LABELS), formulas)}]
+
+
 def sheet_row(sheet_file: str = "processed_a.xlsx", row_no: int = 1, **changes) -> dict:
     day = changes.get("air_date", date(2025, 3, 7))
     return {

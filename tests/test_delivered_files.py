@@ -11,7 +11,7 @@ from spotledger.errors import ConfigurationError
 from spotledger.operators import ledger
 from spotledger.plans.conversion.landed import deliver_run_sheets, write_template_workbooks
 from spotledger.plans.ledger.combine import combine_run_sheets, merge_into_ledger
-from spotledger.schemas import LEDGER
+from spotledger.schemas import LEDGER, SHEET_LAYOUT
 from spotledger.sinks.csv_files import write_csv_files
 from spotledger.sinks.output import Output
 from spotledger.sinks.workbook_template import load_template, plain_workbook
@@ -20,19 +20,20 @@ from spotledger.sources import workbook_parts
 from spotledger.sources.tables import Tables
 from spotledger.sources.workbooks import read_template
 from tests.comparing import rows_of
-from tests.samples import entry, option_lists, spot, write_tables
+from tests.samples import entry, option_lists, spot, template, write_tables
 
 ORDER = "été 50%25+bonus.csv"
 PROGRAM = ' Q&A <"live">, é\nlate '
 SHEET = "xl/worksheets/sheet1.xml"
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+HOUSE = template({3: 'IF(B2="","",TEXT(B2,"dddd"))', 17: "P2", 21: "R2-T2"})
 
 
 def order_tables(folder, **more):
     raw = [spot(ORDER, row, airtimep=PROGRAM, importo2="$1,234.505") for row in (5, 3, 1, 4, 2)]
     raw += [spot("b.csv", 1, dateschedule="TBD", timerange2="24:00", importo2="-5", airtimep=None)]
     terms = [entry(ORDER, 1), entry("b.csv", 2, agency_flag="Trade", estimate="")]
-    return write_tables(folder, raw_spots=raw, order_terms=terms, **more)
+    return write_tables(folder, raw_spots=raw, order_terms=terms, workbook_templates=HOUSE, **more)
 
 
 @pytest.fixture(scope="module")
@@ -88,9 +89,10 @@ def test_writing_combining_and_merging_bill_each_spot_once_whatever_an_order_is_
     sizes = {"huge.csv": 3000, "full.csv": 1200, "b~1.csv": 2, "a:b.csv": 2, "old/c.csv": 2, "é" * 200 + ".csv": 2}
     raw = [spot(name, row, importo2="10") for name, size in sizes.items() for row in range(size)]
     terms = [entry(name, i) for i, name in enumerate(sizes)]
-    tables = Tables(spark, write_tables(tmp_path, raw_spots=raw, order_terms=terms))
+    tables = Tables(spark, write_tables(tmp_path, raw_spots=raw, order_terms=terms, workbook_templates=HOUSE))
     out = tmp_path / "out"
-    assert dict(rows_of(write_template_workbooks(spark, tables, out), "source_file", "spots")) == sizes
+    read_back = rows_of(write_template_workbooks(spark, tables, out), "spots", "source_file", "last_formulas")
+    assert {name: spots for spots, name, _ in read_back} == sizes and read_back[-1][2].endswith(";V601=R601-T601")
     assert len(list((out / "workbooks").iterdir())) == len(sizes)
     with zipfile.ZipFile(out / "workbooks" / "processed_huge.xlsx") as book:
         assert book.testzip() is None and len(workbook_parts.outline(book).paths) == 3
@@ -102,23 +104,25 @@ def test_writing_combining_and_merging_bill_each_spot_once_whatever_an_order_is_
 
 
 def test_a_template_formula_of_its_own_is_never_saved_with_another_value(spark, tmp_path):
-    house = [{"template_file": "house.xlsx", "content": plain_workbook(29, {17: "P2*0.5", 21: "R2-T2"})}]
+    house = template({17: "P2*0.5", 21: "R2-T2", 3: "WEEKDAY(B2)"})
     tables = write_tables(tmp_path, raw_spots=[spot(importo2="10")], order_terms=[entry()], workbook_templates=house)
     write_template_workbooks(spark, tables, tmp_path / "out")
     combined = combine_run_sheets(spark, tables, tmp_path / "out", sheets_dir=str(tmp_path / "out" / "workbooks"))
     assert rows_of(combined, "gross_rate", "spot_value", "broker_fees", "station_net") == [("10", "5", "1.5", "3.5")]
     reported = rows_of(Output(spark, tmp_path / "out").read("unsaved_formulas"), "column_name", "status")
-    assert reported == [("spot_value", "calculated"), ("station_net", "calculated")]
+    assert reported == [("day_name", "unresolved")]
 
 
 def test_workbooks_read_back_as_the_run_sheets_they_were_written_from(spark, written, tmp_path):
     combined = combine_run_sheets(spark, tmp_path, tmp_path, sheets_dir=str(written / "workbooks"))
-    expected = ledger.as_ledger_rows(Output(spark, written).sheets.read())
+    # An empty text is an empty cell.
+    expected = ledger.as_ledger_rows(Output(spark, written).sheets.read()).replace("", None)
     assert rows_of(ledger.with_amounts(combined), *LEDGER) == rows_of(expected)
 
 
-def test_workbooks_have_live_formulas(written):
-    with zipfile.ZipFile(written / "workbooks" / "processed_été 50%25+bonus.xlsx") as book:
+def test_workbooks_have_live_formulas_even_without_a_template(spark, written, tmp_path):
+    write_workbooks(Output(spark, written).sheets.read(), [column.label for column in SHEET_LAYOUT], str(tmp_path))
+    with zipfile.ZipFile(tmp_path / "processed_été 50%25+bonus.xlsx") as book:
         parts = {name: ElementTree.fromstring(book.read(name)) for name in book.namelist()}
     formulas = [formula.text for formula in parts[SHEET].findall(".//{*}row")[3].findall(".//{*}f")]
     assert formulas == ["B4", 'IF(B4="","",TEXT(B4,"dddd"))', "P4", "P4*0.150000", "R4-T4"]
@@ -127,9 +131,9 @@ def test_workbooks_have_live_formulas(written):
 def test_a_template_lends_its_styles_and_its_formulas_move_with_the_row(spark, written, tmp_path):
     formula = 'IF(A2&gt;12,LOG10($A2)*2+$B$2+A1,"A2")'
     second_row = f'<c r="A2" s="1"/><c r="B2"><f>{formula}</f></c><c r="C2" s="1"><f>1+1</f></c>'
-    template = save_workbook(tmp_path / "house.xlsx", f'<row r="2">{second_row}</row><row r="9"><c><v>1</v></c></row>')
+    house = save_workbook(tmp_path / "house.xlsx", f'<row r="2">{second_row}</row><row r="9"><c><v>1</v></c></row>')
     labels = ["Gross Rate", "Spot Value", "Priority"]
-    write_workbooks(Output(spark, written).sheets.read(), labels, str(tmp_path), read_template(spark, str(template)))
+    write_workbooks(Output(spark, written).sheets.read(), labels, str(tmp_path), read_template(spark, str(house)))
 
     with zipfile.ZipFile(tmp_path / "processed_été 50%25+bonus.xlsx") as book:
         sheet, styles = (ElementTree.fromstring(book.read(name)) for name in (SHEET, "xl/styles.xml"))

@@ -15,7 +15,6 @@ from spotledger.plans.ledger.workbooks import combine_workbooks, freeze_workbook
 from spotledger.sinks.output import Output
 from spotledger.sinks.zip_entries import Extent, joined
 from spotledger.sources import workbook_parts
-from spotledger.sources.cell_formulas import Calculator
 from tests.comparing import rows_of
 from tests.samples import write_tables
 from tests.test_delivered_files import save_workbook
@@ -96,17 +95,6 @@ def test_formulas_are_saved_calculated_or_unresolved(spark, route):
     ]
 
 
-FORMULAS = {"(20+5)/0.5": 50, "-A7+B7*2": -3, "B7": 0, "a$7*1e1+007": 37, 'IF(A7*2>=6,"L""","S")': 'L"', "A7<>3": False}
-FORMULAS |= {'IF(B7="","none",1/B7)': "none", "IF(A7=4,1)": False, 'TEXT(61.9,"DDDD")': "Thursday", '"a"="A"': True}
-FORMULAS |= dict.fromkeys(["A6", "1/B7", "SUM(A7)", "A7:B7", "X!A7", "#REF!-A7", "2^3", "2**3", '"a"&"b"', "1+", ""])
-FORMULAS |= dict.fromkeys(['TEXT(A7,"ddd")', '"a"*2', "1e308*10", "__import__('os')", "(" * 500 + "1" + ")" * 500])
-
-
-@pytest.mark.parametrize("formula", FORMULAS, ids=lambda formula: formula[:30])
-def test_a_formula_is_calculated_as_a_spreadsheet_would_or_not_at_all(formula):
-    assert Calculator(is_1904=False).result(formula, (7, 5), (7, 5), {0: 3.0}.get) == FORMULAS[formula]
-
-
 def test_the_combined_workbook_holds_only_values_and_goes_on_when_a_sheet_is_full(spark, route, tmp_path, monkeypatch):
     for _ in range(2):
         assert rows_of(combine_workbooks(spark, out_dir=tmp_path, **route)) == [

@@ -1,12 +1,14 @@
 """Approximate nearest neighbours by forests of random-projection trees.
 
-One tree, grown on a sample, divides the space into regions. A vector is stored in its region, and a query visits the
-regions that the tree's priority queue names first. Each shard of a region grows its own forest, answers a block of
-visitors from it, and reranks the leaves' rows by exact distance. The shards' short lists are then merged per query.
+One tree, grown on a sample, divides the space into regions. Each shard of a region grows its own forest, once, and is
+stored as one row. A query first searches the shards of its own region. The distance of its last neighbour there is its
+*reach*, and it then searches every other region that comes within that reach, so no neighbour is lost to the routing.
+A shard reranks the rows of the leaves that it opens by exact distance, and the shards' short lists are merged.
 """
 
 from __future__ import annotations
 
+import io
 from functools import partial
 
 import numpy as np
@@ -15,16 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotledger.llm.batches import bounds_of, ranges, sliced_udf
-from spotledger.llm.projection_forest import ProjectionForest, RegionTree, euclidean
-from spotledger.llm.rows import draw_sample
+from spotledger.llm.projection_forest import LeafQueue, ProjectionForest
+from spotledger.llm.rows import draw_sample, one_row_per_id
 from spotledger.llm.vectors import as_matrix, checked_vectors, count_and_width, map_tiles
-from spotledger.operators.frames import top_rows
+from spotledger.operators.frames import extend, top_rows, total
 from spotledger.workspace import stage
 
 # The most components in a shard of vectors, and in a block of queries.
 SHARD_VALUES = 1 << 20
 SAMPLED_PER_REGION = 512
 
+_FOUND = "query_id long, id long, distance double"
+
 
 def nearest_neighbours(
     rows: DataFrame,
@@ -42,74 +46,95 @@ def nearest_neighbours(
     """For each ``query_id``, the ``k`` nearest rows found, by ``rank`` from 1, with their Euclidean ``distance``.
 
     The regions come from a pseudo-random sample with at most ``max_training_values`` components, and every row is
-    indexed. How many regions and leaves a search must open to reach ``recall`` is measured against brute force, so the
-    effort follows the difficulty of the data. A query never finds the row with its own id, and always gets ``k`` rows
-    if there are so many. Equal distances go to the smaller id, and equal vectors take one place in the trees.
+    indexed. Each query searches for as long as it needs to reach ``recall`` by itself, so the effort follows its own
+    difficulty. It never finds the row with its own id, and always gets ``k`` rows if there are so many. Equal distances
+    go to the smaller id, and equal vectors take one place in the trees.
 
     Vectors that are null, empty or zero, or hold null or non-finite components, take no part on either side. Shorter
-    vectors count as filled up with zeros. If either table is empty there are no rows.
+    vectors count as filled up with zeros. Rows that share an id are one, with the vector that sorts last. If either
+    table is empty there are no rows.
     """
-    stored, asked = (checked_vectors(side, id_col, vector_col).where("usable") for side in (rows, queries))
+    if k < 1 or not 0 < recall < 1:
+        raise ValueError("Ask for at least one neighbour, and for a recall between 0 and 1.")
+    usable = (checked_vectors(side, id_col, vector_col).where("usable").drop("usable") for side in (rows, queries))
+    stored, asked = (one_row_per_id(stage(side, "vectors")) for side in usable)
     (count, width), (_, asked_width) = map(count_and_width, (stored, asked))
     if not width or not asked_width:
         return rows.sparkSession.createDataFrame([], f"query_id long, rank int, `{id_col}` long, distance double")
     width = max(width, asked_width)
 
-    regions = 1 + 2 * count * width // SHARD_VALUES
+    regions, side = 1 + 2 * count * width // SHARD_VALUES, max(SHARD_VALUES // width, 1)
     sample = draw_sample(stored, count, max(min(SAMPLED_PER_REGION * regions, max_training_values // width), 1), seed)
     sample = np.unique(as_matrix(sample.toArrow()["vector"], width), axis=0)
-    random = np.random.default_rng(seed)
-    guide = RegionTree(sample, max(-(-len(sample) // regions), 2 * k), random)
-    visits = guide.leaves_for_recall(1 - (1 - recall) / 4, k, random)
+    guide = ProjectionForest.grow(sample, 1, -(-len(sample) // regions), np.random.default_rng(seed))
+    own_region = sliced_udf(lambda vectors: pa.array(guide.leaves_of(as_matrix(vectors, width))), "int")("vector")
+    grow = partial(_grow_shard, width, trees, leaf_size, seed)
+    shards = stage(_map_shards(stage(stored.withColumn("part", own_region), "regions"), side, grow), "forests")
+
+    def search(visitors: DataFrame) -> DataFrame:
+        return map_tiles(shards, visitors, side, partial(_search_shards, width, k, recall), _FOUND, member_side=1)
+
+    at_home = stage(extend(asked.withColumn("part", own_region), reach="double('inf')"), "visits")
+    best = stage(top_rows(search(at_home), ["query_id"], ["distance", "id"], k), "nearest-at-home")
+    if guide.leaves > 1:
+        reaches = best.where(f"place = {k:d}").selectExpr("query_id AS id", "distance")
+        abroad = extend(at_home.join(reaches, "id", "left"), reach="coalesce(distance, reach)").drop("distance")
+        others = sliced_udf(partial(_other_regions, guide), "array<int>")("vector", "part", "reach")
+        found = search(extend(stage(abroad.withColumn("part", others), "visits"), part="explode(part)"))
+        best = top_rows(found.union(best.drop("place")), ["query_id"], ["distance", "id"], k)
+    return best.select("query_id", "place", "id", "distance").toDF("query_id", "rank", id_col, "distance")
 
-    stored = stage(stored.withColumn("part", sliced_udf(partial(_own_region, guide), "int")("vector")), "regions")
-    visited = sliced_udf(partial(_nearest_regions, guide, visits, k), "array<int>")("vector")
-    asked = stage(asked.withColumn("part", visited), "visits").withColumn("part", F.explode("part"))
 
-    def search(members: pa.Table, visitors: pa.Table) -> pa.Table:
-        return _Shard(_each_id_once(members), width).search(_each_id_once(visitors), k, recall, trees, leaf_size, seed)
+def _other_regions(guide: ProjectionForest, vectors: pa.Array, homes: pa.Array, reaches: pa.Array) -> pa.Array:
+    queues = map(partial(LeafQueue, guide), as_matrix(vectors, guide.vectors.shape[1]), reaches.to_pylist())
+    regions = ({node - guide.leaves for _, node in queue} - {home} for queue, home in zip(queues, homes.to_pylist()))
+    return pa.array(map(sorted, regions), pa.list_(pa.int32()))
 
-    found = map_tiles(stored, asked, max(SHARD_VALUES // width, 1), search, "query_id long, id long, distance double")
-    best = top_rows(found, ["query_id"], ["distance", "id"], k)
-    return best.select("query_id", "place", "id", "distance").toDF("query_id", "rank", id_col, "distance")
 
+def _map_shards(rows: DataFrame, side: int, grow: partial) -> DataFrame:
+    """One row for each shard of about ``side`` rows at most. A crowded region has many."""
 
-def _own_region(guide: RegionTree, vectors: pa.Array) -> pa.Array:
-    return pa.array(guide.regions_of(as_matrix(vectors, guide.vectors.shape[1])))
+    def apply(shard: pa.Table) -> pa.Table:
+        return shard.select(["part", "shard"])[:1].append_column("index", pa.array([grow(shard)]))
 
+    # One row per region, of which there are fewer than the bounded sample has rows.
+    heights = F.broadcast(total(rows, ["part"], height=f"ceil(count(*) / {side})"))
+    dealt = extend(rows.join(heights, "part"), shard="pmod(xxhash64(id), height)")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = dealt.repartition(tasks, "part", "shard").groupBy("part", "shard")
+    return shards.applyInArrow(apply, "part int, shard long, index binary").withColumnRenamed("shard", "id")
 
-def _nearest_regions(guide: RegionTree, visits: int, k: int, vectors: pa.Array) -> pa.Array:
-    return pa.array([guide.regions_near(query, visits, k + 1) for query in as_matrix(vectors, guide.vectors.shape[1])])
 
+def _grow_shard(width: int, trees: int, leaf_size: int, seed: int, rows: pa.Table) -> bytes:
+    """The forest over a shard's distinct vectors, and the ascending ``ids`` of each one's ``copies``."""
+    rows, stored = rows.sort_by("id"), io.BytesIO()
+    vectors, kinds = np.unique(as_matrix(rows["vector"], width), axis=0, return_inverse=True)
+    forest = vars(ProjectionForest.grow(vectors, trees, leaf_size, np.random.default_rng(seed)))
+    forest = forest | {"vectors": vectors.astype(rows["vector"].type.value_type.to_pandas_dtype())}
+    np.savez(stored, ids=rows["id"].to_numpy()[np.argsort(kinds, kind="stable")], copies=np.bincount(kinds), **forest)
+    return stored.getvalue()
 
-def _each_id_once(rows: pa.Table) -> pa.Table:
-    return rows.take(np.unique(rows["id"].to_numpy(), return_index=True)[1])
 
+def _search_shards(width: int, k: int, recall: float, shards: pa.Table, queries: pa.Table) -> pa.Table:
+    asked = list(zip(queries["id"].to_numpy(), as_matrix(queries["vector"], width), queries["reach"].to_pylist()))
+    loaded = (_Shard(index.as_py()) for index in shards["index"])
+    answers = [shard.nearest(*query, k, recall) for shard in loaded for query in asked]
+    return pa.table(list(map(np.concatenate, zip(*answers))), ["query_id", "id", "distance"])
 
-class _Shard:
-    """The distinct vectors of a shard, and the ids that each stands for, in ascending order."""
 
-    def __init__(self, rows: pa.Table, width: int) -> None:
-        self.vectors, kinds = np.unique(as_matrix(rows["vector"], width), axis=0, return_inverse=True)
-        self.ids = rows["id"].to_numpy()[np.argsort(kinds, kind="stable")]
-        self.copies = np.bincount(kinds)
+class _Shard:
+    def __init__(self, index: bytes) -> None:
+        arrays = dict(np.load(io.BytesIO(index)))
+        self.ids, self.copies = arrays.pop("ids"), arrays.pop("copies")
         self.starts = bounds_of(self.copies)
+        self.forest = ProjectionForest(**arrays | {"vectors": arrays["vectors"].astype(float)})
 
-    def search(self, queries: pa.Table, k: int, recall: float, trees: int, leaf_size: int, seed: int) -> pa.Table:
-        random = np.random.default_rng(seed)
-        forest = ProjectionForest(self.vectors, trees, leaf_size, random)
-        leaves = max(forest.leaves_for_recall(recall, k, random), trees)
-        asked = zip(queries["id"].to_numpy(), as_matrix(queries["vector"], self.vectors.shape[1]))
-        answers = [self._rerank(forest.candidates(query, leaves, k + 1), number, query, k) for number, query in asked]
-        return pa.table(list(map(np.concatenate, zip(*answers))), ["query_id", "id", "distance"])
-
-    def _rerank(self, candidates: np.ndarray, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        distances = euclidean(self.vectors.take(candidates, axis=0), query)
+    def nearest(self, query_id: int, query: np.ndarray, reach: float, k: int, recall: float) -> tuple[np.ndarray, ...]:
         # One more than asked for, as the query's own row may be among them.
-        last = min(k, len(candidates) - 1)
-        close = np.flatnonzero(distances <= np.partition(distances, last)[last])
-        copies = np.minimum(self.copies[candidates[close]], k + 1)
-        ids, distances = self.ids[ranges(self.starts[candidates[close]], copies)], np.repeat(distances[close], copies)
+        rows, distances = self.forest.search(query, k + 1, recall, reach)
+        close = distances <= min(np.partition(distances, k)[k] if len(rows) > k else reach, reach)
+        copies = np.minimum(self.copies[rows[close]], k + 1)
+        ids, distances = self.ids[ranges(self.starts[rows[close]], copies)], np.repeat(distances[close], copies)
         order = np.lexsort((ids, distances))
         order = order[ids[order] != query_id][:k]
         return np.full(len(order), query_id), ids[order], distances[order]

@@ -5,87 +5,120 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import islice
 
 import numpy as np
 
-CALIBRATION_QUERIES = 64
+# A search is judged by at least so many of its nearest rows, however few are asked for.
+MIN_WITNESSES = 10
 
 
+@dataclass(frozen=True)
 class ProjectionForest:
-    """Balanced trees, stored like heaps. A node halves its rows along the line through two of them."""
-
-    def __init__(self, vectors: np.ndarray, trees: int, leaf_size: int, random: np.random.Generator) -> None:
-        self.vectors = vectors
-        self.first_leaf = 1 << ((len(vectors) - 1) // max(leaf_size, 2)).bit_length()
-        self.normals = np.zeros((trees, self.first_leaf, vectors.shape[1]))
-        self.offsets = np.zeros((trees, self.first_leaf))
-        self.leaves = [self._grow(tree, random) for tree in range(trees)]
-
-    def promising_leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The rows of every leaf of every tree, ordered by the squared margins by which the query misses the leaf."""
-        queue = [(0.0, tree, 1) for tree in range(len(self.leaves))]
-        while queue:
-            cost, tree, node = heapq.heappop(queue)
-            while node < self.first_leaf:
-                margin = float(self.normals[tree, node].dot(query) - self.offsets[tree, node])
-                node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            yield self.leaves[tree][node - self.first_leaf]
-
-    def candidates(self, query: np.ndarray, leaves: int, at_least: int) -> np.ndarray:
-        """The distinct rows in the most promising ``leaves``, and in further ones until there are ``at_least``."""
-        seen = np.zeros(len(self.vectors), bool)
-        for opened, rows in enumerate(self.promising_leaves(query), 1):
-            seen[rows] = True
-            if opened >= leaves and np.count_nonzero(seen) >= min(at_least, len(seen)):
-                break
-        return np.flatnonzero(seen)
-
-    def leaves_for_recall(self, recall: float, k: int, random: np.random.Generator) -> int:
-        """How many leaves a search must open to find this share of the ``k`` nearest, measured on a few own rows."""
-        needed = []
-        for row in random.permutation(len(self.vectors))[:CALIBRATION_QUERIES]:
-            distances = euclidean(self.vectors, self.vectors[row])
-            missing = set(np.argsort(distances, kind="stable")[1 : k + 1].tolist())
-            for opened, rows in enumerate(self.promising_leaves(self.vectors[row]), 1):
-                found = missing.intersection(rows.tolist())
-                needed += [opened] * len(found)
-                if not (missing := missing - found):
+    """Balanced trees, stored like heaps. A node halves its rows along the line through two of them, its ``poles``.
+
+    Each tree has its own ``orders`` of the rows, of which its leaves are equal stretches.
+    """
+
+    vectors: np.ndarray
+    poles: np.ndarray
+    offsets: np.ndarray
+    orders: np.ndarray
+
+    @classmethod
+    def grow(cls, vectors: np.ndarray, trees: int, leaf_size: int, random: np.random.Generator) -> ProjectionForest:
+        """A forest over distinct vectors, with at most ``leaf_size`` of them in a leaf."""
+        size = len(vectors)
+        leaves = 1 << ((size - 1) // max(leaf_size, 2)).bit_length()
+        orders = np.tile(np.arange(size, dtype=np.min_scalar_type(size)), (trees, 1))
+        forest = cls(vectors, np.zeros((trees, leaves, 2), orders.dtype), np.zeros((trees, leaves)), orders)
+        for tree in range(trees):
+            for node in range(1, leaves):
+                rows, half = forest._rows(tree, node), len(forest._rows(tree, 2 * node))
+                forest.poles[tree, node] = random.choice(rows, 2, replace=False)
+                heights = vectors.take(rows, axis=0) @ forest._directions(forest.poles[tree, node])
+                order = np.argsort(heights)
+                forest.offsets[tree, node], rows[:] = heights[order[half - 1 : half + 1]].mean(), rows[order]
+        return forest
+
+    @property
+    def leaves(self) -> int:
+        """The number of leaves in a tree, which is also the node number of the first."""
+        return self.offsets.shape[1]
+
+    @cached_property
+    def normals(self) -> np.ndarray:
+        """The unit normal of each node's plane."""
+        return self._directions(self.poles)
+
+    def search(self, query: np.ndarray, k: int, recall: float, reach: float = math.inf) -> tuple[np.ndarray, ...]:
+        """The rows that a search for the ``k`` nearest within ``reach`` came across, and their exact distances.
+
+        Each search finds its own end. Either no leaf left can hold a nearer row, or the nearest rows have turned up in
+        so many trees that one still nearer would have turned up too, with the probability ``recall``. The latter is
+        confirmation sampling (Christiani, Pagh and Thorup, 2020), and relies only on the trees being independent.
+        """
+        sightings, distances = np.zeros(len(self.vectors), np.int32), np.full(len(self.vectors), math.inf)
+        queue, best = LeafQueue(self, query, reach), np.zeros(0, int)
+        leaves, trees = iter(queue), len(self.orders)
+        # How often a row is seen on average, if it is seen at all and the chance of that is ``recall``.
+        needed = max(trees * (1 - (1 - recall) ** (1 / trees)) / recall, 1)
+        while opened := [self._rows(*leaf) for leaf in islice(leaves, trees)]:
+            seen = np.bincount(np.concatenate(opened), minlength=len(sightings))
+            new = np.flatnonzero((seen > 0) & (sightings == 0))
+            distances[new], sightings = euclidean(self.vectors.take(new, axis=0), query), sightings + seen
+            best = np.r_[best, new]
+            best = best[distances[best].argsort()[: max(k, MIN_WITNESSES)]]
+            if len(best) >= k:
+                queue.reach = min(reach, distances[best[k - 1]])
+                # A very near row turns up in every tree, and mustn't make up for others that hardly do.
+                if sightings[best].clip(0, needed + 1).mean() > needed:
                     break
-        return math.ceil(np.quantile(needed or [1], recall))
-
-    def _grow(self, tree: int, random: np.random.Generator) -> list[np.ndarray]:
-        nodes = {1: np.arange(len(self.vectors))}
-        for node in range(1, self.first_leaf):
-            rows = nodes.pop(node)
-            a, b = self.vectors[random.choice(rows, 2, replace=False)]
-            self.normals[tree, node] = (a - b) / (np.linalg.norm(a - b) or 1)
-            heights = self.vectors.take(rows, axis=0) @ self.normals[tree, node]
-            order, half = np.argsort(heights), len(rows) // 2
-            self.offsets[tree, node] = heights[order[half - 1 : half + 1]].mean()
-            nodes[2 * node], nodes[2 * node + 1] = rows[order[:half]], rows[order[half:]]
-        return list(nodes.values())
-
-
-class RegionTree(ProjectionForest):
-    """A single tree over a sample, whose leaves are regions for all vectors."""
-
-    def __init__(self, sample: np.ndarray, leaf_size: int, random: np.random.Generator) -> None:
-        super().__init__(sample, 1, leaf_size, random)
-        # Rows that lie exactly on a plane were shared out evenly, but all vectors there belong to its lower side.
-        self.sampled_regions = self.regions_of(sample)
-        self.leaves = [[np.flatnonzero(self.sampled_regions == region) for region in range(self.first_leaf)]]
-
-    def regions_of(self, vectors: np.ndarray) -> np.ndarray:
-        """The region that each vector lies in."""
+        return np.flatnonzero(sightings), distances[sightings > 0]
+
+    def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
+        """The leaf of the first tree, from 0, that each vector lies in. One on a plane belongs to its lower side."""
         nodes = np.ones(len(vectors), np.int32)
-        for _ in range(self.first_leaf.bit_length() - 1):
+        for _ in range(self.leaves.bit_length() - 1):
             nodes = 2 * nodes + (np.einsum("ij,ij->i", vectors, self.normals[0, nodes]) > self.offsets[0, nodes])
-        return nodes - self.first_leaf
+        return nodes - self.leaves
+
+    def _directions(self, poles: np.ndarray) -> np.ndarray:
+        lines = self.vectors[poles[..., 0]] - self.vectors[poles[..., 1]]
+        lengths = np.linalg.norm(lines, axis=-1, keepdims=True)
+        return lines / np.where(lengths > 0, lengths, 1)
+
+    def _rows(self, tree: int, node: int) -> np.ndarray:
+        level = node.bit_length() - 1
+        place, size = node - (1 << level), len(self.vectors)
+        return self.orders[tree, size * place >> level : size * (place + 1) >> level]
+
 
-    def regions_near(self, query: np.ndarray, count: int, at_least: int) -> np.ndarray:
-        """The ``count`` most promising regions, and further ones until they are known to hold ``at_least`` rows."""
-        return np.unique(self.sampled_regions[self.candidates(query, count, at_least)])
+@dataclass
+class LeafQueue:
+    """The leaves of all trees as ``(tree, node)``, ordered by the squared margins by which a query misses them.
+
+    Whatever lies behind a plane that is further away than ``reach`` is left out. The reach may shrink meanwhile.
+    """
+
+    forest: ProjectionForest
+    query: np.ndarray
+    reach: float
+
+    def __iter__(self) -> Iterator[tuple[int, int]]:
+        normals, offsets, first_leaf = self.forest.normals, self.forest.offsets, self.forest.leaves
+        rounding, queue = 1e-12 * np.linalg.norm(self.query), [(0.0, tree, 1, 0.0) for tree in range(len(normals))]
+        while queue:
+            cost, tree, node, gap = heapq.heappop(queue)
+            if gap > self.reach * (1 + 1e-12) + rounding:
+                continue
+            while node < first_leaf:
+                margin = float(normals[tree, node].dot(self.query) - offsets[tree, node])
+                node = 2 * node + (margin > 0)
+                heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1, max(gap, abs(margin))))
+            yield tree, node
 
 
 def euclidean(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:

@@ -39,15 +39,21 @@ def count_and_width(vectors: DataFrame) -> tuple[int, int]:
 
 
 def map_tiles(
-    members: DataFrame, visitors: DataFrame, side: int, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    members: DataFrame,
+    visitors: DataFrame,
+    side: int,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    member_side: int | None = None,
 ) -> DataFrame:
     """Bring each ``part`` of an index together with its visitors, in tiles of at most about ``side`` rows of each.
 
-    ``work`` gets a tile's members and visitors, neither of them empty. A crowded part spreads over many tiles.
+    ``work`` gets a tile's members and visitors, neither of them empty. A crowded part spreads over many tiles. Members
+    that are far larger than visitors can have their own ``member_side``.
     """
     both = extend(members, is_member="true").unionByName(extend(visitors, is_member="false"), allowMissingColumns=True)
-    blocks = f"ceil(count_if({{}}) / {side})".format
-    grids = total(both, ["part"], height=blocks("is_member"), width=blocks("NOT is_member")).where("height * width > 0")
+    height, width = f"ceil(count_if(is_member) / {member_side or side})", f"ceil(count_if(NOT is_member) / {side})"
+    grids = total(both, ["part"], height=height, width=width).where("height * width > 0")
     # One row per part, and an index has no more parts than the bounded sample that it was fitted on has rows.
     both = extend(both.join(F.broadcast(grids), "part"), other="explode(sequence(0, IF(is_member, width, height) - 1))")
     place = "IF(is_member, pmod(xxhash64(id), height) * width + other, other * width + pmod(xxhash64(id), width))"

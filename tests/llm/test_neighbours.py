@@ -7,7 +7,7 @@ import pytest
 
 from spotledger.llm import neighbours
 from spotledger.llm.neighbours import nearest_neighbours
-from spotledger.llm.projection_forest import ProjectionForest, RegionTree
+from spotledger.llm.projection_forest import LeafQueue, ProjectionForest
 from tests.llm.corpus import embeddings
 
 
@@ -19,12 +19,22 @@ def answers(rows, queries, **options):
     return found
 
 
-@pytest.mark.parametrize("clusters", [1, 40])
-def test_recall_is_over_nine_tenths_and_distances_are_exact(spark, monkeypatch, clusters):
+def made_up_vectors(kind, count=6000):
+    random = np.random.default_rng(0)
+    noise, centres = random.normal(size=(count, 64)), random.choice(random.normal(size=(40, 64)), count)
+    is_query, spread = np.arange(count)[:, None] % 100 == 0, random.choice([0.01, 0.2, 2], (count, 1))
+    return {
+        "unclustered": noise,
+        "clustered": 3 * centres + noise,
+        "queries outside the clusters": np.where(is_query, noise, centres + 0.05 * noise),
+        "mixed densities": centres + spread * noise,
+    }[kind].astype(np.float32)
+
+
+@pytest.mark.parametrize("kind", ["unclustered", "clustered", "queries outside the clusters", "mixed densities"])
+def test_recall_is_over_nine_tenths_and_distances_are_exact(spark, monkeypatch, kind):
     monkeypatch.setattr(neighbours, "SHARD_VALUES", 64 * 2500)
-    random = np.random.default_rng(clusters)
-    centres = 3 * random.normal(size=(clusters, 64))
-    vectors = (random.normal(size=(6000, 64)) + random.choice(centres, 6000)).astype(np.float32)
+    vectors = made_up_vectors(kind)
     rows = embeddings(spark, vectors)
     found, hits = answers(rows, rows.where("vec_id % 100 = 0")), 0
     assert sorted(found) == list(range(0, 6000, 100))
@@ -40,16 +50,19 @@ def test_recall_is_over_nine_tenths_and_distances_are_exact(spark, monkeypatch,
 def test_a_search_of_structured_data_opens_few_leaves():
     random = np.random.default_rng(0)
     vectors = random.normal(size=(8000, 6)) @ random.normal(size=(6, 64))
-    forest = ProjectionForest(vectors, 8, 32, random)
-    leaves = forest.leaves_for_recall(0.97, 10, random)
-    assert np.mean([len(forest.candidates(query, leaves, 11)) for query in vectors[:50]]) < 0.05 * len(vectors)
+    forest = ProjectionForest.grow(vectors, 8, 32, random)
+    assert np.mean([len(forest.search(query, 10, 0.97)[0]) for query in vectors[:50]]) < 0.05 * len(vectors)
 
 
-def test_a_query_visits_few_regions_of_clustered_data():
+def test_a_query_visits_few_regions_of_clustered_data_and_among_them_all_that_matter():
     random = np.random.default_rng(0)
-    sample = random.normal(size=(8000, 64)) + random.choice(5 * random.normal(size=(200, 64)), 8000)
-    guide = RegionTree(sample, 125, random)
-    assert guide.first_leaf == 64 and guide.leaves_for_recall(0.99, 10, random) < 16
+    sample = 0.2 * random.normal(size=(8000, 64)) + random.choice(5 * random.normal(size=(200, 64)), 8000)
+    guide, visited = ProjectionForest.grow(sample, 1, 125, random), []
+    for query in sample[:50]:
+        distances = np.linalg.norm(sample - query, axis=1)
+        visited.append({node - 64 for _, node in LeafQueue(guide, query, np.sort(distances)[10])})
+        assert visited[-1] >= set(guide.leaves_of(sample[np.argsort(distances)[:11]]))
+    assert guide.leaves == 64 and np.mean(list(map(len, visited))) < 16
 
 
 def test_a_query_gets_all_its_rows_although_most_vectors_lie_on_every_plane(spark, monkeypatch):

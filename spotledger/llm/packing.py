@@ -3,7 +3,8 @@
 1. Documents are tokenized once. Their tokens are also their search terms, so the term statistics, which cover the whole
    corpus, are no larger than the vocabulary.
 2. The index is sharded by document. Documents are laid out by a min-hash of their terms, which brings those with a
-   common vocabulary together, and that line is cut into shards of even size. A crowded min-hash spans several shards.
+   common vocabulary together, and that line is cut into shards with bounded numbers of tokens and of documents. A
+   crowded min-hash spans several shards.
 3. Each shard builds its inverted index. A seed document opens a window, and its best unused neighbours fill it. The
    one that overflows is cut, and its rest seeds the next window, so only a shard's last window has padding.
 
@@ -21,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotledger.llm.batches import binary_array, bounds_of, cut_up, flatten, map_slices, run_bounds
+from spotledger.llm.batches import binary_array, bounds_of, cut_up, flatten, map_slices, ranges, run_bounds
 from spotledger.llm.bpe import ENCODING_SLICE, Tokenizer, encodable
-from spotledger.llm.rows import identified
+from spotledger.llm.rows import identified, one_row_per_id
 from spotledger.operators.frames import total
 from spotledger.workspace import stage
 
@@ -33,6 +34,8 @@ K1, B = 1.2, 0.75
 PART_TOKENS = 1 << 16
 # Two min-hashes of eight bits each make a document's topic.
 TOPIC_HASHES = 2
+# The list of a term that over one in so many documents of a shard have is stored with a place for every document.
+DENSE_ONE_IN = 16
 
 PARTS = "id long, start long, doc_tokens long, size long, topic long, tokens binary"
 PIECES = "id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -53,7 +56,7 @@ def pack_by_retrieval(
     window: int = 1024,
     end_id: int = 0,
     shard_tokens: int = 2_000_000,
-    query_terms: int = 16,
+    shard_docs: int = 16_384,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -62,21 +65,24 @@ def pack_by_retrieval(
     A piece has its ``start`` in the document, its ``length``, the document's ``doc_tokens``, its ``sequence_id`` and
     ``offset`` there, and its ``ids`` as little-endian unsigned 32-bit integers. Every token is in exactly one piece.
 
-    A seed's query is its ``query_terms`` most telling terms. Equal scores go to the smaller id, and a seed that has no
-    unused neighbour is followed by the unused document with the smallest id. A null or empty text is the single token
-    ``end_id``, equal texts are packed like any others, and an empty table gives no pieces.
+    A seed's query is all of its terms. Equal scores go to the smaller id, and a seed that has no unused neighbour is
+    followed by the unused document with the smallest id. A null or empty text is the single token ``end_id``, equal
+    texts are packed like any others, and an empty table gives no pieces. Rows that share an id are one document, with
+    the text that sorts last.
     """
     vocabulary = max(len(tokenizer.spellings), end_id + 1)
     stored = np.min_scalar_type(vocabulary - 1)
-    texts = identified(docs, id_col, text=encodable(text_col))
+    texts = one_row_per_id(identified(docs, id_col, text=encodable(text_col)))
     tokenize = partial(_tokenize, tokenizer, end_id, vocabulary, stored)
     parts = stage(map_slices(texts, tokenize, PARTS, "text", ENCODING_SLICE), "tokens")
 
-    topics = total(parts, ["topic"], tokens="sum(size)", parts="count(*)").toArrow().sort_by("topic")
+    load = f"sum(greatest(size, {shard_tokens // shard_docs}))"
+    topics = total(parts, ["topic"], tokens="sum(size)", parts="count(*)", load=load).toArrow().sort_by("topic")
     statistics = _corpus_statistics(parts, topics, vocabulary, stored)
+    statistics.idf[end_id] = 0
 
     def pack(shard: pa.Table) -> pa.Table:
-        return _pack_shard(shard, stored, statistics, window, query_terms)
+        return _pack_shard(shard, stored, statistics, window)
 
     pieces = _with_shard(parts, topics, shard_tokens).groupBy("shard").applyInArrow(pack, PIECES)
     return pieces.withColumnRenamed("id", id_col)
@@ -99,29 +105,34 @@ class ShardIndex:
         self.doc_bounds = run_bounds(docs).tolist()
         damping = (K1 * (1 - B + B * np.diff(bounds) / statistics.mean_size)).astype(np.float32)
         counts = counts.astype(np.float32)
-        self.weights = statistics.idf.take(self.terms) * counts * (K1 + 1) / (counts + damping.take(docs))
-        by_term = np.argsort(self.terms, kind="stable")
-        self.posted_docs, self.posted_weights = docs[by_term], self.weights[by_term]
-        self.term_bounds = bounds_of(np.bincount(self.terms)).tolist()
-
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """The score of every document for the seed's weightiest terms."""
-        own = slice(self.doc_bounds[seed], self.doc_bounds[seed + 1])
-        query = self.terms[own]
-        if len(query) > query_terms:
-            query = query[self.weights[own].argpartition(-query_terms)[-query_terms:]]
-        postings = [slice(self.term_bounds[term], self.term_bounds[term + 1]) for term in query.tolist()]
-        docs = np.concatenate([self.posted_docs[posting] for posting in postings])
-        return np.bincount(docs, np.concatenate([self.posted_weights[posting] for posting in postings]), self.size)
-
-
-def fill_windows(index: ShardIndex, sizes: list[int], window: int, query_terms: int) -> Iterator[tuple[int, ...]]:
+        weights = statistics.idf.take(self.terms) * counts * (K1 + 1) / (counts + damping.take(docs))
+
+        holders = np.bincount(self.terms)
+        self.is_common = holders * DENSE_ONE_IN > self.size
+        self.common_row, common = np.cumsum(self.is_common) - 1, self.is_common.take(self.terms)
+        self.common_weights = np.zeros((self.is_common.sum(), self.size), np.float32)
+        self.common_weights[self.common_row.take(self.terms[common]), docs[common]] = weights[common]
+
+        by_term = np.flatnonzero(~common)[np.argsort(self.terms[~common], kind="stable")]
+        self.posted_docs, self.posted_weights = docs[by_term], weights[by_term]
+        self.list_sizes = np.where(self.is_common, 0, holders)
+        self.list_starts = bounds_of(self.list_sizes)
+
+    def scores(self, seed: int) -> np.ndarray:
+        """The score of every document for all of the seed's terms."""
+        query = self.terms[self.doc_bounds[seed] : self.doc_bounds[seed + 1]].astype(np.intp)
+        postings = ranges(self.list_starts[query], self.list_sizes[query])
+        rare = np.bincount(self.posted_docs[postings], self.posted_weights[postings], self.size)
+        return rare + self.common_weights[self.common_row[query[self.is_common[query]]]].sum(axis=0)
+
+
+def fill_windows(index: ShardIndex, sizes: list[int], window: int) -> Iterator[tuple[int, ...]]:
     """The pieces of a shard as ``(document, start, length, window number, offset)``."""
     penalty = np.zeros(len(sizes))
     doc = seed = filled = 0
     scores = None
     for _ in sizes:
-        penalty[doc], start = -np.inf, 0
+        start = 0
         while start < sizes[doc]:
             number, offset = divmod(filled, window)
             if offset == 0:
@@ -130,8 +141,9 @@ def fill_windows(index: ShardIndex, sizes: list[int], window: int, query_terms:
             yield doc, start, length, number, offset
             start, filled = start + length, filled + length
         if scores is None:
-            scores = index.scores(seed, query_terms)
-        doc = int((scores + penalty).argmax())
+            scores = index.scores(seed) + penalty
+        scores[doc] = penalty[doc] = -np.inf
+        doc = int(scores.argmax())
 
 
 def _tokenize(tokenizer: Tokenizer, end_id: int, vocabulary: int, stored: np.dtype, batch: pa.RecordBatch) -> dict:
@@ -182,8 +194,8 @@ def _corpus_statistics(parts: DataFrame, topics: pa.Table, vocabulary: int, stor
 
 
 def _with_shard(parts: DataFrame, topics: pa.Table, shard_tokens: int) -> DataFrame:
-    """Give each topic a stretch as long as its tokens, and each part a pseudo-random place in its topic's stretch."""
-    bounds = bounds_of(topics["tokens"].to_numpy())
+    """Give each topic a stretch as long as its load, and each part a pseudo-random place in its topic's stretch."""
+    bounds = bounds_of(topics["load"].to_numpy())
     bounds = bounds * (-(-bounds[-1] // shard_tokens) / max(bounds[-1], 1))
     stretches = pa.table({"topic": topics["topic"], "origin": bounds[:-1], "extent": np.diff(bounds)})
     # At most 65,536 rows, whatever the size of the corpus.
@@ -192,13 +204,10 @@ def _with_shard(parts: DataFrame, topics: pa.Table, shard_tokens: int) -> DataFr
     return placed.selectExpr(shard, "id", "start", "doc_tokens", "tokens")
 
 
-def _pack_shard(
-    shard: pa.Table, stored: np.dtype, statistics: CorpusStatistics, window: int, query_terms: int
-) -> pa.Table:
+def _pack_shard(shard: pa.Table, stored: np.dtype, statistics: CorpusStatistics, window: int) -> pa.Table:
     shard = shard.sort_by([("id", "ascending"), ("start", "ascending")])
-    shard = shard.take(np.union1d(*(run_bounds(shard[key].to_numpy())[:-1] for key in ("id", "start"))))
     tokens, bounds = _read_tokens(shard["tokens"], stored)
-    pieces = fill_windows(ShardIndex(tokens, bounds, statistics), np.diff(bounds).tolist(), window, query_terms)
+    pieces = fill_windows(ShardIndex(tokens, bounds, statistics), np.diff(bounds).tolist(), window)
     doc, start, length, number, offset = np.array(sorted(pieces)).T
     return pa.table(
         {

@@ -70,15 +70,40 @@ def test_the_index_scores_by_the_bm25_formula():
         return sum(idf[term] * doc.count(term) * 2.2 / (doc.count(term) + damping) for term in set(query))
 
     for seed, query in enumerate(docs):
-        assert index.scores(seed, 40) == pytest.approx([score(query, doc) for doc in docs], rel=1e-5)
+        assert index.scores(seed) == pytest.approx([score(query, doc) for doc in docs], rel=1e-5)
 
 
 def test_the_best_unused_neighbours_fill_a_window_and_the_cut_one_seeds_the_next():
     docs = [[1, 2, 3], [7, 8, 9], [1, 5, 6], [1, 2, 4], [5, 6, 0]]
-    pieces = list(fill_windows(index_of(docs, 10)[0], [3] * 5, 8, 16))
+    pieces = list(fill_windows(index_of(docs, 10)[0], [3] * 5, 8))
     assert pieces[:3] == [(0, 0, 3, 0, 0), (3, 0, 3, 0, 3), (2, 0, 2, 0, 6)]
     assert pieces[3:] == [(2, 2, 1, 1, 0), (4, 0, 3, 1, 1), (1, 0, 3, 1, 4)]
 
 
+def test_the_pieces_are_those_of_a_plain_greedy_packer(spark, tokenizer, library_tokenizer):
+    texts = [prose(seed, 3 + seed % 40, ("en", "de", "ja")[seed % 3]) for seed in range(90)] + ["", "?", "?"]
+    docs = [Counter(library_tokenizer.encode(text, add_special_tokens=False).ids + [0]) for text in texts]
+    holders, mean = Counter(term for doc in docs for term in doc), np.mean([doc.total() for doc in docs])
+
+    def score(query, doc):
+        idf = {t: math.log(1 + (len(docs) - holders[t] + 0.5) / (holders[t] + 0.5)) for t in query & doc if t}
+        return sum(idf[t] * doc[t] * 2.2 / (doc[t] + 1.2 * (0.25 + 0.75 * doc.total() / mean)) for t in idf)
+
+    tokens, unused, following = [], list(range(len(docs))), 0
+    while unused:
+        unused.remove(following)
+        tokens += [following] * docs[following].total()
+        seed = docs[tokens[(len(tokens) - 1) // 200 * 200]]
+        following = max(unused, key=lambda number: score(seed, docs[number]), default=None)
+    pieces = pack_by_retrieval(documents(spark, texts), tokenizer, window=200).sort("sequence_id", "offset").collect()
+    assert [piece.doc_id for piece in pieces for _ in range(piece.length)] == tokens
+
+
+def test_a_crowd_of_empty_documents_is_spread_over_shards(spark, tokenizer):
+    pieces = pack_by_retrieval(spark.range(200_000).selectExpr("id AS doc_id", "'' AS text"), tokenizer)
+    sizes = pieces.groupBy(pieces.sequence_id.bitwiseAND(-1 << 32)).count().toArrow()["count"].to_pylist()
+    assert sum(sizes) == 200_000 and max(sizes) < 17_000
+
+
 def test_no_documents(spark, tokenizer):
     assert pack_by_retrieval(documents(spark, []), tokenizer).collect() == []

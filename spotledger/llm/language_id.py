@@ -16,19 +16,21 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotledger.llm.batches import cut_up, flatten, sliced_udf
+from spotledger.llm.batches import binary_array, cut_up, flatten, map_slices, sliced_udf
 from spotledger.llm.optimiser import Adam
 from spotledger.llm.rows import draw_sample, identified, utf8_bytes
+from spotledger.operators.frames import total
 
 UNDETERMINED = "und"
 WINDOW = 128
 EMBEDDING = 8
 FILTER_WIDTHS = (1, 2, 3, 5)
 WIDEST = max(FILTER_WIDTHS)
+# Windows overlap, so that no filter misses a position.
+SPAN = WINDOW + WIDEST - 1
 # The symbol that fills a window after the end of its text.
 PADDING = 256
 BATCH_WINDOWS = 64
-EXCERPT_BYTES = 4 * WINDOW
 
 
 @dataclass(frozen=True)
@@ -92,8 +94,9 @@ def fit_language_model(
     docs: DataFrame,
     *,
     max_training_rows: int = 20_000,
+    training_windows: int = 32_000,
     filters_per_width: int = 12,
-    steps: int = 600,
+    min_steps: int = 600,
     seed: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -101,24 +104,25 @@ def fit_language_model(
 ) -> LanguageModel:
     """Fit the network on at most ``max_training_rows`` documents, taken from all languages in turn.
 
-    Each gives an excerpt of 512 bytes from a pseudo-random place, so the sample's size is bounded. Documents without
-    a language or without a letter teach nothing. If none is left, the model knows no language.
+    Their whole texts give about ``training_windows`` windows, equally many for each language that has enough text. A
+    document's share follows its length and is at least one, and its windows are spread evenly from its start to its
+    end. Every window is trained on, and those of a small sample again until ``min_steps`` are taken.
+
+    Documents without a language or without a letter teach nothing. If none is left, the model knows no language.
     """
     labelled = identified(docs, id_col, lang=F.col(lang_col).cast("string"), text=_lettered(text_col))
     labelled = labelled.where("lang IS NOT NULL")
     # A sample can't hold more languages than rows, which bounds the broadcast.
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_training_rows).toArrow()
     quota = bisect_left(range(max_training_rows), max_training_rows, key=lambda n: np.minimum(sizes["count"], n).sum())
-    place = f"int(pmod(xxhash64(id), greatest(length(text) - {EXCERPT_BYTES}, 0) + 1))"
-    excerpts = labelled.where("length(text) > 0").join(F.broadcast(docs.sparkSession.createDataFrame(sizes)), "lang")
-    excerpts = excerpts.withColumn("text", F.expr(f"substring(text, {place} + 1, {EXCERPT_BYTES})"))
-    sample = draw_sample(excerpts, F.col("count") * max_training_rows / quota, max_training_rows, seed).toArrow()
+    sized = labelled.selectExpr("id", "lang", "length(text) AS size").where("size > 0")
+    sized = sized.join(F.broadcast(docs.sparkSession.createDataFrame(sizes)), "lang")
+    chosen = draw_sample(sized, F.col("count") * max_training_rows / quota, max_training_rows, seed).toArrow()
 
-    languages, answers = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     random = np.random.default_rng(seed)
-    model = _untrained(languages.tolist(), filters_per_width, random)
-    if len(sample):
-        _train(model, *flatten(sample["text"]), answers, steps, random)
+    model = _untrained(sorted(set(chosen["lang"].to_pylist())), filters_per_width, random)
+    if len(chosen):
+        _train(model, *_training_windows(labelled, chosen, training_windows, random), min_steps, random)
     return model
 
 
@@ -157,13 +161,37 @@ def _lettered(text_col: str) -> Column:
 
 
 def _windows(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """The symbols from each start on, padded from its stop. Windows overlap so that no filter misses a position."""
-    span = WINDOW + WIDEST - 1
-    windows = sliding_window_view(np.pad(data, (0, span)), span)[starts].astype(np.uint16)
-    windows[np.arange(span) >= (stops - starts)[:, None]] = PADDING
+    """The symbols from each start on, padded from its stop."""
+    windows = sliding_window_view(np.pad(data, (0, SPAN)), SPAN)[starts].astype(np.uint16)
+    windows[np.arange(SPAN) >= (stops - starts)[:, None]] = PADDING
     return windows
 
 
+def _training_windows(
+    labelled: DataFrame, chosen: pa.Table, budget: int, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Windows of the ``chosen`` documents and their languages' numbers. They are cut where the texts lie."""
+    sizes, answers = chosen["size"].to_numpy(), np.unique(chosen["lang"].to_numpy(), return_inverse=True)[1]
+    language_bytes = np.bincount(answers, sizes)
+    counts = np.ceil(sizes * np.minimum(budget / len(language_bytes) / language_bytes[answers], 1 / WINDOW))
+    plan = {"answer": answers, "windows": counts.astype(int), "phase": random.random(len(chosen))}
+    plan = labelled.sparkSession.createDataFrame(pa.table({"id": chosen["id"], "lang": chosen["lang"], **plan}))
+
+    def cut(batch: pa.RecordBatch) -> dict:
+        (data, bounds), counts = flatten(batch["text"]), batch["windows"].to_numpy()
+        text, number, _ = cut_up(counts, 1)
+        room = np.maximum(np.diff(bounds) - WINDOW // 4, 0) / counts
+        starts = bounds[text] + ((number + batch["phase"].to_numpy()[text]) * room[text]).astype(int)
+        symbols = binary_array(_windows(data, starts, bounds[text + 1]).ravel(), np.arange(len(text) + 1) * SPAN)
+        return {key: batch[key].take(text) for key in ("id", "answer")} | {"number": number, "symbols": symbols}
+
+    texts, keys = labelled.join(F.broadcast(plan), ["id", "lang"]), ["id", "answer", "number"]
+    windows = map_slices(texts, cut, "id long, answer long, number long, symbols binary", "text")
+    # Rows that share an id give no more windows than were planned for one.
+    sample = total(windows, keys, symbols="max(symbols)").toArrow().sort_by([(key, "ascending") for key in keys])
+    return flatten(sample["symbols"])[0].view(np.uint16).reshape(-1, SPAN), sample["answer"].to_numpy()
+
+
 def _untrained(languages: list[str], filters_per_width: int, random: np.random.Generator) -> LanguageModel:
     taps = np.repeat(FILTER_WIDTHS, filters_per_width) * EMBEDDING
     in_use = np.arange(WIDEST * EMBEDDING)[:, None] < taps
@@ -178,17 +206,15 @@ def _untrained(languages: list[str], filters_per_width: int, random: np.random.G
 
 
 def _train(
-    model: LanguageModel,
-    data: np.ndarray,
-    bounds: np.ndarray,
-    answers: np.ndarray,
-    steps: int,
-    random: np.random.Generator,
+    model: LanguageModel, windows: np.ndarray, answers: np.ndarray, min_steps: int, random: np.random.Generator
 ) -> None:
-    """Every language is drawn equally often, and half of the windows are shortened, as a text's last one is."""
-    optimiser = Adam([model.embedding, model.filters, model.filter_bias, model.output, model.output_bias], 0.02, steps)
-    chances = 1 / np.bincount(answers)[answers] / len(model.languages)
-    for texts in random.choice(len(answers), (steps, BATCH_WINDOWS), p=chances):
-        starts = random.integers(bounds[texts], np.maximum(bounds[texts + 1] - WINDOW // 4, bounds[texts] + 1))
-        stops = np.minimum(bounds[texts + 1], starts + random.integers(4, 2 * WINDOW, BATCH_WINDOWS))
-        optimiser.step(model.gradients(_windows(data, starts, stops), answers[texts]))
+    """A language with few windows repeats them, and half of the windows are shortened, as a text's last one is."""
+    share = -(-max(len(answers), min_steps * BATCH_WINDOWS) // len(model.languages))
+    by_language = np.split(answers.argsort(kind="stable"), np.cumsum(np.bincount(answers))[:-1])
+    turns = random.permutation(np.concatenate([np.resize(own, max(len(own), share)) for own in by_language]))
+    batches = np.array_split(turns, -(-len(turns) // BATCH_WINDOWS))
+    weights = [model.embedding, model.filters, model.filter_bias, model.output, model.output_bias]
+    optimiser = Adam(weights, 0.02, len(batches))
+    for batch in batches:
+        is_kept = np.arange(SPAN) < random.integers(4, 2 * WINDOW, (len(batch), 1))
+        optimiser.step(model.gradients(np.where(is_kept, windows[batch], PADDING), answers[batch]))

@@ -37,7 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that a classifier fitted to the folder's ``labels`` rejects. Without labels, all stay."""
+    """Drop the documents that a classifier fitted to the folder's ``labels`` rejects. If those are empty, all stay."""
     model = learn_quality(docs, read_table(spark, folder, "labels"))
     return _with_ids(docs).where(quality_of(docs, model) >= MIN_QUALITY)
 

@@ -28,6 +28,7 @@ from spotledger.llm.text_features import STATISTICS, TextFeatures, describe_text
 from spotledger.workspace import stage
 
 BATCH_DOCS = 64
+MIN_PASSES = 2
 WEIGHT_DECAY = 1e-4
 
 
@@ -76,7 +77,7 @@ def fit_quality_model(
     max_training_bytes: int = 24 << 20,
     factors: int = 8,
     buckets: int = 1 << 18,
-    steps: int = 300,
+    min_steps: int = 300,
     seed: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -85,15 +86,17 @@ def fit_quality_model(
     """Fit the machine to ``labels``, which has an id and a label of 0 or 1 for some of the documents.
 
     The sample is drawn pseudo-randomly, and has at most ``max_training_rows`` whole documents with at most
-    ``max_training_bytes`` of text. ``metadata`` names further columns: numbers count by order of magnitude, and all
-    else by value, null included. Null labels and labels without a document are ignored, and several labels of one
-    document are averaged. Without any, the model scores everything 0.5.
+    ``max_training_bytes`` of text. All of it is trained on twice, and a small one until ``min_steps`` are taken.
+
+    ``metadata`` names further columns: numbers count by order of magnitude, and all else by value, null included. Null
+    labels and labels without a document are ignored, and several labels of one document are averaged. Without any, the
+    model scores everything 0.5.
     """
     answers = identified(labels, id_col, answer=F.col(label_col).cast("double")).dropna()
     answers = answers.groupBy("id").agg(F.avg("answer").alias("answer"))
     inputs = identified(docs, id_col, **_inputs(docs, metadata, text_col))
     sample = _bounded_sample(inputs, answers, max_training_rows, max_training_bytes, seed)
-    fit = partial(_fit, metadata=tuple(metadata), buckets=buckets, factors=factors, steps=steps, seed=seed)
+    fit = partial(_fit, metadata=tuple(metadata), buckets=buckets, factors=factors, min_steps=min_steps, seed=seed)
 
     def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"model": [pickle.dumps(vars(fit(list(batches))))]})
@@ -159,7 +162,7 @@ def _bounded_sample(inputs: DataFrame, answers: DataFrame, max_rows: int, max_by
 
 
 def _fit(
-    sample: list[pa.RecordBatch], metadata: tuple[str, ...], buckets: int, factors: int, steps: int, seed: int
+    sample: list[pa.RecordBatch], metadata: tuple[str, ...], buckets: int, factors: int, min_steps: int, seed: int
 ) -> QualityModel:
     parameters = np.zeros((buckets + STATISTICS + 1, 1 + factors), np.float32)
     if not (size := sum(map(len, sample))):
@@ -169,17 +172,18 @@ def _fit(
     statistics = np.concatenate([texts.statistics for texts in described])
     model = QualityModel(metadata, buckets, statistics.mean(axis=0), statistics.std(axis=0) + 0.02, parameters)
     designs = (model.design(texts, batch["metadata"]) for texts, batch in zip(described, batches))
-    _train(parameters, zip(designs, (batch["answer"].to_numpy() for batch in batches)), steps, seed)
+    _train(parameters, zip(designs, (batch["answer"].to_numpy() for batch in batches)), min_steps, seed)
     return model
 
 
-def _train(parameters: np.ndarray, examples: Iterable[tuple[Design, np.ndarray]], steps: int, seed: int) -> None:
+def _train(parameters: np.ndarray, examples: Iterable[tuple[Design, np.ndarray]], min_steps: int, seed: int) -> None:
     """Each step touches only its batch's features. Those that no batch has stay zero, and so have no effect."""
     random, batches = np.random.default_rng(seed), []
     for design, answer in examples:
         used, renumbered = np.unique(design.feature, return_inverse=True)
         parameters[used, 1:] = random.normal(0, 0.01, parameters[used, 1:].shape)
         batches.append((used, design._replace(feature=renumbered.astype(np.int32)), answer))
+    steps = max(MIN_PASSES * len(batches), min_steps)
     optimiser = Adam([parameters], 0.02, steps)
     for used, design, answer in islice(cycle(batches), steps):
         own = parameters[used]

@@ -3,6 +3,7 @@
 from dataclasses import astuple
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from spotledger.llm.language_id import WIDEST, WINDOW, LanguageModel, fit_language_model, identify_languages
@@ -14,7 +15,7 @@ def model(spark):
     langs = ["en"] * 900 + ["de"] * 60 + ["el"] * 30 + ["ja"] * 3
     texts = [prose(number, 80, lang) for number, lang in enumerate(langs)]
     docs = documents(spark, [*texts, "unlabelled", None, "123"], [*langs, None, "xx", "yy"])
-    return fit_language_model(docs, max_training_rows=60, steps=200)
+    return fit_language_model(docs, max_training_rows=60, min_steps=200)
 
 
 def test_a_small_sample_has_every_language_that_can_be_learned(model):
@@ -35,6 +36,29 @@ def test_a_long_text_is_judged_on_all_of_it(spark, model):
     assert found.lang_pred == "de" and found.score == pytest.approx(0.75, abs=0.05)
 
 
+def test_one_long_text_for_each_language_is_learned_from_to_its_end(spark):
+    langs, opening = list(SYLLABLES), "1 2 3 a " * 500
+    docs = documents(spark, [opening + prose(0, 4000, lang) + opening for lang in langs], langs)
+    texts = pa.array([prose(number, 30, langs[number % 4]).encode() for number in range(1, 401)])
+    model = fit_language_model(docs, min_steps=200)
+    found = np.take(model.languages, model.probabilities(texts).argmax(axis=1))
+    assert np.mean(found == np.take(langs, np.arange(1, 401) % 4)) >= 0.99
+
+
+def test_a_text_s_probabilities_are_the_weighted_mean_of_its_windows(model):
+    def of_window(symbols):
+        symbols = [*symbols, *[256] * (WINDOW + WIDEST)]
+        patches = [model.embedding[symbols[start : start + WIDEST]].ravel() for start in range(WINDOW)]
+        pooled = np.maximum(np.max(patches @ model.filters, axis=0) + model.filter_bias, 0)
+        odds = np.exp((pooled @ model.output + model.output_bias).astype(float))
+        return odds / odds.sum()
+
+    texts = [b"a", b"x" * WINDOW, (prose(0, 40, "de") + prose(0, 30, "el")).encode()]
+    for text, found in zip(texts, model.probabilities(pa.array(texts))):
+        shares = [of_window(text[start:]) * len(text[start : start + WINDOW]) for start in range(0, len(text), WINDOW)]
+        assert found == pytest.approx(sum(shares) / len(text), abs=1e-5)
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     found = sorted(identify_languages(documents(spark, [None, "", " \n", "12 + 3 = ٣ 😀", "語"]), model).collect())
     assert [row[1:] for row in found[:4]] == [("und", 0)] * 4 and found[4].lang_pred in model.languages

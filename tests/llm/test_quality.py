@@ -1,11 +1,15 @@
 """The factorisation machine: its algebra, and its accuracy on documents that it has not seen."""
 
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 
 from spotledger.llm.quality import Design, fit_quality_model, log_odds, loss_gradient, score_quality
+from spotledger.llm.text_features import BYTE_KINDS, describe_texts
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 # Ways to spoil a text, made up for the tests.
@@ -67,6 +71,28 @@ def test_a_word_can_count_for_or_against_depending_on_metadata(spark):
     assert held_out_accuracy(spark, docs, answers, metadata=["lang"]) >= 0.95
 
 
+def test_every_sampled_row_is_trained_on_however_few_steps_are_asked_for(spark):
+    docs, labels = documents(spark, [f"w{number}" for number in range(640)]), labels_of(spark, enumerate([0, 1] * 320))
+    assert np.count_nonzero(fit_quality_model(docs, labels, min_steps=1).parameters[:, 0]) >= 640
+
+
+def test_the_features_are_those_of_counting_word_by_word():
+    texts = [text or "" for text in ODD_TEXTS[:-1]] + [prose(0, 200), "So so SO far, so far"]
+    found = describe_texts(pa.array(texts), 1 << 20)
+    for number, text in enumerate(texts):
+        words, own = text.lower().encode().split(), found.doc == number
+        buckets, pairs = Counter((xxhash.xxh64_intdigest(word) >> 32) % 2**20 for word in words), list(pairwise(words))
+        expected = {bucket: (count / len(words)) ** 0.5 for bucket, count in buckets.items()}
+        assert dict(zip(found.bucket[own], found.value[own])) == pytest.approx(expected)
+
+        data, per_word = text.encode(), 1 / max(len(words), 1)
+        shares = [(sum(byte in kind for byte in data) / max(len(data), 1)) ** 0.5 for kind in BYTE_KINDS]
+        sizes = [np.log1p(len(words)), per_word**0.5, np.log1p(len(data) * per_word)]
+        repeats = [max(buckets.values(), default=0), len(words) - len(buckets), len(pairs) - len(set(pairs))]
+        repeats = np.multiply([*repeats, sum(a == b for a, b in pairs)], per_word)
+        assert found.statistics[number] == pytest.approx([*shares, *sizes, *repeats])
+
+
 def test_odd_texts_get_scores_that_depend_on_nothing_else(spark):
     texts = [prose(0, 50), SPOILERS[0](prose(1, 50)), prose(2, 400_000), *ODD_TEXTS]
     docs = documents(spark, texts * 2)

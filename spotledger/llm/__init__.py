@@ -5,6 +5,9 @@ never clash with it. Ids are integers. A row without one is left out. Rows that
 id are ordinary input. A row that is repeated in full, id included, is one document and no duplicate of itself: where
 results are row by row each repeat gets the same one, and elsewhere the document appears once.
 
+Different contents under one id are a mistake in the input, but stop nothing. Operators that judge each row by itself
+answer for each. Those that place, search or archive documents keep the content that sorts last.
+
 Most operators read their input more than once, so it should be a stored table. Intermediate results are tables in the
 folder named by ``spark.checkpoint.dir``.
 """

@@ -17,7 +17,7 @@ from spotledger.llm.neighbours import nearest_neighbours
 from spotledger.llm.packing import pack_by_retrieval
 from spotledger.llm.quality import QualityModel, fit_quality_model, score_quality
 from spotledger.llm.repeats import remove_repeats
-from spotledger.llm.rows import utf8_bytes
+from spotledger.llm.rows import identified, one_row_per_id, utf8_bytes
 from spotledger.llm.sharding import assign_shards
 from spotledger.llm.simhash import simhash_groups
 from spotledger.llm.vectors import is_finite
@@ -29,6 +29,7 @@ from spotledger.workspace import new_folder, stage
 TOKENIZER_FILE = "byte_bpe_50k.json"
 MIN_QUALITY = 0.3
 SHARDS = 24
+METADATA = ("lang", "source")
 # The documents that the two classifiers never learn from, so that they can be measured on them.
 LANGUAGE_HELD_OUT = "(crc32(string(doc_id)) % 4 = 2)"
 QUALITY_HELD_OUT = "(crc32(string(doc_id)) % 5 = 0)"
@@ -110,11 +111,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's place in 24 shards of equally many rows, which are compact in language, source and size."""
+    """Each document's place in 24 shards of equally many rows, which are compact in language, source and size.
+
+    Rows that share an id are one document, the largest of them.
+    """
     text = utf8_bytes("text")
-    measures = (F.length(text).cast("long") + 8).alias("size"), F.crc32(text).alias("text_crc32")
-    docs = stage(read_table(spark, folder, "documents").select("doc_id", "lang", "source", *measures), "sizes")
-    placed = docs.join(assign_shards(docs, ["lang", "source", "size"], SHARDS), "doc_id")
+    measures = {"size": F.length(text).cast("long") + 8, "text_crc32": F.crc32(text)}
+    docs = identified(read_table(spark, folder, "documents"), "doc_id", **measures, **{n: F.col(n) for n in METADATA})
+    docs = one_row_per_id(stage(docs, "sizes")).withColumnRenamed("id", "doc_id")
+    placed = docs.join(assign_shards(docs, [*METADATA, "size"], SHARDS), "doc_id")
     return placed.selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "curve"
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spotledger.errors import ConfigurationError
 from spotledger.files import Folder, open_folder
-from spotledger.llm.rows import ID_SALT, identified, utf8_bytes
+from spotledger.llm.rows import ID_SALT, identified, one_row_per_id, utf8_bytes
 from spotledger.llm.warc_records import format_record
 from spotledger.operators.frames import salted_lookup, total
 from spotledger.workspace import stage
@@ -47,16 +47,17 @@ def write_archives(
     gets about ``file_bytes`` of payload, or less if that keeps all cores busy.
 
     A null payload is empty, and one of any length is stored whole. A null or empty URL is ``about:blank``, and what
-    can't stand in a URI is percent-encoded. An empty table writes no file. A finished file never changes.
+    can't stand in a URI is percent-encoded. An empty table writes no file. A finished file never changes. Rows that
+    share an id are one page, with the payload that sorts last.
     """
     spark = pages.sparkSession
     folder = open_folder(spark, path, create=True)
     if next(folder.entries(), None):
         raise ConfigurationError(f"{path} already holds files.")
-    pages = identified(pages, id_col, url=utf8_bytes(url_col), payload=utf8_bytes(payload_col))
+    pages = one_row_per_id(identified(pages, id_col, payload=utf8_bytes(payload_col), url=utf8_bytes(url_col)))
 
     digests = pages.selectExpr("id", "sha2(payload, 256) AS digest", "length(payload) AS size")
-    digests = stage(digests.distinct(), "digests")
+    digests = stage(digests, "digests")
     shared = total(digests.where(f"size >= {min_revisit_bytes}"), ["digest"], original="min(id)", pages="count(*)")
     roles = salted_lookup(digests, shared.where("pages > 1").drop("pages"), ["digest"], ID_SALT)
     # Settled beforehand, as Spark may start the payloads' shuffle anew when it replans a join beside it.
@@ -75,7 +76,7 @@ def write_archives(
 def _write_file(
     folder: Folder, crawl: uuid.UUID, date: str, compression: int | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    pages = _each_page_once(batches)
+    pages = _each_page(batches)
     if not (first := next(pages, None)):
         return
     name = f"pages-{first['file']:06d}.warc" + ("" if compression is None else ".gz")
@@ -86,13 +87,9 @@ def _write_file(
     yield pa.record_batch({"name": [name], "records": [len(sizes)], "size": [sum(sizes)]})
 
 
-def _each_page_once(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _each_page(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     steps = (batch.slice(first, ROWS_PER_STEP) for batch in batches for first in range(0, len(batch), ROWS_PER_STEP))
-    seen = set()
-    for page in (page for step in steps for page in step.to_pylist()):
-        if page["id"] not in seen:
-            seen.add(page["id"])
-            yield page
+    return (page for step in steps for page in step.to_pylist())
 
 
 def _record(page: dict, crawl: uuid.UUID, date: str) -> tuple[dict[str, str], bytes]:

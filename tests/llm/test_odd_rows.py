@@ -17,7 +17,7 @@ QUERIES = {
     queries.packed_pieces: ("doc_id doc_tokens", False),
     queries.embedding_components: ("*", True),
     queries.quality_scores: ("doc_id held_out", True),
-    queries.hilbert_shards: ("*", True),
+    queries.hilbert_shards: ("*", False),
     queries.predicted_languages: ("doc_id held_out", True),
     queries.embedding_neighbours: ("*", False),
     queries.removed_repeats: ("*", True),
@@ -49,6 +49,17 @@ def test_a_query_gives_what_it_gives_for_the_clean_table(spark, folders, query):
     assert sorted(odd) == sorted(clean * 2 if twice else clean)
 
 
+def test_of_two_contents_under_one_id_the_last_is_placed_packed_and_archived(spark, tmp_path):
+    for texts in (["a" * 200, "a" * 200], ["b" * 300]):
+        documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet", mode="append")
+        pages_of(spark, texts).write.parquet(f"{tmp_path}/pages.parquet", mode="append")
+    folder, last = str(tmp_path), queries.pack_documents(documents(spark, ["b" * 300, "a" * 200]))
+    assert sorted(queries.hilbert_shards(spark, folder).select("doc_id", "size").collect()) == [(0, 308), (1, 208)]
+    assert sorted(queries.packed_pieces(spark, folder).collect()) == sorted(last.drop("ids").collect())
+    records = queries.warc_round_trip(spark, folder).select("page_id", "payload_bytes", "record_type")
+    assert sorted(records.collect()) == [(0, 300, "response"), (1, 200, "response")]
+
+
 def test_the_pipeline_packs_each_distinct_document_once(spark, folders):
     pieces = corpus_pipeline.run(spark, folders[1]).groupBy("doc_id", "doc_tokens").sum("length").collect()
     assert sorted(number for number, tokens, packed in pieces if packed == tokens) == list(range(12))

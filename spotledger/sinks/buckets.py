@@ -11,8 +11,12 @@ from spotledger.operators.frames import extend, lookup, total
 
 
 def bucket_of(key: Column, buckets: int) -> Column:
-    """The bucket that holds a key's rows in every version."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    """The bucket that holds a key's rows in every version.
+
+    The hash is the one by which an order's first page is shuffled. If the buckets divide the shuffle partitions, all
+    small orders of a task therefore go to one file.
+    """
+    return F.pmod(F.hash(key, F.lit(0).cast("long")), F.lit(buckets))
 
 
 def only_keys(rows: DataFrame, key: str, values: Sequence, buckets: int) -> DataFrame:

@@ -18,6 +18,7 @@ from spotledger import plans, streaming
 from spotledger.errors import SpotLedgerError
 from spotledger.operators.run_sheet import DEFAULT_OPTIONS, SheetOptions
 from spotledger.session import build_session
+from spotledger.workspace import scratch
 
 Job = Callable[..., DataFrame]
 
@@ -58,15 +59,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if "options" in inspect.signature(job).parameters:
         formulas = (*DEFAULT_OPTIONS.formulas, *given.pop("formulas", ()))
         given["options"] = SheetOptions(formulas, *map(given.pop, ("keyword_rules", "length_step", "formulas_from")))
-    try:
-        result = job(build_session(), **given)
-    except SpotLedgerError as error:
-        print(f"spotledger: {error}", file=sys.stderr)
-        return 1
-    if save:
-        result.write.save(save, file_format, header=True, escape='"')
-    else:
-        result.show(show, truncate=False)
+    with scratch():
+        try:
+            result = job(build_session(), **given)
+        except SpotLedgerError as error:
+            print(f"spotledger: {error}", file=sys.stderr)
+            return 1
+        if save:
+            result.write.save(save, file_format, header=True, escape='"')
+        else:
+            result.show(show, truncate=False)
     return 0
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from spotledger.operators.frames import lookup, total
 from spotledger.sinks.store import VersionedTable
-from spotledger.workspace import materialize
+from spotledger.workspace import materialize, scratch
 
 # A read of a table that a stream writes has to combine at most this many versions.
 MAX_LIVE_VERSIONS = 24
@@ -23,7 +23,8 @@ def drain(
     """
 
     def step(rows: DataFrame, number: int) -> None:
-        handle(rows, f"batch_{number}")
+        with scratch():
+            handle(rows, f"batch_{number}")
         table.limit_versions(MAX_LIVE_VERSIONS)
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{table.path}/_progress")

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -70,7 +70,7 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
 
 @contextmanager
 def scratch() -> Iterator[None]:
-    """Remove the tables that this thread makes with ``stage`` when the block ends. Write results within the block."""
+    """Remove the tables that the block makes with ``stage``, also ``concurrently``. Write results before it ends."""
     with ExitStack() as block:
         block.callback(_scratch_block.reset, _scratch_block.set(block))
         yield
@@ -80,7 +80,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """The results of independent steps, run side by side so that the cluster isn't idle during the small ones."""
     shared_folder(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in started]
 
 

@@ -159,9 +159,9 @@ def test_a_scratch_block_removes_only_the_tables_that_were_staged_in_it(spark):
 
     before = staged_file()
     with pytest.raises(InterruptedError), workspace.scratch():
-        within = staged_file()
+        within = [staged_file(), *workspace.concurrently(spark, staged_file)]
         raise InterruptedError
-    assert [files.exists(path) for files, path in (before, within, staged_file())] == [True, False, True]
+    assert [files.exists(path) for files, path in (before, *within, staged_file())] == [True, False, False, True]
 
 
 @pytest.mark.parametrize(("replace", "content"), [(True, b"late"), (False, b"first")])

@@ -14,6 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,16 @@ class Tokenizer:
     spellings: pa.Array
     added: np.ndarray
 
+    def __getstate__(self) -> tuple[bytes, list[tuple[bytes, int]]]:
+        """The tables are very repetitive, so they travel to the tasks compressed."""
+        tables = []
+        outline = cloudpickle.dumps(vars(self), buffer_callback=lambda table: tables.append(table.raw()))
+        return outline, [(pa.compress(table, "zstd", asbytes=True), len(table)) for table in tables]
+
+    def __setstate__(self, state: tuple[bytes, list[tuple[bytes, int]]]) -> None:
+        outline, tables = state
+        vars(self).update(cloudpickle.loads(outline, buffers=[pa.decompress(*table, "zstd") for table in tables]))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts given as valid UTF-8, end to end, and each text's bounds in them."""
         data, text_bounds = flatten(texts)

@@ -7,7 +7,9 @@ and gets the mean of their probabilities. The network is fitted on a bounded sam
 
 from __future__ import annotations
 
+import pickle
 from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +33,7 @@ SPAN = WINDOW + WIDEST - 1
 # The symbol that fills a window after the end of its text.
 PADDING = 256
 BATCH_WINDOWS = 64
+_WINDOW_KEYS = ["id", "answer", "number"]
 
 
 @dataclass(frozen=True)
@@ -121,9 +124,18 @@ def fit_language_model(
 
     random = np.random.default_rng(seed)
     model = _untrained(sorted(set(chosen["lang"].to_pylist())), filters_per_width, random)
-    if len(chosen):
-        _train(model, *_training_windows(labelled, chosen, training_windows, random), min_steps, random)
-    return model
+    if not len(chosen):
+        return model
+
+    def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = pa.Table.from_batches(batches).sort_by([(key, "ascending") for key in _WINDOW_KEYS])
+        windows = flatten(sample["symbols"])[0].view(np.uint16).reshape(-1, SPAN)
+        _train(model, windows, sample["answer"].to_numpy(), min_steps, random)
+        yield pa.record_batch({"model": [pickle.dumps(vars(model))]})
+
+    # The sample stays in an executor, and only the weights come back.
+    sample = _training_windows(labelled, chosen, training_windows, random).repartition(1)
+    return LanguageModel(**pickle.loads(sample.mapInArrow(fit_in_task, "model binary").collect()[0].model))
 
 
 def identify_languages(
@@ -167,10 +179,8 @@ def _windows(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndar
     return windows
 
 
-def _training_windows(
-    labelled: DataFrame, chosen: pa.Table, budget: int, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """Windows of the ``chosen`` documents and their languages' numbers. They are cut where the texts lie."""
+def _training_windows(labelled: DataFrame, chosen: pa.Table, budget: int, random: np.random.Generator) -> DataFrame:
+    """The ``symbols`` of windows of the ``chosen`` documents, cut where the texts lie, and each one's ``answer``."""
     sizes, answers = chosen["size"].to_numpy(), np.unique(chosen["lang"].to_numpy(), return_inverse=True)[1]
     language_bytes = np.bincount(answers, sizes)
     counts = np.ceil(sizes * np.minimum(budget / len(language_bytes) / language_bytes[answers], 1 / WINDOW))
@@ -185,11 +195,10 @@ def _training_windows(
         symbols = binary_array(_windows(data, starts, bounds[text + 1]).ravel(), np.arange(len(text) + 1) * SPAN)
         return {key: batch[key].take(text) for key in ("id", "answer")} | {"number": number, "symbols": symbols}
 
-    texts, keys = labelled.join(F.broadcast(plan), ["id", "lang"]), ["id", "answer", "number"]
+    texts = labelled.join(F.broadcast(plan), ["id", "lang"])
     windows = map_slices(texts, cut, "id long, answer long, number long, symbols binary", "text")
     # Rows that share an id give no more windows than were planned for one.
-    sample = total(windows, keys, symbols="max(symbols)").toArrow().sort_by([(key, "ascending") for key in keys])
-    return flatten(sample["symbols"])[0].view(np.uint16).reshape(-1, SPAN), sample["answer"].to_numpy()
+    return total(windows, _WINDOW_KEYS, symbols="max(symbols)")
 
 
 def _untrained(languages: list[str], filters_per_width: int, random: np.random.Generator) -> LanguageModel:

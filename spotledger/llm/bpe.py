@@ -108,11 +108,16 @@ def encodable(text_col: str) -> Column:
 
 def load_tokenizer(path: str | Path) -> Tokenizer:
     """Compile a byte-level BPE file in the JSON format of the tokenizers library. Executors don't need the file."""
-    return _compile(Path(path).read_text("utf-8"))
+    return cloudpickle.loads(_compiled_and_packed(Path(path).read_bytes()))
 
 
 @lru_cache(maxsize=1)
-def _compile(definition: str) -> Tokenizer:
+def _compiled_and_packed(definition: bytes) -> bytes:
+    """Between uses, only the compressed tables are kept."""
+    return cloudpickle.dumps(_compile(definition))
+
+
+def _compile(definition: bytes) -> Tokenizer:
     spec = json.loads(definition)
     _require_plain_byte_level(spec)
     vocabulary, byte_of = spec["model"]["vocab"], _byte_alphabet()

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,6 +84,7 @@ def run_stages(
             with scratch():
                 apply(spark, docs, folder).write.parquet(result)
             release_shuffles(spark)
+            pa.default_memory_pool().release_unused()
         docs = spark.read.parquet(result)
     return docs
 

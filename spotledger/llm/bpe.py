@@ -7,15 +7,17 @@ and run the distinct words through the tables together. Nothing is shuffled.
 from __future__ import annotations
 
 import json
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotledger.errors import ConfigurationError
@@ -29,8 +31,8 @@ ENCODING_SLICE = 3 << 20
 
 
 @dataclass(frozen=True)
-class Tokenizer:
-    """A compiled vocabulary. ``spellings`` are the bytes of each id, and ``added`` the ids that bypass the merges."""
+class TokenTables:
+    """What encoding looks up. ``spellings`` are the bytes of each id, and ``added`` the ids that bypass the merges."""
 
     splitter: WordSplitter
     arcs: Arcs
@@ -38,25 +40,37 @@ class Tokenizer:
     spellings: pa.Array
     added: np.ndarray
 
-    def __getstate__(self) -> tuple[bytes, list[tuple[bytes, int]]]:
-        """The tables are very repetitive, so they travel to the tasks compressed."""
-        tables = []
-        outline = cloudpickle.dumps(vars(self), buffer_callback=lambda table: tables.append(table.raw()))
-        return outline, [(pa.compress(table, "zstd", asbytes=True), len(table)) for table in tables]
 
-    def __setstate__(self, state: tuple[bytes, list[tuple[bytes, int]]]) -> None:
-        outline, tables = state
-        vars(self).update(cloudpickle.loads(outline, buffers=[pa.decompress(*table, "zstd") for table in tables]))
+@dataclass(frozen=True, repr=False)
+class Tokenizer:
+    """A compiled vocabulary of ``size`` ids.
+
+    Its tables are very repetitive, so they are kept and sent as an ``outline`` and compressed ``buffers`` with their
+    full lengths. Only a process that encodes or decodes unpacks them.
+    """
+
+    size: int
+    outline: bytes
+    buffers: list[tuple[bytes, int]]
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "tables"}
+
+    @cached_property
+    def tables(self) -> TokenTables:
+        """The unpacked tables."""
+        buffers = [pa.decompress(*buffer, "zstd") for buffer in self.buffers]
+        return TokenTables(**pickle.loads(self.outline, buffers=buffers))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts given as valid UTF-8, end to end, and each text's bounds in them."""
-        data, text_bounds = flatten(texts)
-        word_bounds = self.splitter.word_bounds(data, text_bounds)
+        tables, (data, text_bounds) = self.tables, flatten(texts)
+        word_bounds = tables.splitter.word_bounds(data, text_bounds)
         words = binary_array(data, word_bounds).dictionary_encode()
-        paths = list_array(*spell(self.arcs, self.labels, *flatten(words.dictionary)))
-        added = pc.index_in(words.dictionary, self.spellings.take(self.added))
+        paths = list_array(*spell(tables.arcs, tables.labels, *flatten(words.dictionary)))
+        added = pc.index_in(words.dictionary, tables.spellings.take(tables.added))
         if added.null_count < len(added):
-            paths = pc.coalesce(list_array(self.added, np.arange(len(self.added) + 1)).take(added), paths)
+            paths = pc.coalesce(list_array(tables.added, np.arange(len(tables.added) + 1)).take(added), paths)
         paths = paths.take(words.indices)
         bounds = paths.offsets.to_numpy()[np.searchsorted(word_bounds, text_bounds)]
         return paths.values.to_numpy(), bounds.astype(np.int64)
@@ -64,8 +78,8 @@ class Tokenizer:
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids: the labels of its arcs, one after the other."""
         tokens = ids.flatten().fill_null(-1).to_numpy()
-        known = (tokens >= 0) & (tokens < len(self.spellings))
-        data, bounds = flatten(self.spellings.take(pa.array(tokens, mask=~known)))
+        known = (tokens >= 0) & (tokens < self.size)
+        data, bounds = flatten(self.tables.spellings.take(pa.array(tokens, mask=~known)))
         texts = binary_array(data, bounds[bounds_of(ids.value_lengths().fill_null(0).to_numpy())])
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
@@ -106,18 +120,38 @@ def encodable(text_col: str) -> Column:
     return utf8_bytes(F.make_valid_utf8(text_col))
 
 
-def load_tokenizer(path: str | Path) -> Tokenizer:
-    """Compile a byte-level BPE file in the JSON format of the tokenizers library. Executors don't need the file."""
-    return cloudpickle.loads(_compiled_and_packed(Path(path).read_bytes()))
+def load_tokenizer(path: str | Path, spark: SparkSession | None = None) -> Tokenizer:
+    """Compile a byte-level BPE file in the JSON format of the tokenizers library. Executors don't need the file.
+
+    Compiling takes far more memory than its result, and Python doesn't give all of it back. With ``spark`` a task does
+    it, so that the driver only ever holds the compressed tables.
+    """
+    definition = Path(path).read_bytes()
+
+    def compile_in_task(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"outcome": [pickle.dumps(_compiled_or_refused(definition))]})
+
+    if spark:
+        task = spark.range(1, numPartitions=1).mapInArrow(compile_in_task, "outcome binary")
+        outcome = pickle.loads(task.collect()[0].outcome)
+    else:
+        outcome = _compiled_or_refused(definition)
+    if isinstance(outcome, str):
+        raise ConfigurationError(outcome)
+    return Tokenizer(*outcome)
 
 
-@lru_cache(maxsize=1)
-def _compiled_and_packed(definition: bytes) -> bytes:
-    """Between uses, only the compressed tables are kept."""
-    return cloudpickle.dumps(_compile(definition))
+def _compiled_or_refused(definition: bytes) -> tuple | str:
+    """The fields of the ``Tokenizer``, or the reason why there can be none."""
+    try:
+        tables, raw = _compile(definition), []
+    except ValueError as refusal:
+        return str(refusal)
+    outline = cloudpickle.dumps(vars(tables), buffer_callback=lambda buffer: raw.append(buffer.raw()))
+    return len(tables.spellings), outline, [(pa.compress(buffer, "zstd", asbytes=True), len(buffer)) for buffer in raw]
 
 
-def _compile(definition: bytes) -> Tokenizer:
+def _compile(definition: bytes) -> TokenTables:
     spec = json.loads(definition)
     _require_plain_byte_level(spec)
     vocabulary, byte_of = spec["model"]["vocab"], _byte_alphabet()
@@ -130,12 +164,12 @@ def _compile(definition: bytes) -> Tokenizer:
     made = set(alphabet)
     for left, right, merged in merges:
         if merged in made or not {left, right} <= made:
-            raise ConfigurationError("Each merge must make a new token from tokens that were made before it.")
+            raise ValueError("Each merge must make a new token from tokens that were made before it.")
         made.add(merged)
 
     size = max(spelt) + 1
     arcs, used = compile_arcs(size, alphabet, merges)
-    return Tokenizer(
+    return TokenTables(
         WordSplitter(character_kinds(), added.values()),
         arcs,
         compile_labels(size, {spelt[token]: token for token in used}),
@@ -154,7 +188,7 @@ def _require_plain_byte_level(spec: dict) -> None:
         *(token[key] for token in spec["added_tokens"] for key in ("single_word", "lstrip", "rstrip")),
     ]
     if split.get("type") != "ByteLevel" or any(extras) or not _byte_alphabet().keys() <= set(model["vocab"]):
-        raise ConfigurationError("Only byte-level BPE without normalisation, affixes or dropout is supported.")
+        raise ValueError("Only byte-level BPE without normalisation, affixes or dropout is supported.")
 
 
 def _byte_alphabet() -> dict[str, int]:

@@ -70,7 +70,7 @@ def pack_by_retrieval(
     texts are packed like any others, and an empty table gives no pieces. Rows that share an id are one document, with
     the text that sorts last.
     """
-    vocabulary = max(len(tokenizer.spellings), end_id + 1)
+    vocabulary = max(tokenizer.size, end_id + 1)
     stored = np.min_scalar_type(vocabulary - 1)
     texts = one_row_per_id(identified(docs, id_col, text=encodable(text_col)))
     tokenize = partial(_tokenize, tokenizer, end_id, vocabulary, stored)

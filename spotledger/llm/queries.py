@@ -82,7 +82,8 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text decoded from them."""
-    encoded = encode_texts(read_table(spark, folder, "documents"), standard_tokenizer(tokenizer_dir), with_decoded=True)
+    tokenizer = standard_tokenizer(spark, tokenizer_dir)
+    encoded = encode_texts(read_table(spark, folder, "documents"), tokenizer, with_decoded=True)
     return encoded.selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
@@ -203,17 +204,17 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of documents in sequences of 1,024 tokens, with their ids and a checksum of those."""
-    pieces = pack_by_retrieval(docs, standard_tokenizer(tokenizer_dir), window=1024, end_id=0)
+    pieces = pack_by_retrieval(docs, standard_tokenizer(docs.sparkSession, tokenizer_dir), window=1024, end_id=0)
     return pieces.selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 
-def standard_tokenizer(tokenizer_dir: str | None = None) -> Tokenizer:
+def standard_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> Tokenizer:
     """The byte-level vocabulary in ``tokenizer_dir``, which defaults to the environment variable ``TOKENIZER_DIR``."""
     if not (tokenizer_dir := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
         raise ConfigurationError(f"Pass the folder that holds {TOKENIZER_FILE}, or set TOKENIZER_DIR.")
-    return load_tokenizer(Path(tokenizer_dir, TOKENIZER_FILE))
+    return load_tokenizer(Path(tokenizer_dir, TOKENIZER_FILE), spark)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -17,8 +17,8 @@ def tokenizer_dir():
 
 
 @pytest.fixture(scope="session")
-def tokenizer(tokenizer_dir):
-    return standard_tokenizer(tokenizer_dir)
+def tokenizer(spark, tokenizer_dir):
+    return standard_tokenizer(spark, tokenizer_dir)
 
 
 @pytest.fixture(scope="session")

@@ -16,6 +16,7 @@ from spotledger.errors import ConfigurationError
 from spotledger.llm.batches import binary_array, flatten, list_array
 from spotledger.llm.bpe import decode_ids, encode_texts, load_tokenizer
 from spotledger.llm.bpe_automaton import compile_arcs, compile_labels, spell
+from spotledger.llm.queries import TOKENIZER_FILE
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, prose
 
 TRICKY = [*"'stmdlrev aA1.\n\t\r\x00\x1c\x85\xa0é٣² 　語😀", "  ", "'ll", "<|endoftext|>", "<|endof", "text|>"]
@@ -49,7 +50,7 @@ def test_every_character_is_split_as_the_library_does(tokenizer, library_tokeniz
     codes = [*range(0xD800), *range(0xE000, 0x34000), *range(0x34000, sys.maxunicode + 1, 97)]
     text = "".join(f"a{chr(code)}1{chr(code)}!" for code in codes)
     data, bounds = flatten(pa.array([text.encode()]))
-    words = binary_array(data, tokenizer.splitter.word_bounds(data, bounds)).cast(pa.string()).to_pylist()
+    words = binary_array(data, tokenizer.tables.splitter.word_bounds(data, bounds)).cast(pa.string()).to_pylist()
     assert words == [text[start:stop] for _, (start, stop) in library_tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
 
@@ -101,11 +102,20 @@ def test_no_documents(spark, tokenizer):
     assert encode_texts(documents(spark, [None]), tokenizer, with_decoded=True).collect() == [(0, [], "")]
 
 
-def test_other_kinds_of_vocabulary_are_refused(library_tokenizer, tmp_path):
+def test_a_job_never_unpacks_the_tables_in_the_driver(spark, tokenizer_dir):
+    path, text = Path(tokenizer_dir, TOKENIZER_FILE), prose(0, 50)
+    from_task = load_tokenizer(path, spark)
+    assert [encode_texts(documents(spark, [text]), from_task).first().ids] == ids_of(load_tokenizer(path), [text])
+    assert "tables" not in vars(from_task)
+
+
+@pytest.mark.parametrize("in_task", [False, True])
+def test_other_kinds_of_vocabulary_are_refused(spark, library_tokenizer, tmp_path, in_task):
+    session = spark if in_task else None
     with pytest.raises(ConfigurationError, match="byte-level"):
-        load_tokenizer(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        load_tokenizer(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), session)
     spec = json.loads(library_tokenizer.to_str())
     spec["model"]["merges"].reverse()
     (tmp_path / "reversed.json").write_text(json.dumps(spec))
     with pytest.raises(ConfigurationError, match="made before"):
-        load_tokenizer(tmp_path / "reversed.json")
+        load_tokenizer(tmp_path / "reversed.json", session)

@@ -28,6 +28,8 @@ from spotledger.llm.word_split import WordSplitter, character_kinds
 
 # Each distinct word is encoded once per slice, so larger slices save time and cost memory.
 ENCODING_SLICE = 3 << 20
+# A slice that a long text has made larger than this is encoded in blocks of this size.
+ENCODING_BLOCK = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,13 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts given as valid UTF-8, end to end, and each text's bounds in them."""
-        tables, (data, text_bounds) = self.tables, flatten(texts)
+        data, bounds = flatten(texts)
+        blocks = self.tables.splitter.blocks(data, ENCODING_BLOCK)
+        ids, id_bounds = zip(*(self._encode_block(data[a:b], bounds.clip(a, b) - a) for a, b in blocks))
+        return np.concatenate(ids), sum(id_bounds)
+
+    def _encode_block(self, data: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        tables = self.tables
         word_bounds = tables.splitter.word_bounds(data, text_bounds)
         words = binary_array(data, word_bounds).dictionary_encode()
         paths = list_array(*spell(tables.arcs, tables.labels, *flatten(words.dictionary)))

@@ -33,6 +33,8 @@ SPAN = WINDOW + WIDEST - 1
 # The symbol that fills a window after the end of its text.
 PADDING = 256
 BATCH_WINDOWS = 64
+# Windows are cut from the texts so many at a time.
+BLOCK_WINDOWS = 8192
 _WINDOW_KEYS = ["id", "answer", "number"]
 
 
@@ -51,13 +53,14 @@ class LanguageModel:
         """One row per text: the mean over its windows, weighted by their bytes. An empty text's row is all zero."""
         data, bounds = flatten(texts)
         text, start, size = cut_up(np.diff(bounds), WINDOW)
-        windows = _windows(data, bounds[text] + start, bounds[text + 1])
-        by_window = np.empty((len(windows), len(self.languages)))
-        for first in range(0, len(windows), BATCH_WINDOWS):
-            batch = slice(first, first + BATCH_WINDOWS)
-            by_window[batch] = self._classify(self._convolve(windows[batch]).max(axis=0))[1]
+        starts, stops, shares = bounds[text] + start, bounds[text + 1], size / np.diff(bounds)[text]
         by_text = np.zeros((len(texts), len(self.languages)))
-        np.add.at(by_text, text, by_window * (size / np.diff(bounds)[text])[:, None])
+        for first in range(0, len(text), BLOCK_WINDOWS):
+            block, origin = slice(first, first + BLOCK_WINDOWS), starts[first]
+            windows = _windows(data[origin : starts[block][-1] + SPAN], starts[block] - origin, stops[block] - origin)
+            batches = np.split(windows, range(BATCH_WINDOWS, len(windows), BATCH_WINDOWS))
+            by_window = np.concatenate([self._classify(self._convolve(batch).max(axis=0))[1] for batch in batches])
+            np.add.at(by_text, text[block], by_window * shares[block, None])
         return by_text
 
     def gradients(self, windows: np.ndarray, answers: np.ndarray) -> list[np.ndarray]:

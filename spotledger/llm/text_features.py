@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import string
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from spotledger.llm.batches import flatten, run_bounds
+from spotledger.llm.batches import bounds_of, cut_up, flatten, run_bounds
+from spotledger.llm.words import BLOCK_BYTES, folding_table, word_blocks
 
 # The kinds of bytes whose shares of a text are measured.
 BYTE_KINDS = (
@@ -27,6 +27,7 @@ BYTE_KINDS = (
     b"/<>[\\]{|}",
 )
 STATISTICS = len(BYTE_KINDS) + 7
+_FOLDING = folding_table(string.whitespace.encode())
 
 
 class TextFeatures(NamedTuple):
@@ -39,42 +40,67 @@ class TextFeatures(NamedTuple):
 
 
 def describe_texts(texts: pa.Array, buckets: int) -> TextFeatures:
-    """Words are lower-cased and split at ASCII white space. A bucket's value is the root of its share of the words."""
-    lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.utf8_lower(texts)))
-    words = lists.flatten().dictionary_encode()
-    spellings = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = (np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64) >> 32).view(np.int64)
-    real, indices = spellings != b"", words.indices.to_numpy()
-    doc, hashes = pc.list_parent_indices(lists).to_numpy()[real[indices]], hashes[indices[real[indices]]]
-
-    n_words = np.bincount(doc, minlength=len(texts))
+    """Words are lower-cased and split at ASCII white space. A bucket's value is the root of its share of the words.
+
+    Texts are read in blocks, and only counts and the hashes of distinct pairs of words are kept between them.
+    """
+    keys, counts, distinct_pairs, doubled = _count_words(texts, buckets)
+    holder, bucket = keys >> 32, keys & 0xFFFFFFFF
+    n_words, commonest = np.bincount(holder, counts, len(texts)), np.zeros(len(texts), np.int64)
     per_word = 1 / np.maximum(n_words, 1)
-    holder, bucket, counts = _count(doc, hashes % buckets)
-    follows = np.flatnonzero(doc[1:] == doc[:-1])
-    pair_holder, _, pair_counts = _count(doc[follows], (hashes[follows] * 1_000_003 + hashes[follows + 1]) & 0xFFFFFFFF)
-    commonest = np.zeros(len(texts), np.int64)
     np.maximum.at(commonest, holder, counts)
 
-    data, bounds = flatten(texts)
-    kinds = np.array([[byte in kind for kind in BYTE_KINDS] for byte in range(256)], float)
-    bytes_seen = np.array([np.bincount(data[start:stop], minlength=256) for start, stop in pairwise(bounds)])
+    n_bytes, by_kind = _count_bytes(texts)
     statistics = (
-        np.sqrt(bytes_seen @ kinds / np.maximum(np.diff(bounds), 1)[:, None]),
+        np.sqrt(by_kind / np.maximum(n_bytes, 1)[:, None]),
         np.log1p(n_words),
         np.sqrt(per_word),
-        np.log1p(np.diff(bounds) * per_word),
+        np.log1p(n_bytes * per_word),
         # The shares of the commonest word, of repeated words, of repeated pairs, and of words said twice in a row.
         commonest * per_word,
         np.bincount(holder, counts - 1, len(texts)) * per_word,
-        np.bincount(pair_holder, pair_counts - 1, len(texts)) * per_word,
-        np.bincount(doc[follows], hashes[follows] == hashes[follows + 1], len(texts)) * per_word,
+        (np.maximum(n_words - 1, 0) - distinct_pairs) * per_word,
+        doubled * per_word,
     )
     values = np.sqrt(counts * per_word[holder], dtype=np.float32)
     return TextFeatures(holder.astype(np.int32), bucket.astype(np.int32), values, np.column_stack(statistics))
 
 
-def _count(doc: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each distinct pair of a document and a 32-bit value, with its count."""
-    keys = np.sort(doc << 32 | values)
+def _count_words(texts: pa.Array, buckets: int) -> tuple[np.ndarray, ...]:
+    """Keys made of a text and a bucket, and their counts. Then each text's distinct pairs and its doubled words."""
+    doc = hashes = np.zeros(0, np.int64)
+    words, pairs, doubled = [_count(doc)], [doc], np.zeros(len(texts))
+    for block in word_blocks(pc.utf8_lower(texts), _FOLDING):
+        spellings = block.spellings.to_numpy(zero_copy_only=False)
+        own = (np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64) >> 32).view(np.int64)[block.number]
+        words.append(_count(block.text << 32 | own % buckets))
+        # The last word of a block begins the first pair of the next.
+        doc, hashes = np.r_[doc[-1:], block.text], np.r_[hashes[-1:], own]
+        follows = np.flatnonzero(doc[1:] == doc[:-1])
+        first, second = hashes[follows], hashes[follows + 1]
+        pairs.append(_count(doc[follows] << 32 | (first * 1_000_003 + second) & 0xFFFFFFFF)[0])
+        doubled += np.bincount(doc[follows], first == second, len(texts))
+
+    (keys, counts), pairs = map(np.concatenate, zip(*words)), np.concatenate(pairs)
+    order = keys.argsort(kind="stable")
+    runs = run_bounds(keys[order])
+    pairs.sort(kind="stable")
+    seen_before = np.bincount(pairs[1:][pairs[1:] == pairs[:-1]] >> 32, minlength=len(texts))
+    distinct_pairs = np.diff(pairs.searchsorted(np.arange(len(texts) + 1) << 32)) - seen_before
+    return keys[order[runs[:-1]]], np.diff(bounds_of(counts[order])[runs]), distinct_pairs, doubled
+
+
+def _count_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of bytes, in all and of each kind."""
+    data, bounds = flatten(texts)
+    seen = np.zeros((len(texts), 256))
+    for text, start, size in zip(*cut_up(np.diff(bounds), BLOCK_BYTES)):
+        seen[text] += np.bincount(data[bounds[text] + start :][:size], minlength=256)
+    return np.diff(bounds), seen @ np.array([[byte in kind for kind in BYTE_KINDS] for byte in range(256)], float)
+
+
+def _count(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and their counts."""
+    keys = np.sort(keys)
     runs = run_bounds(keys)
-    return keys[runs[:-1]] >> 32, keys[runs[:-1]] & 0xFFFFFFFF, np.diff(runs)
+    return keys[runs[:-1]], np.diff(runs)

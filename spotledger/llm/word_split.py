@@ -9,7 +9,8 @@ from __future__ import annotations
 import re
 import sys
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -18,6 +19,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
+# A character that can't be white space, by its first byte, before a space or a line break. A word always ends there.
+_WORD_END = re.compile(rb"(?:[!-~]|[\xc3-\xe0\xe4-\xf4][\x80-\xbf]+)(?=[ \r\n])")
 
 
 def character_kinds() -> np.ndarray:
@@ -40,6 +43,17 @@ class WordSplitter:
         self.kinds = kinds
         self.reserved = sorted(reserved, key=len, reverse=True)
 
+    def blocks(self, data: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+        """Consecutive stretches of ``data`` that have the same words when they are split one by one.
+
+        Each ends at the first sure end of a word after ``size`` bytes. There is always at least one.
+        """
+        start = 0
+        while stop := next(filter(partial(self._is_unreserved, data), _word_ends(data, start + size)), None):
+            yield start, stop
+            start = stop
+        yield start, len(data)
+
     def word_bounds(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         """Where each word of the texts in ``data`` starts, and where the last one ends."""
         raw = data.tobytes() + bytes(4)
@@ -83,8 +97,16 @@ class WordSplitter:
                 kind[at + step] = found
         return kind
 
+    def _is_unreserved(self, data: np.ndarray, cut: int) -> bool:
+        around = ((word, data[max(cut - len(word) + 1, 0) : cut + len(word) - 1]) for word in self.reserved)
+        return not any(word in stretch.tobytes() for word, stretch in around)
+
     def _reserved_spans(self, raw: bytes, text_bounds: np.ndarray) -> list[tuple[int, int]]:
         if not (present := [word for word in self.reserved if word in raw]):
             return []
         pattern = re.compile(b"|".join(map(re.escape, present)))
         return [found.span() for start, stop in pairwise(text_bounds) for found in pattern.finditer(raw, start, stop)]
+
+
+def _word_ends(data: np.ndarray, start: int) -> Iterator[int]:
+    return (found.end() for found in _WORD_END.finditer(data.data, start))

@@ -9,8 +9,9 @@ are dealt to shards in such a way that equal ones always meet:
    home travel as one passage, which puts near copies side by side. A stretch that is alone with its anchor stays out.
 3. A shard of homes builds its index, streams matching statistics, and marks every window but the first of its kind.
 
-Two things keep hot content apart. Of byte-equal passages only the first is indexed, for the others repeat it in full.
-And the stretches of a *crowded* anchor are dealt again by anchors made of longer strings, at last of the whole window.
+Copies are indexed like any other passage, and add hardly a run. Only a *crowded* anchor is treated differently, so that
+hot content can't swamp a shard: of its byte-equal stretches the first goes on, for the others repeat it in full, and it
+is dealt again by anchors made of longer strings, at last of the whole window.
 
 Hashes only decide where a window goes. Whether it is a repeat is always decided on its bytes.
 """
@@ -81,7 +82,7 @@ def mark_repeats(docs: DataFrame, *, min_bytes: int = 100, id_col: str = "doc_id
     """The first half of ``remove_repeats``: the ``marks`` of each document that has repeats, to be joined to it."""
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1.")
-    runs = _repeated_windows(identified(docs, id_col, content=utf8_bytes(text_col)), min_bytes).repartition("id")
+    runs = repeated_windows(identified(docs, id_col, content=utf8_bytes(text_col)), min_bytes).repartition("id")
     marks = total(runs, ["id"], marks=f"sort_array(collect_list(array(offset, offset + windows + {min_bytes - 1})))")
     # With the hint, texts are streamed past their marks rather than sorted.
     return marks.withColumnRenamed("id", id_col).hint("shuffle_hash")
@@ -92,8 +93,11 @@ def cut_out(text: str | Column, marks: Column, whole_characters: bool = False) -
     return sliced_udf(partial(_cut_texts, whole_characters), CUT)(utf8_bytes(text), marks)
 
 
-def _repeated_windows(texts: DataFrame, length: int) -> DataFrame:
-    """Runs of ``windows`` from ``offset`` on in document ``id`` that also start earlier."""
+def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
+    """Runs of ``windows`` from ``offset`` on in the ``content`` of an ``id`` that also start earlier.
+
+    A run is found ``by_index``, or else is a copy of an earlier stretch with a crowded anchor.
+    """
     starts = f"explode(sequence(0, length(content) - {length}, {PIECE_WINDOWS})) AS offset"
     pieces = texts.where(f"length(content) >= {length}").selectExpr("id", "content", starts)
     pieces = extend(pieces, content=f"substring(content, offset + 1, {PIECE_WINDOWS + length - 1})")
@@ -104,18 +108,19 @@ def _repeated_windows(texts: DataFrame, length: int) -> DataFrame:
             break
         routes = stage(_routes(pieces, windows, length, gram), "routes")
         release_shuffles(texts.sparkSession)
-        firsts = stage(_first_passages(pieces, routes, length), "passages")
+        onward = stage(_passages(pieces, routes, length), "passages")
         release_shuffles(texts.sparkSession)
-        copies.append(routes.join(firsts, PIECE, "left_anti").select(*PIECE, "windows"))
-        passages.append(firsts.where(f"NOT crowded OR {gram} = {length}"))
-        pieces = firsts.where("crowded")
+        passages.append(onward.where(f"NOT crowded OR {gram} = {length}"))
+        pieces = onward.where("crowded")
+        later = routes.where("crowded").join(pieces, PIECE, "left_anti")
+        copies.append(later.selectExpr(*PIECE, "windows", "false AS by_index"))
     if not passages:
-        return texts.sparkSession.createDataFrame([], "id long, offset int, windows int")
+        return texts.sparkSession.createDataFrame([], "id long, offset int, windows int, by_index boolean")
 
     shards = reduce(DataFrame.unionByName, passages).select("home", *PIECE, "content")
     shards = shards.repartition("home").sortWithinPartitions("home")
     matches = shards.mapInArrow(partial(_mark_shards, length), "id long, offset long, windows long")
-    return reduce(DataFrame.unionByName, copies, matches)
+    return reduce(DataFrame.unionByName, copies, extend(matches, by_index="true"))
 
 
 def _routes(pieces: DataFrame, windows: int, length: int, gram: int) -> DataFrame:
@@ -150,18 +155,19 @@ def _hot_anchors(pieces: DataFrame, find: Callable[[pa.RecordBatch], np.ndarray]
     return np.sort(hottest["anchor"].to_numpy().view(np.uint64))
 
 
-def _first_passages(pieces: DataFrame, routes: DataFrame, length: int) -> DataFrame:
-    """Cut the passages out of their pieces, and keep the first of each set of equal ones."""
+def _passages(pieces: DataFrame, routes: DataFrame, length: int) -> DataFrame:
+    """Cut the passages out of their pieces. Of equal ones with a crowded anchor, keep just the first."""
     wanted = extend(routes, offset="offset - skip").hint("shuffle_hash")
     passages = pieces.select(*PIECE, "content").join(wanted, PIECE)
-    passages = extend(passages, content=f"substring(content, skip + 1, windows + {length - 1})")
-    firsts = total(passages, ["home", "crowded", "content"], place="min(struct(id, offset + skip AS offset))")
-    return firsts.select("home", "crowded", "place.*", "content")
+    content = f"substring(content, skip + 1, windows + {length - 1}) AS content"
+    passages = passages.selectExpr("home", "crowded", content, "struct(id, offset + skip AS offset) AS place")
+    firsts = total(passages.where("crowded"), ["home", "crowded", "content"], place="min(place)")
+    return passages.where("NOT crowded").unionByName(firsts).select("home", "crowded", "place.*", "content")
 
 
 def _mark_shards(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard in _whole_homes(batches):
-        shard = shard.sort_by([(key, "ascending") for key in PIECE])
+        shard = _in_corpus_order(shard)
         data, bounds = flatten(shard["content"])
         passage, skip, windows = cut_up(np.diff(bounds) - length + 1, LANE_WINDOWS)
         sizes = windows + length - 1
@@ -173,6 +179,13 @@ def _mark_shards(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield pa.record_batch({"id": ids, "offset": offsets + skip, "windows": np.diff(runs)})
 
 
+def _in_corpus_order(passages: pa.Table) -> pa.Table:
+    """One passage for each place, so that a row which the input has twice doesn't repeat itself."""
+    passages = passages.sort_by([(key, "ascending") for key in (*PIECE, "content")])
+    ids, offsets = (passages[key].to_numpy() for key in PIECE)
+    return passages.filter(np.r_[(ids[1:] != ids[:-1]) | (offsets[1:] != offsets[:-1]), True])
+
+
 def _whole_homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup passages that are sorted by home into shards of about ``SHARD_BYTES``, never parting a home."""
     shard = None

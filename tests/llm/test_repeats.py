@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from spotledger.llm import repeats, run_length_index
 from spotledger.llm.anchors import deal_stretches, find_stretches
 from spotledger.llm.batches import flatten
-from spotledger.llm.repeats import remove_repeats
+from spotledger.llm.repeats import remove_repeats, repeated_windows
 from spotledger.llm.run_length_index import RunLengthIndex, sort_suffixes
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
 
@@ -51,6 +51,20 @@ def test_copies_shared_passages_and_loops_are_removed_exactly(spark):
     assert removal(spark, shuffled(texts)) == plain_removal(shuffled(texts), 100)
 
 
+@pytest.mark.parametrize(("copies", "by_index"), [(repeats.CROWD, True), (repeats.CROWD + 1, False)])
+def test_the_index_finds_exact_copies_unless_they_are_a_crowd(spark, copies, by_index):
+    text = prose(0, 200).encode()
+    texts = spark.createDataFrame([(number, text) for number in range(copies)], "id long, content binary")
+    marked = repeated_windows(texts, 100).groupBy("by_index").sum("windows")
+    assert dict(marked.collect()) == {by_index: (copies - 1) * (len(text) - 99)}
+
+
+def test_a_row_that_is_there_twice_is_no_copy_of_itself(spark):
+    texts = {1: prose(0, 200), 2: prose(1, 200), 3: prose(1, 200)}
+    found = remove_repeats(documents(spark, texts).union(documents(spark, texts))).collect()
+    assert len(found) == 6 and all(row[1:] == plain_removal(texts, 100)[row.doc_id] for row in found)
+
+
 @pytest.mark.parametrize("length", [1, 12])
 def test_results_hold_when_everything_is_cut_small(spark, monkeypatch, set_conf, length):
     limits = {"PIECE_WINDOWS": 50, "CROWD": 6, "STRETCHES_PER_BUCKET": 200, "SHARD_BYTES": 300, "LANE_WINDOWS": 9}

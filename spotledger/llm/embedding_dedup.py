@@ -2,36 +2,44 @@
 
 Equal vectors are indexed once, with their number as a weight. Each distinct vector is stored in one list, as subspace
 codes, and visits the lists that could hold a partner. Table lookups rule out most members of a list: a member can be
-near only if its codewords are within the radius plus its own coding error, so that step loses nothing. The rest are
-reranked by exact cosine.
+near only if its codewords are within the radius plus its own coding error, so that step loses nothing.
 
-A list is worked on in tiles of bounded size, so a crowded one spreads over tasks. A tile returns each vector's number
-of links and one edge of a spanning tree, never the pairs themselves.
+1. Screening. Codes are small, so a task holds those of a whole bundle of lists, and a vector travels once to a bundle
+   however many of its lists it probes. All that comes back is which probes and which members have a candidate.
+2. Reranking. Only for those are the full vectors fetched and brought together by list, to be compared by exact cosine.
+
+Both work in tiles of bounded size, so a crowded list spreads over tasks. A tile returns each vector's number of links
+and one edge of a spanning tree, never the pairs themselves.
 """
 
 from __future__ import annotations
 
 import math
 from functools import partial
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from spotledger.llm.batches import binary_array, bounds_of, flatten, list_array, map_slices
+from spotledger.llm.batches import binary_array, bounds_of, flatten, list_array, map_slices, run_bounds
 from spotledger.llm.product_quantisation import CELLS_PER_STEP, Quantiser, fit_quantiser
 from spotledger.llm.rows import ID_SALT, draw_sample
 from spotledger.llm.vectors import as_matrix, checked_vectors, count_and_width, map_tiles, unit_rows
 from spotledger.operators.components import least_connected, least_roots
 from spotledger.operators.frames import extend, salted_lookup, total
-from spotledger.workspace import stage
+from spotledger.workspace import release_shuffles, stage, staged
 
 TILE_SIDE = 4096
 VISITORS_PER_STEP = 256
 ROUNDING_SLACK = 1e-3
+# With more dimensions to a codeword, the coding error grows until lookups rule out nothing.
+SUBSPACE_WIDTH = 4
+# A screening tile has about this many bytes of members, and at most about this many components of visitors.
+BUNDLE_BYTES, VISITOR_VALUES = 16 << 20, 1 << 22
 
-CODED = "id long, copies long, vector {}, own int, probes array<int>, codes binary, error double"
+CODED = "digest binary, id long, copies long, vector {}, own int, probes array<int>, codes binary, error double"
 LINKS = "a long, b long, partners long"
 
 
@@ -41,7 +49,7 @@ def embedding_groups(
     threshold: float = 0.95,
     probe_reach: float = 1.0,
     lists: int | None = None,
-    subspaces: int = 16,
+    subspaces: int | None = None,
     codewords: int = 64,
     max_training_values: int = 1 << 22,
     id_col: str = "vec_id",
@@ -54,32 +62,59 @@ def embedding_groups(
     near. A ``probe_reach`` below 1 shortens this distance, which saves probes and may lose links.
 
     The quantiser is fitted on a pseudo-random sample with at most ``max_training_values`` components in all, and every
-    vector is indexed. ``lists`` defaults to half the square root of their number.
+    vector is indexed. ``lists`` defaults to half the square root of their number, and ``subspaces`` to one for every
+    four dimensions.
 
     Vectors that are null, empty or zero, or hold null or non-finite components, link with nothing. Equal vectors all
     link with each other. Shorter vectors count as filled up with zeros. An empty table gives no rows.
     """
     if not -1 <= threshold < 1 or not 1 <= codewords <= 256:
         raise ValueError("The threshold must be from -1 to below 1, and codewords from 1 to 256.")
-    vectors = extend(checked_vectors(rows, id_col, vector_col), digest="IF(usable, sha2(string(vector), 256), NULL)")
+    digest = "IF(usable, unhex(sha2(string(vector), 256)), NULL)"
+    vectors = extend(checked_vectors(rows, id_col, vector_col), digest=digest)
     alike = {"id": "min(id)", "copies": "count(DISTINCT id)", "vector": "any_value(vector)"}
-    distinct = stage(total(vectors.where("usable"), ["digest"], **alike), "distinct-vectors")
-    count, dimension = count_and_width(distinct)
-    if not count:
-        return vectors.selectExpr(f"id AS `{id_col}`", "0L AS n_links", "id AS component_id")
-
-    width, lists = -(-dimension // subspaces) * subspaces, lists or math.isqrt(count) // 2 + 1
-    sample = draw_sample(distinct, count, max(min(max_training_values // width, 64 * lists), 1)).toArrow()
-    quantiser = fit_quantiser(unit_rows(as_matrix(sample["vector"], width)), lists, subspaces, codewords)
-    reach = probe_reach * _radius(threshold) / 2
-    schema = CODED.format(distinct.schema["vector"].dataType.simpleString())
-    slice_size = CELLS_PER_STEP // max(len(quantiser.centres), width) * dimension
-    coded = stage(map_slices(distinct, partial(_encode, quantiser, reach), schema, "vector", slice_size), "codes")
-
-    visitors = coded.selectExpr("id", "copies", "vector", "own", "explode(probes) AS part")
+    with staged(total(vectors.where("usable"), ["digest"], **alike), "distinct-vectors") as distinct:
+        count, dimension = count_and_width(distinct)
+        if not count:
+            return vectors.selectExpr(f"id AS `{id_col}`", "0L AS n_links", "id AS component_id")
+        release_shuffles(rows.sparkSession)
+        subspaces = subspaces or -(-dimension // SUBSPACE_WIDTH)
+        width, lists = -(-dimension // subspaces) * subspaces, lists or math.isqrt(count) // 2 + 1
+        sample = draw_sample(distinct, count, max(min(max_training_values // width, 64 * lists), 1)).toArrow()
+        quantiser = fit_quantiser(unit_rows(as_matrix(sample["vector"], width)), lists, subspaces, codewords)
+        encode = partial(_encode, quantiser, probe_reach * _radius(threshold) / 2)
+        schema = CODED.format(distinct.schema["vector"].dataType.simpleString())
+        slice_size = CELLS_PER_STEP // max(len(quantiser.centres), width) * dimension
+        coded = stage(map_slices(distinct, encode, schema, "vector", slice_size), "codes")
+
+    candidates = stage(screen_candidates(coded, count, quantiser, threshold), "candidates")
+    release_shuffles(rows.sparkSession)
+    members = extend(candidates.where("is_sought").drop("is_sought"), part="own")
+    visitors = candidates.selectExpr("id", "copies", "vector", "own", "explode(probes) AS part")
     link = partial(_link_tile, quantiser, threshold)
-    links = stage(map_tiles(extend(coded, part="own"), visitors, TILE_SIDE, link, LINKS), "vector-links")
-    return _share_with_copies(vectors.select("id", "digest"), distinct, links).withColumnRenamed("id", id_col)
+    links = stage(map_tiles(members, visitors, TILE_SIDE, link, LINKS), "vector-links")
+    return _share_with_copies(vectors.select("id", "digest"), coded, links).withColumnRenamed("id", id_col)
+
+
+def screen_candidates(coded: DataFrame, count: int, quantiser: Quantiser, threshold: float) -> DataFrame:
+    """Those of ``count`` coded vectors that may have a partner, with only the ``probes`` that may find one.
+
+    A vector ``is_sought`` if lookups can't rule it out as the partner of some visitor of its list.
+    """
+    member_side = max(BUNDLE_BYTES // (len(quantiser.codebooks) + 32), 1)
+    bundles = -(-count // member_side)
+    # Every tile needs its bundle's codes, so tiles are as large as they can be while all cores have one.
+    side = max(-(-count * bundles // coded.sparkSession.sparkContext.defaultParallelism), TILE_SIDE)
+    side = max(min(side, VISITOR_VALUES // quantiser.centres.shape[1]), 1)
+
+    members = coded.selectExpr("id", "own", "codes", "error", f"own % {bundles} AS part")
+    visited = f"explode(array_distinct(transform(probes, list -> list % {bundles}))) AS part"
+    visitors = coded.selectExpr("id", "vector", "probes", visited)
+    visitors = extend(visitors, probes=f"filter(probes, list -> list % {bundles} = part)")
+    screen = partial(_screen_tile, quantiser, threshold)
+    hits = map_tiles(members, visitors, side, screen, "id long, probe int", member_side)
+    hits = stage(total(hits, ["id"], probes="collect_set(probe)", is_sought="bool_or(probe IS NULL)"), "hits")
+    return coded.drop("digest", "probes").join(hits, "id")
 
 
 def _share_with_copies(vectors: DataFrame, distinct: DataFrame, links: DataFrame) -> DataFrame:
@@ -100,7 +135,7 @@ def _encode(quantiser: Quantiser, reach: float, batch: pa.RecordBatch) -> dict:
     vectors = unit_rows(as_matrix(batch["vector"], quantiser.centres.shape[1]))
     own, probed = quantiser.route(vectors, reach)
     codes, errors = quantiser.encode(vectors - quantiser.centres[own])
-    return {name: batch[name] for name in ("id", "copies", "vector")} | {
+    return {name: batch[name] for name in ("digest", "id", "copies", "vector")} | {
         "own": own.astype(np.int32),
         "probes": list_array(probed.nonzero()[1].astype(np.int32), bounds_of(probed.sum(axis=1))),
         "codes": binary_array(codes.ravel(), np.arange(0, codes.size + 1, codes.shape[1])),
@@ -108,6 +143,29 @@ def _encode(quantiser: Quantiser, reach: float, batch: pa.RecordBatch) -> dict:
     }
 
 
+def _screen_tile(quantiser: Quantiser, threshold: float, members: pa.Table, visitors: pa.Table) -> pa.Table:
+    """Each visitor's ``id`` with every ``probe`` that has a candidate, and each candidate's with a null one."""
+    members = members.select(["id", "own", "codes", "error"]).sort_by("own")
+    member_ids, own, visitor_ids = members["id"].to_numpy(), members["own"].to_numpy(), visitors["id"].to_numpy()
+    codes, limits = _codes_and_limits(members, threshold)
+    queries = unit_rows(as_matrix(visitors["vector"], quantiser.centres.shape[1]))
+    prober, probed = _probes(visitors)
+    prober, probed = prober[probed.argsort(kind="stable")], np.sort(probed)
+
+    is_sought, has_candidate = np.zeros(len(members), bool), np.zeros(len(probed), bool)
+    for start, stop in pairwise(run_bounds(own)):
+        visits = _steps(*probed.searchsorted([own[start], own[start] + 1]), VISITORS_PER_STEP)
+        for rows, columns in product(_steps(start, stop, TILE_SIDE), visits):
+            residuals = queries[prober[columns]] - quantiser.centres[own[start]]
+            near = quantiser.lookup_distances(residuals, codes[rows]) <= limits[rows]
+            near &= member_ids[rows, None] != visitor_ids[prober[columns]]
+            is_sought[rows] |= near.any(axis=1)
+            has_candidate[columns] |= near.any(axis=0)
+    probes = np.r_[probed[has_candidate], np.full(is_sought.sum(), -1, np.int32)]
+    ids = np.r_[visitor_ids[prober[has_candidate]], member_ids[is_sought]]
+    return pa.table({"id": ids, "probe": pa.array(probes, mask=probes < 0)})
+
+
 def _link_tile(quantiser: Quantiser, threshold: float, members: pa.Table, visitors: pa.Table) -> pa.Table:
     """For each vector ``a`` with links in this tile: its ``partners``, and the least id ``b`` that they lead to."""
     ids, places = np.unique(np.concatenate([members["id"].to_numpy(), visitors["id"].to_numpy()]), return_inverse=True)
@@ -116,10 +174,8 @@ def _link_tile(quantiser: Quantiser, threshold: float, members: pa.Table, visito
 
     centre = quantiser.centres[members["part"][0].as_py()]
     stored = unit_rows(as_matrix(members["vector"], len(centre)))
-    codes = flatten(members["codes"])[0].reshape(-1, len(quantiser.codebooks))
-    limits = (_radius(threshold) + members["error"].to_numpy()[:, None]) ** 2
-    probes = members["probes"].combine_chunks()
-    prober, probed = pc.list_parent_indices(probes).to_numpy(), probes.flatten().to_numpy()
+    codes, limits = _codes_and_limits(members, threshold)
+    prober, probed = _probes(members)
 
     for first in range(0, len(visitors), VISITORS_PER_STEP):
         step = visitors.slice(first, VISITORS_PER_STEP)
@@ -142,6 +198,22 @@ def _link_tile(quantiser: Quantiser, threshold: float, members: pa.Table, visito
     return pa.table({"a": ids[linked], "b": ids[roots[linked]], "partners": partners[linked].astype(np.int64)})
 
 
+def _codes_and_limits(members: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each member a row of its codes, and one with the greatest looked-up distance that a partner can have."""
+    codes = flatten(members["codes"])[0].reshape(len(members), -1)
+    return codes, ((_radius(threshold) + members["error"].to_numpy()[:, None]) ** 2).astype(np.float32)
+
+
+def _probes(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """For each probe, the row that makes it and the list that it goes to."""
+    probes = vectors["probes"].combine_chunks()
+    return pc.list_parent_indices(probes).to_numpy(), probes.flatten().to_numpy()
+
+
+def _steps(start: int, stop: int, size: int) -> list[slice]:
+    return [slice(first, min(first + size, stop)) for first in range(start, stop, size)]
+
+
 def _connect(roots: np.ndarray, pairs: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Merge what a matrix of pairs connects. One edge per row and column at a time settles a crowd in a few turns."""
     while (apart := pairs & (roots[a][:, None] != roots[b])).any():

@@ -70,7 +70,8 @@ def remove_repeats(
     spans shrink to whole characters, so that what is kept is valid text.
 
     Null counts as empty. A text shorter than ``min_bytes`` is kept whole even if it has copies; of longer equal texts,
-    all but the first are removed in full. Matches never cross documents. An empty table gives no rows.
+    all but the first are removed in full. Matches never cross documents. An empty table gives no rows. A row that is
+    there twice is no copy of itself. Different texts under one id each lose the places that are marked for that id.
     """
     texts = identified(docs, id_col, content=utf8_bytes(text_col))
     marked = texts.join(mark_repeats(texts, min_bytes=min_bytes, id_col="id", text_col="content"), "id", "left")
@@ -159,6 +160,8 @@ def _passages(pieces: DataFrame, routes: DataFrame, length: int) -> DataFrame:
     """Cut the passages out of their pieces. Of equal ones with a crowded anchor, keep just the first."""
     wanted = extend(routes, offset="offset - skip").hint("shuffle_hash")
     passages = pieces.select(*PIECE, "content").join(wanted, PIECE)
+    # Only another text under the same id can be too short for a route.
+    passages = passages.where(f"skip + windows + {length - 1} <= length(content)")
     content = f"substring(content, skip + 1, windows + {length - 1}) AS content"
     passages = passages.selectExpr("home", "crowded", content, "struct(id, offset + skip AS offset) AS place")
     firsts = total(passages.where("crowded"), ["home", "crowded", "content"], place="min(place)")
@@ -202,7 +205,7 @@ def _whole_homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _cut_texts(whole_characters: bool, texts: pa.Array, marks: pa.Array) -> pa.Array:
     results = []
     for text, own in zip(texts.to_pylist(), marks.to_pylist()):
-        spans = _merged(own or [])
+        spans = _merged([[start, min(stop, len(text))] for start, stop in own or [] if start < len(text)])
         if whole_characters:
             spans = [span for span in map(partial(_whole_characters, text), spans) if span[0] < span[1]]
         edges = [0, *(edge for span in spans for edge in span), len(text)]
@@ -213,7 +216,8 @@ def _cut_texts(whole_characters: bool, texts: pa.Array, marks: pa.Array) -> pa.A
 def _merged(marks: list[list[int]]) -> list[tuple[int, int]]:
     spans: list[tuple[int, int]] = []
     for start, stop in marks:
-        spans.append((spans.pop()[0] if spans and start <= spans[-1][1] else start, stop))
+        first, last = spans.pop() if spans and start <= spans[-1][1] else (start, stop)
+        spans.append((first, max(last, stop)))
     return spans
 
 

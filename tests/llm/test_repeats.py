@@ -65,6 +65,13 @@ def test_a_row_that_is_there_twice_is_no_copy_of_itself(spark):
     assert len(found) == 6 and all(row[1:] == plain_removal(texts, 100)[row.doc_id] for row in found)
 
 
+def test_two_texts_under_one_id_lose_the_marked_places_that_they_have(spark):
+    long = prose(0, 200)
+    docs = documents(spark, {1: long[500:], 2: long}).union(documents(spark, {2: "short"}))
+    found = remove_repeats(docs, whole_characters=True).select("doc_id", "kept").collect()
+    assert sorted(found) == sorted([(1, long[500:].encode()), (2, long[:500].encode()), (2, b"short")])
+
+
 @pytest.mark.parametrize("length", [1, 12])
 def test_results_hold_when_everything_is_cut_small(spark, monkeypatch, set_conf, length):
     limits = {"PIECE_WINDOWS": 50, "CROWD": 6, "STRETCHES_PER_BUCKET": 200, "SHARD_BYTES": 300, "LANE_WINDOWS": 9}

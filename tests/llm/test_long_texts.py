@@ -32,8 +32,8 @@ def test_tokens_are_the_library_s_wherever_blocks_end(tokenizer, library_tokeniz
 
 
 def test_no_block_ends_inside_an_added_token():
-    data = np.frombuffer(b"ab <c d> ef gh", np.uint8)
-    assert list(WordSplitter(np.zeros(256, np.uint8), [b"<c d>"]).blocks(data, 1)) == [(0, 2), (2, 8), (8, 11), (11, 14)]
+    data, splitter = np.frombuffer(b"ab <c d> ef gh", np.uint8), WordSplitter(np.zeros(256, np.uint8), [b"<c d>"])
+    assert list(splitter.blocks(data, 1)) == [(0, 2), (2, 8), (8, 11), (11, 14)]
 
 
 @settings(max_examples=200, deadline=None, database=None)

@@ -29,6 +29,26 @@ def test_the_curve_visits_every_cell_once_and_moves_one_step_at_a_time(spark, di
     assert (np.abs(np.diff(walk[:, 1:], axis=0)).sum(axis=1) == 1).all()
 
 
+def place_on_curve(x, y, side):
+    """The plane curve by its definition: four smaller ones, of which the first and the last are mirrored."""
+    if not (half := side // 2):
+        return 0
+    quarter, x, y = [(0, 0), (0, 1), (1, 1), (1, 0)].index((x // half, y // half)), x % half, y % half
+    inner = {0: (y, x), 3: (half - 1 - y, half - 1 - x)}.get(quarter, (x, y))
+    return quarter * half * half + place_on_curve(*inner, half)
+
+
+def test_the_placement_is_that_of_ranking_sorting_and_cutting_in_a_list(spark):
+    count, shards, random = 500, 7, np.random.default_rng(2)
+    columns = {"age": random.integers(0, 300, count), "words": random.geometric(0.2, count)}
+    cells = [[((own < x).sum() + (own <= x).sum()) * 16 // (2 * count) for x in own] for own in columns.values()]
+    order = sorted((place_on_curve(x, y, 16), number) for number, (x, y) in enumerate(zip(*cells)))
+    cuts = [int((place + 0.5) * shards / count) for place in range(count)]
+    expected = [(number, curve, cuts[at], at - cuts.index(cuts[at])) for at, (curve, number) in enumerate(order)]
+    placed = assign_shards(frame(spark, {"doc_id": range(count), **columns}), list(columns), shards, bits=4)
+    assert sorted(placed.collect()) == sorted(expected)
+
+
 def test_row_counts_are_at_most_one_apart_despite_nulls_and_a_hot_value(spark):
     sources = ["hot" if number % 2 else f"s{number % 11}" if number % 3 else None for number in range(1003)]
     sizes = [7 if number % 2 else number if number % 5 else None for number in range(1003)]

@@ -13,7 +13,6 @@ Scores are integers, so they don't depend on the order of summing, and ties are
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,10 +21,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotledger.llm.batches import bounds_of, list_array, map_slices, run_bounds
+from spotledger.llm.batches import bounds_of, flatten, list_array, map_slices, run_bounds
 from spotledger.llm.blocked_index import BlockedIndex
 from spotledger.llm.rows import identified, one_row_per_id, utf8_bytes
 from spotledger.llm.words import folding_table, word_blocks
@@ -77,6 +77,9 @@ def index_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     A term is a run of ASCII letters and digits and of other than ASCII characters, with A-Z lower-cased. Texts of any
     length are read whole, in blocks. One that is null or has no term is no document, and an empty table gives no rows.
     Equal texts are separate documents, but rows that share an id are one, with the text that sorts last.
+
+    A shard is named after its content. So a task that runs again gives the same rows, indexes of different documents
+    can be searched as one table, and a shard that was added to it twice counts once.
     """
     texts = one_row_per_id(identified(docs, id_col, text=utf8_bytes(text_col)))
     return map_slices(texts, _shard_postings, POSTINGS, "text", SHARD_BYTES)
@@ -106,7 +109,8 @@ def ranked_search(
         entries, size = asked.selectExpr("count(*)", "coalesce(sum(length(term) + 64), 0)").first()
         asked = extend(asked, group=f"pmod(xxhash64(query_id), {entries // GROUP_TERMS + 1})")
         join = partial(_join_by_term, is_small=size <= MAX_BROADCAST_BYTES)
-        with staged(join(index, asked.select("term").distinct()), "posting-lists") as lists:
+        with staged(join(index, asked.select("term").distinct()), "posting-lists") as stored:
+            lists = _each_shard_once(stored)
             sums = "count(*)", "sum(size(docs))", "sum(aggregate(counts, 0L, (sum, count) -> sum + count))"
             shards, documents, corpus_terms = lists.where("term = X''").selectExpr(*sums).first()
             weight = f"floor(1000 * ln({2 * (documents or 0) + 2}D / (2 * sum(size(docs)) + 1)))"
@@ -144,11 +148,13 @@ def count_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.n
 
 
 def _shard_postings(batch: pa.RecordBatch) -> dict:
-    """A shard's name is random, so that indexes of different documents can be searched as one table."""
+    name = xxhash.xxh3_128()
+    for content in (batch["id"].to_numpy(), *flatten(batch["text"])):
+        name.update(content)
     spellings, terms, texts, counts = count_terms(batch["text"])
     bounds, indexed = run_bounds(terms), texts[terms == 0]
     return {
-        "shard": pa.repeat(uuid.uuid4().hex, len(bounds) - 1),
+        "shard": pa.repeat(name.hexdigest(), len(bounds) - 1),
         "term": spellings.take(terms[bounds[:-1]]),
         "docs": list_array(indexed.searchsorted(np.arange(len(batch))).astype(np.int32)[texts], bounds),
         "counts": list_array(counts.astype(np.int32), bounds),
@@ -161,6 +167,12 @@ def _query_terms(batch: pa.RecordBatch) -> dict:
     return {"query_id": batch["id"].take(texts), "term": spellings.take(terms), "repeats": counts}
 
 
+def _each_shard_once(lists: DataFrame) -> DataFrame:
+    """Finding out that no shard is there twice takes only the one row of each that lists its documents."""
+    copies, shards = lists.where("term = X''").selectExpr("count(*)", "count(DISTINCT shard)").first()
+    return lists if copies == shards else stage(lists.dropDuplicates(["shard", "term"]), "distinct-lists")
+
+
 def _join_by_term(lists: DataFrame, terms: DataFrame, is_small: bool) -> DataFrame:
     """An inner join in which the lists of a common term never meet in one task."""
     if is_small:

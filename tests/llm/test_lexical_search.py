@@ -73,6 +73,16 @@ def test_stored_indexes_of_different_documents_are_searched_as_one(spark, tmp_pa
     assert sorted(found.collect()) == scored_one_by_one(TEXTS, ITEMS)
 
 
+def test_lists_from_two_runs_of_a_task_fit_together_and_a_shard_added_twice_counts_once(spark, tmp_path):
+    documents(spark, TEXTS).write.parquet(str(tmp_path / "docs"))
+    index = index_documents(spark.read.parquet(str(tmp_path / "docs")))
+    # Each write builds the index anew, as the tasks of a lost executor do for the half of a shuffle that is still due.
+    for part in ("crc32(term) % 2 = 0", "crc32(term) % 2 = 1", "true"):
+        index.where(part).write.parquet(str(tmp_path / "index"), mode="append")
+    found = ranked_search(spark.read.parquet(str(tmp_path / "index")), items_of(spark, ITEMS))
+    assert sorted(found.collect()) == scored_one_by_one(TEXTS, ITEMS)
+
+
 def test_a_very_long_text_is_read_whole_as_a_document_and_as_a_query(spark):
     long = " ".join(f"w{number % 9000}" for number in range(900_000)) + " needle"
     texts, items = [long, "w1 w2", "hay"], ["needle", long]

@@ -8,8 +8,9 @@ import pytest
 from pyspark import TaskContext
 
 from spotledger import build_session
-from spotledger.llm import packing, queries, repeats, simhash, warc_writer
+from spotledger.llm import lexical_search, packing, queries, repeats, simhash, warc_writer
 from tests.llm.corpus import documents, edited, prose
+from tests.llm.test_lexical_search import items_of
 from tests.llm.test_warc import pages_of
 
 # For each query, a function that its tasks call after a shuffle, and the call at which a first attempt dies.
@@ -18,6 +19,7 @@ FAILURES = {
     queries.packed_pieces: (packing, "_pack_shard", 1),
     queries.removed_repeats: (repeats, "later_occurrences", 1),
     queries.warc_round_trip: (warc_writer, "format_record", 3),
+    queries.benchmark_matches: (lexical_search, "_search_tile", 1),
 }
 
 
@@ -40,6 +42,7 @@ def compare_with_failing_tasks(folder):
     texts = [edited(prose(seed % 5, 400), seed % 10) for seed in range(30)]
     documents(spark, texts).write.parquet(f"{folder}/documents.parquet")
     pages_of(spark, texts).write.parquet(f"{folder}/pages.parquet")
+    items_of(spark, [text[:200] for text in texts[:5]]).write.parquet(f"{folder}/benchmark.parquet")
     for query, (module, name, fatal_call) in FAILURES.items():
         undisturbed, witness = sorted(query(spark, folder).collect()), Path(folder, name)
         with pytest.MonkeyPatch.context() as patch:

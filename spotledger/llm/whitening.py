@@ -2,7 +2,8 @@
 
 Two passes over all vectors give their mean and then their covariance, so that values are centred before they are
 multiplied. Each task sends on a single matrix. The components are found by spectral divide and conquer, and the
-resulting projection is broadcast and applied where the vectors lie.
+resulting projection is broadcast and applied where the vectors lie. A model can be stored, and later take in more
+vectors without another pass over the earlier ones.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -37,6 +38,19 @@ class Moments:
     mean: np.ndarray
     covariance: np.ndarray
 
+    def __add__(self, other: Moments) -> Moments:
+        """Those of both sets of vectors together. Each stays centred on its own mean (Chan, Golub and LeVeque)."""
+        count, width = self.count + other.count, max(len(self.mean), len(other.mean))
+        one, two = self._widened(width), other._widened(width)
+        first, second, gap = one.count / max(count, 1), two.count / max(count, 1), two.mean - one.mean
+        covariance = first * one.covariance + second * two.covariance + np.outer(first * gap, second * gap)
+        return Moments(count, [a + b for a, b in zip(one.sums, two.sums)], one.mean + second * gap, covariance)
+
+    def _widened(self, width: int) -> Moments:
+        more = width - len(self.mean)
+        mean, covariance = (np.pad(values, (0, more)) for values in (self.mean, self.covariance))
+        return Moments(self.count, self.sums + [Fraction(0)] * more, mean, covariance)
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -53,7 +67,12 @@ class Whitening:
 
 
 def fit_whitening(
-    rows: DataFrame, components: int | None = None, *, id_col: str = "vec_id", vector_col: str = "embedding"
+    rows: DataFrame,
+    components: int | None = None,
+    *,
+    earlier: Whitening | None = None,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
 ) -> Whitening:
     """The leading ``components`` of all vectors, by default every one. Nothing is sampled.
 
@@ -61,8 +80,12 @@ def fit_whitening(
     up with zeros, and a repeated row counts again. Components of equal variance are any orthonormal ones in their
     space. A direction without variance can't be whitened and is no component, so equal vectors, a single one and an
     empty table have none. Vectors longer than ``MAX_DIMENSIONS`` are refused.
+
+    With an ``earlier`` model, the result is that for its vectors and these together, though only these are read.
     """
     moments = vector_moments(_finite_vectors(rows, id_col, vector_col))
+    if earlier:
+        moments = earlier.moments + moments
     width = len(moments.mean)
     variances, axes = leading_eigenpairs(moments.covariance, width if components is None else components)
     # What rounding leaves behind, in the decomposition and in the mean.
@@ -70,6 +93,36 @@ def fit_whitening(
     return Whitening(moments, variances[variances > noise], axes[:, variances > noise])
 
 
+def save_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Store a model exactly, as a new Parquet table with a row for each dimension.
+
+    One more row stands for a constant entry of 1, so that its sum is the number of vectors.
+    """
+    width, moments = len(model.axes), model.moments
+
+    def as_rows(matrix: np.ndarray) -> pa.Array:
+        return list_array(matrix.ravel(), np.arange(width + 2).clip(0, width) * matrix.shape[1])
+
+    columns = {
+        "place": np.arange(width + 1),
+        "sum": [*map(str, moments.sums), str(moments.count)],
+        "mean": np.r_[moments.mean, 1.0],
+        "covariance": as_rows(moments.covariance),
+        "axes": as_rows(model.axes),
+        "variance": np.pad(model.variances, (0, width + 1 - len(model.variances))),
+    }
+    spark.createDataFrame(pa.table(columns)).write.parquet(path)
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    """A stored model, with which queries and later vectors are whitened just as the first ones were."""
+    stored = spark.read.parquet(path).toArrow().sort_by("place")
+    *sums, count = map(Fraction, stored["sum"].to_pylist())
+    rows, variances = stored[: len(sums)], np.trim_zeros(stored["variance"].to_numpy())
+    moments = Moments(int(count), sums, rows["mean"].to_numpy(), as_matrix(rows["covariance"], len(sums)))
+    return Whitening(moments, variances, as_matrix(rows["axes"], len(variances)))
+
+
 def whiten(rows: DataFrame, model: Whitening, *, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Each row's ``whitened`` vector, with one value per component. Nothing is shuffled.
 

@@ -9,7 +9,7 @@ from spotledger.errors import ConfigurationError
 from spotledger.llm import spectral, whitening
 from spotledger.llm.queries import whitened_embeddings
 from spotledger.llm.spectral import leading_eigenpairs, polar_factor
-from spotledger.llm.whitening import fit_whitening, identity_error, whiten
+from spotledger.llm.whitening import fit_whitening, identity_error, load_whitening, save_whitening, whiten
 from tests.llm.corpus import by_id, embeddings
 
 RANDOM = np.random.default_rng(0)
@@ -71,6 +71,28 @@ def test_vectors_far_from_the_origin_come_out_white(spark):
     assert identity_error(rows, "embedding") == pytest.approx(np.abs(np.cov(vectors.T, bias=True) - np.eye(12)).max())
 
 
+def test_a_stored_model_takes_in_more_vectors_as_if_all_had_come_at_once(spark, tmp_path):
+    old, new = 100_000 + RANDOM.integers(-50, 50, (300, 4)), 100_020 + RANDOM.integers(-9, 9, (100, 4))
+    fitted = fit_whitening(embeddings(spark, old, pa.int64()), components=2)
+    save_whitening(spark, fitted, str(tmp_path / "model"))
+    stored = load_whitening(spark, str(tmp_path / "model"))
+    assert stored.axes.tolist() == fitted.axes.tolist() and stored.explained.tolist() == fitted.explained.tolist()
+
+    model, both = fit_whitening(embeddings(spark, new, pa.int64()), earlier=stored), np.vstack([old, new])
+    assert (model.moments.count, model.moments.sums) == (400, both.sum(axis=0).tolist())
+    assert model.moments.mean == pytest.approx(both.mean(axis=0), abs=1e-9)
+    assert model.variances == pytest.approx(np.linalg.eigvalsh(np.cov(both.T, bias=True))[::-1], rel=1e-10)
+
+
+@pytest.mark.parametrize("old", [[], [[]], [[5.0]]], ids=["empty", "no entries", "shorter"])
+def test_a_model_without_components_is_stored_and_grows_too(spark, tmp_path, old):
+    save_whitening(spark, fit_whitening(embeddings(spark, old)), str(tmp_path / "model"))
+    new, stored = [[1.0, 2.0], [4.0, -1.0]], load_whitening(spark, str(tmp_path / "model"))
+    both = np.array([[*vector, 0.0, 0.0][:2] for vector in old + new])
+    model = fit_whitening(embeddings(spark, new), earlier=stored)
+    assert model.moments.covariance == pytest.approx(np.cov(both.T, bias=True))
+
+
 def test_the_query_equals_a_plain_computation(spark, data_dir):
     table = pq.read_table(data_dir / "sf0.01" / "embeddings.parquet").sort_by("vec_id")
     fixed = np.floor(1024 * np.array(table["embedding"].to_pylist())).astype(np.int64) + 100_000

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from spotledger.errors import NoExportsError
 from spotledger.functions.numbers import money_sum, or_zero, times_count
 from spotledger.operators import cleaning, exports
-from spotledger.operators.frames import extend, sieve, top_rows, total
+from spotledger.operators.frames import extend, lookup, sieve, top_rows, total
 from spotledger.operators.language import first_keyword_language
 from spotledger.operators.sequences import split_large_groups, value_before
 from spotledger.plans import views
 from spotledger.schemas import RAW_COLUMNS
 from spotledger.sources.tables import Source, Tables, open_tables
+from spotledger.workspace import stage
 
 # The description is this many fields beyond the width of an export's first line.
 DESCRIPTION_OFFSET = 4
@@ -36,8 +37,12 @@ def read_order_headers(spark: SparkSession, source: Source, *, exports_dir: str
 
 
 def read_spot_lines(spark: SparkSession, source: Source, *, exports_dir: str | None = None) -> DataFrame:
-    """Parse the detail records of every export into one raw table, binding columns by name."""
-    records = exports.bind_records(*views.export_outlines(open_tables(spark, source, exports_dir)))
+    """Parse the detail records of every export into one raw table, binding columns by name.
+
+    A file that can't be read to its end gives no rows at all.
+    """
+    tables = open_tables(spark, source, exports_dir)
+    records = _of_whole_files(tables, exports.bind_records(*views.export_outlines(tables)))
     return records.where("row_no > 0").select("source_file", "row_no", *RAW_COLUMNS)
 
 
@@ -59,7 +64,8 @@ def list_export_languages(spark: SparkSession, source: Source, *, exports_dir: s
 
     This is the quick look that needs no rules, terms or usable column names.
     """
-    records = exports.explode_records(*views.export_outlines(open_tables(spark, source, exports_dir)))
+    tables = open_tables(spark, source, exports_dir)
+    records = _of_whole_files(tables, exports.explode_records(*views.export_outlines(tables)))
     field = f"try_element_at(fields, header_width + {DESCRIPTION_OFFSET}) AS description"
     described = sieve(records.where("row_no > 0").selectExpr("source_file", "row_no", field), "description IS NOT NULL")
     return extend(described, lang=first_keyword_language("description"))
@@ -95,6 +101,18 @@ def export_revision_diff(spark: SparkSession, source: Source) -> DataFrame:
     return extend(compared, **{name: or_zero(name) for name in changes.columns[1:]})
 
 
+def _of_whole_files(tables: Tables, records: DataFrame) -> DataFrame:
+    """The records without those of a file that failed in any section.
+
+    They are stored first, since a second reading could fail elsewhere than the one that was checked.
+    """
+    if not (tables.drop_folder and tables.drop_folder.has_split_files):
+        return records
+    records = stage(records, "export-records")
+    failed = records.where("read_error IS NOT NULL").select("delivery_id").distinct()
+    return records if failed.isEmpty() else lookup(records, stage(failed, "failed-files"), ["delivery_id"], "left_anti")
+
+
 def _revisions(deliveries: DataFrame) -> DataFrame:
     """Each delivery after the first of its name, with ``previous_id`` and ``same_text``."""
     history = deliveries.selectExpr("source_file", *exports.ARRIVAL_ORDER, "sha2(file_text, 256) AS digest")

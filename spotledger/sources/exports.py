@@ -54,6 +54,11 @@ class DropFolder:
             "xxhash64(name, modified, size) AS delivery_id", "name AS source_file", "modified AS arrived_at", "size"
         )
 
+    @property
+    def has_split_files(self) -> bool:
+        """Whether any file is so large that it is read in several sections."""
+        return not self.deliveries.where(f"size > {self.range_bytes}").isEmpty()
+
     def heads(self, deliveries: DataFrame) -> DataFrame:
         """Each delivery with a ``file_text`` that ends after the column names. The rest of the file isn't read."""
         return _as_text(self._read(_unread(deliveries), _head, "0"))

@@ -11,6 +11,8 @@ from spotledger.operators.frames import extend, lookup
 
 # The provisional error codes, each with what has to change.
 WAITS_FOR = {"file_not_found": "file", "unreadable_file": "file", "invalid_terms": "terms"}
+# The pause between the attempts at a file doubles until it reaches a day.
+LONGEST_PAUSE_MINUTES = 24 * 60
 
 
 def provisional(log: DataFrame) -> DataFrame:
@@ -19,11 +21,14 @@ def provisional(log: DataFrame) -> DataFrame:
     return extend(log.where(log["error_code"].isin(*WAITS_FOR)), waits_for=f"CASE error_code {cases} END")
 
 
-def due_for_retry(log: DataFrame, valid_orders: DataFrame) -> DataFrame:
+def due_for_retry(log: DataFrame, valid_orders: DataFrame, pause_minutes: int = 0) -> DataFrame:
     """The ``delivery_id`` of those that may convert now.
 
-    Only trying shows whether a file can be read. One that lacked terms isn't opened again until its order has them.
+    Only trying shows whether a file can be read, so it is due ``pause_minutes`` after its first failure, and twice as
+    long after each further one. One that lacked terms isn't opened again until its order has them, and then at once.
     """
     billable = valid_orders.selectExpr("source_file", "true AS has_terms")
     waiting = lookup(provisional(log), billable, ["source_file"])
-    return waiting.where("waits_for = 'file' OR has_terms").select("delivery_id")
+    pause = f"least({pause_minutes:d} * power(2, attempts - 1), {max(pause_minutes, LONGEST_PAUSE_MINUTES):d})"
+    has_rested = f"timestampdiff(MINUTE, recorded_at, current_timestamp()) >= {pause}" if pause_minutes else "true"
+    return waiting.where(f"IF(waits_for = 'file', {has_rested}, has_terms)").select("delivery_id")

@@ -24,7 +24,8 @@ from spotledger.plans import views
 from spotledger.schemas import RAW_COLUMNS
 from spotledger.sinks.output import Output
 from spotledger.sources.tables import Tables
-from spotledger.workspace import concurrently, materialize, stage, staged
+from spotledger.streaming.incremental import MAX_LIVE_VERSIONS
+from spotledger.workspace import concurrently, materialize, scratch, stage, staged
 
 _FILE_FACTS = ["source_file", *exports.ARRIVAL_ORDER, "agency", "client", "column_count", "missing_columns"]
 
@@ -110,17 +111,24 @@ def apply_deliveries(
     _attempt(tables, deliveries, done if held_back is None else done.union(held_back), output, options)
 
 
-def retry_deliveries(tables: Tables, output: Output, options: SheetOptions) -> None:
+def retry_deliveries(tables: Tables, output: Output, options: SheetOptions, pause_minutes: int = 0) -> None:
     """Try once more the waiting deliveries whose provisional failure may be over. The new outcome replaces the old.
 
-    After a crash they are all still due. A file that isn't in the drop folder now keeps its outcome until it is back.
+    They are logged batch by batch, so a crash costs only the batch at hand, which is then still due. A file that isn't
+    in the drop folder now keeps its outcome until it is back.
     """
     if not output.delivery_log.live_versions():
         return
-    with staged(due_for_retry(output.delivery_log.read(), views.valid_orders(tables)), "retries") as due:
-        again = tables.exports.join(due, "delivery_id", "left_semi")
-        if not (due.isEmpty() or again.isEmpty()):
-            _attempt(tables, again, due.limit(0), output, options)
+    waiting = due_for_retry(output.delivery_log.read(), views.valid_orders(tables), pause_minutes)
+    with staged(waiting.join(tables.exports, "delivery_id", "left_semi"), "retries") as due:
+        lots = -(-due.count() // tables.limits.retries_per_batch)
+        for lot in (due.where(f"pmod(xxhash64(delivery_id), {lots}) = {number}") for number in range(lots)):
+            if lot.isEmpty():
+                continue
+            with scratch():
+                _attempt(tables, tables.exports.join(lot, "delivery_id", "left_semi"), due.limit(0), output, options)
+            for table in (output.sheets, output.delivery_log):
+                table.limit_versions(MAX_LIVE_VERSIONS)
 
 
 def deliveries_in_force(outcomes: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ class Limits:
     template_bytes: int = 20_000_000
     # A larger export in a drop folder is cut into ranges of this size, which are parsed side by side.
     range_bytes: int = 8 << 20
+    # After an outage, deliveries are tried again and logged in batches of about this many.
+    retries_per_batch: int = 500_000
 
 
 DEFAULT_LIMITS = Limits()

@@ -30,6 +30,7 @@ def ingest_new_exports(
     *,
     exports_dir: str | None = None,
     files_per_batch: int | None = None,
+    retry_pause_minutes: int = 0,
     options: SheetOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Convert exports as they arrive, keeping ``run_sheets`` at each order's latest good delivery.
@@ -38,11 +39,12 @@ def ingest_new_exports(
     ``exports_dir``, a file that is dropped again under the same name is a new delivery.
 
     A failure that isn't due to the file's own text is provisional. Each start first tries again the files that
-    couldn't be read, and those whose order has got valid terms since.
+    couldn't be read, and those whose order has got valid terms since. With ``retry_pause_minutes``, an unreadable file
+    rests for so long at first, and twice as long after each failure, up to a day.
     """
     tables, output = open_tables(spark, source, exports_dir), Output(spark, out_dir)
     tables.rules.require_complete()
-    retry_deliveries(tables, output, options)
+    retry_deliveries(tables, output, options, retry_pause_minutes)
     if tables.drop_folder:
         arriving = _folder_arrivals(tables.exports, output, files_per_batch or FILES_PER_BATCH)
     else:

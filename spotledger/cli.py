@@ -58,7 +58,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job, show, save, file_format = (given.pop(name) for name in ("job", "show", "save", "format"))
     if "options" in inspect.signature(job).parameters:
         formulas = (*DEFAULT_OPTIONS.formulas, *given.pop("formulas", ()))
-        given["options"] = SheetOptions(formulas, *map(given.pop, ("keyword_rules", "length_step", "formulas_from")))
+        chosen = map(given.pop, ("keyword_rules", "length_step", "formulas_from", "extended_formulas"))
+        given["options"] = SheetOptions(formulas, *chosen)
     with scratch():
         try:
             result = job(build_session(), **given)
@@ -77,6 +78,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--keyword-rules", action="store_true", help="let keyword rules score too")
         command.add_argument("--length-step", type=int, default=DEFAULT_OPTIONS.length_step, metavar="SECONDS")
         command.add_argument("--formulas-from", metavar="WORKBOOK", help="fill the sheet by this template's formulas")
+        command.add_argument("--extended-formulas", action="store_true", help="also calculate ROUND, SUM, & and others")
     if parameter.name in ("options", "formulas"):
         command.add_argument(
             "--formula",

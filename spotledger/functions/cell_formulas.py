@@ -33,7 +33,7 @@ _ARITHMETIC = {ast.Add: "({} + {})", ast.Sub: "({} - {})", ast.Mult: "({} * {})"
 _COMPARISONS = {ast.Eq: "=", ast.NotEq: "!=", ast.Lt: "<", ast.LtE: "<=", ast.Gt: ">", ast.GtE: ">="}
 _ANY = "struct<rank int, number double, text string>"
 # The time that Spark takes to analyse an expression can double with each level of nesting.
-_MAX_HEIGHT = 4
+MAX_HEIGHT = 4
 
 
 class Value(NamedTuple):
@@ -64,17 +64,7 @@ FAILED = Value("number", "double(NULL)")
 
 def translate(formula: str, operands: Sequence[Value], is_1904: str = "false") -> Value:
     """A formula's value, given that of each match of ``OPERAND`` in it. ``FAILED`` if it uses anything unknown."""
-    places = count()
-    outline = OPERAND.sub(lambda _: f" _{next(places)} ", formula.replace("_", "?")).upper()
-    if not re.fullmatch(rf"(?:_[0-9]++|{_SIGNS})++", outline):
-        return FAILED
-    # What is left differs from a Python expression only in two comparison signs, and in that arguments may be empty.
-    outline = re.sub("(?<![<>])=", "==", " ".join(outline.split())).replace("<>", "!=")
-    try:
-        tree = ast.parse(re.sub(r",(?= ?[,)])", ",None", outline), mode="eval")
-        return _Translation(operands, is_1904).whole(tree.body)
-    except (SyntaxError, LookupError, RecursionError, MemoryError):
-        return FAILED
+    return Translation(operands, is_1904).of(formula)
 
 
 def constant(token: str) -> Value:
@@ -110,17 +100,35 @@ def shape(formula: str) -> str:
     return f"IF(length({formula}) > {MAX_LENGTH}, '', array_join(filter(array({plain}), plain -> {is_known}), ''))"
 
 
-class _Translation:
+class Translation:
     """Parts that nest too deeply, or that are used more than once, become ``steps`` that are calculated beforehand.
 
     So an expression stays flat, and its length in proportion to its formula. Everyday formulas need no step.
     """
 
-    def __init__(self, operands: Sequence[Value], is_1904: str) -> None:
+    signs = _SIGNS
+
+    def __init__(self, operands: Sequence[Value], is_1904: str = "false") -> None:
         self.operands, self.is_1904 = operands, is_1904
         self.steps: list[str] = []
 
-    def whole(self, node: ast.expr) -> Value:
+    def of(self, formula: str) -> Value:
+        """The value of the formula that these are the operands of, or ``FAILED``."""
+        places = count()
+        outline = OPERAND.sub(lambda _: f" _{next(places)} ", formula.replace("_", "?")).upper()
+        if not re.fullmatch(rf"(?:_[0-9]++|{self.signs})++", outline):
+            return FAILED
+        try:
+            return self._whole(ast.parse(self._as_python(outline), mode="eval").body)
+        except (SyntaxError, LookupError, RecursionError, MemoryError):
+            return FAILED
+
+    def _as_python(self, outline: str) -> str:
+        """An outline differs from a Python expression only in two comparison signs, and in its empty arguments."""
+        outline = re.sub("(?<![<>])=", "==", " ".join(outline.split())).replace("<>", "!=")
+        return re.sub(r",(?= ?[,)])", ",None", outline)
+
+    def _whole(self, node: ast.expr) -> Value:
         value = self._value(node)
         if not self.steps:
             return value
@@ -139,9 +147,9 @@ class _Translation:
                 return constant("0")
             case ast.UnaryOp(sign, operand):
                 return self._apply("number", "(- {})" if isinstance(sign, ast.USub) else "{}", self._number(operand))
-            case ast.BinOp():
+            case ast.BinOp() if type(node.op) in _ARITHMETIC:
                 run = []
-                while isinstance(node, ast.BinOp):
+                while isinstance(node, ast.BinOp) and type(node.op) in _ARITHMETIC:
                     run.append((_ARITHMETIC[type(node.op)], node.right))
                     node = node.left
                 so_far = self._number(node)
@@ -185,7 +193,7 @@ class _Translation:
         return Value("text", f"IF({is_named}, {name}, NULL)", 2)
 
     def _apply(self, kind: str, form: str, *parts: Value) -> Value:
-        parts = [self._flat(part) if part.height >= _MAX_HEIGHT else part for part in parts]
+        parts = [self._flat(part) if part.height >= MAX_HEIGHT else part for part in parts]
         return Value(kind, form.format(*(part.sql for part in parts)), 1 + max(part.height for part in parts))
 
     def _flat(self, value: Value) -> Value:

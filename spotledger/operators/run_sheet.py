@@ -26,12 +26,14 @@ class SheetOptions:
     """What a station may choose about its run sheets.
 
     With a ``template``, the path or the content of a workbook, its row-2 formulas take the place of ``formulas``.
+    With ``extended_formulas``, those may also read texts, round, sum ranges and work with dates.
     """
 
     formulas: Formulas = HOUSE_FORMULAS
     use_keyword_rules: bool = False
     length_step: int = LENGTH_STEP
     template: str | bytes | None = None
+    extended_formulas: bool = False
 
     @property
     def points(self) -> dict[str, int]:

@@ -12,7 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from spotledger.functions import cell_formulas
-from spotledger.functions.cell_formulas import OPERAND, RESULT, Value
+from spotledger.functions.cell_formulas import FAILED, OPERAND, RESULT, Translation, Value
+from spotledger.functions.cell_functions import ExtendedTranslation, formula_cell, spell_out_ranges, text_cell
 from spotledger.functions.cells import column_letters, shown_amount, stored_number, typed_value
 from spotledger.functions.text import literal
 from spotledger.operators.formulas import PROTECTED_COLUMNS
@@ -26,11 +27,13 @@ class RowFormulas:
 
     The template's ``own`` formulas are those outside the protected columns. Among all ``formulas`` there are also one
     by which End Date copies Air Date, and one for Broker Fees that is still to be multiplied by the order's fee.
+
+    If ``extended``, they may also read texts and use the functions of ``cell_functions``.
     """
 
-    def __init__(self, labels: Sequence[str], template: Mapping[int, str]) -> None:
+    def __init__(self, labels: Sequence[str], template: Mapping[int, str], extended: bool = False) -> None:
         by_label = {column.label: column for column in SHEET_LAYOUT}
-        self.labels = labels
+        self.labels, self.extended = labels, extended
         self.columns = {place: by_label[label] for place, label in enumerate(labels) if label in by_label}
         self.names = {place: column.name for place, column in self.columns.items()}
         self.places = {name: place for place, name in reversed(self.names.items())}
@@ -46,11 +49,11 @@ class RowFormulas:
     def with_results(self, sheet: DataFrame) -> DataFrame:
         """Add each spot's ``file_row`` on its worksheet, and for each formula its ``result_<place>``."""
         sheet = extend(sheet, file_row=f"(sheet_row - 1) % {workbook_parts.WORKSHEET_ROWS - 1} + 2")
-        waiting = {place: set(map(_place_of, OPERAND.finditer(formula))) for place, formula in self.formulas.items()}
-        while ready := {f"result_{place}": place for place, needed in waiting.items() if needed.isdisjoint(waiting)}:
-            sheet = extend(sheet, **{name: self._value(place) for name, place in ready.items()})
-            sheet = extend(sheet, **{name: cell_formulas.result(name) for name in ready})
-            waiting = {place: needed for place, needed in waiting.items() if place not in ready.values()}
+        waiting = {place: set(map(_place_of, OPERAND.finditer(self._spelt_out(place)))) for place in self.formulas}
+        while ready := [place for place, needed in waiting.items() if needed.isdisjoint(waiting)]:
+            sheet = extend(sheet, **{f"value_{place}": self._value(place) for place in ready})
+            sheet = extend(sheet, **{f"result_{place}": cell_formulas.result(f"value_{place}") for place in ready})
+            waiting = {place: needed for place, needed in waiting.items() if place not in ready}
         return extend(sheet, **{f"result_{place}": f"CAST(NULL AS {RESULT})" for place in waiting})
 
     def fill(self, sheet: DataFrame) -> DataFrame:
@@ -80,24 +83,34 @@ class RowFormulas:
         formula = f"concat({formula}, '*', agency_fee)" if self.is_commission(place) else formula
         return f"struct({literal(self.labels[place])} AS label, {formula} AS formula)"
 
+    def _spelt_out(self, place: int) -> str:
+        return spell_out_ranges(self.formulas[place], len(self.labels)) if self.extended else self.formulas[place]
+
     def _value(self, place: int) -> str:
-        found = [self._operand(match) for match in OPERAND.finditer(self.formulas[place])]
-        value = cell_formulas.translate(self.formulas[place], [operand for operand, _ in found])
-        usable = f"least(true, true{''.join(dict.fromkeys(f', {condition}' for _, condition in found))})"
+        """Null where a spreadsheet might have a result that isn't known here. ``IFERROR`` never replaces that."""
+        formula = self._spelt_out(place)
+        found = [self._operand(match) for match in OPERAND.finditer(formula)]
+        value = (ExtendedTranslation if self.extended else Translation)([operand for operand, _ in found]).of(formula)
+        conditions = dict.fromkeys([str(value is not FAILED), *(condition for _, condition in found)])
+        usable = f"least(true, {', '.join(conditions)})"
         if self.is_commission(place):
             commission = f"IF({usable}, {value.as_number()} * double(agency_fee), NULL)"
             return Value("number", f"IF(agency_fee IS NULL, 0D, {commission})").as_any()
         return f"IF({usable}, {value.as_any()}, NULL)"
 
     def _operand(self, match: re.Match) -> tuple[Value, str]:
-        """An operand's value, and the condition that it is no text, no unresolved formula and in no other row."""
+        """An operand's value, and the condition that it can be read and is in no other row."""
         if (place := _place_of(match)) is None:
             return cell_formulas.constant(match[0]), "true"
         in_row = f"{'file_row' if match[3] else 2} = {int(match[4])}"
+        if place in self.formulas and self.extended:
+            return formula_cell(f"value_{place}"), f"{in_row} AND value_{place} IS NOT NULL"
         if place in self.formulas:
             return Value("cell", f"result_{place}.number"), f"{in_row} AND {cell_formulas.is_usable(f'result_{place}')}"
         if place in self.columns and (number := stored_number(self.columns[place])):
             return Value("cell", f"double({number})"), in_row
+        if place in self.names and self.extended:
+            return text_cell(self.names[place]), in_row
         return Value("cell", "double(NULL)"), f"{in_row} AND coalesce({self.names.get(place, 'NULL')}, '') = ''"
 
 

@@ -83,14 +83,15 @@ def run_sheet_of(
     tables: Tables, raw: DataFrame, resolve_orders: Callable[[], DataFrame], options: SheetOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """The run sheet of the given rows and orders, under the rules and corrections in ``tables``."""
-    formulas = template_formulas(tables, options.template) if options.template else None
+    formulas = template_formulas(tables, options.template, options.extended_formulas) if options.template else None
     sheet = assemble_run_sheet(raw, resolve_orders, net_prices(tables), language_edits(tables), tables.rules, options)
     return formulas.fill(sheet) if formulas else sheet
 
 
-def template_formulas(tables: Tables, template: str | bytes) -> RowFormulas:
+def template_formulas(tables: Tables, template: str | bytes | None, extended: bool = False) -> RowFormulas:
     """The formulas that a template gives to the configured columns."""
-    return RowFormulas(tables.rules.output_labels, load_template(required_template(tables, template), {}).formulas)
+    book = load_template(required_template(tables, template), {})
+    return RowFormulas(tables.rules.output_labels, book.formulas, extended)
 
 
 def landed_orders(tables: Tables) -> DataFrame:

@@ -44,12 +44,17 @@ def _close(one: float | None, other: float | None) -> bool:
 
 def sql_result(folder: os.PathLike, name: str) -> pa.Table:
     """What the ``.sql`` file of that name gives for the tables in a folder."""
+    return run_sql(folder, standalone_sql(name))
+
+
+def run_sql(folder: os.PathLike, sql: str) -> pa.Table:
+    """What any statement gives for them."""
     with duckdb.connect() as database:
         database.execute("SET timezone = 'UTC'")
         for table in TABLES:
             path = Path(folder, f"{table}.parquet")
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        return database.sql(standalone_sql(name)).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, folder: os.PathLike, name: str, at_least: int = 0) -> None:

@@ -114,10 +114,12 @@ def replace_corrected_exports(
 ) -> DataFrame:
     """Load each order's first export, then apply its re-exports. Returns the stored sheets.
 
-    A good re-export replaces all rows of its order. A bad one changes nothing and shows in ``delivery_log``.
+    A good re-export replaces all rows of its order. A bad one changes nothing and shows in ``delivery_log``. One
+    that lacked only its terms in an earlier run is converted as soon as the order has them.
     """
     tables, output = open_tables(spark, source), Output(spark, out_dir)
     tables.rules.require_complete()
+    batches.retry_deliveries(tables, output, options)
     for held_back in (exports.superseded_deliveries(tables.deliveries, exports.ARRIVAL_ORDER), None):
         batches.apply_deliveries(tables, tables.exports, output, options, held_back)
     cells = ("bill_code", "line", "air_date", "market", "lang", "gross_rate", "broker_fees")
@@ -142,7 +144,8 @@ def _convert(
     if deliver_as == "csv":
         receipts = write_csv_files(sheets, labels, output.path("csv"))
     elif deliver_as == "xlsx":
-        receipts = write_workbooks(sheets, labels, output.path("workbooks"), house, options.formulas)
+        folder = output.path("workbooks")
+        receipts = write_workbooks(sheets, labels, folder, house, options.formulas, options.extended_formulas)
     return sheets, batches.record_outcomes(batch, sheets, output, receipts=receipts)
 
 

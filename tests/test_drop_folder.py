@@ -8,8 +8,11 @@ import pytest
 
 from spotledger.files import list_files, open_folder
 from spotledger.operators import sequences
-from spotledger.plans.conversion.exports import process_batch
-from spotledger.plans.intake.exports import read_order_headers, read_spot_lines, validate_layouts
+from spotledger.operators.retries import due_for_retry
+from spotledger.operators.run_sheet import DEFAULT_OPTIONS
+from spotledger.plans.conversion.batches import apply_deliveries, retry_deliveries
+from spotledger.plans.conversion.exports import process_batch, replace_corrected_exports
+from spotledger.plans.intake.exports import list_export_languages, read_order_headers, read_spot_lines, validate_layouts
 from spotledger.sinks.output import Output
 from spotledger.sinks.store import VersionedTable
 from spotledger.sources import exports
@@ -123,6 +126,14 @@ def test_a_file_that_fails_anywhere_fails_as_a_whole_and_alone(spark, tmp_path,
     assert rows_of(Output(spark, tmp_path / "out").sheets.read(), "source_file") == [("good.csv",)] * 60
 
 
+@pytest.mark.parametrize("job", [read_spot_lines, list_export_languages])
+def test_a_listing_of_records_never_shows_part_of_a_file(spark, tmp_path, job):
+    folder = drop_folder(tmp_path, dict.fromkeys(["good.csv", "torn.csv"], export_text([spot()] * 60)))
+    with failing("_section", lambda row: row["source_file"] == "torn.csv" and row["start"] > 2000):
+        records = job(spark, Tables(spark, tmp_path, Limits(range_bytes=1000)), exports_dir=folder)
+    assert rows_of(records, "source_file", "row_no") == [("good.csv", row) for row in range(1, 61)]
+
+
 def test_a_file_that_becomes_readable_is_converted_once_at_the_next_start(spark, tmp_path):
     def ingest():
         log = ingest_new_exports(spark, tmp_path, output.folder, exports_dir=folder)
@@ -160,3 +171,48 @@ def test_deliveries_wait_for_their_terms_and_a_retry_survives_a_crash(spark, tmp
     assert log == [(1, None, 1, False), (2, None, 2, True), (3, "invalid_terms", 0, False)]
     assert rows_of(output.delivery_log.read(), "delivery_id", "attempts") == [(1, 2), (2, 2), (3, 1)]
     assert rows_of(output.sheets.read(), "delivery_id") == [(2,), (2,)]
+
+
+def test_a_rerun_of_corrections_converts_what_lacked_only_its_terms(spark, tmp_path):
+    tables = write_tables(tmp_path, export_files=[delivery(1, "a.csv", export_text([spot()]))])
+    assert replace_corrected_exports(spark, tables, tmp_path / "out").isEmpty()
+    append_rows(tables, "order_terms", [entry()])
+    assert rows_of(replace_corrected_exports(spark, tables, tmp_path / "out"), "delivery_id") == [(1,)]
+
+
+def test_a_backlog_is_retried_in_batches_and_a_crash_costs_only_one(spark, tmp_path, monkeypatch):
+    def crash_in_the_second_batch(table, *arguments, upsert=VersionedTable.upsert):
+        if len(output.delivery_log.live_versions()) == 2:
+            raise InterruptedError
+        return upsert(table, *arguments)
+
+    # These ids fall into different batches.
+    lots = spark.range(20).selectExpr("id", "pmod(xxhash64(id), 2) AS lot").groupBy("lot").min("id")
+    (_, newer), (_, older) = rows_of(lots)
+    files = [delivery(newer, "a.csv", export_text([spot()]), 1), delivery(older, "a.csv", export_text([spot()] * 2))]
+    tables, output = Tables(spark, write_tables(tmp_path, export_files=files)), Output(spark, tmp_path / "out")
+    apply_deliveries(tables, tables.exports, output, DEFAULT_OPTIONS)
+
+    append_rows(tmp_path, "order_terms", [entry()])
+    tables = Tables(spark, tmp_path, Limits(retries_per_batch=1))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(VersionedTable, "upsert", crash_in_the_second_batch)
+        retry_deliveries(tables, output, DEFAULT_OPTIONS)
+    assert dict(rows_of(output.delivery_log.read(), "delivery_id", "success")) == {newer: True, older: False}
+
+    retry_deliveries(tables, output, DEFAULT_OPTIONS)
+    assert rows_of(output.delivery_log.read(), "success", "attempts") == [(True, 2)] * 2
+    assert rows_of(output.sheets.read(), "delivery_id") == [(newer,)]
+
+
+def test_the_pause_before_an_unreadable_file_is_tried_again_doubles_up_to_a_day(spark):
+    log = spark.sql(
+        """SELECT *, 'a.csv' AS source_file, timestampadd(MINUTE, -minutes, current_timestamp()) AS recorded_at
+        FROM VALUES (1, 'unreadable_file', 1, 9), (2, 'unreadable_file', 1, 10), (3, 'file_not_found', 3, 39),
+                    (4, 'file_not_found', 3, 40), (5, 'unreadable_file', 5000, 1439),
+                    (6, 'unreadable_file', 5000, 1440), (7, 'invalid_terms', 9, 0), (8, 'empty_file', 1, 9999)
+        AS log(delivery_id, error_code, attempts, minutes)"""
+    )
+    billable = spark.sql("SELECT 'a.csv' AS source_file")
+    assert rows_of(due_for_retry(log, billable, pause_minutes=10)) == [(2,), (4,), (6,), (7,)]
+    assert rows_of(due_for_retry(log, billable)) == [(number,) for number in range(1, 8)]

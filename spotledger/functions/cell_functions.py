@@ -30,12 +30,6 @@ class Function(NamedTuple):
     default: str | None = None
 
 
-def _rounding(to_whole: str) -> str:
-    """Spreadsheets round the 15 digits that they show, so 1.005 goes up although its double is a little less."""
-    scaled = shown_amount("{0} * power(10, {1})", "double")
-    return f"try_cast(format_string('%.14e', try_divide({to_whole.replace('?', scaled)}, power(10, {{1}}))) AS double)"
-
-
 def _day_number(date: str, more_days: str = "0D") -> str:
     """Day numbers are right from 1 March 1900, which is day 61."""
     day = f"datediff({date}, {SPREADSHEET_EPOCH}) + {more_days}"
@@ -54,9 +48,6 @@ FUNCTIONS = {
     "INT": Function("number", "number", "rint({0} - pmod({0}, 1D))"),
     "MOD": Function("number", "number number", "try_mod(try_mod({0}, {1}) + {1}, {1})"),
     "POWER": Function("number", "number number", "IF({0} = 0 AND {1} <= 0, NULL, nanvl(power({0}, {1}), NULL))"),
-    "ROUND": Function("number", "number whole", _rounding("round(?)")),
-    "ROUNDDOWN": Function("number", "number whole", _rounding("? - ? % 1")),
-    "ROUNDUP": Function("number", "number whole", _rounding("? - ? % 1 + signum(? % 1)")),
     "VALUE": Function("number", "number", "{0}"),
     "NOT": Function("truth", "number", "{0} = 0"),
     "IFERROR": Function("any", "any any", "IF({0}.text IS NOT NULL OR abs({0}.number) < double('inf'), {0}, {1})"),
@@ -84,6 +75,9 @@ FUNCTIONS = {
     "EOMONTH": Function("number", "date whole", _day_number(f"last_day(add_months({{0}}, {_MONTHS}))")),
 }
 
+# How each way of rounding makes a whole number.
+ROUNDINGS = {"ROUND": "round({0})", "ROUNDDOWN": "{0} - {0} % 1", "ROUNDUP": "{0} - {0} % 1 + signum({0} % 1)"}
+
 _SUM = "aggregate({0}, 0D, (so_far, more) -> so_far + more)"
 # Functions of any number of cells, ranges and values: what each gives, and its SQL for an array of doubles.
 AGGREGATES = {
@@ -128,7 +122,7 @@ def formula_cell(value: str) -> Value:
 
 
 class ExtendedTranslation(Translation):
-    """Also knows ``FUNCTIONS``, ``AGGREGATES`` and more formats of ``TEXT``, in the 1900 date system.
+    """Also knows ``FUNCTIONS``, ``ROUNDINGS``, ``AGGREGATES`` and more formats of ``TEXT``, in the 1900 date system.
 
     Ranges must have been spelt out.
     """
@@ -158,6 +152,8 @@ class ExtendedTranslation(Translation):
                 raise SyntaxError
             case ast.Call(ast.Name(name), [_, *_] as arguments, []) if name in FUNCTIONS:
                 return self._called(FUNCTIONS[name], arguments)
+            case ast.Call(ast.Name(name), [number, digits], []) if name in ROUNDINGS:
+                return self._rounded(ROUNDINGS[name], number, digits)
             case ast.Call(ast.Name(name), [_, *_] as arguments, []) if name in AGGREGATES:
                 return self._aggregated(*AGGREGATES[name], arguments)
         return super()._value(node)
@@ -201,6 +197,17 @@ class ExtendedTranslation(Translation):
         }
         return Value(kind, forms.get(kind, value.sql), value.height)
 
+    def _rounded(self, to_whole: str, number: ast.expr, digits: ast.expr) -> Value:
+        """Spreadsheets round the 15 digits that they show, so 1.005 goes up although its double is a little less."""
+
+        def step(sql: str) -> str:
+            return self._flat(Value("number", sql, 1)).sql
+
+        scale = f"power(10, {self._argument(digits, 'whole', is_reused=True).sql})"
+        scaled = step(f"({self._argument(number, 'number', is_reused=False).sql} * {scale})")
+        whole = to_whole.format(step(shown_amount(scaled, "double")))
+        return Value("number", shown_amount(step(f"try_divide({whole}, {scale})"), "double"), 1)
+
     def _aggregated(self, gives: str, sql: str, nodes: list[ast.expr]) -> Value:
         """Cells that are empty or hold a text are passed over, and in sums those with a truth value too."""
         parts = []

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from spotledger.functions import clock, numbers
 from spotledger.functions.file_names import sheet_name
 from spotledger.operators import pages
-from spotledger.operators.frames import extend, salted_lookup, total
+from spotledger.operators.frames import extend, total
 from spotledger.operators.sequences import overall_total_before
 from spotledger.schemas import LEDGER, MONEY_COLUMNS, WORKBOOK_CELLS
 from spotledger.workspace import stage
@@ -60,9 +60,13 @@ def with_combined_row(rows: DataFrame) -> DataFrame:
 def concatenate_sheets(sheets: DataFrame) -> DataFrame:
     """The same numbering for newly built run sheets. Their ``sheet_row`` has no gaps, so an offset per order does."""
     sizes = total(sheets, ["source_file"], size="count(*)")
-    offsets = stage(overall_total_before(sizes, ["source_file"], "size", "rows_before").drop("size"), "sheet-offsets")
-    sheets = salted_lookup(sheets, offsets, ["source_file"], f"shiftright(sheet_row, {pages.PAGE_BITS})")
-    return extend(sheets, combined_row="rows_before + sheet_row").drop("rows_before")
+    offsets = stage(overall_total_before(sizes, ["source_file"], "size", "rows_before"), "sheet-offsets")
+    tasks = pages.task_count(sheets.sparkSession, total(offsets, [], spots="sum(size)").first().spots or 0)
+    own_pages = f"explode(sequence(0, shiftright(size, {pages.PAGE_BITS}))) AS page"
+    per_page = pages.spread(offsets.selectExpr("source_file", own_pages, "rows_before"), tasks)
+    rows = pages.spread(extend(sheets, page=f"shiftright(sheet_row, {pages.PAGE_BITS})"), tasks)
+    numbered = extend(pages.join_pages(rows, per_page, "left"), combined_row="rows_before + sheet_row")
+    return numbered.select(*sheets.columns, "combined_row")
 
 
 def account_for_sheets(rows: DataFrame) -> DataFrame:

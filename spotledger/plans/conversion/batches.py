@@ -56,7 +56,7 @@ def export_batch(
 
     The ``unwanted`` deliveries are left out, by default those that a later one has overwritten.
     """
-    with staged(_parse(tables, files, unwanted), "export-records") as records:
+    with staged(_parse(tables, files, unwanted), "export-records", holds_spots=True) as records:
         yield Batch(records.where("row_no > 0"), lambda: _judge_records(tables, records, expected))
 
 

@@ -62,11 +62,11 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, label: str, holds_spots: bool = False) -> Iterator[DataFrame]:
     """Like ``stage``, for large results that aren't needed after the block. The folder made for them is removed."""
     path = new_folder(rows.sparkSession, label)
     try:
-        yield _write_and_read(rows, path)
+        yield _write_and_read(rows, path, holds_spots)
     finally:
         files, own_folder = hadoop_path(rows.sparkSession, path)
         files.delete(own_folder, True)
@@ -123,6 +123,9 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def _write_and_read(rows: DataFrame, path: str, holds_spots: bool = False) -> DataFrame:
+    def read(spark: SparkSession) -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(path)
+
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_spots(rows.sparkSession, [path], read) if holds_spots else read(rows.sparkSession)

@@ -8,7 +8,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from spotledger.functions.numbers import money_sum, or_zero
-from spotledger.operators.frames import total
+from spotledger.operators import pages
+from spotledger.operators.frames import extend, total
 from spotledger.operators.run_sheet import DEFAULT_OPTIONS, SheetOptions
 from spotledger.plans import views
 from spotledger.plans.billing.prices import gross_up_worklist
@@ -84,15 +85,25 @@ def review_and_rerun(
     corrected = edits.select("source_file").union(net_rates.select("source_file")).distinct()
     orders = partial(stage, views.landed_orders(tables).join(corrected, "source_file"), "orders")
     second = output.sheets.upsert(views.run_sheet_of(tables, tables["raw_spots"], orders, options))
+    return changed_spots(first, second)
 
+
+def changed_spots(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The spots of both run sheets whose language or rate differs, with their cells before and after.
+
+    Both sheets are shuffled by page. Neighbouring spots compress far better than those that a join would scatter.
+    """
     spot, cells = ["source_file", "row_no"], {"lang": "lang", "gross_rate": "gross", "broker_fees": "fees"}
     runs = {"before": first, "after": second}
-    before, after = (
-        sheet.selectExpr(*spot, *(f"{cell} AS {name}_{run}" for cell, name in cells.items()))
-        for run, sheet in runs.items()
-    )
-    changed = before.join(after, spot).where("lang_before != lang_after OR gross_before != gross_after")
-    return changed.select(*spot, *(f"{name}_{run}" for name in cells.values() for run in runs))
+    before, after = (sheet.selectExpr(*spot, f"struct({', '.join(cells)}) AS {run}") for run, sheet in runs.items())
+    both = before.unionByName(after, allowMissingColumns=True)
+    tasks = pages.task_count(first.sparkSession, both.count())
+    both = pages.spread(pages.paged(both.dropna(subset=spot)).repartition(*pages.PAGE_KEYS), tasks)
+    paired = extend(both, before="collect_list(before) OVER (PARTITION BY source_file, page, row_no)")
+    paired = extend(paired.where("after IS NOT NULL"), before="explode(before)")
+    changed = paired.where("before.lang != after.lang OR before.gross_rate != after.gross_rate")
+    shown = (f"{run}.{cell} AS {name}_{run}" for cell, name in cells.items() for run in runs)
+    return changed.selectExpr(*spot, *shown)
 
 
 def _wave_conditions(orders: DataFrame, waves: int) -> list[str]:

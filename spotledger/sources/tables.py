@@ -13,7 +13,7 @@ from spotledger.sources.bucketed import bucket_count, read_bucketed
 from spotledger.sources.exports import DropFolder
 from spotledger.sources.rules import RuleBook
 from spotledger.sources.streams import file_stream
-from spotledger.workspace import hadoop_path
+from spotledger.workspace import hadoop_path, read_spots
 
 
 @dataclass(frozen=True)
@@ -58,11 +58,13 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            path = f"{self.folder}/{name}.parquet"
+            path, schema = f"{self.folder}/{name}.parquet", ddl(TABLES[name])
             if name == "raw_spots" and (buckets := bucket_count(self.spark, path)):
                 self._frames[name] = read_bucketed(self.spark, path, buckets)
+            elif name == "raw_spots":
+                self._frames[name] = read_spots(self.spark, [path], lambda own: own.read.schema(schema).parquet(path))
             else:
-                self._frames[name] = self.spark.read.schema(ddl(TABLES[name])).parquet(path)
+                self._frames[name] = self.spark.read.schema(schema).parquet(path)
         return self._frames[name]
 
     def replacing(self, **frames: DataFrame) -> Tables:

@@ -61,7 +61,8 @@ def _calculated(rows: DataFrame, shapes: list[str]) -> DataFrame:
     found = "transform(slice(columns, 1, size(cells)), own -> get(results, int(array_position(open_columns, own)) - 1))"
     frozen = "(string(found.number) AS number, nullif(found.text, '') AS text, 'calculated' AS status, cell.style)"
     cells = f"zip_with(cells, {found}, (cell, found) -> IF({cell_formulas.is_resolved('found')}, {frozen}, cell))"
-    return extend(extend(rows, results=results), cells=f"coalesce({cells}, cells)")
+    # Named only once, the results would be moved into the lambda, and calculated anew for each cell of the row.
+    return extend(extend(rows, results=results), cells=f"IF(results IS NULL, cells, coalesce({cells}, cells))")
 
 
 def _operands(cell: str) -> str:

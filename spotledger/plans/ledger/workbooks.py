@@ -16,7 +16,7 @@ from spotledger.sinks.output import OutDir, Output
 from spotledger.sinks.workbook_template import styled_workbook
 from spotledger.sources.tables import Source, open_tables
 from spotledger.sources.workbooks import Workbooks, read_workbooks
-from spotledger.sources.written_workbooks import cells_of, has_value, style_of, written_formatting, written_rows
+from spotledger.sources.written_workbooks import styles_of, written_formatting, written_rows
 
 
 def read_finished_workbooks(
@@ -113,11 +113,13 @@ def _styles_by_file(files: DataFrame, output: Output) -> DataFrame:
     spans = files.where("rows_read > 0").select("sheet_file", "rows_read")
     whole = total(spans, [], file_name=literal(ledger.COMBINED_NAME), spots="coalesce(sum(rows_read), 0)")
     rows = written_rows(whole, output.folder).selectExpr("first_row", "posexplode(rows) AS (later, xml)")
-    rows = pages.paged(rows.selectExpr("first_row + later AS row_no", "xml"))
+    rows = pages.paged(rows.selectExpr("first_row + later AS row_no", f"{styles_of('xml')} AS styles"))
 
     spans = overall_total_before(spans, ["sheet_file"], "rows_read", "before")
     first, last = (f"shiftright(before + {row}, {pages.PAGE_BITS})" for row in ("1", "rows_read"))
     spans = extend(spans, page=f"explode(sequence({first}, {last}))").hint("merge")
     owned = lookup(rows, spans, ["page"], "inner", also="row_no - before BETWEEN 1 AND rows_read")
-    cells = owned.selectExpr("sheet_file", f"posexplode({cells_of('xml')}) AS (place, cell)").where(has_value("cell"))
-    return total(cells, ["sheet_file", "place", f"{style_of('cell')} AS style"], cells="count(*)")
+    # A file's rows are styled in few ways, so they are counted before they are taken apart.
+    alike = total(owned, ["sheet_file", "styles"], size="count(*)")
+    cells = alike.selectExpr("sheet_file", "size", "posexplode(split(styles, ',')) AS (place, style)")
+    return total(cells.where("style != ''"), ["sheet_file", "place", "int(style) AS style"], cells="sum(size)")
